@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta
 
 from threatflow.functions.timegrid import midnight, months_before
@@ -71,5 +72,19 @@ class Settings:
     suspicious_score: float = 0.5
     verdict_max_age: timedelta = timedelta(days=30)
 
+    @classmethod
+    def from_toml(cls, text: str) -> Settings:
+        """The defaults, with the changes in a TOML document.
+
+        Groups are tables, and so are durations: ``lateness = { hours = 6 }``.
+        """
+        changes = {}
+        for name, value in tomllib.loads(text).items():
+            if name not in {field.name for field in fields(cls)}:
+                raise ValueError(f"unknown setting {name!r}")
+            kind = type(getattr(cls, name))
+            changes[name] = float(value) if kind is float else kind(**value)
+        return cls(**changes)
+
 
 DEFAULTS = Settings()

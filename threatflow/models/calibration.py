@@ -70,9 +70,9 @@ def _calibrate(scores: DataFrame) -> DataFrame:
     points = scores.where("labelled > 0").withColumn("share", F.expr("malicious / labelled"))
     if points.isEmpty():
         return scores.withColumn("probability", F.lit(None).cast("double"))
-    model = IsotonicRegression(featuresCol="threat_score", labelCol="share", weightCol="labelled").fit(
-        points
-    )
+    model = IsotonicRegression(
+        featuresCol="threat_score", labelCol="share", weightCol="labelled"
+    ).fit(points)
     # The model would interpolate between its steps. Bucketizer needs at least two buckets, so the
     # scores below the first step get one of their own.
     steps = Bucketizer(

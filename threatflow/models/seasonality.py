@@ -36,7 +36,7 @@ def hourly_views(views: DataFrame, start: datetime, end: datetime) -> DataFrame:
 def weekly_rhythm(
     views: DataFrame, end: datetime, weeks: int = 4, min_views: int = 100
 ) -> DataFrame:
-    """``expected_views`` per busy domain and ``week_hour``, learned from the weeks before ``end``."""
+    """``expected_views`` per busy domain and ``week_hour``, from the weeks before ``end``."""
     cells = materialize(_without_bursts(hourly_views(views, end - weeks * WEEK, end), min_views))
     common = np.ones(HOURS_PER_WEEK)
     for week_hour, count in cells.groupBy("week_hour").sum("views").collect():
@@ -47,7 +47,8 @@ def weekly_rhythm(
 
     def blended_share(part: Column) -> Column:
         leaning = F.col("views") + _COMMON_RHYTHM_VIEWS * F.col("common_share")
-        return F.sum(leaning).over(Window.partitionBy("domain", part)) / (total + _COMMON_RHYTHM_VIEWS)
+        in_part = F.sum(leaning).over(Window.partitionBy("domain", part))
+        return in_part / (total + _COMMON_RHYTHM_VIEWS)
 
     week_hour = F.col("week_hour")
     smooth_share = blended_share(week_hour % HOURS_PER_DAY) * blended_share(

@@ -5,6 +5,8 @@ An asset on n domains adds n edges, never the n * n pairs of those domains.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,39 +23,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` on an edge to another ``neighbour``, a ``component`` that names its group.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node moves
-    to whichever of itself and its neighbours hashes lowest, with a new hash for each pass. That
-    shrinks any graph, a long chain too, by a constant share, so the passes are logarithmic in
-    number and ever cheaper. The moves are then composed from the last to the first.
+    to whichever of itself and its neighbours hashes lowest, and from there once more, with a new
+    hash for each pass. That shrinks any graph, a long chain too, by a constant share, so the passes
+    are logarithmic in number and ever cheaper. The moves are then composed from last to first.
     """
-    both_ways = rows_of(
-        {"node": F.col(start), "neighbour": F.col(end)}
-        for start, end in (("node", "neighbour"), ("neighbour", "node"))
-    )
+    ends = ("node", "neighbour")
+    both_ways = rows_of(dict(zip(ends, map(F.col, order))) for order in (ends, ends[::-1]))
     moves: list[DataFrame] = []
     while True:
         edges = materialize(edges.where("node != neighbour").select(both_ways).distinct())
         if moves and edges.isEmpty():
             break
-        drawn = (
-            F.struct(F.xxhash64(F.lit(len(moves)), end).alias("draw"), F.col(end).alias("name"))
-            for end in ("node", "neighbour")
-        )
-        move = materialize(
-            edges.groupBy("node").agg(F.min(F.least(*drawn))["name"].alias("component"))
-        )
-        moves.append(move)
-        for _ in ("node", "neighbour"):
-            edges = skew_join(edges, move, ["node"]).selectExpr(
+        draws = (f"(xxhash64('{len(moves)}', {end}) AS draw, {end} AS name)" for end in ends)
+        lowest = F.expr(f"min(least({', '.join(draws)})).name")
+        step = edges.groupBy("node").agg(lowest.alias("component"))
+        moves.append(materialize(_followed_by(step, step)))
+        for _ in ends:
+            edges = skew_join(edges, moves[-1], ["node"]).selectExpr(
                 "neighbour AS node", "component AS neighbour"
             )
+    return reduce(lambda onward, move: _followed_by(move, onward), reversed(moves))
 
-    components = moves.pop()
-    for move in reversed(moves):
-        onward = components.selectExpr("node AS component", "component AS onward")
-        components = skew_join(move, onward, ["component"], "left").selectExpr(
-            "node", "coalesce(onward, component) AS component"
-        )
-    return components
+
+def _followed_by(move: DataFrame, onward: DataFrame) -> DataFrame:
+    """Two moves in a row. A node that the second one does not know stays where it is."""
+    onward = onward.selectExpr("node AS component", "component AS onward")
+    return skew_join(move, onward, ["component"], "left").selectExpr(
+        "node", "coalesce(onward, component) AS component"
+    )
 
 
 def campaign_clusters(assets: DataFrame) -> DataFrame:

@@ -118,7 +118,8 @@ def verdicts_by_content(
     malicious share of the votes, starting from one benign vote. A queued asset with no such copy,
     or that was never fetched, gets no verdict and stays in the queue.
     """
-    content = current_content(fetches, run_ts).where("NOT is_empty").select("asset_id", "content_id")
+    served = current_content(fetches, run_ts).where("NOT is_empty")
+    content = served.select("asset_id", "content_id")
     votes = (
         assets.select(*ASSET_KEY, "is_suspicious")
         .join(findings, ASSET_KEY, "full")

@@ -36,7 +36,13 @@ ASSET_COLUMNS = [
 ]
 
 Scorer = Callable[[DataFrame], DataFrame]
-"""Adds ``threat_score`` to queued assets, given ``kind``, ``asset_ref``, ``is_inline``, ``domains``."""
+"""Adds ``threat_score`` to rows with ``kind``, ``asset_ref``, ``is_inline`` and ``domains``."""
+
+
+def per_asset(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate per asset. The id leads the grouping, as Spark sorts fastest on a selective key."""
+    grouped = rows.groupBy("asset_id", "kind").agg(*aggregates)
+    return grouped.select(*ASSET_KEY, *grouped.columns[2:])
 
 
 def stack_dimensions(dim_images: DataFrame, dim_scripts: DataFrame) -> DataFrame:
@@ -85,7 +91,8 @@ def asset_placements(tallies: DataFrame) -> DataFrame:
 
 def dedupe_assets(tallies: DataFrame) -> DataFrame:
     """One row per sighted asset, with all its domains, its first sighting and their number."""
-    return tallies.groupBy(*ASSET_KEY).agg(
+    return per_asset(
+        tallies,
         F.any_value("asset_ref").alias("asset_ref"),
         F.expr("bool_or(script_type = 'inline') AS is_inline"),
         F.sort_array(F.collect_set("domain")).alias("domains"),
@@ -166,7 +173,7 @@ def assess_assets(
 def newest_verdicts(verdicts: DataFrame, *by: Column | str) -> DataFrame:
     """Each asset's newest verdict (ties: highest id) in a batch or stream, per group ``by``."""
     newest = F.max(F.struct("assessed_ts", "verdict_id", "threat_score", "is_suspicious"))
-    grouped = verdicts.groupBy(*ASSET_KEY, *by).agg(newest.alias("newest"))
+    grouped = verdicts.groupBy("asset_id", "kind", *by).agg(newest.alias("newest"))
     return grouped.select("*", "newest.*").drop("newest")
 
 

@@ -91,7 +91,8 @@ def asset_tallies(views: DataFrame, *by: str) -> DataFrame:
 
 def tally_sightings(sightings: DataFrame) -> DataFrame:
     """The tallies of sightings that were extracted earlier."""
-    return sightings.groupBy("kind", "asset_id", "asset_ref", "script_type", "domain").agg(*_tally())
+    key = ["asset_id", "kind", "asset_ref", "script_type", "domain"]
+    return sightings.groupBy(*key).agg(*_tally())
 
 
 def _tally() -> list[Column]:

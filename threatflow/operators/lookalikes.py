@@ -21,7 +21,7 @@ def lookalike_domains(views: DataFrame, brands: DataFrame) -> DataFrame:
     true match shares: a domain that holds a brand holds the brand's first letters, and two words
     that are one edit apart are equal once at most one letter is left out of each.
     """
-    brands = brands.selectExpr("brand", "lower(brand) AS name", "lower(official_domain) AS official")
+    brands = brands.withColumns({"name": F.lower("brand"), "official": F.lower("official_domain")})
     shortest, longest = brands.selectExpr(
         "coalesce(min(length(name)), 1)", "coalesce(max(length(name)), 1)"
     ).first()
@@ -29,7 +29,8 @@ def lookalike_domains(views: DataFrame, brands: DataFrame) -> DataFrame:
         _with_deletions(F.col("name")), F.substring(_folded("name"), 1, shortest)
     )
     pieces = F.filter(
-        F.split("folded", r"[.\-]"), lambda piece: F.length(piece).between(shortest - 1, longest + 1)
+        F.split("folded", r"[.\-]"),
+        lambda piece: F.length(piece).between(shortest - 1, longest + 1),
     )
     domain_keys = F.array_union(
         substrings("folded", shortest), F.flatten(F.transform("pieces", _with_deletions))

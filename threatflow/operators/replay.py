@@ -51,12 +51,15 @@ def _times_before(ts: Column, times: Sequence[datetime]) -> Column:
     return F.size(F.filter(instants(times), lambda time: time < ts))
 
 
-def signal_snapshots(verdicts: DataFrame, assets: DataFrame, times: Sequence[datetime]) -> DataFrame:
+def signal_snapshots(
+    verdicts: DataFrame, assets: DataFrame, times: Sequence[datetime]
+) -> DataFrame:
     """The suspect domains at each of ``times``, from the verdicts that were known by then."""
     times = sorted(set(map(as_utc, times)))
     known = verdicts.where(F.col("assessed_ts") <= instant(max(times, default=EPOCH)))
     in_force = newest_verdicts(known, _times_before(F.col("assessed_ts"), times).alias("since"))
-    until = F.lead("since", default=len(times)).over(Window.partitionBy(*ASSET_KEY).orderBy("since"))
+    by_time = Window.partitionBy("asset_id", "kind").orderBy("since")
+    until = F.lead("since", default=len(times)).over(by_time)
     spans = in_force.withColumn("until", until).where("is_suspicious AND since < until")
     return (
         on_their_domains(spans, assets)
@@ -94,7 +97,8 @@ def snapshot_as_of(
 ) -> DataFrame:
     """The domain state that consumers saw at each audit time, given the runs that had succeeded."""
     visible = visible_snapshots(runs, audit_times)
-    audits = F.arrays_zip(instants(visible).alias("audit"), instants(visible.values()).alias("slot"))
+    audit_ts, slot_ts = instants(visible.keys()), instants(visible.values())
+    audits = F.arrays_zip(audit_ts.alias("audit"), slot_ts.alias("slot"))
     saw_it = F.filter(audits, lambda audit: audit["slot"] == F.col("snapshot_ts"))
     snapshots = signal_snapshots(verdicts, assets, list(visible.values()))
     return snapshots.select(F.explode(saw_it["audit"]).alias("audit_ts"), "*")
@@ -211,7 +215,8 @@ def sms_blocking_replay(
         .withColumn("judged", F.col("judged").bitwiseAND(runs_held))
         .where("judged != 0")
     )
-    listed = _listed_runs(listing_changes(verdicts, assets, last), mentions.select("domain", "hour"))
+    changes = listing_changes(verdicts, assets, last)
+    listed = _listed_runs(changes, mentions.select("domain", "hour"))
     return (
         skew_join(mentions, listed, ["domain", "hour"])
         .groupBy("sms_id", "hour")

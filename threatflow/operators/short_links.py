@@ -58,7 +58,7 @@ def _advance(walking: DataFrame, walks: DataFrame) -> DataFrame:
 
 def block_short_links(sms: DataFrame, resolved: DataFrame, suspects: DataFrame) -> DataFrame:
     """For each message with a known short link, the suspect domains that its links lead to."""
-    suspect = suspects.selectExpr("domain AS final_domain", "domain AS suspect_domain")
+    suspect = suspects.selectExpr("domain AS final_domain", "domain AS suspect")
     links = skew_join(resolved, suspect, ["final_domain"], "left")
     mentions = sms.select("sms_id", F.explode(short_link_tokens("raw_text")).alias("short_link"))
     return (
@@ -67,7 +67,7 @@ def block_short_links(sms: DataFrame, resolved: DataFrame, suspects: DataFrame)
         .agg(
             F.expr("int(count(*)) AS links"),
             F.expr("int(count_if(outcome != 'resolved')) AS unresolved_links"),
-            null_if_empty(F.sort_array(F.collect_set("suspect_domain"))).alias("suspicious_domains"),
-            F.expr("count(suspect_domain) > 0 AS should_block"),
+            null_if_empty(F.sort_array(F.collect_set("suspect"))).alias("suspicious_domains"),
+            F.expr("count(suspect) > 0 AS should_block"),
         )
     )

@@ -18,7 +18,7 @@ from threatflow.functions.timegrid import (
     utc_midnight,
     within,
 )
-from threatflow.operators.dimensions import ASSET_KEY
+from threatflow.operators.dimensions import per_asset
 
 # 2^13 registers: at most 8 KB a sketch, with a standard error of about 1.2%. A sketch of few
 # values stores just those, and is practically exact.
@@ -63,7 +63,8 @@ def roll_up_users(sketches: DataFrame) -> DataFrame:
 
 def asset_reach(sightings: DataFrame) -> DataFrame:
     """Each asset's sightings, and estimates of the domains and users that it reached."""
-    return sightings.groupBy(*ASSET_KEY).agg(
+    return per_asset(
+        sightings,
         F.count("*").alias("sightings"),
         F.hll_sketch_estimate(distinct_sketch("domain")).alias("approx_domains"),
         F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),

@@ -51,11 +51,21 @@ def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "in
     key_hash = F.xxhash64(*on)
     return (
         many.withColumn("key_hash", key_hash)
-        .join(one.withColumn("key_hash", key_hash), [*on, "key_hash"], how)
+        .join(one.withColumn("key_hash", key_hash), ["key_hash", *on], how)
         .drop("key_hash")
     )
 
 
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Give costly per-row work all cores, where a scan has too few splits to occupy them.
+
+    Spark cuts files finely enough for every core unless they are small, so a large input is never
+    shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a gapless row number over the whole table, without sending it through one task."""
     ranges = materialize(
@@ -108,7 +118,9 @@ def _across_ranges(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("range_id")
 
 
-def _with_carry(ranges: DataFrame, keys: Sequence[str], summary: Column, carry: Column) -> DataFrame:
+def _with_carry(
+    ranges: DataFrame, keys: Sequence[str], summary: Column, carry: Column
+) -> DataFrame:
     """Add what a key's rows inherit from its rows in earlier ranges.
 
     Only one key can cross each cut, so there are fewer carries than ranges to broadcast.

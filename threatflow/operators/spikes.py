@@ -98,10 +98,7 @@ def anomaly_episodes(anomalies: DataFrame) -> DataFrame:
 
 
 def threshold_sweep(
-    anomalies: DataFrame,
-    suspects: DataFrame,
-    ratios: Sequence[int] = (2, 3, 5, 10),
-    floors: Sequence[int] = (25, 50, 100, 200),
+    anomalies: DataFrame, suspects: DataFrame, ratios: Sequence[int], floors: Sequence[int]
 ) -> DataFrame:
     """For each pair of thresholds, the runs, domains and suspect domains that it would flag."""
     settings = rows_of({"ratio": ratio, "min_views": floor} for ratio in ratios for floor in floors)

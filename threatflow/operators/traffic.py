@@ -34,6 +34,8 @@ from threatflow.functions.timegrid import (
     utc_minute,
     within,
 )
+from threatflow.operators.skew import lookup_join
+from threatflow.session import materialize
 from threatflow.sources import schemas
 
 PROFILE_KEY = ["view_date", "domain", "minute_offset"]
@@ -266,3 +268,22 @@ def anomalies_from_views(
     """:func:`traffic_anomaly` where no layers are stored, as in an ad hoc analysis."""
     recent = views_5min(views, first - HOUR, last or first)
     return traffic_anomaly(recent, profile_for_runs(views, first, last, rule), first, last, rule)
+
+
+def spikes_from_views(
+    views: DataFrame,
+    first: datetime,
+    last: datetime | None = None,
+    rule: AnomalyRule = DEFAULTS.anomaly,
+) -> DataFrame:
+    """Just the flagged rows of :func:`anomalies_from_views`.
+
+    Few domains ever reach the view floor, and no other domain's history needs to be shuffled.
+    """
+    last_hours = last_hour_views(views_5min(views, first - HOUR, last or first), first, last)
+    busy = materialize(last_hours.where(F.col("last_hour_views") >= rule.min_views))
+    history = lookup_join(
+        views.select("domain", "view_ts", "user_id"), busy.select("domain").distinct(), ["domain"]
+    )
+    baselines = baseline_30d(profile_for_runs(history, first, last, rule), first, last, rule)
+    return flag_spikes(busy, baselines, rule).where("is_anomaly").select(*schemas.ANOMALIES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import SLOT, instant, require_slot, slots_between
-from threatflow.operators import content, dimensions, extraction, lookalikes
+from threatflow.operators import content, dimensions, extraction, fetching, lookalikes
 from threatflow.operators.dimensions import Scorer
+from threatflow.operators.skew import spread
 from threatflow.operators.views import clean_views
 from threatflow.session import materialize, run_together
+from threatflow.sources import web
 from threatflow.sources.inputs import (
     BRANDS,
     DIM_IMAGES,
@@ -41,7 +44,7 @@ def open_dimensions(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The :func:`stored_assets`, which a new warehouse first copies from the input folder."""
 
     def copy_once(name: str, table: KeyedTable) -> None:
-        if not table.partitions():
+        if table.is_new():
             table.upsert(dimensions.tidy_domains(inputs.require(name, may_be_empty=True)))
 
     run_together(
@@ -70,8 +73,9 @@ def run_extraction(
     Going by arrival rather than by view time, consecutive ranges search every page exactly once,
     however late it comes and even if it has no view time.
     """
-    sightings = extraction.asset_sightings(clean_views(inputs.require(VIEWS)))
-    warehouse.extracted_assets.replace_window(sightings, start, end)
+    table = warehouse.extracted_assets
+    raw_views = spread(inputs.require(VIEWS, may_be_empty=table.is_new()), "view_date")
+    table.replace_window(extraction.asset_sightings(clean_views(raw_views)), start, end)
 
 
 def run_image_staging(tallies: DataFrame, assets: DataFrame, warehouse: Warehouse) -> None:
@@ -124,10 +128,11 @@ def run_assessment(
 def run_verdict_merge(
     inputs: Inputs, tallies: DataFrame, warehouse: Warehouse, run_ts: datetime
 ) -> None:
-    """Merge the outside model's verdicts up to ``run_ts``, and new sightings, into the dimensions."""
-    feed = inputs.require(VERDICTS, may_be_empty=True).where(F.col("assessed_ts") <= instant(run_ts))
+    """Merge an outside model's verdicts up to ``run_ts``, and sightings, into the dimensions."""
+    feed = inputs.require(VERDICTS, may_be_empty=True)
+    verdicts = dimensions.newest_verdicts(feed.where(F.col("assessed_ts") <= instant(run_ts)))
     open_dimensions(inputs, warehouse)
-    update_dimensions(warehouse, dimensions.newest_verdicts(feed), dimensions.dedupe_assets(tallies))
+    update_dimensions(warehouse, verdicts, dimensions.dedupe_assets(tallies))
 
 
 def run_image_content_assessment(
@@ -160,11 +165,27 @@ def run_image_content_assessment(
 def run_reassessment_queue(
     assets: DataFrame, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
-    """Replace the queue of stale assets. Their verdicts stay in force until newer ones are merged."""
+    """Replace the queue of stale assets. Their verdicts stay in force until newer ones come."""
     stale = dimensions.reassessment_queue(assets, run_ts, settings.verdict_max_age)
     warehouse.reassessment_queue.replace(stale)
 
 
+def run_content_fetch(
+    tallies: DataFrame,
+    assets: DataFrame,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    settings: Settings = DEFAULTS,
+    download: Callable[[str], web.Download] = web.download,
+) -> None:
+    """Download and store what the queued and stale URLs serve, replacing only this run's rows."""
+    run_ts = require_slot(run_ts)
+    queue = dimensions.assessment_queue(tallies, assets)
+    due = fetching.due_urls(queue, assets, run_ts, settings.verdict_max_age)
+    fetched = fetching.fetch_urls(due, run_ts, download)
+    warehouse.downloads.replace_window(fetched, run_ts, run_ts + SLOT)
+
+
 def run_queue_ranking(
     inputs: Inputs, tallies: DataFrame, assets: DataFrame, warehouse: Warehouse
 ) -> None:

@@ -29,7 +29,9 @@ def run_domain_signals(
     _publish(signals, warehouse.signals, quality.SIGNAL_EXPECTATIONS, run_ts, settings)
 
 
-def run_block_by_image(warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS) -> None:
+def run_block_by_image(
+    warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
+) -> None:
     """Store the graded blocks of the domains that host a suspicious image."""
     blocks = blocking.block_by_image(current_signals(warehouse, run_ts), run_ts, settings.severity)
     checks = quality.domain_block_expectations("agg_domain_blocking_by_image")

@@ -32,9 +32,8 @@ def run_cycle(
     after a stop, start the same ``run_ts`` again; until then, readers keep the previous snapshots.
     """
     run_ts = require_slot(run_ts)
-    for table in (VIEWS, SMS):
-        inputs.require(table)
-    for table in (DIM_IMAGES, DIM_SCRIPTS):
+    inputs.require(VIEWS)
+    for table in (SMS, DIM_IMAGES, DIM_SCRIPTS):
         inputs.require(table, may_be_empty=True)
 
     log.info("cycle %s: refreshing traffic and dimensions", run_ts)

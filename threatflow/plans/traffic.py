@@ -22,6 +22,7 @@ from threatflow.functions.timegrid import (
     slots_between,
 )
 from threatflow.operators import quality, sketches, traffic
+from threatflow.operators.skew import spread
 from threatflow.operators.views import clean_views, triage_views
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import CYCLE_RUNS, VIEWS, Inputs
@@ -31,8 +32,9 @@ from threatflow.sources.warehouse import Warehouse
 def load_clean_views(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
-    """Load the views filed under the dates in ``[start, end)``, and quarantine the unusable ones."""
-    triaged = triage_views(inputs.require(VIEWS))
+    """Load the views filed under the dates in ``[start, end)``; quarantine the unusable ones."""
+    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.clean_views.is_new())
+    triaged = triage_views(spread(raw_views, "view_date"))
     is_loaded = F.col("outcome") == "loaded"
     run_together(
         warehouse.spark,
@@ -85,7 +87,9 @@ def run_views_5min(
     warehouse.buckets.expire(settings.retention.bucket_cutoff(run_ts))
 
 
-def run_daily_profile(warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS) -> None:
+def run_daily_profile(
+    warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
+) -> None:
     """Store the profile of the day before ``run_ts``, and expire old days."""
     store_profile(warehouse, midnight(run_ts) - DAY, midnight(run_ts))
     warehouse.profile.expire(settings.retention.profile_cutoff(run_ts))
@@ -136,7 +140,7 @@ def backfill_traffic(
 
 
 def owed_slots(inputs: Inputs, warehouse: Warehouse, first: datetime, last: datetime) -> DataFrame:
-    """The slots that neither a logged cycle nor this warehouse has finished, with their attempts."""
+    """The slots that neither a logged cycle nor this warehouse has finished, and their attempts."""
     attempts = (
         inputs.read(CYCLE_RUNS)
         .groupBy(F.col("slot_ts").alias("run_ts"))
@@ -177,16 +181,18 @@ def repair_profile(
 
     Only the dates with a changed row are rewritten.
     """
-    buckets = traffic.views_5min(clean_views(inputs.require(VIEWS)), start and start - HOUR, end)
+    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.profile.is_new())
+    buckets = traffic.views_5min(clean_views(raw_views), start and start - HOUR, end)
     final = materialize(traffic.hourly_offset_profile(buckets, start, end))
-    corrections = materialize(traffic.profile_corrections(warehouse.profile.read(start, end), final))
+    stored = warehouse.profile.read(start, end)
+    corrections = materialize(traffic.profile_corrections(stored, final))
     dates = corrections.select("view_date").distinct()
     warehouse.profile.replace_keys(final.join(dates, "view_date", "left_semi"), dates)
     return corrections
 
 
 def store_runs(anomalies: DataFrame, warehouse: Warehouse, first: datetime, last: datetime) -> None:
-    """Replace the runs from ``first`` to ``last``, then record them, empty ones too, as finished."""
+    """Replace the runs from ``first`` to ``last``, then record even the empty ones as finished."""
     warehouse.anomalies.replace_window(anomalies, first, last + SLOT)
     finished = slots_between(warehouse.spark, first, last)
     warehouse.traffic_runs.replace_window(finished, first, last + SLOT)
@@ -204,7 +210,8 @@ def _rebuild_layers(
     inputs: Inputs, warehouse: Warehouse, first: datetime, last: datetime, settings: Settings
 ) -> None:
     history_start = traffic.baseline_start(first, settings.anomaly)
-    store_buckets(inputs.require(VIEWS), warehouse, history_start - HOUR, last)
+    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.buckets.is_new())
+    store_buckets(raw_views, warehouse, history_start - HOUR, last)
     store_profile(warehouse, history_start, midnight(last))
 
 
@@ -219,7 +226,10 @@ def _flag_runs(
     rule = settings.anomaly
     buckets = warehouse.buckets.read(first - HOUR, last)
     profile = warehouse.profile.read(traffic.baseline_start(first, rule), midnight(last))
-    anomalies = traffic.traffic_anomaly(buckets, profile, first, last, rule)
+    last_hours = traffic.last_hour_views(buckets, first, last)
     if only is not None:
-        anomalies = anomalies.join(only, "run_ts", "left_semi")
+        # One row per five minutes of the range at most, whatever the size of the data.
+        last_hours = last_hours.join(F.broadcast(only), "run_ts", "left_semi")
+    baselines = traffic.baseline_30d(profile, first, last, rule)
+    anomalies = traffic.flag_spikes(last_hours, baselines, rule)
     return quality.enforce(anomalies, quality.anomaly_expectations(rule))

@@ -26,7 +26,7 @@ _TAG_COLUMNS = ["kind", "asset_ref", "script_type", "domain", "view_ts"]
 
 def extract_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Every image and script on every viewed page, with its source as the page spells it."""
-    return extraction.extract_assets(Dataset(spark, folder).views()).select(*_TAG_COLUMNS)
+    return extraction.extract_assets(Dataset(spark, folder).pages()).select(*_TAG_COLUMNS)
 
 
 def resolve_asset_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +107,13 @@ def prioritize_queue(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.ranked_queue.read()
 
 
+def fetch_asset_content(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Download what the queued and stale URLs on public hosts serve, and return the stored log."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    jobs.run_content_fetch(data.tallies(), data.assets(), warehouse, run_ts)
+    return warehouse.downloads.read()
+
+
 def content_asset_ids(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Each sighted asset's id by fetched content, which a swap changes and copies share."""
     data = Dataset(spark, folder)
@@ -164,9 +171,9 @@ def third_party_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def detection_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long each flagged asset was served, and to how many users, before its first flag."""
     data = Dataset(spark, folder)
-    return exposure.detection_lag(data.views(), data.read(VERDICTS))
+    return exposure.detection_lag(data.pages(), data.read(VERDICTS))
 
 
 def approx_asset_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many domains and users each asset reaches."""
-    return sketches.asset_reach(extraction.asset_sightings(Dataset(spark, folder).views()))
+    return sketches.asset_reach(extraction.asset_sightings(Dataset(spark, folder).pages()))

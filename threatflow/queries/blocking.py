@@ -66,10 +66,12 @@ def block_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return signals.block_evidence(Dataset(spark, folder).assets())
 
 
-def traffic_only_watchlist(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+def traffic_only_watchlist(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """The domains that spike but are not blocked, and how many of their assets await a verdict."""
     data = Dataset(spark, folder)
-    return exposure.traffic_only_watchlist(data.views(), data.anomalies(run_ts), data.assets())
+    return exposure.traffic_only_watchlist(data.views(), data.spikes(run_ts), data.assets())
 
 
 def exposed_users(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:

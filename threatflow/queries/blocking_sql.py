@@ -15,7 +15,8 @@ from threatflow.queries.sms_sql import sms_blocks_of
 
 _IMAGE_EVIDENCE = "domain, suspicious_image_count, max_image_threat, image_ids, image_urls"
 _SCRIPT_EVIDENCE = (
-    "domain, suspicious_script_count, max_script_threat, has_inline_suspect, script_ids, script_refs"
+    "domain, suspicious_script_count, max_script_threat, has_inline_suspect, "
+    "script_ids, script_refs"
 )
 _GRADES = "['low', 'medium', 'high', 'critical']"
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatflow.functions.timegrid import DAY, every, midnight
 from threatflow.operators import dimensions, extraction, replay, signals, traffic
+from threatflow.operators.skew import spread
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import given_assets
 from threatflow.plans.blocking import run_domain_signals
@@ -37,12 +38,19 @@ class Dataset(Inputs):
     def views(self, strict: bool = False) -> DataFrame:
         return clean_views(self.read(VIEWS), strict)
 
+    def pages(self) -> DataFrame:
+        """The views, for work on every single tag of their HTML."""
+        return clean_views(spread(self.read(VIEWS), "domain"))
+
     def buckets(self) -> DataFrame:
         return traffic.views_5min(self.views())
 
     def anomalies(self, first: datetime, last: datetime | None = None) -> DataFrame:
         return traffic.anomalies_from_views(self.views(), first, last)
 
+    def spikes(self, first: datetime, last: datetime | None = None) -> DataFrame:
+        return traffic.spikes_from_views(self.views(), first, last)
+
     def tallies(self) -> DataFrame:
         return extraction.asset_tallies(self.views())
 
@@ -59,7 +67,7 @@ class Dataset(Inputs):
         return signals.suspect_domains(self.assets())
 
     def signals(self, run_ts: datetime) -> DataFrame:
-        return signals.domain_signals(self.assets(), self.anomalies(run_ts), run_ts)
+        return signals.domain_signals(self.assets(), self.spikes(run_ts), run_ts)
 
     def snapshots(self, *times: datetime) -> DataFrame:
         return replay.signal_snapshots(self.read(VERDICTS), self.assets(), times)

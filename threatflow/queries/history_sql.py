@@ -89,7 +89,8 @@ WHERE snapshot_ts != {T} - INTERVAL 3 DAY"""
 
 APPLY_RETENTION = " UNION ALL ".join(
     f"""
-SELECT '{name}' AS table_name, {cutoff} AS cutoff_ts, count(*) FILTER (ts < {cutoff}) AS rows_removed,
+SELECT '{name}' AS table_name, {cutoff} AS cutoff_ts,
+       count(*) FILTER (ts < {cutoff}) AS rows_removed,
        count(*) FILTER (ts >= {cutoff}) AS rows_kept,
        min(ts) FILTER (ts >= {cutoff}) AS oldest_kept_ts
 FROM ({times}) stored(ts)"""
@@ -152,7 +153,9 @@ OUTPUT_QUALITY = " UNION ALL ".join(
             f"({ANOMALIES})",
             "run_ts, domain",
             schemas.ANOMALIES,
-            flag_mismatch="is_anomaly != (last_hour_views >= greatest(100, 3 * avg_hourly_views_30d))",
+            flag_mismatch=(
+                "is_anomaly != (last_hour_views >= greatest(100, 3 * avg_hourly_views_30d))"
+            ),
         ),
     )
 )

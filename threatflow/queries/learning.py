@@ -8,63 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS
-from threatflow.models import calibration, classifiers, seasonality
-from threatflow.operators.dimensions import ASSET_KEY, asset_domains
-from threatflow.operators.extraction import fingerprint
+from threatflow.models import calibration, seasonality
+from threatflow.plans import learning as jobs
 from threatflow.queries.common import RUN_TS, Dataset, week_start
-from threatflow.session import materialize, scratch_folder
+from threatflow.session import scratch_folder
 
 
 def script_threat_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored and queued script, scored by a classifier trained on analysts' labels."""
-    return _assess_kind(Dataset(spark, folder), "script", classifiers.SCRIPT_CLASSIFIER)
+    return _assess_kind(Dataset(spark, folder), "script")
 
 
 def image_url_threat_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored and queued image, scored by its URL and domains from analysts' labels."""
-    return _assess_kind(Dataset(spark, folder), "image", classifiers.IMAGE_CLASSIFIER)
+    return _assess_kind(Dataset(spark, folder), "image")
 
 
-def domain_name_risk_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Every viewed or listed domain, scored by how much its name alone resembles suspect ones."""
-    data = Dataset(spark, folder)
-    listed = asset_domains(data.assets()).selectExpr("domain", "is_suspicious <=> true AS flag")
-    domains = (
-        listed.unionByName(data.views().select("domain"), allowMissingColumns=True)
-        .where("domain IS NOT NULL")
-        .groupBy("domain")
-        .agg(F.bool_or("flag").alias("is_suspect"))
-        .withColumn("held_out", classifiers.is_held_out(fingerprint("domain")))
-    )
-    return _learn_and_score(domains, "is_suspect", classifiers.DOMAIN_NAME_CLASSIFIER)
-
-
-def _assess_kind(data: Dataset, kind: str, classifier: classifiers.Classifier) -> DataFrame:
-    features = [*ASSET_KEY, "asset_ref", "is_inline", "domains"]
-    queued = data.queue().withColumn("is_inline", F.col("script_type") == "inline")
-    assets = (
-        data.assets()
-        .select(*features)
-        .unionByName(queued.select(*features))
-        .where(F.col("kind") == kind)
-        .join(data.findings(), ASSET_KEY, "left")
-        .withColumn("held_out", classifiers.is_held_out(F.col("asset_id")))
-    )
-    return _learn_and_score(assets, "is_malicious", classifier).select(
-        "asset_id",
-        "is_malicious",
-        "held_out",
-        "threat_score",
-        (F.col("threat_score") >= DEFAULTS.suspicious_score).alias("is_suspicious"),
+def _assess_kind(data: Dataset, kind: str) -> DataFrame:
+    models = scratch_folder(data.spark)
+    scored = jobs.train_asset_model(kind, data.assets(), data.queue(), data.findings(), models)
+    is_suspicious = F.col("threat_score") >= DEFAULTS.suspicious_score
+    return scored.select(
+        "asset_id", "is_malicious", "held_out", "threat_score", is_suspicious.alias("is_suspicious")
     )
 
 
-def _learn_and_score(rows: DataFrame, label: str, classifier: classifiers.Classifier) -> DataFrame:
-    """Train on the rows that are not held out, save the model, and score all with the saved copy."""
-    rows = materialize(rows)
-    path = scratch_folder(rows.sparkSession)
-    classifier.train(rows.where("NOT held_out"), label, path)
-    return classifier.load(path)(rows)
+def domain_name_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every viewed or listed domain, scored by how much its name alone resembles suspect ones."""
+    data = Dataset(spark, folder)
+    return jobs.train_domain_name_model(data.assets(), data.views(), scratch_folder(spark))
 
 
 def severity_threshold_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +51,9 @@ def threat_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return calibration.calibrate_scores(data.assets(), data.findings())
 
 
-def traffic_baseline_model(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+def traffic_baseline_model(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """Each busy domain's hourly views last week, beside a forecast from the four weeks before."""
     views, start = Dataset(spark, folder).views(), week_start(run_ts)
     return seasonality.forecast_week(views, seasonality.weekly_rhythm(views, start), start)

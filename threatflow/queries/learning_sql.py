@@ -9,7 +9,8 @@ FROM ({ASSETS}) LEFT JOIN ({FINDINGS}) USING (kind, asset_id) WHERE threat_score
 SEVERITY_THRESHOLD_REVIEW = f"""
 SELECT kind, threshold_pct,
        count(*) FILTER (is_malicious AND threat_score >= threshold_pct / 100) AS true_positives,
-       count(*) FILTER (NOT is_malicious AND threat_score >= threshold_pct / 100) AS false_positives,
+       count(*) FILTER (NOT is_malicious AND threat_score >= threshold_pct / 100)
+           AS false_positives,
        count(*) FILTER (is_malicious AND threat_score < threshold_pct / 100) AS false_negatives,
        true_positives / nullif(true_positives + false_positives, 0) AS precision_share,
        true_positives / nullif(true_positives + false_negatives, 0) AS recall_share

@@ -27,7 +27,8 @@ def decision(hits: str = sorted_set("hit.domain")) -> str:
 count(hit.domain) > 0 AS should_block, {hits} AS suspicious_domains,
 max(max_overall_threat) AS max_threat, max(signal_count) AS max_signal_count,
 CASE WHEN max_signal_count >= 3 THEN 'critical' WHEN max_threat >= 0.9 THEN 'high'
-     WHEN max_threat >= 0.7 THEN 'medium' WHEN should_block THEN 'low' ELSE 'none' END AS severity"""
+     WHEN max_threat >= 0.7 THEN 'medium' WHEN should_block THEN 'low'
+     ELSE 'none' END AS severity"""
 
 
 def sms_blocks_of(signals: str) -> str:

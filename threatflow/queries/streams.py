@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatflow.functions.timegrid import SLOT
-from threatflow.operators.traffic import profile_for_runs
+from threatflow.functions.timegrid import SLOT, midnight
+from threatflow.operators.traffic import baseline_start, profile_for_runs
 from threatflow.queries.common import RUN_TS, Dataset, warehouse_with_signals, week_start
 from threatflow.sources import schemas
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
@@ -22,11 +22,14 @@ def stream_views_5min(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.buckets.read()
 
 
-def stream_traffic_anomaly(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+def stream_traffic_anomaly(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
     """The past week's runs as flagged from a stream, each with the views that had arrived."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     first = week_start(run_ts)
-    warehouse.profile.replace_window(profile_for_runs(data.views(), first, run_ts))
+    profile = profile_for_runs(data.views(), first, run_ts)
+    warehouse.profile.replace_window(profile, baseline_start(first), midnight(run_ts))
     traffic.stream_traffic_anomaly(
         data.stream(VIEWS), warehouse, first, run_ts, complete_until=run_ts + SLOT
     ).awaitTermination()

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatflow.config import AnomalyRule
 from threatflow.functions.timegrid import DAY, HOUR, SLOT, instant, midnight
 from threatflow.operators import sketches, spikes, traffic, views
 from threatflow.plans import traffic as jobs
@@ -144,7 +145,7 @@ def visitor_anomaly(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
 
 def anomaly_episodes(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The past week's flags as incidents with a start, an end and a peak."""
-    return spikes.anomaly_episodes(Dataset(spark, folder).anomalies(week_start(run_ts), run_ts))
+    return spikes.anomaly_episodes(Dataset(spark, folder).spikes(week_start(run_ts), run_ts))
 
 
 def anomaly_threshold_sweep(
@@ -152,7 +153,10 @@ def anomaly_threshold_sweep(
 ) -> DataFrame:
     """How many alerts each pair of thresholds would have raised over the past week."""
     data = Dataset(spark, folder)
-    return spikes.threshold_sweep(data.anomalies(week_start(run_ts), run_ts), data.suspects())
+    ratios, floors = (2, 3, 5, 10), (25, 50, 100, 200)
+    loosest = AnomalyRule(min(ratios), min(floors))
+    flagged = traffic.spikes_from_views(data.views(), week_start(run_ts), run_ts, loosest)
+    return spikes.threshold_sweep(flagged, data.suspects(), ratios, floors)
 
 
 def late_view_loss(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,11 +44,13 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, with its declared schema."""
-        reader = self.spark.readStream.schema(ddl(INPUTS[table]))
+        schema, path = ddl(INPUTS[table]), self.path(table)
+        # A file stream takes a plain path only if it is a folder; a single file needs a pattern.
+        as_file = self.spark.read.schema(schema).parquet(path, pathGlobFilter=f"{table}.parquet")
+        reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a plain path only if it is a folder. A pattern also matches a file.
-        return reader.parquet(self.path(f"{{{table}}}"))
+        return reader.parquet(self.path(f"{{{table}}}") if as_file.inputFiles() else path)
 
     def require(self, table: str, may_be_empty: bool = False) -> DataFrame:
         """Like :meth:`read`, but stop on a missing column or an empty table.

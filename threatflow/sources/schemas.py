@@ -75,7 +75,7 @@ INPUTS: Mapping[str, Columns] = {
 
 # Traffic layers.
 
-SORTED_VIEWS = {**VIEWS, "outcome": "string"}
+QUARANTINED_VIEWS = {**VIEWS, "outcome": "string"}
 _BUCKET = {"domain": "string", "bucket_ts": "timestamp", "view_date": "date", "views": "bigint"}
 BUCKETS = {**_BUCKET, "unique_users": "bigint"}
 USER_SKETCHES = {**_BUCKET, "user_sketch": "binary"}
@@ -127,6 +127,7 @@ REASSESSMENT_QUEUE = {
     "age_days": "int",
     "domain_count": "int",
 }
+DOWNLOADS = {**INPUTS["asset_fetches"], "reason": "string", "outcome": "string"}
 
 # Signals and decisions.
 

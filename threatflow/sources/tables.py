@@ -8,6 +8,7 @@ expects one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import DAY, as_utc, midnight, utc_date, utc_midnight, within
+from threatflow.session import task_count
 from threatflow.sources.schemas import Columns, ddl
 
 Partition = date | int
 
+_MANY_DAYS = 60
+
 
 class Table:
     """A catalog table with one partition column, declared on first use."""
@@ -63,6 +67,10 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return sorted(self._parse(row.partition.split("=")[1]) for row in listed)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet, so that no write can erase anything."""
+        return not self.partitions()
+
     def _scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         # Another application may have written since Spark cached the table's list of files.
         self.spark.catalog.refreshTable(self.name)
@@ -85,7 +93,8 @@ class Table:
 
     def _empty(self, partition: Partition) -> None:
         nulls = ", ".join(["NULL"] * (len(self._stored_columns) - 1))
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec(partition)} SELECT {nulls} LIMIT 0")
+        target = f"{self.name} {self._spec(partition)}"
+        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
 
     def _drop(self, partitions: Collection[Partition]) -> None:
         if partitions:
@@ -98,7 +107,9 @@ class Table:
 class DailyTable(Table):
     """Rows ordered by time, in one partition per UTC date.
 
-    Without a ``time_column``, a row's time is the midnight that starts its date.
+    Without a ``time_column``, a row's time is the midnight that starts its date. A write of many
+    dates is first shuffled by date, so that not every task writes a file to every partition. A
+    ``follows_source`` table is exempt: its rows come unshuffled from a log that is filed by date.
     """
 
     def __init__(
@@ -109,9 +120,11 @@ class DailyTable(Table):
         columns: Columns,
         date_column: str,
         time_column: str | None = None,
+        follows_source: bool = False,
     ) -> None:
         super().__init__(spark, name, location, columns, date_column, {date_column: "date"})
         self._time_column = time_column
+        self._follows_source = follows_source
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows in ``[start, end)``, opening only the dates that can hold them."""
@@ -139,9 +152,8 @@ class DailyTable(Table):
         rows of the dates that the window shares with them.
         """
         in_window = self._within(start, end)
-        rows = self._dated(rows).where(in_window)
-        if start is None or end is None or end - start > 2 * DAY:
-            rows = self._clustered(rows)
+        length = (end - start) / DAY if start and end else math.inf
+        rows = self._clustered(self._dated(rows).where(in_window), length)
         days = self._days_touching(start, end)
         shared = [day for day in days if not self._covers(day, start, end)]
         if not days or (shared and self.read(start, end).isEmpty()):
@@ -164,7 +176,7 @@ class DailyTable(Table):
         matches = [F.expr(f"stored.{name} <=> replaced.{name}") for name in keys.columns]
         kept = stored.join(keys.alias("replaced"), matches, "left_anti")
         merged = self._dated(rows).unionByName(kept)
-        self._overwrite(self._clustered(merged) if len(touched) > 2 else merged, days)
+        self._overwrite(self._clustered(merged, len(touched)), days)
 
     def expire(self, cutoff: datetime) -> None:
         """Delete the rows strictly before ``cutoff``."""
@@ -180,9 +192,15 @@ class DailyTable(Table):
             rows = rows.withColumn(self._partition, utc_date(self._time_column))
         return rows.select(*self._stored_columns)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Keep every task from writing to every date; a busy date is still split over many."""
-        return rows.hint("rebalance", self._partition)
+    def _clustered(self, rows: DataFrame, days: float) -> DataFrame:
+        """Bring each date's rows together, while a busy date is still split over many tasks."""
+        if self._follows_source or days <= 2:
+            return rows
+        if days <= _MANY_DAYS:
+            return rows.hint("rebalance", self._partition)
+        # A rebalance goes by bytes, and would leave one task to open the files of all thin dates.
+        scattered = (F.xxhash64(self._partition), F.xxhash64(*rows.columns))
+        return rows.repartitionByRange(task_count(self.spark), *scattered)
 
     def _within(self, start: datetime | None, end: datetime | None) -> Column:
         first, last = self._day_range(start, end)

@@ -13,15 +13,19 @@ from threatflow.sources import schemas
 from threatflow.sources.tables import DailyTable, KeyedTable, ListTable, SnapshotTable, Table
 
 
-def _table(kind: type[Table], name: str, *layout: Any) -> cached_property:
-    return cached_property(lambda warehouse: warehouse.table(kind, name, *layout))
+def _table(kind: type[Table], name: str, *layout: Any, **options: Any) -> cached_property:
+    return cached_property(lambda warehouse: warehouse.table(kind, name, *layout, **options))
 
 
 class Warehouse:
     """All stored layers under one folder. A table is created when a job first uses it."""
 
-    clean_views = _table(DailyTable, "clean_domain_views", schemas.VIEWS, "view_date")
-    quarantine = _table(DailyTable, "quarantined_views", schemas.SORTED_VIEWS, "view_date")
+    clean_views = _table(
+        DailyTable, "clean_domain_views", schemas.VIEWS, "view_date", follows_source=True
+    )
+    quarantine = _table(
+        DailyTable, "quarantined_views", schemas.QUARANTINED_VIEWS, "view_date", follows_source=True
+    )
     buckets = _table(DailyTable, "agg_domain_views_5min", schemas.BUCKETS, "view_date", "bucket_ts")
     user_sketches = _table(
         DailyTable, "agg_domain_users_5min", schemas.USER_SKETCHES, "view_date", "bucket_ts"
@@ -33,7 +37,12 @@ class Warehouse:
     traffic_runs = _table(DailyTable, "finished_traffic_runs", schemas.RUNS, "run_date", "run_ts")
 
     extracted_assets = _table(
-        DailyTable, "raw_extracted_assets", schemas.EXTRACTED_ASSETS, "ingest_date", "ingest_ts"
+        DailyTable,
+        "raw_extracted_assets",
+        schemas.EXTRACTED_ASSETS,
+        "ingest_date",
+        "ingest_ts",
+        follows_source=True,
     )
     image_queue = _table(ListTable, "stg_dim_images", schemas.IMAGE_QUEUE)
     script_queue = _table(ListTable, "stg_dim_scripts", schemas.SCRIPT_QUEUE)
@@ -41,6 +50,7 @@ class Warehouse:
     reassessment_queue = _table(ListTable, "reassessment_queue", schemas.REASSESSMENT_QUEUE)
     dim_images = _table(KeyedTable, "dim_images", schemas.DIM_IMAGES, ["image_id"])
     dim_scripts = _table(KeyedTable, "dim_scripts", schemas.DIM_SCRIPTS, ["script_id"])
+    downloads = _table(DailyTable, "asset_downloads", schemas.DOWNLOADS, "fetch_date", "fetched_ts")
     asset_runs = _table(DailyTable, "finished_asset_runs", schemas.RUNS, "run_date", "run_ts")
 
     signals = _table(SnapshotTable, "int_domain_signals", schemas.SIGNALS)
@@ -84,9 +94,10 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, kind: type[Table], name: str, *layout: Any) -> Table:
+    def table(self, kind: type[Table], name: str, *layout: Any, **options: Any) -> Table:
         """Declare a table of this warehouse. ``layout`` is its columns and what ``kind`` needs."""
-        return kind(self.spark, f"{self.database}.{name}", f"{self.location}/{name}", *layout)
+        qualified, location = f"{self.database}.{name}", f"{self.location}/{name}"
+        return kind(self.spark, qualified, location, *layout, **options)
 
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its offsets and state, beside the tables that it feeds."""

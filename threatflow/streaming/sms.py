@@ -92,8 +92,7 @@ def stream_lure_visits(
         alerts = warehouse.lure_visits
         earliest = batch.groupBy(*alerts.keys).agg(F.min("received_ts").alias("received_ts"))
         stored = alerts.read().withColumnRenamed("received_ts", "stored_ts")
-        alerts.upsert(
-            earliest.join(stored, alerts.keys, "left").where("(stored_ts <= received_ts) IS NOT true")
-        )
+        compared = earliest.join(stored, alerts.keys, "left")
+        alerts.upsert(compared.where("stored_ts IS NULL OR received_ts < stored_ts"))
 
     return start_stream("lure_visits", pairs, store, warehouse, every)
