@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_inputs
+from tests.support import write_inputs
 from threatflow import Warehouse
+from threatflow.queries.common import Dataset
 from threatflow.session import build_session
 
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn400m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,8 +28,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,3 +47,17 @@ def data_dir() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A made-up input folder full of ties, repeats, nulls and boundary times."""
+    return write_awkward_inputs(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def dataset(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., Dataset]:
+    """Builds an input folder from rows given by table name."""
+    return lambda **tables: Dataset(spark, write_inputs(tmp_path_factory.mktemp("input"), **tables))
