@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,7 +11,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, T, arrow_table, assert_same, frame, rows, view
+from tests.support import (
+    DAY,
+    HOUR,
+    T,
+    arrow_table,
+    assert_same,
+    configured,
+    frame,
+    image,
+    rows,
+    verdict,
+    view,
+)
 from threatflow import Inputs
 from threatflow.operators import skew
 from threatflow.plans.traffic import run_views_5min
@@ -25,17 +36,6 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@contextmanager
-def configured(spark, options):
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in options:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def plan(capsys):
     def explain(result, mode="formatted"):
@@ -57,7 +57,7 @@ def hot(spark):
         }
         for number in range(9_000)
     )
-    return frame(spark, {"key": "int", "id": "int", "value": "int"}, records)
+    return frame(spark, {"key": "int", "id": "int", "value": "int"}, records).repartition(8, "id")
 
 
 def test_traffic_reads_no_pages_and_only_the_times_it_needs(spark, awkward, plan):
@@ -130,6 +130,23 @@ def test_split_windows_equal_plain_ones(spark, hot):
     )
 
 
+@pytest.mark.parametrize("query", [blocking.block_evidence, blocking.campaign_clusters])
+def test_an_asset_on_very_many_domains_takes_linear_time(spark, dataset, query):
+    domains = [f"d{number}.test" for number in range(100_000)]
+    result = query(spark, dataset(dim_images=[image("u", 0.9, domains)]).folder)
+    assert result.toArrow().num_rows == len(domains)
+
+
+def test_long_domain_lists_are_replayed_whole(dataset):
+    domains = [f"d{number:04}.test" for number in range(2_001)]
+    data = dataset(
+        dim_images=[image("u", 0.1, [None, *domains, *domains])],
+        asset_verdicts=[verdict(1, "image", "u", 0.9, T)],
+    )
+    counts = rows(data.snapshots(T), "domain", "suspicious_image_count")
+    assert counts == [(domain, 1) for domain in domains]
+
+
 def test_a_cluster_never_falls_back_to_a_local_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

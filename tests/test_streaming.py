@@ -17,6 +17,7 @@ from tests.support import (
     T,
     arrow_table,
     assert_same,
+    configured,
     image,
     message,
     rows,
@@ -53,6 +54,12 @@ class Feed:
         return self.inputs.stream(self.table, files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return lambda table: Feed(spark, tmp_path, table)

@@ -67,6 +67,14 @@ def test_runs_one_by_one_equal_a_backfill_across_midnight_and_an_outage(spark, s
     assert rows(during_outage, "domain", "is_anomaly") == [("burst", True), ("steady", False)]
 
 
+def test_rerunning_a_slot_whose_buckets_have_expired_keeps_the_profile_whole(steady, warehouse):
+    jobs.backfill_traffic(steady, warehouse, MIDNIGHT, MIDNIGHT + SLOT)
+    profile = warehouse.profile.read().toArrow()
+    warehouse.buckets.expire(MIDNIGHT + DAY)
+    jobs.run_traffic_anomaly(steady, warehouse, MIDNIGHT + SLOT)
+    assert_same(warehouse.profile.read(), profile)
+
+
 def test_catching_up_leaves_other_runs_alone_and_then_owes_nothing(steady, warehouse):
     finished = steady.anomalies(MIDNIGHT).replace("steady", "as it was stored")
     warehouse.anomalies.replace_window(finished)

@@ -37,11 +37,11 @@ def _time(text: str) -> datetime:
 
 
 def _location(text: str) -> str:
-    return text if ":/" in text else str(Path(text).resolve())
+    return text if ":" in text else str(Path(text).resolve())
 
 
 OPTIONS = {
-    "--input": {"type": _location, "required": True, "help": "folder of the input tables"},
+    "--input": {"type": _location, "required": True, "help": "input folder, or catalog:DATABASE"},
     "--warehouse": {"type": _location, "required": True, "help": "folder of the stored tables"},
     "--run-ts": {"type": _time, "required": True, "help": "logical run time, UTC if without zone"},
     "--first": {"type": _time, "required": True, "help": "first five-minute slot"},
@@ -196,6 +196,12 @@ def _assess(run: Run) -> None:
     assets.run_assessment(run.inputs, run.warehouse, run.ts, run.scorer(), run.settings)
 
 
+@command("reassess", *_TABLES, "--run-ts", "--scorer", "--models")
+def _reassess(run: Run) -> None:
+    """Score the assets with a stale verdict again."""
+    assets.run_reassessment(run.inputs, run.warehouse, run.ts, run.scorer(), run.settings)
+
+
 @command("merge-verdicts", *_TABLES, "--run-ts", *_RANGE)
 def _merge_verdicts(run: Run) -> None:
     """Merge an outside model's verdicts and the stored sightings into the dimensions."""

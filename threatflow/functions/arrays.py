@@ -36,6 +36,7 @@ def computed_once(**columns: Column) -> Column:
     """New columns that later filters and projections read instead of computing them again.
 
     Spark copies a projected expression into every filter that it pushes down, which doubles the
-    cost of a regular expression. It does not do that to the output of a generator.
+    cost of a regular expression. It also defers one past an ``explode``, so that a list's summary
+    is recomputed for each of its entries. It does neither to the output of a generator.
     """
     return rows_of([columns])

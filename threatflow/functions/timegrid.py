@@ -56,6 +56,16 @@ def every(step: timedelta, first: datetime, last: datetime) -> list[datetime]:
     return [first + index * step for index in range((last - first) // step + 1)]
 
 
+def from_micros(micros: int) -> datetime:
+    return EPOCH + timedelta(microseconds=micros)
+
+
+def time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
+    """The earliest and the latest time in a column, in UTC, if it holds any."""
+    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    return None if first is None else (from_micros(first), from_micros(last))
+
+
 def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 

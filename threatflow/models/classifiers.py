@@ -28,11 +28,13 @@ class Classifier:
 
     Attributes:
         tokens: gives the features of a row as an array of strings.
+        columns: the columns that ``tokens`` reads.
         score_column: the name under which a model adds its probability.
         penalty: the weight of the squared coefficients, relative to one example's loss.
     """
 
     tokens: Callable[[], Column]
+    columns: tuple[str, ...]
     score_column: str
     buckets: int = 2**16
     penalty: float = 3.0
@@ -124,14 +126,9 @@ def _name_tokens() -> Column:
     )
 
 
-SCRIPT_CLASSIFIER = Classifier(_script_tokens, "threat_score")
-"""Scores scripts by ``asset_ref`` and ``is_inline``. A loaded model is a scorer."""
-
-IMAGE_CLASSIFIER = Classifier(_image_tokens, "threat_score")
-"""Scores images by ``asset_ref`` and ``domains``. A loaded model is a scorer."""
-
-DOMAIN_NAME_CLASSIFIER = Classifier(_name_tokens, "name_risk", penalty=30.0)
-"""Scores rows by the name in ``domain``."""
+SCRIPT_CLASSIFIER = Classifier(_script_tokens, ("asset_ref", "is_inline"), "threat_score")
+IMAGE_CLASSIFIER = Classifier(_image_tokens, ("asset_ref", "domains"), "threat_score")
+DOMAIN_NAME_CLASSIFIER = Classifier(_name_tokens, ("domain",), "name_risk", penalty=30.0)
 
 
 def is_held_out(hex_id: Column) -> Column:

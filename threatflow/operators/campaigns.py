@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.functions.arrays import rows_of
+from threatflow.functions.arrays import computed_once, rows_of
 from threatflow.operators.dimensions import asset_domains, tidy_domains
 from threatflow.operators.skew import skew_join
-from threatflow.session import materialize
+from threatflow.session import materialize, write_pass
 
 # How many steps of risk propagation share one plan before its lineage is cut.
 _STEPS_PER_CHECKPOINT = 2
@@ -22,22 +22,23 @@ _STEPS_PER_CHECKPOINT = 2
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` on an edge to another ``neighbour``, a ``component`` that names its group.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node moves
-    to whichever of itself and its neighbours hashes lowest, and from there once more, with a new
-    hash for each pass. That shrinks any graph, a long chain too, by a constant share, so the passes
-    are logarithmic in number and ever cheaper. The moves are then composed from last to first.
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020), with a new hash in each pass.
+    Every node steps to its lowest-hashing neighbour, and settles on the lowest of that one and its
+    neighbours. A star collapses at once and any other graph shrinks by a constant share, so the
+    passes are logarithmic in number and ever cheaper. Their moves are then composed, last to first.
     """
     ends = ("node", "neighbour")
     both_ways = rows_of(dict(zip(ends, map(F.col, order))) for order in (ends, ends[::-1]))
     moves: list[DataFrame] = []
     while True:
-        edges = materialize(edges.where("node != neighbour").select(both_ways).distinct())
+        edges = write_pass(edges.where("node != neighbour").select(both_ways).distinct())
         if moves and edges.isEmpty():
             break
-        draws = (f"(xxhash64('{len(moves)}', {end}) AS draw, {end} AS name)" for end in ends)
-        lowest = F.expr(f"min(least({', '.join(draws)})).name")
-        step = edges.groupBy("node").agg(lowest.alias("component"))
-        moves.append(materialize(_followed_by(step, step)))
+        own, other = (F.expr(f"(xxhash64('{len(moves)}', {e}) AS draw, {e} AS name)") for e in ends)
+        nodes = edges.groupBy("node").agg(F.min(other).alias("lowest"))
+        step = nodes.select("node", F.col("lowest.name").alias("component"))
+        settle = nodes.select("node", F.least(own, "lowest")["name"].alias("component"))
+        moves.append(write_pass(_followed_by(step, settle)))
         for _ in ends:
             edges = skew_join(edges, moves[-1], ["node"]).selectExpr(
                 "neighbour AS node", "component AS neighbour"
@@ -55,7 +56,9 @@ def _followed_by(move: DataFrame, onward: DataFrame) -> DataFrame:
 
 def campaign_clusters(assets: DataFrame) -> DataFrame:
     """Each suspect domain with its campaign: the domains linked to it by suspicious assets."""
-    anchored = assets.where("is_suspicious").withColumn("anchor", F.array_min("domains"))
+    anchored = assets.where("is_suspicious").select(
+        "domains", "threat_score", computed_once(anchor=F.array_min("domains"))
+    )
     listings = asset_domains(anchored)
     components = connected_components(listings.selectExpr("domain AS node", "anchor AS neighbour"))
     members = materialize(
@@ -81,7 +84,8 @@ def propagate_risk(assets: DataFrame, steps: int = 10, restart: float = 0.15) ->
     the same domains always agree, so they are handled as one weighted bundle. That turns all the
     assets that a site shares with nobody into a single edge.
     """
-    bundled = tidy_domains(assets).withColumn("bundle", F.unhex(F.sha2(F.to_json("domains"), 256)))
+    bundle = F.unhex(F.sha2(F.to_json("domains"), 256))
+    bundled = tidy_domains(assets).select("*", computed_once(bundle=bundle))
     edges = materialize(
         asset_domains(bundled)
         .groupBy("domain", "bundle")

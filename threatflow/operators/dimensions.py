@@ -153,14 +153,21 @@ def scorer_per_kind(image: Scorer, script: Scorer) -> Scorer:
     )
 
 
+def with_inline_flag(rows: DataFrame) -> DataFrame:
+    """Queue rows with the dimensions' ``is_inline``. Rows that have it already stay as they are."""
+    if "is_inline" in rows.columns:
+        return rows
+    return rows.withColumn("is_inline", F.col("script_type") == "inline")
+
+
 def assess_assets(
     queue: DataFrame,
     scorer: Scorer,
     run_ts: datetime,
     suspicious_score: float = DEFAULTS.suspicious_score,
 ) -> DataFrame:
-    """One verdict per queued asset, by the caller's model."""
-    scored = scorer(queue.withColumn("is_inline", F.col("script_type") == "inline"))
+    """One verdict per row of a queue or of the assets, by the caller's model."""
+    scored = scorer(with_inline_flag(queue))
     score = F.col("threat_score").cast("double")
     return scored.select(
         *ASSET_KEY,

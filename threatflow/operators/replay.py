@@ -8,16 +8,17 @@ each of those times.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatflow.functions.arrays import rows_of
+from threatflow.functions.arrays import computed_once, distinct_entries, rows_of
 from threatflow.functions.timegrid import (
     EPOCH,
     SLOTS_PER_HOUR,
     as_utc,
+    from_micros,
     instant,
     instants,
     next_slot_index,
@@ -25,12 +26,15 @@ from threatflow.functions.timegrid import (
     period_start,
     require_slot,
     slot_number,
+    time_span,
 )
-from threatflow.operators.dimensions import ASSET_KEY, asset_domains, domain_count, newest_verdicts
+from threatflow.operators.dimensions import ASSET_KEY, domain_count, newest_verdicts
 from threatflow.operators.skew import skew_join, with_previous
 from threatflow.operators.sms import sms_domains
 from threatflow.sources import schemas
 
+_DOMAINS_PER_SLICE = 1_000
+
 
 def domain_state() -> list[Column]:
     """The aggregates that sum up a domain's suspicious assets."""
@@ -42,8 +46,20 @@ def domain_state() -> list[Column]:
 
 
 def on_their_domains(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """Rows about assets, once for each domain that the asset's dimension row lists."""
-    return asset_domains(rows.join(assets.select(*ASSET_KEY, "domains"), ASSET_KEY))
+    """Rows about assets, once for each domain that the asset's dimension row lists.
+
+    Long lists are cut into slices and dealt out first, so that no single task multiplies all the
+    rows of a common library by all of its domains.
+    """
+    starts = F.sequence(F.lit(1), F.size("domains"), F.lit(_DOMAINS_PER_SLICE))
+    slices = (
+        assets.select(*ASSET_KEY, computed_once(domains=distinct_entries("domains")))
+        .where("size(domains) > 0")
+        .withColumn("slice_start", F.explode(starts))
+        .withColumn("domains", F.slice("domains", F.col("slice_start"), _DOMAINS_PER_SLICE))
+    )
+    sliced = skew_join(slices, rows, ASSET_KEY).repartition("asset_id", "slice_start")
+    return sliced.withColumn("domain", F.explode("domains")).drop("domains", "slice_start")
 
 
 def _times_before(ts: Column, times: Sequence[datetime]) -> Column:
@@ -82,14 +98,11 @@ def visible_snapshots(runs: DataFrame, audit_times: Sequence[datetime]) -> dict[
         .agg(F.unix_micros(F.max("slot_ts")))
         .collect()
     )
-    visible = {}
-    latest = datetime.min.replace(tzinfo=UTC)
-    for position, audit_ts in enumerate(audit_times):
-        if position in newest:
-            latest = max(latest, EPOCH + newest[position] * datetime.resolution)
-        if visible or position in newest:
-            visible[audit_ts] = latest
-    return visible
+    return {
+        audit_ts: from_micros(max(seen))
+        for position, audit_ts in enumerate(audit_times)
+        if (seen := [slot for since, slot in newest.items() if since <= position])
+    }
 
 
 def snapshot_as_of(
@@ -215,7 +228,8 @@ def sms_blocking_replay(
         .withColumn("judged", F.col("judged").bitwiseAND(runs_held))
         .where("judged != 0")
     )
-    changes = listing_changes(verdicts, assets, last)
+    earliest, _ = time_span(sms, "received_ts") or (last, last)
+    changes = listing_changes(verdicts, assets, last, after=earliest)
     listed = _listed_runs(changes, mentions.select("domain", "hour"))
     return (
         skew_join(mentions, listed, ["domain", "hour"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threatflow.functions.arrays import null_if_empty
 from threatflow.functions.domains import normalize_domain, short_link_tokens
 from threatflow.operators.skew import skew_join
-from threatflow.session import materialize
+from threatflow.session import write_pass
 
 
 def resolve_short_links(lookups: DataFrame) -> DataFrame:
@@ -21,14 +21,14 @@ def resolve_short_links(lookups: DataFrame) -> DataFrame:
     shortest such walk ends in the next pass. A pass that ends none thus leaves only loops.
     """
     newest = F.max(F.struct("checked_ts", "target_url"))["target_url"]
-    walking = materialize(
+    walking = write_pass(
         lookups.groupBy("short_link")
         .agg(newest.alias("url"))
         .selectExpr("short_link", "url", "1L AS hops", "false AS has_ended")
     )
     ended: list[DataFrame] = []
     while True:
-        advanced = materialize(_advance(walking, reduce(DataFrame.union, ended, walking)))
+        advanced = write_pass(_advance(walking, reduce(DataFrame.union, ended, walking)))
         ended.append(advanced.where("has_ended"))
         walking = advanced.where("NOT has_ended")
         progress = advanced.agg(F.bool_or("has_ended") & ~F.bool_and("has_ended")).first()[0]

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatflow.functions.arrays import computed_once
 from threatflow.functions.timegrid import instant
 from threatflow.operators.dimensions import ASSET_KEY, asset_domains, domain_count
 from threatflow.operators.skew import rank_within
@@ -89,7 +90,8 @@ def block_evidence(assets: DataFrame) -> DataFrame:
 
     Unlike the lists in the signals, this form holds any number of assets per domain.
     """
-    suspicious = assets.where("is_suspicious").withColumn("other_domains", domain_count() - 1)
+    reach = computed_once(other_domains=domain_count() - 1)
+    suspicious = assets.where("is_suspicious").select("*", reach)
     listings = asset_domains(suspicious).select(
         "domain", *ASSET_KEY, "asset_ref", "threat_score", "other_domains"
     )

@@ -1,7 +1,8 @@
 """Inline scripts that are slight variants of a suspicious one, which hash ids cannot match.
 
 Similarity is the Jaccard index of two scripts' sets of five-character substrings. MinHash bands
-propose the candidates, and every reported pair is measured exactly on the whole texts.
+propose the candidates, a bit sketch discards the hopeless ones before any text is joined in, and
+every reported pair is measured exactly on the whole texts.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 from threatflow.functions.arrays import computed_once
 from threatflow.functions.text import substrings
 from threatflow.operators.skew import skew_join
-from threatflow.session import materialize
+from threatflow.session import materialize, task_count
 
 SHINGLE_LENGTH = 5
 # The chance that a pair exactly at the threshold shares a given band, and that it shares none.
 _BAND_CHANCE = 0.1
 _MISS_CHANCE = 0.003
+# A sketch has one bit for each of this many MinHash values.
+_SKETCH_BITS = 1024
 # Each wave of the search takes in this many times more suspicious scripts than the one before.
 _WAVE_GROWTH = 8
+# A long text is hashed in blocks, to bound a task's memory.
+_SHINGLES_PER_BLOCK = 256
 
 
 def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -41,11 +46,15 @@ def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.expr("is_suspicious <=> true AS is_flagged"),
     )
     signed = materialize(
-        scripts.select("script_id", "is_flagged", _band_keys("body", threshold).alias("bands"))
+        scripts.select("script_id", "is_flagged", _signature("body", threshold).alias("signature"))
+    )
+    bands = signed.select(
+        "script_id", "is_flagged", "signature.sketch", F.explode("signature.bands").alias("band")
     )
-    bands = signed.select("script_id", "is_flagged", F.explode("bands").alias("band"))
-    flagged = bands.where("is_flagged").selectExpr("script_id AS similar_script_id", "band")
     searching = bands.where("NOT is_flagged")
+    flagged = bands.where("is_flagged").selectExpr(
+        "script_id AS similar_script_id", "sketch AS similar_sketch", "band"
+    )
 
     largest_band = flagged.groupBy("band").count().agg(F.max("count")).first()[0] or 1
     waves = max(1, math.ceil(math.log(largest_band, _WAVE_GROWTH)))
@@ -55,7 +64,7 @@ def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
     found = []
     for remaining in reversed(range(waves)):
         pairs = skew_join(searching, flagged.where(waves_to_come == remaining), ["band"])
-        matches = _best_partners(pairs, scripts, threshold)
+        matches = _best_partners(pairs.where(_sketches_agree(threshold)), scripts, threshold)
         if remaining:
             matches = materialize(matches)
             searching = searching.join(matches, "script_id", "left_anti")
@@ -68,7 +77,8 @@ def _best_partners(pairs: DataFrame, scripts: DataFrame, threshold: float) -> Da
     partners = scripts.where("is_flagged").selectExpr(
         "script_id AS similar_script_id", "body AS similar_body"
     )
-    pairs = pairs.select("script_id", "similar_script_id").distinct()
+    ids = ["script_id", "similar_script_id"]
+    pairs = pairs.select(*ids).distinct().repartition(task_count(pairs.sparkSession), *ids)
     texts = skew_join(skew_join(pairs, own, ["script_id"]), partners, ["similar_script_id"])
     return (
         texts.select("*", computed_once(ours=_shingles("body"), theirs=_shingles("similar_body")))
@@ -85,8 +95,19 @@ def _shingles(text: str) -> Column:
     return F.array_distinct(substrings(text, SHINGLE_LENGTH))
 
 
-def _band_keys(text: str, threshold: float) -> Column:
-    """One key per MinHash band. Texts that are ``threshold`` similar almost surely share one."""
+def _sketches_agree(threshold: float) -> Column:
+    """Whether two sketches differ in no more bits than ``threshold`` allows, plus four deviations.
+
+    Unequal MinHash values have the same bit half of the time (Li and Koenig, 2010).
+    """
+    chance = (1 - threshold) / 2
+    most = _SKETCH_BITS * chance + 4 * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
+    words = (f"bit_count(sketch[{n}] ^ similar_sketch[{n}])" for n in range(_SKETCH_BITS // 64))
+    return F.expr(" + ".join(words)) <= most
+
+
+def _signature(text: str, threshold: float) -> Column:
+    """A text's ``sketch`` and ``bands``; texts ``threshold`` similar almost surely share a band."""
     if not 0 < threshold < 1:
         raise ValueError("the similarity threshold must lie strictly between 0 and 1")
     band_size = max(1, math.floor(math.log(_BAND_CHANCE, threshold)))
@@ -97,21 +118,22 @@ def _band_keys(text: str, threshold: float) -> Column:
         return random.integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
 
     letter_weights = odd_numbers(SHINGLE_LENGTH)
-    permutations = odd_numbers(band_count * band_size)
     band_weights = odd_numbers(band_count, band_size)
-    shingles_per_block = 512
+    permutations = odd_numbers(max(band_weights.size, _SKETCH_BITS))
 
-    def keys(body: str) -> np.ndarray:
+    def sign(body: str) -> tuple[np.ndarray, np.ndarray]:
         letters = np.frombuffer(body.encode("utf-32-le"), "<u4").astype(np.uint64)
-        windows = np.lib.stride_tricks.sliding_window_view(letters, len(letter_weights))
+        windows = np.lib.stride_tricks.sliding_window_view(letters, SHINGLE_LENGTH)
         shingles = np.unique(windows @ letter_weights)
-        shingles ^= shingles >> np.uint64(32)
-        blocks = np.split(shingles, range(shingles_per_block, len(shingles), shingles_per_block))
+        shingles ^= shingles >> 32
+        blocks = np.array_split(shingles, len(shingles) // _SHINGLES_PER_BLOCK + 1)
         minima = reduce(np.minimum, (np.outer(block, permutations).min(axis=0) for block in blocks))
-        return (minima.reshape(band_weights.shape) * band_weights).sum(axis=1).view(np.int64)
+        sketch = np.packbits((minima[:_SKETCH_BITS] >> 32) % 2 == 1)
+        banded = minima[: band_weights.size].reshape(band_weights.shape)
+        return sketch.view(np.int64), (banded * band_weights).sum(axis=1).view(np.int64)
 
-    @F.pandas_udf("array<bigint>")
-    def band_keys(bodies: pd.Series) -> pd.Series:
-        return bodies.map(keys)
+    @F.pandas_udf("sketch array<bigint>, bands array<bigint>")
+    def signature(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(sign, bodies), columns=["sketch", "bands"])
 
-    return band_keys(text)
+    return signature(text)

@@ -151,13 +151,12 @@ def run_image_content_assessment(
             queue,
             assets,
             dimensions.analyst_findings(labels),
-            inputs.read(FETCHES),
+            inputs.read(FETCHES).unionByName(warehouse.downloads.read(), allowMissingColumns=True),
             run_ts,
             settings.suspicious_score,
         )
     )
-    sighted = queue.withColumn("is_inline", F.lit(None).cast("boolean"))
-    assessed = dimensions.merge_verdicts(assets, verdicts, sighted)
+    assessed = dimensions.merge_verdicts(assets, verdicts, dimensions.with_inline_flag(queue))
     warehouse.dim_images.upsert(dimensions.image_dimension(assessed))
     return verdicts
 
@@ -170,6 +169,20 @@ def run_reassessment_queue(
     warehouse.reassessment_queue.replace(stale)
 
 
+def run_reassessment(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    scorer: Scorer,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Score the assets with a stale verdict again, and store the new verdicts."""
+    is_stale = dimensions.is_stale(require_slot(run_ts), settings.verdict_max_age)
+    stale = open_dimensions(inputs, warehouse).where(is_stale)
+    verdicts = dimensions.assess_assets(stale, scorer, run_ts, settings.suspicious_score)
+    update_dimensions(warehouse, verdicts, sighted=stale.where("false"))
+
+
 def run_content_fetch(
     tallies: DataFrame,
     assets: DataFrame,

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.models import classifiers
-from threatflow.operators.dimensions import ASSET_KEY, Scorer, asset_domains, scorer_per_kind
+from threatflow.operators.dimensions import (
+    ASSET_KEY,
+    Scorer,
+    asset_domains,
+    scorer_per_kind,
+    with_inline_flag,
+)
 from threatflow.operators.extraction import fingerprint
 from threatflow.session import materialize
 
@@ -21,11 +27,10 @@ def train_asset_model(
     kind: str, assets: DataFrame, queue: DataFrame, findings: DataFrame, models: str
 ) -> DataFrame:
     """Save a model of one kind in the folder ``models``; return all such assets, scored by it."""
-    features = [*ASSET_KEY, "asset_ref", "is_inline", "domains"]
-    queued = queue.withColumn("is_inline", F.col("script_type") == "inline")
+    features = [*ASSET_KEY, *CLASSIFIERS[kind].columns]
     candidates = (
         assets.select(*features)
-        .unionByName(queued.select(*features))
+        .unionByName(with_inline_flag(queue).select(*features))
         .where(F.col("kind") == kind)
         .join(findings, ASSET_KEY, "left")
         .withColumn("held_out", classifiers.is_held_out(F.col("asset_id")))

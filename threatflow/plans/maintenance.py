@@ -46,11 +46,12 @@ def retention_cutoffs(
         warehouse.sms_blocks,
         warehouse.state_snapshots,
     )
+    asset_logs = (warehouse.extracted_assets, warehouse.downloads, warehouse.asset_runs)
     groups = (
         ((warehouse.buckets, warehouse.user_sketches), retention.bucket_cutoff),
         ((warehouse.profile,), retention.profile_cutoff),
         ((warehouse.anomalies, warehouse.traffic_runs), retention.anomaly_cutoff),
-        ((warehouse.extracted_assets,), retention.sighting_cutoff),
+        (asset_logs, retention.sighting_cutoff),
         (snapshots, retention.snapshot_cutoff),
     )
     return {table: cutoff(run_ts) for tables, cutoff in groups for table in tables}

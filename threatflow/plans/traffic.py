@@ -6,7 +6,7 @@ a retry, a delayed run and a backfill all store the same rows.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from threatflow.functions.timegrid import (
     midnight,
     require_slot,
     slots_between,
+    time_span,
 )
 from threatflow.operators import quality, sketches, traffic
 from threatflow.operators.skew import spread
@@ -108,22 +109,34 @@ def run_traffic_anomaly(
     raw_views = inputs.require(VIEWS)
     history_start = traffic.baseline_start(run_ts, settings.anomaly)
     start = history_start - HOUR
-    previous = warehouse.traffic_runs.latest_before(run_ts)
-    if previous is not None:
-        start = max(start, require_slot(previous - settings.lateness))
+    if settled := _settled_until(warehouse, run_ts, settings):
+        start = max(start, settled)
         raw_views = _filed_since(raw_views, start)
     store_buckets(raw_views, warehouse, start, run_ts)
     if start < midnight(run_ts):
         store_profile(warehouse, max(midnight(start), history_start), midnight(run_ts))
     store_runs(_flag_runs(warehouse, run_ts, run_ts, settings), warehouse, run_ts, run_ts)
 
+    # Whole dates expire without a rewrite, so the date that the cutoff splits is left for later.
     retention = settings.retention
-    warehouse.buckets.expire(retention.bucket_cutoff(run_ts))
+    warehouse.buckets.expire(midnight(retention.bucket_cutoff(run_ts)))
     warehouse.profile.expire(retention.profile_cutoff(run_ts))
     warehouse.anomalies.expire(retention.anomaly_cutoff(run_ts))
     warehouse.traffic_runs.expire(retention.anomaly_cutoff(run_ts))
 
 
+def _settled_until(warehouse: Warehouse, run_ts: datetime, settings: Settings) -> datetime | None:
+    """The time up to which earlier runs have counted the buckets for good, if they are kept.
+
+    They are not when a very old slot is run again, and a profile built on them would be wrong.
+    """
+    previous = warehouse.traffic_runs.latest_before(run_ts)
+    if previous is None:
+        return None
+    settled = require_slot(previous - settings.lateness)
+    return settled if (settled - DAY).date() in warehouse.buckets.partitions() else None
+
+
 def backfill_traffic(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -164,9 +177,8 @@ def catch_up_traffic(
 ) -> DataFrame:
     """Compute just the :func:`owed_slots` from ``first`` to ``last``, and return those slots."""
     owed = materialize(owed_slots(inputs, warehouse, require_slot(first), require_slot(last)))
-    span = owed.selectExpr("unix_seconds(min(run_ts))", "unix_seconds(max(run_ts))").first()
-    if span[0] is not None:
-        first, last = (datetime.fromtimestamp(epoch, UTC) for epoch in span)
+    if span := time_span(owed, "run_ts"):
+        first, last = span
         _rebuild_layers(inputs, warehouse, first, last, settings)
         slots = owed.select("run_ts")
         warehouse.anomalies.replace_keys(_flag_runs(warehouse, first, last, settings, slots), slots)

@@ -94,6 +94,15 @@ def reassessment_queue(spark: SparkSession, folder: str, run_ts: datetime = RUN_
     return warehouse.reassessment_queue.read()
 
 
+def asset_reassessment_job(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Score the stale assets again with the keyword scorer, and return both updated dimensions."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_reassessment(Dataset(spark, folder), warehouse, run_ts, KEYWORD_SCORER)
+    return jobs.stored_assets(warehouse)
+
+
 def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The viewed domains that mimic a protected brand by name, by digits or by a typo."""
     data = Dataset(spark, folder)

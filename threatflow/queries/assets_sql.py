@@ -6,7 +6,6 @@ from threatflow.queries.common_sql import (
     CATALOGUE,
     FETCHES,
     FULL_URL,
-    KEYWORD_VERDICTS,
     LISTINGS,
     QUEUE,
     SIGHTINGS,
@@ -17,6 +16,7 @@ from threatflow.queries.common_sql import (
     T,
     assets_after,
     in_utc,
+    keyword_verdicts,
 )
 
 EXTRACT_ASSETS = f"SELECT * EXCLUDE (user_id) FROM ({TAGS})"
@@ -41,7 +41,7 @@ STAGE_SCRIPTS_JOB = f"""
 SELECT asset_id, asset_ref AS script_ref, script_type, domains, first_seen_ts
 FROM ({QUEUE}) WHERE kind = 'script'"""
 
-ASSESS_ASSETS = KEYWORD_VERDICTS
+ASSESS_ASSETS = keyword_verdicts(QUEUE)
 
 ASSET_ASSESSMENT_JOB = ASSESSED_ASSETS
 
@@ -56,6 +56,10 @@ SELECT kind, asset_id, asset_ref, is_suspicious, assessed_ts,
        coalesce(list_unique(domains), 0)::INT AS domain_count
 FROM ({ASSETS}) WHERE assessed_ts IS NULL OR assessed_ts < {T} - INTERVAL 30 DAY"""
 
+ASSET_REASSESSMENT_JOB = assets_after(
+    keyword_verdicts(REASSESSMENT_QUEUE), sighted=f"SELECT * FROM ({CATALOGUE}) WHERE false"
+)
+
 LOOKALIKE_DOMAINS = f"""
 WITH viewed AS (
     SELECT domain, translate(domain, '01345', 'oleas') AS folded, count(*) AS views

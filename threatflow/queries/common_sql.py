@@ -156,17 +156,20 @@ SELECT kind, asset_id, asset_ref,
        domains, first_seen_ts
 FROM ({CATALOGUE}) ANTI JOIN ({ASSETS}) USING (kind, asset_id)"""
 
-KEYWORD_VERDICTS = f"""
-SELECT kind, asset_id,
-       CASE WHEN contains(asset_ref, 'grabFields') THEN 0.9375
-            WHEN contains(asset_ref, 'verify') THEN 0.75 ELSE 0.125 END::DOUBLE AS threat_score,
-       threat_score >= 0.5 AS is_suspicious, {T} AS assessed_ts
-FROM ({QUEUE})"""
+
+def keyword_verdicts(assets: str) -> str:
+    return f"""
+SELECT kind, asset_id, score AS threat_score, score >= 0.5 AS is_suspicious, {T} AS assessed_ts
+FROM (
+    SELECT *, CASE WHEN contains(asset_ref, 'grabFields') THEN 0.9375
+                   WHEN contains(asset_ref, 'verify') THEN 0.75 ELSE 0.125 END::DOUBLE AS score
+    FROM ({assets})
+)"""
 
 
-def assets_after(verdicts: str) -> str:
+def assets_after(verdicts: str, sighted: str = CATALOGUE) -> str:
     return f"""
-WITH stored AS ({ASSETS}), seen AS ({CATALOGUE}), verdict AS ({verdicts}), newer AS (
+WITH stored AS ({ASSETS}), seen AS ({sighted}), verdict AS ({verdicts}), newer AS (
     SELECT verdict.* FROM verdict JOIN stored USING (kind, asset_id)
     WHERE stored.assessed_ts IS NULL OR verdict.assessed_ts > stored.assessed_ts
 )
@@ -184,7 +187,7 @@ SELECT kind, asset_id, asset_ref, is_inline, threat_score, is_suspicious, domain
 FROM seen JOIN verdict USING (kind, asset_id) ANTI JOIN stored USING (kind, asset_id)"""
 
 
-ASSESSED_ASSETS = assets_after(KEYWORD_VERDICTS)
+ASSESSED_ASSETS = assets_after(keyword_verdicts(QUEUE))
 
 
 def signals_of(assets: str) -> str:

@@ -59,6 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_pass(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the passes of a loop that joins a result with itself.
+
+    A checkpoint keeps Spark's estimate of its size, which every such join squares. After a dozen
+    passes, planning stalls on the sheer length of that number. Written files have their real size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose cost does not follow from its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

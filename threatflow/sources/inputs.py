@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatflow.sources.schemas import INPUTS, ddl
 
+CATALOG_PREFIX = "catalog:"
+
 VIEWS = "raw_domains_views"
 SMS = "raw_sms"
 DIM_IMAGES = "dim_images"
@@ -26,7 +28,13 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input as ``<table>.parquet``, either a file or a folder of files."""
+    """Where the input tables are.
+
+    Attributes:
+        folder: a folder that holds each as ``<table>.parquet``, a file or a folder of files. Or
+            ``catalog:<database>`` for tables of any format in Spark's catalog, which spares a run
+            from listing all the files of a large table.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,21 +44,27 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema."""
+        if name := self._catalog_name(table):
+            return _declared(self.spark.table(name), table)
         return self.spark.read.schema(ddl(INPUTS[table])).parquet(self.path(table))
 
     def read_as_stored(self, table: str) -> DataFrame:
-        """The table with whatever columns its files really have."""
-        return self.spark.read.parquet(self.path(table))
+        """The table with whatever columns it really has."""
+        name = self._catalog_name(table)
+        return self.spark.table(name) if name else self.spark.read.parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, with its declared schema."""
+        reader = self.spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name := self._catalog_name(table):
+            return _declared(reader.table(name), table)
         schema, path = ddl(INPUTS[table]), self.path(table)
         # A file stream takes a plain path only if it is a folder; a single file needs a pattern.
         as_file = self.spark.read.schema(schema).parquet(path, pathGlobFilter=f"{table}.parquet")
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(f"{{{table}}}") if as_file.inputFiles() else path)
+        pattern = self.path(f"{{{table}}}")
+        return reader.schema(schema).parquet(pattern if as_file.inputFiles() else path)
 
     def require(self, table: str, may_be_empty: bool = False) -> DataFrame:
         """Like :meth:`read`, but stop on a missing column or an empty table.
@@ -65,3 +79,11 @@ class Inputs:
         if not may_be_empty and stored.isEmpty():
             raise InputError(f"{table} has no rows")
         return self.read(table)
+
+    def _catalog_name(self, table: str) -> str | None:
+        in_catalog = self.folder.startswith(CATALOG_PREFIX)
+        return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{table}" if in_catalog else None
+
+
+def _declared(rows: DataFrame, table: str) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in INPUTS[table].items()))

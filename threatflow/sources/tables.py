@@ -16,7 +16,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threatflow.functions.timegrid import DAY, as_utc, midnight, utc_date, utc_midnight, within
+from threatflow.functions.timegrid import (
+    DAY,
+    as_utc,
+    midnight,
+    time_span,
+    utc_date,
+    utc_midnight,
+    within,
+)
 from threatflow.session import task_count
 from threatflow.sources.schemas import Columns, ddl
 
@@ -79,15 +87,14 @@ class Table:
             return stored
         return stored.where(F.col(self._partition).isin(list(partitions)))
 
-    def _append(self, rows: DataFrame) -> None:
-        rows.select(*self._stored_columns).write.insertInto(self.name)
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        rows.select(*self._stored_columns).write.insertInto(self.name, overwrite)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
         written = Observation()
-        rows.select(*self._stored_columns).observe(
-            written, F.collect_set(self._partition).alias("partitions")
-        ).write.insertInto(self.name, overwrite=True)
+        observed = rows.observe(written, F.collect_set(self._partition).alias("partitions"))
+        self._insert(observed, overwrite=True)
         for partition in set(partitions) - set(written.get["partitions"]):
             self._empty(partition)
 
@@ -107,9 +114,11 @@ class Table:
 class DailyTable(Table):
     """Rows ordered by time, in one partition per UTC date.
 
-    Without a ``time_column``, a row's time is the midnight that starts its date. A write of many
-    dates is first shuffled by date, so that not every task writes a file to every partition. A
-    ``follows_source`` table is exempt: its rows come unshuffled from a log that is filed by date.
+    Args:
+        time_column: a row's time. Without one, that is the midnight that starts the row's date.
+        sort_by: the order within each file, which lets a filter on that column skip most of it.
+        follows_source: whether rows come unshuffled from a log that is filed by date. Otherwise a
+            write of many dates is shuffled, so that not every task adds a file to every date.
     """
 
     def __init__(
@@ -120,10 +129,12 @@ class DailyTable(Table):
         columns: Columns,
         date_column: str,
         time_column: str | None = None,
+        sort_by: str | None = None,
         follows_source: bool = False,
     ) -> None:
         super().__init__(spark, name, location, columns, date_column, {date_column: "date"})
         self._time_column = time_column
+        self._sort_by = sort_by
         self._follows_source = follows_source
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -138,9 +149,8 @@ class DailyTable(Table):
         """The greatest stored time before ``end``, looking at the newest dates first."""
         for day in reversed(self._days_touching(None, end)):
             rows = self.read(midnight(day), min(end, midnight(day) + DAY))
-            latest = rows.agg(F.unix_seconds(F.max(self._time_column))).first()[0]
-            if latest is not None:
-                return datetime.fromtimestamp(latest, UTC)
+            if span := time_span(rows, self._time_column):
+                return span[1]
         return None
 
     def replace_window(
@@ -148,16 +158,17 @@ class DailyTable(Table):
     ) -> None:
         """Make ``[start, end)`` hold exactly the given rows of that window, even if there are none.
 
-        A window that is still empty is appended to, so only a rerun pays for rewriting the other
-        rows of the dates that the window shares with them.
+        A window within a stored date is appended to while it is still empty, so only a rerun pays
+        for rewriting that date's other rows.
         """
         in_window = self._within(start, end)
         length = (end - start) / DAY if start and end else math.inf
         rows = self._clustered(self._dated(rows).where(in_window), length)
         days = self._days_touching(start, end)
         shared = [day for day in days if not self._covers(day, start, end)]
-        if not days or (shared and self.read(start, end).isEmpty()):
-            self._append(rows)
+        first, last = self._day_range(start, end)
+        if shared == [first] == [last] and self.read(start, end).isEmpty():
+            self._insert(rows)
         else:
             self._overwrite(rows.unionByName(self._scan(shared).where(~in_window)), days)
 
@@ -187,6 +198,11 @@ class DailyTable(Table):
         if split and not self.read(None, cutoff).isEmpty():
             self._overwrite(self._scan(split).where(self._within(cutoff, None)), split)
 
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._partition, self._sort_by)
+        super()._insert(rows, overwrite)
+
     def _dated(self, rows: DataFrame) -> DataFrame:
         if self._time_column:
             rows = rows.withColumn(self._partition, utc_date(self._time_column))

@@ -26,11 +26,24 @@ class Warehouse:
     quarantine = _table(
         DailyTable, "quarantined_views", schemas.QUARANTINED_VIEWS, "view_date", follows_source=True
     )
-    buckets = _table(DailyTable, "agg_domain_views_5min", schemas.BUCKETS, "view_date", "bucket_ts")
+    buckets = _table(
+        DailyTable,
+        "agg_domain_views_5min",
+        schemas.BUCKETS,
+        "view_date",
+        "bucket_ts",
+        sort_by="bucket_ts",
+    )
     user_sketches = _table(
         DailyTable, "agg_domain_users_5min", schemas.USER_SKETCHES, "view_date", "bucket_ts"
     )
-    profile = _table(DailyTable, "agg_domain_hourly_offset", schemas.PROFILE, "view_date")
+    profile = _table(
+        DailyTable,
+        "agg_domain_hourly_offset",
+        schemas.PROFILE,
+        "view_date",
+        sort_by="minute_offset",
+    )
     anomalies = _table(
         DailyTable, "agg_domain_traffic_anomaly", schemas.ANOMALIES, "run_date", "run_ts"
     )

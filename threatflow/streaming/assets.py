@@ -14,6 +14,7 @@ from threatflow.operators import dimensions
 from threatflow.operators.dimensions import ASSET_KEY
 from threatflow.operators.extraction import asset_tallies
 from threatflow.operators.replay import domain_state, on_their_domains
+from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.session import materialize
 from threatflow.sources.warehouse import Warehouse
@@ -29,11 +30,12 @@ def stream_new_assets(
     """Queue each sighted asset that is not among the ``current_assets()`` once.
 
     The stored queue is the only state. A later sighting adds to an asset's row, so no page is too
-    late and their order does not matter.
+    late and their order does not matter. An asset leaves the queue once it has a dimension row.
     """
 
     def store(pages: DataFrame) -> None:
-        sighted = dimensions.assessment_queue(asset_tallies(clean_views(pages)), current_assets())
+        assets = current_assets()
+        sighted = dimensions.assessment_queue(asset_tallies(clean_views(pages)), assets)
         values = ["script_type", "domains", "first_seen_ts"]
         queued = warehouse.live_queue.read().select(*ASSET_KEY, F.struct(*values).alias("queued"))
         merged = sighted.join(queued, ASSET_KEY, "left").withColumns(
@@ -43,7 +45,10 @@ def stream_new_assets(
                 "first_seen_ts": F.least("first_seen_ts", "queued.first_seen_ts"),
             }
         )
-        warehouse.live_queue.upsert(merged.where(~F.struct(*values).eqNullSafe(F.col("queued"))))
+        warehouse.live_queue.upsert(
+            merged.where(~F.struct(*values).eqNullSafe(F.col("queued"))),
+            deleted=queued.join(assets, ASSET_KEY, "left_semi"),
+        )
 
     pages = raw_views.select("domain", "view_ts", "html")
     return start_stream("new_assets", pages, store, warehouse, every)
@@ -67,8 +72,9 @@ def stream_domain_signals(
             judged.where("is_suspicious"), deleted=judged.where("is_suspicious IS NOT true")
         )
         assets = current_assets()
-        touched = on_their_domains(judged, assets).select("domain").distinct()
-        states = on_their_domains(warehouse.live_assets.read(), assets).groupBy("domain")
+        touched = materialize(on_their_domains(judged, assets).select("domain").distinct())
+        listings = on_their_domains(warehouse.live_assets.read(), assets)
+        states = skew_join(listings, touched, ["domain"], "left_semi").groupBy("domain")
         domains = materialize(touched.join(states.agg(*domain_state()), "domain", "left"))
         is_cleared = F.col("suspicious_image_count").isNull()
         warehouse.live_domains.upsert(domains.where(~is_cleared), deleted=domains.where(is_cleared))

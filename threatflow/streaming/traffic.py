@@ -7,14 +7,23 @@ the watermark only releases state that no later view can change.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import SLOT, floor_time, instant, period_start, shifted, within
+from threatflow.functions.timegrid import (
+    HOUR,
+    SLOT,
+    floor_time,
+    instant,
+    period_start,
+    shifted,
+    time_span,
+    within,
+)
 from threatflow.operators import traffic
 from threatflow.operators.views import arrived_in_time, clean_views
 from threatflow.plans.traffic import store_runs
@@ -76,7 +85,7 @@ def stream_traffic_anomaly(
         clock = F.when(clock < instant(complete_until), instant(complete_until)).otherwise(clock)
     last_hours = (
         clean_views(raw_views)
-        .where(within("view_ts", first and first - timedelta(hours=1), last))
+        .where(within("view_ts", first and first - HOUR, last))
         .withColumn("slot", traffic.runs_counting("view_ts"))
         .withColumn("run_ts", period_start(F.col("slot")))
         .where(F.expr("ingest_ts <= run_ts") & within("run_ts", first, last and last + SLOT))
@@ -89,11 +98,8 @@ def stream_traffic_anomaly(
 
     def store(batch: DataFrame) -> None:
         ended = materialize(batch)
-        span = ended.selectExpr("unix_seconds(min(run_ts))", "unix_seconds(max(run_ts))").first()
-        if span[0] is None:
-            return
-        runs = [datetime.fromtimestamp(epoch, UTC) for epoch in span]
-        baselines = traffic.baseline_30d(warehouse.profile.read(), *runs, settings.anomaly)
-        store_runs(traffic.flag_spikes(ended, baselines, settings.anomaly), warehouse, *runs)
+        if runs := time_span(ended, "run_ts"):
+            baselines = traffic.baseline_30d(warehouse.profile.read(), *runs, settings.anomaly)
+            store_runs(traffic.flag_spikes(ended, baselines, settings.anomaly), warehouse, *runs)
 
     return start_stream("traffic_anomaly", last_hours, store, warehouse, every)
