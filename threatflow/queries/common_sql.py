@@ -74,10 +74,8 @@ BUCKETS = buckets_of(VIEWS)
 WINDOWS = f"""
 WITH bucket AS ({BUCKETS})
 SELECT own.domain, own.bucket_ts, own.views, sum(other.views)::BIGINT AS window_views
-FROM bucket own
-JOIN range(12) steps(step) ON true
-JOIN bucket other ON other.domain IS NOT DISTINCT FROM own.domain
-                 AND other.bucket_ts = own.bucket_ts - step * INTERVAL 5 MINUTE
+FROM (SELECT *, bucket_ts - unnest(range(12)) * INTERVAL 5 MINUTE AS covered_ts FROM bucket) own
+JOIN bucket other ON other.domain IS NOT DISTINCT FROM own.domain AND other.bucket_ts = covered_ts
 GROUP BY ALL"""
 
 PROFILE = f"""
