@@ -188,6 +188,23 @@ def test_new_signals_reopen_the_last_hour_without_a_restart(feed, dataset, wareh
     assert rows(warehouse.live_sms.read().where("should_block"), "sms_id") == [(2,), (4,)]
 
 
+def test_decisions_expire_with_their_signals(dataset, warehouse):
+    for snapshot_ts, sms_ids in ((T, [1, 2]), (T + 8 * DAY, [2, 3])):
+        data = dataset(raw_sms=[message(sms_id, "a.test", received_ts=None) for sms_id in sms_ids])
+        run_domain_signals(data.assets(), warehouse, snapshot_ts)
+        sms.decide_messages(data.read(SMS), warehouse)
+    assert rows(warehouse.live_sms.read(), "sms_id") == [(2,), (3,)]
+
+
+def test_an_assessed_asset_leaves_the_live_queue(feed, dataset, warehouse):
+    views = feed(VIEWS)
+    for name, assessed in (("one", []), ("two", [image("https://a.test/one", 0.1, [])])):
+        views.deliver([view("a.test", T, html=f"<img src={name}>")])
+        known = dataset(dim_images=assessed).assets
+        assets.stream_new_assets(views.stream(), known, warehouse).awaitTermination()
+    assert rows(warehouse.live_queue.read(), "asset_ref") == [("https://a.test/two",)]
+
+
 @pytest.mark.parametrize("horizon", [None, 400 * DAY])
 def test_lure_visits(spark, feed, run_with_crash, awkward, warehouse, horizon):
     feeds = [feed(SMS), feed(VIEWS)]

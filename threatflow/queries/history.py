@@ -6,13 +6,14 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Retention
-from threatflow.functions.timegrid import DAY, HOUR, SLOT, every, midnight
+from threatflow.functions.timegrid import DAY, HOUR, SLOT, every, instant, midnight
 from threatflow.operators import history, quality, replay, traffic
 from threatflow.plans import maintenance
 from threatflow.queries.common import RUN_TS, Dataset, month_of_midnights
-from threatflow.session import run_together
+from threatflow.session import materialize, run_together
 from threatflow.sources import schemas
 from threatflow.sources.inputs import CYCLE_RUNS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS
 from threatflow.sources.tables import SnapshotTable
@@ -34,9 +35,10 @@ def snapshot_as_of(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
 def domain_history(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The stored type 2 history after a load up to yesterday, and today's merge with its retry."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    *earlier, today = month_of_midnights(run_ts)
-    warehouse.domain_history.upsert(history.domain_history(data.snapshots(*earlier), earlier[-1]))
-    snapshot = data.snapshots(today)
+    today = midnight(run_ts)
+    month = materialize(data.snapshots(*month_of_midnights(run_ts)))
+    warehouse.domain_history.upsert(history.domain_history(month, last=today - DAY))
+    snapshot = month.where(F.col("snapshot_ts") == instant(today))
     for _ in ("run", "retry"):
         maintenance.merge_domain_history(snapshot, warehouse, today)
     return warehouse.domain_history.read()
@@ -67,11 +69,11 @@ def replace_snapshot(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
     data, table = Dataset(spark, folder), Warehouse.scratch(spark).state_snapshots
     cutoff = DEFAULTS.retention.snapshot_cutoff(run_ts)
     earlier = [*every(DAY, run_ts - 9 * DAY, run_ts - DAY), cutoff - SLOT]
-    table.replace_snapshot(data.snapshots(*earlier), *earlier)
-    newest = data.snapshots(run_ts)
+    snapshots = materialize(data.snapshots(*earlier, run_ts))
+    table.replace_snapshot(snapshots, *earlier)
     for _ in ("run", "retry"):
-        table.replace_snapshot(newest, run_ts)
-    table.replace_snapshot(newest.where("false"), run_ts - 3 * DAY)
+        table.replace_snapshot(snapshots, run_ts)
+    table.replace_snapshot(snapshots.where("false"), run_ts - 3 * DAY)
     table.expire(cutoff)
     return table.read()
 

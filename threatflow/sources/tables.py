@@ -13,7 +13,7 @@ from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import (
@@ -30,6 +30,7 @@ from threatflow.sources.schemas import Columns, ddl
 
 Partition = date | int
 
+# Beyond this many dates in one write, opening files costs as much as filling them.
 _MANY_DAYS = 60
 
 
@@ -53,7 +54,6 @@ class Table:
         stored = {**columns, **bookkeeping}
         partition_type = stored.pop(partition)
         self._stored_columns = {**stored, partition: partition_type}
-        self._parse = date.fromisoformat if partition_type == "date" else int
         self._declare()
 
     def _declare(self) -> None:
@@ -73,7 +73,7 @@ class Table:
     def partitions(self) -> list[Partition]:
         """The partitions that finished writes have registered, in ascending order."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(self._parse(row.partition.split("=")[1]) for row in listed)
+        return sorted(self._value(row.partition) for row in listed)
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet, so that no write can erase anything."""
@@ -92,12 +92,24 @@ class Table:
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._partition).alias("partitions"))
-        self._insert(observed, overwrite=True)
-        for partition in set(partitions) - set(written.get["partitions"]):
+        existing = set(partitions).intersection(self.partitions())
+        old_files = self._files(existing)
+        self._insert(rows, overwrite=True)
+        # Spark passes over a partition that gets no rows: it keeps its files, or never comes to be.
+        survivors = old_files & self._files(existing)
+        unchanged = existing & {self._value(file.split("/")[-2]) for file in survivors}
+        for partition in unchanged | set(partitions).difference(self.partitions()):
             self._empty(partition)
 
+    def _files(self, partitions: Collection[Partition]) -> set[str]:
+        return set(self._scan(partitions).inputFiles()) if partitions else set()
+
+    def _value(self, folder: str) -> Partition:
+        """The partition that a folder name such as ``view_date=2024-01-30`` stands for."""
+        text = folder.removeprefix(f"{self._partition}=")
+        is_date = self._stored_columns[self._partition] == "date"
+        return date.fromisoformat(text) if is_date else int(text)
+
     def _empty(self, partition: Partition) -> None:
         nulls = ", ".join(["NULL"] * (len(self._stored_columns) - 1))
         target = f"{self.name} {self._spec(partition)}"
@@ -343,10 +355,6 @@ class KeyedTable(Table):
         changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return self._apply(rows, changes)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return self.read().join(keys.select(*self.keys), self.keys, "left_semi")
-
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Store ``rows`` and delete the keys in ``deleted``. A key may occur once between them."""
         changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
@@ -356,7 +364,7 @@ class KeyedTable(Table):
         versions = self.partitions()
         version = max(versions, default=-1) + 1
         if version % self.FULL_COPY_EVERY:
-            self._overwrite(changes.withColumn("version", F.lit(version)), [])
+            self._insert(changes.withColumn("version", F.lit(version)), overwrite=True)
             return
         bookkeeping = {"is_deleted": F.lit(False), "version": F.lit(version)}
         self._overwrite(self._apply(self.read(), changes).withColumns(bookkeeping), [version])

@@ -22,16 +22,17 @@ def decide_messages(sms: DataFrame, warehouse: Warehouse, settings: Settings = D
     """Upsert a decision on each of these messages, against the newest stored signals.
 
     A decision keeps its message's tokens. They are judged again together with any further row of
-    that message, and when a newer snapshot appears within the lookback of the message's time.
+    that message, and when a newer snapshot appears within the lookback of the message's time. A
+    decision expires together with the snapshot that it was drawn from.
     """
     signals_ts = warehouse.signals.latest()
     if signals_ts is None:
         raise InputError("no signals are stored yet")
     arrived = materialize(messages.sms_domains(sms).drop("token_no"))
-    is_due = (F.col("signals_ts") < instant(signals_ts)) & (
-        F.col("received_ts") >= instant(signals_ts - settings.sms_lookback)
-    )
-    reopened = warehouse.live_sms.lookup(arrived).union(warehouse.live_sms.read().where(is_due))
+    is_recent = F.col("received_ts") >= instant(signals_ts - settings.sms_lookback)
+    is_due = (F.col("signals_ts") < instant(signals_ts)) & is_recent.eqNullSafe(True)
+    stored = warehouse.live_sms.read()
+    reopened = stored.join(arrived, "sms_id", "left_semi").union(stored.where(is_due))
     earlier = reopened.withColumn("domain", F.explode("tokens")).select(*arrived.columns)
     decisions = messages.judge_mentions(
         arrived.union(earlier),
@@ -39,7 +40,11 @@ def decide_messages(sms: DataFrame, warehouse: Warehouse, settings: Settings = D
         settings.severity,
         distinct_hits=True,
     )
-    warehouse.live_sms.upsert(decisions.withColumn("signals_ts", instant(signals_ts)))
+    has_expired = F.col("signals_ts") < instant(settings.retention.snapshot_cutoff(signals_ts))
+    warehouse.live_sms.upsert(
+        decisions.withColumn("signals_ts", instant(signals_ts)),
+        deleted=stored.where(has_expired & ~is_due).join(arrived, "sms_id", "left_anti"),
+    )
 
 
 def stream_sms_blocking(
