@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_inputs
-from tests.support import write_inputs
+from tests.support import STATE_STORE, write_inputs
 from threatflow import Warehouse
 from threatflow.queries.common import Dataset
 from threatflow.session import build_session
@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
         },
     )
+    # RocksDB is slow to start, so only the test that asks for it keeps stream state there.
+    session.conf.unset(STATE_STORE)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

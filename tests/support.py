@@ -23,6 +23,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 Record = Mapping[str, Any]
 
 ARROW_TYPES = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -78,6 +79,16 @@ def test_a_run_does_not_open_the_sources_older_partitions(spark, tmp_path, wareh
     assert rows(warehouse.buckets.read(), "bucket_ts") == [(T - HOUR,)]
 
 
+def test_stored_buckets_are_in_time_order_and_have_statistics(spark, awkward, warehouse):
+    run_views_5min(Inputs(spark, awkward), warehouse, T)
+    files = [pq.ParquetFile(path) for path in Path(warehouse.buckets.location).rglob("*.parquet")]
+    assert files
+    for file in files:
+        times = file.read()["bucket_ts"].to_pylist()
+        column = file.metadata.row_group(0).column(file.schema.names.index("bucket_ts"))
+        assert times == sorted(times) and column.statistics.max == times[-1]
+
+
 def test_pages_are_searched_once_in_the_jvm_and_never_shuffled(spark, awkward, plan):
     text = plan(assets.third_party_hosts(spark, awkward))
     assert text.count("regexp_extract_all(html") == 1

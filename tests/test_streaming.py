@@ -14,6 +14,7 @@ from tests.support import (
     HOUR,
     MINUTE,
     SECOND,
+    STATE_STORE,
     T,
     arrow_table,
     assert_same,
@@ -29,6 +30,7 @@ from threatflow.operators.traffic import profile_for_runs
 from threatflow.plans.blocking import run_domain_signals
 from threatflow.queries import streams_sql
 from threatflow.queries.common import Dataset, warehouse_with_signals, week_start
+from threatflow.session import SESSION_DEFAULTS
 from threatflow.sources import schemas
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
 from threatflow.streaming import assets, sms, traffic
@@ -94,13 +96,14 @@ def run_with_crash(awkward, monkeypatch):
     return run
 
 
-def test_buckets(feed, run_with_crash, awkward, warehouse):
+def test_buckets(spark, feed, run_with_crash, awkward, warehouse):
     views = feed(VIEWS)
 
     def start():
         return traffic.stream_views_5min(views.stream(), warehouse)
 
-    run_with_crash(start, [views], warehouse.buckets, "replace_keys")
+    with configured(spark, {STATE_STORE: SESSION_DEFAULTS[STATE_STORE]}):
+        run_with_crash(start, [views], warehouse.buckets, "replace_keys")
     assert_same(warehouse.buckets.read(), run_sql(awkward, streams_sql.STREAM_VIEWS_5MIN))
 
 

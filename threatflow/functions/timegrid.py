@@ -67,6 +67,7 @@ def time_span(rows: DataFrame, column: str) -> tuple[datetime, datetime] | None:
 
 
 def instant(moment: datetime) -> Column:
+    """A timestamp literal."""
     return F.lit(as_utc(moment))
 
 
@@ -113,6 +114,7 @@ def next_slot_index(ts: str) -> Column:
 
 
 def floor_time(ts: Column | str, length: timedelta = SLOT) -> Column:
+    """The start of the period that holds ``ts``; by default, of its five-minute bucket."""
     return period_start(period_index(ts, length), length)
 
 

@@ -15,6 +15,7 @@ from threatflow.sources import schemas
 
 
 def image_severity(scale: SeverityScale) -> Column:
+    """A traffic spike aggravates a high score."""
     return _domain_severity("max_image_threat", F.col("traffic_anomaly"), scale)
 
 

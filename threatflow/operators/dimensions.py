@@ -57,11 +57,13 @@ def stack_dimensions(dim_images: DataFrame, dim_scripts: DataFrame) -> DataFrame
 
 
 def image_dimension(assets: DataFrame) -> DataFrame:
+    """The images among stacked assets, with the columns of their own table."""
     renamed = assets.withColumnsRenamed({"asset_id": "image_id", "asset_ref": "image_url"})
     return renamed.where("kind = 'image'").select(*schemas.DIM_IMAGES)
 
 
 def script_dimension(assets: DataFrame) -> DataFrame:
+    """The scripts among stacked assets, with the columns of their own table."""
     renamed = assets.withColumnsRenamed({"asset_id": "script_id", "asset_ref": "script_ref"})
     return renamed.where("kind = 'script'").select(*schemas.DIM_SCRIPTS)
 
@@ -77,6 +79,7 @@ def asset_domains(assets: DataFrame) -> DataFrame:
 
 
 def domain_count() -> Column:
+    """The number of distinct non-null entries of ``domains``."""
     return F.size(distinct_entries("domains"))
 
 
@@ -216,13 +219,14 @@ def _packed(rows: DataFrame, name: str) -> DataFrame:
 
 
 def is_stale(run_ts: datetime, max_age: timedelta) -> Column:
+    """Whether an asset's verdict is undated or older than ``max_age``."""
     return F.col("assessed_ts").isNull() | (F.col("assessed_ts") < instant(run_ts - max_age))
 
 
 def reassessment_queue(
     assets: DataFrame, run_ts: datetime, max_age: timedelta = DEFAULTS.verdict_max_age
 ) -> DataFrame:
-    """The assets whose verdict is undated or older than ``max_age``."""
+    """The assets with a stale verdict, since the content behind a URL may have changed."""
     age_days = F.floor(seconds_between("assessed_ts", instant(run_ts)) / seconds(DAY))
     return (
         assets.where(is_stale(run_ts, max_age))

@@ -1,6 +1,6 @@
 """From pages to sightings: one row for each image or script on each viewed page.
 
-A page is read, searched and dropped inside its scan task; no shuffle ever carries one.
+A page is searched and dropped in the task that holds it. Only its tags ever reach a shuffle here.
 """
 
 from __future__ import annotations

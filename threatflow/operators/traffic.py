@@ -205,6 +205,7 @@ def baseline_30d(
 
 
 def is_spike(current: str, norm: str, ratio: Column | float, floor: Column | int) -> Column:
+    """Whether the column ``current`` reaches both ``floor`` and ``ratio`` times ``norm``."""
     return (F.col(current) >= floor) & (F.col(current) >= F.col(norm) * ratio)
 
 

@@ -15,9 +15,18 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark's default timestamp type has no statistics, so a time filter could skip no stored file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run writes to one or two partitions, and need not sort its rows for that.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streams keep a row per recent user and per asset, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These two cut the fixed cost of planning the same statements in every run or batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
