@@ -125,7 +125,7 @@ FROM ({rows})"""
 )
 
 
-def _checks(name: str, rows: str, key: str, columns: schemas.Columns, **rules: str) -> str:
+def _report(name: str, rows: str, key: str, columns: schemas.Columns, **rules: str) -> str:
     rules["null_value"] = " OR ".join(f"{column} IS NULL" for column in columns)
     counts = {check: f"count(*) FILTER ({broken})" for check, broken in rules.items()}
     counts["duplicate_key"] = f"count(*) - count(DISTINCT row({key}))"
@@ -146,9 +146,9 @@ _DIMENSION_RULES = {
 
 OUTPUT_QUALITY = " UNION ALL ".join(
     (
-        _checks("dim_images", "dim_images", "image_id", schemas.DIM_IMAGES, **_DIMENSION_RULES),
-        _checks("dim_scripts", "dim_scripts", "script_id", schemas.DIM_SCRIPTS, **_DIMENSION_RULES),
-        _checks(
+        _report("dim_images", "dim_images", "image_id", schemas.DIM_IMAGES, **_DIMENSION_RULES),
+        _report("dim_scripts", "dim_scripts", "script_id", schemas.DIM_SCRIPTS, **_DIMENSION_RULES),
+        _report(
             "agg_domain_traffic_anomaly",
             f"({ANOMALIES})",
             "run_ts, domain",
