@@ -5,55 +5,19 @@ An asset on n domains adds n edges, never the n * n pairs of those domains.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.functions.arrays import computed_once, rows_of
+from threatflow.functions.arrays import computed_once
 from threatflow.operators.dimensions import asset_domains, tidy_domains
+from threatflow.operators.graphs import connected_components
 from threatflow.operators.skew import skew_join
-from threatflow.session import materialize, write_pass
+from threatflow.session import materialize
 
 # How many steps of risk propagation share one plan before its lineage is cut.
 _STEPS_PER_CHECKPOINT = 2
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` on an edge to another ``neighbour``, a ``component`` that names its group.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020), with a new hash in each pass.
-    Every node steps to its lowest-hashing neighbour, and settles on the lowest of that one and its
-    neighbours. A star collapses at once and any other graph shrinks by a constant share, so the
-    passes are logarithmic in number and ever cheaper. Their moves are then composed, last to first.
-    """
-    ends = ("node", "neighbour")
-    both_ways = rows_of(dict(zip(ends, map(F.col, order))) for order in (ends, ends[::-1]))
-    moves: list[DataFrame] = []
-    while True:
-        edges = write_pass(edges.where("node != neighbour").select(both_ways).distinct())
-        if moves and edges.isEmpty():
-            break
-        own, other = (F.expr(f"(xxhash64('{len(moves)}', {e}) AS draw, {e} AS name)") for e in ends)
-        nodes = edges.groupBy("node").agg(F.min(other).alias("lowest"))
-        step = nodes.select("node", F.col("lowest.name").alias("component"))
-        settle = nodes.select("node", F.least(own, "lowest")["name"].alias("component"))
-        moves.append(write_pass(_followed_by(step, settle)))
-        for _ in ends:
-            edges = skew_join(edges, moves[-1], ["node"]).selectExpr(
-                "neighbour AS node", "component AS neighbour"
-            )
-    return reduce(lambda onward, move: _followed_by(move, onward), reversed(moves))
-
-
-def _followed_by(move: DataFrame, onward: DataFrame) -> DataFrame:
-    """Two moves in a row. A node that the second one does not know stays where it is."""
-    onward = onward.selectExpr("node AS component", "component AS onward")
-    return skew_join(move, onward, ["component"], "left").selectExpr(
-        "node", "coalesce(onward, component) AS component"
-    )
-
-
 def campaign_clusters(assets: DataFrame) -> DataFrame:
     """Each suspect domain with its campaign: the domains linked to it by suspicious assets."""
     anchored = assets.where("is_suspicious").select(

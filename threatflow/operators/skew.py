@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from threatflow.session import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 
 def lookup_join(
@@ -25,19 +24,16 @@ def lookup_join(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join a batch or stream of events to a much smaller table, with an inner or any left join.
+    """Join events to a table that is usually much smaller, with an inner or any left join.
 
     The lookup is computed at once and measured. If it fits ``broadcast_bytes``, the events are not
-    shuffled at all. Otherwise it is copied ``SALTS`` times and each key's events are dealt out over
-    the copies by a hash of their contents, which a retried task repeats exactly.
+    shuffled at all. Otherwise this is a :func:`skew_join`.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return events.join(F.broadcast(lookup), list(on), how)
-    salted = events.withColumn("salt", F.pmod(F.hash(*events.columns), SALTS))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+    return skew_join(events, lookup, on, how)
 
 
 def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,11 +44,13 @@ def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "in
     the join, silently rules that out. Joining on a redundant hash of the key as well gives the join
     a partitioning of its own. Unlike salting, only the hot partitions of ``one`` are read again.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = "key_hash"
+    while key_hash in map(str.lower, many.columns + one.columns):
+        key_hash += "_"
     return (
-        many.withColumn("key_hash", key_hash)
-        .join(one.withColumn("key_hash", key_hash), ["key_hash", *on], how)
-        .drop("key_hash")
+        many.withColumn(key_hash, F.xxhash64(*on))
+        .join(one.withColumn(key_hash, F.xxhash64(*on)), [key_hash, *on], how)
+        .drop(key_hash)
     )
 
 

@@ -62,6 +62,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/threatflow-{uuid.uuid4().hex}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of the file system on which Spark would look for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(location).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive a lost executor."""
     checkpoint_root(rows.sparkSession)
