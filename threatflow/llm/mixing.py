@@ -63,20 +63,19 @@ def plan_mixture(
     )
     sources = _source_targets(sized, weights, share, max_copies)
     rated = lookup_join(sized, sources, ["origin"])
-    fractions = (
+    units = (
         rated.where("size > 0 AND rate > floor(rate)")
-        .groupBy("origin", "unit", "documents", "rate")
+        .groupBy("origin", "unit", "documents", "source_size", "rate")
         .agg(F.sum("size").cast("double").alias("size"))
         .selectExpr(
-            "origin",
-            "documents AS entrants",
-            "struct(unit, size, size * (rate - floor(rate)) AS mass) AS entrant",
+            *("origin", "documents", "unit", "size", "rate - floor(rate) AS chance"),
+            "size * documents > source_size AS is_long",
         )
     )
     largest = sources.agg(F.max("documents")).first()[0] or 0
-    rounded_up = _round_dependently(fractions, largest, fan_in).withColumn("extra", F.lit(1))
+    rounded_up = _round_long_ones_first(materialize(units), largest, fan_in)
     return (
-        skew_join(rated, rounded_up, ["origin", "unit"], "left")
+        skew_join(rated, rounded_up.withColumn("extra", F.lit(1)), ["origin", "unit"], "left")
         .withColumn("copies", F.expr("int(if(size > 0, floor(rate) + ifnull(extra, 0), 0))"))
         .selectExpr(
             *("doc_id", "origin.source", "size", "source_size", "target", "copies"),
@@ -146,14 +145,39 @@ def _source_targets(
     return sources.withColumns({"target": target, "rate": rate}).drop("weight")
 
 
-def _round_dependently(fractions: DataFrame, largest: int, fan_in: int) -> DataFrame:
-    """The ``origin`` and ``unit`` of the entrants that are rounded up.
+def _round_long_ones_first(units: DataFrame, largest: int, fan_in: int) -> DataFrame:
+    """The ``origin`` and ``unit`` of those that get an extra copy.
 
-    Each level hashes a source's entrants into groups of about ``fan_in``, and every group passes one
-    residual on. So a source of any size is spread over all tasks, and levels shrink ``fan_in``-fold.
+    A very long document outlasts the short ones that it meets, so its rounding would come last and
+    be the source's whole error. Therefore the longer-than-average ones are settled first, and the
+    chances of the others absorb that error as far as they can.
+    """
+    long_winners, errors = _round_dependently(units.where("is_long"), largest, fan_in)
+    short = units.where("NOT is_long")
+    shifts = (
+        short.groupBy("origin")
+        .agg(F.sum("size").alias("words"))
+        .join(errors, "origin")
+        .selectExpr("origin", "error / words AS shift")
+    )
+    shifted = lookup_join(short, shifts, ["origin"], "left").withColumn(
+        "chance", F.expr("least(1, greatest(0, chance - ifnull(shift, 0)))")
+    )
+    short_winners, _ = _round_dependently(shifted, largest, fan_in)
+    return long_winners.union(short_winners)
+
+
+def _round_dependently(units: DataFrame, largest: int, fan_in: int) -> tuple[DataFrame, DataFrame]:
+    """The units that are rounded up, and each source's ``error``: the words won beyond its mass.
+
+    Each level hashes a source's entrants into groups of about ``fan_in``, and every group passes
+    one residual on. So a source of any size is spread over all tasks, and each level shrinks.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
+    fractions = units.selectExpr(
+        "origin", "documents AS entrants", "struct(unit, size, size * chance AS mass) AS entrant"
+    )
     winners = []
     while largest > 1:
         level = F.lit(len(winners))
@@ -171,13 +195,11 @@ def _round_dependently(fractions: DataFrame, largest: int, fan_in: int) -> DataF
         fractions = decided.select("origin", "entrants", F.col("outcome.holder").alias("entrant"))
         largest = -(-largest // fan_in)
     # A source's last residual has no partner left, and is rounded by a draw of its own.
-    last = F.col("entrant")
-    winners.append(
-        fractions.where(_draw(last["unit"]) * last["size"] < last["mass"]).select(
-            "origin", "entrant.unit"
-        )
-    )
-    return reduce(DataFrame.union, winners)
+    last = fractions.select("origin", "entrant.*")
+    wins = _draw(F.col("unit")) * F.col("size") < F.col("mass")
+    winners.append(last.where(wins).select("origin", "unit"))
+    error = F.when(wins, F.col("size")).otherwise(0) - F.col("mass")
+    return reduce(DataFrame.union, winners), last.select("origin", error.alias("error"))
 
 
 def _duel_in_turn(field: Column) -> Column:
