@@ -78,7 +78,8 @@ def find_attacks(words: Words, in_lexicon: np.ndarray, grammar: Transducer) -> I
     bounds = np.flatnonzero(is_bound)
     weights_of = cache(partial(grammar.weights_of, ATTACK))
     for clause in np.unique(np.searchsorted(bounds, np.flatnonzero(is_centre[words.ids]), "right")):
-        span = slice(bounds[clause - 1], bounds[clause])
+        end = bounds[clause]
+        span = slice(bounds[clause - 1], end - is_stop[words.ids[end - 1]])
         ids = words.ids[span]
         # The grammar reads a run of plain words as it reads one, so few distinct inputs remain.
         is_marked = classes[ids] != plain

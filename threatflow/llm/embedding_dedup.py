@@ -76,7 +76,8 @@ def link_embeddings(
         .agg(F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = materialize(_search(points, _fit_index(points, threshold, settings), threshold, settings))
+    index = _fit_index(points, threshold, settings)
+    found = materialize(_search(points, index, threshold, settings))
     degrees = materialize(
         points.select("key", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -167,7 +168,8 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
 def _audit(points: DataFrame, degrees: DataFrame, threshold: float, rows: int) -> float:
     """Compare a bounded set of queries with all vectors, and return found over true links."""
     chosen = materialize(bounded_sample(points, "key", rows))
-    found = degrees.join(F.broadcast(chosen.select("node")), "node").agg(F.sum("n_links")).first()[0]
+    audited = degrees.join(F.broadcast(chosen.select("node")), "node")
+    found = audited.agg(F.sum("n_links")).first()[0]
     sample = chosen.select("embedding").toArrow()["embedding"].combine_chunks()
     queries = {matrix.shape[1]: matrix for _, matrix in _by_length(sample)}
 

@@ -46,8 +46,8 @@ def jaccard_components(
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``text_key`` (a digest).
 
     Two documents link if the Jaccard similarity of their sets of shingles is at least
-    ``threshold``; a tie links. The component id is the smallest ``doc_id`` that links lead to. Words
-    lie between ASCII spaces, A to Z are lower-cased, and shingles are compared as 64-bit hashes.
+    ``threshold``; a tie links. The component id is the smallest ``doc_id`` that links lead to.
+    Words lie between ASCII spaces, A to Z are lower-cased, and shingles are 64-bit hashes.
 
     A text with fewer than ``shingle_words`` words has one shingle. One that is null or has no word
     has none, and links with nothing. Repeated rows each get their result. A null id names a

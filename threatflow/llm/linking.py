@@ -1,7 +1,7 @@
 """What the near-duplicate operators share: bounded comparison tasks, and connected components.
 
-A group of candidates is compared in tiles of bounded size. A tile reports its links only as one edge
-per linked row, to a root, so a family of n near copies never becomes n * n rows.
+A group of candidates is compared in tiles of bounded size. A tile reports its links only as one
+edge per linked row, to a root, so a family of n near copies never becomes n * n rows.
 """
 
 from __future__ import annotations

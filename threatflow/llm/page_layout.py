@@ -131,7 +131,7 @@ class Page:
         self._add_up_prose()
 
     def container(self, paths: Sequence[str] = ()) -> Element | None:
-        """The best container at the first of ``paths`` that the page has, or else the best of all."""
+        """The best container at the first of ``paths`` that the page has, else the best of all."""
         ranked = sorted(
             (element for element in self._elements if element.tag in _CONTAINERS and element.prose),
             key=lambda element: -element.score(),
@@ -146,7 +146,8 @@ class Page:
             if element.parent in inside and not element.is_noise:
                 inside.add(element)
         runs = (run for run in self._runs if run.element in inside)
-        blocks = ("".join(run.text for run in block) for _, block in groupby(runs, lambda r: r.block))
+        by_block = groupby(runs, lambda run: run.block)
+        blocks = ("".join(run.text for run in block) for _, block in by_block)
         return "\n".join(" ".join(words) for words in map(str.split, blocks) if words)
 
     def _parse(self, html: str) -> None:
@@ -233,7 +234,8 @@ class Page:
 
     def _add_up_prose(self) -> None:
         """Sections, and containers with siblings of their class, are parts of one text."""
-        alike = Counter((element.parent, element.name) for element in self._elements if element.name)
+        named = (element for element in self._elements if element.name)
+        alike = Counter((element.parent, element.name) for element in named)
         for element in reversed(self._elements[1:]):
             if element.is_noise:
                 element.prose = 0

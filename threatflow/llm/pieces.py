@@ -110,7 +110,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     for piece in range(len(model)):
         if not any(test(piece) for test in special):
-            # With plain spaces in its place, a real mark in a text falls back to bytes and survives.
+            # With plain spaces in its place, a real mark in a text survives as bytes.
             spelling = model.id_to_piece(piece).replace(_SPACE_MARK, " ")
             ids[spelling], spellings[piece] = piece, spelling.encode()
 

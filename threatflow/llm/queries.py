@@ -83,7 +83,7 @@ def multi_index_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_dropout(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's token ids with a tenth of the merges skipped, and whether they decode to it."""
+    """Each document's token ids with one merge in ten skipped, and whether they decode to it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return encode_texts(docs, load_vocabulary()).drop("text")
 

@@ -1,8 +1,8 @@
 """Word shingles, and the signatures of which two similar sets of them must share one.
 
 Signatures follow the partitioned k-wise prefix filter (Wang, Xiao, Qin, Wang, Zhang and Ishikawa,
-2016). Shingles are ordered from rare to frequent. A rare one is a signature by itself. Frequent ones
-count only in combinations of two or three, for which the prefix is extended.
+2016). Shingles are ordered from rare to frequent. A rare one is a signature by itself. Frequent
+ones count only in combinations of two or three, for which the prefix is extended.
 """
 
 from __future__ import annotations

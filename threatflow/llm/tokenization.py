@@ -58,8 +58,8 @@ def encode_texts(
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set ``text`` to what each row's ``token_ids`` spell, however they were segmented.
 
-    Null gives null, and control pieces spell nothing. An id that is null or no piece, and bytes that
-    are no UTF-8, become U+FFFD. All other columns are kept.
+    Null gives null, and control pieces spell nothing. An id that is null or no piece, and bytes
+    that are no UTF-8, become U+FFFD. All other columns are kept.
     """
     return annotate(
         rows, "text string", lambda ids: {"text": vocabulary.decode(ids)}, F.col("token_ids")

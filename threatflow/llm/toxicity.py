@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted finite-state grammar of abusive clauses.
 
-A clause weighs the sum of its attacks: each one's weight in the lexicon, times the grammar's factors
-for target, negation and reported speech. Labels extend and reweigh the lexicon, and calibrate how
-the weight of a document's clauses becomes a probability.
+A clause weighs the sum of its attacks: each one's weight in the lexicon, times the grammar's
+factors for target, negation and reported speech. Labels extend and reweigh the lexicon, and
+calibrate how the weight of a document's clauses becomes a probability.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def score_toxicity(
     """Add the toxicity of every whole ``text``, in one pass without a shuffle.
 
     - ``score``: the probability that it is toxic, and ``predicted``: 1 from ``threshold`` on.
-    - ``clauses``: the evidence, in order: each matched clause's lower-case ``words`` and ``weight``.
+    - ``clauses``: the evidence: each matched clause's lower-case ``words`` and ``weight``.
 
     A text that is null, empty or without any matched clause gets the model's lowest score. Repeated
     rows each get their result. Columns with the three names are replaced, and all others are kept.
@@ -104,7 +104,8 @@ def train_toxicity_model(
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
-    columns, exposures = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "exposures"))
+    columns = pc.list_flatten(table["terms"]).to_numpy()
+    exposures = pc.list_flatten(table["exposures"]).to_numpy()
     prior = np.array([SEED_LEXICON.get(term, 0.0) for term in terms])
     weights = _fit_weights(rows, columns, exposures, is_toxic, prior)
     weights[weights < _MIN_WEIGHT] = 0
@@ -133,17 +134,18 @@ def _propose_terms(sample: DataFrame, max_terms: int) -> list[str]:
     distinct, all_toxic, all_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
-    stems = [
-        F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit(STEM_MARK)))
+    stems = (
+        F.expr(f"if(length(word) >= {length}, left(word, {length}) || '{STEM_MARK}', NULL)")
         for length in STEM_LENGTHS
-    ]
+    )
+    terms = F.explode(F.array_compact(F.array("word", *stems)))
     toxic, clean = F.col("toxic"), F.col("clean")
     expected = (toxic + clean) / (all_toxic + all_clean)
     log_ratio = toxic * F.log(toxic / (expected * all_toxic)) + F.ifnull(
         clean * F.log(clean / (expected * all_clean)), F.lit(0.0)
     )
     proposed = (
-        words.select(F.explode(F.array_compact(F.array("word", *stems))).alias("term"), toxic, clean)
+        words.select(terms.alias("term"), toxic, clean)
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > clean) & (toxic * all_clean > clean * all_toxic))
@@ -213,7 +215,7 @@ def _fit_weights(
 
 
 def _calibrate(measures: np.ndarray, is_toxic: np.ndarray, steps: int = 200) -> tuple[float, ...]:
-    """Logistic regression by coordinate descent, drawn towards the defaults; no slope is negative."""
+    """Logistic regression by coordinate descent, drawn to the defaults; no slope is negative."""
     prior = np.array(_CALIBRATION)
     fitted = prior.copy()
     for _ in range(steps):

@@ -185,11 +185,12 @@ def _page_record(page: dict[str, Any], date: str, compress: bool) -> bytes:
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(page['payload'])}\r\n\r\n"
     )
-    return format_record(fields, headers.encode() + (b"" if is_revisit else page["payload"]), compress)
+    body = b"" if is_revisit else page["payload"]
+    return format_record(fields, headers.encode() + body, compress)
 
 
 def _write_file(folder: str, name: str, records: Iterator[bytes], limit: int) -> dict[str, Any]:
-    """Take records until the file has ``limit`` bytes. Until then its name hides it from readers."""
+    """Take records until the file has ``limit`` bytes. Until then, its name hides it."""
     filesystem, directory = _locate(folder)
     draft = f"{directory}/_{name}.{uuid.uuid4().hex}"
     written = size = 0

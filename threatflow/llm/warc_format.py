@@ -1,4 +1,4 @@
-"""WARC records (ISO 28500) as bytes: writing one, and salvaging all that a damaged file still has."""
+"""WARC records (ISO 28500) as bytes: writing one, and salvaging those of a damaged file."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = 10
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
+_LENGTH = re.compile("[0-9]{1,18}")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 16 << 20
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
@@ -77,7 +78,10 @@ def salvage(file: BinaryIO, allow_gzip: bool = True) -> Iterator[Record | Gap]:
         file.seek(position)
         is_member = allow_gzip and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         try:
-            found = _read_member(file, position) if is_member else [_read_record(file, position, size)]
+            if is_member:
+                found = _read_member(file, position)
+            else:
+                found = [_read_record(file, position, size)]
         except _Damage as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(file, position + 1, size)
@@ -157,7 +161,7 @@ def _read_fields(file: BinaryIO) -> dict[str, str]:
             fields[name := match[1].lower()] = match[2].strip(" \t\r")
         else:
             raise _Damage("bad_header")
-    if _REQUIRED_FIELDS - fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if _REQUIRED_FIELDS - fields.keys() or not _LENGTH.fullmatch(fields["content-length"]):
         raise _Damage("bad_header")
     return fields
 
