@@ -13,6 +13,7 @@ from threatflow.functions import markup
 from threatflow.operators import dimensions, extraction
 
 SPACE = "\t\n\f\r "
+RAW_TEXT = ("style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
 
 PAGES = {
     '<IMG SRC="a.png"><Script Src=b.js></sCRIPT>': ["a.png", "b.js"],
@@ -37,6 +38,14 @@ PAGES = {
     "<script>\xa0wide\xa0</script>": ["\xa0wide\xa0"],
     '<img src=a><img alt="never closed><img src=b>': ["a"],
     "<img src=a": [],
+    "<script>a\r\nb\rc\n\rd</script><img src='e\r\nf&#13;g'>": ["a\nb\nc\n\nd", "e\nf\rg"],
+    "<noscript><img src=a></noscript><titles><img src=b><title/><img src=c>": ["a", "b"],
+    "<img src=a><plaintext></plaintext><img src=b>": ["a"],
+    **{
+        f"<{name}>{trick}</{name.upper()} ><script src=x></script>": ["x"]
+        for name in RAW_TEXT
+        for trick in ("<!--", "<style>", '<a b="', "<img src=a>", "<script>", f"</{name}s><!--")
+    },
     '{"not": "html"}': [],
     "": [],
     None: [],
@@ -109,9 +118,9 @@ def scan_by_hand(page):
             end = skip(page, position + closes, SPACE + "/>", inside=False)
             name, body = page[position:end].lower(), ""
             attributes, position = read_attributes(page, end)
-            if position >= len(page):
+            if position >= len(page) or name == "plaintext":
                 break
-            if name in ("script", "style"):
+            if name in ("script", *RAW_TEXT):
                 end = raw_text_end(page, position + 1, name)
                 body, position = page[position + 1 : end], end
             if name in ("img", "script"):
@@ -126,9 +135,10 @@ def test_random_tag_soup_agrees_with_a_scan_by_hand(spark):
         *("<img", "<IMG ", "<img src=", "<script", "<script>", "</script", "</SCRIPT>", "<style>"),
         *("</style>", "<a ", "</a", "<!--", "-->", "--!>", "<!", "<?", "</", " src", " SRC=", "="),
         *("<", ">", ">", ">", '"', "'", " ", "\n", "/", "-", "x", "y.png"),
+        *("<title>", "</title>"),
     ]
     draw = random.Random(1)
-    pages = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(20_000)]
+    pages = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(25_000)]
     expected = [scan_by_hand(page) for page in pages]
     assert sum(map(len, expected)) > 5_000
     for page, got, wanted in zip(pages, extracted(spark, pages), expected):
@@ -155,6 +165,8 @@ def test_huge_and_hostile_pages_are_searched_to_their_end(spark):
         "<a b" + " " * size + ">",
         "<!--" + "-" * size + ">",
         "<style>" + "</" * size + "</style>",
+        "<title>" + "<title><!--</titl" * size + "</title>",
+        "<xmp></xmp>" * size,
     ]
     body = "<!--" + "<script></script>" * size
     pages = [f"{filler}<img src=last>" for filler in fillers] + [f"<script>{body}"]

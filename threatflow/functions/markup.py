@@ -33,9 +33,15 @@ _SCRIPT_BODY = rf"(?:[^<]+|{_STRETCH}|(?!{_SCRIPT_END})<)*+"
 # What can follow "<" without being an asset. Tags inside these constructs are only text.
 _COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!-!?>))*+)"
 _DECLARATION = r"(?:[!?]|/(?![a-z]))[^>]*"
-_STYLE = rf"style{_NAME_END}{_ATTRIBUTES}(?:[^<]+|<(?!/style{_NAME_END}))*+"
-_OTHER_TAG = rf"(?:/|(?!(?:img|script|style){_NAME_END}))[a-z][^{_SPACE}/>]*(?:>|{_ATTRIBUTES})"
-_SKIPPED = rf"(?:<(?:{_OTHER_TAG}|{_COMMENT}|{_DECLARATION}|{_STYLE}|(?![a-z]))[^<]*|[^<]+)*+"
+_TEXT_ONLY = ("style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
+_RAW_TEXT = "|".join(
+    rf"{name}{_NAME_END}{_ATTRIBUTES}(?:[^<]+|<(?!/{name}{_NAME_END}))*+" for name in _TEXT_ONLY
+)
+_REST_OF_PAGE = rf"plaintext{_NAME_END}.*+"
+_SPECIAL = "|".join(("img", "script", "plaintext", *_TEXT_ONLY))
+_OTHER_TAG = rf"(?:/|(?!(?:{_SPECIAL}){_NAME_END}))[a-z][^{_SPACE}/>]*(?:>|{_ATTRIBUTES})"
+_NO_ASSET = rf"{_OTHER_TAG}|{_COMMENT}|{_DECLARATION}|{_RAW_TEXT}|{_REST_OF_PAGE}|(?![a-z])"
+_SKIPPED = rf"(?:<(?:{_NO_ASSET})[^<]*|[^<]+)*+"
 
 _NEXT_ASSET = rf"(?is)\G{_SKIPPED}<(img{_ATTRIBUTES}>|script{_ATTRIBUTES}>{_SCRIPT_BODY})"
 _FIRST_SRC = (
@@ -62,13 +68,17 @@ def is_script_tag(tag: Column | str) -> Column:
 
 
 def tag_source(tag: Column | str) -> Column:
-    """The first ``src`` attribute as written, or the empty string."""
-    return F.regexp_extract(tag, _FIRST_SRC, 1)
+    """The first ``src`` attribute with its entities as written, or the empty string."""
+    return _with_line_feeds(F.regexp_extract(tag, _FIRST_SRC, 1))
 
 
 def tag_body(tag: Column | str) -> Column:
     """What follows the start tag: a script's body, or the empty string for an image."""
-    return F.regexp_extract(tag, _BODY, 1)
+    return _with_line_feeds(F.regexp_extract(tag, _BODY, 1))
+
+
+def _with_line_feeds(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def trim_space(text: Column | str) -> Column:
