@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 
 from tests.support import T, image, rows, script
+from threatflow.operators.variants import candidate_pairs, rare_prefixes, shingled_scripts
 from threatflow.queries.assets import script_variants
 from threatflow.queries.blocking import campaign_clusters
 from threatflow.queries.common import Dataset
@@ -65,7 +67,7 @@ def assert_variants_match_all_pairs(data):
     for key, other, similarity in found:
         assert similarity == pytest.approx(similar[key, other], abs=1e-12)
     assert len(found) == len({key for key, _, _ in found})
-    assert len(found) >= 0.95 * len({key for key, _ in similar}) > 0
+    assert len(found) == len({key for key, _ in similar}) > 0
 
 
 def test_variants_near_the_threshold_and_in_a_crowded_family(dataset):
@@ -86,5 +88,16 @@ def test_variants_near_the_threshold_and_in_a_crowded_family(dataset):
     assert_variants_match_all_pairs(dataset(dim_scripts=scripts))
 
 
+@pytest.mark.parametrize("size", [200, 800])
+def test_a_family_just_below_the_threshold_is_never_paired_up(dataset, size):
+    draw = random.Random(size)
+    core = draw.randbytes(300).hex()
+    bodies = [core + "".join(draw.choices(ascii_letters, k=100)) for _ in range(size)]
+    family = [script(body, number % 2, [], True) for number, body in enumerate(bodies)]
+    prefixes = rare_prefixes(shingled_scripts(dataset(dim_scripts=family).assets()), 0.8)
+    sides = prefixes.where("NOT is_flagged"), prefixes.where("is_flagged")
+    assert candidate_pairs(*sides, 0.8).count() < size < prefixes.count()
+
+
 def test_variants_in_the_sample(spark, data_dir):
     assert_variants_match_all_pairs(Dataset(spark, str(data_dir / "sf0.1")))

@@ -1,8 +1,8 @@
 """Inline scripts that are slight variants of a suspicious one, which hash ids cannot match.
 
-Similarity is the Jaccard index of two scripts' sets of five-character substrings. MinHash bands
-propose the candidates, a bit sketch discards the hopeless ones before any text is joined in, and
-every reported pair is measured exactly on the whole texts.
+Similarity is the Jaccard index of two scripts' sets of five-character substrings. Each script's
+shingles are ordered from rare to common. Two scripts can only be similar enough if the first
+shingle that they share comes early in both (Xiao, Wang, Lin and Yu, 2008), so no pair is missed.
 """
 
 from __future__ import annotations
@@ -10,9 +10,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.arrays import computed_once
@@ -21,50 +19,32 @@ from threatflow.operators.skew import skew_join
 from threatflow.session import materialize, task_count
 
 SHINGLE_LENGTH = 5
-# The chance that a pair exactly at the threshold shares a given band, and that it shares none.
-_BAND_CHANCE = 0.1
-_MISS_CHANCE = 0.003
-# A sketch has one bit for each of this many MinHash values.
-_SKETCH_BITS = 1024
 # Each wave of the search takes in this many times more suspicious scripts than the one before.
 _WAVE_GROWTH = 8
-# A long text is hashed in blocks, to bound a task's memory.
-_SHINGLES_PER_BLOCK = 256
+# Keeps a rounding error from ruling out a pair that is exactly at the threshold.
+_LEEWAY = 1e-6
 
 
 def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For each unflagged inline script, one suspicious script that is ``threshold`` similar to it.
 
-    A kit that is deployed a million times fills its bands with near copies, and one partner is all
-    that a script needs. So the suspicious scripts enter in waves of growing size, and a script
-    leaves the search as soon as it has a partner. The last wave completes the set: no candidate is
-    left out, yet a crowded band is never paired up with itself.
+    A kit that is deployed a million times has a million near copies, and one partner is all that a
+    script needs. So the suspicious scripts enter in waves of growing size, and a script leaves the
+    search as soon as it has a partner. The last wave completes the set.
     """
-    scripts = assets.where(F.col("is_inline") & (F.length("asset_ref") >= SHINGLE_LENGTH)).select(
-        F.col("asset_id").alias("script_id"),
-        F.col("asset_ref").alias("body"),
-        F.expr("is_suspicious <=> true AS is_flagged"),
-    )
-    signed = materialize(
-        scripts.select("script_id", "is_flagged", _signature("body", threshold).alias("signature"))
-    )
-    bands = signed.select(
-        "script_id", "is_flagged", "signature.sketch", F.explode("signature.bands").alias("band")
-    )
-    searching = bands.where("NOT is_flagged")
-    flagged = bands.where("is_flagged").selectExpr(
-        "script_id AS similar_script_id", "sketch AS similar_sketch", "band"
-    )
+    scripts = shingled_scripts(assets)
+    prefixes = rare_prefixes(scripts, threshold)
+    searching, flagged = prefixes.where("NOT is_flagged"), prefixes.where("is_flagged")
 
-    largest_band = flagged.groupBy("band").count().agg(F.max("count")).first()[0] or 1
-    waves = max(1, math.ceil(math.log(largest_band, _WAVE_GROWTH)))
-    draw = (F.pmod(F.xxhash64("similar_script_id"), 2**53) + 1) / 2**53
+    most_crowded = flagged.groupBy("shingle").count().agg(F.max("count")).first()[0] or 1
+    waves = max(1, math.ceil(math.log(most_crowded, _WAVE_GROWTH)))
+    draw = (F.pmod(F.xxhash64("script_id"), 2**53) + 1) / 2**53
     waves_to_come = F.least(F.floor(-F.log(float(_WAVE_GROWTH), draw)), F.lit(waves - 1))
 
     found = []
     for remaining in reversed(range(waves)):
-        pairs = skew_join(searching, flagged.where(waves_to_come == remaining), ["band"])
-        matches = _best_partners(pairs.where(_sketches_agree(threshold)), scripts, threshold)
+        pairs = candidate_pairs(searching, flagged.where(waves_to_come == remaining), threshold)
+        matches = _best_partners(pairs, scripts, threshold)
         if remaining:
             matches = materialize(matches)
             searching = searching.join(matches, "script_id", "left_anti")
@@ -72,16 +52,77 @@ def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def shingled_scripts(assets: DataFrame) -> DataFrame:
+    """Each inline script's distinct ``shingles`` as 64-bit hashes, computed once and stored."""
+    inline = assets.where(F.col("is_inline") & (F.length("asset_ref") >= SHINGLE_LENGTH))
+    hashes = F.transform(substrings("asset_ref", SHINGLE_LENGTH), lambda text: F.xxhash64(text))
+    return materialize(
+        inline.select(
+            F.col("asset_id").alias("script_id"),
+            F.expr("is_suspicious <=> true AS is_flagged"),
+            F.array_distinct(hashes).alias("shingles"),
+        )
+    )
+
+
+def rare_prefixes(scripts: DataFrame, threshold: float) -> DataFrame:
+    """The shingles that can be the first one that a script shares with a partner.
+
+    Each comes with the script's ``size``, and the ``rest`` of its shingles from that one on.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("the similarity threshold must be in (0, 1]")
+    postings = scripts.select("*", computed_once(size=F.size("shingles"))).selectExpr(
+        "script_id", "is_flagged", "size", "explode(shingles) AS shingle"
+    )
+    # A shingle that only one side has comes first, and is shared by no pair.
+    pair_counts = (
+        postings.groupBy("shingle")
+        .agg(F.expr("double(count_if(is_flagged)) * count_if(NOT is_flagged) AS pairs"))
+        .where("pairs > 0")
+    )
+    commonest_first = Window.partitionBy("script_id").orderBy(F.desc("pairs"), "shingle")
+    return materialize(
+        skew_join(postings, pair_counts, ["shingle"])
+        .withColumn("rest", F.row_number().over(commonest_first))
+        .where(F.col("rest") + _LEEWAY >= threshold * F.col("size"))
+        .drop("pairs")
+    )
+
+
+def candidate_pairs(searching: DataFrame, flagged: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that meet at a shingle with enough shingles left on both sides, once per meeting.
+
+    The smaller script of a pair must leave enough even for a partner of its own size. Each join
+    has only such leading shingles on one side, so scripts that merely share a common core never
+    meet at all.
+    """
+
+    def leaves_enough(rest: Column, sizes: Column) -> Column:
+        return rest * (1 + threshold) + _LEEWAY >= sizes * threshold
+
+    def meetings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        theirs = theirs.selectExpr("shingle", "struct(script_id, size, rest) AS similar")
+        return (
+            skew_join(ours, theirs, ["shingle"])
+            .where(leaves_enough(F.least("rest", "similar.rest"), F.expr("size + similar.size")))
+            .selectExpr("script_id", "similar.script_id AS similar_script_id")
+        )
+
+    leads = leaves_enough(F.col("rest"), 2 * F.col("size"))
+    return meetings(searching.where(leads), flagged).union(
+        meetings(searching.where(~leads), flagged.where(leads))
+    )
+
+
 def _best_partners(pairs: DataFrame, scripts: DataFrame, threshold: float) -> DataFrame:
-    own = scripts.where("NOT is_flagged").select("script_id", "body")
+    own = scripts.where("NOT is_flagged").selectExpr("script_id", "shingles AS ours")
     partners = scripts.where("is_flagged").selectExpr(
-        "script_id AS similar_script_id", "body AS similar_body"
+        "script_id AS similar_script_id", "shingles AS theirs"
     )
-    ids = ["script_id", "similar_script_id"]
-    pairs = pairs.select(*ids).distinct().repartition(task_count(pairs.sparkSession), *ids)
-    texts = skew_join(skew_join(pairs, own, ["script_id"]), partners, ["similar_script_id"])
+    pairs = pairs.distinct().repartition(task_count(pairs.sparkSession), *pairs.columns)
     return (
-        texts.select("*", computed_once(ours=_shingles("body"), theirs=_shingles("similar_body")))
+        skew_join(skew_join(pairs, own, ["script_id"]), partners, ["similar_script_id"])
         .select("*", computed_once(shared=F.size(F.array_intersect("ours", "theirs"))))
         .withColumn("similarity", F.expr("shared / (size(ours) + size(theirs) - shared)"))
         .where(F.col("similarity") >= threshold)
@@ -89,51 +130,3 @@ def _best_partners(pairs: DataFrame, scripts: DataFrame, threshold: float) -> Da
         .agg(F.max(F.struct("similarity", "similar_script_id")).alias("best"))
         .select("script_id", "best.similar_script_id", "best.similarity")
     )
-
-
-def _shingles(text: str) -> Column:
-    return F.array_distinct(substrings(text, SHINGLE_LENGTH))
-
-
-def _sketches_agree(threshold: float) -> Column:
-    """Whether two sketches differ in no more bits than ``threshold`` allows, plus four deviations.
-
-    Unequal MinHash values have the same bit half of the time (Li and Koenig, 2010).
-    """
-    chance = (1 - threshold) / 2
-    most = _SKETCH_BITS * chance + 4 * math.sqrt(_SKETCH_BITS * chance * (1 - chance))
-    words = (f"bit_count(sketch[{n}] ^ similar_sketch[{n}])" for n in range(_SKETCH_BITS // 64))
-    return F.expr(" + ".join(words)) <= most
-
-
-def _signature(text: str, threshold: float) -> Column:
-    """A text's ``sketch`` and ``bands``; texts ``threshold`` similar almost surely share a band."""
-    if not 0 < threshold < 1:
-        raise ValueError("the similarity threshold must lie strictly between 0 and 1")
-    band_size = max(1, math.floor(math.log(_BAND_CHANCE, threshold)))
-    band_count = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(threshold**band_size)))
-    random = np.random.default_rng(0)
-
-    def odd_numbers(*shape: int) -> np.ndarray:
-        return random.integers(2**64, size=shape, dtype=np.uint64) | np.uint64(1)
-
-    letter_weights = odd_numbers(SHINGLE_LENGTH)
-    band_weights = odd_numbers(band_count, band_size)
-    permutations = odd_numbers(max(band_weights.size, _SKETCH_BITS))
-
-    def sign(body: str) -> tuple[np.ndarray, np.ndarray]:
-        letters = np.frombuffer(body.encode("utf-32-le"), "<u4").astype(np.uint64)
-        windows = np.lib.stride_tricks.sliding_window_view(letters, SHINGLE_LENGTH)
-        shingles = np.unique(windows @ letter_weights)
-        shingles ^= shingles >> 32
-        blocks = np.array_split(shingles, len(shingles) // _SHINGLES_PER_BLOCK + 1)
-        minima = reduce(np.minimum, (np.outer(block, permutations).min(axis=0) for block in blocks))
-        sketch = np.packbits((minima[:_SKETCH_BITS] >> 32) % 2 == 1)
-        banded = minima[: band_weights.size].reshape(band_weights.shape)
-        return sketch.view(np.int64), (banded * band_weights).sum(axis=1).view(np.int64)
-
-    @F.pandas_udf("sketch array<bigint>, bands array<bigint>")
-    def signature(bodies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(sign, bodies), columns=["sketch", "bands"])
-
-    return signature(text)
