@@ -10,7 +10,19 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import DAY, HOUR, MINUTE, T, image, script, sha, verdict, view, write_inputs
+from tests.support import (
+    DAY,
+    HOUR,
+    MINUTE,
+    T,
+    image,
+    picture,
+    script,
+    sha,
+    verdict,
+    view,
+    write_inputs,
+)
 
 HOSTS = [
     "a.test",
@@ -62,7 +74,7 @@ class _Draw(random.Random):
             "<img src=/logo.png>",
             "<img data-src=lazy.png src=../up.png>",
             '<script src="//cdn.test/verify.js"></script>',
-            '<img src=""><script> </script><!-- <img src=gone.png> -->',
+            '<img src=""><script> </script><!-- <img src=gone.png> --><title><!--</title>',
         ]
         return self.maybe("".join(self.choices(tags, k=self.randrange(4))))
 
@@ -88,6 +100,13 @@ class _Draw(random.Random):
     def asset(self) -> tuple[str, str]:
         return self.choice(["image", "script"]), self.choice(URLS + BODIES)
 
+    def picture(self):
+        sound = picture(self.randrange(3), *self.choices([1, 3], k=2), fade=self.randint(1, 9))
+        uneven = {"width": 18, "height": 32} if sound["width"] == 24 else {"width": 4, "height": 16}
+        blank = {"pixels": bytes(len(sound["pixels"]))}
+        flaws = [uneven, blank, {"pixels": b"cut"}, {"width": None}, {"channels": 2}]
+        return sound | self.choice([{}] * 8 + flaws)
+
     def text(self):
         words = [*HOSTS, *LINKS, "WWW.C.TEST.", "https://S.TEST/A", "me@d.test", "x.pdf", "hi", "-"]
         return self.maybe(" ".join(self.choices(words, k=self.randrange(4))))
@@ -153,7 +172,7 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
                 "url": draw.choice(URLS),
                 "fetched_ts": draw.time(),
                 "http_status": draw.choice([200, 200, 200, 404, None]),
-                "payload": draw.choice([b"\x00\xff", b"one", b"two", b"", None]),
+                "payload": draw.choice([b"\xffverify", b"one", b"\xc3grabFields", b"", None]),
             }
             for number in range(120)
         ],
@@ -180,4 +199,12 @@ def write_awkward_inputs(folder: Path, seed: int = 0) -> str:
             }
             for number, slot in enumerate(T - draw.randrange(700) * 5 * MINUTE for _ in range(300))
         ],
+        image_pixels=[
+            {"picture_id": n, "url": draw.choice(URLS), "fetched_ts": draw.time(), **draw.picture()}
+            for n in range(70)
+        ],
+        brand_logos=[
+            {"logo_id": n, "brand": draw.choice(["PayCo", "bank", "payco"]), **draw.picture()}
+            for n in range(12)
+        ],
     )

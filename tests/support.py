@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
+import random
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -15,6 +18,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from threatflow import Warehouse
+from threatflow.queries.common import Dataset
 from threatflow.sources import schemas
 
 T = datetime(2024, 1, 30, 12, 10, tzinfo=UTC)
@@ -97,6 +102,19 @@ def verdict(verdict_id, kind, ref, score, assessed_ts, **changes) -> Record:
     }
 
 
+def fetch(fetch_id, url, payload, fetched_ts=T - HOUR, http_status=200) -> Record:
+    answer = {"http_status": http_status, "payload": payload}
+    return {"fetch_id": fetch_id, "url": url, "fetched_ts": fetched_ts, **answer}
+
+
+def picture(motif: int, scale: int = 1, channels: int = 1, fade: int = 1) -> Record:
+    """One of many random patterns of 8 by 8 squares, each ``scale`` pixels wide."""
+    shades, side = random.Random(motif).randbytes(64), 8 * scale
+    pixels = (shades[y // scale * 8 + x // scale] // fade for y in range(side) for x in range(side))
+    data = bytes(shade for shade in pixels for _ in range(channels))
+    return {"width": side, "height": side, "channels": channels, "pixels": data}
+
+
 def arrow_table(columns: schemas.Columns, records: Iterable[Record]) -> pa.Table:
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns.items())
     return pa.Table.from_pylist(list(records), schema)
@@ -116,6 +134,39 @@ def write_inputs(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+class Feed:
+    """A folder to which a test delivers the files of one table, each becoming a batch."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str, others: str = "") -> None:
+        self.folder, self.table, self.delivered = folder / table, table, 0
+        self.inputs = Dataset(spark, others, {table: str(self.folder)})
+        self.folder.mkdir()
+
+    def deliver(self, *parts: list[Record] | pa.Table) -> None:
+        for part in parts:
+            self.delivered += 1
+            path = self.folder / f"{self.delivered}.parquet"
+            columns = schemas.INPUTS[self.table]
+            pq.write_table(arrow_table(columns, part) if isinstance(part, list) else part, path)
+            os.utime(path, (self.delivered, self.delivered))
+
+    def stream(self) -> DataFrame:
+        return self.inputs.stream(self.table, files_per_batch=1)
+
+
+def stored_files(location: str) -> set[Path]:
+    return set(Path(location).rglob("*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a new process without a metastore finds it."""
+    return Warehouse(warehouse.spark, warehouse.location, f"reopened_{uuid.uuid4().hex}")
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for a while."""

@@ -22,6 +22,7 @@ def test_settings_are_read_from_toml():
     text = "suspicious_score = 1\nlateness = { hours = 6 }\n[anomaly]\nmin_views = 5"
     expected = Settings(AnomalyRule(min_views=5), lateness=6 * HOUR, suspicious_score=1.0)
     assert Settings.from_toml(text) == expected
+    assert Settings.from_toml("prune_by_view_date = true").prune_by_view_date
     with pytest.raises(ValueError, match="latenes"):
         Settings.from_toml("latenes = 3")
 
@@ -33,7 +34,6 @@ def test_every_command_runs_and_takes_the_settings(spark, dataset, tmp_path):
     values = {
         "--input": dataset(**TABLES).folder,
         "--warehouse": location,
-        "--run-ts": "2024-01-30T13:10+01:00",
         "--first": "2024-01-30T12:05",
         "--last": "2024-01-30T12:10",
         "--scorer": "threatflow.queries.common:KEYWORD_SCORER",
@@ -42,6 +42,7 @@ def test_every_command_runs_and_takes_the_settings(spark, dataset, tmp_path):
     }
     for name, (_, options) in COMMANDS.items():
         values["--output"] = str(tmp_path / name)
+        values["--run-ts"] = "2024-01-31" if name == "history" else "2024-01-30T13:10+01:00"
         given = [f"{o}={values[o]}" if o[0] == "-" else values[o] for o in options if o in values]
         main(["--settings", str(settings), name, *given])
 

@@ -6,12 +6,29 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, MINUTE, T, image, message, rows, script, verdict, view
+from tests.support import (
+    DAY,
+    MINUTE,
+    SECOND,
+    Feed,
+    T,
+    at,
+    image,
+    message,
+    reopened,
+    rows,
+    rows_in,
+    script,
+    stored_files,
+    verdict,
+    view,
+)
 from threatflow import InputError, Warehouse
 from threatflow.operators import dimensions
-from threatflow.plans import assets, blocking, cycle
+from threatflow.plans import assets, blocking, cycle, maintenance
 from threatflow.queries.common import KEYWORD_SCORER
 from threatflow.session import run_together
+from threatflow.sources.inputs import VIEWS
 
 NEXT = T + 5 * MINUTE
 PAGE = '<img src="/verify.png"><script>grabFields()</script><img src="https://cdn.test/known.png">'
@@ -20,12 +37,7 @@ TABLES = {
     "raw_sms": [message(1, "see a.test"), message(2, "see b.test")],
     "dim_images": [image("https://cdn.test/known.png", 0.1, ["z.test", None, "z.test"])],
 }
-LATER_TABLES = TABLES | {
-    "raw_domains_views": [
-        *TABLES["raw_domains_views"],
-        view("b.test", T - 2 * DAY, html=PAGE, ingest_ts=T + MINUTE),
-    ]
-}
+LATE_VIEW = view("b.test", T - 2 * DAY, html=PAGE, ingest_ts=T - SECOND)
 LAYERS = (
     "buckets profile anomalies extracted_assets image_queue script_queue dim_images dim_scripts "
     "signals image_blocks script_blocks sms_blocks"
@@ -37,7 +49,19 @@ def contents(warehouse):
     return dict(zip(LAYERS, run_together(warehouse.spark, *reads)))
 
 
-def test_each_asset_is_scored_once_and_then_only_gains_domains(spark, dataset, warehouse):
+@pytest.fixture
+def new_feed(spark, dataset, tmp_path_factory):
+    """Makes an input folder with the ``TABLES``, to which further views can be delivered."""
+
+    def make():
+        feed = Feed(spark, tmp_path_factory.mktemp("feed"), VIEWS, dataset(**TABLES).folder)
+        feed.deliver(TABLES[VIEWS])
+        return feed
+
+    return make
+
+
+def test_each_asset_is_scored_once_and_then_only_gains_domains(spark, new_feed, warehouse):
     scored = spark.sparkContext.accumulator(0)
 
     @F.pandas_udf("double")
@@ -46,9 +70,10 @@ def test_each_asset_is_scored_once_and_then_only_gains_domains(spark, dataset, w
         return refs.str.contains("grab") * 0.5
 
     scorer = dimensions.column_scorer(model)
-    first, later = dataset(**TABLES), dataset(**LATER_TABLES)
-    for data, run_ts, total in ((first, T, 2), (first, T, 2), (later, NEXT, 3)):
-        assets.run_assessment(data, warehouse, run_ts, scorer)
+    feed = new_feed()
+    for delivered, run_ts, total in (([], T, 2), ([], T, 2), ([[LATE_VIEW]], NEXT, 3)):
+        feed.deliver(*delivered)
+        assets.run_assessment(feed.inputs, warehouse, run_ts, scorer)
         assert scored.value == total
 
     stored = assets.stored_assets(warehouse)
@@ -59,7 +84,36 @@ def test_each_asset_is_scored_once_and_then_only_gains_domains(spark, dataset, w
         ("https://cdn.test/known.png", False, ["a.test", "b.test", "z.test"], T - DAY),
     ]
     assert warehouse.extracted_assets.read().count() == 151 * 3
-    assert dimensions.assessment_queue(later.tallies(), stored).isEmpty()
+    assert dimensions.assessment_queue(feed.inputs.tallies(), stored).isEmpty()
+
+
+def test_a_later_process_opens_no_searched_file_and_writes_only_news(spark, new_feed, warehouse):
+    feed = new_feed()
+    assets.assess_new_pages(feed.inputs, warehouse, T, KEYWORD_SCORER)
+    before = stored_files(warehouse.location)
+    # Deliberately corrupted, so that opening it again would fail the run.
+    (feed.folder / "1.parquet").write_bytes(b"not Parquet")
+    feed.deliver([view("c.test", T, html="<script>grabFields()</script>")])
+    later = reopened(warehouse)
+    assets.assess_new_pages(feed.inputs, later, NEXT, KEYWORD_SCORER)
+
+    after = stored_files(warehouse.location)
+    assert before < after and rows_in(after - before) == len(["sighting", "placement"])
+    by_name = spark.table(f"{later.database}.dim_scripts")
+    assert rows(by_name, "script_ref", "domains") == [("grabFields()", ["a.test", "c.test"])]
+
+
+def test_the_cycles_own_verdicts_reach_both_histories(new_feed, warehouse):
+    midnight = at("2024-01-31")
+    with pytest.raises(InputError, match="no decisions"):
+        maintenance.record_history(warehouse, midnight)
+    cycle.run_cycle(new_feed().inputs, warehouse, T, KEYWORD_SCORER, with_messages=False)
+    for _ in range(2):
+        maintenance.record_history(warehouse, midnight)
+    warehouse.signals.expire(midnight)
+    state, validity = ("a.test", 1, 1, 0.9375), (midnight, None, True)
+    assert rows(warehouse.decision_history.read()) == [(*state, "critical", *validity)]
+    assert rows(warehouse.domain_history.read()) == [(*state, *validity)]
 
 
 def test_merging_the_same_verdicts_again_writes_nothing(dataset, warehouse):
@@ -69,27 +123,31 @@ def test_merging_the_same_verdicts_again_writes_nothing(dataset, warehouse):
     )
     for _ in range(2):
         assets.run_verdict_merge(data, data.tallies(), warehouse, T)
-        assert warehouse.dim_scripts.partitions() == [0, 1]
+        assert warehouse.assets.rows.partitions() == [0, 1]
     assert rows(warehouse.dim_scripts.read(), "threat_score", "assessed_ts") == [(None, T)]
 
 
 def test_a_stopped_cycle_resumes_to_the_rows_of_an_unbroken_one(
-    spark, dataset, warehouse, monkeypatch
+    spark, new_feed, warehouse, monkeypatch
 ):
-    first, later = dataset(**TABLES), dataset(**LATER_TABLES)
+    feeds = new_feed(), new_feed()
     unbroken = Warehouse.scratch(spark)
 
     def stop(*_):
         raise InterruptedError
 
+    def after_first_cycle(feed, target):
+        cycle.run_cycle(feed.inputs, target, T, KEYWORD_SCORER)
+        feed.deliver([LATE_VIEW])
+        return feed.inputs
+
     def run_unbroken():
-        cycle.run_cycle(first, unbroken, T, KEYWORD_SCORER)
-        cycle.run_cycle(later, unbroken, NEXT, KEYWORD_SCORER)
+        cycle.run_cycle(after_first_cycle(feeds[0], unbroken), unbroken, NEXT, KEYWORD_SCORER)
 
     def run_with_stops():
-        cycle.run_cycle(first, warehouse, T, KEYWORD_SCORER)
+        later = after_first_cycle(feeds[1], warehouse)
         for table, write in (
-            (warehouse.dim_scripts, "upsert"),
+            (warehouse.assets.rows, "upsert"),
             (warehouse.signals, "replace_snapshot"),
             (warehouse.sms_blocks, "replace_snapshot"),
         ):

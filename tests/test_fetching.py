@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import http.client
 import io
+import socket
+import threading
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import DAY, T, image, rows, script, sha, view
+from tests.support import DAY, HOUR, T, fetch, image, rows, script, sha, view
 from threatflow.operators import content
-from threatflow.plans.assets import run_content_fetch
+from threatflow.plans.content import run_content_fetch, run_swap_reassessment
 from threatflow.queries.assets import fetch_asset_content
+from threatflow.queries.common import PAYLOAD_SCORER
 from threatflow.sources import web
 
+LARGE = b"x" * (20 << 20)
 PUBLIC_ADDRESS = "1.2.3.4"
 
 
@@ -25,7 +28,9 @@ def answer(status, body=b"", **headers):
 ANSWERS = {
     "ok.made-up": answer(200, b"payload"),
     "missing.made-up": answer(404, b"no"),
-    "large.made-up": answer(200, b"x" * 101),
+    "large.made-up": answer(200, LARGE),
+    "hop0.made-up": answer(200, b"far"),
+    **{f"hop{n + 1}.made-up": answer(301, Location=f"//hop{n}.made-up") for n in range(10)},
     "cut.made-up": answer(200, b"half", **{"Content-Length": 8}),
     "garbled.made-up": b"\x00\x01",
     "moved.made-up": answer(302, Location="//ok.made-up/a b"),
@@ -36,34 +41,60 @@ ANSWERS = {
 }
 
 
+@pytest.fixture
+def canned_web(monkeypatch):
+    def resolve(host, port, **_):
+        return [(0, 0, 0, "", ("10.0.0.1" if host == "inside.made-up" else PUBLIC_ADDRESS, port))]
+
+    def connect(address, _timeout):
+        assert address == (PUBLIC_ADDRESS, 80)
+        sent = []
+        return SimpleNamespace(
+            sendall=sent.append,
+            makefile=lambda _: io.BytesIO(ANSWERS[sent[0].decode().split("Host:")[1].split()[0]]),
+            close=lambda: None,
+        )
+
+    monkeypatch.setattr(socket, "getaddrinfo", resolve)
+    monkeypatch.setattr(socket, "create_connection", connect)
+
+
 @pytest.mark.parametrize(
     ("host", "expected"),
     [
-        ("ok.made-up", ("answered", 200, b"payload")),
-        ("missing.made-up", ("answered", 404, b"no")),
-        ("moved.made-up", ("answered", 200, b"payload")),
-        ("circle.made-up", ("answered", 302, None)),
-        ("large.made-up", ("too_large", 200, None)),
-        *((host, ("failed", None, None)) for host in ("cut.made-up", "garbled.made-up", "[")),
+        ("ok.made-up", ("answered", 200, b"payload", sha("payload"))),
+        ("missing.made-up", ("answered", 404, b"no", sha("no"))),
+        ("moved.made-up", ("answered", 200, b"payload", sha("payload"))),
+        ("hop10.made-up", ("answered", 200, b"far", sha("far"))),
+        ("circle.made-up", ("redirect_loop",)),
+        *((host, ("failed",)) for host in ("cut.made-up", "garbled.made-up", "[")),
         *(
-            (host, ("not_public", None, None))
+            (host, ("not_public",))
             for host in ("trap.made-up", "disk.made-up", "inside.made-up", "a.test", "intranet")
         ),
     ],
 )
-def test_one_download(monkeypatch, host, expected):
-    def connect(connection):
-        peer = "10.0.0.1" if connection.host == "inside.made-up" else PUBLIC_ADDRESS
-        connection.sock = SimpleNamespace(
-            getpeername=lambda: (peer, 80),
-            sendall=lambda _: None,
-            makefile=lambda _: io.BytesIO(ANSWERS[connection.host]),
-            close=lambda: None,
-        )
+def test_one_download(canned_web, host, expected):
+    parts = web.download(f"http://{host}/gr\xf6\xdfe.png?v=1", timeout_seconds=60)
+    assert list(parts) == [web.Download(*expected)]
+
+
+def test_a_large_payload_comes_in_parts_and_a_slow_one_times_out(canned_web):
+    parts = list(web.download("http://large.made-up", timeout_seconds=60))
+    assert [part.outcome for part in parts] == ["partial"] * 4 + ["answered"]
+    assert parts[-1].content_id == sha(b"".join(part.payload for part in parts)) == sha(LARGE)
+    assert list(web.download("http://ok.made-up", timeout_seconds=0)) == [web.Download("timeout")]
 
-    monkeypatch.setattr(http.client.HTTPConnection, "connect", connect)
-    monkeypatch.setattr(web, "MAX_PAYLOAD_BYTES", 100)
-    assert web.download(f"http://{host}/gr\xf6\xdfe.png?v=1") == expected
+
+def test_requests_to_different_hosts_overlap():
+    meeting = threading.Barrier(3, timeout=30)
+
+    def host(name):
+        meeting.wait()
+        yield from (f"{name}1", f"{name}2")
+
+    found = web.overlapped(map(host, "abcdef"), at_once=3)
+    assert sorted(found) == [f"{name}{part}" for name in "abcdef" for part in (1, 2)]
 
 
 def test_queued_and_stale_urls_are_fetched_once_and_identified_by_content(dataset, warehouse):
@@ -75,8 +106,8 @@ def test_queued_and_stale_urls_are_fetched_once_and_identified_by_content(datase
         dim_scripts=[script("https://a.test/old", 0.1, [], assessed_ts=T - 31 * DAY)],
     )
 
-    def echo(url):
-        return web.Download("answered", 200, url[-3:].encode())
+    def echo(url, _timeout):
+        yield web.Download("answered", 200, url[-3:].encode())
 
     for _ in range(2):
         run_content_fetch(data.tallies(), data.assets(), warehouse, T, download=echo)
@@ -88,6 +119,29 @@ def test_queued_and_stale_urls_are_fetched_once_and_identified_by_content(datase
     ]
 
 
+def test_only_a_timeout_is_fetched_again_and_its_parts_expose_a_swap(dataset, warehouse):
+    urls = ["https://a.test/quick", "https://a.test/slow"]
+    data = dataset(
+        dim_scripts=[script(url, 0.1, [], assessed_ts=T - 31 * DAY) for url in urls],
+        asset_fetches=[fetch(number, url, b"same") for number, url in enumerate(urls)],
+    )
+
+    def first_try(url, _timeout):
+        yield web.Download("timeout") if "slow" in url else web.Download("answered", 200, b"same")
+
+    def second_try(_url, _timeout):
+        yield web.Download("partial", payload=b"grab")
+        yield web.Download("answered", 200, b"Fields", "id of the whole")
+
+    for run_ts, download in ((T, first_try), (T + HOUR, second_try)):
+        run_content_fetch(data.tallies(), data.assets(), warehouse, run_ts, download=download)
+    assert rows(warehouse.downloads.read(T + HOUR), "url", "part") == [(urls[1], 0), (urls[1], 1)]
+    for due in ([(urls[1], "id of the whole")], []):
+        run_swap_reassessment(data, warehouse, T + HOUR, PAYLOAD_SCORER)
+        assert rows(warehouse.swap_queue.read(), "asset_ref", "content_id") == due
+        assert rows(warehouse.dim_scripts.read(), "threat_score") == [(0.1,), (0.9375,)]
+
+
 def test_reserved_and_malformed_hosts_are_logged_without_a_request(spark, awkward):
     outcomes = rows(fetch_asset_content(spark, awkward), "outcome", "http_status", "payload")
     assert set(outcomes) == {("not_public", None, None)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tests.support import DAY, assert_same, at, frame, rows
 from threatflow.operators.history import domain_history
-from threatflow.plans.maintenance import merge_domain_history
+from threatflow.plans.maintenance import merge_history
 from threatflow.sources import schemas
 
 DAYS = [at("2024-01-01") + number * DAY for number in range(5)]
@@ -36,6 +36,6 @@ def test_merging_day_by_day_survives_a_correction_and_a_stale_retry(spark, wareh
     merges = [(COUNTS, day) for day in DAYS[:-1]]
     merges += [(wrong, DAYS[-1]), (COUNTS, DAYS[-1]), (wrong, DAYS[1])]
     for counts, day in merges:
-        merge_domain_history(snapshots(spark, counts, [day]), warehouse, day)
+        merge_history(snapshots(spark, counts, [day]), warehouse.domain_history, day)
     at_once = domain_history(snapshots(spark, COUNTS, DAYS), DAYS[-1])
     assert_same(warehouse.domain_history.read(), at_once)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from tests.support import DAY, HOUR, T, at, image, rows, script, sha, view
+from tests.support import DAY, HOUR, T, assert_same, at, image, rows, run_sql, script, sha, view
+from threatflow.operators.content import current_content
 from threatflow.plans import assets
 from threatflow.plans import learning as jobs
-from threatflow.queries import learning
+from threatflow.plans.content import score_image_contents
+from threatflow.queries import assets_sql, learning
+from threatflow.queries.assets import image_content_assessment
 from threatflow.queries.common import Dataset
 
 
@@ -38,6 +41,23 @@ def test_held_out_accuracy(spark, data_dir, query, least):
     assert area_under_roc(held_out[truth].astype(bool), held_out[score]) >= least
 
 
+def test_image_contents_predict_held_out_findings(spark, data_dir, warehouse):
+    scored = score_image_contents(Dataset(spark, str(data_dir / "sf0.1")), warehouse, T)
+    tested = scored.where("held_out").select("is_malicious", "threat_score").dropna().toPandas()
+    assert area_under_roc(tested["is_malicious"], tested["threat_score"]) >= 0.7
+
+
+def test_every_fetched_queued_image_is_judged_and_known_copies_decide(spark, data_dir):
+    data = Dataset(spark, str(data_dir / "sf0.01"))
+    judged = image_content_assessment(spark, data.folder)
+    by_copies = judged.where("known_copies > 0").drop("copied_brand")
+    assert_same(by_copies, run_sql(data.folder, assets_sql.IMAGES_JUDGED_BY_COPIES))
+    queued = data.queue().where("kind = 'image'")
+    fetched = rows(queued.join(current_content(data.fetches(), T), "asset_id"), "asset_id")
+    assert rows(judged.dropna(subset=["content_id", "threat_score"]), "image_id") == fetched
+    assert len(fetched) > by_copies.count() > 0
+
+
 def test_every_stored_and_queued_asset_is_scored_however_odd(spark, awkward):
     data = Dataset(spark, awkward)
     known = rows(data.assets(), "kind", "asset_id") + rows(data.queue(), "kind", "asset_id")

@@ -55,6 +55,7 @@ def test_queries_without_sql_are_the_ones_tested_in_other_ways():
         "approx_unique_users",
         "domain_name_risk_model",
         "fetch_asset_content",
+        "image_content_assessment",
         "image_url_threat_model",
         "script_threat_model",
         "script_variants",

@@ -120,7 +120,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(hot, plan, how):
     lookup = hot.where("key < 200").groupBy("key").count()
     small = skew.lookup_join(hot, lookup, ["key"], how)
     large = skew.lookup_join(hot, lookup, ["key"], how, broadcast_bytes=100)
-    assert "BroadcastHashJoin" in plan(small) and "Broadcast" not in plan(large)
+    with configured(hot.sparkSession, NO_BROADCAST):
+        assert "BroadcastHashJoin" in plan(small) and "Broadcast" not in plan(large)
+        assert "Generate" not in plan(large)
     for joined in (small, large):
         assert_same(joined, hot.join(lookup, "key", how))
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
+from itertools import pairwise
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,19 +15,25 @@ from tests.support import (
     MINUTE,
     SECOND,
     STATE_STORE,
+    Feed,
     T,
     arrow_table,
     assert_same,
     configured,
     image,
     message,
+    reopened,
     rows,
+    rows_in,
     run_sql,
+    stored_files,
+    verdict,
     view,
 )
 from threatflow import Inputs
 from threatflow.operators.traffic import profile_for_runs
 from threatflow.plans.blocking import run_domain_signals
+from threatflow.plans.maintenance import retention_cutoffs
 from threatflow.queries import streams_sql
 from threatflow.queries.common import Dataset, warehouse_with_signals, week_start
 from threatflow.session import SESSION_DEFAULTS
@@ -36,26 +42,6 @@ from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
 from threatflow.streaming import assets, sms, traffic
 
 
-class Feed:
-    """A folder to which a test delivers the files of one table, each becoming a batch."""
-
-    def __init__(self, spark, folder, table):
-        self.inputs, self.table, self.delivered = Inputs(spark, str(folder)), table, 0
-        Path(self.inputs.path(table)).mkdir()
-
-    def deliver(self, *parts):
-        for part in parts:
-            self.delivered += 1
-            path = f"{self.inputs.path(self.table)}/{self.delivered}.parquet"
-            is_records = isinstance(part, list)
-            columns = schemas.INPUTS[self.table]
-            pq.write_table(arrow_table(columns, part) if is_records else part, path)
-            os.utime(path, (self.delivered, self.delivered))
-
-    def stream(self):
-        return self.inputs.stream(self.table, files_per_batch=1)
-
-
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -133,13 +119,26 @@ def test_anomalies(spark, feed, run_with_crash, awkward, warehouse):
     assert_same(warehouse.anomalies.read(), run_sql(awkward, streams_sql.STREAM_TRAFFIC_ANOMALY))
 
 
+def test_the_last_slots_of_a_feed_that_is_cut_within_their_hour(spark, feed, awkward, warehouse):
+    views, whole = feed(VIEWS), pq.read_table(f"{awkward}/{VIEWS}.parquet")
+    arrival = pc.field("ingest_ts")
+    cuts = pairwise([T - 999 * DAY, T - 50 * MINUTE, T - 40 * MINUTE, T])
+    views.deliver(*(whole.filter((arrival > after) & (arrival <= until)) for after, until in cuts))
+    profile = profile_for_runs(Dataset(spark, awkward).views(), week_start(T), T)
+    warehouse.profile.replace_window(profile)
+    traffic.stream_traffic_anomaly(views.stream(), warehouse, week_start(T), T).awaitTermination()
+    assert warehouse.anomalies.read(T).isEmpty()
+    traffic.close_slots(warehouse, week_start(T), T)
+    assert_same(warehouse.anomalies.read(), run_sql(awkward, streams_sql.STREAM_TRAFFIC_ANOMALY))
+
+
 def test_new_assets(spark, feed, run_with_crash, awkward, warehouse):
     views = feed(VIEWS)
 
     def start():
         return assets.stream_new_assets(views.stream(), Dataset(spark, awkward).assets, warehouse)
 
-    run_with_crash(start, [views], warehouse.live_queue, "upsert")
+    run_with_crash(start, [views], warehouse.live_queue.rows, "upsert")
     assert_same(warehouse.live_queue.read(), run_sql(awkward, streams_sql.STREAM_NEW_ASSETS))
 
 
@@ -149,7 +148,7 @@ def test_domain_signals(spark, feed, run_with_crash, awkward, warehouse):
     def start():
         return assets.stream_domain_signals(log.stream(), Dataset(spark, awkward).assets, warehouse)
 
-    run_with_crash(start, [log], warehouse.live_assets, "upsert")
+    run_with_crash(start, [log], warehouse.live_listings, "upsert")
     assert_same(warehouse.live_domains.read(), run_sql(awkward, streams_sql.STREAM_DOMAIN_SIGNALS))
 
     clearing = {"is_suspicious": False, "assessed_ts": T + DAY}
@@ -170,10 +169,28 @@ def test_message_decisions(spark, feed, run_with_crash, awkward):
     assert_same(decisions, run_sql(awkward, streams_sql.STREAM_SMS_BLOCKING))
 
 
-def test_new_signals_reopen_the_last_hour_without_a_restart(feed, dataset, warehouse):
+def test_a_one_row_batch_writes_only_its_own_changes(feed, dataset, warehouse):
+    sites = [f"d{number}.test" for number in range(500)]
+    data = dataset(dim_images=[image("common", 0.1, sites), image("rare", 0.1, sites[:1])])
+    views, log = feed(VIEWS), feed(VERDICTS)
+    written = []
+    for number, (url, hosts) in enumerate((("common", sites), ("rare", ["new.test"]))):
+        views.deliver([view(host, T, html="<img src=//cdn.test/a>") for host in hosts])
+        log.deliver([verdict(number, "image", url, 0.9, T)])
+        assets.stream_new_assets(views.stream(), data.assets, warehouse).awaitTermination()
+        assets.stream_domain_signals(log.stream(), data.assets, warehouse).awaitTermination()
+        written.append(stored_files(warehouse.location))
+    assert written[0] < written[1]
+    assert rows_in(written[1] - written[0]) == len(["placement", "listing", "domain"])
+
+
+def test_new_signals_alone_reopen_the_last_hour(feed, dataset, warehouse):
     def flag(domain, snapshot_ts):
         flagged = dataset(dim_images=[image("u", 0.9, [domain])]).assets()
-        run_domain_signals(flagged, warehouse, snapshot_ts)
+        run_domain_signals(flagged, reopened(warehouse), snapshot_ts)
+
+    def blocked():
+        return rows(warehouse.live_sms.read().where("should_block"), "sms_id")
 
     # The messages are made up.
     messages = feed(SMS)
@@ -182,20 +199,24 @@ def test_new_signals_reopen_the_last_hour_without_a_restart(feed, dataset, wareh
     query = sms.stream_sms_blocking(messages.stream(), warehouse, every=SECOND)
     try:
         query.processAllAvailable()
-        assert rows(warehouse.live_sms.read().where("should_block"), "sms_id") == [(1,)]
+        assert blocked() == [(1,)]
         flag("b.test", T + 5 * MINUTE)
-        messages.deliver([message(4, "b.test")])
         query.processAllAvailable()
+        assert blocked() == [(2,)]
     finally:
         query.stop()
-    assert rows(warehouse.live_sms.read().where("should_block"), "sms_id") == [(2,), (4,)]
+    flag("a.test", T + 5 * MINUTE)
+    sms.stream_sms_blocking(messages.stream(), warehouse).awaitTermination()
+    assert blocked() == [(1,)]
 
 
-def test_decisions_expire_with_their_signals(dataset, warehouse):
+def test_only_the_retention_job_expires_decisions(dataset, warehouse):
     for snapshot_ts, sms_ids in ((T, [1, 2]), (T + 8 * DAY, [2, 3])):
         data = dataset(raw_sms=[message(sms_id, "a.test", received_ts=None) for sms_id in sms_ids])
         run_domain_signals(data.assets(), warehouse, snapshot_ts)
         sms.decide_messages(data.read(SMS), warehouse)
+    assert warehouse.live_sms.read().count() == 3
+    warehouse.live_sms.expire(retention_cutoffs(warehouse, T + 8 * DAY)[warehouse.live_sms])
     assert rows(warehouse.live_sms.read(), "sms_id") == [(2,), (3,)]
 
 
@@ -208,19 +229,35 @@ def test_an_assessed_asset_leaves_the_live_queue(feed, dataset, warehouse):
     assert rows(warehouse.live_queue.read(), "asset_ref") == [("https://a.test/two",)]
 
 
-@pytest.mark.parametrize("horizon", [None, 400 * DAY])
-def test_lure_visits(spark, feed, run_with_crash, awkward, warehouse, horizon):
+def test_lure_visits(spark, feed, run_with_crash, awkward, warehouse):
     feeds = [feed(SMS), feed(VIEWS)]
 
     def start():
         streams = (source.stream() for source in feeds)
-        suspects = Dataset(spark, awkward).suspects()
-        return sms.stream_lure_visits(*streams, suspects, warehouse, horizon=horizon)
+        return sms.stream_lure_visits(*streams, Dataset(spark, awkward).suspects, warehouse)
 
     run_with_crash(start, feeds, warehouse.lure_visits, "upsert")
     assert_same(warehouse.lure_visits.read(), run_sql(awkward, streams_sql.STREAM_LURE_VISITS))
 
 
+def test_lure_alerts_follow_new_suspects_without_any_stream_state(feed, dataset, warehouse):
+    messages, views = feed(SMS), feed(VIEWS)
+    messages.deliver([message(1, "a.test", T - 59 * MINUTE)])
+    suspects = warehouse.signals.snapshot_as_of
+    streams = (messages.stream(), views.stream())
+    query = sms.stream_lure_visits(*streams, suspects, warehouse, every=SECOND)
+    try:
+        query.processAllAvailable()
+        flagged = dataset(dim_images=[image("u", 0.9, ["a.test"])]).assets()
+        run_domain_signals(flagged, warehouse, T)
+        views.deliver([view("a.test", T), view("a.test", T + MINUTE)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(warehouse.lure_visits.read(), "sms_id", "view_ts") == [(1, T)]
+    assert not query.lastProgress.stateOperators
+
+
 def test_a_source_that_is_partitioned_by_date_can_be_streamed(spark, tmp_path, warehouse):
     inputs = Inputs(spark, str(tmp_path))
     views = arrow_table(schemas.VIEWS, [view("a", T), view("b", T - DAY)])

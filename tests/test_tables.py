@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import DAY, HOUR, MINUTE, T, frame, rows
-from threatflow import Warehouse
+from tests.support import DAY, HOUR, MINUTE, T, frame, reopened, rows, rows_in, stored_files
+from threatflow.plans.maintenance import apply_retention
 from threatflow.sources import schemas
 
 
@@ -29,7 +28,7 @@ def failing(table):
 
 
 def files(table):
-    return set(Path(table.location).rglob("*.parquet"))
+    return stored_files(table.location)
 
 
 def counts(table):
@@ -60,6 +59,37 @@ def test_a_new_window_rewrites_nothing(spark, warehouse):
     assert table.latest_before(T) == T - HOUR and table.latest_before(T - HOUR) is None
 
 
+def test_the_same_days_files_outside_a_change_stay_untouched(spark, warehouse):
+    table, slots = warehouse.buckets, [T - step * 5 * MINUTE for step in range(6, 0, -1)]
+    table.replace_window(buckets(spark, dict.fromkeys([T - 9 * DAY, *slots], 1)), end=T)
+    changed = buckets(spark, {slots[3]: 3})
+    for change, untouched in (
+        (lambda: table.replace_window(buckets(spark, {slots[4]: 2}), slots[4], T), 5),
+        (lambda: table.replace_keys(changed, changed.select("domain", "bucket_ts")), 5),
+        (lambda: table.expire(slots[2]), 3),
+    ):
+        before = files(table)
+        change()
+        assert len(before & files(table)) == untouched
+    assert counts(table) == {slots[2]: 1, slots[3]: 3, slots[4]: 2}
+    assert len(table.read(slots[3] + MINUTE, slots[4]).inputFiles()) == 1
+
+
+def test_a_delivery_replaces_only_its_own_rows(spark, warehouse):
+    def visits(*times):
+        return frame(spark, schemas.VISITS, ({"view_ts": ts} for ts in times))
+
+    table, history = warehouse.live_visits, [T - days * DAY for days in range(9)]
+    table.replace_delivery(visits(*history), 0)
+    before = files(table)
+    table.replace_delivery(visits(T, T - 3 * HOUR), 1)
+    table.replace_delivery(visits(T - DAY + HOUR), 1)
+    assert before < files(table)
+    assert rows(table.read(), "view_ts") == [(ts,) for ts in sorted([*history, T - DAY + HOUR])]
+    nearby = table.read_around(visits(T - DAY + HOUR))
+    assert rows(nearby, "view_ts") == [(T - DAY,), (T - DAY + HOUR,)]
+
+
 def test_keys_are_replaced_and_null_matches_null(spark, warehouse):
     table = warehouse.buckets
     table.replace_window(buckets(spark, {T: 1}).union(buckets(spark, {T: 2, T - DAY: 3}, None)))
@@ -114,9 +144,13 @@ def test_failed_writes_change_nothing(spark, warehouse):
         assert rows(table.read(), "domain") == [("good",)]
 
 
-def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse):
-    table, expected, draw = warehouse.live_domains, {}, random.Random(3)
-    table.FULL_COPY_EVERY = 3
+@pytest.mark.parametrize("bystanders", [0, 100])
+def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse, bystanders):
+    table, draw = warehouse.live_domains, random.Random(3)
+    table.FOLD_EVERY = 3
+    expected = dict.fromkeys(["a", *map(str, range(bystanders))])
+    table.upsert(states(spark, T, *expected))
+    first_copy = files(table)
     for step in range(8):
         *changed, removed = draw.sample("abcde", 3)
         expected = expected | dict.fromkeys(changed, step)
@@ -124,14 +158,36 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, warehouse):
         records = ({"domain": name, "suspicious_image_count": step} for name in changed)
         table.upsert(frame(spark, schemas.LIVE_DOMAINS, records), states(spark, T, removed))
         assert rows(table.read(), "domain", "suspicious_image_count") == sorted(expected.items())
-    assert table.partitions() == [3, 4, 5, 6, 7]
+    assert rows(spark.table(f"{warehouse.database}.live_suspect_domains")) == rows(table.read())
+    assert len(table.partitions()) <= 7
+    # A table is copied only when its changes are large in proportion.
+    assert (first_copy <= files(table)) == bool(bystanders)
+    assert rows_in(files(table) - first_copy) < 30
 
 
 def test_a_catalog_that_forgot_the_tables_adopts_their_files(spark, warehouse):
     warehouse.state_snapshots.replace_snapshot(states(spark, T - HOUR, "a"), T - HOUR)
     warehouse.state_snapshots.replace_snapshot(states(spark, T), T)
     warehouse.buckets.replace_window(buckets(spark, {T - DAY: 1, T: 2}))
-    reopened = Warehouse(spark, warehouse.location, f"{warehouse.database}_again")
-    assert reopened.state_snapshots.latest() == T
-    reopened.buckets.replace_window(buckets(spark, {T + HOUR: 3}), T, T + DAY)
-    assert counts(reopened.buckets) == {T - DAY: 1, T + HOUR: 3}
+    later = reopened(warehouse)
+    assert later.state_snapshots.latest() == T
+    later.buckets.replace_window(buckets(spark, {T + HOUR: 3}), T, T + DAY)
+    assert counts(later.buckets) == {T - DAY: 1, T + HOUR: 3}
+    later.state_snapshots.replace_snapshot(states(spark, T), T - HOUR)
+    emptied = reopened(warehouse).state_snapshots
+    assert emptied.latest(T - HOUR) == T - HOUR and emptied.read().isEmpty()
+
+
+def test_retention_in_a_later_process_frees_storage_for_good(spark, warehouse):
+    times = (T - DAY, T - 5 * MINUTE, T)
+    for ts in times:
+        warehouse.state_snapshots.replace_snapshot(states(spark, ts, "a"), ts)
+        decision = {"sms_id": ts.day + ts.minute * 99, "signals_ts": ts}
+        warehouse.live_sms.upsert(frame(spark, schemas.LIVE_SMS_DECISIONS, [decision]))
+    warehouse.buckets.replace_window(buckets(spark, dict.fromkeys(times, 1)))
+    for removed in (2, 0):
+        later = reopened(warehouse)
+        cutoffs = dict.fromkeys([later.buckets, later.state_snapshots, later.live_sms], T)
+        assert len(later.state_snapshots.partitions()) == 1 + removed
+        assert rows(apply_retention(cutoffs), "rows_removed", "rows_kept") == [(removed, 1)] * 3
+        assert rows_in(stored_files(warehouse.location)) == 3

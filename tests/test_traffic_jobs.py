@@ -5,8 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, MINUTE, SECOND, T, assert_same, at, rows, view
-from threatflow import InputError, Warehouse
+from tests.support import DAY, HOUR, MINUTE, SECOND, T, assert_same, at, rows, stored_files, view
+from threatflow import InputError, Settings, Warehouse
 from threatflow.operators import traffic
 from threatflow.plans import traffic as jobs
 from threatflow.sources.inputs import VIEWS
@@ -67,6 +67,28 @@ def test_runs_one_by_one_equal_a_backfill_across_midnight_and_an_outage(spark, s
     assert rows(during_outage, "domain", "is_anomaly") == [("burst", True), ("steady", False)]
 
 
+@pytest.mark.parametrize(("prunes", "expected"), [(False, (120, True)), (True, (60, False))])
+def test_a_run_is_the_same_with_or_without_an_earlier_one(spark, dataset, prunes, expected):
+    filed_early = view("a", T - HOUR, view_date=(T - DAY).date())
+    data = dataset(raw_domains_views=[view("a", T - DAY), *[view("a", T - HOUR), filed_early] * 60])
+    for slots in ([T], [T - SLOT, T]):
+        warehouse = Warehouse.scratch(spark)
+        for slot in slots:
+            jobs.run_traffic_anomaly(data, warehouse, slot, Settings(prune_by_view_date=prunes))
+        assert rows(warehouse.anomalies.read(T), "last_hour_views", "is_anomaly") == [expected]
+
+
+def test_catching_up_one_slot_reuses_what_is_settled(steady, warehouse):
+    missed = MIDNIGHT + 5 * HOUR
+    jobs.run_traffic_anomaly(steady, warehouse, missed - SLOT)
+    profile = stored_files(warehouse.profile.location)
+    settled = set(warehouse.buckets.read(None, missed - 3 * HOUR).inputFiles())
+    jobs.catch_up_traffic(steady, warehouse, missed, missed)
+    assert stored_files(warehouse.profile.location) == profile
+    assert settled < set(warehouse.buckets.read().inputFiles())
+    assert_same(warehouse.anomalies.read(missed), steady.anomalies(missed))
+
+
 def test_rerunning_a_slot_whose_buckets_have_expired_keeps_the_profile_whole(steady, warehouse):
     jobs.backfill_traffic(steady, warehouse, MIDNIGHT, MIDNIGHT + SLOT)
     profile = warehouse.profile.read().toArrow()

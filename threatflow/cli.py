@@ -15,11 +15,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import as_utc, midnight
+from threatflow.functions.timegrid import as_utc
 from threatflow.operators import extraction
 from threatflow.operators.dimensions import KINDS, Scorer
-from threatflow.operators.signals import suspect_domains
-from threatflow.plans import assets, blocking, cycle, learning, maintenance, traffic
+from threatflow.plans import assets, blocking, content, cycle, learning, maintenance, traffic
 from threatflow.queries.catalog import all_queries
 from threatflow.queries.common import Dataset
 from threatflow.session import build_session
@@ -88,6 +87,10 @@ class Run:
     def assets(self) -> DataFrame:
         return assets.open_dimensions(self.inputs, self.warehouse)
 
+    def listings(self) -> DataFrame:
+        assets.open_dimensions(self.inputs, self.warehouse)
+        return assets.stored_listings(self.warehouse)
+
     def tallies(self) -> DataFrame:
         """The stored sightings that arrived between ``--start`` and ``--end``."""
         sightings = self.warehouse.extracted_assets.read(self.options.start, self.options.end)
@@ -176,7 +179,7 @@ def _repair_profile(run: Run) -> None:
 
 @command("extract", *_TABLES, *_RANGE)
 def _extract(run: Run) -> None:
-    """Extract the assets of the pages that arrived in a range."""
+    """Extract the assets of the pages that arrived in a range, in place of any stored ones."""
     assets.run_extraction(run.inputs, run.warehouse, run.options.start, run.options.end)
 
 
@@ -211,20 +214,26 @@ def _merge_verdicts(run: Run) -> None:
 @command("fetch", *_TABLES, "--run-ts", *_RANGE)
 def _fetch(run: Run) -> None:
     """Download what the queued and stale asset URLs serve."""
-    assets.run_content_fetch(run.tallies(), run.assets(), run.warehouse, run.ts, run.settings)
+    content.run_content_fetch(run.tallies(), run.assets(), run.warehouse, run.ts, run.settings)
 
 
-@command("assess-copies", *_TABLES, "--run-ts", *_RANGE)
-def _assess_copies(run: Run) -> None:
-    """Judge the queued images that serve the same bytes as known ones."""
+@command("assess-images", *_TABLES, "--run-ts", *_RANGE)
+def _assess_images(run: Run) -> None:
+    """Judge the queued images by their fetched bytes and pictures."""
     tallies = run.tallies()
-    assets.run_image_content_assessment(run.inputs, tallies, run.warehouse, run.ts, run.settings)
+    content.run_image_content_assessment(run.inputs, tallies, run.warehouse, run.ts, run.settings)
+
+
+@command("reassess-swaps", *_TABLES, "--run-ts", "--scorer", "--models")
+def _reassess_swaps(run: Run) -> None:
+    """Score again the assets whose content was swapped. The scorer also gets their payload."""
+    content.run_swap_reassessment(run.inputs, run.warehouse, run.ts, run.scorer(), run.settings)
 
 
 @command("signals", *_TABLES, "--run-ts")
 def _signals(run: Run) -> None:
     """Store a new snapshot of the suspect domains' signals."""
-    blocking.run_domain_signals(run.assets(), run.warehouse, run.ts, run.settings)
+    blocking.run_domain_signals(run.listings(), run.warehouse, run.ts, run.settings)
 
 
 @command("block-domains", "--warehouse", "--run-ts")
@@ -242,12 +251,10 @@ def _block_sms(run: Run) -> None:
     blocking.run_sms_blocking(run.inputs, run.warehouse, run.ts, run.settings)
 
 
-@command("history", *_TABLES, "--run-ts")
+@command("history", "--warehouse", "--run-ts")
 def _history(run: Run) -> None:
-    """Store the domains' state at the day's midnight, and merge it into their history."""
-    day, snapshots = midnight(run.ts), run.warehouse.state_snapshots
-    snapshots.replace_snapshot(run.inputs.snapshots(day), day)
-    maintenance.merge_domain_history(snapshots.snapshot(day), run.warehouse, day)
+    """Merge what the cycle had decided by the day's midnight into the domains' histories."""
+    maintenance.record_history(run.warehouse, run.ts)
 
 
 @command("retention", "--warehouse", "--run-ts")
@@ -285,11 +292,17 @@ def _stream(run: Run) -> None:
         case "sms":
             query = sms_streams.stream_sms_blocking(feed(SMS), warehouse, **tuned)
         case "lure-visits":
-            sources = (feed(SMS), feed(VIEWS), suspect_domains(run.assets()))
+            sources = (feed(SMS), feed(VIEWS), warehouse.signals.snapshot_as_of)
             query = sms_streams.stream_lure_visits(*sources, warehouse, **tuned)
     query.awaitTermination()
 
 
+@command("close-slots", "--warehouse", "--first", "--last")
+def _close_slots(run: Run) -> None:
+    """Flag the anomaly stream's last slots, once its feed has ended."""
+    traffic_streams.close_slots(run.warehouse, run.options.first, run.options.last, run.settings)
+
+
 @command("query", "query", "--input", "--output", "--as-of")
 def _query(run: Run) -> None:
     """Write the result of a named query as Parquet. Queries use the default settings."""

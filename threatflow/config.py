@@ -59,18 +59,25 @@ class Settings:
 
     Attributes:
         lateness: how far back each traffic run recounts, and so how late a view may arrive.
+        prune_by_view_date: whether the source never files a view under a date before its own. If
+            so, a traffic run skips the older ``view_date`` partitions for its trailing window.
         sms_lookback: how long a message keeps being judged after it was received.
         suspicious_score: the threat score from which a newly assessed asset is suspicious.
         verdict_max_age: the age beyond which a verdict is due for reassessment.
+        fetch_timeout: how long one URL's download may take. One that times out is tried again.
+        refetch_after: how long a URL that was downloaded is left alone.
     """
 
     anomaly: AnomalyRule = AnomalyRule()
     severity: SeverityScale = SeverityScale()
     retention: Retention = Retention()
     lateness: timedelta = timedelta(hours=3)
+    prune_by_view_date: bool = False
     sms_lookback: timedelta = timedelta(hours=1)
     suspicious_score: float = 0.5
     verdict_max_age: timedelta = timedelta(days=30)
+    fetch_timeout: timedelta = timedelta(minutes=2)
+    refetch_after: timedelta = timedelta(days=1)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
@@ -83,7 +90,7 @@ class Settings:
             if name not in {field.name for field in fields(cls)}:
                 raise ValueError(f"unknown setting {name!r}")
             kind = type(getattr(cls, name))
-            changes[name] = float(value) if kind is float else kind(**value)
+            changes[name] = kind(value) if kind in (bool, float) else kind(**value)
         return cls(**changes)
 
 

@@ -14,11 +14,6 @@ def distinct_entries(entries: Column | str) -> Column:
     return F.array_except(F.coalesce(entries, F.array()), F.expr("array(CAST(NULL AS string))"))
 
 
-def sorted_union(left: Column | str, right: Column | str) -> Column:
-    """The distinct non-null entries of two lists of strings, in code-point order."""
-    return F.sort_array(F.array_union(distinct_entries(left), distinct_entries(right)))
-
-
 def null_if_empty(entries: Column) -> Column:
     return F.when(F.size(entries) > 0, entries)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MINUTE = timedelta(minutes=1)
 SLOT = timedelta(minutes=5)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -56,6 +57,17 @@ def every(step: timedelta, first: datetime, last: datetime) -> list[datetime]:
     return [first + index * step for index in range((last - first) // step + 1)]
 
 
+def merged_spans(spans: Iterable[tuple[datetime, datetime]]) -> list[tuple[datetime, datetime]]:
+    """The same half-open ranges as the fewest non-empty ones, in order."""
+    merged: list[tuple[datetime, datetime]] = []
+    for start, end in sorted(span for span in spans if span[0] < span[1]):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
@@ -133,7 +145,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def utc_minute(ts: Column | str) -> Column:
     """The minute of the hour, 0 to 59."""
-    return F.pmod(period_index(ts, timedelta(minutes=1)), 60).cast("int")
+    return F.pmod(period_index(ts, MINUTE), 60).cast("int")
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

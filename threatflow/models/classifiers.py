@@ -1,4 +1,4 @@
-"""Classifiers of scripts, image URLs and domain names: logistic regression on hashed tokens.
+"""Classifiers of scripts, images and domain names: logistic regression on hashed tokens.
 
 Tokens come from column expressions over the whole text, and hashing needs no vocabulary. Training
 and scoring thus run on the executors without Python, and a model's size is fixed.
@@ -19,6 +19,7 @@ from threatflow.functions.arrays import distinct_entries
 from threatflow.functions.domains import url_host
 from threatflow.functions.text import substrings, words
 from threatflow.operators.dimensions import Scorer
+from threatflow.operators.logos import is_brands_own
 from threatflow.session import materialize
 
 
@@ -117,6 +118,25 @@ def _image_tokens() -> Column:
     return F.concat(_url_tokens(F.col("asset_ref")), hosting)
 
 
+def _content_tokens() -> Column:
+    """What an image's bytes and picture show. Either may be missing."""
+
+    def or_none(tokens: Column) -> Column:
+        return F.coalesce(tokens, F.array())
+
+    def ownership(logo: Column) -> Column:
+        return is_brands_own(url_host("url"), logo["official_domain"]).cast("string")
+
+    shading = F.array_join(F.transform("grid", lambda cell: (cell > 0).cast("int")), "")
+    quarters = F.regexp_extract_all(shading, F.lit(".{16}"), 0)
+    return _tagged(
+        content=F.array_compact(F.array("content_id")),
+        bytes=or_none(F.regexp_extract_all(F.hex("payload"), F.lit("(?=(.{8})).."), 1)),
+        motif=or_none(F.transform(quarters, lambda bits, place: F.concat_ws(":", place, bits))),
+        own_logo=or_none(F.transform("copied", ownership)),
+    )
+
+
 def _name_tokens() -> Column:
     name = F.col("domain")
     return _tagged(
@@ -128,6 +148,9 @@ def _name_tokens() -> Column:
 
 SCRIPT_CLASSIFIER = Classifier(_script_tokens, ("asset_ref", "is_inline"), "threat_score")
 IMAGE_CLASSIFIER = Classifier(_image_tokens, ("asset_ref", "domains"), "threat_score")
+IMAGE_CONTENT_CLASSIFIER = Classifier(
+    _content_tokens, ("url", "content_id", "payload", "grid", "copied"), "threat_score", 2**20
+)
 DOMAIN_NAME_CLASSIFIER = Classifier(_name_tokens, ("domain",), "name_risk", penalty=30.0)
 
 

@@ -69,18 +69,43 @@ def domain_blocklist(signals: DataFrame, scale: SeverityScale = DEFAULTS.severit
     return graded.withColumn("severity", severity_name(worse)).select(*schemas.BLOCKLIST)
 
 
+def decided_states(
+    signals: DataFrame, image_blocks: DataFrame, script_blocks: DataFrame
+) -> DataFrame:
+    """Each domain's signals in brief, with the worse of the decisions that were stored on it."""
+    decisions = image_blocks.select("domain", "severity").union(
+        script_blocks.select("domain", "severity")
+    )
+    worse = severity_name(F.max(severity_rank("severity"))).alias("severity")
+    return (
+        signals.withColumnRenamed("max_overall_threat", "max_threat")
+        .select(*schemas.LIVE_DOMAINS)
+        .join(decisions.groupBy("domain").agg(worse), "domain")
+    )
+
+
 def exposed_users(views: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The users who viewed a domain on the blocklist, and the worst severity each one met."""
     blocked = blocklist.select("domain", severity_rank("severity").alias("rank"))
-    visits = views.where("user_id IS NOT NULL").select("domain", "user_id", "view_ts")
+    visits = views.where("user_id IS NOT NULL").selectExpr(
+        "domain", "user_id", "1L AS views", "view_ts AS first_view_ts", "view_ts AS last_view_ts"
+    )
+    count = F.sum("views").alias("views")
+    span = (
+        F.min("first_view_ts").alias("first_view_ts"),
+        F.max("last_view_ts").alias("last_view_ts"),
+    )
+
+    def per_domain_and_user(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("domain", "user_id").agg(count, *span)
+
     return (
-        lookup_join(visits, blocked, ["domain"])
+        lookup_join(visits, blocked, ["domain"], combine=per_domain_and_user)
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("views"),
+            count,
             F.count_distinct("domain").alias("blocked_domains"),
             severity_name(F.max("rank")).alias("worst_severity"),
-            F.min("view_ts").alias("first_view_ts"),
-            F.max("view_ts").alias("last_view_ts"),
+            *span,
         )
     )

@@ -1,6 +1,6 @@
 """Assets by what their URLs serve: copies share an identity, and swapped content loses it.
 
-Payloads are hashed where they are read, so no shuffle carries them.
+Payloads are hashed where they are read, so a shuffle carries only those that a model must see.
 """
 
 from __future__ import annotations
@@ -10,25 +10,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.config import DEFAULTS
 from threatflow.functions.timegrid import instant
 from threatflow.operators.dimensions import ASSET_KEY
 from threatflow.operators.extraction import fingerprint
 from threatflow.operators.skew import skew_join, with_previous
 from threatflow.session import materialize
+from threatflow.sources import schemas
 
 # What a stored flag and an analyst's finding weigh when content is judged by its known copies.
 FLAG_VOTES = 2
 FINDING_VOTES = 6
 
 
+def fetch_log(given: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
+    """An outside log of fetches, and our own downloads, as the ``fetches`` of these operators."""
+    given = given.withColumns({"part": F.lit(0), "content_id": F.lit(None).cast("string")})
+    return given if downloads is None else given.union(downloads.select(*given.columns))
+
+
 def good_fetches(fetches: DataFrame) -> DataFrame:
     """The successful downloads, with ``content_id`` in place of the payload."""
     return fetches.where("http_status = 200 AND payload IS NOT NULL").select(
         "fetch_id",
         "url",
         "fetched_ts",
-        fingerprint("payload").alias("content_id"),
+        F.coalesce("content_id", fingerprint("payload")).alias("content_id"),
         F.expr("length(payload) = 0 AS is_empty"),
     )
 
@@ -65,15 +71,43 @@ def content_asset_ids(sighted: DataFrame, fetches: DataFrame, at: datetime) -> D
     )
 
 
-def content_swaps(fetches: DataFrame, assets: DataFrame) -> DataFrame:
-    """The fetches that found other bytes than the one before, and whether a verdict is older."""
-    swaps = with_previous(
+def with_payloads(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the whole ``payload`` of each row's ``fetch_id``, put together from its parts."""
+    in_order = F.sort_array(F.collect_list(F.struct("part", "payload")))["payload"]
+    payloads = (
+        fetches.join(rows, "fetch_id", "left_semi")
+        .groupBy("fetch_id")
+        .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("payload"))
+    )
+    return rows.join(payloads, "fetch_id")
+
+
+def _swaps(fetches: DataFrame) -> DataFrame:
+    return with_previous(
         good_fetches(fetches), ["url"], order=["fetched_ts", "fetch_id"], values=["content_id"]
     ).where("content_id != previous.content_id")
+
+
+def swapped_assets(fetches: DataFrame, assets: DataFrame, at: datetime) -> DataFrame:
+    """The assets whose URL's content changed after their verdict, with its newest good fetch."""
+    swaps = _swaps(fetches.where(F.col("fetched_ts") <= instant(at)))
+    latest = swaps.groupBy("url").agg(F.max("fetched_ts").alias("swapped_ts"))
+    served = current_content(fetches, at).select("url", "fetch_id", "content_id")
+    return (
+        assets.where("is_inline IS NOT true")
+        .join(latest.join(served, "url").withColumnRenamed("url", "asset_ref"), "asset_ref")
+        .where("assessed_ts IS NULL OR assessed_ts < swapped_ts")
+        .withColumnRenamed("is_suspicious", "was_suspicious")
+        .select(*schemas.SWAP_QUEUE)
+    )
+
+
+def content_swaps(fetches: DataFrame, assets: DataFrame) -> DataFrame:
+    """The fetches that found other bytes than the one before, and whether a verdict is older."""
     assessed = assets.groupBy(fingerprint("asset_ref").alias("url_id")).agg(
         F.min("assessed_ts").alias("assessed_ts")
     )
-    swaps = swaps.withColumn("url_id", fingerprint("url"))
+    swaps = _swaps(fetches).withColumn("url_id", fingerprint("url"))
     return skew_join(swaps, assessed, ["url_id"], "left").selectExpr(
         "fetch_id",
         "url",
@@ -103,20 +137,14 @@ def suspicious_content_copies(fetches: DataFrame, assets: DataFrame) -> DataFram
     )
 
 
-def verdicts_by_content(
-    queue: DataFrame,
-    assets: DataFrame,
-    findings: DataFrame,
-    fetches: DataFrame,
-    run_ts: datetime,
-    suspicious_score: float = DEFAULTS.suspicious_score,
+def votes_of_copies(
+    queue: DataFrame, assets: DataFrame, findings: DataFrame, fetches: DataFrame, run_ts: datetime
 ) -> DataFrame:
     """Judge queued assets by what is known about the other assets that serve the same bytes.
 
     A phishing kit copies one brand logo to each of its sites, under a new URL each time. Every
-    copy that has an analyst's finding or a stored flag casts a vote, and ``threat_score`` is the
-    malicious share of the votes, starting from one benign vote. A queued asset with no such copy,
-    or that was never fetched, gets no verdict and stays in the queue.
+    copy that has an analyst's finding or a stored flag casts a vote, and ``malicious_share`` counts
+    these from one benign vote on. A queued asset with no such copy has no row.
     """
     served = current_content(fetches, run_ts).where("NOT is_empty")
     content = served.select("asset_id", "content_id")
@@ -136,10 +164,8 @@ def verdicts_by_content(
         .agg(
             F.count("*").alias("known_copies"),
             F.count_if("is_against").alias("malicious_copies"),
-            F.expr("sum(if(is_against, votes, 0)) / (sum(votes) + 1) AS threat_score"),
+            F.expr("sum(if(is_against, votes, 0)) / (sum(votes) + 1) AS malicious_share"),
         )
     )
     fetched = queue.select(*ASSET_KEY).join(content, "asset_id")
-    return skew_join(fetched, reputation, ["kind", "content_id"]).withColumns(
-        {"is_suspicious": F.col("threat_score") >= suspicious_score, "assessed_ts": instant(run_ts)}
-    )
+    return skew_join(fetched, reputation, ["kind", "content_id"]).drop("content_id")

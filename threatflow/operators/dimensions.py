@@ -16,24 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS
-from threatflow.functions.arrays import distinct_entries, sorted_union
+from threatflow.functions.arrays import distinct_entries
 from threatflow.functions.timegrid import DAY, instant, seconds, seconds_between
-from threatflow.operators.skew import skew_join
+from threatflow.operators.skew import explode_evenly, skew_join
 from threatflow.sources import schemas
 
 KINDS = ("image", "script")
 ASSET_KEY = ["kind", "asset_id"]
 VERDICT = ["threat_score", "is_suspicious", "assessed_ts"]
-ASSET_COLUMNS = [
-    *ASSET_KEY,
-    "asset_ref",
-    "is_inline",
-    "threat_score",
-    "is_suspicious",
-    "domains",
-    "first_seen_ts",
-    "assessed_ts",
-]
+ASSET_COLUMNS = list(schemas.ASSETS)
 
 Scorer = Callable[[DataFrame], DataFrame]
 """Adds ``threat_score`` to rows with ``kind``, ``asset_ref``, ``is_inline`` and ``domains``."""
@@ -56,26 +47,19 @@ def stack_dimensions(dim_images: DataFrame, dim_scripts: DataFrame) -> DataFrame
     return images.unionByName(scripts, allowMissingColumns=True).select(*ASSET_COLUMNS)
 
 
-def image_dimension(assets: DataFrame) -> DataFrame:
-    """The images among stacked assets, with the columns of their own table."""
-    renamed = assets.withColumnsRenamed({"asset_id": "image_id", "asset_ref": "image_url"})
-    return renamed.where("kind = 'image'").select(*schemas.DIM_IMAGES)
-
-
-def script_dimension(assets: DataFrame) -> DataFrame:
-    """The scripts among stacked assets, with the columns of their own table."""
-    renamed = assets.withColumnsRenamed({"asset_id": "script_id", "asset_ref": "script_ref"})
-    return renamed.where("kind = 'script'").select(*schemas.DIM_SCRIPTS)
-
-
 def tidy_domains(assets: DataFrame) -> DataFrame:
     """Assets whose ``domains`` are distinct, non-null and sorted, as merges keep them."""
     return assets.withColumn("domains", F.sort_array(distinct_entries("domains")))
 
 
 def asset_domains(assets: DataFrame) -> DataFrame:
-    """One row per asset and distinct non-null entry of its ``domains``."""
-    return assets.withColumn("domain", F.explode(distinct_entries("domains"))).drop("domains")
+    """One row per asset and distinct non-null ``domain`` that it lists.
+
+    Rows that are in this form already, as the stored placements are, stay as they are.
+    """
+    if "domains" not in assets.columns:
+        return assets
+    return explode_evenly(assets, "domains", distinct_entries("domains"), "domain")
 
 
 def domain_count() -> Column:
@@ -109,9 +93,13 @@ def assessment_queue(tallies: DataFrame, assets: DataFrame) -> DataFrame:
 
     Known assets are dropped first, so the long domain lists of common ones are never built.
     """
-    unassessed = skew_join(tallies, assets.select(*ASSET_KEY), ASSET_KEY, "left_anti")
+    return queue_rows(skew_join(tallies, assets.select(*ASSET_KEY), ASSET_KEY, "left_anti"))
+
+
+def queue_rows(tallies: DataFrame) -> DataFrame:
+    """One row of a queue for each sighted asset."""
     script_type = F.expr("CASE is_inline WHEN true THEN 'inline' WHEN false THEN 'external' END")
-    queue = dedupe_assets(unassessed).withColumn("script_type", script_type)
+    queue = dedupe_assets(tallies).withColumn("script_type", script_type)
     return queue.select(*schemas.ASSET_QUEUE)
 
 
@@ -134,19 +122,22 @@ def stack_queues(image_queue: DataFrame, script_queue: DataFrame) -> DataFrame:
     return images.unionByName(scripts, allowMissingColumns=True).select(*schemas.ASSET_QUEUE)
 
 
-def column_scorer(score: Callable[[Column], Column]) -> Scorer:
-    """A scorer from a function of the URL or body: a column expression or a pandas UDF."""
-    return lambda queue: queue.withColumn("threat_score", score(F.col("asset_ref")))
+def column_scorer(score: Callable[[Column], Column], column: str = "asset_ref") -> Scorer:
+    """A scorer from an expression or a pandas UDF of one column, by default the URL or body."""
+    return lambda queue: queue.withColumn("threat_score", score(F.col(column)))
 
 
-def keyword_scorer(scores: Mapping[str, float], default: float) -> Scorer:
-    """A scorer that goes by the first of the keywords that the URL or body contains."""
+def keyword_scorer(
+    scores: Mapping[str, float], default: float, column: str = "asset_ref"
+) -> Scorer:
+    """A scorer that goes by the first of the keywords that a column of text or bytes contains."""
 
     def score(ref: Column) -> Column:
-        matches = (F.when(ref.contains(keyword), value) for keyword, value in scores.items())
+        text = ref.cast("string")
+        matches = (F.when(text.contains(keyword), value) for keyword, value in scores.items())
         return F.coalesce(*matches, F.lit(default))
 
-    return column_scorer(score)
+    return column_scorer(score, column)
 
 
 def scorer_per_kind(image: Scorer, script: Scorer) -> Scorer:
@@ -191,9 +182,8 @@ def merge_verdicts(assets: DataFrame, verdicts: DataFrame, sighted: DataFrame) -
     """The asset rows to upsert, given at most one verdict per asset and :func:`dedupe_assets` rows.
 
     A verdict replaces the stored one only if it is newer. A new asset needs both a verdict and a
-    sighting. A stored asset gains the domains it was sighted on without being scored again, so a
-    known threat blocks the new sites it turns up on. Unchanged assets are left out, which makes a
-    repeated merge empty.
+    sighting. Unchanged assets are left out, which makes a repeated merge empty. Domains are no part
+    of these rows: they are stored as :func:`asset_placements`.
     """
     news = _packed(verdicts, "verdict").join(_packed(sighted, "seen"), ASSET_KEY, "full")
     rows = news.join(_packed(assets, "stored"), ASSET_KEY, "left").where(
@@ -204,13 +194,13 @@ def merge_verdicts(assets: DataFrame, verdicts: DataFrame, sighted: DataFrame) -
         {
             "asset_ref": F.coalesce("stored.asset_ref", "seen.asset_ref"),
             "is_inline": F.expr("if(stored IS NULL, seen.is_inline, stored.is_inline)"),
-            "domains": sorted_union("stored.domains", "seen.domains"),
             "first_seen_ts": F.least("stored.first_seen_ts", "seen.first_seen_ts"),
             **{name: F.expr(f"if({is_newer}, verdict.{name}, stored.{name})") for name in VERDICT},
         }
     )
-    differences = (f"{name} IS DISTINCT FROM stored.{name}" for name in ASSET_COLUMNS[2:])
-    return merged.where(" OR ".join(differences)).select(*ASSET_COLUMNS)
+    values = ["asset_ref", "is_inline", "first_seen_ts", *VERDICT]
+    differences = (f"{name} IS DISTINCT FROM stored.{name}" for name in values)
+    return merged.where(" OR ".join(differences)).select(*ASSET_KEY, *values)
 
 
 def _packed(rows: DataFrame, name: str) -> DataFrame:

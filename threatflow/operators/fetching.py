@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from itertools import batched
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,60 +22,83 @@ from threatflow.sources import schemas, web
 
 cloudpickle.register_pickle_by_value(web)
 
-# A task holds no more payloads than this at a time.
-_PAYLOADS_PER_BATCH = 32
+Downloader = Callable[[str, float], Iterable[web.Download]]
+"""Gives the parts of a URL's download, within so many seconds."""
+
+# A task holds no more parts than this at a time, besides those that it is receiving.
+_PARTS_PER_BATCH = 32
 
 
 def due_urls(
     queue: DataFrame,
     assets: DataFrame,
+    recent_downloads: DataFrame,
     run_ts: datetime,
     max_age: timedelta = DEFAULTS.verdict_max_age,
 ) -> DataFrame:
-    """Each web URL that is ``queued`` for a first verdict, or else has a ``stale`` one, once."""
+    """Each web URL that is ``queued`` for a first verdict, or else has a ``stale`` one, once.
+
+    One of the ``recent_downloads`` is due again only if it timed out or failed.
+    """
     queued = queue.where("script_type IS DISTINCT FROM 'inline'")
     stale = assets.where(is_stale(run_ts, max_age)).where("is_inline IS NOT true")
+    settled = recent_downloads.where("outcome NOT IN ('partial', 'timeout', 'failed')")
     return (
         queued.selectExpr("asset_ref AS url", "true AS is_queued")
         .union(stale.selectExpr("asset_ref", "false"))
         .where(url_host("url") != "")
         .groupBy("url")
         .agg(F.expr("if(bool_or(is_queued), 'queued', 'stale') AS reason"))
+        .join(settled, "url", "left_anti")
     )
 
 
 def fetch_urls(
     due: DataFrame,
     run_ts: datetime,
-    download: Callable[[str], web.Download] = web.download,
+    timeout: timedelta = DEFAULTS.fetch_timeout,
+    download: Downloader = web.download,
     connections_per_host: int = 16,
+    hosts_per_task: int = 16,
 ) -> DataFrame:
-    """One row per due URL, with what its download returned. A failure is a row, not an error.
+    """One row per ``part`` of each due URL's download. A failure is a row, not an error.
 
-    A host's URLs are dealt out to ``connections_per_host`` lanes, and a task makes one request at a
-    time. So a large host is fetched in parallel, but never by the whole cluster at once.
+    A host's URLs are dealt out to ``connections_per_host`` lanes. A task talks to several hosts at
+    once, but makes one request at a time to each. So a large host is fetched in parallel, and
+    never by the whole cluster at once.
     """
     schema = pa.schema(
         {
             "url": pa.string(),
             "reason": pa.string(),
+            "part": pa.int32(),
             "outcome": pa.string(),
             "http_status": pa.int32(),
             "payload": pa.binary(),
+            "content_id": pa.string(),
         }
     )
 
+    def visit(wanted: list[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+        for row in wanted:
+            for number, part in enumerate(download(row["url"], timeout.total_seconds())):
+                yield row | part._asdict() | {"part": number}
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for wanted in batched(batch.to_pylist(), _PAYLOADS_PER_BATCH):
-                answers = [row | download(row["url"])._asdict() for row in wanted]
-                yield pa.RecordBatch.from_pylist(answers, schema)
+            by_host = defaultdict(list)
+            for row in batch.to_pylist():
+                by_host[row["host"]].append(row)
+            parts = web.overlapped(map(visit, by_host.values()), hosts_per_task)
+            for some in batched(parts, _PARTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, schema)
 
     # Downloads take time out of proportion to their rows, so Spark must not merge small partitions.
     tasks = task_count(due.sparkSession)
     lane = F.pmod(F.xxhash64("url"), connections_per_host)
     return (
-        due.repartition(tasks, url_host("url"), lane)
+        due.withColumn("host", url_host("url"))
+        .repartition(tasks, "host", lane)
         .mapInArrow(fetch, schemas.ddl({name: schemas.DOWNLOADS[name] for name in schema.names}))
         .withColumn("fetched_ts", instant(run_ts))
         .withColumn("fetch_id", F.xxhash64("url", "fetched_ts"))

@@ -136,13 +136,19 @@ def output_quality(table: DataFrame, expectations: Expectations) -> DataFrame:
     ).selectExpr("table_name", "check_name", "row_count", "violations", "violations = 0 AS passed")
 
 
-def enforce(rows: DataFrame, expectations: Expectations) -> DataFrame:
+def enforce(rows: DataFrame, expectations: Expectations, is_scan: bool = False) -> DataFrame:
     """The same rows, except that computing them fails at the first violation.
 
-    A write of the result is thus checked in the same pass and never commits a bad row.
+    A write of the result is thus checked in the same pass and never commits a bad row. If the rows
+    are just a scan of a stored table, their keys alone are checked at once instead, which spares
+    the other columns a shuffle.
     """
-    is_repeated = F.count("*").over(Window.partitionBy(*expectations.keys)) > 1
-    checks = {"duplicate_key": is_repeated, **expectations.violations()}
+    checks = expectations.violations()
+    if is_scan:
+        only_keys = Expectations(expectations.table_name, expectations.keys, not_null=())
+        enforce(rows.select(*expectations.keys), only_keys).count()
+    else:
+        checks["duplicate_key"] = F.count("*").over(Window.partitionBy(*expectations.keys)) > 1
     broken = F.coalesce(*(F.when(condition, name) for name, condition in checks.items()))
     message = F.format_string(
         f"{expectations.table_name} fails the check %s at %s",

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatflow.functions.arrays import computed_once, distinct_entries, rows_of
+from threatflow.functions.arrays import distinct_entries, rows_of
 from threatflow.functions.timegrid import (
     EPOCH,
     SLOTS_PER_HOUR,
@@ -29,11 +29,8 @@ from threatflow.functions.timegrid import (
     time_span,
 )
 from threatflow.operators.dimensions import ASSET_KEY, domain_count, newest_verdicts
-from threatflow.operators.skew import skew_join, with_previous
+from threatflow.operators.skew import in_slices, skew_join, with_previous
 from threatflow.operators.sms import sms_domains
-from threatflow.sources import schemas
-
-_DOMAINS_PER_SLICE = 1_000
 
 
 def domain_state() -> list[Column]:
@@ -45,19 +42,14 @@ def domain_state() -> list[Column]:
     ]
 
 
-def on_their_domains(rows: DataFrame, assets: DataFrame) -> DataFrame:
-    """Rows about assets, once for each domain that the asset's dimension row lists.
+def on_their_domains(rows: DataFrame, assets: DataFrame, *carried: str) -> DataFrame:
+    """Rows about assets, once for each domain of the asset's dimension row, with its ``carried``.
 
     Long lists are cut into slices and dealt out first, so that no single task multiplies all the
     rows of a common library by all of its domains.
     """
-    starts = F.sequence(F.lit(1), F.size("domains"), F.lit(_DOMAINS_PER_SLICE))
-    slices = (
-        assets.select(*ASSET_KEY, computed_once(domains=distinct_entries("domains")))
-        .where("size(domains) > 0")
-        .withColumn("slice_start", F.explode(starts))
-        .withColumn("domains", F.slice("domains", F.col("slice_start"), _DOMAINS_PER_SLICE))
-    )
+    listed = assets.select(*ASSET_KEY, *carried, "domains")
+    slices = in_slices(listed, "domains", distinct_entries("domains"))
     sliced = skew_join(slices, rows, ASSET_KEY).repartition("asset_id", "slice_start")
     return sliced.withColumn("domain", F.explode("domains")).drop("domains", "slice_start")
 
@@ -71,6 +63,12 @@ def signal_snapshots(
     verdicts: DataFrame, assets: DataFrame, times: Sequence[datetime]
 ) -> DataFrame:
     """The suspect domains at each of ``times``, from the verdicts that were known by then."""
+    listings = past_listings(verdicts, assets, times)
+    return listings.groupBy("snapshot_ts", "domain").agg(*domain_state())
+
+
+def past_listings(verdicts: DataFrame, assets: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """One row per ``snapshot_ts`` among ``times``, asset suspicious then, and domain of it."""
     times = sorted(set(map(as_utc, times)))
     known = verdicts.where(F.col("assessed_ts") <= instant(max(times, default=EPOCH)))
     in_force = newest_verdicts(known, _times_before(F.col("assessed_ts"), times).alias("since"))
@@ -78,12 +76,9 @@ def signal_snapshots(
     until = F.lead("since", default=len(times)).over(by_time)
     spans = in_force.withColumn("until", until).where("is_suspicious AND since < until")
     return (
-        on_their_domains(spans, assets)
+        on_their_domains(spans, assets, "asset_ref", "is_inline")
         .withColumn("position", F.expr("explode(sequence(since, until - 1))"))
-        .groupBy("position", "domain")
-        .agg(*domain_state())
         .withColumn("snapshot_ts", F.get(instants(times), "position"))
-        .select(*schemas.STATE_SNAPSHOTS)
     )
 
 

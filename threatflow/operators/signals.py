@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.functions.arrays import computed_once
+from threatflow.functions.arrays import computed_once, null_if_empty
 from threatflow.functions.timegrid import instant
 from threatflow.operators.dimensions import ASSET_KEY, asset_domains, domain_count
-from threatflow.operators.skew import rank_within
+from threatflow.operators.skew import explode_evenly, rank_within
 from threatflow.sources import schemas
 
 
@@ -22,53 +22,66 @@ def suspect_domains(assets: DataFrame) -> DataFrame:
 
 def image_signals(assets: DataFrame) -> DataFrame:
     """Per domain, the number, top score, ids and URLs of its suspicious images."""
-    return _evidence(assets, "image").selectExpr(
-        "domain",
-        "listings AS suspicious_image_count",
-        "max_threat AS max_image_threat",
-        "evidence.asset_id AS image_ids",
-        "evidence.asset_ref AS image_urls",
-    )
+    images = _suspicious_listings(assets.where("kind = 'image'"))
+    return _evidence(images).select("domain", *schemas.IMAGE_EVIDENCE)
 
 
 def script_signals(assets: DataFrame) -> DataFrame:
     """Per domain, the same for its suspicious scripts, and whether one of them is inline."""
-    return _evidence(assets, "script").selectExpr(
-        "domain",
-        "listings AS suspicious_script_count",
-        "max_threat AS max_script_threat",
-        "has_inline_suspect",
-        "evidence.asset_id AS script_ids",
-        "evidence.asset_ref AS script_refs",
-    )
+    scripts = _suspicious_listings(assets.where("kind = 'script'"))
+    return _evidence(scripts).select("domain", *schemas.SCRIPT_EVIDENCE)
+
 
+def _suspicious_listings(assets: DataFrame) -> DataFrame:
+    """One row per suspicious asset and ``domain``. One that a list repeats counts again."""
+    suspicious = assets.where("is_suspicious")
+    if "domains" not in assets.columns:
+        return suspicious
+    return explode_evenly(suspicious, "domains", F.array_compact("domains"), "domain")
 
-def _evidence(assets: DataFrame, kind: str) -> DataFrame:
+
+def _evidence(listings: DataFrame, *by: str) -> DataFrame:
     """Ids and refs are sorted as pairs to stay aligned. Spark skips them if nobody reads them."""
-    return (
-        assets.where(F.col("is_suspicious") & (F.col("kind") == kind))
-        .withColumn("domain", F.explode("domains"))
-        .where("domain IS NOT NULL")
-        .groupBy("domain")
-        .agg(
-            F.count("*").alias("listings"),
-            F.max("threat_score").alias("max_threat"),
-            F.expr("bool_or(is_inline <=> true) AS has_inline_suspect"),
-            F.sort_array(F.collect_list(F.struct("asset_id", "asset_ref"))).alias("evidence"),
-        )
+
+    def of_kind(kind: str, refs: str) -> list[Column]:
+        is_own = F.col("kind") == kind
+        pairs = F.collect_list(F.when(is_own, F.struct("asset_id", "asset_ref")))
+        ordered = null_if_empty(F.sort_array(pairs))
+        return [
+            F.count_if(is_own).alias(f"suspicious_{kind}_count"),
+            F.max(F.when(is_own, F.col("threat_score"))).alias(f"max_{kind}_threat"),
+            ordered["asset_id"].alias(f"{kind}_ids"),
+            ordered["asset_ref"].alias(refs),
+        ]
+
+    return listings.groupBy("domain", *by).agg(
+        *of_kind("image", "image_urls"),
+        *of_kind("script", "script_refs"),
+        F.expr("bool_or(is_inline <=> true) AS has_inline_suspect"),
     )
 
 
 def domain_signals(assets: DataFrame, anomalies: DataFrame, snapshot_ts: datetime) -> DataFrame:
-    """One wide row per suspect domain. ``anomalies`` are the rows of a single traffic run."""
+    """One wide row per suspect domain. ``anomalies`` are the rows of a single traffic run.
+
+    The assets have either lists of ``domains``, or one row for each ``domain``.
+    """
     spiking = anomalies.where("is_anomaly").selectExpr("domain", "true AS traffic_anomaly")
-    united = (
-        image_signals(assets)
-        .join(script_signals(assets), "domain", "full")
+    return _with_totals(
+        _evidence(_suspicious_listings(assets))
         .join(spiking, "domain", "left")
-        .fillna(0, ["suspicious_image_count", "suspicious_script_count"])
-        .fillna(False, ["has_inline_suspect", "traffic_anomaly"])
+        .fillna(False, "traffic_anomaly")
+        .withColumn("snapshot_ts", instant(snapshot_ts))
     )
+
+
+def past_signals(listings: DataFrame) -> DataFrame:
+    """The signals at each ``snapshot_ts`` of replayed suspicious listings, without any traffic."""
+    evidence = _evidence(listings, "snapshot_ts")
+    return _with_totals(evidence.withColumn("traffic_anomaly", F.lit(False)))
+
+
+def _with_totals(united: DataFrame) -> DataFrame:
     has_image = F.col("suspicious_image_count") > 0
     has_script = F.col("suspicious_script_count") > 0
     image_threat = F.coalesce("max_image_threat", F.lit(0.0))
@@ -76,7 +89,6 @@ def domain_signals(assets: DataFrame, anomalies: DataFrame, snapshot_ts: datetim
     signals = (has_image, has_script, F.col("traffic_anomaly"))
     return united.withColumns(
         {
-            "snapshot_ts": instant(snapshot_ts),
             "signal_count": sum(signal.cast("int") for signal in signals),
             "combined_threat": image_threat + script_threat,
             "has_both_image_and_script": has_image & has_script,

@@ -6,15 +6,17 @@ link is in most messages of a campaign.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatflow.functions.arrays import computed_once
 from threatflow.session import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+_ENTRIES_PER_SLICE = 1_000
 
 
 def lookup_join(
@@ -23,17 +25,35 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    combine: Callable[[DataFrame], DataFrame] = lambda events: events,
 ) -> DataFrame:
     """Join events to a table that is usually much smaller, with an inner or any left join.
 
     The lookup is computed at once and measured. If it fits ``broadcast_bytes``, the events are not
-    shuffled at all. Otherwise this is a :func:`skew_join`.
+    shuffled at all. Otherwise ``combine`` may shrink them first, for a :func:`skew_join`.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if lookup.agg(_total_bytes()).first()[0] <= broadcast_bytes:
         return events.join(F.broadcast(lookup), list(on), how)
-    return skew_join(events, lookup, on, how)
+    return skew_join(combine(events), lookup, on, how)
+
+
+def only_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of a batch's non-null ``keys``.
+
+    The range of the first key column reaches the scan, and skips files. The keys are measured as in
+    :func:`lookup_join`, so a small batch never makes the table shuffle.
+    """
+    keys, first = materialize(keys.distinct()), keys.columns[0]
+    size, lowest, highest = keys.agg(_total_bytes(), F.min(first), F.max(first)).first()
+    nearby = stored.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
+    if size <= BROADCAST_BYTES:
+        return nearby.join(F.broadcast(keys), keys.columns, "left_semi").select(*stored.columns)
+    return skew_join(nearby, keys, keys.columns, "left_semi").select(*stored.columns)
+
+
+def _total_bytes() -> Column:
+    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
 
 
 def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,14 +74,22 @@ def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "in
     )
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Give costly per-row work all cores, where a scan has too few splits to occupy them.
+def in_slices(rows: DataFrame, column: str, entries: Column) -> DataFrame:
+    """Repeat each row with ``column`` set to each short slice of ``entries``. Empty lists go."""
+    others = [name for name in rows.columns if name != column]
+    starts = F.sequence(F.lit(1), F.size(column), F.lit(_ENTRIES_PER_SLICE))
+    return (
+        rows.select(*others, computed_once(**{column: entries}))
+        .where(F.size(column) > 0)
+        .withColumn("slice_start", F.explode(starts))
+        .withColumn(column, F.slice(column, F.col("slice_start"), _ENTRIES_PER_SLICE))
+    )
 
-    Spark cuts files finely enough for every core unless they are small, so a large input is never
-    shuffled for this.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+def explode_evenly(rows: DataFrame, column: str, entries: Column, name: str) -> DataFrame:
+    """Replace ``column`` by ``name``, one of its ``entries`` per row, long lists in many tasks."""
+    slices = in_slices(rows, column, entries).drop("slice_start").hint("rebalance")
+    return slices.withColumn(name, F.explode(column)).drop(column)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

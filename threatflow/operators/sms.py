@@ -116,10 +116,15 @@ def domain_coverage(sms: DataFrame, assets: DataFrame) -> DataFrame:
     return promoted.join(known, "domain", "left").fillna("unknown", "coverage")
 
 
+def addressed_mentions(sms: DataFrame) -> DataFrame:
+    """The mentions of domains in messages with a known recipient and time."""
+    addressed = sms.where("user_id IS NOT NULL AND received_ts IS NOT NULL")
+    return sms_domains(addressed).select(*schemas.MENTIONS)
+
+
 def lures(sms: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The mentions of suspect domains in messages with a known recipient and time."""
-    mentions = sms_domains(sms.where("user_id IS NOT NULL AND received_ts IS NOT NULL"))
-    return lookup_join(mentions.drop("token_no"), suspects.select("domain"), ["domain"])
+    """Those of the :func:`addressed_mentions` that name a suspect domain."""
+    return lookup_join(addressed_mentions(sms), suspects.select("domain"), ["domain"])
 
 
 def suspect_visits(views: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -135,6 +140,19 @@ def lure_period(ts: str) -> Column:
     return period_index(ts, LURE_WINDOW)
 
 
+def followed_mentions(mentions: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each mention with each view of its domain by its recipient within the lure window."""
+    sent_in = lure_period("received_ts")
+    mentions = mentions.withColumn("period", F.explode(F.array(sent_in, sent_in + 1)))
+    visits = visits.withColumn("period", lure_period("view_ts"))
+    return (
+        skew_join(visits, mentions, ["domain", "user_id", "period"])
+        .where("view_ts >= received_ts")
+        .where(F.col("view_ts") < shifted("received_ts", LURE_WINDOW))
+        .select(*schemas.LURE_VISITS)
+    )
+
+
 def lure_funnel(sms: DataFrame, views: DataFrame, suspects: DataFrame) -> DataFrame:
     """Per suspect domain, how many of its messages and recipients led to a visit within the hour.
 

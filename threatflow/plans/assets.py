@@ -9,25 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import SLOT, instant, require_slot, slots_between
-from threatflow.operators import content, dimensions, extraction, fetching, lookalikes
-from threatflow.operators.dimensions import Scorer
-from threatflow.operators.skew import spread
+from threatflow.functions.timegrid import instant, require_slot
+from threatflow.operators import dimensions, extraction, lookalikes
+from threatflow.operators.dimensions import ASSET_KEY, Scorer
+from threatflow.operators.skew import only_keys, skew_join
 from threatflow.operators.views import clean_views
 from threatflow.session import materialize, run_together
-from threatflow.sources import web
-from threatflow.sources.inputs import (
-    BRANDS,
-    DIM_IMAGES,
-    DIM_SCRIPTS,
-    FETCHES,
-    LABELS,
-    VERDICTS,
-    VIEWS,
-    Inputs,
-)
-from threatflow.sources.tables import KeyedTable
+from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS, VIEWS, Inputs
+from threatflow.sources.keyed import AssetTable, KeyedTable
 from threatflow.sources.warehouse import Warehouse
+from threatflow.streaming.runtime import process_new_files
 
 
 def given_assets(inputs: Inputs) -> DataFrame:
@@ -37,45 +28,93 @@ def given_assets(inputs: Inputs) -> DataFrame:
 
 def stored_assets(warehouse: Warehouse) -> DataFrame:
     """Both dimensions as the jobs have left them."""
-    return dimensions.stack_dimensions(warehouse.dim_images.read(), warehouse.dim_scripts.read())
+    return warehouse.assets.read()
+
+
+def stored_listings(warehouse: Warehouse) -> DataFrame:
+    """The same with one row per asset and ``domain``, for which no list is ever built."""
+    return skew_join(warehouse.assets.placements.read(), warehouse.assets.rows.read(), ASSET_KEY)
 
 
 def open_dimensions(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The :func:`stored_assets`, which a new warehouse first copies from the input folder."""
+    if warehouse.assets.rows.is_new() or warehouse.assets.placements.is_new():
+        given = (inputs.require(table, may_be_empty=True) for table in (DIM_IMAGES, DIM_SCRIPTS))
+        load_dimensions(dimensions.stack_dimensions(*given), warehouse)
+    return stored_assets(warehouse)
+
 
-    def copy_once(name: str, table: KeyedTable) -> None:
+def load_dimensions(assets: DataFrame, warehouse: Warehouse) -> None:
+    """Start a new warehouse's dimensions with these assets. Stored ones are never replaced."""
+
+    def load(table: KeyedTable, rows: DataFrame) -> None:
         if table.is_new():
-            table.upsert(dimensions.tidy_domains(inputs.require(name, may_be_empty=True)))
+            table.upsert(rows)
 
     run_together(
         warehouse.spark,
-        lambda: copy_once(DIM_IMAGES, warehouse.dim_images),
-        lambda: copy_once(DIM_SCRIPTS, warehouse.dim_scripts),
+        lambda: load(warehouse.assets.rows, assets),
+        lambda: load(warehouse.assets.placements, dimensions.asset_domains(assets)),
     )
-    return stored_assets(warehouse)
 
 
-def update_dimensions(warehouse: Warehouse, verdicts: DataFrame, sighted: DataFrame) -> None:
-    """Merge verdicts and deduplicated sightings into both stored dimensions."""
-    changed = materialize(dimensions.merge_verdicts(stored_assets(warehouse), verdicts, sighted))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.dim_images.upsert(dimensions.image_dimension(changed)),
-        lambda: warehouse.dim_scripts.upsert(dimensions.script_dimension(changed)),
-    )
+def add_placements(table: AssetTable, tallies: DataFrame) -> None:
+    """Store the pairs of asset and domain that are new. ``tallies`` are read twice.
+
+    An asset thus gains domains without being scored again, so a known threat blocks the new sites
+    that it turns up on.
+    """
+    sighted = dimensions.asset_placements(tallies).select(*table.placements.keys)
+    stored = only_keys(table.placements.read(), sighted)
+    table.placements.upsert(sighted.join(stored, sighted.columns, "left_anti"))
+
+
+def store_verdicts(
+    warehouse: Warehouse, verdicts: DataFrame, tallies: DataFrame | None = None
+) -> None:
+    """Merge verdicts, and the sightings that a new asset needs too, into the stored dimensions."""
+    table = warehouse.assets.rows
+    verdicts = materialize(verdicts)
+    sighted = table.read().where("false")
+    if tallies is not None:
+        tallies = materialize(tallies)
+        add_placements(warehouse.assets, tallies)
+        sighted = dimensions.dedupe_assets(tallies)
+    keys = verdicts.select(*table.keys).union(sighted.select(*table.keys))
+    table.upsert(dimensions.merge_verdicts(only_keys(table.read(), keys), verdicts, sighted))
 
 
 def run_extraction(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
-    """Extract the assets of the pages that arrived in ``[start, end)``, replacing that range.
+    """Extract the assets of the pages that arrived in ``[start, end)``, replacing that range."""
+    table = warehouse.extracted_assets
+    raw_views = inputs.require(VIEWS, may_be_empty=table.is_new())
+    table.replace_window(extraction.asset_sightings(clean_views(raw_views)), start, end)
+
+
+def extract_new_pages(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    then: Callable[[DataFrame], None],
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Store the sightings in the files not searched before, and pass their tallies to ``then``.
 
-    Going by arrival rather than by view time, consecutive ranges search every page exactly once,
-    however late it comes and even if it has no view time.
+    Going by files rather than by times, every page is searched once, whenever it lands. A file
+    counts as searched only when ``then`` has returned, so after a stop both steps are done again.
     """
     table = warehouse.extracted_assets
-    raw_views = spread(inputs.require(VIEWS, may_be_empty=table.is_new()), "view_date")
-    table.replace_window(extraction.asset_sightings(clean_views(raw_views)), start, end)
+    cutoff = settings.retention.sighting_cutoff(run_ts)
+
+    def store(pages: DataFrame, delivery: int) -> None:
+        table.replace_delivery(extraction.asset_sightings(clean_views(pages)), delivery, cutoff)
+        then(extraction.tally_sightings(table.read_delivery(delivery)))
+
+    pages = inputs.stream(VIEWS).select("domain", "view_ts", "ingest_ts", "html")
+    process_new_files("extraction", pages, store, warehouse)
+    table.expire(cutoff)
 
 
 def run_image_staging(tallies: DataFrame, assets: DataFrame, warehouse: Warehouse) -> None:
@@ -94,35 +133,44 @@ def run_assessment(
     run_ts: datetime,
     scorer: Scorer,
     settings: Settings = DEFAULTS,
+) -> None:
+    """Check the raw views, and :func:`assess_new_pages`."""
+    inputs.require(VIEWS, may_be_empty=True)
+    assess_new_pages(inputs, warehouse, run_ts, scorer, settings)
+
+
+def assess_new_pages(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    scorer: Scorer,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Extract new pages, score each unassessed asset once, and update the stored dimensions.
 
-    The first run takes all pages there are. Later runs take those that arrived since the last
-    finished run. The queues are emptied once their verdicts are safely stored.
+    Only the dimension rows of the sighted assets take part. The queues are emptied once their
+    verdicts are safely stored.
     """
     run_ts = require_slot(run_ts)
-    spark = warehouse.spark
-    start = warehouse.asset_runs.latest_before(run_ts)
-    end = None if start is None else run_ts
-    run_extraction(inputs, warehouse, start, end)
-    tallies = materialize(extraction.tally_sightings(warehouse.extracted_assets.read(start, end)))
-
-    assets = open_dimensions(inputs, warehouse)
-    run_together(
-        spark,
-        lambda: run_image_staging(tallies, assets, warehouse),
-        lambda: run_script_staging(tallies, assets, warehouse),
-    )
-    queue = dimensions.stack_queues(warehouse.image_queue.read(), warehouse.script_queue.read())
-    verdicts = dimensions.assess_assets(queue, scorer, run_ts, settings.suspicious_score)
-    update_dimensions(warehouse, verdicts, dimensions.dedupe_assets(tallies))
+    spark, table = warehouse.spark, warehouse.assets.rows
+
+    def assess(tallies: DataFrame) -> None:
+        tallies = materialize(tallies)
+        known = materialize(only_keys(table.read(), tallies.select(*table.keys)))
+        run_together(
+            spark,
+            lambda: run_image_staging(tallies, known, warehouse),
+            lambda: run_script_staging(tallies, known, warehouse),
+            lambda: add_placements(warehouse.assets, tallies),
+        )
+        queue = dimensions.stack_queues(warehouse.image_queue.read(), warehouse.script_queue.read())
+        verdicts = dimensions.assess_assets(queue, scorer, run_ts, settings.suspicious_score)
+        table.upsert(dimensions.merge_verdicts(known, verdicts, dimensions.dedupe_assets(tallies)))
+        warehouse.image_queue.clear()
+        warehouse.script_queue.clear()
 
-    finished = slots_between(spark, run_ts, run_ts)
-    run_together(spark, warehouse.image_queue.clear, warehouse.script_queue.clear)
-    warehouse.asset_runs.replace_window(finished, run_ts, run_ts + SLOT)
-    cutoff = settings.retention.sighting_cutoff(run_ts)
-    warehouse.extracted_assets.expire(cutoff)
-    warehouse.asset_runs.expire(cutoff)
+    open_dimensions(inputs, warehouse)
+    extract_new_pages(inputs, warehouse, run_ts, assess, settings)
 
 
 def run_verdict_merge(
@@ -132,33 +180,7 @@ def run_verdict_merge(
     feed = inputs.require(VERDICTS, may_be_empty=True)
     verdicts = dimensions.newest_verdicts(feed.where(F.col("assessed_ts") <= instant(run_ts)))
     open_dimensions(inputs, warehouse)
-    update_dimensions(warehouse, verdicts, dimensions.dedupe_assets(tallies))
-
-
-def run_image_content_assessment(
-    inputs: Inputs,
-    tallies: DataFrame,
-    warehouse: Warehouse,
-    run_ts: datetime,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Store a verdict on each queued image whose content is known, and return the evidence."""
-    assets = open_dimensions(inputs, warehouse)
-    queue = materialize(dimensions.assessment_queue(tallies, assets).where("kind = 'image'"))
-    labels = inputs.read(LABELS).where(F.col("labeled_ts") <= instant(run_ts))
-    verdicts = materialize(
-        content.verdicts_by_content(
-            queue,
-            assets,
-            dimensions.analyst_findings(labels),
-            inputs.read(FETCHES).unionByName(warehouse.downloads.read(), allowMissingColumns=True),
-            run_ts,
-            settings.suspicious_score,
-        )
-    )
-    assessed = dimensions.merge_verdicts(assets, verdicts, dimensions.with_inline_flag(queue))
-    warehouse.dim_images.upsert(dimensions.image_dimension(assessed))
-    return verdicts
+    store_verdicts(warehouse, verdicts, tallies)
 
 
 def run_reassessment_queue(
@@ -180,23 +202,7 @@ def run_reassessment(
     is_stale = dimensions.is_stale(require_slot(run_ts), settings.verdict_max_age)
     stale = open_dimensions(inputs, warehouse).where(is_stale)
     verdicts = dimensions.assess_assets(stale, scorer, run_ts, settings.suspicious_score)
-    update_dimensions(warehouse, verdicts, sighted=stale.where("false"))
-
-
-def run_content_fetch(
-    tallies: DataFrame,
-    assets: DataFrame,
-    warehouse: Warehouse,
-    run_ts: datetime,
-    settings: Settings = DEFAULTS,
-    download: Callable[[str], web.Download] = web.download,
-) -> None:
-    """Download and store what the queued and stale URLs serve, replacing only this run's rows."""
-    run_ts = require_slot(run_ts)
-    queue = dimensions.assessment_queue(tallies, assets)
-    due = fetching.due_urls(queue, assets, run_ts, settings.verdict_max_age)
-    fetched = fetching.fetch_urls(due, run_ts, download)
-    warehouse.downloads.replace_window(fetched, run_ts, run_ts + SLOT)
+    store_verdicts(warehouse, verdicts)
 
 
 def run_queue_ranking(

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import require_slot
+from threatflow.functions.timegrid import midnight, require_slot, slots_between
 from threatflow.operators import blocking, quality
 from threatflow.operators.signals import domain_signals
 from threatflow.operators.sms import sms_blocking
@@ -24,9 +24,15 @@ from threatflow.sources.warehouse import Warehouse
 def run_domain_signals(
     assets: DataFrame, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
-    """Store the signals of every suspect domain, using the latest finished traffic run."""
+    """Store the signals of every suspect domain, using the latest finished traffic run.
+
+    The run is then logged, which wakes the streams that follow the signals.
+    """
     signals = domain_signals(assets, latest_traffic_run(warehouse, run_ts), run_ts)
-    _publish(signals, warehouse.signals, quality.SIGNAL_EXPECTATIONS, run_ts, settings)
+    checked = quality.enforce(signals, quality.SIGNAL_EXPECTATIONS)
+    _publish(checked, warehouse.signals, run_ts, settings)
+    warehouse.signal_runs.append(slots_between(warehouse.spark, run_ts, run_ts))
+    warehouse.signal_runs.expire(midnight(settings.retention.snapshot_cutoff(run_ts)))
 
 
 def run_block_by_image(
@@ -35,7 +41,8 @@ def run_block_by_image(
     """Store the graded blocks of the domains that host a suspicious image."""
     blocks = blocking.block_by_image(current_signals(warehouse, run_ts), run_ts, settings.severity)
     checks = quality.domain_block_expectations("agg_domain_blocking_by_image")
-    _publish(blocks, warehouse.image_blocks, checks, run_ts, settings)
+    checked = quality.enforce(blocks, checks, is_scan=True)
+    _publish(checked, warehouse.image_blocks, run_ts, settings)
 
 
 def run_block_by_script(
@@ -44,7 +51,8 @@ def run_block_by_script(
     """Store the graded blocks of the domains that host a suspicious script."""
     blocks = blocking.block_by_script(current_signals(warehouse, run_ts), run_ts, settings.severity)
     checks = quality.domain_block_expectations("agg_domain_blocking_by_script")
-    _publish(blocks, warehouse.script_blocks, checks, run_ts, settings)
+    checked = quality.enforce(blocks, checks, is_scan=True)
+    _publish(checked, warehouse.script_blocks, run_ts, settings)
 
 
 def run_sms_blocking(
@@ -53,7 +61,8 @@ def run_sms_blocking(
     """Store a decision on each recent message that names a domain."""
     sms = inputs.require(SMS, may_be_empty=True)
     decisions = sms_blocking(sms, current_signals(warehouse, run_ts), run_ts, settings)
-    _publish(decisions, warehouse.sms_blocks, quality.SMS_BLOCK_EXPECTATIONS, run_ts, settings)
+    checked = quality.enforce(decisions, quality.SMS_BLOCK_EXPECTATIONS)
+    _publish(checked, warehouse.sms_blocks, run_ts, settings)
 
 
 def publish_blocklist(
@@ -71,12 +80,6 @@ def current_signals(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     return warehouse.signals.snapshot(snapshot_ts)
 
 
-def _publish(
-    rows: DataFrame,
-    table: SnapshotTable,
-    expectations: quality.Expectations,
-    run_ts: datetime,
-    settings: Settings,
-) -> None:
-    table.replace_snapshot(quality.enforce(rows, expectations), require_slot(run_ts))
+def _publish(rows: DataFrame, table: SnapshotTable, run_ts: datetime, settings: Settings) -> None:
+    table.replace_snapshot(rows, require_slot(run_ts))
     table.expire(settings.retention.snapshot_cutoff(run_ts))

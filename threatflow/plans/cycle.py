@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -25,32 +25,34 @@ def run_cycle(
     run_ts: datetime,
     scorer: Scorer,
     settings: Settings = DEFAULTS,
+    with_messages: bool = True,
 ) -> None:
-    """Refresh traffic and dimensions, then the signals, then the three outputs.
+    """Refresh traffic and dimensions, then the signals, then the blocks of domains and messages.
 
     Each stage checks what it writes, replaces only its own run and applies its retention. To resume
     after a stop, start the same ``run_ts`` again; until then, readers keep the previous snapshots.
     """
     run_ts = require_slot(run_ts)
-    inputs.require(VIEWS)
-    for table in (SMS, DIM_IMAGES, DIM_SCRIPTS):
-        inputs.require(table, may_be_empty=True)
+    raw_views = inputs.require(VIEWS)
+    if with_messages:
+        inputs.require(SMS, may_be_empty=True)
+    if warehouse.assets.rows.is_new():
+        for table in (DIM_IMAGES, DIM_SCRIPTS):
+            inputs.require(table, may_be_empty=True)
 
     log.info("cycle %s: refreshing traffic and dimensions", run_ts)
     run_together(
         warehouse.spark,
-        lambda: traffic.run_traffic_anomaly(inputs, warehouse, run_ts, settings),
-        lambda: assets.run_assessment(inputs, warehouse, run_ts, scorer, settings),
+        lambda: traffic.refresh_traffic(raw_views, warehouse, run_ts, settings),
+        lambda: assets.assess_new_pages(inputs, warehouse, run_ts, scorer, settings),
     )
     log.info("cycle %s: uniting the signals", run_ts)
-    blocking.run_domain_signals(assets.stored_assets(warehouse), warehouse, run_ts, settings)
+    blocking.run_domain_signals(assets.stored_listings(warehouse), warehouse, run_ts, settings)
     log.info("cycle %s: deciding the blocks", run_ts)
-    run_together(
-        warehouse.spark,
-        lambda: blocking.run_block_by_image(warehouse, run_ts, settings),
-        lambda: blocking.run_block_by_script(warehouse, run_ts, settings),
-        lambda: blocking.run_sms_blocking(inputs, warehouse, run_ts, settings),
-    )
+    outputs = [blocking.run_block_by_image, blocking.run_block_by_script]
+    if with_messages:
+        outputs.append(partial(blocking.run_sms_blocking, inputs))
+    run_together(warehouse.spark, *(partial(job, warehouse, run_ts, settings) for job in outputs))
 
 
 def cycle_decisions(warehouse: Warehouse, run_ts: datetime) -> DataFrame:

@@ -18,6 +18,7 @@ from threatflow.session import materialize
 
 CLASSIFIERS = {
     "image": classifiers.IMAGE_CLASSIFIER,
+    "image_content": classifiers.IMAGE_CONTENT_CLASSIFIER,
     "script": classifiers.SCRIPT_CLASSIFIER,
     "domain_name": classifiers.DOMAIN_NAME_CLASSIFIER,
 }
@@ -38,6 +39,25 @@ def train_asset_model(
     return _train_and_score(kind, candidates, "is_malicious", models)
 
 
+def train_image_content_model(
+    contents: DataFrame, assets: DataFrame, findings: DataFrame, models: str
+) -> DataFrame:
+    """Save a model of what images show in ``models``; return all ``contents``, scored by it.
+
+    It learns from an image's finding, or failing that from its stored flag.
+    """
+    known = (
+        assets.select(*ASSET_KEY, "is_suspicious")
+        .join(findings, ASSET_KEY, "full")
+        .where("kind = 'image'")
+        .selectExpr("asset_id", "is_malicious", "coalesce(is_malicious, is_suspicious) AS is_bad")
+    )
+    candidates = contents.join(known, "asset_id", "left").withColumn(
+        "held_out", classifiers.is_held_out(F.col("asset_id"))
+    )
+    return _train_and_score("image_content", candidates, "is_bad", models)
+
+
 def train_domain_name_model(assets: DataFrame, views: DataFrame, models: str) -> DataFrame:
     """Save a model of suspect names in ``models``; return all listed or viewed domains, scored."""
     listed = asset_domains(assets).selectExpr("domain", "is_suspicious <=> true AS is_flagged")

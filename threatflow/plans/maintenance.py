@@ -1,4 +1,4 @@
-"""Jobs that look after the tables: input checks, retention and the long-term domain history."""
+"""Jobs that look after the tables: input checks, retention and the long-term histories."""
 
 from __future__ import annotations
 
@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import instant
-from threatflow.operators import history, quality
+from threatflow.functions.timegrid import instant, midnight
+from threatflow.operators import blocking, history, quality
 from threatflow.session import materialize, run_together
 from threatflow.sources import schemas
-from threatflow.sources.inputs import SMS, VIEWS, Inputs
-from threatflow.sources.tables import DailyTable, SnapshotTable
+from threatflow.sources.daily import DailyTable
+from threatflow.sources.inputs import SMS, VIEWS, InputError, Inputs
+from threatflow.sources.keyed import KeyedTable
+from threatflow.sources.tables import SnapshotTable
 from threatflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Expiring = DailyTable | KeyedTable | SnapshotTable
+
 
 def check_inputs(inputs: Inputs, run_ts: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """Report whether the raw tables have their columns, and rows for the run at ``run_ts``."""
@@ -36,7 +40,7 @@ def check_inputs(inputs: Inputs, run_ts: datetime, settings: Settings = DEFAULTS
 
 def retention_cutoffs(
     warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
-) -> dict[DailyTable | SnapshotTable, datetime]:
+) -> dict[Expiring, datetime]:
     """Every table that expires, with the time of the oldest row that it may keep at ``run_ts``."""
     retention = settings.retention
     snapshots = (
@@ -45,26 +49,34 @@ def retention_cutoffs(
         warehouse.script_blocks,
         warehouse.sms_blocks,
         warehouse.state_snapshots,
+        warehouse.live_sms,
+    )
+    logs = (
+        warehouse.extracted_assets,
+        warehouse.downloads,
+        warehouse.live_counts,
+        warehouse.live_mentions,
+        warehouse.live_visits,
+        warehouse.lure_visits,
     )
-    asset_logs = (warehouse.extracted_assets, warehouse.downloads, warehouse.asset_runs)
     groups = (
         ((warehouse.buckets, warehouse.user_sketches), retention.bucket_cutoff),
         ((warehouse.profile,), retention.profile_cutoff),
         ((warehouse.anomalies, warehouse.traffic_runs), retention.anomaly_cutoff),
-        (asset_logs, retention.sighting_cutoff),
+        (logs, retention.sighting_cutoff),
         (snapshots, retention.snapshot_cutoff),
     )
     return {table: cutoff(run_ts) for tables, cutoff in groups for table in tables}
 
 
-def apply_retention(cutoffs: Mapping[DailyTable | SnapshotTable, datetime]) -> DataFrame:
+def apply_retention(cutoffs: Mapping[Expiring, datetime]) -> DataFrame:
     """Expire each table at its cutoff, and report what was removed and what is left."""
     spark = next(iter(cutoffs)).spark
     reports = run_together(spark, *(partial(_expire, *entry) for entry in cutoffs.items()))
     return reduce(DataFrame.unionByName, reports)
 
 
-def _expire(table: DailyTable | SnapshotTable, cutoff: datetime) -> DataFrame:
+def _expire(table: Expiring, cutoff: datetime) -> DataFrame:
     rows_before = table.read().count()
     table.expire(cutoff)
     return table.read().agg(
@@ -76,16 +88,31 @@ def _expire(table: DailyTable | SnapshotTable, cutoff: datetime) -> DataFrame:
     )
 
 
-def merge_domain_history(snapshot: DataFrame, warehouse: Warehouse, snapshot_ts: datetime) -> None:
+def record_history(warehouse: Warehouse, run_ts: datetime) -> None:
+    """Merge what the cycle had decided by the midnight that starts the day into both histories."""
+    day = midnight(run_ts)
+    tables = (warehouse.signals, warehouse.image_blocks, warehouse.script_blocks)
+    finished = [table.latest(day) for table in tables]
+    if None in finished:
+        raise InputError(f"no decisions are stored at or before {day.isoformat()}")
+    decided = blocking.decided_states(*(table.snapshot_as_of(min(finished)) for table in tables))
+    states = materialize(decided)
+    run_together(
+        warehouse.spark,
+        lambda: merge_history(states, warehouse.decision_history, day),
+        lambda: merge_history(states, warehouse.domain_history, day),
+    )
+
+
+def merge_history(snapshot: DataFrame, table: KeyedTable, snapshot_ts: datetime) -> None:
     """Close the versions that a day's snapshot ends, and open those that it starts.
 
     The newest day may be merged again, also with corrected rows. Earlier days are settled.
     """
-    stored = warehouse.domain_history.read()
+    stored = table.read()
     if not stored.where(F.greatest("valid_from", "valid_to") > instant(snapshot_ts)).isEmpty():
         log.warning("the history goes beyond %s already and is left as it is", snapshot_ts)
         return
-    changes = materialize(history.history_changes(stored, snapshot, snapshot_ts))
-    warehouse.domain_history.upsert(
-        changes.where("NOT is_withdrawn"), deleted=changes.where("is_withdrawn")
-    )
+    tracked = [name for name in table.columns if name not in ("domain", *schemas.VALIDITY)]
+    changes = materialize(history.history_changes(stored, snapshot, snapshot_ts, tracked))
+    table.upsert(changes.where("NOT is_withdrawn"), deleted=changes.where("is_withdrawn"))

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import (
     DAY,
+    EPOCH,
     HOUR,
     SLOT,
+    every,
     instant,
+    merged_spans,
     midnight,
     require_slot,
     slots_between,
     time_span,
 )
 from threatflow.operators import quality, sketches, traffic
-from threatflow.operators.skew import spread
 from threatflow.operators.views import clean_views, triage_views
-from threatflow.session import materialize, run_together
+from threatflow.session import materialize
 from threatflow.sources.inputs import CYCLE_RUNS, VIEWS, Inputs
 from threatflow.sources.warehouse import Warehouse
 
@@ -34,14 +36,8 @@ def load_clean_views(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
     """Load the views filed under the dates in ``[start, end)``; quarantine the unusable ones."""
-    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.clean_views.is_new())
-    triaged = triage_views(spread(raw_views, "view_date"))
-    is_loaded = F.col("outcome") == "loaded"
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.clean_views.replace_window(triaged.where(is_loaded), start, end),
-        lambda: warehouse.quarantine.replace_window(triaged.where(~is_loaded), start, end),
-    )
+    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.triaged_views.is_new())
+    warehouse.triaged_views.replace_window(triage_views(raw_views), start, end)
 
 
 def store_buckets(
@@ -70,6 +66,7 @@ def store_profile(warehouse: Warehouse, start: datetime, end: datetime) -> None:
     """Rebuild the profile between two midnights from the stored buckets."""
     profile = traffic.hourly_offset_profile(warehouse.buckets.read(start - HOUR, end), start, end)
     warehouse.profile.replace_window(profile, start, end)
+    warehouse.profile.mark_written([day.date() for day in every(DAY, start, end - DAY)])
 
 
 def _filed_since(raw_views: DataFrame, start: datetime) -> DataFrame:
@@ -98,6 +95,13 @@ def run_daily_profile(
 
 def run_traffic_anomaly(
     inputs: Inputs, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """Check the raw views, and :func:`refresh_traffic` from them."""
+    refresh_traffic(inputs.require(VIEWS), warehouse, run_ts, settings)
+
+
+def refresh_traffic(
+    raw_views: DataFrame, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
     """Bring the buckets and the profile up to ``run_ts``, and flag that run's spikes from them.
 
@@ -106,12 +110,14 @@ def run_traffic_anomaly(
     day's profile is rebuilt for as long as its buckets are.
     """
     run_ts = require_slot(run_ts)
-    raw_views = inputs.require(VIEWS)
     history_start = traffic.baseline_start(run_ts, settings.anomaly)
-    start = history_start - HOUR
-    if settled := _settled_until(warehouse, run_ts, settings):
-        start = max(start, settled)
-        raw_views = _filed_since(raw_views, start)
+    start = max(history_start - HOUR, _recount_from(warehouse, run_ts, settings))
+    if settings.prune_by_view_date:
+        trailing = run_ts - settings.lateness
+        # Only a first run, or one after an outage, also counts views before the trailing window.
+        older = raw_views.where(F.lit(start < trailing) & (F.col("view_ts") < instant(trailing)))
+        recent = _filed_since(raw_views, trailing).where(F.col("view_ts") >= instant(trailing))
+        raw_views = recent.union(older)
     store_buckets(raw_views, warehouse, start, run_ts)
     if start < midnight(run_ts):
         store_profile(warehouse, max(midnight(start), history_start), midnight(run_ts))
@@ -125,16 +131,22 @@ def run_traffic_anomaly(
     warehouse.traffic_runs.expire(retention.anomaly_cutoff(run_ts))
 
 
-def _settled_until(warehouse: Warehouse, run_ts: datetime, settings: Settings) -> datetime | None:
-    """The time up to which earlier runs have counted the buckets for good, if they are kept.
+def _settled_until(warehouse: Warehouse, before: datetime | None, settings: Settings) -> datetime:
+    """The time up to which the finished runs have counted the buckets for good."""
+    previous = warehouse.traffic_runs.latest_before(before)
+    return require_slot(previous + SLOT - max(settings.lateness, HOUR)) if previous else EPOCH
+
+
+def _recount_from(warehouse: Warehouse, run_ts: datetime, settings: Settings) -> datetime:
+    """Where the settled buckets end, unless a profile would then need buckets that have expired.
 
-    They are not when a very old slot is run again, and a profile built on them would be wrong.
+    They have when a very old slot is run again.
     """
-    previous = warehouse.traffic_runs.latest_before(run_ts)
-    if previous is None:
-        return None
-    settled = require_slot(previous - settings.lateness)
-    return settled if (settled - DAY).date() in warehouse.buckets.partitions() else None
+    settled = _settled_until(warehouse, run_ts, settings)
+    if settled >= midnight(run_ts):
+        return settled
+    are_kept = any(day < settled.date() for day in warehouse.buckets.partitions())
+    return settled if are_kept else EPOCH
 
 
 def backfill_traffic(
@@ -179,7 +191,7 @@ def catch_up_traffic(
     owed = materialize(owed_slots(inputs, warehouse, require_slot(first), require_slot(last)))
     if span := time_span(owed, "run_ts"):
         first, last = span
-        _rebuild_layers(inputs, warehouse, first, last, settings)
+        _complete_layers(inputs, warehouse, first, last, settings)
         slots = owed.select("run_ts")
         warehouse.anomalies.replace_keys(_flag_runs(warehouse, first, last, settings, slots), slots)
         warehouse.traffic_runs.replace_keys(slots, slots)
@@ -227,6 +239,36 @@ def _rebuild_layers(
     store_profile(warehouse, history_start, midnight(last))
 
 
+def _complete_layers(
+    inputs: Inputs, warehouse: Warehouse, first: datetime, last: datetime, settings: Settings
+) -> None:
+    """Build just the absent or unsettled buckets and profile dates that some runs need."""
+    history_start = traffic.baseline_start(first, settings.anomaly)
+    settled = _settled_until(warehouse, None, settings)
+    profiled = warehouse.profile.partitions()
+    # The oldest date may have begun to expire.
+    counted = warehouse.buckets.partitions()[1:]
+    profile_spans = merged_spans(
+        (day, day + DAY)
+        for day in every(DAY, history_start, midnight(last) - DAY)
+        if day.date() not in profiled or day + DAY > settled
+    )
+    bucket_spans = [
+        *((start - HOUR, end) for start, end in profile_spans),
+        *(
+            (day, min(day + DAY, settled))
+            for day in every(DAY, midnight(first - HOUR), midnight(last))
+            if day.date() not in counted
+        ),
+        (max(settled, history_start - HOUR), last),
+    ]
+    for start, end in merged_spans(bucket_spans):
+        raw_views = inputs.require(VIEWS, may_be_empty=warehouse.buckets.is_new())
+        store_buckets(raw_views, warehouse, start, end)
+    for start, end in profile_spans:
+        store_profile(warehouse, start, end)
+
+
 def _flag_runs(
     warehouse: Warehouse,
     first: datetime,

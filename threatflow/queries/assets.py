@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from threatflow.operators import (
     dimensions,
     exposure,
     extraction,
+    logos,
     lookalikes,
     sketches,
     variants,
 )
 from threatflow.plans import assets as jobs
-from threatflow.queries.common import KEYWORD_SCORER, RUN_TS, Dataset
+from threatflow.plans import content as content_jobs
+from threatflow.queries.common import KEYWORD_SCORER, PAYLOAD_SCORER, RUN_TS, Dataset
 from threatflow.sources import schemas
-from threatflow.sources.inputs import BRANDS, FETCHES, VERDICTS
+from threatflow.sources.inputs import BRANDS, LOGOS, PICTURES, VERDICTS
 from threatflow.sources.warehouse import Warehouse
 
 _TAG_COLUMNS = ["kind", "asset_ref", "script_type", "domain", "view_ts"]
@@ -26,7 +29,7 @@ _TAG_COLUMNS = ["kind", "asset_ref", "script_type", "domain", "view_ts"]
 
 def extract_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Every image and script on every viewed page, with its source as the page spells it."""
-    return extraction.extract_assets(Dataset(spark, folder).pages()).select(*_TAG_COLUMNS)
+    return extraction.extract_assets(Dataset(spark, folder).views()).select(*_TAG_COLUMNS)
 
 
 def resolve_asset_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,18 +57,23 @@ def dedupe_assets(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dedupe_assets(Dataset(spark, folder).tallies())
 
 
-def stage_images_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the queue of images that have not been assessed."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    jobs.run_image_staging(data.tallies(), data.assets(), warehouse)
-    return warehouse.image_queue.read()
+def _staged(data: Dataset, run_ts: datetime, stage: Callable[..., None]) -> Warehouse:
+    """A new warehouse with the stored sightings, and the queue that ``stage`` made of those."""
+    warehouse = Warehouse.scratch(data.spark)
+    jobs.extract_new_pages(
+        data, warehouse, run_ts, then=lambda tallies: stage(tallies, data.assets(), warehouse)
+    )
+    return warehouse
 
 
-def stage_scripts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return the queue of scripts that have not been assessed."""
-    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    jobs.run_script_staging(data.tallies(), data.assets(), warehouse)
-    return warehouse.script_queue.read()
+def stage_images_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Store and return the queue of extracted images that have not been assessed."""
+    return _staged(Dataset(spark, folder), run_ts, jobs.run_image_staging).image_queue.read()
+
+
+def stage_scripts_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Store and return the queue of extracted scripts that have not been assessed."""
+    return _staged(Dataset(spark, folder), run_ts, jobs.run_script_staging).script_queue.read()
 
 
 def assess_assets(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -119,7 +127,7 @@ def prioritize_queue(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_asset_content(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Download what the queued and stale URLs on public hosts serve, and return the stored log."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    jobs.run_content_fetch(data.tallies(), data.assets(), warehouse, run_ts)
+    content_jobs.run_content_fetch(data.tallies(), data.assets(), warehouse, run_ts)
     return warehouse.downloads.read()
 
 
@@ -127,33 +135,56 @@ def content_asset_ids(spark: SparkSession, folder: str, run_ts: datetime = RUN_T
     """Each sighted asset's id by fetched content, which a swap changes and copies share."""
     data = Dataset(spark, folder)
     sighted = dimensions.dedupe_assets(data.tallies())
-    return content.content_asset_ids(sighted, data.read(FETCHES), run_ts)
+    return content.content_asset_ids(sighted, data.fetches(), run_ts)
 
 
 def content_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """The fetches at which a URL's content had changed, and whether that outdates a verdict."""
     data = Dataset(spark, folder)
-    return content.content_swaps(data.read(FETCHES), data.assets())
+    return content.content_swaps(data.fetches(), data.assets())
+
+
+def content_swap_reassessment_job(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Score again, by its content, each asset that was swapped after its verdict; list all."""
+    warehouse = Warehouse.scratch(spark)
+    content_jobs.run_swap_reassessment(Dataset(spark, folder), warehouse, run_ts, PAYLOAD_SCORER)
+    assets = jobs.stored_assets(warehouse)
+    return assets.join(warehouse.swap_queue.read(), dimensions.ASSET_KEY, "left").selectExpr(
+        *dimensions.ASSET_KEY,
+        *dimensions.VERDICT,
+        "if(content_id IS NULL, is_suspicious, was_suspicious) AS was_suspicious",
+        "content_id",
+    )
 
 
 def suspicious_content_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The unflagged URLs that serve exactly the same bytes as a suspicious asset."""
     data = Dataset(spark, folder)
-    return content.suspicious_content_copies(data.read(FETCHES), data.assets())
+    return content.suspicious_content_copies(data.fetches(), data.assets())
 
 
 def image_content_assessment(
     spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
 ) -> DataFrame:
-    """Judge queued images that are copies of known ones, and return their new dimension rows."""
+    """Judge each queued image that has bytes or a picture, and return its new dimension row."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    verdicts = jobs.run_image_content_assessment(data, data.tallies(), warehouse, run_ts)
+    verdicts = content_jobs.run_image_content_assessment(data, data.tallies(), warehouse, run_ts)
     evidence = verdicts.selectExpr(
-        "asset_id AS image_id", "content_id", "known_copies", "malicious_copies"
+        "asset_id AS image_id", "content_id", "known_copies", "malicious_copies", "copied_brand"
     )
     return warehouse.dim_images.read().join(evidence, "image_id")
 
 
+def fake_logo_domains(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The domains that show a copy of a protected brand's logo without belonging to that brand."""
+    data = Dataset(spark, folder)
+    shown = logos.shown_pictures(data.read(PICTURES), run_ts)
+    copies = logos.with_copied_logos(shown, data.read(LOGOS), data.read(BRANDS))
+    return logos.fake_logo_domains(data.tallies(), copies, data.suspects())
+
+
 def script_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The unflagged inline scripts that are slight variants of a suspicious one."""
     return variants.script_variants(Dataset(spark, folder).assets())
@@ -180,9 +211,9 @@ def third_party_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def detection_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long each flagged asset was served, and to how many users, before its first flag."""
     data = Dataset(spark, folder)
-    return exposure.detection_lag(data.pages(), data.read(VERDICTS))
+    return exposure.detection_lag(data.views(), data.read(VERDICTS))
 
 
 def approx_asset_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many domains and users each asset reaches."""
-    return sketches.asset_reach(extraction.asset_sightings(Dataset(spark, folder).pages()))
+    return sketches.asset_reach(extraction.asset_sightings(Dataset(spark, folder).views()))

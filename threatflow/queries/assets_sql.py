@@ -110,6 +110,26 @@ FROM (
 )
 WHERE old_content_id != new_content_id"""
 
+CONTENT_SWAP_REASSESSMENT_JOB = f"""
+WITH due AS (
+    SELECT kind, asset_id, content_id, regexp_replace(hex(payload), '(..)', '\\1 ', 'g') AS bytes
+    FROM ({ASSETS}) asset JOIN ({_CONTENT_AT_T}) served ON served.url = asset_ref
+    JOIN asset_fetches USING (fetch_id)
+    WHERE is_inline IS NOT true AND EXISTS (
+        FROM ({CONTENT_SWAPS}) swap
+        WHERE swap.url = served.url AND swap.fetched_ts > coalesce(asset.assessed_ts, '-infinity'))
+), scored AS (
+    SELECT *, CASE WHEN contains(bytes, '{b"grabFields".hex(" ").upper()}') THEN 0.9375
+                   WHEN contains(bytes, '{b"verify".hex(" ").upper()}') THEN 0.75
+                   ELSE 0.125 END::DOUBLE AS score
+    FROM due
+)
+SELECT kind, asset_id, coalesce(score, asset.threat_score) AS threat_score,
+       coalesce(score >= 0.5, asset.is_suspicious) AS is_suspicious,
+       if(score IS NULL, asset.assessed_ts, {T}) AS assessed_ts,
+       asset.is_suspicious AS was_suspicious, content_id
+FROM ({ASSETS}) asset LEFT JOIN scored USING (kind, asset_id)"""
+
 SUSPICIOUS_CONTENT_COPIES = f"""
 WITH served AS (SELECT * FROM ({_GOOD_FETCHES}) QUALIFY {_NEWEST} AND bytes > 0),
      flagged AS (SELECT * FROM served JOIN ({ASSETS}) ON asset_ref = url WHERE is_suspicious)
@@ -118,7 +138,7 @@ SELECT served.url, content_id, count(DISTINCT flagged.url) AS flagged_copies,
 FROM served JOIN flagged USING (content_id)
 WHERE served.url NOT IN (SELECT url FROM flagged) GROUP BY ALL"""
 
-IMAGE_CONTENT_ASSESSMENT = f"""
+IMAGES_JUDGED_BY_COPIES = f"""
 WITH served AS (SELECT sha256(url) AS asset_id, content_id FROM ({_CONTENT_AT_T}) WHERE bytes > 0),
 finding AS (
     SELECT asset_id, bool_or(is_malicious) AS is_against, 6 AS votes
@@ -140,6 +160,39 @@ SELECT asset_id AS image_id, asset_ref AS image_url, threat_score,
 FROM ({QUEUE}) JOIN served USING (asset_id) JOIN reputation USING (content_id)
 WHERE kind = 'image'"""
 
+_IS_USABLE = """
+width > 0 AND height > 0 AND channels IN (1, 3)
+AND octet_length(pixels) = width::HUGEINT * height * channels"""
+
+
+def _cells_of(pictures: str, key: str) -> str:
+    return f"""
+SELECT {key}, 8 * (place // channels % width) // width AS x,
+       8 * (place // channels // width) // height AS y, avg(('0x' || byte)::INT) AS brightness
+FROM (
+    SELECT {key}, width, height, channels, unnest(regexp_extract_all(hex(pixels), '..')) AS byte,
+           unnest(range(octet_length(pixels))) AS place
+    FROM ({pictures})
+) GROUP BY ALL"""
+
+
+_SHOWN = f"""
+SELECT * FROM ({in_utc("image_pixels", "fetched_ts")}) WHERE fetched_ts <= {T} AND {_IS_USABLE}
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_ts DESC, picture_id DESC) = 1"""
+
+FAKE_LOGO_DOMAINS = f"""
+WITH copied AS (
+    SELECT url, brand, corr(shown.brightness, logo.brightness) AS likeness
+    FROM ({_cells_of(_SHOWN, "url")}) shown
+    JOIN ({_cells_of(f"FROM brand_logos WHERE {_IS_USABLE}", "logo_id, brand")}) logo USING (x, y)
+    GROUP BY url, logo_id, brand HAVING count(*) = 64 AND isfinite(likeness) AND likeness >= 0.9
+)
+SELECT domain, brand, count(DISTINCT url) AS images, max(likeness) AS similarity,
+       domain IN (SELECT domain FROM ({SUSPECT_DOMAINS})) AS is_suspect
+FROM ({SIGHTINGS}) JOIN copied ON url = asset_ref JOIN protected_brands USING (brand)
+WHERE kind = 'image' AND NOT ends_with('.' || domain, '.' || official_domain)
+GROUP BY domain, brand"""
+
 KNOWN_ASSET_NEW_DOMAINS = f"""
 SELECT kind, asset_id, domain, threat_score, placed.first_seen_ts, sightings,
        domain IN (SELECT domain FROM ({SUSPECT_DOMAINS})) AS already_suspect

@@ -45,8 +45,10 @@ BLOCK_BY_IMAGE_JOB = _blocks(SIGNALS, "image")
 
 BLOCK_BY_SCRIPT_JOB = _blocks(SIGNALS, "script")
 
-THREAT_CYCLE_JOB = f"""
-WITH signal AS MATERIALIZED ({signals_of(ASSESSED_ASSETS)})
+
+def decisions_of(signals: str) -> str:
+    return f"""
+WITH signal AS MATERIALIZED ({signals})
 SELECT snapshot_ts, 'image' AS channel, domain AS subject, true AS should_block, signal_count,
        severity
 FROM ({_blocks("FROM signal", "image")})
@@ -57,8 +59,10 @@ UNION ALL
 SELECT snapshot_ts, 'sms', sms_id::VARCHAR, should_block, max_signal_count, severity
 FROM ({sms_blocks_of("FROM signal")})"""
 
-DOMAIN_BLOCKLIST = f"""
-WITH signal AS MATERIALIZED ({SIGNALS})
+
+def blocklist_of(signals: str) -> str:
+    return f"""
+WITH signal AS MATERIALIZED ({signals})
 SELECT domain, image.severity AS image_severity, script.severity AS script_severity,
        {_GRADES}[greatest(list_position({_GRADES}, image.severity),
                           list_position({_GRADES}, script.severity))] AS severity,
@@ -67,6 +71,11 @@ FROM signal
 LEFT JOIN ({_blocks("FROM signal", "image")}) image USING (domain)
 LEFT JOIN ({_blocks("FROM signal", "script")}) script USING (domain)"""
 
+
+THREAT_CYCLE_JOB = decisions_of(signals_of(ASSESSED_ASSETS))
+
+DOMAIN_BLOCKLIST = blocklist_of(SIGNALS)
+
 BLOCK_EVIDENCE = f"""
 SELECT domain, kind, asset_id, asset_ref, threat_score,
        (count(*) OVER (PARTITION BY kind, asset_id) - 1)::INT AS other_domains,

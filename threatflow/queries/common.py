@@ -7,19 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from threatflow.functions.timegrid import DAY, every, midnight
-from threatflow.operators import dimensions, extraction, replay, signals, traffic
-from threatflow.operators.skew import spread
+from threatflow.operators import content, dimensions, extraction, replay, signals, traffic
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import given_assets
 from threatflow.plans.blocking import run_domain_signals
 from threatflow.plans.traffic import store_runs
-from threatflow.sources.inputs import LABELS, VERDICTS, VIEWS, Inputs
+from threatflow.sources.inputs import FETCHES, LABELS, VERDICTS, VIEWS, Inputs
 from threatflow.sources.warehouse import Warehouse
 
 RUN_TS = datetime(2024, 1, 30, 12, 10, tzinfo=UTC)
 
 # A stand-in for a threat model: the scores of two telltale words, and the score of all the rest.
-KEYWORD_SCORER = dimensions.keyword_scorer({"grabFields": 0.9375, "verify": 0.75}, default=0.125)
+_KEYWORDS = {"grabFields": 0.9375, "verify": 0.75}
+KEYWORD_SCORER = dimensions.keyword_scorer(_KEYWORDS, default=0.125)
+PAYLOAD_SCORER = dimensions.keyword_scorer(_KEYWORDS, default=0.125, column="payload")
 
 
 def week_start(run_ts: datetime) -> datetime:
@@ -38,10 +39,6 @@ class Dataset(Inputs):
     def views(self, strict: bool = False) -> DataFrame:
         return clean_views(self.read(VIEWS), strict)
 
-    def pages(self) -> DataFrame:
-        """The views, for work on every single tag of their HTML."""
-        return clean_views(spread(self.read(VIEWS), "domain"))
-
     def buckets(self) -> DataFrame:
         return traffic.views_5min(self.views())
 
@@ -60,6 +57,9 @@ class Dataset(Inputs):
     def queue(self) -> DataFrame:
         return dimensions.assessment_queue(self.tallies(), self.assets())
 
+    def fetches(self) -> DataFrame:
+        return content.fetch_log(self.read(FETCHES))
+
     def findings(self) -> DataFrame:
         return dimensions.analyst_findings(self.read(LABELS))
 

@@ -92,14 +92,14 @@ JOIN ({VIEWS}) ON view_ts >= ts - INTERVAL 1 HOUR AND view_ts < ts
 WHERE {counts} GROUP BY ALL"""
 
 
-def anomalies_since(first: str, counts: str = "true") -> str:
+def anomalies_since(first: str, counts: str = "true", profile: str = PROFILE) -> str:
     return f"""
 SELECT run_ts, run_ts::DATE AS run_date, run.domain, last_hour_views,
        sum(sum_views) / sum(cnt_windows) AS avg_hourly_views_30d,
        last_hour_views >= 100 AND last_hour_views >= 3 * avg_hourly_views_30d AS is_anomaly,
        sum(sum_views)::BIGINT AS total_views_30d, last_hour_views / sum(sum_views) AS pct_of_30d
 FROM ({last_hours(first, counts)}) run
-JOIN ({PROFILE}) past ON past.domain = run.domain AND minute_offset = minute(run_ts)
+JOIN ({profile}) past ON past.domain = run.domain AND minute_offset = minute(run_ts)
                      AND view_date BETWEEN run_ts::DATE - 30 AND run_ts::DATE - 1
 GROUP BY run_ts, run.domain, last_hour_views"""
 
@@ -108,8 +108,12 @@ ANOMALIES = anomalies_since(T)
 
 # Enough of HTML for well-formed pages whose only entity is "&amp;".
 _TAG_REST = """(?:[^>"'']|"[^"]*"|''[^'']*'')*>"""
+_RAW_TEXT = "|".join(
+    rf"<{name}\b.*?(?:</{name}|$)"
+    for name in ("style", "title", "textarea", "iframe", "xmp", "noembed", "noframes")
+)
 _MARKUP = (
-    rf"(?is)<!--.*?(?:-->|$)|<style\b.*?(?:</style|$)"
+    rf"(?is)<!--.*?(?:-->|$)|{_RAW_TEXT}|<plaintext\b.*"
     rf"|<script\b{_TAG_REST}.*?(?:</script|$)|<[a-z]{_TAG_REST}"
 )
 _SOURCE = r"""(?i)^(?:[^>"'']|"[^"]*"|''[^'']*'')*?\ssrc\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)"""
@@ -119,7 +123,7 @@ _SPACE = "chr(9) || chr(10) || chr(12) || chr(13) || ' '"
 TAGS = rf"""
 WITH tag AS (
     SELECT domain, view_ts, user_id, unnest(regexp_extract_all(html, '{_MARKUP}')) AS markup
-    FROM ({VIEWS})
+    FROM (SELECT * REPLACE (regexp_replace(html, '\r\n?', chr(10), 'g') AS html) FROM ({VIEWS}))
 ), part AS (
     SELECT *, if(markup ILIKE '<img%', 'image', 'script') AS kind,
            trim(replace(trim(regexp_extract(markup, '{_SOURCE}', 1), '"'''), '&amp;', '&'),
@@ -188,12 +192,12 @@ FROM seen JOIN verdict USING (kind, asset_id) ANTI JOIN stored USING (kind, asse
 ASSESSED_ASSETS = assets_after(keyword_verdicts(QUEUE))
 
 
-def signals_of(assets: str) -> str:
+def signals_of(assets: str, anomalies: str = ANOMALIES) -> str:
     return f"""
 SELECT {T} AS snapshot_ts, *,
-       domain IN (SELECT domain FROM ({ANOMALIES}) WHERE is_anomaly) AS traffic_anomaly,
+       domain IN (SELECT domain FROM ({anomalies}) WHERE is_anomaly) AS traffic_anomaly,
        ((suspicious_image_count > 0)::INT + (suspicious_script_count > 0)::INT
-           + (domain IN (SELECT domain FROM ({ANOMALIES}) WHERE is_anomaly))::INT) AS signal_count,
+           + (domain IN (SELECT domain FROM ({anomalies}) WHERE is_anomaly))::INT) AS signal_count,
        coalesce(max_image_threat, 0) + coalesce(max_script_threat, 0) AS combined_threat,
        suspicious_image_count > 0 AND suspicious_script_count > 0 AS has_both_image_and_script,
        greatest(coalesce(max_image_threat, 0), coalesce(max_script_threat, 0)) AS max_overall_threat

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Retention
 from threatflow.functions.timegrid import DAY, HOUR, SLOT, every, instant, midnight
-from threatflow.operators import history, quality, replay, traffic
+from threatflow.operators import history, quality, replay, signals, traffic
 from threatflow.plans import maintenance
 from threatflow.queries.common import RUN_TS, Dataset, month_of_midnights
 from threatflow.session import materialize, run_together
-from threatflow.sources import schemas
 from threatflow.sources.inputs import CYCLE_RUNS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS
-from threatflow.sources.tables import SnapshotTable
 from threatflow.sources.warehouse import Warehouse
 
 
@@ -40,7 +38,7 @@ def domain_history(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
     warehouse.domain_history.upsert(history.domain_history(month, last=today - DAY))
     snapshot = month.where(F.col("snapshot_ts") == instant(today))
     for _ in ("run", "retry"):
-        maintenance.merge_domain_history(snapshot, warehouse, today)
+        maintenance.merge_history(snapshot, warehouse.domain_history, today)
     return warehouse.domain_history.read()
 
 
@@ -86,20 +84,20 @@ def apply_retention(
 ) -> DataFrame:
     """Store three layers in full, expire each by its own period, and report what was removed."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-    signals = warehouse.table(SnapshotTable, "int_domain_signals", schemas.STATE_SNAPSHOTS)
     buckets, days = data.buckets(), month_of_midnights(run_ts)
     profile = traffic.hourly_offset_profile(buckets, end=midnight(run_ts))
+    listings = replay.past_listings(data.read(VERDICTS), data.assets(), days)
     run_together(
         spark,
         lambda: warehouse.buckets.replace_window(buckets),
         lambda: warehouse.profile.replace_window(profile),
-        lambda: signals.replace_snapshot(data.snapshots(*days), *days),
+        lambda: warehouse.signals.replace_snapshot(signals.past_signals(listings), *days),
     )
     return maintenance.apply_retention(
         {
             warehouse.buckets: retention.bucket_cutoff(run_ts),
             warehouse.profile: retention.profile_cutoff(run_ts),
-            signals: retention.snapshot_cutoff(run_ts),
+            warehouse.signals: retention.snapshot_cutoff(run_ts),
         }
     )
 

@@ -29,17 +29,22 @@ WITH audit AS (
 SELECT * FROM audit
 JOIN ({snapshots_at("SELECT DISTINCT snapshot_ts AS ts FROM audit")}) USING (snapshot_ts)"""
 
-DOMAIN_HISTORY = f"""
-SELECT domain, suspicious_image_count, suspicious_script_count, max_threat,
-       min(snapshot_ts) AS valid_from,
+
+def versions_of(snapshots: str, state: str) -> str:
+    return f"""
+SELECT domain, {state}, min(snapshot_ts) AS valid_from,
        nullif(max(snapshot_ts), {TODAY}) + INTERVAL 1 DAY AS valid_to,
        valid_to IS NULL AS is_current
 FROM (
     SELECT *, snapshot_ts - INTERVAL 1 DAY * row_number() OVER (
-        PARTITION BY domain, suspicious_image_count, suspicious_script_count, max_threat
-        ORDER BY snapshot_ts) AS stretch
-    FROM ({SIGNAL_SNAPSHOTS})
-) GROUP BY 1, 2, 3, 4, stretch"""
+        PARTITION BY domain, {state} ORDER BY snapshot_ts) AS stretch
+    FROM ({snapshots})
+) GROUP BY domain, {state}, stretch"""
+
+
+DOMAIN_HISTORY = versions_of(
+    SIGNAL_SNAPSHOTS, "suspicious_image_count, suspicious_script_count, max_threat"
+)
 
 DOMAIN_TRENDS = f"""
 WITH state AS (

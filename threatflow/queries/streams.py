@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatflow.functions.timegrid import SLOT, midnight
+from threatflow.functions.timegrid import midnight
 from threatflow.operators.traffic import baseline_start, profile_for_runs
 from threatflow.queries.common import RUN_TS, Dataset, warehouse_with_signals, week_start
 from threatflow.sources import schemas
@@ -30,9 +30,8 @@ def stream_traffic_anomaly(
     first = week_start(run_ts)
     profile = profile_for_runs(data.views(), first, run_ts)
     warehouse.profile.replace_window(profile, baseline_start(first), midnight(run_ts))
-    traffic.stream_traffic_anomaly(
-        data.stream(VIEWS), warehouse, first, run_ts, complete_until=run_ts + SLOT
-    ).awaitTermination()
+    traffic.stream_traffic_anomaly(data.stream(VIEWS), warehouse, first, run_ts).awaitTermination()
+    traffic.close_slots(warehouse, first, run_ts)
     return warehouse.anomalies.read()
 
 
@@ -61,6 +60,6 @@ def stream_lure_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on users who opened a suspect domain within an hour of a message that named it."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     sms.stream_lure_visits(
-        data.stream(SMS), data.stream(VIEWS), data.suspects(), warehouse
+        data.stream(SMS), data.stream(VIEWS), data.suspects, warehouse
     ).awaitTermination()
     return warehouse.lure_visits.read()

@@ -26,9 +26,8 @@ def clean_views_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all raw views or quarantine them, and count per date and outcome what was written."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_clean_views(Dataset(spark, folder), warehouse)
-    loaded = warehouse.clean_views.read().withColumn("outcome", F.lit("loaded"))
     return (
-        loaded.unionByName(warehouse.quarantine.read())
+        warehouse.triaged_views.read()
         .groupBy("view_date", "outcome")
         .agg(F.count("*").alias("row_count"), F.count_if(F.col("html") != "").alias("with_html"))
     )

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark's default timestamp type has no statistics, so a time filter could skip no stored file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Pages compress so well that even a small file is worth a task for each of its row groups.
+    "spark.sql.files.openCostInBytes": "512k",
     # A run writes to one or two partitions, and need not sort its rows for that.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep a row per recent user and per asset, which is too much for the heap.
@@ -64,11 +66,20 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host of the file system on which Spark would look for it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive a lost executor."""
     checkpoint_root(rows.sparkSession)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatflow.session import is_file
 from threatflow.sources.schemas import INPUTS, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -20,6 +22,8 @@ FETCHES = "asset_fetches"
 SHORT_LINKS = "short_links"
 BRANDS = "protected_brands"
 CYCLE_RUNS = "cycle_runs"
+PICTURES = "image_pixels"
+LOGOS = "brand_logos"
 
 
 class InputError(ValueError):
@@ -34,13 +38,15 @@ class Inputs:
         folder: a folder that holds each as ``<table>.parquet``, a file or a folder of files. Or
             ``catalog:<database>`` for tables of any format in Spark's catalog, which spares a run
             from listing all the files of a large table.
+        paths: the files or folders of the tables that lie somewhere else.
     """
 
     spark: SparkSession
     folder: str
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.paths.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema."""
@@ -55,16 +61,18 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, with its declared schema."""
-        reader = self.spark.readStream
+        # By default Spark would pass over a new file that is dated a week before the newest.
+        reader = self.spark.readStream.option("maxFileAge", "100000d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if name := self._catalog_name(table):
             return _declared(reader.table(name), table)
-        schema, path = ddl(INPUTS[table]), self.path(table)
+        path = self.path(table)
         # A file stream takes a plain path only if it is a folder; a single file needs a pattern.
-        as_file = self.spark.read.schema(schema).parquet(path, pathGlobFilter=f"{table}.parquet")
-        pattern = self.path(f"{{{table}}}")
-        return reader.schema(schema).parquet(pattern if as_file.inputFiles() else path)
+        if is_file(self.spark, path):
+            folder, _, file = path.rpartition("/")
+            path = f"{folder}/{{{file}}}"
+        return reader.schema(ddl(INPUTS[table])).parquet(path)
 
     def require(self, table: str, may_be_empty: bool = False) -> DataFrame:
         """Like :meth:`read`, but stop on a missing column or an empty table.
@@ -81,7 +89,7 @@ class Inputs:
         return self.read(table)
 
     def _catalog_name(self, table: str) -> str | None:
-        in_catalog = self.folder.startswith(CATALOG_PREFIX)
+        in_catalog = self.folder.startswith(CATALOG_PREFIX) and table not in self.paths
         return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{table}" if in_catalog else None
 
 

@@ -35,6 +35,8 @@ VIEWS = {
 }
 SMS = {"sms_id": "bigint", "received_ts": "timestamp", "user_id": "bigint", "raw_text": "string"}
 
+_PICTURE = {"width": "int", "height": "int", "channels": "int", "pixels": "binary"}
+
 INPUTS: Mapping[str, Columns] = {
     "raw_domains_views": VIEWS,
     "raw_sms": SMS,
@@ -71,13 +73,21 @@ INPUTS: Mapping[str, Columns] = {
         "status": "string",
         "finished_ts": "timestamp",
     },
+    "image_pixels": {
+        "picture_id": "bigint",
+        "url": "string",
+        "fetched_ts": "timestamp",
+        **_PICTURE,
+    },
+    "brand_logos": {"logo_id": "bigint", "brand": "string", **_PICTURE},
 }
 
 # Traffic layers.
 
-QUARANTINED_VIEWS = {**VIEWS, "outcome": "string"}
+TRIAGED_VIEWS = {**VIEWS, "outcome": "string"}
 _BUCKET = {"domain": "string", "bucket_ts": "timestamp", "view_date": "date", "views": "bigint"}
 BUCKETS = {**_BUCKET, "unique_users": "bigint"}
+LIVE_COUNTS = {**_BUCKET, "arrival_slot": "bigint"}
 USER_SKETCHES = {**_BUCKET, "user_sketch": "binary"}
 PROFILE = {
     "view_date": "date",
@@ -112,6 +122,8 @@ _REACH = {"domains": "array<string>", "first_seen_ts": "timestamp"}
 IMAGE_QUEUE = {"asset_id": "string", "image_url": "string", **_REACH}
 SCRIPT_QUEUE = {"asset_id": "string", "script_ref": "string", "script_type": "string", **_REACH}
 _ASSET = {"kind": "string", "asset_id": "string"}
+ASSETS = {**_ASSET, "asset_ref": "string", "is_inline": "boolean", **_VERDICT_AND_REACH}
+PLACEMENTS = {"domain": "string", **_ASSET}
 ASSET_QUEUE = {**_ASSET, "asset_ref": "string", "script_type": "string", **_REACH}
 RANKED_QUEUE = {
     **_ASSET,
@@ -127,7 +139,21 @@ REASSESSMENT_QUEUE = {
     "age_days": "int",
     "domain_count": "int",
 }
-DOWNLOADS = {**INPUTS["asset_fetches"], "reason": "string", "outcome": "string"}
+SWAP_QUEUE = {
+    **_ASSET,
+    "asset_ref": "string",
+    "is_inline": "boolean",
+    "was_suspicious": "boolean",
+    "fetch_id": "bigint",
+    "content_id": "string",
+}
+DOWNLOADS = {
+    **INPUTS["asset_fetches"],
+    "reason": "string",
+    "outcome": "string",
+    "part": "int",
+    "content_id": "string",
+}
 
 # Signals and decisions.
 
@@ -183,6 +209,8 @@ BLOCKLIST = {
     "signal_count": "int",
     "combined_threat": "double",
 }
+MENTIONS = {"sms_id": "bigint", "user_id": "bigint", "domain": "string", "received_ts": "timestamp"}
+VISITS = {"user_id": "bigint", "domain": "string", "view_ts": "timestamp"}
 LURE_VISITS = {
     "sms_id": "bigint",
     "user_id": "bigint",
@@ -191,7 +219,7 @@ LURE_VISITS = {
     "received_ts": "timestamp",
 }
 
-# Domain state replayed from the verdict log.
+# The state of domains, and its history.
 
 DOMAIN_STATE = {
     "suspicious_image_count": "bigint",
@@ -200,10 +228,7 @@ DOMAIN_STATE = {
 }
 STATE_SNAPSHOTS = {**_DOMAIN_SNAPSHOT, **DOMAIN_STATE}
 LIVE_DOMAINS = {"domain": "string", **DOMAIN_STATE}
-LIVE_ASSETS = {**_ASSET, "threat_score": "double"}
-DOMAIN_HISTORY = {
-    **LIVE_DOMAINS,
-    "valid_from": "timestamp",
-    "valid_to": "timestamp",
-    "is_current": "boolean",
-}
+LIVE_LISTINGS = {**PLACEMENTS, "threat_score": "double"}
+VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
+DOMAIN_HISTORY = {**LIVE_DOMAINS, **VALIDITY}
+DECISION_HISTORY = {**LIVE_DOMAINS, "severity": "string", **VALIDITY}

@@ -8,58 +8,47 @@ expects one writer at a time.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatflow.functions.timegrid import (
-    DAY,
-    as_utc,
-    midnight,
-    time_span,
-    utc_date,
-    utc_midnight,
-    within,
-)
-from threatflow.session import task_count
+from threatflow.functions.timegrid import as_utc
 from threatflow.sources.schemas import Columns, ddl
 
-Partition = date | int
+Value = date | int | str
+Partition = tuple[Value, ...]
 
-# Beyond this many dates in one write, opening files costs as much as filling them.
-_MANY_DAYS = 60
+_PARSERS = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
 
 class Table:
-    """A catalog table with one partition column, declared on first use."""
+    """A partitioned catalog table, declared on first use.
+
+    Args:
+        columns: what readers get.
+        partitioning: the partition columns, which need not be among those.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        columns: Columns,
-        partition: str,
-        bookkeeping: Columns,
+        self, spark: SparkSession, name: str, location: str, columns: Columns, partitioning: Columns
     ) -> None:
         self.spark = spark
         self.name = name
         self.location = location
         self.columns = list(columns)
-        self._partition = partition
-        stored = {**columns, **bookkeeping}
-        partition_type = stored.pop(partition)
-        self._stored_columns = {**stored, partition: partition_type}
+        self._partitioning = partitioning
+        in_files = {column: kind for column, kind in columns.items() if column not in partitioning}
+        self._stored_columns = {**in_files, **partitioning}
         self._declare()
 
     def _declare(self) -> None:
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored_columns)}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self._partition})"
+            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({', '.join(self._partitioning)})"
         )
         try:
             self.spark.sql(statement)
@@ -70,14 +59,17 @@ class Table:
             self.spark.sql(f"{statement} LOCATION :location", {"location": self.location})
             self.spark.catalog.recoverPartitions(self.name)
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that finished writes have registered, in ascending order."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(self._value(row.partition) for row in listed)
+    def partitions(self) -> list[Value]:
+        """The values of the first partition column that finished writes have, ascending."""
+        return sorted({partition[0] for partition in self._registered()})
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet, so that no write can erase anything."""
-        return not self.partitions()
+        return not self._registered()
+
+    def _registered(self) -> list[Partition]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(self._partition_of(row.partition.split("/")) for row in listed)
 
     def _scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         # Another application may have written since Spark cached the table's list of files.
@@ -85,180 +77,53 @@ class Table:
         stored = self.spark.table(self.name)
         if partitions is None:
             return stored
-        return stored.where(F.col(self._partition).isin(list(partitions)))
+        if not partitions:
+            return stored.where("false")
+        first, kind = next(iter(self._partitioning.items()))
+        firsts = ", ".join({f"{kind}('{partition[0]}')" for partition in partitions})
+        spelled = ", ".join(f"string({column})" for column in self._partitioning)
+        wanted = ", ".join(f"'{'/'.join(map(str, partition))}'" for partition in partitions)
+        return stored.where(f"{first} IN ({firsts}) AND concat_ws('/', {spelled}) IN ({wanted})")
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         rows.select(*self._stored_columns).write.insertInto(self.name, overwrite)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        existing = set(partitions).intersection(self.partitions())
-        old_files = self._files(existing)
+        """Replace the partitions that ``rows`` fall in, and clear the rest of ``partitions``."""
+        old_files = self._files(partitions)
         self._insert(rows, overwrite=True)
-        # Spark passes over a partition that gets no rows: it keeps its files, or never comes to be.
-        survivors = old_files & self._files(existing)
-        unchanged = existing & {self._value(file.split("/")[-2]) for file in survivors}
-        for partition in unchanged | set(partitions).difference(self.partitions()):
-            self._empty(partition)
-
-    def _files(self, partitions: Collection[Partition]) -> set[str]:
-        return set(self._scan(partitions).inputFiles()) if partitions else set()
-
-    def _value(self, folder: str) -> Partition:
-        """The partition that a folder name such as ``view_date=2024-01-30`` stands for."""
-        text = folder.removeprefix(f"{self._partition}=")
-        is_date = self._stored_columns[self._partition] == "date"
-        return date.fromisoformat(text) if is_date else int(text)
-
-    def _empty(self, partition: Partition) -> None:
-        nulls = ", ".join(["NULL"] * (len(self._stored_columns) - 1))
-        target = f"{self.name} {self._spec(partition)}"
-        self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} LIMIT 0")
+        # Spark passes over a partition that gets no rows, so that one still has its old files.
+        survivors = old_files and old_files & self._files(partitions)
+        self._drop({self._partition_of(file.split("/")[:-1]) for file in survivors})
 
-    def _drop(self, partitions: Collection[Partition]) -> None:
+    def _register(self, partitions: Collection[Partition]) -> None:
+        """Make the partitions count as written, even those without rows."""
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(map(self._spec, partitions))}")
-
-    def _spec(self, partition: Partition) -> str:
-        return f"PARTITION ({self._partition} = '{partition}')"
-
-
-class DailyTable(Table):
-    """Rows ordered by time, in one partition per UTC date.
-
-    Args:
-        time_column: a row's time. Without one, that is the midnight that starts the row's date.
-        sort_by: the order within each file, which lets a filter on that column skip most of it.
-        follows_source: whether rows come unshuffled from a log that is filed by date. Otherwise a
-            write of many dates is shuffled, so that not every task adds a file to every date.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        columns: Columns,
-        date_column: str,
-        time_column: str | None = None,
-        sort_by: str | None = None,
-        follows_source: bool = False,
-    ) -> None:
-        super().__init__(spark, name, location, columns, date_column, {date_column: "date"})
-        self._time_column = time_column
-        self._sort_by = sort_by
-        self._follows_source = follows_source
-
-    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows in ``[start, end)``, opening only the dates that can hold them."""
-        return self._scan().where(self._within(start, end)).select(*self.columns)
+            specs = " ".join(map(self._spec, partitions))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
 
-    def row_time(self) -> Column:
-        """The time by which a row is placed in a window and expires."""
-        return F.col(self._time_column) if self._time_column else utc_midnight(self._partition)
-
-    def latest_before(self, end: datetime) -> datetime | None:
-        """The greatest stored time before ``end``, looking at the newest dates first."""
-        for day in reversed(self._days_touching(None, end)):
-            rows = self.read(midnight(day), min(end, midnight(day) + DAY))
-            if span := time_span(rows, self._time_column):
-                return span[1]
-        return None
-
-    def replace_window(
-        self, rows: DataFrame, start: datetime | None = None, end: datetime | None = None
-    ) -> None:
-        """Make ``[start, end)`` hold exactly the given rows of that window, even if there are none.
-
-        A window within a stored date is appended to while it is still empty, so only a rerun pays
-        for rewriting that date's other rows.
-        """
-        in_window = self._within(start, end)
-        length = (end - start) / DAY if start and end else math.inf
-        rows = self._clustered(self._dated(rows).where(in_window), length)
-        days = self._days_touching(start, end)
-        shared = [day for day in days if not self._covers(day, start, end)]
-        first, last = self._day_range(start, end)
-        if shared == [first] == [last] and self.read(start, end).isEmpty():
-            self._insert(rows)
-        else:
-            self._overwrite(rows.unionByName(self._scan(shared).where(~in_window)), days)
-
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace the stored rows that match a row of ``keys`` (null matches null) by ``rows``.
-
-        ``keys`` must include the table's time or date column, and is read twice.
-        """
-        if self._time_column:
-            keys = keys.withColumn(self._partition, utc_date(self._time_column))
-        touched = set(keys.agg(F.collect_set(self._partition)).first()[0])
-        if not touched:
+    def _drop(self, partitions: Collection[Partition]) -> None:
+        if not partitions:
             return
-        days = touched.intersection(self.partitions())
-        stored = self._scan(days).alias("stored")
-        matches = [F.expr(f"stored.{name} <=> replaced.{name}") for name in keys.columns]
-        kept = stored.join(keys.alias("replaced"), matches, "left_anti")
-        merged = self._dated(rows).unionByName(kept)
-        self._overwrite(self._clustered(merged, len(touched)), days)
+        # Dropping a partition of an adopted table only hides its rows, until the next adoption.
+        if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
+            nulls = ", ".join(["NULL"] * (len(self._stored_columns) - len(self._partitioning)))
+            for spec in map(self._spec, partitions):
+                self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} LIMIT 0")
+        specs = ", ".join(map(self._spec, partitions))
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
 
-    def expire(self, cutoff: datetime) -> None:
-        """Delete the rows strictly before ``cutoff``."""
-        days = self._days_touching(None, cutoff)
-        whole = [day for day in days if self._covers(day, None, cutoff)]
-        self._drop(whole)
-        split = days[len(whole) :]
-        if split and not self.read(None, cutoff).isEmpty():
-            self._overwrite(self._scan(split).where(self._within(cutoff, None)), split)
+    def _files(self, partitions: Collection[Partition]) -> set[str]:
+        return set(self._scan(partitions).inputFiles()) if partitions else set()
 
-    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(self._partition, self._sort_by)
-        super()._insert(rows, overwrite)
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        if self._time_column:
-            rows = rows.withColumn(self._partition, utc_date(self._time_column))
-        return rows.select(*self._stored_columns)
-
-    def _clustered(self, rows: DataFrame, days: float) -> DataFrame:
-        """Bring each date's rows together, while a busy date is still split over many tasks."""
-        if self._follows_source or days <= 2:
-            return rows
-        if days <= _MANY_DAYS:
-            return rows.hint("rebalance", self._partition)
-        # A rebalance goes by bytes, and would leave one task to open the files of all thin dates.
-        scattered = (F.xxhash64(self._partition), F.xxhash64(*rows.columns))
-        return rows.repartitionByRange(task_count(self.spark), *scattered)
-
-    def _within(self, start: datetime | None, end: datetime | None) -> Column:
-        first, last = self._day_range(start, end)
-        condition = within(self._time_column, start, end) if self._time_column else F.lit(True)
-        if start is not None:
-            condition &= F.col(self._partition) >= first
-        if end is not None:
-            condition &= F.col(self._partition) <= last
-        return condition
-
-    def _day_range(self, start: datetime | None, end: datetime | None) -> tuple[date, date]:
-        """The first and last date that can hold rows of ``[start, end)``."""
-        first, last = date.min, date.max
-        if start is not None:
-            skips_midnight = self._time_column is None and as_utc(start) > midnight(start)
-            first = midnight(start).date() + skips_midnight * DAY
-        if end is not None:
-            last = midnight(end - datetime.resolution).date()
-        return first, last
-
-    def _days_touching(self, start: datetime | None, end: datetime | None) -> list[date]:
-        first, last = self._day_range(start, end)
-        return [day for day in self.partitions() if first <= day <= last]
-
-    def _covers(self, day: date, start: datetime | None, end: datetime | None) -> bool:
-        """Whether ``[start, end)``, which touches ``day``, holds all of its rows."""
-        return self._time_column is None or (
-            (start is None or as_utc(start) <= midnight(day))
-            and (end is None or midnight(day) + DAY <= as_utc(end))
-        )
+    def _partition_of(self, folders: list[str]) -> Partition:
+        """The partition of a path that ends in folders such as ``view_date=2024-01-30``."""
+        own = zip(self._partitioning.values(), folders[-len(self._partitioning) :])
+        return tuple(_PARSERS[kind](folder.partition("=")[2]) for kind, folder in own)
+
+    def _spec(self, partition: Partition) -> str:
+        values = (f"{column} = '{value}'" for column, value in zip(self._partitioning, partition))
+        return f"PARTITION ({', '.join(values)})"
 
 
 class SnapshotTable(Table):
@@ -269,7 +134,7 @@ class SnapshotTable(Table):
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, columns: Columns) -> None:
-        super().__init__(spark, name, location, columns, "epoch", {"epoch": "bigint"})
+        super().__init__(spark, name, location, columns, {"epoch": "bigint"})
 
     def read(self) -> DataFrame:
         """All retained snapshots."""
@@ -286,7 +151,7 @@ class SnapshotTable(Table):
 
     def snapshot(self, snapshot_ts: datetime | None) -> DataFrame:
         """The rows of one snapshot. ``None`` stands for no snapshot, and has no rows."""
-        return self._scan([_epoch(snapshot_ts)] if snapshot_ts else []).select(*self.columns)
+        return self._scan([(_epoch(snapshot_ts),)] if snapshot_ts else []).select(*self.columns)
 
     def snapshot_as_of(self, at: datetime | None = None) -> DataFrame:
         """The state at ``at``, falling back to the last finished snapshot before it."""
@@ -297,11 +162,17 @@ class SnapshotTable(Table):
         epochs = [_epoch(time) for time in times]
         rows = rows.withColumn("epoch", F.unix_seconds("snapshot_ts"))
         rows = rows.where(F.col("epoch").isin(epochs))
-        self._overwrite(rows.hint("rebalance", "epoch") if len(epochs) > 1 else rows, epochs)
+        stored = [(epoch,) for epoch in self.partitions() if epoch in epochs]
+        self._overwrite(rows.hint("rebalance", "epoch") if len(epochs) > 1 else rows, stored)
+        self.mark_finished(*times)
+
+    def mark_finished(self, *times: datetime) -> None:
+        """Let snapshots count that have no rows, or that were written under another catalog."""
+        self._register([(_epoch(time),) for time in times])
 
     def expire(self, cutoff: datetime) -> None:
         """Delete the snapshots strictly before ``cutoff``."""
-        self._drop([epoch for epoch in self.partitions() if epoch < _epoch(cutoff)])
+        self._drop([(epoch,) for epoch in self.partitions() if epoch < _epoch(cutoff)])
 
 
 class ListTable(Table):
@@ -312,67 +183,31 @@ class ListTable(Table):
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, columns: Columns) -> None:
-        super().__init__(spark, name, location, columns, "edition", {"edition": "int"})
+        super().__init__(spark, name, location, columns, {"edition": "int"})
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        self._overwrite(rows.withColumn("edition", F.lit(0)), [0])
+        self._overwrite(rows.withColumn("edition", F.lit(0)), self._registered())
 
     def clear(self) -> None:
-        self._empty(0)
-
+        self._drop(self._registered())
 
-class KeyedTable(Table):
-    """One current row per non-null key, changed by upserts.
-
-    An upsert adds a version that holds just the changed rows, so it costs what it changes and never
-    overwrites stored data. Every ``FULL_COPY_EVERY``-th version is a full copy, which bounds how
-    many versions a read has to combine.
-    """
 
-    FULL_COPY_EVERY = 12
+class View:
+    """Some rows and columns of a stored table, under a name of their own in the catalog."""
 
-    def __init__(
-        self, spark: SparkSession, name: str, location: str, columns: Columns, keys: Sequence[str]
-    ) -> None:
-        bookkeeping = {"is_deleted": "boolean", "version": "bigint"}
-        super().__init__(spark, name, location, columns, "version", bookkeeping)
-        self.keys = list(keys)
+    def __init__(self, spark: SparkSession, name: str, statement: str) -> None:
+        self.spark = spark
+        self.name = name
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {statement}")
 
     def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing this state after the next upserts."""
-        newest = max(self.partitions(), default=None)
-        if newest is None:
-            return self._scan([]).select(*self.columns)
-        full_copy = newest - newest % self.FULL_COPY_EVERY
-        rows = self._scan([full_copy]).select(*self.columns)
-        if newest == full_copy:
-            return rows
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        changes = self._scan(range(full_copy + 1, newest + 1))
-        changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return self._apply(rows, changes)
-
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Store ``rows`` and delete the keys in ``deleted``. A key may occur once between them."""
-        changes = rows.select(*self.columns, F.lit(False).alias("is_deleted"))
-        if deleted is not None:
-            tombstones = deleted.select(*self.keys, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        versions = self.partitions()
-        version = max(versions, default=-1) + 1
-        if version % self.FULL_COPY_EVERY:
-            self._insert(changes.withColumn("version", F.lit(version)), overwrite=True)
-            return
-        bookkeeping = {"is_deleted": F.lit(False), "version": F.lit(version)}
-        self._overwrite(self._apply(self.read(), changes).withColumns(bookkeeping), [version])
-        self._drop([old for old in versions if old < version - self.FULL_COPY_EVERY])
+        return self.spark.table(self.name)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return changes.where("NOT is_deleted").select(*self.columns).unionByName(kept)
+    def redefine(self, statement: str) -> None:
+        self.spark.sql(f"ALTER VIEW {self.name} AS {statement}")
 
 
 def _epoch(moment: datetime) -> int:

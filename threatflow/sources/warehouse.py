@@ -8,34 +8,75 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from threatflow.functions.timegrid import HOUR, SLOT
 from threatflow.session import scratch_folder
 from threatflow.sources import schemas
-from threatflow.sources.tables import DailyTable, KeyedTable, ListTable, SnapshotTable, Table
+from threatflow.sources.daily import DailyTable, DeliveryTable
+from threatflow.sources.keyed import AssetTable, KeyedTable
+from threatflow.sources.tables import ListTable, SnapshotTable, View
 
+_VERDICT_AND_REACH = "threat_score, is_suspicious, domains, first_seen_ts, assessed_ts"
+# Each view's columns, and the rows of its table that it shows.
+_VIEWS = {
+    "clean_domain_views": (", ".join(schemas.VIEWS), "outcome = 'loaded'"),
+    "quarantined_views": (", ".join(schemas.TRIAGED_VIEWS), "outcome != 'loaded'"),
+    "dim_images": (
+        f"asset_id AS image_id, asset_ref AS image_url, {_VERDICT_AND_REACH}",
+        "kind = 'image'",
+    ),
+    "dim_scripts": (
+        f"asset_id AS script_id, asset_ref AS script_ref, is_inline, {_VERDICT_AND_REACH}",
+        "kind = 'script'",
+    ),
+}
 
-def _table(kind: type[Table], name: str, *layout: Any, **options: Any) -> cached_property:
-    return cached_property(lambda warehouse: warehouse.table(kind, name, *layout, **options))
+
+def _table(kind: type, name: str, *layout: Any, views: tuple[str, ...] = (), **options: Any) -> Any:
+    def declare(warehouse: Warehouse) -> Any:
+        qualified, location = f"{warehouse.database}.{name}", f"{warehouse.location}/{name}"
+        table = kind(warehouse.spark, qualified, location, *layout, **options)
+        for view in views:
+            _view(warehouse, view, table.name)
+        return table
+
+    return cached_property(declare)
+
+
+def _view(warehouse: Warehouse, name: str, source: str) -> View:
+    columns, condition = _VIEWS[name]
+    statement = f"SELECT {columns} FROM {source} WHERE {condition}"
+    return View(warehouse.spark, f"{warehouse.database}.{name}", statement)
+
+
+def _view_of(table: str, name: str) -> Any:
+    return cached_property(lambda warehouse: _view(warehouse, name, getattr(warehouse, table).name))
 
 
 class Warehouse:
-    """All stored layers under one folder. A table is created when a job first uses it."""
+    """All stored layers under one folder. A table is declared when it is first used."""
 
-    clean_views = _table(
-        DailyTable, "clean_domain_views", schemas.VIEWS, "view_date", follows_source=True
-    )
-    quarantine = _table(
-        DailyTable, "quarantined_views", schemas.QUARANTINED_VIEWS, "view_date", follows_source=True
+    triaged_views = _table(
+        DailyTable,
+        "triaged_views",
+        schemas.TRIAGED_VIEWS,
+        "view_date",
+        split_by={"outcome": "string"},
+        follows_source=True,
+        views=("clean_domain_views", "quarantined_views"),
     )
+    clean_views = _view_of("triaged_views", "clean_domain_views")
+    quarantine = _view_of("triaged_views", "quarantined_views")
     buckets = _table(
         DailyTable,
         "agg_domain_views_5min",
         schemas.BUCKETS,
         "view_date",
         "bucket_ts",
+        segment=SLOT,
         sort_by="bucket_ts",
     )
     user_sketches = _table(
-        DailyTable, "agg_domain_users_5min", schemas.USER_SKETCHES, "view_date", "bucket_ts"
+        DailyTable, "agg_domain_users_5min", schemas.USER_SKETCHES, "view_date", "bucket_ts", HOUR
     )
     profile = _table(
         DailyTable,
@@ -45,12 +86,12 @@ class Warehouse:
         sort_by="minute_offset",
     )
     anomalies = _table(
-        DailyTable, "agg_domain_traffic_anomaly", schemas.ANOMALIES, "run_date", "run_ts"
+        DailyTable, "agg_domain_traffic_anomaly", schemas.ANOMALIES, "run_date", "run_ts", HOUR
     )
     traffic_runs = _table(DailyTable, "finished_traffic_runs", schemas.RUNS, "run_date", "run_ts")
 
     extracted_assets = _table(
-        DailyTable,
+        DeliveryTable,
         "raw_extracted_assets",
         schemas.EXTRACTED_ASSETS,
         "ingest_date",
@@ -61,12 +102,16 @@ class Warehouse:
     script_queue = _table(ListTable, "stg_dim_scripts", schemas.SCRIPT_QUEUE)
     ranked_queue = _table(ListTable, "ranked_assessment_queue", schemas.RANKED_QUEUE)
     reassessment_queue = _table(ListTable, "reassessment_queue", schemas.REASSESSMENT_QUEUE)
-    dim_images = _table(KeyedTable, "dim_images", schemas.DIM_IMAGES, ["image_id"])
-    dim_scripts = _table(KeyedTable, "dim_scripts", schemas.DIM_SCRIPTS, ["script_id"])
-    downloads = _table(DailyTable, "asset_downloads", schemas.DOWNLOADS, "fetch_date", "fetched_ts")
-    asset_runs = _table(DailyTable, "finished_asset_runs", schemas.RUNS, "run_date", "run_ts")
+    swap_queue = _table(ListTable, "content_swap_queue", schemas.SWAP_QUEUE)
+    assets = _table(AssetTable, "dim_assets", schemas.ASSETS, views=("dim_images", "dim_scripts"))
+    dim_images = _view_of("assets", "dim_images")
+    dim_scripts = _view_of("assets", "dim_scripts")
+    downloads = _table(
+        DailyTable, "asset_downloads", schemas.DOWNLOADS, "fetch_date", "fetched_ts", HOUR
+    )
 
     signals = _table(SnapshotTable, "int_domain_signals", schemas.SIGNALS)
+    signal_runs = _table(DailyTable, "finished_signal_runs", schemas.RUNS, "run_date", "run_ts")
     image_blocks = _table(SnapshotTable, "agg_domain_blocking_by_image", schemas.IMAGE_BLOCKS)
     script_blocks = _table(SnapshotTable, "agg_domain_blocking_by_script", schemas.SCRIPT_BLOCKS)
     sms_blocks = _table(SnapshotTable, "agg_sms_blocking", schemas.SMS_BLOCKS)
@@ -75,15 +120,33 @@ class Warehouse:
     domain_history = _table(
         KeyedTable, "dim_domain_history", schemas.DOMAIN_HISTORY, ["domain", "valid_from"]
     )
+    decision_history = _table(
+        KeyedTable, "dim_decision_history", schemas.DECISION_HISTORY, ["domain", "valid_from"]
+    )
 
-    live_queue = _table(KeyedTable, "live_asset_queue", schemas.ASSET_QUEUE, ["kind", "asset_id"])
-    live_assets = _table(
-        KeyedTable, "live_suspicious_assets", schemas.LIVE_ASSETS, ["kind", "asset_id"]
+    live_counts = _table(
+        DeliveryTable, "live_view_counts", schemas.LIVE_COUNTS, "view_date", "bucket_ts", HOUR
+    )
+    live_queue = _table(AssetTable, "live_asset_queue", schemas.ASSET_QUEUE)
+    live_listings = _table(
+        KeyedTable, "live_suspicious_listings", schemas.LIVE_LISTINGS, list(schemas.PLACEMENTS)
     )
     live_domains = _table(KeyedTable, "live_suspect_domains", schemas.LIVE_DOMAINS, ["domain"])
-    live_sms = _table(KeyedTable, "live_sms_decisions", schemas.LIVE_SMS_DECISIONS, ["sms_id"])
+    live_sms = _table(
+        KeyedTable, "live_sms_decisions", schemas.LIVE_SMS_DECISIONS, ["sms_id"], "signals_ts"
+    )
+    live_mentions = _table(
+        DeliveryTable, "live_mentions", schemas.MENTIONS, "received_date", "received_ts", HOUR
+    )
+    live_visits = _table(
+        DeliveryTable, "live_suspect_visits", schemas.VISITS, "view_date", "view_ts", HOUR
+    )
     lure_visits = _table(
-        KeyedTable, "lure_visits", schemas.LURE_VISITS, ["sms_id", "user_id", "domain", "view_ts"]
+        KeyedTable,
+        "lure_visits",
+        schemas.LURE_VISITS,
+        ["view_ts", "sms_id", "user_id", "domain"],
+        "view_ts",
     )
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
@@ -107,11 +170,6 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, kind: type[Table], name: str, *layout: Any, **options: Any) -> Table:
-        """Declare a table of this warehouse. ``layout`` is its columns and what ``kind`` needs."""
-        qualified, location = f"{self.database}.{name}", f"{self.location}/{name}"
-        return kind(self.spark, qualified, location, *layout, **options)
-
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its offsets and state, beside the tables that it feeds."""
         return f"{self.location}/_streams/{stream}"

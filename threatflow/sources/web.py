@@ -5,17 +5,21 @@ This module uses the standard library alone, so that it can travel to executors
 
 from __future__ import annotations
 
+import hashlib
 import http.client
 import ipaddress
 import re
+import socket
+import ssl
 import time
+from collections.abc import Generator, Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import closing
-from typing import NamedTuple
+from itertools import islice
+from typing import Any, NamedTuple
 from urllib.parse import quote, urljoin, urlsplit
 
-TIMEOUT_SECONDS = 20
-MAX_PAYLOAD_BYTES = 16 * 1024 * 1024
-MAX_REDIRECTS = 5
+PART_BYTES = 4 << 20
 # Names under which no real site lives (RFC 2606, RFC 6762).
 RESERVED_NAMES = (
     "example",
@@ -27,28 +31,55 @@ RESERVED_NAMES = (
     "localhost",
     "test",
 )
+_PORTS = {"http": 80, "https": 443}
 
 
 class Download(NamedTuple):
-    """``outcome`` is ``answered``, ``not_public``, ``too_large`` or ``failed``."""
+    """One part of a download.
+
+    Attributes:
+        outcome: ``partial`` if more parts follow. The last part has ``answered``, ``not_public``,
+            ``redirect_loop``, ``timeout`` or ``failed``.
+        content_id: in the last part of an answer, the SHA-256 of all parts' payloads together.
+    """
 
     outcome: str
     http_status: int | None = None
     payload: bytes | None = None
+    content_id: str | None = None
 
 
-def download(url: str) -> Download:
-    """Get a whole payload or none, and only from public addresses, also after a redirect."""
-    deadline = time.monotonic() + TIMEOUT_SECONDS
+def download(url: str, timeout_seconds: float) -> Iterator[Download]:
+    """Stream a payload of any size through any number of redirects, from public addresses only."""
+    deadline = time.monotonic() + timeout_seconds
+    visited = set()
     try:
-        for _ in range(MAX_REDIRECTS + 1):
-            result, location = _request(url, deadline)
+        while url not in visited:
+            visited.add(url)
+            location = yield from _request(url, deadline)
             if location is None:
-                return result
+                return
             url = urljoin(url, location)
+        yield Download("redirect_loop")
+    except TimeoutError:
+        yield Download("timeout")
     except (OSError, ValueError, http.client.HTTPException):
-        return Download("failed")
-    return result
+        yield Download("failed")
+
+
+def overlapped(sources: Iterable[Iterator[Any]], at_once: int) -> Iterator[Any]:
+    """The items of slow iterators as they come. ``at_once`` of them are advanced at a time."""
+    waiting = iter(sources)
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {pool.submit(next, source, None): source for source in islice(waiting, at_once)}
+        while running:
+            for step in wait(running, return_when=FIRST_COMPLETED).done:
+                source = running.pop(step)
+                if (item := step.result()) is not None:
+                    yield item
+                elif (source := next(waiting, None)) is None:
+                    continue
+                running[pool.submit(next, source, None)] = source
 
 
 def may_be_public(host: str) -> bool:
@@ -61,30 +92,51 @@ def may_be_public(host: str) -> bool:
     return not is_reserved and re.fullmatch(r"([\w-]+\.)+[^\W\d][\w-]+", name) is not None
 
 
-def _request(url: str, deadline: float) -> tuple[Download, str | None]:
-    """The answer to one request, and where it redirects to, if anywhere."""
+def _public_address(host: str, port: int) -> str | None:
+    if not may_be_public(host):
+        return None
+    found = (entry[4][0] for entry in socket.getaddrinfo(host, port, type=socket.SOCK_STREAM))
+    return next((address for address in found if ipaddress.ip_address(address).is_global), None)
+
+
+def _seconds_until(deadline: float) -> float:
+    if (left := deadline - time.monotonic()) <= 0:
+        raise TimeoutError
+    return left
+
+
+def _request(url: str, deadline: float) -> Generator[Download, None, str | None]:
+    """Yield the answer to one request, or else return where it redirects to."""
     parts = urlsplit(url)
-    host = parts.hostname or ""
-    connect = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
-    if parts.scheme not in connect or not may_be_public(host):
-        return Download("not_public"), None
-    with closing(connect[parts.scheme](host, parts.port, timeout=TIMEOUT_SECONDS)) as connection:
-        # The peer is checked rather than the name, which could resolve differently each time.
-        connection.connect()
-        if not ipaddress.ip_address(connection.sock.getpeername()[0]).is_global:
-            return Download("not_public"), None
+    host, port = parts.hostname or "", parts.port or _PORTS.get(parts.scheme)
+    if parts.scheme not in _PORTS or not (address := _public_address(host, port)):
+        yield Download("not_public")
+        return None
+    with closing(http.client.HTTPConnection(host, port)) as connection:
+        # The checked address is dialled, since the name could resolve differently a second time.
+        connection.sock = socket.create_connection((address, port), _seconds_until(deadline))
+        connection.default_port = _PORTS[parts.scheme]
+        if parts.scheme == "https":
+            context = ssl.create_default_context()
+            connection.sock = context.wrap_socket(connection.sock, server_hostname=host)
         target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
         connection.request("GET", quote(target, safe="%/?=&:@!$'()*+,;"))
         response = connection.getresponse()
-        if 300 <= response.status < 400:
-            return Download("answered", response.status), response.getheader("Location")
-        payload = bytearray()
-        while block := response.read1(65536):
-            payload += block
-            if len(payload) > MAX_PAYLOAD_BYTES:
-                return Download("too_large", response.status), None
-            if time.monotonic() > deadline:
-                raise TimeoutError(url)
-        if response.length:
-            raise http.client.IncompleteRead(bytes(payload), response.length)
-        return Download("answered", response.status, bytes(payload)), None
+        if 300 <= response.status < 400 and (location := response.getheader("Location")):
+            return location
+        yield from _parts(response, deadline)
+        return None
+
+
+def _parts(response: http.client.HTTPResponse, deadline: float) -> Iterator[Download]:
+    digest, part = hashlib.sha256(), bytearray()
+    while block := response.read1(65536):
+        _seconds_until(deadline)
+        if len(part) >= PART_BYTES:
+            yield Download("partial", payload=bytes(part))
+            part.clear()
+        digest.update(block)
+        part += block
+    if response.length:
+        raise http.client.IncompleteRead(bytes(part), response.length)
+    yield Download("answered", response.status, bytes(part), digest.hexdigest())

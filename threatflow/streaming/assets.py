@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatflow.functions.arrays import sorted_union
 from threatflow.operators import dimensions
 from threatflow.operators.dimensions import ASSET_KEY
 from threatflow.operators.extraction import asset_tallies
 from threatflow.operators.replay import domain_state, on_their_domains
-from threatflow.operators.skew import skew_join
+from threatflow.operators.skew import only_keys, skew_join
 from threatflow.operators.views import clean_views
+from threatflow.plans.assets import add_placements
 from threatflow.session import materialize
+from threatflow.sources.keyed import AssetTable
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming.runtime import start_stream
 
@@ -26,34 +28,50 @@ def stream_new_assets(
     current_assets: Callable[[], DataFrame],
     warehouse: Warehouse,
     every: timedelta | None = None,
+    sweep_every: int = 30,
 ) -> StreamingQuery:
     """Queue each sighted asset that is not among the ``current_assets()`` once.
 
-    The stored queue is the only state. A later sighting adds to an asset's row, so no page is too
-    late and their order does not matter. An asset leaves the queue once it has a dimension row.
+    The stored queue is the only state, and a batch touches just the rows of its own assets. A later
+    sighting adds to an asset, so no page is too late and their order does not matter. The first
+    batch, and then one in ``sweep_every``, also removes the assets that have been assessed.
     """
+    queue, batches = warehouse.live_queue, count()
 
-    def store(pages: DataFrame) -> None:
-        assets = current_assets()
-        sighted = dimensions.assessment_queue(asset_tallies(clean_views(pages)), assets)
-        values = ["script_type", "domains", "first_seen_ts"]
-        queued = warehouse.live_queue.read().select(*ASSET_KEY, F.struct(*values).alias("queued"))
-        merged = sighted.join(queued, ASSET_KEY, "left").withColumns(
-            {
-                "script_type": F.expr("if(queued.script_type = 'inline', 'inline', script_type)"),
-                "domains": sorted_union("domains", "queued.domains"),
-                "first_seen_ts": F.least("first_seen_ts", "queued.first_seen_ts"),
-            }
-        )
-        warehouse.live_queue.upsert(
-            merged.where(~F.struct(*values).eqNullSafe(F.col("queued"))),
-            deleted=queued.join(assets, ASSET_KEY, "left_semi"),
-        )
+    def store(pages: DataFrame, _number: int) -> None:
+        assets = current_assets().select(*queue.rows.keys)
+        tallies = materialize(asset_tallies(clean_views(pages)))
+        keys = tallies.select(*queue.rows.keys)
+        unassessed = skew_join(tallies, only_keys(assets, keys), ASSET_KEY, "left_anti")
+        add_placements(queue, unassessed)
+        sighted = dimensions.queue_rows(unassessed)
+        queue.rows.upsert(_changed_rows(sighted, only_keys(queue.rows.read(), keys)))
+        if next(batches) % sweep_every == 0:
+            _remove_assessed(queue, assets)
 
     pages = raw_views.select("domain", "view_ts", "html")
     return start_stream("new_assets", pages, store, warehouse, every)
 
 
+def _changed_rows(sighted: DataFrame, queued: DataFrame) -> DataFrame:
+    values = F.struct("script_type", "first_seen_ts")
+    merged = sighted.join(queued.select(*ASSET_KEY, values.alias("queued")), ASSET_KEY, "left")
+    return merged.withColumns(
+        {
+            "script_type": F.expr("if(queued.script_type = 'inline', 'inline', script_type)"),
+            "first_seen_ts": F.least("first_seen_ts", "queued.first_seen_ts"),
+        }
+    ).where(~values.eqNullSafe(F.col("queued")))
+
+
+def _remove_assessed(queue: AssetTable, assets: DataFrame) -> None:
+    assessed = materialize(only_keys(assets, queue.rows.read().select(*queue.rows.keys)))
+    if not assessed.isEmpty():
+        for table in (queue.placements, queue.rows):
+            stored = table.read()
+            table.upsert(stored.where("false"), deleted=only_keys(stored, assessed))
+
+
 def stream_domain_signals(
     verdicts: DataFrame,
     current_assets: Callable[[], DataFrame],
@@ -62,22 +80,27 @@ def stream_domain_signals(
 ) -> StreamingQuery:
     """Keep the stored suspect domains current as verdicts arrive, in any order.
 
-    The state is one verdict per asset. A maximum cannot be taken back when an asset is cleared, so
-    the domains of the assets in a batch are summed up afresh from their suspicious assets.
+    The state is one verdict per asset, and a table has a row per domain and suspicious asset. A
+    maximum cannot be taken back when an asset is cleared, so the domains that a batch touches are
+    summed up afresh from their rows of that table.
     """
+    listings = warehouse.live_listings
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _number: int) -> None:
         judged = materialize(batch)
-        warehouse.live_assets.upsert(
-            judged.where("is_suspicious"), deleted=judged.where("is_suspicious IS NOT true")
-        )
-        assets = current_assets()
-        touched = materialize(on_their_domains(judged, assets).select("domain").distinct())
-        listings = on_their_domains(warehouse.live_assets.read(), assets)
-        states = skew_join(listings, touched, ["domain"], "left_semi").groupBy("domain")
-        domains = materialize(touched.join(states.agg(*domain_state()), "domain", "left"))
-        is_cleared = F.col("suspicious_image_count").isNull()
-        warehouse.live_domains.upsert(domains.where(~is_cleared), deleted=domains.where(is_cleared))
+        assets = only_keys(current_assets(), judged.select("asset_id", "kind"))
+        placed = materialize(on_their_domains(judged, assets))
+        domains = placed.select("domain").distinct()
+        before = materialize(only_keys(listings.read(), domains))
+        flagged = placed.where("is_suspicious").select(*listings.columns)
+        cleared = before.join(placed.where("is_suspicious IS NOT true"), listings.keys, "left_semi")
+        listings.upsert(flagged, deleted=cleared)
+
+        after = before.join(placed, listings.keys, "left_anti").unionByName(flagged)
+        states = domains.join(after.groupBy("domain").agg(*domain_state()), "domain", "left")
+        states = materialize(states)
+        is_clear = F.col("suspicious_image_count").isNull()
+        warehouse.live_domains.upsert(states.where(~is_clear), deleted=states.where(is_clear))
 
     newest = dimensions.newest_verdicts(verdicts)
     return start_stream("domain_signals", newest, store, warehouse, every, output_mode="update")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +21,12 @@ from threatflow.sources.warehouse import Warehouse
 def start_stream(
     name: str,
     rows: DataFrame,
-    store: Callable[[DataFrame], None],
+    store: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     every: timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch of ``rows`` to ``store``, resuming where the stream ``name`` last stopped.
+    """Pass each batch and its number to ``store``, resuming where the stream ``name`` stopped.
 
     With ``every`` the stream keeps running at that pace. Without, it ends once it has caught up.
     """
@@ -34,10 +35,10 @@ def start_stream(
 
     # A batch belongs to a copy of the session, in which a stateful stream turns adaptive execution
     # off. A global view hands it to the session of the tables, which can split skewed joins.
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+    def store_batch(batch: DataFrame, number: int) -> None:
         batch.createOrReplaceGlobalTempView(view)
         try:
-            store(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+            store(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
         finally:
             spark.catalog.dropGlobalTempView(view)
 
@@ -52,6 +53,31 @@ def start_stream(
     )
 
 
+def process_new_files(
+    name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], warehouse: Warehouse
+) -> None:
+    """For a batch job: pass on the files that no earlier call has finished, and wait for that.
+
+    A failure in ``store`` is raised as itself, not wrapped by the stream.
+    """
+    failures: list[Exception] = []
+
+    def watched(batch: DataFrame, number: int) -> None:
+        try:
+            store(batch, number)
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    try:
+        start_stream(name, rows, watched, warehouse, every=None).awaitTermination()
+    except StreamingQueryException:
+        if not failures:
+            raise
+    if failures:
+        raise failures[0]
+
+
 def hold_watermark(source: DataFrame, clock: Column, column: str) -> DataFrame:
     """A stream without rows that keeps the watermark on ``column`` just short of ``clock``.
 

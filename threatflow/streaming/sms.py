@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,30 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import instant, shifted
+from threatflow.functions.timegrid import EPOCH, instant, shifted, time_span
 from threatflow.operators import sms as messages
+from threatflow.operators.skew import only_keys
 from threatflow.operators.views import clean_views
-from threatflow.session import materialize
+from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import InputError
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming.runtime import start_stream
 
 
-def decide_messages(sms: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+def decide_messages(
+    sms: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, revisit: bool = False
+) -> None:
     """Upsert a decision on each of these messages, against the newest stored signals.
 
-    A decision keeps its message's tokens. They are judged again together with any further row of
-    that message, and when a newer snapshot appears within the lookback of the message's time. A
-    decision expires together with the snapshot that it was drawn from.
+    A decision keeps its message's tokens, which are judged again together with any further row of
+    that message. With ``revisit``, so are all messages within the lookback of those signals.
     """
     signals_ts = warehouse.signals.latest()
     if signals_ts is None:
         raise InputError("no signals are stored yet")
     arrived = materialize(messages.sms_domains(sms).drop("token_no"))
-    is_recent = F.col("received_ts") >= instant(signals_ts - settings.sms_lookback)
-    is_due = (F.col("signals_ts") < instant(signals_ts)) & is_recent.eqNullSafe(True)
-    stored = warehouse.live_sms.read()
-    reopened = stored.join(arrived, "sms_id", "left_semi").union(stored.where(is_due))
+    due = arrived.select("sms_id")
+    if revisit:
+        is_recent = F.col("received_ts") >= instant(signals_ts - settings.sms_lookback)
+        due = due.union(warehouse.live_sms.keys_where(is_recent))
+    reopened = only_keys(warehouse.live_sms.read(), due)
     earlier = reopened.withColumn("domain", F.explode("tokens")).select(*arrived.columns)
     decisions = messages.judge_mentions(
         arrived.union(earlier),
@@ -40,11 +44,7 @@ def decide_messages(sms: DataFrame, warehouse: Warehouse, settings: Settings = D
         settings.severity,
         distinct_hits=True,
     )
-    has_expired = F.col("signals_ts") < instant(settings.retention.snapshot_cutoff(signals_ts))
-    warehouse.live_sms.upsert(
-        decisions.withColumn("signals_ts", instant(signals_ts)),
-        deleted=stored.where(has_expired & ~is_due).join(arrived, "sms_id", "left_anti"),
-    )
+    warehouse.live_sms.upsert(decisions.withColumn("signals_ts", instant(signals_ts)))
 
 
 def stream_sms_blocking(
@@ -53,51 +53,71 @@ def stream_sms_blocking(
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Run :func:`decide_messages` on each batch, so new signals take effect without a restart."""
-    return start_stream(
-        "sms_blocking",
-        sms,
-        lambda batch: decide_messages(batch, warehouse, settings),
-        warehouse,
-        every,
+    """Decide on messages as they arrive, and revisit the recent ones when the signals change.
+
+    The log of finished signals runs is a second source, so new signals start a batch even when no
+    message comes.
+    """
+    signal_runs = warehouse.spark.readStream.schema("run_ts timestamp").options(
+        recursiveFileLookup=True, ignoreMissingFiles=True
     )
 
+    def store(batch: DataFrame, _number: int) -> None:
+        if announced := time_span(batch, "run_ts"):
+            warehouse.signals.mark_finished(max(announced[1], warehouse.signals.latest() or EPOCH))
+        decide_messages(batch, warehouse, settings, revisit=announced is not None)
+
+    events = sms.unionByName(signal_runs.parquet(warehouse.signal_runs.location), True)
+    return start_stream("sms_blocking", events, store, warehouse, every)
+
 
 def stream_lure_visits(
     sms: DataFrame,
     raw_views: DataFrame,
-    suspects: DataFrame,
+    current_suspects: Callable[[], DataFrame],
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
-    horizon: timedelta | None = None,
 ) -> StreamingQuery:
     """Store an alert when a user views a suspect domain within an hour of a message that named it.
 
-    Both streams are cut down to distinct rows about suspect domains before they are joined. By
-    default the join remembers them all, so that either side may arrive any time later. ``horizon``
-    bounds that state, and gives up rows that lag the newest event time by more.
+    There is no stream state. Both sides go into tables by the hour, and a batch meets only the
+    hours that it touches, so either side may arrive any time later. A view counts if its domain is
+    among the ``current_suspects()`` when it arrives, even if it was not yet when the message did.
     """
+    stored_mentions, stored_visits = warehouse.live_mentions, warehouse.live_visits
+
+    def store(batch: DataFrame, number: int) -> None:
+        visits = messages.suspect_visits(batch, current_suspects())
+        mentions = batch.where("received_ts IS NOT NULL").select(*stored_mentions.columns)
+        visits, mentions = materialize(visits.distinct()), materialize(mentions.distinct())
+        run_together(
+            warehouse.spark,
+            lambda: stored_visits.replace_delivery(visits, number),
+            lambda: stored_mentions.replace_delivery(mentions, number),
+        )
+        window = messages.LURE_WINDOW
+        earlier = stored_mentions.read_around(_both_ends(visits, "view_ts", -window, "received_ts"))
+        later = stored_visits.read_around(_both_ends(mentions, "received_ts", window, "view_ts"))
+        pairs = messages.followed_mentions(earlier, visits)
+        _store_alerts(pairs.union(messages.followed_mentions(mentions, later)), warehouse)
+
     in_time = raw_views.where(F.col("ingest_ts") <= shifted("view_ts", settings.lateness))
-    lures = messages.lures(sms, suspects)
-    visits = messages.suspect_visits(clean_views(in_time), suspects)
-    if horizon is not None:
-        delay = f"{horizon.total_seconds():.0f} seconds"
-        lures = lures.withWatermark("received_ts", delay)
-        visits = visits.withWatermark("view_ts", delay)
-    sent_in = messages.lure_period("received_ts")
-    lures = lures.dropDuplicates().withColumn("period", F.explode(F.array(sent_in, sent_in + 1)))
-    visits = visits.dropDuplicates().withColumn("period", messages.lure_period("view_ts"))
-    pairs = lures.join(visits, ["domain", "user_id", "period"]).where(
-        (F.col("view_ts") >= F.col("received_ts"))
-        & (F.col("view_ts") < F.col("received_ts") + F.lit(messages.LURE_WINDOW))
-    )
+    views = clean_views(in_time).select(*stored_visits.columns)
+    events = messages.addressed_mentions(sms).unionByName(views, allowMissingColumns=True)
+    return start_stream("lure_visits", events, store, warehouse, every)
+
 
-    def store(batch: DataFrame) -> None:
-        alerts = warehouse.lure_visits
-        earliest = batch.groupBy(*alerts.keys).agg(F.min("received_ts").alias("received_ts"))
-        stored = alerts.read().withColumnRenamed("received_ts", "stored_ts")
-        compared = earliest.join(stored, alerts.keys, "left")
-        alerts.upsert(compared.where("stored_ts IS NULL OR received_ts < stored_ts"))
+def _both_ends(rows: DataFrame, column: str, span: timedelta, name: str) -> DataFrame:
+    return rows.select(F.explode(F.array(column, shifted(column, span))).alias(name))
 
-    return start_stream("lure_visits", pairs, store, warehouse, every)
+
+def _store_alerts(pairs: DataFrame, warehouse: Warehouse) -> None:
+    alerts = warehouse.lure_visits
+    earliest = materialize(pairs.groupBy(*alerts.keys).agg(F.min("received_ts").alias("new_ts")))
+    stored = only_keys(alerts.read(), earliest.select(*alerts.keys))
+    alerts.upsert(
+        earliest.join(stored, alerts.keys, "left")
+        .where("received_ts IS NULL OR new_ts < received_ts")
+        .withColumn("received_ts", F.col("new_ts"))
+    )

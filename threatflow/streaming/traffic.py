@@ -7,30 +7,37 @@ the watermark only releases state that no later view can change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatflow.config import DEFAULTS, Settings
+from threatflow.config import DEFAULTS, AnomalyRule, Settings
 from threatflow.functions.timegrid import (
+    DAY,
     HOUR,
     SLOT,
     floor_time,
-    instant,
+    midnight,
+    next_slot_index,
     period_start,
+    require_slot,
     shifted,
     time_span,
     within,
 )
-from threatflow.operators import traffic
+from threatflow.operators import quality, traffic
 from threatflow.operators.views import arrived_in_time, clean_views
 from threatflow.plans.traffic import store_runs
 from threatflow.session import materialize
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming.runtime import hold_watermark, start_stream
 
+_Baselines = Callable[[datetime, datetime], DataFrame]
+
 
 def stream_views_5min(
     raw_views: DataFrame,
@@ -59,7 +66,7 @@ def stream_views_5min(
         .agg(F.count("is_view").alias("views"), F.count("user_id").alias("unique_users"))
     )
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _number: int) -> None:
         changed = materialize(batch)
         warehouse.buckets.replace_keys(changed, changed.select(*key))
 
@@ -73,33 +80,81 @@ def stream_traffic_anomaly(
     last: datetime | None = None,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
-    complete_until: datetime | None = None,
 ) -> StreamingQuery:
     """Store each run from ``first`` to ``last`` once, from the views that had arrived by its slot.
 
-    A slot has ended when a later view arrives. Baselines come from the stored profile. To replay a
-    finished feed in a single batch, ``complete_until`` ends the slots before that time in any case.
+    Each batch adds its counts per bucket and slot of arrival to a table. A slot has ended when a
+    later view arrives, and is then flagged from those counts and the stored profile. No view ends
+    the last slots of a finished feed: call :func:`close_slots` once that is drained.
     """
-    clock = F.col("ingest_ts")
-    if complete_until is not None:
-        clock = F.when(clock < instant(complete_until), instant(complete_until)).otherwise(clock)
+    baselines = _daily_baselines(warehouse, settings.anomaly)
+
+    def store(batch: DataFrame, number: int) -> None:
+        counts = materialize(
+            clean_views(batch)
+            .groupBy(
+                "domain",
+                floor_time("view_ts").alias("bucket_ts"),
+                next_slot_index("ingest_ts").alias("arrival_slot"),
+            )
+            .agg(F.count("*").alias("views"))
+            .withColumn("known_ts", period_start(F.col("arrival_slot")))
+        )
+        can_count = F.col("known_ts") <= shifted("bucket_ts", HOUR)
+        needed = counts.where(can_count & within("bucket_ts", first and first - HOUR, last))
+        warehouse.live_counts.replace_delivery(needed, number)
+        if arrivals := time_span(counts, "known_ts"):
+            ended = arrivals[1] - SLOT
+            _flag_until(warehouse, first, min(ended, last or ended), baselines, settings.anomaly)
+
+    arriving = raw_views.select("domain", "view_ts", "ingest_ts")
+    return start_stream("traffic_anomaly", arriving, store, warehouse, every)
+
+
+def close_slots(
+    warehouse: Warehouse, first: datetime | None, last: datetime, settings: Settings = DEFAULTS
+) -> None:
+    """End the stream's open slots up to ``last``, when every view due by then has been read."""
+    baselines = _daily_baselines(warehouse, settings.anomaly)
+    _flag_until(warehouse, first, require_slot(last), baselines, settings.anomaly)
+
+
+def _flag_until(
+    warehouse: Warehouse,
+    first: datetime | None,
+    last: datetime,
+    baselines: _Baselines,
+    rule: AnomalyRule,
+) -> None:
+    """Store the runs after the newest finished one."""
+    if finished := warehouse.traffic_runs.latest_before(last + SLOT):
+        first = max(finished + SLOT, first or finished)
+    elif first is None and (counted := time_span(warehouse.live_counts.read(), "bucket_ts")):
+        first = counted[0] + SLOT
+    if first is None or first > last:
+        return
     last_hours = (
-        clean_views(raw_views)
-        .where(within("view_ts", first and first - HOUR, last))
-        .withColumn("slot", traffic.runs_counting("view_ts"))
+        warehouse.live_counts.read(first - HOUR, last)
+        .withColumn("slot", traffic.runs_counting("bucket_ts"))
         .withColumn("run_ts", period_start(F.col("slot")))
-        .where(F.expr("ingest_ts <= run_ts") & within("run_ts", first, last and last + SLOT))
-        .select("run_ts", "domain")
-        .withWatermark("run_ts", "0 seconds")
-        .unionByName(hold_watermark(raw_views, clock, "run_ts"), allowMissingColumns=True)
+        .where(F.expr("arrival_slot <= slot") & within("run_ts", first, last + SLOT))
         .groupBy("run_ts", "domain")
-        .agg(F.count("*").alias("last_hour_views"))
+        .agg(F.sum("views").alias("last_hour_views"))
     )
+    flagged = traffic.flag_spikes(last_hours, baselines(first, last), rule)
+    store_runs(quality.enforce(flagged, quality.anomaly_expectations(rule)), warehouse, first, last)
+
+
+def _daily_baselines(warehouse: Warehouse, rule: AnomalyRule) -> _Baselines:
+    """The norms for a range of runs, summed up again only when the date or the profile changes."""
+
+    @lru_cache(maxsize=1)
+    def of_days(first: datetime, last: datetime, _profile_fingerprint: int) -> DataFrame:
+        norms = traffic.baseline_30d(warehouse.profile.read(), first, last + DAY - SLOT, rule)
+        return materialize(norms)
 
-    def store(batch: DataFrame) -> None:
-        ended = materialize(batch)
-        if runs := time_span(ended, "run_ts"):
-            baselines = traffic.baseline_30d(warehouse.profile.read(), *runs, settings.anomaly)
-            store_runs(traffic.flag_spikes(ended, baselines, settings.anomaly), warehouse, *runs)
+    def of_runs(first: datetime, last: datetime) -> DataFrame:
+        history = (traffic.baseline_start(first, rule), midnight(last))
+        return of_days(midnight(first), midnight(last), warehouse.profile.fingerprint(*history))
 
-    return start_stream("traffic_anomaly", last_hours, store, warehouse, every)
+    return of_runs
