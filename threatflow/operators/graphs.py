@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threatflow.functions.arrays import rows_of
 from threatflow.operators.skew import skew_join
-from threatflow.session import write_pass
+from threatflow.session import LatestPass, write_pass
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = ("node", "neighbour")
     both_ways = rows_of(dict(zip(ends, map(F.col, order))) for order in (ends, ends[::-1]))
     moves: list[DataFrame] = []
+    remaining = LatestPass()
     while True:
-        edges = write_pass(edges.where("node != neighbour").select(both_ways).distinct())
+        edges = remaining.write(edges.where("node != neighbour").select(both_ways).distinct())
         if moves and edges.isEmpty():
             break
         own, other = (F.expr(f"(xxhash64('{len(moves)}', {e}) AS draw, {e} AS name)") for e in ends)

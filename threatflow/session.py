@@ -92,10 +92,29 @@ def write_pass(rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's estimate of its size, which every such join squares. After a dozen
     passes, planning stalls on the sheer length of that number. Written files have their real size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class LatestPass:
+    """Like :func:`write_pass`, for a loop in which each pass makes the one before it useless."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass, and then remove the folder that this object made for the last."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _written(rows, folder)
+        if self._folder:
+            filesystem, location = _locate(rows.sparkSession, self._folder)
+            filesystem.delete(location, True)
+        self._folder = folder
+        return stored
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def task_count(spark: SparkSession) -> int:
