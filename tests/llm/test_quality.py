@@ -107,10 +107,11 @@ def test_unlabelled_junk_is_rejected_despite_wrong_labels(spark):
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    docs = table(spark, "documents", [(None, "a"), (1, "b"), *((n, "c") for n in range(500))])
-    doubtful = [(None, 1), (0, None), (1, 1), (1, 1), (2, 0), (2, 1), (999, 1)]
+    texts = [(None, "a"), (1, "b"), (500, "c1"), *((n, f"c{n}") for n in range(500))]
+    docs = table(spark, "documents", texts)
+    doubtful = [(None, 1), (0, None), (1, 1), (1, 1), (2, 0), (2, 1), (500, 1), (999, 1)]
     assert rows(labelled_sample(docs, table(spark, "labels", doubtful), "quality", 9)) == [
-        (1, True, "c")
+        (1, True, "c1")
     ]
     labels = table(spark, "labels", [(n, n % 2) for n in range(500)])
     sample = rows(labelled_sample(docs, labels, "quality", 9))

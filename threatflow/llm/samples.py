@@ -25,7 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """``doc_id``, ``text`` and a boolean ``label`` of at most ``max_rows`` labelled documents.
 
     ``max_rows`` also bounds what is broadcast. Null ids and labels teach nothing, nor do ids whose
-    labels disagree. An id with several rows gives its greatest text.
+    labels disagree. An id with several rows gives its greatest text. Equal texts with equal labels
+    count once, so that one much-copied document cannot dominate a model.
     """
     known = (
         labels.groupBy("doc_id")
@@ -39,4 +40,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .join(F.broadcast(bounded_sample(materialize(known), "doc_id", max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
+        .groupBy("label", "text")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "label", "text")
     )
