@@ -25,6 +25,10 @@ PAGES = {
     f"<article>{STORY}<ul>{LINKS}</ul><aside>More</aside><p hidden>x<p style='display:none'>": TEXT,
     f"<form><div class='has-sidebar'>{STORY}</div><div role=navigation>Home</div></form>": TEXT,
     f"<div class='sidebar-layout'><main>{STORY}</main></div>": TEXT,
+    f"<div><div>We use cookies.</div><div>{STORY}</div><div>{CHATTER[:150]}</div></div>": TEXT,
+    f"<table><tr><td>{LINKS}<td>{STORY}<td>Some words on the side</table>": TEXT,
+    "<div><div><h1>Title</h1></div><div><div class=entry>" + STORY[14:]: TEXT,
+    f"<article><h2>Title</h2><div class=content>{STORY[14:]}</div></article>Imprint": TEXT,
     f"<nav>Never closed<article>{STORY}</article>": TEXT,
     f"<title><p>t</title><script>'</p>'</SCRIPT><style>p{{}}</style><!-- <p>c -->{STORY}": TEXT,
     "<article><header><h1>Kept</h1></header><p>a<span class=ad>b</span> c": "Kept\na c",

@@ -62,10 +62,13 @@ _NOISE_WORDS = set(
 _STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 _PATH_STEPS = 6
-# Text counts a little less for each further container around it, so the tightest one wins.
-_DECAY = 0.8
+# Text counts less for each further container around it, so the tightest one wins.
+_DECAY = 0.6
+_DECAY_OF_PARTS = 0.98
 _STORY_BONUS = 1.5
-_HEADLINE_BONUS = 1.4
+_HEADLINE_BONUS = 2.6
+# The share of a page's prose from which the headline's container is more than a title block.
+_BODY_SHARE = 0.2
 
 
 @dataclass(eq=False)
@@ -74,7 +77,9 @@ class Element:
 
     Attributes:
         scope: the index of the nearest element that no stray end tag may close by implication.
-        prose: its text outside links and noise, discounted by depth.
+        prose: the characters outside links and noise.
+        near_prose: the same, discounted by depth.
+        holds_article: whether a container inside it has both the headline and a body of prose.
     """
 
     index: int
@@ -84,6 +89,7 @@ class Element:
     scope: int = 0
     is_story: bool = False
     in_story: bool = False
+    in_article: bool = False
     is_noise: bool = False
     in_link: bool = False
     has_headline: bool = False
@@ -91,13 +97,20 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
-    prose: float = 0.0
+    prose: int = 0
+    near_prose: float = 0.0
+    headline_prose: int = 0
+    holds_article: bool = False
+
+    def is_candidate(self) -> bool:
+        """Whether it may be the main container. Parts of a marked article may not."""
+        return self.tag in _CONTAINERS and self.prose > 0 and not self.in_article
 
     def score(self) -> float:
         return (
-            self.prose
+            self.near_prose
             * (_STORY_BONUS if self.is_story else 1)
-            * (_HEADLINE_BONUS if self.has_headline else 1)
+            * (_HEADLINE_BONUS if self.has_headline and not self.holds_article else 1)
         )
 
     def path(self) -> str:
@@ -129,13 +142,11 @@ class Page:
         self._parse(html)
         self._find_noise()
         self._add_up_prose()
+        self._find_headlined_article()
 
     def container(self, paths: Sequence[str] = ()) -> Element | None:
         """The best container at the first of ``paths`` that the page has, else the best of all."""
-        ranked = sorted(
-            (element for element in self._elements if element.tag in _CONTAINERS and element.prose),
-            key=lambda element: -element.score(),
-        )
+        ranked = sorted(filter(Element.is_candidate, self._elements), key=lambda one: -one.score())
         by_path = {element.path(): element for element in reversed(ranked)} if paths else {}
         return next((by_path[path] for path in paths if path in by_path), next(iter(ranked), None))
 
@@ -197,6 +208,7 @@ class Page:
             scope=index if tag in _SCOPES else parent.scope,
             is_story=is_story and not noise,
             in_story=is_story or parent.in_story,
+            in_article=parent.in_article or parent.tag == "article",
             is_noise=bool(noise) or is_hidden,
             in_link=parent.in_link or tag == "a" and "href" in source.lower(),
             has_headline=tag == "h1",
@@ -233,15 +245,34 @@ class Page:
             element.is_noise |= element.parent.is_noise
 
     def _add_up_prose(self) -> None:
-        """Sections, and containers with siblings of their class, are parts of one text."""
+        """Sections, and containers with siblings of their class, are parts of one text.
+
+        A container that merely wraps another one adds no distance either.
+        """
         named = (element for element in self._elements if element.name)
         alike = Counter((element.parent, element.name) for element in named)
+        largest_container_in: Counter[Element] = Counter()
+        for element in self._elements:
+            element.near_prose = element.prose = 0 if element.is_noise else element.prose
+        for element in reversed(self._elements[1:]):
+            parent, decay = element.parent, 1.0
+            if element.tag in _CONTAINERS:
+                is_part = element.tag == "section" or alike[parent, element.name] > 1
+                is_wrapper = element.prose == largest_container_in[element]
+                decay = _DECAY_OF_PARTS if is_part or is_wrapper else _DECAY
+                largest_container_in[parent] = max(largest_container_in[parent], element.prose)
+            parent.prose += element.prose
+            parent.near_prose += decay * element.near_prose
+
+    def _find_headlined_article(self) -> None:
+        """A headline speaks for the containers around it, up to the first that has a body too."""
+        enough = _BODY_SHARE * self._elements[0].prose
         for element in reversed(self._elements[1:]):
-            if element.is_noise:
-                element.prose = 0
-            is_part = element.tag in ("section", "td") or alike[element.parent, element.name] > 1
-            decay = 1 if element.tag not in _CONTAINERS else 0.98 if is_part else _DECAY
-            element.parent.prose += decay * element.prose
+            headline = element.prose if element.tag == "h1" else element.headline_prose
+            has_both = element.has_headline and element.prose - headline >= enough
+            is_article = has_both and element.is_candidate()
+            element.parent.headline_prose += headline
+            element.parent.holds_article |= is_article or element.holds_article
 
 
 def _read_attributes(source: str) -> tuple[str, set[str], bool]:
