@@ -103,6 +103,19 @@ def test_a_later_process_opens_no_searched_file_and_writes_only_news(spark, new_
     assert rows(by_name, "script_ref", "domains") == [("grabFields()", ["a.test", "c.test"])]
 
 
+def test_extracting_a_range_again_rewrites_only_its_own_deliveries(new_feed, warehouse):
+    feed, table = new_feed(), warehouse.extracted_assets
+    assets.extract_new_pages(feed.inputs, warehouse, T, then=lambda _: None)
+    first_delivery = stored_files(table.location)
+    feed.deliver([LATE_VIEW, view("c.test", T, html=PAGE)])
+    assets.extract_new_pages(feed.inputs, warehouse, NEXT, then=lambda _: None)
+    sightings = rows(table.read())
+    for _ in range(2):
+        assets.run_extraction(feed.inputs, warehouse, T - SECOND, T)
+        assert rows(table.read()) == sightings
+    assert first_delivery < stored_files(table.location)
+
+
 def test_the_cycles_own_verdicts_reach_both_histories(new_feed, warehouse):
     midnight = at("2024-01-31")
     with pytest.raises(InputError, match="no decisions"):

@@ -19,12 +19,19 @@ def test_catalog_tables_are_read_and_streamed_with_the_declared_schema(spark, wa
     views.write.partitionBy("view_date").saveAsTable(f"{warehouse.database}.{VIEWS}", format="orc")
     inputs = Inputs(spark, f"catalog:{warehouse.database}")
     assert inputs.require(VIEWS).dtypes == list(schemas.VIEWS.items())
+    assert inputs.is_partitioned_by(VIEWS, "view_date")
 
     stream_views_5min(inputs.stream(VIEWS), warehouse).awaitTermination()
     for buckets in (views_5min(spark, inputs.folder), warehouse.buckets.read()):
         assert rows(buckets, "domain", "bucket_ts") == [("a", T), ("b", T - DAY)]
 
 
+def test_a_folder_is_partitioned_only_if_it_has_such_subfolders(spark, tmp_path, dataset):
+    (tmp_path / f"{VIEWS}.parquet" / "view_date=2024-01-30").mkdir(parents=True)
+    assert Inputs(spark, str(tmp_path)).is_partitioned_by(VIEWS, "view_date")
+    assert not dataset().is_partitioned_by(VIEWS, "view_date")
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Inputs(spark, str(tmp_path)).stream(VIEWS)

@@ -45,7 +45,8 @@ def only_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     :func:`lookup_join`, so a small batch never makes the table shuffle.
     """
     keys, first = materialize(keys.distinct()), keys.columns[0]
-    size, lowest, highest = keys.agg(_total_bytes(), F.min(first), F.max(first)).first()
+    summary = keys.agg(_total_bytes(), F.min(first), F.max(first)).toArrow()
+    size, lowest, highest = (column[0].as_py() for column in summary.columns)
     nearby = stored.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
     if size <= BROADCAST_BYTES:
         return nearby.join(F.broadcast(keys), keys.columns, "left_semi").select(*stored.columns)

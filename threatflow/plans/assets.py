@@ -90,7 +90,9 @@ def run_extraction(
     """Extract the assets of the pages that arrived in ``[start, end)``, replacing that range."""
     table = warehouse.extracted_assets
     raw_views = inputs.require(VIEWS, may_be_empty=table.is_new())
-    table.replace_window(extraction.asset_sightings(clean_views(raw_views)), start, end)
+    sightings = extraction.asset_sightings(clean_views(raw_views))
+    by_date = inputs.is_partitioned_by(VIEWS, "view_date")
+    table.replace_window(sightings, start, end, come_by_date=by_date)
 
 
 def extract_new_pages(

@@ -117,7 +117,8 @@ WITH due AS (
     JOIN asset_fetches USING (fetch_id)
     WHERE is_inline IS NOT true AND EXISTS (
         FROM ({CONTENT_SWAPS}) swap
-        WHERE swap.url = served.url AND swap.fetched_ts > coalesce(asset.assessed_ts, '-infinity'))
+        WHERE swap.url = served.url AND swap.fetched_ts <= {T}
+          AND swap.fetched_ts > coalesce(asset.assessed_ts, '-infinity'))
 ), scored AS (
     SELECT *, CASE WHEN contains(bytes, '{b"grabFields".hex(" ").upper()}') THEN 0.9375
                    WHEN contains(bytes, '{b"verify".hex(" ").upper()}') THEN 0.75

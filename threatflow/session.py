@@ -75,6 +75,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

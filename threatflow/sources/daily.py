@@ -42,8 +42,6 @@ class DailyTable(Table):
             alone. A load of history leaves its earlier dates whole, and a date keeps its layout.
         split_by: further partition columns.
         sort_by: the order within each file, which lets a filter on that column skip most of it.
-        follows_source: whether rows come unshuffled from a log that is filed by date. Otherwise a
-            write to many partitions is shuffled, so that not every task adds a file to each.
     """
 
     def __init__(
@@ -57,7 +55,6 @@ class DailyTable(Table):
         segment: timedelta | None = None,
         split_by: Columns | None = None,
         sort_by: str | None = None,
-        follows_source: bool = False,
     ) -> None:
         by_time = {date_column: "date"} | ({"from_minute": "int"} if segment else {})
         super().__init__(spark, name, location, columns, {**by_time, **(split_by or {})})
@@ -65,7 +62,6 @@ class DailyTable(Table):
         self._time_column = time_column
         self._segment = segment
         self._sort_by = sort_by
-        self._follows_source = follows_source
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows in ``[start, end)``, opening only the partitions that can hold them."""
@@ -96,23 +92,28 @@ class DailyTable(Table):
         self._insert(self._filed(rows, date.min))
 
     def replace_window(
-        self, rows: DataFrame, start: datetime | None = None, end: datetime | None = None
+        self,
+        rows: DataFrame,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        come_by_date: bool = False,
     ) -> None:
         """Make ``[start, end)`` hold exactly the given rows of that window, even if there are none.
 
         A window within a stored partition is appended to while it is still empty, so only a rerun
-        pays for rewriting that partition's other rows.
+        pays for rewriting that partition's other rows. Rows for many partitions are shuffled, so
+        that not every task adds a file to each, unless they ``come_by_date`` from their source.
         """
         first, last = self._day_range(start, end)
         days = (last - first).days + 1
         divided_from = first if days <= _BULK_DAYS else as_utc(end).date() if end else date.max
-        pieces = days
+        pieces = 1 if come_by_date else days
         if self._segment and end:
             since = max(as_utc(start or midnight(end)), midnight(divided_from))
             pieces += math.ceil((as_utc(end) - since) / self._segment)
         in_window = self._within(start, end)
         rows = self._filed(rows, divided_from).where(in_window)
-        touched = self._touching(start, end)
+        touched = self._to_replace(start, end)
         shared = [partition for partition in touched if not self._covers(partition, start, end)]
         if shared and shared == touched and days == 1 and self.read(start, end).isEmpty():
             self._insert(self._clustered(rows, pieces))
@@ -179,7 +180,7 @@ class DailyTable(Table):
 
     def _clustered(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Bring each partition's rows together, while a busy one is still split over many tasks."""
-        if self._follows_source or partitions <= 2:
+        if partitions <= 2:
             return rows
         if partitions <= _MANY_PARTITIONS:
             return rows.hint("rebalance", *self._partitioning)
@@ -214,6 +215,9 @@ class DailyTable(Table):
             and (end is None or self._span(partition)[0] < as_utc(end))
         ]
 
+    def _to_replace(self, start: datetime | None, end: datetime | None) -> list[Partition]:
+        return self._touching(start, end)
+
     def _covers(self, partition: Partition, start: datetime | None, end: datetime | None) -> bool:
         since, until = self._span(partition)
         return (start is None or as_utc(start) <= since) and (end is None or until <= as_utc(end))
@@ -273,10 +277,16 @@ class DeliveryTable(DailyTable):
         earlier_try = [partition for partition in self._registered() if partition[-1] == delivery]
         self._overwrite(self._clustered(rows, len(segments)), earlier_try)
 
-    def replace_window(
-        self, rows: DataFrame, start: datetime | None = None, end: datetime | None = None
-    ) -> None:
-        super().replace_window(rows.withColumn("delivery", F.lit(_NO_DELIVERY)), start, end)
+    def replace_window(self, rows: DataFrame, *window: datetime | None, **options: Any) -> None:
+        super().replace_window(rows.withColumn("delivery", F.lit(_NO_DELIVERY)), *window, **options)
+
+    def _to_replace(self, start: datetime | None, end: datetime | None) -> list[Partition]:
+        """Of a date that the window splits, only the deliveries with rows in the window."""
+        touched = self._touching(start, end)
+        split = [partition for partition in touched if not self._covers(partition, start, end)]
+        in_window = self._scan(split).where(self._within(start, end)).select(*self._partitioning)
+        spared = set(split).difference(map(tuple, in_window.distinct().collect()))
+        return [stored for stored in touched if stored not in spared or stored[-1] == _NO_DELIVERY]
 
     def _is_divided(self, new_from: date) -> Column:
         return F.col(self._date_column) >= F.expr(f"DATE '{new_from}'")

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatflow.session import is_file
+from threatflow.session import has_match, is_file
 from threatflow.sources.schemas import INPUTS, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -88,6 +88,12 @@ class Inputs:
             raise InputError(f"{table} has no rows")
         return self.read(table)
 
+    def is_partitioned_by(self, table: str, column: str) -> bool:
+        if name := self._catalog_name(table):
+            listed = self.spark.catalog.listColumns(name)
+            return any(entry.isPartition and entry.name == column for entry in listed)
+        return has_match(self.spark, f"{self.path(table)}/{column}=*")
+
     def _catalog_name(self, table: str) -> str | None:
         in_catalog = self.folder.startswith(CATALOG_PREFIX) and table not in self.paths
         return f"{self.folder.removeprefix(CATALOG_PREFIX)}.{table}" if in_catalog else None

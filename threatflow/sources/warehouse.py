@@ -61,7 +61,6 @@ class Warehouse:
         schemas.TRIAGED_VIEWS,
         "view_date",
         split_by={"outcome": "string"},
-        follows_source=True,
         views=("clean_domain_views", "quarantined_views"),
     )
     clean_views = _view_of("triaged_views", "clean_domain_views")
@@ -91,12 +90,7 @@ class Warehouse:
     traffic_runs = _table(DailyTable, "finished_traffic_runs", schemas.RUNS, "run_date", "run_ts")
 
     extracted_assets = _table(
-        DeliveryTable,
-        "raw_extracted_assets",
-        schemas.EXTRACTED_ASSETS,
-        "ingest_date",
-        "ingest_ts",
-        follows_source=True,
+        DeliveryTable, "raw_extracted_assets", schemas.EXTRACTED_ASSETS, "ingest_date", "ingest_ts"
     )
     image_queue = _table(ListTable, "stg_dim_images", schemas.IMAGE_QUEUE)
     script_queue = _table(ListTable, "stg_dim_scripts", schemas.SCRIPT_QUEUE)
