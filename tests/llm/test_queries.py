@@ -22,6 +22,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same, rows
 from threatflow.llm import queries, queries_sql
+from threatflow.llm.__main__ import main
 from threatflow.llm.pieces import load_vocabulary
 from threatflow.llm.queries import read_table
 from threatflow.llm.tokenization import decode_tokens
@@ -107,6 +108,11 @@ def test_the_remaining_queries_answer_every_row(spark, odd):
     ]
 
 
+def test_the_command_line_writes_a_result(spark, odd, tmp_path):
+    main(["feistel_sharding", "--input", odd, "--output", str(tmp_path / "out")])
+    assert_same(spark.read.parquet(str(tmp_path / "out")), queries.feistel_sharding(spark, odd))
+
+
 def test_the_pipeline_keeps_one_of_each_clean_text_and_encodes_it_without_loss(spark, sample):
     result = decode_tokens(corpus_pipeline.run(spark, sample), load_vocabulary())
     found = rows(result, "doc_id", "text", "token_ids")
