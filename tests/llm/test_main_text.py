@@ -36,6 +36,9 @@ PAGES = {
     "<p><b>one<br><p>two<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>": "one\ntwo\na\nb\nc\nd",
     "<p title='a > b'>same</p><p>same</p><p>1 < 2": "same\nsame\n1 < 2",
     f"<nav>{LINKS}</nav><article></article><footer>Only boilerplate</footer>": "",
+    f"<div id=content><header><h1>Site</h1>Our motto</header><div>{STORY}</div></div>": TEXT,
+    "<h2 id=related>a</h2><pre><i class=comment>b</i></pre><h3 class=comments-title>c": "a\nb",
+    f"&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
     "plain text": "plain text",
     "<p>cut off <a href='": "cut off",
     "": "",

@@ -20,6 +20,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already name no character, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # HTML elements by how they behave.
@@ -33,10 +35,9 @@ _LISTS = set("dl ol table ul".split())
 _PAGE_PARTS = set("aside dialog footer form header menu nav".split())
 _WIDGETS = set("audio button canvas label object select svg template video".split())
 _SCOPES = _CONTAINERS - {"td"} | _LISTS | _PAGE_PARTS | {"blockquote", "figure"}
-_BLOCKS = _SCOPES | set(
-    "address br caption dd details dt fieldset figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary "
-    "td th tr".split()
-)
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_LINES = "address br caption dd details dt fieldset figcaption hr li p pre summary td th tr".split()
+_BLOCKS = {*_SCOPES, *_HEADINGS, *_LINES}
 _ENDED_BY = {
     "a": ("a",),
     "li": ("li",),
@@ -48,7 +49,8 @@ _ENDED_BY = {
 }
 
 # Words in classes, ids and roles that mark the article, or what surrounds it.
-_STORY_WORDS = set("article body content entry main post story text".split())
+_POST_WORDS = {"article", "entry", "post", "story"}
+_STORY_WORDS = _POST_WORDS | {"body", "content", "main", "text"}
 _NOISE_WORDS = set(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
@@ -88,7 +90,7 @@ class Element:
     parent: Element | None = None
     scope: int = 0
     is_story: bool = False
-    in_story: bool = False
+    in_post: bool = False
     in_article: bool = False
     is_noise: bool = False
     in_link: bool = False
@@ -182,7 +184,7 @@ class Page:
 
     def _add_text(self, source: str) -> None:
         if source:
-            text = unescape(source)
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", source))
             self._runs.append(_Run(self._block, self._current, text))
             chars = len(text.strip())
             self._current.chars += chars
@@ -193,12 +195,14 @@ class Page:
         for ended in ("p",) * (tag in _BLOCKS) + _ENDED_BY.get(tag, ()):
             self._close(ended, across_scopes=False)
         parent, index = self._current, len(self._elements)
-        name, words, is_hidden = _read_attributes(source) if source else ("", set(), False)
+        name, words, is_hidden = _read_attributes(tag, source) if source else ("", set(), False)
+        # In a code listing, a class such as "comment" only colours the text.
+        if self._open["pre"] or self._open["code"]:
+            words = set()
         noise = words & _NOISE_WORDS | {tag} & (_PAGE_PARTS | _WIDGETS)
-        if parent.in_story:
+        in_post = parent.in_post or tag in ("article", "main") or bool(words & _POST_WORDS)
+        if in_post:
             noise.discard("header")
-        if tag in ("h1", "h2", "h3", "h4", "h5", "h6", "code"):
-            noise.clear()
         is_story = tag in ("article", "main") or bool(words & _STORY_WORDS)
         self._current = Element(
             index,
@@ -207,7 +211,7 @@ class Page:
             parent,
             scope=index if tag in _SCOPES else parent.scope,
             is_story=is_story and not noise,
-            in_story=is_story or parent.in_story,
+            in_post=in_post,
             in_article=parent.in_article or parent.tag == "article",
             is_noise=bool(noise) or is_hidden,
             in_link=parent.in_link or tag == "a" and "href" in source.lower(),
@@ -275,10 +279,12 @@ class Page:
             element.parent.holds_article |= is_article or element.holds_article
 
 
-def _read_attributes(source: str) -> tuple[str, set[str], bool]:
+def _read_attributes(tag: str, source: str) -> tuple[str, set[str], bool]:
     """An element's first class or id, the words in all its names, and whether it is hidden."""
     values = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(source))}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # A heading's id is usually made of its own words.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in naming).split()
     words: set[str] = set()
     for name in names:
         parts = [part.lower() for part in _NAME_PART.findall(name)]
