@@ -26,6 +26,7 @@ _IS_USABLE = (
     "AND exists(embedding, x -> x != 0)"
 )
 _ENTRIES_AT_ONCE = 1 << 17
+_SAMPLE_ROWS_PER_CODEWORD = 256
 
 
 @dataclass(frozen=True)
@@ -97,11 +98,12 @@ def link_embeddings(
 
 def _fit_index(points: DataFrame, threshold: float, settings: IndexSettings) -> MultiIndex:
     """An index fitted to the sampled vectors of the most common length."""
-    sample = bounded_sample(points, "key", settings.sample_rows).select("embedding").toArrow()
-    matrices = (matrix for _, matrix in _by_length(sample["embedding"].combine_chunks()))
-    largest = max(matrices, key=len, default=np.ones((1, 2)))
     wanted = isqrt(points.count() // settings.cell_rows) + 1
     codewords = max(2, min(wanted, settings.sample_rows // 16))
+    rows = min(settings.sample_rows, _SAMPLE_ROWS_PER_CODEWORD * codewords)
+    sample = bounded_sample(points, "key", rows).select("embedding").toArrow()
+    matrices = (matrix for _, matrix in _by_length(sample["embedding"].combine_chunks()))
+    largest = max(matrices, key=len, default=np.ones((1, 2)))
     return fit_multi_index(largest, codewords, threshold, settings.target_recall, settings.seed)
 
 
