@@ -26,8 +26,9 @@ from tests.support import rows
 from threatflow.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from threatflow.llm.linking import TILE, into_tiles
 from threatflow.llm.shingles import PrefixFilter
+from threatflow.session import run_together
 
-RESULT = ("doc_id", "n_shingles", "component_id")
+RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def by_all_pairs(texts, width, threshold):
@@ -36,13 +37,14 @@ def by_all_pairs(texts, width, threshold):
         words = [word.encode().lower() for word in words_of(text)]
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + width]) for start in starts})
-    links = (
+    links = [
         (one, other)
         for one, other in combinations(range(len(sets)), 2)
         if (shared := len(sets[one] & sets[other]))
         and Fraction(shared, len(sets[one] | sets[other])) >= Fraction(str(threshold))
-    )
-    return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links)))
+    ]
+    counts = np.bincount(np.ravel(links), minlength=len(sets))
+    return list(zip(range(len(sets)), map(len, sets), smallest_reachable(len(sets), links), counts))
 
 
 def edited(draw, text, edits):
@@ -100,8 +102,14 @@ def test_families_chains_and_shared_passages(spark, width, threshold):
     texts += [*ODD_TEXTS * 2, original.upper(), original.replace(" ", "\t\n"), "É", "é", "ONE"]
     draw.shuffle(texts)
     docs = documents(spark, texts)
-    found = jaccard_components(docs, width, threshold, block_bytes=9_000, tile_shingles=16_000)
-    assert rows(found, *RESULT) == by_all_pairs(texts, width, threshold)
+    expected = by_all_pairs(texts, width, threshold)
+
+    def check(count_links):
+        found = jaccard_components(docs, width, threshold, count_links, 9_000, tile_shingles=16_000)
+        columns = RESULT[: 3 + count_links]
+        assert rows(found, *columns) == [row[: len(columns)] for row in expected]
+
+    run_together(spark, lambda: check(count_links=False), lambda: check(count_links=True))
 
 
 def test_a_tie_links_and_long_texts_are_compared_whole(spark):
@@ -111,8 +119,8 @@ def test_a_tie_links_and_long_texts_are_compared_whole(spark):
     long = numbered("c", 200_000)
     texts = [numbered("a", 102), numbered("a", 92), numbered("b", 102), numbered("b", 91)]
     texts += [long, f"{long} {numbered('d', 10_000)}", f"{long} {numbered('e', 30_000)}"]
-    found = rows(jaccard_components(documents(spark, texts), 3, 0.9), *RESULT)
-    assert found == by_all_pairs(texts, 3, 0.9)
+    found = rows(jaccard_components(documents(spark, texts), 3, 0.9), *RESULT[:3])
+    assert found == [row[:3] for row in by_all_pairs(texts, 3, 0.9)]
     assert [component for _, _, component in found] == [0, 0, 2, 3, 4, 4, 6]
 
 

@@ -20,26 +20,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatflow.llm.arrays import owners_of, row_sums
+from threatflow.llm.arrays import row_sums
 from threatflow.llm.batches import text_of, unused_name
-from threatflow.llm.linking import TILE, into_tiles, label_components
+from threatflow.llm.bundles import counted_links, spanning_edges
+from threatflow.llm.linking import label_components
+from threatflow.llm.packing import pack, unpack
 from threatflow.llm.shingles import PrefixFilter, frequency_levels, shingle_sets
-from threatflow.llm.words import utf8_bytes
 from threatflow.operators.skew import skew_join
 from threatflow.session import materialize, task_count, write_pass
 
 BLOCK_BYTES = 6 << 20
 TILE_SHINGLES = 1 << 19
 
-# What a row costs besides its contents: in bytes of a block, and in shingles of a tile.
+# What a row costs a block besides its text.
 _ROW_BYTES = 64
-_ROW_SHINGLES = 512
 
 
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
@@ -49,6 +50,9 @@ def jaccard_components(
     ``threshold``; a tie links. The component id is the smallest ``doc_id`` that links lead to.
     Words lie between ASCII spaces, A to Z are lower-cased, and shingles are 64-bit hashes.
 
+    ``count_links`` adds ``n_links``, the other rows that each one links to directly. That compares
+    even the pairs that are connected already, so a large family of near copies takes much longer.
+
     A text with fewer than ``shingle_words`` words has one shingle. One that is null or has no word
     has none, and links with nothing. Repeated rows each get their result. A null id names a
     component only if it has no other. Other columns are ignored. The two sizes affect only speed.
@@ -60,11 +64,17 @@ def jaccard_components(
     catalog = materialize(keyed.selectExpr("doc_id", "text_key", "octet_length(text) AS bytes"))
     size = catalog.agg(F.sum(F.col("bytes") + _ROW_BYTES)).first()[0] or 1
     sets = _signed_sets(keyed, -(-size // block_bytes), shingle_words, prefix_filter)
-    edges = _verified_edges(sets.where("node IS NOT NULL"), prefix_filter, tile_shingles)
-    members = skew_join(catalog, sets.select("text_key", "node", "n_shingles"), ["text_key"])
-    return label_components(members, edges, "doc_id").select(
-        "doc_id", "n_shingles", "component_id", "text_key"
-    )
+    if count_links:
+        copies = catalog.groupBy("text_key").agg(F.count("*").alias("copies"))
+        sets = sets.join(copies, "text_key")
+        edges = materialize(counted_links(sets, prefix_filter, tile_shingles))
+        texts = _with_link_counts(sets, edges)
+    else:
+        edges = spanning_edges(sets, prefix_filter, tile_shingles)
+        texts = sets.select("text_key", "node", "n_shingles")
+    members = skew_join(catalog, texts, ["text_key"])
+    labelled = label_components(members, edges.selectExpr("node", "root AS neighbour"), "doc_id")
+    return labelled.select("doc_id", *texts.columns[2:], "component_id", "text_key")
 
 
 def drop_near_duplicates(
@@ -93,6 +103,15 @@ def _text_key() -> Column:
     return F.unhex(F.left(F.sha2(text_of(), 256), F.lit(32)))
 
 
+def _with_link_counts(sets: DataFrame, edges: DataFrame) -> DataFrame:
+    """A row links to the other copies of its text, and to all copies of the similar texts."""
+    totals = edges.groupBy("node").agg(F.sum("links").alias("links"))
+    return sets.join(totals, "node", "left").selectExpr(
+        *("text_key", "node", "n_shingles"),
+        "if(node IS NULL, 0, copies - 1 + ifnull(links, 0)) AS n_links",
+    )
+
+
 def _signed_sets(
     keyed: DataFrame, min_blocks: int, width: int, prefix_filter: PrefixFilter
 ) -> DataFrame:
@@ -130,8 +149,8 @@ def _signed_sets(
 
 def _distinct_texts(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
     """One row per text, ordered by key, so that a retried task sees them as the first one did."""
-    keys, _ = utf8_bytes(_whole(rows["text_key"]))
-    return rows.take(np.unique(np.frombuffer(keys, "S16"), return_index=True)[1])
+    keys, _ = unpack(rows["text_key"], "S16")
+    return rows.take(np.unique(keys, return_index=True)[1])
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +163,7 @@ def _ask_for_levels(block: pa.Table, width: int, buckets: int) -> pa.Table:
     Within a range, 32 bits name a shingle. Two that share a name also share a level, which costs
     nothing but a slightly less selective order.
     """
-    sets = shingle_sets(_whole(_distinct_texts(block)["text"]), width)
+    sets = shingle_sets(_distinct_texts(block)["text"].combine_chunks(), width)
     ranges = (sets.shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(ranges.astype(np.int64), prepend=-1))
     offsets = np.append(starts, len(ranges))
@@ -152,18 +171,18 @@ def _ask_for_levels(block: pa.Table, width: int, buckets: int) -> pa.Table:
         {
             "bucket": ranges[starts].astype(np.int32),
             "sender": pa.repeat(block["block"][0], len(starts)),
-            "shingles": _pack(sets.shingles.astype(np.uint32), offsets),
-            "counts": _pack(np.bincount(sets.members).astype(np.uint32), offsets),
+            "shingles": pack(sets.shingles.astype(np.uint32), offsets),
+            "counts": pack(np.bincount(sets.members).astype(np.uint32), offsets),
         }
     )
 
 
 def _answer_with_levels(bucket: pa.Table) -> pa.Table:
     """One byte for each shingle that a block asked about, in the order in which it asked."""
-    shingles, offsets = _unpack(bucket["shingles"], np.uint32)
+    shingles, offsets = unpack(bucket["shingles"], np.uint32)
     names, _ = pd.factorize(shingles)
-    levels = frequency_levels(np.bincount(names, _unpack(bucket["counts"], np.uint32)[0]))
-    answers = _pack(levels[names], offsets)
+    levels = frequency_levels(np.bincount(names, unpack(bucket["counts"], np.uint32)[0]))
+    answers = pack(levels[names], offsets)
     return pa.table({"bucket": bucket["bucket"], "sender": bucket["sender"], "levels": answers})
 
 
@@ -171,8 +190,8 @@ def _sign_block(
     block: pa.Table, answers: pa.Table, width: int, blocks: int, prefix_filter: PrefixFilter
 ) -> pa.Table:
     block = _distinct_texts(block)
-    sets = shingle_sets(_whole(block["text"]), width)
-    levels = _unpack(answers.sort_by("bucket")["levels"], np.uint8)[0][sets.members]
+    sets = shingle_sets(block["text"].combine_chunks(), width)
+    levels = unpack(answers.sort_by("bucket")["levels"], np.uint8)[0][sets.members]
     sizes, n_shared = np.diff(sets.offsets), row_sums(levels > 0, sets.offsets)
     shared: list[bytes | None] = [None] * len(block)
     signatures: list[list[int] | None] = [None] * len(block)
@@ -195,116 +214,3 @@ def _sign_block(
             "signatures": pa.array(signatures, pa.list_(pa.int64())),
         }
     )
-
-
-def _verified_edges(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles: int) -> DataFrame:
-    """Edges that connect exactly the nodes that links connect.
-
-    Every piece of a bundle is first verified together with the bundle's anchor. Members that this
-    connects to the anchor need not meet each other, so a tight family of any size takes linear
-    work. Only the strays of a bundle with several pieces are then compared with the rest.
-    """
-    contents = sets.where("shared IS NOT NULL").select("node", "n_shingles", "shared")
-
-    def verified(members: DataFrame, *tile: str) -> DataFrame:
-        return (
-            skew_join(members, contents, ["node"])
-            .groupBy("anchor", *tile)
-            .applyInArrow(
-                lambda rows: _verify(rows, prefix_filter), "anchor long, node long, root long"
-            )
-        )
-
-    bundles = _bundles(sets, tile_shingles)
-    own_piece = "array(pmod(xxhash64(anchor, node), pieces))"
-    pieces = bundles.selectExpr(
-        "anchor",
-        "node",
-        "false AS is_left",
-        f"explode(if(node = anchor, sequence(0L, pieces - 1), {own_piece})) AS piece",
-    )
-    within = materialize(verified(pieces, "piece"))
-    divided = bundles.where("pieces > 1 AND node != anchor").drop("pieces")
-    strays = divided.join(within.where("root = anchor"), ["anchor", "node"], "left_anti")
-    sides = strays.withColumn("is_left", F.lit(True)).unionByName(
-        divided.withColumn("is_left", F.lit(False))
-    )
-    across = verified(into_tiles(sides, ["anchor"], tile_shingles), *TILE)
-    return within.union(across).selectExpr("node", "root AS neighbour")
-
-
-def _bundles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """The candidates, by ``anchor``: the smallest node that has one of a member's signatures.
-
-    Near copies share many signatures but few anchors, so their shingles are sent to few places.
-    """
-    postings = sets.select(
-        "node",
-        (F.col("n_shared") + _ROW_SHINGLES).alias("weight"),
-        F.explode("signatures").alias("signature"),
-    )
-    anchors = (
-        postings.groupBy("signature")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-    members = materialize(
-        skew_join(postings, anchors, ["signature"]).select("anchor", "node", "weight").distinct()
-    )
-    pieces = F.ceil(F.sum("weight") / tile_shingles).alias("pieces")
-    return skew_join(members, members.groupBy("anchor").agg(pieces), ["anchor"])
-
-
-def _verify(tile: pa.Table, prefix_filter: PrefixFilter) -> pa.Table:
-    """The ``root`` of each node that links to a smaller one within the tile.
-
-    Left rows are compared with the others, or all with all if there are none. A pair is skipped if
-    it is connected already, or if its sizes rule it out.
-    """
-    tile = tile.sort_by([("is_left", "descending"), ("node", "ascending")])
-    nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
-    lefts = int(tile["is_left"].to_numpy().sum())
-    bits = _as_bitsets(*_unpack(tile["shared"], np.uint64))
-    held = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    roots = nodes.copy()
-    for row in range(lefts or len(tile) - 1):
-        summed = sizes + sizes[row]
-        is_open = prefix_filter.is_similar(np.minimum(held, held[row]), summed)
-        is_open[: lefts or row] = False
-        others = np.flatnonzero(is_open & (roots != roots[row]))
-        overlap = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
-        linked = others[prefix_filter.is_similar(overlap, summed[others])]
-        if len(linked):
-            joined = np.append(roots[linked], roots[row])
-            roots[np.isin(roots, joined, kind="sort")] = joined.min()
-    return pa.table({"anchor": tile["anchor"], "node": nodes, "root": roots}).filter(roots != nodes)
-
-
-def _as_bitsets(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of 64-bit words per set, over the shingles that several of the sets have."""
-    names, _ = pd.factorize(shingles)
-    is_common = np.bincount(names) > 1
-    kept = is_common[names]
-    columns = (np.cumsum(is_common) - 1)[names[kept]]
-    words = int(is_common.sum()) // 64 + 1
-    bits = np.zeros((len(offsets) - 1) * words, np.uint64)
-    places = owners_of(np.diff(offsets))[kept] * words + (columns >> 6)
-    np.add.at(bits, places, np.uint64(1) << (columns & 63).astype(np.uint64))
-    return bits.reshape(-1, words)
-
-
-def _whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-
-
-def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Runs of numbers as one binary value each, which Spark moves without looking inside."""
-    bounds = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _unpack(column: pa.ChunkedArray, kind: type[np.integer]) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8_bytes(_whole(column))
-    values = np.frombuffer(data, kind)
-    return values, offsets // values.itemsize
