@@ -127,6 +127,22 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(hot, plan, how):
         assert_same(joined, hot.join(lookup, "key", how))
 
 
+def test_a_small_batch_cuts_a_stored_table_down_in_the_scan(spark, hot, warehouse, plan):
+    table = warehouse.live_domains
+    names = hot.select(F.col("id").cast("string").alias("domain"))
+    for some in (names, names.limit(5), names.limit(9)):
+        table.upsert(frame(spark, schemas.LIVE_DOMAINS, []).unionByName(some, True))
+    with configured(spark, NO_BROADCAST):
+        found = table.read(names.where("domain = '7'"))
+        steps = [line.lstrip(" :+-") for line in plan(found, "simple").splitlines()]
+    assert rows(found, "domain") == [("7",)]
+    scans = [number for number, step in enumerate(steps) if step.startswith("FileScan")]
+    assert len(scans) == 3
+    for number in scans:
+        above = [step for step in steps[:number] if not step.startswith(("Project", "Filter"))]
+        assert above[-1].startswith("BroadcastHashJoin") and "= 7" in steps[number - 1]
+
+
 def test_split_windows_equal_plain_ones(spark, hot):
     order = [F.desc_nulls_last("value"), "id"]
     by_key = Window.partitionBy("key")

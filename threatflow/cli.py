@@ -84,12 +84,13 @@ class Run:
             return pkgutil.resolve_name(self.options.scorer)
         return learning.load_scorer(self.options.models)
 
-    def assets(self) -> DataFrame:
-        return assets.open_dimensions(self.inputs, self.warehouse)
+    def assets(self, keys: DataFrame | None = None) -> DataFrame:
+        assets.open_dimensions(self.inputs, self.warehouse)
+        return self.warehouse.assets.read(keys)
 
     def listings(self) -> DataFrame:
         assets.open_dimensions(self.inputs, self.warehouse)
-        return assets.stored_listings(self.warehouse)
+        return assets.suspicious_listings(self.warehouse)
 
     def tallies(self) -> DataFrame:
         """The stored sightings that arrived between ``--start`` and ``--end``."""

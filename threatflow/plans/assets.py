@@ -12,7 +12,7 @@ from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import instant, require_slot
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
-from threatflow.operators.skew import only_keys, skew_join
+from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS, VIEWS, Inputs
@@ -31,9 +31,11 @@ def stored_assets(warehouse: Warehouse) -> DataFrame:
     return warehouse.assets.read()
 
 
-def stored_listings(warehouse: Warehouse) -> DataFrame:
-    """The same with one row per asset and ``domain``, for which no list is ever built."""
-    return skew_join(warehouse.assets.placements.read(), warehouse.assets.rows.read(), ASSET_KEY)
+def suspicious_listings(warehouse: Warehouse) -> DataFrame:
+    """One row per stored suspicious asset and ``domain``. No other asset's domains are shuffled."""
+    flagged = warehouse.assets.rows.read().where("is_suspicious")
+    placed = warehouse.assets.placements.read(flagged.select("asset_id", "kind"))
+    return skew_join(placed, flagged, ASSET_KEY)
 
 
 def open_dimensions(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -65,7 +67,7 @@ def add_placements(table: AssetTable, tallies: DataFrame) -> None:
     that it turns up on.
     """
     sighted = dimensions.asset_placements(tallies).select(*table.placements.keys)
-    stored = only_keys(table.placements.read(), sighted)
+    stored = table.placements.read(sighted)
     table.placements.upsert(sighted.join(stored, sighted.columns, "left_anti"))
 
 
@@ -81,7 +83,7 @@ def store_verdicts(
         add_placements(warehouse.assets, tallies)
         sighted = dimensions.dedupe_assets(tallies)
     keys = verdicts.select(*table.keys).union(sighted.select(*table.keys))
-    table.upsert(dimensions.merge_verdicts(only_keys(table.read(), keys), verdicts, sighted))
+    table.upsert(dimensions.merge_verdicts(table.read(keys), verdicts, sighted))
 
 
 def run_extraction(
@@ -158,7 +160,7 @@ def assess_new_pages(
 
     def assess(tallies: DataFrame) -> None:
         tallies = materialize(tallies)
-        known = materialize(only_keys(table.read(), tallies.select(*table.keys)))
+        known = materialize(table.read(tallies.select(*table.keys)))
         run_together(
             spark,
             lambda: run_image_staging(tallies, known, warehouse),

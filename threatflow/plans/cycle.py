@@ -47,7 +47,7 @@ def run_cycle(
         lambda: assets.assess_new_pages(inputs, warehouse, run_ts, scorer, settings),
     )
     log.info("cycle %s: uniting the signals", run_ts)
-    blocking.run_domain_signals(assets.stored_listings(warehouse), warehouse, run_ts, settings)
+    blocking.run_domain_signals(assets.suspicious_listings(warehouse), warehouse, run_ts, settings)
     log.info("cycle %s: deciding the blocks", run_ts)
     outputs = [blocking.run_block_by_image, blocking.run_block_by_script]
     if with_messages:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatflow.functions.timegrid import DAY, every, midnight
 from threatflow.operators import content, dimensions, extraction, replay, signals, traffic
+from threatflow.operators.skew import only_keys
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import given_assets
 from threatflow.plans.blocking import run_domain_signals
@@ -51,8 +52,8 @@ class Dataset(Inputs):
     def tallies(self) -> DataFrame:
         return extraction.asset_tallies(self.views())
 
-    def assets(self) -> DataFrame:
-        return given_assets(self)
+    def assets(self, keys: DataFrame | None = None) -> DataFrame:
+        return given_assets(self) if keys is None else only_keys(given_assets(self), keys)
 
     def queue(self) -> DataFrame:
         return dimensions.assessment_queue(self.tallies(), self.assets())

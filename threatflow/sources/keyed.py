@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import instant
+from threatflow.operators.skew import only_keys
 from threatflow.sources.schemas import PLACEMENTS, Columns
 from threatflow.sources.tables import Table, View
 
@@ -45,12 +46,15 @@ class KeyedTable(Table):
         self.columns = list(columns)
         self.keys = list(keys)
         self._time_column = time_column
-        self.view = View(spark, name, self._current())
+        self.view = View(spark, name, self._current(self.name))
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing this state after the next upserts."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.sql(self._current())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. The DataFrame keeps showing this state after the next upserts.
+
+        With ``keys``, in some or all of the key columns, no other row gets beyond the scan.
+        """
+        stored = self._scan() if keys is None else only_keys(self._scan(), keys)
+        return self.spark.sql(self._current("{stored}"), stored=stored)
 
     def keys_where(self, condition: Column) -> DataFrame:
         """At least the keys whose rows meet ``condition``, from the files that can hold such."""
@@ -104,7 +108,7 @@ class KeyedTable(Table):
         self._insert(ordered, overwrite=True)
         if version % _GENERATION == 0:
             self._register([(version,)])
-        self.view.redefine(self._current())
+        self.view.redefine(self._current(self.name))
 
     def _live(self) -> list[int]:
         """The newest full copy, and the versions that hold the changes since."""
@@ -114,13 +118,13 @@ class KeyedTable(Table):
         newest, step = versions[-1], versions[-1] % _GENERATION
         return sorted({newest - step, *range(newest - step % self.FOLD_EVERY, newest + 1)})
 
-    def _current(self) -> str:
+    def _current(self, source: str) -> str:
         columns, keys = ", ".join(self.columns), ", ".join(self.keys)
         full_copy, *changes = self._live() or [-1]
-        copied = f"(SELECT * FROM {self.name} WHERE version = {full_copy})"
+        copied = f"(SELECT * FROM {source} WHERE version = {full_copy})"
         if not changes:
             return f"SELECT {columns} FROM {copied}"
-        changed = f"(SELECT * FROM {self.name} WHERE version IN ({', '.join(map(str, changes))}))"
+        changed = f"(SELECT * FROM {source} WHERE version IN ({', '.join(map(str, changes))}))"
         newest = f"({self._newest(changed)})" if len(changes) > 1 else changed
         return (
             f"SELECT {columns} FROM {newest} WHERE NOT is_deleted UNION ALL "
@@ -156,7 +160,7 @@ class AssetTable:
         views = {"rows": self.rows.view.name, "placements": self.placements.view.name}
         self.name = View(spark, name, self._statement.format(**views)).name
 
-    def read(self) -> DataFrame:
-        """The current rows. Spark does not open the placements unless ``domains`` is used."""
-        tables = {"rows": self.rows.read(), "placements": self.placements.read()}
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of ``keys``. Placements are opened only for ``domains``."""
+        tables = {"rows": self.rows.read(keys), "placements": self.placements.read(keys)}
         return self.spark.sql(self._statement, **tables)

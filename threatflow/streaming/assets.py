@@ -14,7 +14,7 @@ from threatflow.operators import dimensions
 from threatflow.operators.dimensions import ASSET_KEY
 from threatflow.operators.extraction import asset_tallies
 from threatflow.operators.replay import domain_state, on_their_domains
-from threatflow.operators.skew import only_keys, skew_join
+from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import add_placements
 from threatflow.session import materialize
@@ -22,15 +22,18 @@ from threatflow.sources.keyed import AssetTable
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming.runtime import start_stream
 
+AssetLookup = Callable[[DataFrame], DataFrame]
+"""Gives the current dimension rows of some ids and kinds, as ``Warehouse.assets.read`` does."""
+
 
 def stream_new_assets(
     raw_views: DataFrame,
-    current_assets: Callable[[], DataFrame],
+    current_assets: AssetLookup,
     warehouse: Warehouse,
     every: timedelta | None = None,
     sweep_every: int = 30,
 ) -> StreamingQuery:
-    """Queue each sighted asset that is not among the ``current_assets()`` once.
+    """Queue each sighted asset that is not among the ``current_assets`` once.
 
     The stored queue is the only state, and a batch touches just the rows of its own assets. A later
     sighting adds to an asset, so no page is too late and their order does not matter. The first
@@ -39,15 +42,15 @@ def stream_new_assets(
     queue, batches = warehouse.live_queue, count()
 
     def store(pages: DataFrame, _number: int) -> None:
-        assets = current_assets().select(*queue.rows.keys)
         tallies = materialize(asset_tallies(clean_views(pages)))
         keys = tallies.select(*queue.rows.keys)
-        unassessed = skew_join(tallies, only_keys(assets, keys), ASSET_KEY, "left_anti")
+        assessed = current_assets(keys).select(*ASSET_KEY)
+        unassessed = skew_join(tallies, assessed, ASSET_KEY, "left_anti")
         add_placements(queue, unassessed)
         sighted = dimensions.queue_rows(unassessed)
-        queue.rows.upsert(_changed_rows(sighted, only_keys(queue.rows.read(), keys)))
+        queue.rows.upsert(_changed_rows(sighted, queue.rows.read(keys)))
         if next(batches) % sweep_every == 0:
-            _remove_assessed(queue, assets)
+            _remove_assessed(queue, current_assets)
 
     pages = raw_views.select("domain", "view_ts", "html")
     return start_stream("new_assets", pages, store, warehouse, every)
@@ -64,17 +67,18 @@ def _changed_rows(sighted: DataFrame, queued: DataFrame) -> DataFrame:
     ).where(~values.eqNullSafe(F.col("queued")))
 
 
-def _remove_assessed(queue: AssetTable, assets: DataFrame) -> None:
-    assessed = materialize(only_keys(assets, queue.rows.read().select(*queue.rows.keys)))
+def _remove_assessed(queue: AssetTable, current_assets: AssetLookup) -> None:
+    key = queue.rows.keys
+    assessed = materialize(current_assets(queue.rows.read().select(*key)).select(*key))
     if not assessed.isEmpty():
         for table in (queue.placements, queue.rows):
-            stored = table.read()
-            table.upsert(stored.where("false"), deleted=only_keys(stored, assessed))
+            gone = table.read(assessed)
+            table.upsert(gone.where("false"), deleted=gone)
 
 
 def stream_domain_signals(
     verdicts: DataFrame,
-    current_assets: Callable[[], DataFrame],
+    current_assets: AssetLookup,
     warehouse: Warehouse,
     every: timedelta | None = None,
 ) -> StreamingQuery:
@@ -88,10 +92,10 @@ def stream_domain_signals(
 
     def store(batch: DataFrame, _number: int) -> None:
         judged = materialize(batch)
-        assets = only_keys(current_assets(), judged.select("asset_id", "kind"))
+        assets = current_assets(judged.select("asset_id", "kind"))
         placed = materialize(on_their_domains(judged, assets))
         domains = placed.select("domain").distinct()
-        before = materialize(only_keys(listings.read(), domains))
+        before = materialize(listings.read(domains))
         flagged = placed.where("is_suspicious").select(*listings.columns)
         cleared = before.join(placed.where("is_suspicious IS NOT true"), listings.keys, "left_semi")
         listings.upsert(flagged, deleted=cleared)

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import EPOCH, instant, shifted, time_span
 from threatflow.operators import sms as messages
-from threatflow.operators.skew import only_keys
 from threatflow.operators.views import clean_views
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import InputError
@@ -36,7 +35,7 @@ def decide_messages(
     if revisit:
         is_recent = F.col("received_ts") >= instant(signals_ts - settings.sms_lookback)
         due = due.union(warehouse.live_sms.keys_where(is_recent))
-    reopened = only_keys(warehouse.live_sms.read(), due)
+    reopened = warehouse.live_sms.read(due)
     earlier = reopened.withColumn("domain", F.explode("tokens")).select(*arrived.columns)
     decisions = messages.judge_mentions(
         arrived.union(earlier),
@@ -115,7 +114,7 @@ def _both_ends(rows: DataFrame, column: str, span: timedelta, name: str) -> Data
 def _store_alerts(pairs: DataFrame, warehouse: Warehouse) -> None:
     alerts = warehouse.lure_visits
     earliest = materialize(pairs.groupBy(*alerts.keys).agg(F.min("received_ts").alias("new_ts")))
-    stored = only_keys(alerts.read(), earliest.select(*alerts.keys))
+    stored = alerts.read(earliest.select(*alerts.keys))
     alerts.upsert(
         earliest.join(stored, alerts.keys, "left")
         .where("received_ts IS NULL OR new_ts < received_ts")
