@@ -27,7 +27,8 @@ from tests.support import (
 )
 from threatflow import Inputs
 from threatflow.operators import skew
-from threatflow.plans.traffic import run_views_5min
+from threatflow.plans.assets import run_extraction
+from threatflow.plans.traffic import load_clean_views, run_views_5min
 from threatflow.queries import assets, blocking, traffic
 from threatflow.session import checkpoint_root
 from threatflow.sources import schemas
@@ -96,6 +97,16 @@ def test_pages_are_searched_once_in_the_jvm_and_never_shuffled(spark, awkward, p
     assert not re.search(r"\) Exchange\nInput .*html#", text)
 
 
+@pytest.mark.parametrize("load", [load_clean_views, run_extraction])
+def test_a_load_reads_each_page_once(spark, dataset, warehouse, monkeypatch, load):
+    data = dataset(raw_domains_views=[view("a", T - n * DAY, html="<img src=a>") for n in range(9)])
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(Inputs, "require", lambda *_, **__: data.read(VIEWS).where(counted("html")))
+    load(data, warehouse)
+    assert reads.value == 9
+
+
 def test_evidence_lists_are_not_built_where_nothing_reads_them(spark, awkward, plan):
     counts = blocking.image_signals(spark, awkward).select("domain", "suspicious_image_count")
     assert "collect_list" not in plan(counts) and "image_url" not in plan(counts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import instant, require_slot
+from threatflow.functions.timegrid import instant, require_slot, utc_date
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
 from threatflow.operators.skew import skew_join
@@ -93,8 +93,9 @@ def run_extraction(
     table = warehouse.extracted_assets
     raw_views = inputs.require(VIEWS, may_be_empty=table.is_new())
     sightings = extraction.asset_sightings(clean_views(raw_views))
-    by_date = inputs.is_partitioned_by(VIEWS, "view_date")
-    table.replace_window(sightings, start, end, come_by_date=by_date)
+    if not inputs.is_partitioned_by(VIEWS, "view_date"):
+        sightings = sightings.withColumn("day", utc_date("ingest_ts")).hint("rebalance", "day")
+    table.replace_window(sightings, start, end, come_by_date=True)
 
 
 def extract_new_pages(

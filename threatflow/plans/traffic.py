@@ -37,9 +37,9 @@ def load_clean_views(
 ) -> None:
     """Load the views filed under the dates in ``[start, end)``; quarantine the unusable ones."""
     raw_views = inputs.require(VIEWS, may_be_empty=warehouse.triaged_views.is_new())
-    by_date = inputs.is_partitioned_by(VIEWS, "view_date")
-    triaged = triage_views(raw_views)
-    warehouse.triaged_views.replace_window(triaged, start, end, come_by_date=by_date)
+    if not inputs.is_partitioned_by(VIEWS, "view_date"):
+        raw_views = raw_views.hint("rebalance", "view_date")
+    warehouse.triaged_views.replace_window(triage_views(raw_views), start, end, come_by_date=True)
 
 
 def store_buckets(

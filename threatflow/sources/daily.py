@@ -102,7 +102,7 @@ class DailyTable(Table):
 
         A window within a stored partition is appended to while it is still empty, so only a rerun
         pays for rewriting that partition's other rows. Rows for many partitions are shuffled, so
-        that not every task adds a file to each, unless they ``come_by_date`` from their source.
+        that not every task adds a file to each, unless they ``come_by_date`` already.
         """
         first, last = self._day_range(start, end)
         days = (last - first).days + 1
