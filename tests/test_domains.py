@@ -67,6 +67,11 @@ def test_hostile_messages_are_searched_to_their_end(spark):
     assert list(applied(spark, texts, domains.domain_tokens).values()) == [["end.test"]] * 4
 
 
+def test_a_name_of_any_length_is_one_token(spark):
+    names = [label * count + "bad.test" for label in ("aa.", "1.") for count in (127, 100_000)]
+    assert applied(spark, names, domains.domain_tokens) == {name: [name] for name in names}
+
+
 def repaired_by_hand(text):
     text = unicodedata.normalize("NFKC", text).lower()
     twins = dict(zip((0x430, 0x435, 0x43E, 0x440, 0x441), "aeopc"))

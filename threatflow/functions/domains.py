@@ -16,9 +16,12 @@ DOMAIN_TOKEN = r"([a-z0-9]([a-z0-9-]*[a-z0-9])?\.)+[a-z]{2,}"
 HOST_NAME = r"\A[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
 
 # DOMAIN_TOKEN as written takes quadratic time on a long word and overflows the JVM's stack on a
-# long chain of labels, and both are under a sender's control. This form finds the same tokens for
-# any name that DNS allows (127 labels), trying each word once.
-_DOMAIN_TOKEN_SCAN = r"(?<![a-z0-9-])-*+((?:[a-z0-9][a-z0-9-]*+(?<!-)\.){1,126}[a-z]{2,}+)"
+# long chain of labels, and both are under a sender's control. This form finds the same tokens. It
+# tries each chain once, and moves from one possible last label to the next without stepping back.
+_CHAIN_START = r"(?<![a-z0-9-])(?:-++|(?<![a-z0-9]\.))"
+_LABEL = r"[a-z0-9][a-z0-9-]*+(?<!-)\."
+_TO_NEXT_ENDING = rf"{_LABEL}(?:(?![a-z]{{2}}){_LABEL})*+(?=[a-z]{{2}})"
+_DOMAIN_TOKEN_SCAN = rf"{_CHAIN_START}((?:{_TO_NEXT_ENDING})++[a-z]++)"
 # A host, a slash and a code, likewise tried once per word.
 _SHORT_LINK_SCAN = r"(?:\G|(?<![A-Za-z0-9.-]))[A-Za-z0-9.-]++/[A-Za-z0-9]++"
 
