@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from statistics import fmean
 from string import ascii_letters
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tests.support import T, image, rows, script
 from threatflow.operators.variants import candidate_pairs, rare_prefixes, shingled_scripts
 from threatflow.queries.assets import script_variants
-from threatflow.queries.blocking import campaign_clusters
+from threatflow.queries.blocking import campaign_clusters, domain_risk_propagation
 from threatflow.queries.common import Dataset
 from threatflow.queries.sms import resolve_short_links
 
@@ -36,6 +37,23 @@ def test_campaigns_span_long_chains_and_large_stars(spark, dataset):
     )
 
 
+def test_risk_spreads_through_a_common_library_and_a_large_portal(spark, dataset):
+    lists = [[f"site{n}" for n in range(100)], ["apart"]]
+    lists += [["portal", f"site{n}"] for n in range(50, 150)]
+    images = [image(str(n), 0.9 * (n % 40 == 2), domains) for n, domains in enumerate(lists)]
+    suspects = set().union(*lists[2::40])
+    risks = {domain: float(domain in suspects) for domains in lists for domain in domains}
+    for _ in range(10):
+        means = [(domains, fmean(map(risks.get, domains))) for domains in lists]
+        risks = {
+            domain: 0.15 * (domain in suspects)
+            + 0.85 * fmean(mean for domains, mean in means if domain in domains)
+            for domain in risks
+        }
+    found = domain_risk_propagation(spark, dataset(dim_images=images).folder)
+    assert dict(rows(found, "domain", "risk")) == pytest.approx(risks)
+
+
 def test_redirects_are_followed_without_a_limit(spark, dataset):
     targets = {f"s/{n}": f"https://s/{n - 1}" for n in range(1, 300)}
     targets |= {"s/0": "https://www.End.test/x", "s/self": "s/self", "s/gone": None}

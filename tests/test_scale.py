@@ -191,3 +191,12 @@ def test_a_cluster_never_falls_back_to_a_local_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_repeated_join_splits_the_hot_key_and_shuffles_only_the_other_side(spark, hot, plan):
+    doubles = spark.range(300).selectExpr("int(id) AS key", "2 * id AS twice")
+    with configured(spark, NO_BROADCAST), skew.repeated_join(hot, "key") as join:
+        joined = join(doubles)
+        assert_same(joined, hot.join(doubles, "key"))
+        assert plan(joined, "simple").rpartition("\n+- == Initial")[0].count("ENSURE_REQ") == 1
+        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1

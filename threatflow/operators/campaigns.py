@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threatflow.functions.arrays import computed_once
 from threatflow.operators.dimensions import asset_domains, tidy_domains
 from threatflow.operators.graphs import connected_components
-from threatflow.operators.skew import skew_join
+from threatflow.operators.skew import repeated_join, skew_join
 from threatflow.session import materialize
 
 # How many steps of risk propagation share one plan before its lineage is cut.
@@ -46,7 +46,8 @@ def propagate_risk(assets: DataFrame, steps: int = 10, restart: float = 0.15) ->
     In each step an asset takes the mean risk of its domains. A domain then takes ``restart`` of its
     prior, which is 1 if it is suspect, and the rest from the mean of its assets. Assets on exactly
     the same domains always agree, so they are handled as one weighted bundle. That turns all the
-    assets that a site shares with nobody into a single edge.
+    assets that a site shares with nobody into a single edge. The edges are placed once by each of
+    their ends, and the steps move only risks.
     """
     bundle = F.unhex(F.sha2(F.to_json("domains"), 256))
     bundled = tidy_domains(assets).select("*", computed_once(bundle=bundle))
@@ -59,18 +60,17 @@ def propagate_risk(assets: DataFrame, steps: int = 10, restart: float = 0.15) ->
     prior = is_suspect.cast("double")
     from_assets = F.expr("sum(weight * risk) / sum(weight)")
     domains = edges.groupBy("domain").agg(is_suspect.alias("is_suspect"), prior.alias("risk"))
-    for step in range(steps):
-        if step and step % _STEPS_PER_CHECKPOINT == 0:
-            domains = materialize(domains)
-        bundles = (
-            skew_join(edges, domains, ["domain"]).groupBy("bundle").agg(F.avg("risk").alias("risk"))
-        )
-        domains = (
-            skew_join(edges, bundles, ["bundle"])
-            .groupBy("domain")
-            .agg(
-                is_suspect.alias("is_suspect"),
-                (restart * prior + (1 - restart) * from_assets).alias("risk"),
+    with repeated_join(edges, "domain") as by_domain, repeated_join(edges, "bundle") as by_bundle:
+        for remaining in reversed(range(steps)):
+            bundles = by_domain(domains).groupBy("bundle").agg(F.avg("risk").alias("risk"))
+            domains = (
+                by_bundle(bundles)
+                .groupBy("domain")
+                .agg(
+                    is_suspect.alias("is_suspect"),
+                    (restart * prior + (1 - restart) * from_assets).alias("risk"),
+                )
             )
-        )
+            if remaining % _STEPS_PER_CHECKPOINT == 0:
+                domains = materialize(domains)
     return domains

@@ -6,14 +6,15 @@ link is in most messages of a campaign.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.arrays import computed_once
-from threatflow.session import materialize
+from threatflow.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ENTRIES_PER_SLICE = 1_000
@@ -75,6 +76,40 @@ def skew_join(many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "in
     )
 
 
+@contextmanager
+def repeated_join(many: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a loop an inner join with the stored rows ``many``, which are shuffled and sorted once.
+
+    A key with more than a task's share of the rows is cut into pieces. There are fewer such keys
+    than tasks, so their list is broadcast. Results must be materialized before the block ends.
+    """
+    tasks = task_count(many.sparkSession)
+    pieces = F.ceil(F.count("*") / (many.count() // tasks + 1)).alias("pieces")
+    hot_keys = F.broadcast(materialize(many.groupBy(key).agg(pieces).where("pieces > 1")))
+
+    def in_pieces(rows: DataFrame, piece: Column) -> DataFrame:
+        sized = rows.join(hot_keys, key, "left").fillna({"pieces": 1})
+        return sized.withColumn("piece", piece).drop("pieces")
+
+    placed = (
+        in_pieces(many, F.pmod(F.xxhash64(*many.columns), "pieces"))
+        .repartition(tasks, key, "piece")
+        .sortWithinPartitions(key, "piece")
+        .persist()
+    )
+
+    def join(one: DataFrame) -> DataFrame:
+        copies = in_pieces(one, F.expr("explode(sequence(0L, pieces - 1))"))
+        return placed.join(copies.hint("merge"), [key, "piece"]).drop("piece")
+
+    try:
+        # Adaptive execution knows how cached rows are partitioned only once they are computed.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def in_slices(rows: DataFrame, column: str, entries: Column) -> DataFrame:
     """Repeat each row with ``column`` set to each short slice of ``entries``. Empty lists go."""
     others = [name for name in rows.columns if name != column]
