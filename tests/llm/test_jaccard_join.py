@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -22,8 +23,8 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import rows
-from threatflow.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tests.support import configured, rows
+from threatflow.llm.jaccard_join import drop_near_duplicates, into_blocks, jaccard_components
 from threatflow.llm.linking import TILE, into_tiles
 from threatflow.llm.shingles import PrefixFilter
 from threatflow.session import run_together
@@ -124,6 +125,15 @@ def test_a_tie_links_and_long_texts_are_compared_whole(spark):
     assert [component for _, _, component in found] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_a_text_in_every_task_and_batch_reaches_its_block_once(spark, capsys):
+    keyed = spark.range(0, 900, numPartitions=6).selectExpr("string(sign(id % 3) * id) AS text")
+    blocks = into_blocks(keyed.withColumn("text_key", F.unhex(F.md5("text"))), 16)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert rows(blocks, "text") == rows(keyed.distinct())
+    blocks.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("Exchange") == 1
+
+
 def test_tiles_are_bounded_and_bring_each_pair_together_once(spark):
     sides = [("hot", node, side, 1) for node in range(400) for side in (True, False)]
     sides += [("one-sided", 1, True, 1)]

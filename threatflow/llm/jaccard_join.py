@@ -17,6 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,21 @@ def drop_near_duplicates(
     )
 
 
+def into_blocks(keyed: DataFrame, blocks: int) -> DataFrame:
+    """Each ``text_key`` once, with its ``text`` and ``block``.
+
+    Every scanning task may send its own copy of a common text. Spark drops those while it sorts, so
+    the block that Python holds does not grow with their number.
+    """
+    return (
+        keyed.select("text_key", "text")
+        .mapInArrow(_without_copies, "text_key binary, text string")
+        .withColumn("block", F.pmod(F.hash("text_key"), blocks))
+        .repartitionById(task_count(keyed.sparkSession), "block")
+        .dropDuplicates(["block", "text_key"])
+    )
+
+
 def _text_key() -> Column:
     return F.unhex(F.left(F.sha2(text_of(), 256), F.lit(32)))
 
@@ -118,12 +134,7 @@ def _signed_sets(
     """One stored row per distinct text, with its ``shared`` shingles if it has ``signatures``."""
     tasks = task_count(keyed.sparkSession)
     blocks = tasks * -(-min_blocks // tasks)
-    texts = (
-        keyed.select("text_key", "text")
-        .mapInArrow(_without_copies, "text_key binary, text string")
-        .withColumn("block", F.pmod(F.hash("text_key"), blocks))
-        .repartitionById(tasks, "block")
-    )
+    texts = into_blocks(keyed, blocks)
     answers = (
         texts.groupBy("block")
         .applyInArrow(
@@ -154,7 +165,11 @@ def _distinct_texts(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatc
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_distinct_texts, batches)
+    """Drop the texts that a batch or the one before it had, so a task sends a common one once."""
+    earlier = pa.array([], pa.binary())
+    for batch in map(_distinct_texts, batches):
+        yield batch.filter(pc.invert(pc.is_in(batch["text_key"], earlier)))
+        earlier = batch["text_key"]
 
 
 def _ask_for_levels(block: pa.Table, width: int, buckets: int) -> pa.Table:
