@@ -44,6 +44,14 @@ def test_shards_are_even_gapless_shuffled_and_reproducible(spark):
     assert places != rows(assign_shards(docs, 8, seed=1), "doc_id", "shard", "slot")
 
 
+def test_a_large_group_of_tied_rows_is_numbered_by_many_tasks(spark):
+    tied = spark.range(0, 4_000, numPartitions=16).select(F.lit(7).alias("doc_id"))
+    with configured(spark, MANY_TASKS):
+        assigned = assign_shards(tied, 8)
+    assert rows(assigned, "slot", "shard") == [divmod(position, 8) for position in range(4_000)]
+    assert max(rows(assigned.groupBy(F.spark_partition_id()).count(), "count")) <= (1_000,)
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(spark, capsys):
     docs = table(spark, "documents", [(None, None), (1, ""), (1, ""), (2, "w" * 3_000_000)])
     assigned = assign_shards(with_clashes(docs, "shard", "slot"), 3)

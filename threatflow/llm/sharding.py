@@ -91,8 +91,9 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    keys = [f"key_{index}" for index in range(len(order))]
-    packed = rows.select(*order, F.struct("*")).toDF(*keys, "row")
+    # Ties go by the task that read them, so that a large group of them spans many ranges.
+    keys = [f"key_{index}" for index in range(len(order) + 1)]
+    packed = rows.select(*order, F.spark_partition_id(), F.struct("*")).toDF(*keys, "row")
     numbered = number_rows(packed, keys, "number").withColumn("number", F.col("number") - 1)
     position = Permutation(numbered.count(), seed).forward(F.col("number"))
     placed = (
