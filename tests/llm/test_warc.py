@@ -7,6 +7,8 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
+import zlib
 from itertools import accumulate, pairwise
 
 import pytest
@@ -28,15 +30,16 @@ def record(number, compress=False, block=None, **changes):
     return format_record(fields | changes, block, compress)
 
 
+def name_of(entry):
+    return entry.problem if isinstance(entry, Gap) else entry.fields["warc-record-id"]
+
+
 def salvaged(data):
     entries = list(salvage(io.BytesIO(data)))
     spans = sorted({(entry.start, entry.end) for entry in entries})
     assert spans == list(pairwise([0, *(end for _, end in spans)]))
     assert (spans[-1][1] if spans else 0) == len(data)
-    return [
-        entry.problem if isinstance(entry, Gap) else entry.fields["warc-record-id"]
-        for entry in entries
-    ]
+    return list(map(name_of, entries))
 
 
 @pytest.mark.parametrize(
@@ -100,6 +103,49 @@ def test_a_member_that_inflates_beyond_a_row_is_quarantined(monkeypatch):
     assert salvaged(record(1, True, bytes(9_999)) + record(2, True)) == ["oversized", "2"]
 
 
+def test_a_file_gzipped_as_a_whole_is_streamed_however_large_it_is(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1 << 20)
+    block = random.Random(1).randbytes(100_000)
+    parts = [record(number, block=block) for number in range(200)]
+    parts.insert(150, bytes(20 << 20))
+    archive = gzip.compress(b"".join(parts), compresslevel=0)
+    tracemalloc.start()
+    try:
+        found = list(map(name_of, salvage(io.BytesIO(archive))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [*map(str, range(150)), "no_version_line", *map(str, range(150, 200))]
+    assert peak < len(archive) / 4
+
+
+def unfinished_member(content):
+    deflater = zlib.compressobj(wbits=31)
+    return deflater.compress(content) + deflater.flush(zlib.Z_SYNC_FLUSH)
+
+
+def test_the_records_before_a_members_damage_are_rescued_if_a_digest_vouches_for_them():
+    one, two, three, four = (record(number, block=b"text " * 99) for number in range(1, 5))
+    cut = unfinished_member(one + two + three[:-50])
+    assert salvaged(cut) == ["1", "2", "truncated"]
+    assert salvaged(cut + b"\xff" + record(5, True)) == ["1", "2", "bad_gzip", "5"]
+    assert salvaged(cut + b"\xff" + unfinished_member(four + b"W")) == ["1", "2", "4", "bad_gzip"]
+    assert salvaged(gzip.compress(one + two + three)[:-8] + bytes(8)) == ["1", "2", "bad_gzip"]
+    unproven = one.replace(b"WARC-Block-Digest", b"Comment")
+    assert salvaged(unfinished_member(unproven + two + three[:-50])) == ["2", "truncated"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sampled_from([0, 6]), st.integers(0, 3_000))
+def test_a_whole_file_cut_anywhere_gives_each_earlier_record_once(level, cut):
+    parts = [record(number) for number in range(6)]
+    damaged = gzip.compress(b"".join(parts), level)[:cut]
+    readable = len(zlib.decompressobj(wbits=31).decompress(damaged))
+    found = [name for name in salvaged(damaged) if name.isdigit()]
+    assert found == list(map(str, range(len(found))))
+    assert len(found) >= sum(end < readable for end in accumulate(map(len, parts)))
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_pages_come_back_exactly(spark, tmp_path, compress):
     long = "".join(random.Random(1).choices("abc\r\n\N{PILE OF POO}", k=3_000_000))

@@ -118,8 +118,9 @@ def read_archives(spark: SparkSession, path: str, contents: bool = True) -> Data
     revisit's are those that it states of the full payload.
 
     Files may be plain, gzipped by record or as a whole, or any mixture. Each is streamed by one
-    task, since only a pass from its start can tell a record from an archived copy of one. An empty
-    file has no rows.
+    task, since only a pass from its start can tell a record from an archived copy of one. A broken
+    gzip member is a gap, but the records before its damage are still returned, with the gap's
+    ``start`` and ``end``, if their block digests are right. An empty file has no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

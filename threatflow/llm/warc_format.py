@@ -7,16 +7,17 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+from threatflow.llm.gzip_members import MAGIC, Member
+
 # A record must fit one Spark row. Anything that claims to be larger is quarantined, not loaded.
 MAX_RECORD_BYTES = 1 << 30
 
 _END = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_ANY_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_ANY_START = re.compile(re.escape(MAGIC) + b"|" + _VERSION_LINE.pattern)
 _START_BYTES = 10
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _LENGTH = re.compile("[0-9]{1,18}")
@@ -27,7 +28,7 @@ _CHUNK_BYTES = 16 << 10
 
 
 class Record(NamedTuple):
-    """A sound record, with the bytes of the file, or of its gzip member, that hold it.
+    """A sound record, with the bytes of the file that hold it, its gzip member or its gap.
 
     Attributes:
         fields: its header, by lower-case name.
@@ -65,33 +66,54 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, level=4, wbits=31) if compress else record
 
 
-def salvage(file: BinaryIO, allow_gzip: bool = True) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
     """The sound records of a seekable file, and the gaps between them, in order.
 
     After a failed check, the search goes on at the next gzip header or version line, from the very
     next byte, since a damaged record's length cannot be trusted. False starts only widen the gap.
-    Records and gaps together cover every byte, and only one member is in memory at a time.
+    Records and gaps together cover every byte, and only one record is in memory at a time.
     """
-    size = file.seek(0, io.SEEK_END)
-    position, gap = 0, None
+    return _scan(file, file.seek(0, io.SEEK_END), allow_gzip=True)
+
+
+def _scan(file: BinaryIO, size: int, allow_gzip: bool = False) -> Iterator[Record | Gap]:
+    position, gap, broken_members = 0, None, []
     while position < size:
         file.seek(position)
-        is_member = allow_gzip and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+        is_member = allow_gzip and file.read(len(MAGIC)) == MAGIC
         try:
             if is_member:
-                found = _read_member(file, position)
+                found, end = _read_member(file, position, size)
             else:
-                found = [_read_record(file, position, size)]
+                record = _read_record(file, position, size)
+                found, end = [record], record.end
         except _Damage as damage:
             gap = gap or Gap(position, size, str(damage))
+            if is_member:
+                broken_members.append(position)
             position = _next_start(file, position + 1, size)
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield from _quarantine(file, gap._replace(end=position), broken_members)
         yield from found
-        position, gap = found[-1].end, None
+        position, gap, broken_members = end, None, []
     if gap:
-        yield gap
+        yield from _quarantine(file, gap, broken_members)
+
+
+def _quarantine(file: BinaryIO, gap: Gap, broken_members: list[int]) -> Iterator[Record | Gap]:
+    """The records that can be rescued from a gap's broken members, and then the gap.
+
+    With the member's checksum gone, a record needs a block digest. The one that ends a member is
+    never trusted: it is most often the only one, and then the damage may well be in its header.
+    """
+    for start in broken_members:
+        member = Member(file, start, gap.end)
+        for entry in _scan(member.content(), member.size):
+            if isinstance(entry, Record) and entry.end < member.size:
+                if entry.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS:
+                    yield entry._replace(start=gap.start, end=gap.end)
+    yield gap
 
 
 def _next_start(file: BinaryIO, position: int, size: int) -> int:
@@ -103,22 +125,15 @@ def _next_start(file: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_member(file: BinaryIO, start: int) -> list[Record | Gap]:
-    """What one gzip member holds. Its checksum and length are checked before any of it counts."""
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    file.seek(start)
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise _Damage("truncated")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damage("bad_gzip") from error
-        if content.tell() > MAX_RECORD_BYTES:
-            raise _Damage("oversized")
-    end = file.tell() - len(inflater.unused_data)
-    found = [entry._replace(start=start, end=end) for entry in salvage(content, allow_gzip=False)]
-    return found or [Gap(start, end, "empty_member")]
+def _read_member(file: BinaryIO, start: int, size: int) -> tuple[Iterable[Record | Gap], int]:
+    """What one gzip member holds, and where it ends. Its checksum and length are checked first."""
+    member = Member(file, start, size)
+    if member.problem:
+        raise _Damage(member.problem)
+    if not member.size:
+        return [Gap(start, member.end, "empty_member")], member.end
+    entries = _scan(member.content(), member.size)
+    return (entry._replace(start=start, end=member.end) for entry in entries), member.end
 
 
 def _read_record(file: BinaryIO, start: int, size: int) -> Record:
