@@ -52,7 +52,19 @@ def test_recall_at_the_threshold_meets_its_target_and_is_reported(spark, target)
     counts, truth = np.array([row[1] for row in found]), true_links(vectors).sum(axis=1)
     assert (counts <= truth).all()
     assert counts.sum() / truth.sum() == pytest.approx(found[0][4])
-    assert target - 0.015 <= found[0][4] <= target + 0.2
+    assert target <= found[0][4] <= target + 0.2
+
+
+def test_the_search_widens_when_real_links_are_harder_to_find_than_the_codebooks_suggest(spark):
+    draw = np.random.default_rng(4)
+    # The codebooks see only the first eight components, in which the longer twins are unrelated.
+    twins = np.tile(draw.standard_normal((150, 64)), (2, 1))
+    twins[:, :8] = 0.01 * draw.standard_normal((300, 8))
+    vectors = twins.tolist() + draw.standard_normal((400, 8)).tolist()
+    frame = table(spark, "embeddings", enumerate(vectors))
+    found = rows(link_embeddings(frame, 0.95, IndexSettings(cell_rows=4, audit_rows=300)))
+    assert sum(n_links for _, n_links, *_ in found[:300]) >= 0.95 * 300
+    assert found[0][4] >= 0.99
 
 
 def test_a_family_of_a_third_of_all_rows_is_counted_exactly_in_tiles(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import isqrt
 from typing import Any
 
@@ -27,6 +27,8 @@ _IS_USABLE = (
 )
 _ENTRIES_AT_ONCE = 1 << 17
 _SAMPLE_ROWS_PER_CODEWORD = 256
+# No pair of unit vectors needs a slack above 8, so the audit has at most 2,049 steps to report.
+_SLACK_STEP = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,13 @@ class IndexSettings:
 
     Attributes:
         target_recall: the share of the pairs right at the threshold that the search should find.
-            Closer pairs are found more often.
+            Closer pairs are found more often. If that would miss more of the audited vectors' true
+            links, the search is widened until it finds this share of them too.
         sample_rows: the most vectors that the codebooks are fitted on. Every vector is indexed.
         cell_rows: the wanted mean size of a cell. The codebooks grow with the data to keep it, up
             to one codeword for every 16 sampled vectors.
         tile_rows: a task compares about this many visitors of a cell with as many of its residents.
-        audit_rows: the most vectors whose links are counted again by brute force.
+        audit_rows: the most vectors whose true links are found by brute force, against all rows.
     """
 
     target_recall: float = 0.99
@@ -78,6 +81,9 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     index = _fit_index(points, threshold, settings)
+    audited = materialize(bounded_sample(points, "key", settings.audit_rows))
+    true_links = _audit(points, audited, index, threshold)
+    index = _widened(index, true_links, settings.target_recall)
     found = materialize(_search(points, index, threshold, settings))
     degrees = materialize(
         points.select("key", "node", "copies")
@@ -92,7 +98,7 @@ def link_embeddings(
         "n_links",
         "component_id",
         F.expr("vec_id <=> component_id AS kept"),
-        F.lit(_audit(points, degrees, threshold, settings.audit_rows)).alias("recall"),
+        F.lit(_recall(degrees, audited, int(true_links.sum()))).alias("recall"),
     )
 
 
@@ -167,27 +173,59 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _audit(points: DataFrame, degrees: DataFrame, threshold: float, rows: int) -> float:
-    """Compare a bounded set of queries with all vectors, and return found over true links."""
-    chosen = materialize(bounded_sample(points, "key", rows))
-    audited = degrees.join(F.broadcast(chosen.select("node")), "node")
-    found = audited.agg(F.sum("n_links")).first()[0]
-    sample = chosen.select("embedding").toArrow()["embedding"].combine_chunks()
+def _audit(
+    points: DataFrame, audited: DataFrame, index: MultiIndex, threshold: float
+) -> np.ndarray:
+    """The true links of a bounded set of vectors, counted by the steps of slack that they need."""
+    sample = audited.select("embedding").toArrow()["embedding"].combine_chunks()
     queries = {matrix.shape[1]: matrix for _, matrix in _by_length(sample)}
 
-    def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches = 0
+    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["embedding"], _ENTRIES_AT_ONCE):
                 copies = batch["copies"][part].to_numpy()
                 for places, matrix in _by_length(batch["embedding"][part]):
                     if (alike := queries.get(matrix.shape[1])) is not None:
-                        matches += (_cosines(matrix, alike) >= threshold).sum(1) @ copies[places]
-        yield pa.record_batch({"matches": pa.array([matches], pa.int64())})
-
-    counted = points.select("embedding", "copies").mapInArrow(count_matches, "matches long")
-    true_links = (counted.agg(F.sum("matches")).first()[0] or 0) - len(sample)
-    return min(1.0, found / true_links) if true_links > 0 else 1.0
+                        yield _links_by_step(matrix, copies[places], alike, index, threshold)
+
+    counted = (
+        points.select("embedding", "copies")
+        .mapInArrow(count_links, "step long, links long")
+        .groupBy("step")
+        .agg(F.sum("links").alias("links"))
+        .toArrow()
+    )
+    links = np.bincount(counted["step"].to_numpy(), counted["links"].to_numpy(), minlength=1)
+    # Each audited vector has also met itself.
+    links[0] = max(0, links[0] - len(sample))
+    return links
+
+
+def _links_by_step(
+    vectors: np.ndarray, copies: np.ndarray, queries: np.ndarray, index: MultiIndex, cosine: float
+) -> pa.RecordBatch:
+    is_link = _cosines(vectors, queries) >= cosine
+    rows, columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+    one, other = np.nonzero(is_link[np.ix_(rows, columns)])
+    linked = np.vstack([vectors[rows], queries[columns]])
+    slacks = index.slack_to_meet(linked, one, len(rows) + other)
+    links = np.bincount(np.ceil(slacks / _SLACK_STEP).astype(np.int64), copies[rows[one]])
+    steps = np.flatnonzero(links)
+    return pa.record_batch({"step": steps, "links": links[steps].astype(np.int64)})
+
+
+def _widened(index: MultiIndex, true_links: np.ndarray, target_recall: float) -> MultiIndex:
+    """The index with enough slack for that share of the links of :func:`_audit`."""
+    reached = np.cumsum(true_links)
+    steps = int(np.searchsorted(reached, target_recall * reached[-1]))
+    return replace(index, slack=max(index.slack, steps * _SLACK_STEP))
+
+
+def _recall(degrees: DataFrame, audited: DataFrame, true_links: int) -> float:
+    if not true_links:
+        return 1.0
+    found = degrees.join(F.broadcast(audited.select("node")), "node").agg(F.sum("n_links"))
+    return min(1.0, found.first()[0] / true_links)
 
 
 def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

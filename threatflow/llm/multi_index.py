@@ -41,6 +41,15 @@ class MultiIndex:
         distances = map(_distances, _halves(_directions(vectors, dimensions)), self.codebooks)
         return [table - table.min(axis=1, keepdims=True) for table in distances]
 
+    def slack_to_meet(self, vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For pairs of rows, the slack at which the one in the lower cell visits the other."""
+        excess = self.excess_distances(vectors)
+        homes = [table.argmin(axis=1) for table in excess]
+        cells = homes[0] * len(self.codebooks[1]) + homes[1]
+        is_lower = cells[one] <= cells[other]
+        visitor, host = np.where(is_lower, one, other), np.where(is_lower, other, one)
+        return sum(table[visitor, home[host]] for table, home in zip(excess, homes))
+
     def _traverse(self, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The multi-sequence algorithm, for all rows in step.
 
