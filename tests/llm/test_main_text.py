@@ -92,6 +92,33 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_article(sp
     assert texts == [long.strip()] * 5 + [TEXT] * 2 + ["Short.", ("talk " * 99).strip()]
 
 
+def in_columns(number, story, aside, classes):
+    wide, narrow = classes
+    return (
+        f"<div class='row page-{1_000 + number}'><div class='{narrow}'><p>{aside}</p></div>"
+        f"<div class='{wide}'><p>{story}</p></div></div>"
+    )
+
+
+def test_the_host_tells_apart_columns_that_differ_only_in_a_number_or_a_later_class(spark):
+    layouts = {"grid.test": ("col-8", "col-4"), "boxes.test": ("box wide", "box slim")}
+    stories = [("many words " * 20).strip()] * 4 + ["Short.", ""]
+    aside = "About us and our long history."
+    pages = [
+        (number, f"https://{host}/", in_columns(number, story, aside, classes))
+        for host, classes in layouts.items()
+        for number, story in enumerate(stories)
+    ]
+    extracted = extract_main_text(table(spark, "pages", pages))
+    assert rows(extracted, "page_id", "text") == sorted([*enumerate(stories)] * 2)
+
+
+def test_an_empty_article_gives_no_text_unless_another_winning_path_has_some():
+    page = Page("<div class=a></div><div class=b>Second template</div><div class=c>About us</div>")
+    assert page.text(page.container(["body>div.a"])) == ""
+    assert page.text(page.container(["body>div.a", "body>div.b"])) == "Second template"
+
+
 @pytest.mark.parametrize("url", [None, "https://a.test/"])
 def test_odd_pages_repeated_rows_clashing_columns_and_empty_tables(spark, url):
     long = "<p>\N{PILE OF POO}" * 100_000

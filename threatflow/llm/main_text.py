@@ -22,26 +22,36 @@ def vote_on_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1)
 
     Every page votes for the generalised path of its best container. A path wins with ``min_votes``
     and ``min_share`` of its host's votes, so a host has at most ``1 / min_share`` of them, one for
-    each of its main templates. Votes are added up in the scanning tasks, so a large host is no
-    burden. A page without a host or without text has no vote.
+    each of its main templates. If most of a path's voters also agree on its detailed form, that is
+    listed just before it. Votes are added up in the scanning tasks, so a large host is no burden. A
+    page without a host or without text has no vote.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be in (0, 1]")
     ballots = annotate(
         pages.select(_host().alias("host"), "html").where("host != ''"),
-        "path string",
+        "path string, detailed string",
         _best_paths,
         text_of("html"),
     )
     votes = materialize(
-        ballots.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("votes"))
+        ballots.where("path IS NOT NULL")
+        .groupBy("host", "path", "detailed")
+        .agg(F.count("*").alias("voters"))
+        .groupBy("host", "path")
+        .agg(F.sum("voters").alias("votes"), F.expr("max((voters, detailed)) AS top"))
+        .selectExpr(
+            *("host", "votes"),
+            "if(2 * top.voters > votes, array(top.detailed, path), array(path)) AS forms",
+        )
     )
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
     return (
         skew_join(votes.where(F.col("votes") >= min_votes), turnout, ["host"])
         .where(F.col("votes") >= min_share * F.col("turnout"))
         .groupBy("host")
-        .agg(F.expr("sort_array(collect_list((-votes, path))).path AS paths"))
+        .agg(F.expr("flatten(sort_array(collect_list((-votes, forms))).forms) AS paths"))
+        .withColumn("paths", F.array_distinct("paths"))
     )
 
 
@@ -78,7 +88,11 @@ def _host() -> Column:
 
 def _best_paths(pages: pa.Array) -> dict[str, list[str | None]]:
     best = (Page(html).container() for html in pages.to_pylist())
-    return {"path": [container and container.path() for container in best]}
+    paths = [container and container.paths() for container in best]
+    return {
+        "path": [own and own.general for own in paths],
+        "detailed": [own and own.detailed for own in paths],
+    }
 
 
 def _main_texts(pages: pa.Array, paths: pa.Array) -> dict[str, list[str]]:

@@ -20,6 +20,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBER = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 # Eight digits already name no character, and Python refuses to read thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -73,11 +75,25 @@ _HEADLINE_BONUS = 2.6
 _BODY_SHARE = 0.2
 
 
+class Paths(NamedTuple):
+    """The last steps down to an element, generalised to two degrees.
+
+    Attributes:
+        general: tags and first classes, with all numbers made alike.
+        detailed: with further classes and short numbers, which tell "col-8" from "col-4".
+    """
+
+    general: str
+    detailed: str
+
+
 @dataclass(eq=False)
 class Element:
     """An element, with sums over all that is inside it.
 
     Attributes:
+        name: its first class, or else its id.
+        variants: its further classes, except those of a state.
         scope: the index of the nearest element that no stray end tag may close by implication.
         prose: the characters outside links and noise.
         near_prose: the same, discounted by depth.
@@ -87,6 +103,7 @@ class Element:
     index: int
     tag: str
     name: str = ""
+    variants: str = ""
     parent: Element | None = None
     scope: int = 0
     is_story: bool = False
@@ -106,7 +123,7 @@ class Element:
 
     def is_candidate(self) -> bool:
         """Whether it may be the main container. Parts of a marked article may not."""
-        return self.tag in _CONTAINERS and self.prose > 0 and not self.in_article
+        return self.tag in _CONTAINERS and not self.is_noise and not self.in_article
 
     def score(self) -> float:
         return (
@@ -115,13 +132,17 @@ class Element:
             * (_HEADLINE_BONUS if self.has_headline and not self.holds_article else 1)
         )
 
-    def path(self) -> str:
-        """The last steps down to it, as tags and first classes with all numbers made alike."""
-        steps, element = [], self
-        while element and len(steps) < _PATH_STEPS:
-            steps.append(f"{element.tag}.{element.name}" if element.name else element.tag)
+    def paths(self) -> Paths:
+        general, detailed, element = [], [], self
+        while element and len(general) < _PATH_STEPS:
+            tag, name = element.tag, element.name
+            general.append(f"{tag}.{name}" if name else tag)
+            detailed.append(f"{tag}[{name}{element.variants}]" if name else tag)
             element = element.parent
-        return re.sub(r"\d+", "#", ">".join(reversed(steps)))
+        return Paths(
+            _NUMBER.sub("#", ">".join(reversed(general))),
+            _SERIAL_NUMBER.sub("#", ">".join(reversed(detailed))),
+        )
 
 
 class _Run(NamedTuple):
@@ -147,10 +168,20 @@ class Page:
         self._find_headlined_article()
 
     def container(self, paths: Sequence[str] = ()) -> Element | None:
-        """The best container at the first of ``paths`` that the page has, else the best of all."""
+        """The best container with text at the first of ``paths`` that has one, else of all.
+
+        A named but empty one at those paths means that the article is missing. Another container
+        then stands in only if it is marked as a story or has the headline.
+        """
         ranked = sorted(filter(Element.is_candidate, self._elements), key=lambda one: -one.score())
-        by_path = {element.path(): element for element in reversed(ranked)} if paths else {}
-        return next((by_path[path] for path in paths if path in by_path), next(iter(ranked), None))
+        by_path = {path: one for one in reversed(ranked) for path in one.paths()} if paths else {}
+        # A general path does not count where its detailed form was found.
+        voted: dict[str, Element] = {}
+        for found in filter(None, map(by_path.get, paths)):
+            voted.setdefault(found.paths().general, found)
+        if any(one.name or one.is_story for one in voted.values()):
+            ranked = [one for one in ranked if one.is_story or one.has_headline]
+        return next((one for one in (*voted.values(), *ranked) if one.prose), None)
 
     def text(self, container: Element | None) -> str:
         """What a container holds outside noise: one line per block, with white space collapsed."""
@@ -195,7 +226,7 @@ class Page:
         for ended in ("p",) * (tag in _BLOCKS) + _ENDED_BY.get(tag, ()):
             self._close(ended, across_scopes=False)
         parent, index = self._current, len(self._elements)
-        name, words, is_hidden = _read_attributes(tag, source) if source else ("", set(), False)
+        name, variants, words, is_hidden = _read_attributes(tag, source)
         # In a code listing, a class such as "comment" only colours the text.
         if self._open["pre"] or self._open["code"]:
             words = set()
@@ -208,6 +239,7 @@ class Page:
             index,
             tag,
             name,
+            variants,
             parent,
             scope=index if tag in _SCOPES else parent.scope,
             is_story=is_story and not noise,
@@ -249,19 +281,23 @@ class Page:
             element.is_noise |= element.parent.is_noise
 
     def _add_up_prose(self) -> None:
-        """Sections, and containers with siblings of their class, are parts of one text.
+        """Sections, and containers with siblings of the same classes, are parts of one text.
 
         A container that merely wraps another one adds no distance either.
         """
-        named = (element for element in self._elements if element.name)
-        alike = Counter((element.parent, element.name) for element in named)
+        kinds = {
+            element: (element.parent, element.name, _NUMBER.sub("#", element.variants))
+            for element in self._elements
+            if element.name
+        }
+        alike = Counter(kinds.values())
         largest_container_in: Counter[Element] = Counter()
         for element in self._elements:
             element.near_prose = element.prose = 0 if element.is_noise else element.prose
         for element in reversed(self._elements[1:]):
             parent, decay = element.parent, 1.0
             if element.tag in _CONTAINERS:
-                is_part = element.tag == "section" or alike[parent, element.name] > 1
+                is_part = element.tag == "section" or alike[kinds.get(element)] > 1
                 is_wrapper = element.prose == largest_container_in[element]
                 decay = _DECAY_OF_PARTS if is_part or is_wrapper else _DECAY
                 largest_container_in[parent] = max(largest_container_in[parent], element.prose)
@@ -274,25 +310,31 @@ class Page:
         for element in reversed(self._elements[1:]):
             headline = element.prose if element.tag == "h1" else element.headline_prose
             has_both = element.has_headline and element.prose - headline >= enough
-            is_article = has_both and element.is_candidate()
+            is_article = has_both and element.is_candidate() and element.prose > 0
             element.parent.headline_prose += headline
             element.parent.holds_article |= is_article or element.holds_article
 
 
-def _read_attributes(tag: str, source: str) -> tuple[str, set[str], bool]:
-    """An element's first class or id, the words in all its names, and whether it is hidden."""
+def _read_attributes(tag: str, source: str) -> tuple[str, str, set[str], bool]:
+    """An element's name and variants, the words in all its names, and whether it is hidden."""
+    if not source:
+        return "", "", set(), False
     values = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(source))}
     # A heading's id is usually made of its own words.
     naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in naming).split()
+    classes = len(values.get("class", "").split())
     words: set[str] = set()
-    for name in names:
+    variants = []
+    for place, name in enumerate(names):
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         if parts and parts[0] not in _STATE_WORDS:
             words.update(parts)
+            if 0 < place < classes:
+                variants.append(f" {name.lower()}")
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    return names[0].lower() if names else "", words, is_hidden
+    return names[0].lower() if names else "", "".join(variants), words, is_hidden
