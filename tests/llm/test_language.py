@@ -55,6 +55,22 @@ def test_the_penalty_ignores_a_stray_word_but_not_a_passage_at_the_very_end(spar
     assert found == [["aa"], ["aa", "cc"]]
 
 
+def test_a_script_without_spaces_counts_by_its_length(spark):
+    draw = random.Random(5)
+
+    def unspaced(letters, count):
+        return "".join(draw.choices(letters, k=count))
+
+    han, thai = "山川日月水火木人", "กขคงจฉชซ"
+    lessons = [(0, unspaced(han, 900), "hh"), (1, unspaced(thai, 900), "tt")]
+    lessons += [(2, prose(draw, 900), "aa")]
+    model = language.train_language_model(table(spark, "documents", lessons))
+    texts = [f"{run} {prose(draw, 25)}" for run in (unspaced(han, 200), unspaced(thai, 500))]
+    assert [dict(row.languages) for row in identified(spark, model, texts)] == [
+        pytest.approx({name: 0.8, "aa": 0.2}, abs=0.02) for name in ("hh", "tt")
+    ]
+
+
 def test_the_selection_equals_a_search_of_all_language_sets():
     draw, penalty = np.random.default_rng(4), language.Penalty()
 

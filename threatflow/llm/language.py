@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from threatflow.llm.arrays import offsets_of, row_sums
 from threatflow.llm.batches import SLICE_BYTES, annotate, slices, text_of
-from threatflow.llm.words import as_characters, code_points, split_words
+from threatflow.llm.words import Words, as_characters, code_points, split_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -31,6 +31,10 @@ _BUCKETS = 1 << _BUCKET_BITS
 _BORROWED_NGRAMS = 0.02
 _BORROWED_WORDS = 0.005
 _EM_STEPS = 10
+# About one word's worth of characters, in the scripts that are written without spaces.
+_UNSPACED_WORD = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]{1,5}"
+)
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,8 @@ def identify_languages(
 ) -> DataFrame:
     """Add to every row the languages of its whole ``text``, in one pass without a shuffle.
 
-    - ``languages``: each selected ``lang`` with its ``share`` of the words, largest first.
+    - ``languages``: each selected ``lang`` with its ``share`` of the words, largest first. In
+      scripts without spaces, such as Chinese or Thai, every few characters count as a word.
     - ``lang_pred``: the first of these. A tie goes to the name that sorts first.
     - ``score``: its share, times the probability that those words are in that language. Text in a
       script that the model never saw scores about one over the number of languages.
@@ -122,6 +127,10 @@ def keep_identified(
     return kept if wanted is None else kept.where(F.col("lang_pred").isin(*wanted))
 
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.replace_substring_regex(texts, _UNSPACED_WORD, r" \0 "))
+
+
 def _ngram_buckets(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order, the bucket of the n-gram at each position; and the words' offsets.
 
@@ -151,7 +160,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             counts = np.zeros(_BUCKETS + 1)
             for part in slices(texts):
-                words = split_words(texts[part])
+                words = _words(texts[part])
                 buckets, offsets = _ngram_buckets(words.vocabulary)
                 uses = np.repeat(np.bincount(words.ids).astype(float), np.diff(offsets))
                 counts += sum(np.bincount(order, uses, len(counts)) for order in buckets)
@@ -169,7 +178,7 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: Penalty) -> dict[s
     names = np.array([*model.languages, UNDETERMINED], object)
     shares = np.zeros((len(names), len(texts)))
     scores = np.zeros(len(texts))
-    words = split_words(texts)
+    words = _words(texts)
     log_likelihoods, has_letter = model.word_log_likelihoods(words.vocabulary)
     counts = row_sums(has_letter[words.ids], words.offsets)
     known = np.flatnonzero(counts)
