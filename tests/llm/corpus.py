@@ -26,6 +26,10 @@ SCHEMAS = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "conversations": pa.schema(
+        {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    ),
 }
 SYLLABLES = {
     "aa": "ka ki ko ta ti to na ni no".split(),
@@ -37,7 +41,7 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "12 34 !!", "one", "x\x00y z \N{PILE OF P
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
     "result key key_0 key_hash copy copies origin unit row number position range_id node block "
-    "host paths digest payload document label weight RESULT_ a.b"
+    "host paths digest payload document label weight RESULT_ a.b vector member depth segment term"
 ).split()
 
 
