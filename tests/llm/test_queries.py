@@ -44,6 +44,7 @@ def odd(tmp_path_factory):
         tmp_path_factory.mktemp("odd"),
         documents=[(n, text, "aa", draw.choice(sources)) for n, text in enumerate(texts)],
         pages=[(-n, None, text) for n, text in enumerate(texts)],
+        benchmark=[(9, texts[1][20:].upper()), (10, texts[1][:99]), *enumerate(ODD_TEXTS, 20)],
     )
 
 
@@ -55,6 +56,7 @@ def odd(tmp_path_factory):
         (queries.warc_salvage, queries_sql.ARCHIVED_PAGES),
         (queries.pivotal_mixing, queries_sql.SOURCE_TARGETS),
         (queries.jaccard_join, queries_sql.JACCARD_COMPONENTS),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -99,7 +101,8 @@ def test_the_remaining_queries_answer_every_row(spark, odd):
     count = read_table(spark, odd, "documents").count()
     assert queries.consensus_extraction(spark, odd).where("text IS NOT NULL").count() == count
     assert queries.merge_dropout(spark, odd).where("round_trip").count() == count
-    assert queries.multi_index_dedup(spark, odd).isEmpty()
+    for query in (queries.multi_index_dedup, queries.feast_whitening, queries.prefix_trie):
+        assert query(spark, odd).isEmpty()
     texts = rows(read_table(spark, odd, "documents"), "doc_id", "text")
     assert rows(queries.feistel_sharding(spark, odd), "doc_id", "size", "text_crc32", "law") == [
         (doc_id, len(data) + 1, zlib.crc32(data), "rows")

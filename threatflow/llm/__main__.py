@@ -23,6 +23,9 @@ QUERIES = {
         queries.pivotal_mixing,
         queries.merge_dropout,
         queries.feistel_sharding,
+        queries.feast_whitening,
+        queries.prefix_trie,
+        queries.benchmark_contamination,
     )
 }
 

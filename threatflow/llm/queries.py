@@ -1,6 +1,7 @@
 """One-call forms of the corpus operators, each over a whole table of an input folder.
 
-The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<table>.parquet``.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark`` and
+``conversations`` as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.llm import language, quality, toxicity, warc
+from threatflow.llm.decontamination import build_index, contamination
 from threatflow.llm.embedding_dedup import link_embeddings
 from threatflow.llm.jaccard_join import jaccard_components
 from threatflow.llm.main_text import extract_main_text
 from threatflow.llm.mixing import cycling_weights, plan_mixture
 from threatflow.llm.pieces import load_vocabulary
+from threatflow.llm.prefix_trie import build_trie
 from threatflow.llm.samples import is_held_out
 from threatflow.llm.sharding import assign_shards
 from threatflow.llm.tokenization import encode_texts
+from threatflow.llm.whitening import fit_whitening, whiten
 from threatflow.session import scratch_folder
 
 
@@ -105,3 +109,27 @@ def feistel_sharding(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(docs, shards=8, order=docs.columns).selectExpr(
         *docs.columns, "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
+
+
+def feast_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its 16 leading components, each scaled to a variance of one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, components=16)).select("vec_id", "whitened")
+
+
+def prefix_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The nodes of the trie of the conversations' openings, with the totals of their subtrees."""
+    return build_trie(read_table(spark, folder, "conversations")).nodes
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten that a benchmark item has too."""
+    index = build_index(read_table(spark, folder, "documents"))
+    report = contamination(index, read_table(spark, folder, "benchmark"), window_words=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return report.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )

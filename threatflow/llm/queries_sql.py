@@ -97,3 +97,32 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+_TERMS = rf"regexp_extract_all(coalesce({_ASCII_LOWER}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_CONTAMINATION = f"""
+WITH docs AS (
+    SELECT doc_id, {_TERMS} AS words FROM documents
+), items AS (
+    SELECT item_id, {_TERMS} AS words, least(len(words), 10) AS width FROM benchmark
+), windows AS (
+    SELECT item_id, width,
+           unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS run
+    FROM items WHERE width > 0
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), ahead AS (
+    SELECT doc_id, place, word,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS following_words
+    FROM placed
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS hit
+    FROM ahead JOIN windows ON word = run[1] AND following_words[:width] = run
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit,
+       count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
