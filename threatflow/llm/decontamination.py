@@ -107,8 +107,8 @@ def find_matches(
 ) -> DataFrame:
     """The stretches of documents that the windows of each item cover.
 
-    ``start`` and the exclusive ``end`` count a document's words from 0. With ``slop``, a window also
-    matches if up to so many other words stand among its own; such a stretch has ``is_exact`` false.
+    ``start`` and the exclusive ``end`` count a document's words from 0. With ``slop``, a window
+    also matches if up to so many other words stand among its own; ``is_exact`` is then false.
     Overlapping matches of one text and one kind are a single stretch.
     """
     spans = _spans(index, items, window_words, slop, block_bytes)

@@ -1,8 +1,8 @@
 """The trie of conversations' shared openings, and what storing each opening once would save.
 
 A node is a distinct sequence of first turns, and its members are the conversations that start with
-it. It is named by its ``depth`` and by ``conv_id``, its smallest member. Texts are hashed where they
-are read; two openings count as equal if their 128-bit keys are.
+it. It is named by its ``depth`` and by ``conv_id``, its smallest member. Texts are hashed where
+they are read; two openings count as equal if their 128-bit keys are.
 
 No task holds a whole conversation or all members of a node. The trie is cut into shards of about
 the square root of the number of turns, which leaves about as many tops of inner shards.

@@ -92,8 +92,8 @@ def subtree_totals(nodes: DataFrame, width: int, queue_entries: int = QUEUE_ENTR
     """Replace each node's ``totals``, of ``width`` entries, by their sums over its subtree.
 
     ``nodes`` is a stored tree that is cut into connected shards, each named by the ``shard_depth``
-    and ``shard_node`` of its top. A node ``is_inner`` if its shard is not a whole subtree. Each shard
-    is swept by one task, and so are the tops of all inner shards together.
+    and ``shard_node`` of its top. A node ``is_inner`` if its shard is not a whole subtree. Each
+    shard is swept by one task, and so are the tops of all inner shards together.
     """
     by_shard = ["shard_depth", "shard_node"]
     is_top = F.col("depth") == F.col("shard_depth")
