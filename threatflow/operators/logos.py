@@ -10,16 +10,21 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import instant
 from threatflow.operators.extraction import fingerprint
-from threatflow.operators.skew import skew_join
+from threatflow.operators.skew import lookup_join, skew_join
+from threatflow.session import materialize
 
 SIDE = 8
-# Every task gets the grids of all logos, which at this many take 50 MB.
-MAX_LOGOS = 100_000
+# A task compares about this many pictures with this many logos, whose grids take 25 MB and 1 MB.
+PICTURES_PER_TILE = 50_000
+LOGOS_PER_TILE = 2_000
+_PICTURES_PER_PRODUCT = 2_000
 
 _IS_USABLE = (
     "width > 0 AND height > 0 AND channels IN (1, 3) "
@@ -31,39 +36,57 @@ def shown_pictures(pictures: DataFrame, at: datetime) -> DataFrame:
     """The ``grid`` of each URL's newest usable picture. ``asset_id`` is the id of that URL.
 
     A grid has mean 0 and length 1. It is null for a picture that is blank or too small to have one.
+    Older pictures are reduced too only if leaving them out first would shuffle their pixels.
     """
-    return (
-        pictures.where(F.col("fetched_ts") <= instant(at))
-        .where(_IS_USABLE)
-        .select("url", F.struct("fetched_ts", "picture_id", _grid().alias("grid")).alias("shown"))
-        .groupBy("url")
-        .agg(F.max("shown")["grid"].alias("grid"))
-        .withColumn("asset_id", fingerprint("url"))
-    )
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows if "grid" in rows.columns else rows.select("picture_id", "url", _grid())
+
+    usable = pictures.where(F.col("fetched_ts") <= instant(at)).where(_IS_USABLE)
+    newest = usable.groupBy("url").agg(F.max(F.struct("fetched_ts", "picture_id")).alias("newest"))
+    ids = newest.select("newest.picture_id")
+    shown = reduced(lookup_join(usable, ids, ["picture_id"], "left_semi", combine=reduced))
+    return shown.select("url", "grid", fingerprint("url").alias("asset_id"))
 
 
 def with_copied_logos(
     shown: DataFrame, logos: DataFrame, brands: DataFrame, min_similarity: float = 0.9
 ) -> DataFrame:
-    """Add ``copied``: the brand, official domain and similarity of each matching logo."""
-    known = logos.where(_IS_USABLE).join(brands, "brand").withColumn("grid", _grid())
-    known = known.select("brand", "official_domain", "grid").limit(MAX_LOGOS + 1).collect()
-    if len(known) > MAX_LOGOS:
-        raise ValueError(f"there are more than {MAX_LOGOS} logos")
-    owners = [(logo.brand, logo.official_domain) for logo in known if logo.grid]
-    grids = np.array([logo.grid for logo in known if logo.grid]).reshape(-1, SIDE * SIDE)
-
-    @F.pandas_udf("array<struct<brand: string, official_domain: string, similarity: double>>")
-    def copied(shown_grids: pd.Series) -> pd.Series:
-        def matches(grid: np.ndarray | None) -> list[tuple[str, str, float]]:
-            similarities = np.zeros(0) if grid is None else np.minimum(grids @ grid, 1)
-            close = np.flatnonzero(similarities >= min_similarity)
-            return [(*owners[logo], similarities[logo]) for logo in close]
-
-        return pd.Series([matches(grid) for grid in shown_grids])
+    """Add ``copied``: the brand, official domain and similarity of each matching logo.
 
-    # Spark would copy a deterministic call into a later filter, and so run it twice.
-    return shown.withColumn("copied", copied.asNondeterministic()("grid"))
+    Pictures and logos meet in tiles of a bounded size, so there may be any number of both.
+    """
+    known = logos.where(_IS_USABLE).select("logo_id", "brand", _grid()).join(brands, "brand")
+    shown, known = materialize(shown), materialize(known.where("grid IS NOT NULL"))
+    rows, columns = shown.count() // PICTURES_PER_TILE + 1, known.count() // LOGOS_PER_TILE + 1
+    by_row = shown.where("grid IS NOT NULL").selectExpr(
+        *("asset_id", "grid", f"pmod(xxhash64(asset_id), {rows}) AS tile_row"),
+        f"explode(sequence(0L, {columns - 1})) AS tile_column",
+    )
+    by_column = known.selectExpr(
+        *("brand", "official_domain", "grid", f"explode(sequence(0L, {rows - 1})) AS tile_row"),
+        f"pmod(xxhash64(logo_id), {columns}) AS tile_column",
+    )
+
+    def grids(side: pa.Table) -> np.ndarray:
+        return pc.list_flatten(side["grid"]).to_numpy().reshape(-1, SIDE * SIDE)
+
+    def match(some_pictures: pa.Table, some_logos: pa.Table) -> pa.Table:
+        found, owners = [], some_logos.select(["brand", "official_domain"])
+        for start in range(0, len(some_pictures) + 1, _PICTURES_PER_PRODUCT):
+            batch = some_pictures.slice(start, _PICTURES_PER_PRODUCT)
+            similarities = np.minimum(grids(batch) @ grids(some_logos).T, 1)
+            picture, logo = np.nonzero(similarities >= min_similarity)
+            pairs = owners.take(logo).append_column("similarity", [similarities[picture, logo]])
+            found.append(pairs.append_column("asset_id", batch["asset_id"].take(picture)))
+        return pa.concat_tables(found)
+
+    tile, copy = ["tile_row", "tile_column"], F.struct("brand", "official_domain", "similarity")
+    schema = "brand string, official_domain string, similarity double, asset_id string"
+    matches = by_row.groupBy(tile).cogroup(by_column.groupBy(tile)).applyInArrow(match, schema)
+    copies = matches.groupBy("asset_id").agg(F.sort_array(F.collect_list(copy)).alias("copied"))
+    joined = shown.join(copies, "asset_id", "left")
+    return joined.withColumn("copied", F.coalesce("copied", F.array()))
 
 
 def is_brands_own(domain: Column, official_domain: Column) -> Column:
@@ -84,19 +107,24 @@ def fake_logo_domains(tallies: DataFrame, copies: DataFrame, suspects: DataFrame
 
 
 def _grid() -> Column:
-    def reduced(width: int, height: int, channels: int, pixels: bytes) -> np.ndarray | None:
-        if min(width, height) < SIDE:
-            return None
-        rows, columns = (-(-np.arange(SIDE + 1) * int(size) // SIDE) for size in (height, width))
-        picture = np.frombuffer(pixels, np.uint8).reshape(height, width * channels)
-        bands = np.add.reduceat(picture, rows[:-1], dtype=np.int64)
-        sums = np.add.reduceat(bands, columns[:-1] * channels, axis=1)
-        cells = (sums / np.outer(np.diff(rows), np.diff(columns) * channels)).ravel()
-        centred = cells - cells.mean()
-        return centred / np.linalg.norm(centred) if np.ptp(cells) else None
+    def reduced(width: int, height: int, channels: int, pixels: bytes) -> np.ndarray:
+        """The cells of pictures of one shape, whose pixels lie end to end."""
+        rows, columns = (-(-np.arange(SIDE + 1) * size // SIDE) for size in (height, width))
+        stack = np.frombuffer(pixels, np.uint8).reshape(-1, height, width * channels)
+        bands = np.add.reduceat(stack, rows[:-1], axis=1, dtype=np.int64)
+        sums = np.add.reduceat(bands, columns[:-1] * channels, axis=2)
+        return (sums / np.outer(np.diff(rows), np.diff(columns) * channels)).reshape(len(stack), -1)
 
     @F.pandas_udf("array<double>")
     def grid(pictures: pd.DataFrame) -> pd.Series:
-        return pd.Series([reduced(*picture) for picture in pictures.itertuples(index=False)])
+        cells = np.zeros((len(pictures), SIDE * SIDE))
+        for shape, alike in pictures.groupby(["width", "height", "channels"]).indices.items():
+            if min(shape[:2]) >= SIDE:
+                cells[alike] = reduced(*map(int, shape), b"".join(pictures["pixels"].iloc[alike]))
+        centred, is_blank = cells - cells.mean(axis=1, keepdims=True), np.ptp(cells, axis=1) == 0
+        lengths = np.linalg.norm(centred, axis=1) + is_blank
+        return pd.Series(list(centred / lengths[:, None])).mask(is_blank, None)
 
-    return grid(F.struct("width", "height", "channels", "pixels"))
+    # Spark would copy a deterministic call into a later filter, and so run it twice.
+    picture = F.struct("width", "height", "channels", "pixels")
+    return grid.asNondeterministic()(picture).alias("grid")
