@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from tests.support import (
 from threatflow import InputError, Warehouse
 from threatflow.operators import dimensions
 from threatflow.plans import assets, blocking, cycle, maintenance
+from threatflow.plans.intake import check_deliveries
 from threatflow.queries.common import KEYWORD_SCORER
 from threatflow.session import run_together
 from threatflow.sources.inputs import VIEWS
@@ -45,7 +48,15 @@ LAYERS = (
 
 
 def contents(warehouse):
-    reads = (lambda name=name: rows(getattr(warehouse, name).read()) for name in LAYERS)
+    """The rows of all layers, with delivered files named without their feed's folder."""
+
+    def read(name):
+        stored = getattr(warehouse, name).read()
+        if "source_file" in stored.columns:
+            stored = stored.withColumn("source_file", F.substring_index("source_file", "/", -1))
+        return rows(stored)
+
+    reads = (lambda name=name: read(name) for name in LAYERS)
     return dict(zip(LAYERS, run_together(warehouse.spark, *reads)))
 
 
@@ -89,26 +100,28 @@ def test_each_asset_is_scored_once_and_then_only_gains_domains(spark, new_feed,
 
 def test_a_later_process_opens_no_searched_file_and_writes_only_news(spark, new_feed, warehouse):
     feed = new_feed()
-    assets.assess_new_pages(feed.inputs, warehouse, T, KEYWORD_SCORER)
+    assets.run_assessment(feed.inputs, warehouse, T, KEYWORD_SCORER)
     before = stored_files(warehouse.location)
-    # Deliberately corrupted, so that opening it again would fail the run.
-    (feed.folder / "1.parquet").write_bytes(b"not Parquet")
+    # Deliberately corrupted under its old size and time, so that only opening it could tell.
+    searched = feed.folder / "1.parquet"
+    searched.write_bytes(bytes(searched.stat().st_size))
+    os.utime(searched, (1, 1))
     feed.deliver([view("c.test", T, html="<script>grabFields()</script>")])
     later = reopened(warehouse)
-    assets.assess_new_pages(feed.inputs, later, NEXT, KEYWORD_SCORER)
+    assets.run_assessment(feed.inputs, later, NEXT, KEYWORD_SCORER)
 
     after = stored_files(warehouse.location)
-    assert before < after and rows_in(after - before) == len(["sighting", "placement"])
+    assert before < after and rows_in(after - before) == len(["check", "sighting", "placement"])
     by_name = spark.table(f"{later.database}.dim_scripts")
     assert rows(by_name, "script_ref", "domains") == [("grabFields()", ["a.test", "c.test"])]
 
 
 def test_extracting_a_range_again_rewrites_only_its_own_deliveries(new_feed, warehouse):
     feed, table = new_feed(), warehouse.extracted_assets
-    assets.extract_new_pages(feed.inputs, warehouse, T, then=lambda _: None)
+    assets.extract_new_pages(check_deliveries(feed.inputs, warehouse), T, then=lambda _: None)
     first_delivery = stored_files(table.location)
     feed.deliver([LATE_VIEW, view("c.test", T, html=PAGE)])
-    assets.extract_new_pages(feed.inputs, warehouse, NEXT, then=lambda _: None)
+    assets.extract_new_pages(check_deliveries(feed.inputs, warehouse), NEXT, then=lambda _: None)
     sightings = rows(table.read())
     for _ in range(2):
         assets.run_extraction(feed.inputs, warehouse, T - SECOND, T)

@@ -57,6 +57,7 @@ def test_queries_without_sql_are_the_ones_tested_in_other_ways():
         "fetch_asset_content",
         "image_content_assessment",
         "image_url_threat_model",
+        "input_file_quality",
         "script_threat_model",
         "script_variants",
         "sms_evasive_domains",

@@ -21,18 +21,22 @@ from tests.support import (
     configured,
     frame,
     image,
+    reopened,
     rows,
+    stored_files,
     verdict,
     view,
 )
-from threatflow import Inputs
-from threatflow.operators import skew
+from threatflow import Inputs, Warehouse
+from threatflow.operators import dimensions, skew
 from threatflow.plans.assets import run_extraction
 from threatflow.plans.traffic import load_clean_views, run_views_5min
 from threatflow.queries import assets, blocking, traffic
+from threatflow.queries.common import Dataset
 from threatflow.session import checkpoint_root
 from threatflow.sources import schemas
-from threatflow.sources.inputs import VIEWS
+from threatflow.sources.inputs import VERDICTS, VIEWS
+from threatflow.sources.landing import Landing
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -102,7 +106,8 @@ def test_a_load_reads_each_page_once(spark, dataset, warehouse, monkeypatch, loa
     data = dataset(raw_domains_views=[view("a", T - n * DAY, html="<img src=a>") for n in range(9)])
     reads = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda _: reads.add(1) or True, "boolean").asNondeterministic()
-    monkeypatch.setattr(Inputs, "require", lambda *_, **__: data.read(VIEWS).where(counted("html")))
+    read = Landing.read
+    monkeypatch.setattr(Landing, "read", lambda *files: read(*files).where(counted("html")))
     load(data, warehouse)
     assert reads.value == 9
 
@@ -154,6 +159,47 @@ def test_a_small_batch_cuts_a_stored_table_down_in_the_scan(spark, hot, warehous
         assert above[-1].startswith("BroadcastHashJoin") and "= 7" in steps[number - 1]
 
 
+def shuffled_scans(plan_text):
+    """The lines of a plan that scan files somewhere below an exchange."""
+    exchanges, found = [], []
+    for line in plan_text.splitlines():
+        step = line.lstrip(" :+-")
+        exchanges = [indent for indent in exchanges if indent < len(line) - len(step)]
+        if "Exchange" in step:
+            exchanges.append(len(line) - len(step))
+        elif step.startswith("FileScan") and exchanges:
+            found.append(step)
+    return found
+
+
+def test_a_lookup_never_shuffles_the_dimension_even_in_a_later_process(spark, hot, tmp_path, plan):
+    first = Warehouse(spark, str(tmp_path), key_buckets=3)
+    seen = hot.selectExpr("string(id) AS asset_id", "'image' AS kind", "string(key) AS domain")
+    blank = frame(spark, {**schemas.ASSETS, **schemas.DATED_PLACEMENTS}, [])
+    for table in (first.assets.rows, first.assets.placements):
+        for some in (seen, seen.where("asset_id LIKE '7%'"), seen.where("asset_id LIKE '%7'")):
+            table.upsert(blank.unionByName(some, True))
+        assert len(stored_files(table.location)) == 3 * 3
+
+    later, wanted = reopened(first), seen.where("asset_id LIKE '%77%'")
+    for table in (later.assets.rows, later.assets.placements):
+        with configured(spark, NO_BROADCAST):
+            found = table.read(wanted.select(*table.keys))
+            text = plan(found, "simple")
+            assert rows(found, *table.keys) == rows(wanted, *table.keys)
+        assert text.count("FileScan") == 3 and "Broadcast" not in text
+        assert not shuffled_scans(text)
+        assert shuffled_scans(plan(table.read().repartition(2), "simple"))
+
+
+def test_merging_verdicts_gathers_no_list_of_domains(spark, awkward, plan):
+    data = Dataset(spark, awkward)
+    verdicts = dimensions.newest_verdicts(data.read(VERDICTS))
+    sighted = dimensions.dedupe_assets(data.tallies())
+    assert "collect_" in plan(sighted)
+    assert "collect_" not in plan(dimensions.merge_verdicts(data.assets(), verdicts, sighted))
+
+
 def test_split_windows_equal_plain_ones(spark, hot):
     order = [F.desc_nulls_last("value"), "id"]
     by_key = Window.partitionBy("key")

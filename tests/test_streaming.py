@@ -38,6 +38,7 @@ from threatflow.queries import streams_sql
 from threatflow.queries.common import Dataset, warehouse_with_signals, week_start
 from threatflow.session import SESSION_DEFAULTS
 from threatflow.sources import schemas
+from threatflow.sources.daily import BatchTable
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
 from threatflow.streaming import assets, sms, traffic
 
@@ -48,6 +49,11 @@ def few_state_partitions(spark):
         yield
 
 
+@pytest.fixture(autouse=True)
+def early_merges(monkeypatch):
+    monkeypatch.setattr(BatchTable, "MAX_PARTITIONS_PER_HOUR", 2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     return lambda table: Feed(spark, tmp_path, table)
@@ -130,6 +136,8 @@ def test_the_last_slots_of_a_feed_that_is_cut_within_their_hour(spark, feed, awk
     assert warehouse.anomalies.read(T).isEmpty()
     traffic.close_slots(warehouse, week_start(T), T)
     assert_same(warehouse.anomalies.read(), run_sql(awkward, streams_sql.STREAM_TRAFFIC_ANOMALY))
+    hours_kept = {file.parts[-3] for file in stored_files(warehouse.live_counts.location)}
+    assert hours_kept == {"from_minute=660", "from_minute=720"}
 
 
 def test_new_assets(spark, feed, run_with_crash, awkward, warehouse):

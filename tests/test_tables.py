@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from tests.support import DAY, HOUR, MINUTE, T, frame, reopened, rows, rows_in, stored_files
 from threatflow.plans.maintenance import apply_retention
 from threatflow.sources import schemas
+from threatflow.sources.daily import BatchTable
 
 
 def buckets(spark, counts, domain="a"):
@@ -75,6 +77,53 @@ def test_the_same_days_files_outside_a_change_stay_untouched(spark, warehouse):
     assert len(table.read(slots[3] + MINUTE, slots[4]).inputFiles()) == 1
 
 
+def visit_rows(spark, batch, *times):
+    return frame(spark, schemas.VISITS, ({"user_id": batch, "view_ts": ts} for ts in times))
+
+
+def folders(table):
+    return {file.parent for file in files(table)}
+
+
+def test_a_streams_partitions_follow_its_hours_and_not_its_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(BatchTable, "QUIET_BATCHES", 2)
+    monkeypatch.setattr(BatchTable, "MAX_PARTITIONS_PER_HOUR", 4)
+    table, expected = warehouse.live_visits, []
+    for batch in range(36):
+        times = [T + batch // 12 * HOUR, *[T] * (batch == 25)]
+        table = reopened(warehouse).live_visits if batch == 30 else table
+        table.replace_delivery(visit_rows(spark, batch, *times), batch)
+        expected += [(batch, ts) for ts in times]
+        assert len(folders(table)) <= 2 * 4 + 1
+    per_hour = Counter(folder.parent.name for folder in folders(table))
+    assert (per_hour["from_minute=720"], per_hour["from_minute=780"]) == (1, 1)
+
+    for batch, ts in ((35, T + 2 * HOUR), (3, T)):
+        table.replace_delivery(visit_rows(spark, batch, ts), batch)
+        assert rows(table.read(), "user_id", "view_ts") == sorted(expected)
+    assert table.read_around(visit_rows(spark, 0, T)).count() == 13
+    table.drop_before(T + 2 * HOUR)
+    assert rows_in(files(table)) == reopened(warehouse).live_visits.read().count() == 12
+
+
+def test_a_stop_within_a_merge_doubles_no_row(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(BatchTable, "MAX_PARTITIONS_PER_HOUR", 2)
+    table = warehouse.live_visits
+    for batch in (0, 1):
+        table.replace_delivery(visit_rows(spark, batch, T), batch)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(table, "_drop", stop)
+        table.replace_delivery(visit_rows(spark, 2, T), 2)
+    table = reopened(warehouse).live_visits
+    assert rows_in(files(table)) == 4 and rows(table.read(), "user_id") == [(0,), (1,)]
+    for batch in (2, 2, 3):
+        table.replace_delivery(visit_rows(spark, batch, T), batch)
+    assert rows_in(files(table)) == 4 and rows(table.read(), "user_id") == [*zip(range(4))]
+
+
 def test_a_delivery_replaces_only_its_own_rows(spark, warehouse):
     def visits(*times):
         return frame(spark, schemas.VISITS, ({"view_ts": ts} for ts in times))

@@ -18,11 +18,23 @@ from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import as_utc
 from threatflow.operators import extraction
 from threatflow.operators.dimensions import KINDS, Scorer
-from threatflow.plans import assets, blocking, content, cycle, learning, maintenance, traffic
+from threatflow.plans import (
+    assessment,
+    assets,
+    audit,
+    blocking,
+    content,
+    cycle,
+    intake,
+    learning,
+    maintenance,
+    traffic,
+)
 from threatflow.queries.catalog import all_queries
 from threatflow.queries.common import Dataset
-from threatflow.session import build_session
+from threatflow.session import build_session, materialize
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
+from threatflow.sources.landing import SOUND
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming import assets as asset_streams
 from threatflow.streaming import sms as sms_streams
@@ -71,7 +83,8 @@ class Run:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.database)
+        options = self.options
+        return Warehouse(self.spark, options.warehouse, options.database, options.key_buckets)
 
     @property
     def ts(self) -> datetime:
@@ -84,12 +97,16 @@ class Run:
             return pkgutil.resolve_name(self.options.scorer)
         return learning.load_scorer(self.options.models)
 
+    def open_dimensions(self) -> None:
+        run_ts = getattr(self.options, "run_ts", None)
+        assets.open_dimensions(self.inputs, self.warehouse, run_ts, self.settings)
+
     def assets(self, keys: DataFrame | None = None) -> DataFrame:
-        assets.open_dimensions(self.inputs, self.warehouse)
+        self.open_dimensions()
         return self.warehouse.assets.read(keys)
 
     def listings(self) -> DataFrame:
-        assets.open_dimensions(self.inputs, self.warehouse)
+        self.open_dimensions()
         return assets.suspicious_listings(self.warehouse)
 
     def tallies(self) -> DataFrame:
@@ -120,13 +137,29 @@ def _cycle(run: Run) -> None:
 
 @command("check-inputs", "--input", "--run-ts")
 def _check_inputs(run: Run) -> None:
-    """Report on the raw tables, and fail if they are not ready for the run."""
+    """Report on the raw tables and their files, and fail if they are not ready for the run."""
+    faulty = maintenance.check_files(run.inputs).where(f"outcome NOT IN ('{SOUND}', 'empty')")
+    if not faulty.isEmpty():
+        faulty.show(truncate=False)
+        raise SystemExit("the inputs are not ready")
     report = maintenance.check_inputs(run.inputs, run.ts, run.settings).toPandas()
     print(report.to_string(index=False))
     if not report["passed"].all():
         raise SystemExit("the inputs are not ready")
 
 
+@command("load", *_TABLES, "--run-ts")
+def _load(run: Run) -> None:
+    """Check new and repaired files of views, quarantine faulty ones, and extract the others."""
+    assets.load_deliveries(run.inputs, run.warehouse, run.ts)
+
+
+@command("recheck", *_TABLES)
+def _recheck(run: Run) -> None:
+    """Like load, but list every folder and open the quarantined files again."""
+    assets.load_deliveries(run.inputs, run.warehouse, recheck=True)
+
+
 @command("clean-views", *_TABLES, *_RANGE)
 def _clean_views(run: Run) -> None:
     """Load raw views into the clean table, and quarantine the unusable ones."""
@@ -142,8 +175,9 @@ def _views_5min(run: Run) -> None:
 @command("user-sketches", *_TABLES, *_RANGE)
 def _user_sketches(run: Run) -> None:
     """Rebuild the buckets' mergeable summaries of their users."""
-    raw_views = run.inputs.require(VIEWS)
-    traffic.store_user_sketches(raw_views, run.warehouse, run.options.start, run.options.end)
+    span = (run.options.start, run.options.end)
+    raw_views = intake.check_deliveries(run.inputs, run.warehouse).viewed(*span)
+    traffic.store_user_sketches(raw_views, run.warehouse, *span)
 
 
 @command("daily-profile", "--warehouse", "--run-ts")
@@ -187,11 +221,18 @@ def _extract(run: Run) -> None:
 @command("stage", *_TABLES, "--run-ts", *_RANGE)
 def _stage(run: Run) -> None:
     """Write the queues of new and stale assets, and their order, for an outside model."""
-    tallies, known = run.tallies(), run.assets()
+    tallies = assessment.with_backlog(run.tallies(), run.warehouse)
+    known = materialize(run.assets(tallies.select("asset_id", "kind")).drop("domains"))
     assets.run_image_staging(tallies, known, run.warehouse)
     assets.run_script_staging(tallies, known, run.warehouse)
     assets.run_queue_ranking(run.inputs, tallies, known, run.warehouse)
-    assets.run_reassessment_queue(known, run.warehouse, run.ts, run.settings)
+    assets.run_reassessment_queue(run.assets(), run.warehouse, run.ts, run.settings)
+
+
+@command("score-queue", *_TABLES, "--run-ts", "--scorer", "--models")
+def _score_queue(run: Run) -> None:
+    """Score the head of the stored queue, up to the model's capacity, and publish the signals."""
+    cycle.run_priority_assessment(run.inputs, run.warehouse, run.ts, run.scorer(), run.settings)
 
 
 @command("assess", *_TABLES, "--run-ts", "--scorer", "--models")
@@ -227,7 +268,7 @@ def _assess_images(run: Run) -> None:
 
 @command("reassess-swaps", *_TABLES, "--run-ts", "--scorer", "--models")
 def _reassess_swaps(run: Run) -> None:
-    """Score again the assets whose content was swapped. The scorer also gets their payload."""
+    """Score again the assets whose content was swapped. The scorer gets their payload's parts."""
     content.run_swap_reassessment(run.inputs, run.warehouse, run.ts, run.scorer(), run.settings)
 
 
@@ -258,6 +299,18 @@ def _history(run: Run) -> None:
     maintenance.record_history(run.warehouse, run.ts)
 
 
+@command("ledger", *_TABLES, "--run-ts", *_RANGE)
+def _ledger(run: Run) -> None:
+    """Store since when each asset was known on each domain, and when it was grounds for a block."""
+    audit.run_evidence_ledger(run.inputs, run.tallies(), run.warehouse, run.ts, run.settings)
+
+
+@command("replay", *_TABLES, "--run-ts", "--output")
+def _replay(run: Run) -> None:
+    """Write the suspect domains of an earlier time as Parquet, by what was known then."""
+    audit.replay_signals(run.inputs, run.warehouse, [run.ts]).write.parquet(run.options.output)
+
+
 @command("retention", "--warehouse", "--run-ts")
 def _retention(run: Run) -> None:
     """Expire every stored layer, and report what was removed."""
@@ -318,6 +371,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="threatflow", description=__doc__)
     parser.add_argument("--settings", type=Path, help="TOML file of thresholds and periods")
     parser.add_argument("--database", help="the warehouse's name in the catalog")
+    parser.add_argument("--key-buckets", type=int, help="buckets of a new warehouse's dimensions")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)

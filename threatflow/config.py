@@ -66,6 +66,9 @@ class Settings:
         verdict_max_age: the age beyond which a verdict is due for reassessment.
         fetch_timeout: how long one URL's download may take. One that times out is tried again.
         refetch_after: how long a URL that was downloaded is left alone.
+        scoring_capacity: how many queued assets the model may try in one run. By default, all.
+        dimensions_as_of: since when the domains in the input's dimensions have been known. By
+            default, since the midnight before the run that copies them into the warehouse.
     """
 
     anomaly: AnomalyRule = AnomalyRule()
@@ -78,6 +81,8 @@ class Settings:
     verdict_max_age: timedelta = timedelta(days=30)
     fetch_timeout: timedelta = timedelta(minutes=2)
     refetch_after: timedelta = timedelta(days=1)
+    scoring_capacity: int | None = None
+    dimensions_as_of: datetime | None = None
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
@@ -89,8 +94,12 @@ class Settings:
         for name, value in tomllib.loads(text).items():
             if name not in {field.name for field in fields(cls)}:
                 raise ValueError(f"unknown setting {name!r}")
-            kind = type(getattr(cls, name))
-            changes[name] = kind(value) if kind in (bool, float) else kind(**value)
+            default = getattr(cls, name)
+            if isinstance(default, (bool, float)):
+                value = type(default)(value)
+            elif default is not None:
+                value = type(default)(**value)
+            changes[name] = value
         return cls(**changes)
 
 

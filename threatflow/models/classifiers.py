@@ -131,7 +131,7 @@ def _content_tokens() -> Column:
     quarters = F.regexp_extract_all(shading, F.lit(".{16}"), 0)
     return _tagged(
         content=F.array_compact(F.array("content_id")),
-        bytes=or_none(F.regexp_extract_all(F.hex("payload"), F.lit("(?=(.{8})).."), 1)),
+        bytes=or_none(F.col("byte_grams").cast("array<string>")),
         motif=or_none(F.transform(quarters, lambda bits, place: F.concat_ws(":", place, bits))),
         own_logo=or_none(F.transform("copied", ownership)),
     )
@@ -149,7 +149,7 @@ def _name_tokens() -> Column:
 SCRIPT_CLASSIFIER = Classifier(_script_tokens, ("asset_ref", "is_inline"), "threat_score")
 IMAGE_CLASSIFIER = Classifier(_image_tokens, ("asset_ref", "domains"), "threat_score")
 IMAGE_CONTENT_CLASSIFIER = Classifier(
-    _content_tokens, ("url", "content_id", "payload", "grid", "copied"), "threat_score", 2**20
+    _content_tokens, ("url", "content_id", "byte_grams", "grid", "copied"), "threat_score", 2**20
 )
 DOMAIN_NAME_CLASSIFIER = Classifier(_name_tokens, ("domain",), "name_risk", penalty=30.0)
 

@@ -5,21 +5,26 @@ Payloads are hashed where they are read, so a shuffle carries only those that a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import instant
 from threatflow.operators.dimensions import ASSET_KEY
 from threatflow.operators.extraction import fingerprint
-from threatflow.operators.skew import skew_join, with_previous
+from threatflow.operators.scoring import fold_parts
+from threatflow.operators.skew import lookup_join, skew_join, with_previous
 from threatflow.session import materialize
 from threatflow.sources import schemas
 
 # What a stored flag and an analyst's finding weigh when content is judged by its known copies.
 FLAG_VOTES = 2
 FINDING_VOTES = 6
+# The multiplier of Fibonacci hashing for 32 bits.
+_GOLDEN_RATIO = 0x9E3779B1
 
 
 def fetch_log(given: DataFrame, downloads: DataFrame | None = None) -> DataFrame:
@@ -71,15 +76,30 @@ def content_asset_ids(sighted: DataFrame, fetches: DataFrame, at: datetime) -> D
     )
 
 
-def with_payloads(rows: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the whole ``payload`` of each row's ``fetch_id``, put together from its parts."""
-    in_order = F.sort_array(F.collect_list(F.struct("part", "payload")))["payload"]
-    payloads = (
-        fetches.join(rows, "fetch_id", "left_semi")
-        .groupBy("fetch_id")
-        .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("payload"))
-    )
-    return rows.join(payloads, "fetch_id")
+def payload_parts(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Repeat each row with each ``part`` and ``payload`` of its ``fetch_id``.
+
+    A hostile server sets the size of a download, so its parts are never put together.
+    """
+    return lookup_join(fetches.select("fetch_id", "part", "payload"), rows, ["fetch_id"])
+
+
+def with_byte_grams(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add ``byte_grams``: the distinct 20-bit hashes of all runs of four bytes in a row's fetch."""
+
+    def grams(parts: Iterator[bytes]) -> np.ndarray:
+        found, stretch = np.zeros(0, np.uint32), b""
+        for part in parts:
+            stretch = stretch[-3:] + part
+            runs = np.ndarray((max(len(stretch) - 3, 0),), "<u4", stretch, strides=(1,))
+            found = np.union1d(found, runs * np.uint32(_GOLDEN_RATIO) >> np.uint32(12))
+        return found.astype(np.int32)
+
+    parts = payload_parts(rows.select("fetch_id"), fetches)
+    summed_up = fold_parts(parts, ["fetch_id"], lambda: grams, "byte_grams array<int>")
+    checked = F.when(F.col("failure").isNull(), F.col("byte_grams"))
+    byte_grams = checked.otherwise(F.raise_error(F.col("failure"))).alias("byte_grams")
+    return rows.join(summed_up.select("fetch_id", byte_grams), "fetch_id")
 
 
 def _swaps(fetches: DataFrame) -> DataFrame:

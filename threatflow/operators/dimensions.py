@@ -27,7 +27,10 @@ VERDICT = ["threat_score", "is_suspicious", "assessed_ts"]
 ASSET_COLUMNS = list(schemas.ASSETS)
 
 Scorer = Callable[[DataFrame], DataFrame]
-"""Adds ``threat_score`` to rows with ``kind``, ``asset_ref``, ``is_inline`` and ``domains``."""
+"""Adds ``threat_score`` to rows with ``kind``, ``asset_ref``, ``is_inline`` and ``domains``.
+
+It may add ``failure`` too. An asset that has one gets no verdict, and is tried again later.
+"""
 
 
 def per_asset(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -76,6 +79,17 @@ def asset_placements(tallies: DataFrame) -> DataFrame:
     )
 
 
+def dated_placements(tallies: DataFrame) -> DataFrame:
+    """Each asset and non-null domain, with the first arrival of a page that showed it there."""
+    sighted = tallies.where("domain IS NOT NULL").groupBy(*schemas.PLACEMENTS)
+    return sighted.agg(F.min("known_ts").alias("known_ts"))
+
+
+def known_by(at: datetime) -> Column:
+    """Whether a placement or a tally was known at a time. An undated one always was."""
+    return F.col("known_ts").isNull() | (F.col("known_ts") <= instant(at))
+
+
 def dedupe_assets(tallies: DataFrame) -> DataFrame:
     """One row per sighted asset, with all its domains, its first sighting and their number."""
     return per_asset(
@@ -105,23 +119,36 @@ def queue_rows(tallies: DataFrame) -> DataFrame:
 
 def stage_images(tallies: DataFrame, assets: DataFrame) -> DataFrame:
     """The queue of images that await a verdict."""
-    queue = assessment_queue(tallies, assets).where("kind = 'image'")
-    return queue.withColumnRenamed("asset_ref", "image_url").select(*schemas.IMAGE_QUEUE)
+    return image_queue(assessment_queue(tallies, assets))
 
 
 def stage_scripts(tallies: DataFrame, assets: DataFrame) -> DataFrame:
     """The queue of external and inline scripts that await a verdict."""
-    queue = assessment_queue(tallies, assets).where("kind = 'script'")
-    return queue.withColumnRenamed("asset_ref", "script_ref").select(*schemas.SCRIPT_QUEUE)
+    return script_queue(assessment_queue(tallies, assets))
+
+
+def image_queue(queue: DataFrame) -> DataFrame:
+    images = queue.where("kind = 'image'").withColumnRenamed("asset_ref", "image_url")
+    return images.select(*schemas.IMAGE_QUEUE)
+
+
+def script_queue(queue: DataFrame) -> DataFrame:
+    scripts = queue.where("kind = 'script'").withColumnRenamed("asset_ref", "script_ref")
+    return scripts.select(*schemas.SCRIPT_QUEUE)
 
 
-def stack_queues(image_queue: DataFrame, script_queue: DataFrame) -> DataFrame:
+def stack_queues(images: DataFrame, scripts: DataFrame) -> DataFrame:
     """The two staged queues in the form of :func:`assessment_queue`."""
-    images = image_queue.selectExpr("*", "'image' AS kind", "image_url AS asset_ref")
-    scripts = script_queue.selectExpr("*", "'script' AS kind", "script_ref AS asset_ref")
+    images = images.selectExpr("*", "'image' AS kind", "image_url AS asset_ref")
+    scripts = scripts.selectExpr("*", "'script' AS kind", "script_ref AS asset_ref")
     return images.unionByName(scripts, allowMissingColumns=True).select(*schemas.ASSET_QUEUE)
 
 
+def queue_tallies(queue: DataFrame) -> DataFrame:
+    """Tallies without counts, from which :func:`queue_rows` gives this queue again."""
+    return queue.withColumn("domain", F.explode_outer("domains")).drop("domains")
+
+
 def column_scorer(score: Callable[[Column], Column], column: str = "asset_ref") -> Scorer:
     """A scorer from an expression or a pandas UDF of one column, by default the URL or body."""
     return lambda queue: queue.withColumn("threat_score", score(F.col(column)))
@@ -143,7 +170,7 @@ def keyword_scorer(
 def scorer_per_kind(image: Scorer, script: Scorer) -> Scorer:
     """A scorer that gives images to one model and scripts to another."""
     return lambda queue: image(queue.where("kind = 'image'")).unionByName(
-        script(queue.where("kind = 'script'"))
+        script(queue.where("kind = 'script'")), allowMissingColumns=True
     )
 
 
@@ -160,14 +187,31 @@ def assess_assets(
     run_ts: datetime,
     suspicious_score: float = DEFAULTS.suspicious_score,
 ) -> DataFrame:
-    """One verdict per row of a queue or of the assets, by the caller's model."""
+    """One verdict per row of a queue or of the assets, unless the caller's model fails on it."""
+    tries = try_scorer(queue, scorer, run_ts, suspicious_score)
+    return tries.where("failure IS NULL").drop("failure")
+
+
+def try_scorer(
+    queue: DataFrame, scorer: Scorer, run_ts: datetime, suspicious_score: float
+) -> DataFrame:
+    """Each asset's verdict, or its ``failure``.
+
+    If the assets come as the parts of their payloads, the highest score of an asset's rows counts.
+    """
     scored = scorer(with_inline_flag(queue))
-    score = F.col("threat_score").cast("double")
+    if "failure" not in scored.columns:
+        scored = scored.withColumn("failure", F.lit(None).cast("string"))
+    if "part" in queue.columns:
+        worst = (F.max(name).alias(name) for name in ("threat_score", "failure"))
+        scored = per_asset(scored, *worst)
+    score = F.expr("if(failure IS NULL, double(threat_score), NULL)")
     return scored.select(
         *ASSET_KEY,
-        score,
+        score.alias("threat_score"),
         (score >= suspicious_score).alias("is_suspicious"),
         instant(run_ts).alias("assessed_ts"),
+        "failure",
     )
 
 
@@ -183,7 +227,7 @@ def merge_verdicts(assets: DataFrame, verdicts: DataFrame, sighted: DataFrame) -
 
     A verdict replaces the stored one only if it is newer. A new asset needs both a verdict and a
     sighting. Unchanged assets are left out, which makes a repeated merge empty. Domains are no part
-    of these rows: they are stored as :func:`asset_placements`.
+    of these rows: they are stored as :func:`dated_placements`.
     """
     news = _packed(verdicts, "verdict").join(_packed(sighted, "seen"), ASSET_KEY, "full")
     rows = news.join(_packed(assets, "stored"), ASSET_KEY, "left").where(
@@ -203,8 +247,18 @@ def merge_verdicts(assets: DataFrame, verdicts: DataFrame, sighted: DataFrame) -
     return merged.where(" OR ".join(differences)).select(*ASSET_KEY, *values)
 
 
+def seen_earlier(assets: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The asset rows whose ``first_seen_ts`` the tallies move back, with the new time."""
+    sighted = per_asset(tallies, F.min("first_seen_ts").alias("sighted_ts"))
+    moved = assets.join(sighted, ASSET_KEY).where(
+        "least(first_seen_ts, sighted_ts) IS DISTINCT FROM first_seen_ts"
+    )
+    return moved.withColumn("first_seen_ts", F.col("sighted_ts"))
+
+
 def _packed(rows: DataFrame, name: str) -> DataFrame:
-    values = [column for column in rows.columns if column not in ASSET_KEY]
+    """The rows' values as one struct. Spark cannot prune that, so the domains are left out here."""
+    values = [column for column in rows.columns if column not in (*ASSET_KEY, "domains")]
     return rows.select(*ASSET_KEY, F.struct(*values).alias(name))
 
 

@@ -81,9 +81,10 @@ def asset_sightings(views: DataFrame) -> DataFrame:
 def asset_tallies(views: DataFrame, *by: str) -> DataFrame:
     """:func:`asset_sightings`, counted per asset, domain and the view columns ``by``.
 
-    A tally has ``sightings`` and ``first_seen_ts`` in place of the view's columns. Sites serve the
-    same tags over and over, so tags are counted first and each distinct one is decoded and hashed
-    once. An asset that a site spells in several ways has a tally for each.
+    In place of the view's columns, a tally has ``sightings``, ``first_seen_ts``, and the first
+    arrival as ``known_ts``. Sites serve the same tags over and over, so tags are counted first and
+    each distinct one is decoded and hashed once. An asset that a site spells in several ways has a
+    tally for each.
     """
     tags = _find_tags(views).groupBy("domain", "tag", *by).agg(*_tally())
     return asset_ids(resolve_asset_urls(_read_tags(tags)))
@@ -96,4 +97,8 @@ def tally_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _tally() -> list[Column]:
-    return [F.count("*").alias("sightings"), F.min("view_ts").alias("first_seen_ts")]
+    return [
+        F.count("*").alias("sightings"),
+        F.min("view_ts").alias("first_seen_ts"),
+        F.min("ingest_ts").alias("known_ts"),
+    ]

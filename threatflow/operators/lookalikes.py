@@ -75,11 +75,16 @@ def _with_deletions(word: Column) -> Column:
 
 
 def prioritize_queue(tallies: DataFrame, assets: DataFrame, lookalikes: DataFrame) -> DataFrame:
-    """Number the unassessed assets: those on a look-alike domain first, then the oldest first."""
-    tagged = lookalikes.selectExpr("domain", "true AS is_lookalike").distinct()
+    """:func:`rank_assets` for the sighted assets that have no dimension row."""
     unassessed = skew_join(tallies, assets.select(*ASSET_KEY), ASSET_KEY, "left_anti")
+    return rank_assets(unassessed, lookalikes)
+
+
+def rank_assets(tallies: DataFrame, lookalikes: DataFrame) -> DataFrame:
+    """Number the sighted assets: those on a look-alike domain first, then the oldest first."""
+    tagged = lookalikes.selectExpr("domain", "true AS is_lookalike").distinct()
     queue = (
-        skew_join(unassessed, tagged, ["domain"], "left")
+        skew_join(tallies, tagged, ["domain"], "left")
         .groupBy(*ASSET_KEY)
         .agg(
             F.min("first_seen_ts").alias("first_seen_ts"),

@@ -62,7 +62,11 @@ def _times_before(ts: Column, times: Sequence[datetime]) -> Column:
 def signal_snapshots(
     verdicts: DataFrame, assets: DataFrame, times: Sequence[datetime]
 ) -> DataFrame:
-    """The suspect domains at each of ``times``, from the verdicts that were known by then."""
+    """The suspect domains at each of ``times``, from the verdicts that were known by then.
+
+    The assets have either lists of ``domains``, which hold at all times, or one row for each
+    ``domain``, which holds from its ``known_ts`` on.
+    """
     listings = past_listings(verdicts, assets, times)
     return listings.groupBy("snapshot_ts", "domain").agg(*domain_state())
 
@@ -75,8 +79,13 @@ def past_listings(verdicts: DataFrame, assets: DataFrame, times: Sequence[dateti
     by_time = Window.partitionBy("asset_id", "kind").orderBy("since")
     until = F.lead("since", default=len(times)).over(by_time)
     spans = in_force.withColumn("until", until).where("is_suspicious AND since < until")
+    if "domains" in assets.columns:
+        placed = on_their_domains(spans, assets, "asset_ref", "is_inline")
+    else:
+        known_since = F.greatest("since", _times_before(F.col("known_ts"), times))
+        placed = skew_join(assets, spans, ASSET_KEY).withColumn("since", known_since)
     return (
-        on_their_domains(spans, assets, "asset_ref", "is_inline")
+        placed.where("since < until")
         .withColumn("position", F.expr("explode(sequence(since, until - 1))"))
         .withColumn("snapshot_ts", F.get(instants(times), "position"))
     )

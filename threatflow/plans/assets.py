@@ -4,21 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import instant, require_slot, utc_date
+from threatflow.functions.timegrid import instant, midnight, require_slot, utc_date
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
 from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
+from threatflow.plans import assessment
+from threatflow.plans.intake import Batch, Deliveries, check_deliveries
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
+from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
-from threatflow.streaming.runtime import process_new_files
+
+# The marks of the last deliveries whose sightings were stored, and also staged.
+_LOADED = "loaded_run"
+_STAGED = "staged_run"
 
 
 def given_assets(inputs: Inputs) -> DataFrame:
@@ -38,16 +45,22 @@ def suspicious_listings(warehouse: Warehouse) -> DataFrame:
     return skew_join(placed, flagged, ASSET_KEY)
 
 
-def open_dimensions(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The :func:`stored_assets`, which a new warehouse first copies from the input folder."""
+def open_dimensions(
+    inputs: Inputs, warehouse: Warehouse, run_ts: datetime | None, settings: Settings = DEFAULTS
+) -> None:
+    """Let a new warehouse copy its dimensions from the input folder."""
     if warehouse.assets.rows.is_new() or warehouse.assets.placements.is_new():
         given = (inputs.require(table, may_be_empty=True) for table in (DIM_IMAGES, DIM_SCRIPTS))
-        load_dimensions(dimensions.stack_dimensions(*given), warehouse)
-    return stored_assets(warehouse)
+        known_ts = settings.dimensions_as_of or run_ts and midnight(run_ts)
+        load_dimensions(dimensions.stack_dimensions(*given), warehouse, known_ts)
 
 
-def load_dimensions(assets: DataFrame, warehouse: Warehouse) -> None:
+def load_dimensions(
+    assets: DataFrame, warehouse: Warehouse, known_ts: datetime | None = None
+) -> None:
     """Start a new warehouse's dimensions with these assets. Stored ones are never replaced."""
+    listed = dimensions.asset_domains(assets.select(*ASSET_KEY, "domains"))
+    listed = listed.withColumn("known_ts", instant(known_ts) if known_ts else F.lit(None))
 
     def load(table: KeyedTable, rows: DataFrame) -> None:
         if table.is_new():
@@ -56,19 +69,20 @@ def load_dimensions(assets: DataFrame, warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
         lambda: load(warehouse.assets.rows, assets),
-        lambda: load(warehouse.assets.placements, dimensions.asset_domains(assets)),
+        lambda: load(warehouse.assets.placements, listed),
     )
 
 
 def add_placements(table: AssetTable, tallies: DataFrame) -> None:
-    """Store the pairs of asset and domain that are new. ``tallies`` are read twice.
+    """Store the pairs of asset and domain that are new, or had arrived earlier than was thought.
 
     An asset thus gains domains without being scored again, so a known threat blocks the new sites
-    that it turns up on.
+    that it turns up on. ``tallies`` are read twice.
     """
-    sighted = dimensions.asset_placements(tallies).select(*table.placements.keys)
-    stored = table.placements.read(sighted)
-    table.placements.upsert(sighted.join(stored, sighted.columns, "left_anti"))
+    keys, sighted = table.placements.keys, dimensions.dated_placements(tallies)
+    stored = table.placements.read(sighted.select(*keys))
+    both = sighted.join(stored.select(*keys, F.struct("known_ts").alias("stored")), keys, "left")
+    table.placements.upsert(both.where("stored IS NULL OR known_ts < stored.known_ts"))
 
 
 def store_verdicts(
@@ -89,37 +103,71 @@ def store_verdicts(
 def run_extraction(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
-    """Extract the assets of the pages that arrived in ``[start, end)``, replacing that range."""
-    table = warehouse.extracted_assets
-    raw_views = inputs.require(VIEWS, may_be_empty=table.is_new())
-    sightings = extraction.asset_sightings(clean_views(raw_views))
-    if not inputs.is_partitioned_by(VIEWS, "view_date"):
-        sightings = sightings.withColumn("day", utc_date("ingest_ts")).hint("rebalance", "day")
-    table.replace_window(sightings, start, end, come_by_date=True)
+    """Extract the assets of the pages that arrived in ``[start, end)``, replacing that range.
+
+    A sighting is filed under the delivery of its file, as the incremental jobs file it. So these
+    may run before or after this one, and each sighting is still stored once.
+    """
+    tolerated = () if warehouse.holds("raw_extracted_assets") else ("empty",)
+    batch = check_deliveries(inputs, warehouse, tolerated=tolerated).arrived(start, end)
+    sightings = _by_date(_sightings(batch), inputs)
+    warehouse.extracted_assets.replace_arrivals(sightings, batch.runs, start, end)
+
+
+def load_deliveries(
+    inputs: Inputs, warehouse: Warehouse, run_ts: datetime | None = None, recheck: bool = False
+) -> None:
+    """Check the new and repaired files of views, and store the sightings in the sound ones."""
+    any_fault = ("unreadable", "missing_column", "empty")
+    deliveries = check_deliveries(inputs, warehouse, run_ts, any_fault, recheck)
+    batch = deliveries.after(max(warehouse.marks.get(mark) or 0 for mark in (_LOADED, _STAGED)))
+    if batch.runs:
+        _store_sightings(_by_date(_sightings(batch), inputs), batch, warehouse)
+        warehouse.marks.set(_LOADED, max(batch.runs))
 
 
 def extract_new_pages(
-    inputs: Inputs,
-    warehouse: Warehouse,
+    deliveries: Deliveries,
     run_ts: datetime,
     then: Callable[[DataFrame], None],
     settings: Settings = DEFAULTS,
-) -> None:
-    """Store the sightings in the files not searched before, and pass their tallies to ``then``.
+) -> bool:
+    """Store the sightings in the files not staged before, and pass their tallies to ``then``.
 
-    Going by files rather than by times, every page is searched once, whenever it lands. A file
-    counts as searched only when ``then`` has returned, so after a stop both steps are done again.
+    Going by files rather than by times, every page is staged once, whenever it lands. A file counts
+    as staged only when ``then`` has returned, so after a stop both steps are done again. Returns
+    whether there were any such files.
     """
-    table = warehouse.extracted_assets
-    cutoff = settings.retention.sighting_cutoff(run_ts)
+    warehouse, cutoff = deliveries.warehouse, settings.retention.sighting_cutoff(run_ts)
+    batch = deliveries.after(warehouse.marks.get(_STAGED) or 0)
+    if batch.runs:
+        _store_sightings(_sightings(batch), batch, warehouse, cutoff)
+        then(extraction.tally_sightings(warehouse.extracted_assets.read_deliveries(batch.runs)))
+        warehouse.marks.set(_STAGED, max(batch.runs))
+    warehouse.extracted_assets.expire(cutoff)
+    return bool(batch.runs)
+
+
+def _sightings(batch: Batch) -> DataFrame:
+    return extraction.asset_sightings(clean_views(batch.views()))
 
-    def store(pages: DataFrame, delivery: int) -> None:
-        table.replace_delivery(extraction.asset_sightings(clean_views(pages)), delivery, cutoff)
-        then(extraction.tally_sightings(table.read_delivery(delivery)))
 
-    pages = inputs.stream(VIEWS).select("domain", "view_ts", "ingest_ts", "html")
-    process_new_files("extraction", pages, store, warehouse)
-    table.expire(cutoff)
+def _by_date(sightings: DataFrame, inputs: Inputs) -> DataFrame:
+    """Bring each day's rows together, unless the source's folders have done so."""
+    if any(inputs.is_partitioned_by(VIEWS, column) for column in ("delivery_date", "view_date")):
+        return sightings
+    return sightings.withColumn("day", utc_date("ingest_ts")).hint("rebalance", "day")
+
+
+def _store_sightings(
+    sightings: DataFrame, batch: Batch, warehouse: Warehouse, cutoff: datetime | None = None
+) -> None:
+    """Store a batch's sightings, in place of any that its files gave before they were replaced."""
+    table = warehouse.extracted_assets
+    if batch.replaced:
+        earlier = range(min(batch.replaced.values()), max(batch.runs))
+        table.withdraw(F.col("source_file").isin(*batch.replaced), earlier)
+    table.replace_deliveries(sightings, batch.runs, cutoff)
 
 
 def run_image_staging(tallies: DataFrame, assets: DataFrame, warehouse: Warehouse) -> None:
@@ -132,6 +180,7 @@ def run_script_staging(tallies: DataFrame, assets: DataFrame, warehouse: Warehou
     warehouse.script_queue.replace(dimensions.stage_scripts(tallies, assets))
 
 
+@remembered_partitions()
 def run_assessment(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -139,52 +188,75 @@ def run_assessment(
     scorer: Scorer,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Check the raw views, and :func:`assess_new_pages`."""
-    inputs.require(VIEWS, may_be_empty=True)
-    assess_new_pages(inputs, warehouse, run_ts, scorer, settings)
+    """Check the new files of views, and :func:`assess_new_pages`."""
+    deliveries = check_deliveries(inputs, warehouse, require_slot(run_ts), tolerated=("empty",))
+    assess_new_pages(deliveries, run_ts, scorer, settings)
 
 
 def assess_new_pages(
-    inputs: Inputs,
-    warehouse: Warehouse,
+    deliveries: Deliveries, run_ts: datetime, scorer: Scorer, settings: Settings = DEFAULTS
+) -> None:
+    """Queue the unassessed assets of new pages, and then score what is queued."""
+    run = (deliveries.inputs, deliveries.warehouse, run_ts, scorer, settings)
+    score_staged = partial(assessment.work_off_queue, *run, is_just_staged=True)
+    if not queue_new_pages(deliveries, run_ts, settings, then=score_staged):
+        assessment.work_off_queue(*run)
+
+
+def queue_new_pages(
+    deliveries: Deliveries,
     run_ts: datetime,
-    scorer: Scorer,
     settings: Settings = DEFAULTS,
-) -> None:
-    """Extract new pages, score each unassessed asset once, and update the stored dimensions.
+    then: Callable[[], object] = lambda: None,
+) -> bool:
+    """Extract new pages, add their unassessed assets to the queues, and store where all were seen.
 
-    Only the dimension rows of the sighted assets take part. The queues are emptied once their
-    verdicts are safely stored.
+    Only the dimension rows of the sighted and the queued assets take part. ``then`` runs as soon as
+    the queues are stored. Returns whether there were any new pages.
     """
-    run_ts = require_slot(run_ts)
+    warehouse = deliveries.warehouse
     spark, table = warehouse.spark, warehouse.assets.rows
 
-    def assess(tallies: DataFrame) -> None:
-        tallies = materialize(tallies)
+    def fill_queues(tallies: DataFrame) -> None:
         known = materialize(table.read(tallies.select(*table.keys)))
+        warehouse.ranked_queue.clear()
         run_together(
             spark,
             lambda: run_image_staging(tallies, known, warehouse),
             lambda: run_script_staging(tallies, known, warehouse),
-            lambda: add_placements(warehouse.assets, tallies),
+            lambda: table.upsert(dimensions.seen_earlier(known, tallies)),
+        )
+        then()
+
+    def stage(sighted: DataFrame) -> None:
+        tallies, _ = run_together(
+            spark,
+            lambda: assessment.with_backlog(sighted, warehouse),
+            lambda: open_dimensions(deliveries.inputs, warehouse, run_ts, settings),
+        )
+        run_together(
+            spark,
+            lambda: fill_queues(tallies),
+            lambda: add_placements(warehouse.assets, tallies.where("sightings > 0")),
         )
-        queue = dimensions.stack_queues(warehouse.image_queue.read(), warehouse.script_queue.read())
-        verdicts = dimensions.assess_assets(queue, scorer, run_ts, settings.suspicious_score)
-        table.upsert(dimensions.merge_verdicts(known, verdicts, dimensions.dedupe_assets(tallies)))
-        warehouse.image_queue.clear()
-        warehouse.script_queue.clear()
 
-    open_dimensions(inputs, warehouse)
-    extract_new_pages(inputs, warehouse, run_ts, assess, settings)
+    has_news = extract_new_pages(deliveries, run_ts, stage, settings)
+    if not has_news:
+        open_dimensions(deliveries.inputs, warehouse, run_ts, settings)
+    return has_news
 
 
 def run_verdict_merge(
-    inputs: Inputs, tallies: DataFrame, warehouse: Warehouse, run_ts: datetime
+    inputs: Inputs,
+    tallies: DataFrame,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    settings: Settings = DEFAULTS,
 ) -> None:
     """Merge an outside model's verdicts up to ``run_ts``, and sightings, into the dimensions."""
     feed = inputs.require(VERDICTS, may_be_empty=True)
     verdicts = dimensions.newest_verdicts(feed.where(F.col("assessed_ts") <= instant(run_ts)))
-    open_dimensions(inputs, warehouse)
+    open_dimensions(inputs, warehouse, run_ts, settings)
     store_verdicts(warehouse, verdicts, tallies)
 
 
@@ -203,10 +275,11 @@ def run_reassessment(
     scorer: Scorer,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Score the assets with a stale verdict again, and store the new verdicts."""
+    """Score the assets with a stale verdict again. One that fails keeps the verdict it has."""
     is_stale = dimensions.is_stale(require_slot(run_ts), settings.verdict_max_age)
-    stale = open_dimensions(inputs, warehouse).where(is_stale)
-    verdicts = dimensions.assess_assets(stale, scorer, run_ts, settings.suspicious_score)
+    open_dimensions(inputs, warehouse, run_ts, settings)
+    due = assessment.untried(stored_assets(warehouse).where(is_stale), "stale", warehouse, run_ts)
+    verdicts = assessment.try_assets(due, "stale", warehouse, run_ts, scorer, settings)
     store_verdicts(warehouse, verdicts)
 
 

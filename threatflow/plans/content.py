@@ -12,7 +12,8 @@ from threatflow.functions.timegrid import SLOT, instant, require_slot
 from threatflow.operators import content, dimensions, fetching, logos
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
 from threatflow.operators.skew import skew_join
-from threatflow.plans.assets import open_dimensions, store_verdicts
+from threatflow.plans import assessment
+from threatflow.plans.assets import open_dimensions, store_verdicts, stored_assets
 from threatflow.plans.learning import train_image_content_model
 from threatflow.session import materialize, scratch_folder
 from threatflow.sources import web
@@ -51,27 +52,31 @@ def run_swap_reassessment(
 ) -> None:
     """Queue the assets whose content was swapped after their verdict, and score them again.
 
-    The scorer also gets what each one serves now, as ``payload``.
+    The scorer gets an asset once for each ``part`` of what it serves now, with that ``payload``.
+    One from ``scoring.content_scorer`` reads the parts in order. An asset that fails stays due.
     """
     run_ts = require_slot(run_ts)
-    fetches, assets = all_fetches(inputs, warehouse), open_dimensions(inputs, warehouse)
+    fetches = all_fetches(inputs, warehouse)
+    open_dimensions(inputs, warehouse, run_ts, settings)
+    assets = stored_assets(warehouse)
     warehouse.swap_queue.replace(content.swapped_assets(fetches, assets, run_ts))
-    due = warehouse.swap_queue.read().join(assets.select(*ASSET_KEY, "domains"), ASSET_KEY)
-    served = content.with_payloads(due, fetches)
-    verdicts = dimensions.assess_assets(served, scorer, run_ts, settings.suspicious_score)
+    due = assessment.untried(warehouse.swap_queue.read(), "swapped", warehouse, run_ts)
+    reach = warehouse.assets.read(due.select("asset_id", "kind")).select(*ASSET_KEY, "domains")
+    parts = content.payload_parts(due.join(reach, ASSET_KEY), fetches)
+    verdicts = assessment.try_assets(parts, "swapped", warehouse, run_ts, scorer, settings)
     store_verdicts(warehouse, verdicts)
 
 
 def score_image_contents(inputs: Inputs, warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     """Every URL with fetched bytes or a picture, scored by a model of those of the known images."""
     fetches = all_fetches(inputs, warehouse)
-    served = content.with_payloads(content.current_content(fetches, run_ts), fetches)
+    served = content.with_byte_grams(content.current_content(fetches, run_ts), fetches)
     shown = logos.with_copied_logos(
         logos.shown_pictures(inputs.read(PICTURES), run_ts), inputs.read(LOGOS), inputs.read(BRANDS)
     )
     return train_image_content_model(
         served.join(shown, ["asset_id", "url"], "full"),
-        open_dimensions(inputs, warehouse),
+        stored_assets(warehouse),
         _findings(inputs, run_ts),
         scratch_folder(warehouse.spark),
     )
@@ -88,7 +93,8 @@ def run_image_content_assessment(
 
     Known copies of the same bytes vote on an image. Without any, the model's score counts.
     """
-    assets = open_dimensions(inputs, warehouse)
+    open_dimensions(inputs, warehouse, run_ts, settings)
+    assets = stored_assets(warehouse)
     images = tallies.where("kind = 'image'")
     queued = materialize(skew_join(images, assets.select(*ASSET_KEY), ASSET_KEY, "left_anti"))
     queue = queued.select(*ASSET_KEY).distinct()

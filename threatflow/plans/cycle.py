@@ -9,16 +9,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import require_slot
+from threatflow.functions.timegrid import EPOCH, require_slot
 from threatflow.operators.dimensions import Scorer
-from threatflow.plans import assets, blocking, traffic
+from threatflow.plans import assessment, assets, blocking, traffic
+from threatflow.plans.intake import check_deliveries
 from threatflow.session import run_together
-from threatflow.sources.inputs import DIM_IMAGES, DIM_SCRIPTS, SMS, VIEWS, Inputs
+from threatflow.sources.inputs import DIM_IMAGES, DIM_SCRIPTS, SMS, Inputs
+from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@remembered_partitions()
 def run_cycle(
     inputs: Inputs,
     warehouse: Warehouse,
@@ -31,20 +34,21 @@ def run_cycle(
 
     Each stage checks what it writes, replaces only its own run and applies its retention. To resume
     after a stop, start the same ``run_ts`` again; until then, readers keep the previous snapshots.
+    Neither a faulty file nor an asset that the model fails on holds up the blocks.
     """
     run_ts = require_slot(run_ts)
-    raw_views = inputs.require(VIEWS)
     if with_messages:
         inputs.require(SMS, may_be_empty=True)
-    if warehouse.assets.rows.is_new():
+    if not warehouse.holds("dim_assets_rows_versions"):
         for table in (DIM_IMAGES, DIM_SCRIPTS):
             inputs.require(table, may_be_empty=True)
+    deliveries = check_deliveries(inputs, warehouse, run_ts)
 
     log.info("cycle %s: refreshing traffic and dimensions", run_ts)
     run_together(
         warehouse.spark,
-        lambda: traffic.refresh_traffic(raw_views, warehouse, run_ts, settings),
-        lambda: assets.assess_new_pages(inputs, warehouse, run_ts, scorer, settings),
+        lambda: traffic.refresh_traffic(deliveries, run_ts, settings),
+        lambda: assets.assess_new_pages(deliveries, run_ts, scorer, settings),
     )
     log.info("cycle %s: uniting the signals", run_ts)
     blocking.run_domain_signals(assets.suspicious_listings(warehouse), warehouse, run_ts, settings)
@@ -55,6 +59,24 @@ def run_cycle(
     run_together(warehouse.spark, *(partial(job, warehouse, run_ts, settings) for job in outputs))
 
 
+@remembered_partitions()
+def run_priority_assessment(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    scorer: Scorer,
+    settings: Settings = DEFAULTS,
+) -> bool:
+    """Score the head of the stored queue, publish the signals, and tell if assets still wait."""
+    assets.open_dimensions(inputs, warehouse, run_ts, settings)
+    has_backlog = assessment.work_off_queue(inputs, warehouse, run_ts, scorer, settings)
+    # The dimensions hold later verdicts than an earlier snapshot may show.
+    if (warehouse.signals.latest() or EPOCH) <= require_slot(run_ts):
+        listings = assets.suspicious_listings(warehouse)
+        blocking.run_domain_signals(listings, warehouse, run_ts, settings)
+    return has_backlog
+
+
 def cycle_decisions(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     """The stored decisions of one cycle on domains and messages, as a single table."""
     domain = ["domain AS subject", "true AS should_block", "signal_count"]

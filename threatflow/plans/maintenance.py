@@ -18,6 +18,7 @@ from threatflow.sources import schemas
 from threatflow.sources.daily import DailyTable
 from threatflow.sources.inputs import SMS, VIEWS, InputError, Inputs
 from threatflow.sources.keyed import KeyedTable
+from threatflow.sources.landing import Landing
 from threatflow.sources.tables import SnapshotTable
 from threatflow.sources.warehouse import Warehouse
 
@@ -38,6 +39,19 @@ def check_inputs(inputs: Inputs, run_ts: datetime, settings: Settings = DEFAULTS
     return reduce(DataFrame.unionByName, reports)
 
 
+def check_files(inputs: Inputs) -> DataFrame:
+    """Report on every file of the raw tables: whether it is readable, complete and has rows."""
+
+    def report(table: str) -> DataFrame:
+        landing = Landing(inputs, table)
+        return landing.inspect(landing.all_files()).select(
+            F.lit(table).alias("table_name"), "source_file", "outcome", "cause", "row_count"
+        )
+
+    views, sms = run_together(inputs.spark, partial(report, VIEWS), partial(report, SMS))
+    return views.union(sms)
+
+
 def retention_cutoffs(
     warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> dict[Expiring, datetime]:

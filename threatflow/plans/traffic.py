@@ -27,8 +27,10 @@ from threatflow.functions.timegrid import (
 )
 from threatflow.operators import quality, sketches, traffic
 from threatflow.operators.views import clean_views, triage_views
+from threatflow.plans.intake import Deliveries, check_deliveries
 from threatflow.session import materialize
 from threatflow.sources.inputs import CYCLE_RUNS, VIEWS, Inputs
+from threatflow.sources.tables import Table, remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
 
@@ -36,12 +38,17 @@ def load_clean_views(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
     """Load the views filed under the dates in ``[start, end)``; quarantine the unusable ones."""
-    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.triaged_views.is_new())
+    raw_views = _all_deliveries(inputs, warehouse, warehouse.triaged_views).viewed()
     if not inputs.is_partitioned_by(VIEWS, "view_date"):
         raw_views = raw_views.hint("rebalance", "view_date")
     warehouse.triaged_views.replace_window(triage_views(raw_views), start, end, come_by_date=True)
 
 
+def _all_deliveries(inputs: Inputs, warehouse: Warehouse, target: Table) -> Deliveries:
+    """Check every folder. A feed without rows is let through only if it can erase nothing."""
+    return check_deliveries(inputs, warehouse, tolerated=("empty",) if target.is_new() else ())
+
+
 def store_buckets(
     raw_views: DataFrame,
     warehouse: Warehouse,
@@ -82,7 +89,8 @@ def run_views_5min(
     """Recount the trailing buckets from the views that had arrived by ``run_ts``."""
     run_ts = require_slot(run_ts)
     start = require_slot(run_ts - settings.lateness)
-    arrived = inputs.require(VIEWS).where(F.col("ingest_ts") <= instant(run_ts))
+    raw_views = check_deliveries(inputs, warehouse, run_ts).viewed(start, run_ts)
+    arrived = raw_views.where(F.col("ingest_ts") <= instant(run_ts))
     store_buckets(_filed_since(arrived, start), warehouse, start, run_ts)
     warehouse.buckets.expire(settings.retention.bucket_cutoff(run_ts))
 
@@ -95,25 +103,29 @@ def run_daily_profile(
     warehouse.profile.expire(settings.retention.profile_cutoff(run_ts))
 
 
+@remembered_partitions()
 def run_traffic_anomaly(
     inputs: Inputs, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
-    """Check the raw views, and :func:`refresh_traffic` from them."""
-    refresh_traffic(inputs.require(VIEWS), warehouse, run_ts, settings)
+    """Check the new files of views, and :func:`refresh_traffic` from the sound ones."""
+    refresh_traffic(check_deliveries(inputs, warehouse, require_slot(run_ts)), run_ts, settings)
 
 
 def refresh_traffic(
-    raw_views: DataFrame, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
+    deliveries: Deliveries, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
     """Bring the buckets and the profile up to ``run_ts``, and flag that run's spikes from them.
 
     The first run builds the history that its baseline needs. Later runs recount only from the
-    lateness limit of the last finished run, which also closes the gap after an outage. A finished
-    day's profile is rebuilt for as long as its buckets are.
+    lateness limit of the last finished run, which also closes the gap after an outage, or from the
+    first view of a file that has been repaired since. A finished day's profile is rebuilt for as
+    long as its buckets are.
     """
-    run_ts = require_slot(run_ts)
+    warehouse, run_ts = deliveries.warehouse, require_slot(run_ts)
+    repaired = deliveries.repaired_since()
     history_start = traffic.baseline_start(run_ts, settings.anomaly)
-    start = max(history_start - HOUR, _recount_from(warehouse, run_ts, settings))
+    start = max(history_start - HOUR, _recount_from(warehouse, run_ts, repaired, settings))
+    raw_views = deliveries.viewed(start, run_ts)
     if settings.prune_by_view_date:
         trailing = run_ts - settings.lateness
         # Only a first run, or one after an outage, also counts views before the trailing window.
@@ -124,6 +136,8 @@ def refresh_traffic(
     if start < midnight(run_ts):
         store_profile(warehouse, max(midnight(start), history_start), midnight(run_ts))
     store_runs(_flag_runs(warehouse, run_ts, run_ts, settings), warehouse, run_ts, run_ts)
+    if repaired and warehouse.traffic_runs.latest_before() == run_ts:
+        deliveries.forget_repairs()
 
     # Whole dates expire without a rewrite, so the date that the cutoff splits is left for later.
     retention = settings.retention
@@ -139,12 +153,14 @@ def _settled_until(warehouse: Warehouse, before: datetime | None, settings: Sett
     return require_slot(previous + SLOT - max(settings.lateness, HOUR)) if previous else EPOCH
 
 
-def _recount_from(warehouse: Warehouse, run_ts: datetime, settings: Settings) -> datetime:
+def _recount_from(
+    warehouse: Warehouse, run_ts: datetime, repaired: datetime | None, settings: Settings
+) -> datetime:
     """Where the settled buckets end, unless a profile would then need buckets that have expired.
 
     They have when a very old slot is run again.
     """
-    settled = _settled_until(warehouse, run_ts, settings)
+    settled = min(_settled_until(warehouse, run_ts, settings), repaired or run_ts)
     if settled >= midnight(run_ts):
         return settled
     are_kept = any(day < settled.date() for day in warehouse.buckets.partitions())
@@ -207,8 +223,9 @@ def repair_profile(
 
     Only the dates with a changed row are rewritten.
     """
-    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.profile.is_new())
-    buckets = traffic.views_5min(clean_views(raw_views), start and start - HOUR, end)
+    span = (start and start - HOUR, end)
+    raw_views = _all_deliveries(inputs, warehouse, warehouse.profile).viewed(*span)
+    buckets = traffic.views_5min(clean_views(raw_views), *span)
     final = materialize(traffic.hourly_offset_profile(buckets, start, end))
     stored = warehouse.profile.read(start, end)
     corrections = materialize(traffic.profile_corrections(stored, final))
@@ -236,8 +253,9 @@ def _rebuild_layers(
     inputs: Inputs, warehouse: Warehouse, first: datetime, last: datetime, settings: Settings
 ) -> None:
     history_start = traffic.baseline_start(first, settings.anomaly)
-    raw_views = inputs.require(VIEWS, may_be_empty=warehouse.buckets.is_new())
-    store_buckets(raw_views, warehouse, history_start - HOUR, last)
+    deliveries = _all_deliveries(inputs, warehouse, warehouse.buckets)
+    span = (history_start - HOUR, last)
+    store_buckets(deliveries.viewed(*span), warehouse, *span)
     store_profile(warehouse, history_start, midnight(last))
 
 
@@ -264,9 +282,9 @@ def _complete_layers(
         ),
         (max(settled, history_start - HOUR), last),
     ]
+    deliveries = _all_deliveries(inputs, warehouse, warehouse.buckets)
     for start, end in merged_spans(bucket_spans):
-        raw_views = inputs.require(VIEWS, may_be_empty=warehouse.buckets.is_new())
-        store_buckets(raw_views, warehouse, start, end)
+        store_buckets(deliveries.viewed(start, end), warehouse, start, end)
     for start, end in profile_spans:
         store_profile(warehouse, start, end)
 

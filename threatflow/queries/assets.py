@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatflow.config import Settings
+from threatflow.functions.timegrid import SLOT
 from threatflow.operators import (
     content,
     dimensions,
@@ -17,9 +20,17 @@ from threatflow.operators import (
     sketches,
     variants,
 )
+from threatflow.plans import assessment, cycle
 from threatflow.plans import assets as jobs
 from threatflow.plans import content as content_jobs
-from threatflow.queries.common import KEYWORD_SCORER, PAYLOAD_SCORER, RUN_TS, Dataset
+from threatflow.plans.intake import check_deliveries
+from threatflow.queries.common import (
+    KEYWORD_SCORER,
+    PAYLOAD_SCORER,
+    RUN_TS,
+    Dataset,
+    unreliable_scorer,
+)
 from threatflow.sources import schemas
 from threatflow.sources.inputs import BRANDS, LOGOS, PICTURES, VERDICTS
 from threatflow.sources.warehouse import Warehouse
@@ -60,8 +71,9 @@ def dedupe_assets(spark: SparkSession, folder: str) -> DataFrame:
 def _staged(data: Dataset, run_ts: datetime, stage: Callable[..., None]) -> Warehouse:
     """A new warehouse with the stored sightings, and the queue that ``stage`` made of those."""
     warehouse = Warehouse.scratch(data.spark)
+    deliveries = check_deliveries(data, warehouse, run_ts, tolerated=("empty",))
     jobs.extract_new_pages(
-        data, warehouse, run_ts, then=lambda tallies: stage(tallies, data.assets(), warehouse)
+        deliveries, run_ts, then=lambda tallies: stage(tallies, data.assets(), warehouse)
     )
     return warehouse
 
@@ -124,6 +136,22 @@ def prioritize_queue(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.ranked_queue.read()
 
 
+def priority_assessment_job(
+    spark: SparkSession, folder: str, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """Work off the queue a third at a time, look-alike domains first; list each asset's outcome.
+
+    In the first run the stand-in model fails on one id in sixteen, and these are tried again.
+    """
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    jobs.queue_new_pages(check_deliveries(data, warehouse, run_ts, tolerated=("empty",)), run_ts)
+    settings = Settings(scoring_capacity=math.ceil(assessment.stored_queue(warehouse).count() / 3))
+    scorer = unreliable_scorer("f")
+    while cycle.run_priority_assessment(data, warehouse, run_ts, scorer, settings):
+        run_ts, scorer = run_ts + SLOT, unreliable_scorer()
+    return assessment.queue_history(warehouse)
+
+
 def fetch_asset_content(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Download what the queued and stale URLs on public hosts serve, and return the stored log."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)

@@ -19,7 +19,7 @@ from threatflow.queries.common_sql import (
     keyword_verdicts,
 )
 
-EXTRACT_ASSETS = f"SELECT * EXCLUDE (user_id) FROM ({TAGS})"
+EXTRACT_ASSETS = f"SELECT * EXCLUDE (user_id, ingest_ts) FROM ({TAGS})"
 
 RESOLVE_ASSET_URLS = f"""
 SELECT DISTINCT domain, kind, asset_ref AS src, {FULL_URL} AS url
@@ -29,7 +29,7 @@ ASSET_IDS = f"""
 SELECT kind, asset_id, domain, min(view_ts) AS first_seen_ts, count(*) AS sightings
 FROM ({SIGHTINGS}) WHERE domain IS NOT NULL GROUP BY ALL"""
 
-ASSET_EXTRACTION_JOB = f"SELECT * EXCLUDE (user_id) FROM ({SIGHTINGS})"
+ASSET_EXTRACTION_JOB = f"SELECT * EXCLUDE (user_id, ingest_ts) FROM ({SIGHTINGS})"
 
 DEDUPE_ASSETS = CATALOGUE
 
@@ -86,6 +86,23 @@ FROM (
     FROM ({QUEUE})
 )"""
 
+# The failures of the first run and the assets behind it form a new line, a third of all per run.
+PRIORITY_ASSESSMENT_JOB = f"""
+WITH ranked AS (
+    SELECT *, (count(*) OVER () + 2) // 3 AS capacity FROM ({PRIORITIZE_QUEUE})
+), tried AS (
+    SELECT *, queue_rank <= capacity AND asset_id LIKE 'f%' AS fails,
+           queue_rank > capacity OR fails AS waits
+    FROM ranked
+), planned AS (
+    SELECT *, (row_number() OVER (PARTITION BY waits ORDER BY queue_rank) - 1) // capacity
+              + waits::INT AS run
+    FROM tried
+)
+SELECT kind, asset_id, on_lookalike, queue_rank, threat_score, is_suspicious,
+       {T} + run * INTERVAL 5 MINUTE AS assessed_ts, 1 + fails::INT AS attempts
+FROM planned JOIN ({ASSESS_ASSETS}) USING (kind, asset_id)"""
+
 _GOOD_FETCHES = f"""
 SELECT fetch_id, url, fetched_ts, sha256(payload) AS content_id, octet_length(payload) AS bytes
 FROM ({FETCHES}) WHERE http_status = 200 AND payload IS NOT NULL"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatflow.config import Settings
 from threatflow.functions.timegrid import DAY, every, midnight
-from threatflow.operators import content, dimensions, extraction, replay, signals, traffic
+from threatflow.operators import content, dimensions, extraction, replay, scoring, signals, traffic
 from threatflow.operators.skew import only_keys
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import given_assets
@@ -17,11 +20,26 @@ from threatflow.sources.inputs import FETCHES, LABELS, VERDICTS, VIEWS, Inputs
 from threatflow.sources.warehouse import Warehouse
 
 RUN_TS = datetime(2024, 1, 30, 12, 10, tzinfo=UTC)
+# The queries take the input's dimensions as they were stored at the midnight before that time.
+DATED_DIMENSIONS = Settings(dimensions_as_of=midnight(RUN_TS))
 
 # A stand-in for a threat model: the scores of two telltale words, and the score of all the rest.
 _KEYWORDS = {"grabFields": 0.9375, "verify": 0.75}
-KEYWORD_SCORER = dimensions.keyword_scorer(_KEYWORDS, default=0.125)
-PAYLOAD_SCORER = dimensions.keyword_scorer(_KEYWORDS, default=0.125, column="payload")
+_USUAL_SCORE = 0.125
+KEYWORD_SCORER = dimensions.keyword_scorer(_KEYWORDS, _USUAL_SCORE)
+_KEYWORD_MODEL = scoring.keyword_content_model(_KEYWORDS, _USUAL_SCORE)
+PAYLOAD_SCORER = scoring.content_scorer(lambda: _KEYWORD_MODEL)
+
+
+def unreliable_scorer(*failing_prefixes: str) -> dimensions.Scorer:
+    """The same stand-in as a Python model, which raises on the ids with one of these beginnings."""
+
+    def model(assets: Sequence[Any]) -> list[float]:
+        if any(asset.asset_id.startswith(failing_prefixes) for asset in assets):
+            raise RuntimeError("the model gave no answer")
+        return [_KEYWORD_MODEL([asset.asset_ref.encode()]) for asset in assets]
+
+    return scoring.model_scorer(lambda: model, batch_rows=1)
 
 
 def week_start(run_ts: datetime) -> datetime:

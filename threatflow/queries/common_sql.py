@@ -122,7 +122,8 @@ _SPACE = "chr(9) || chr(10) || chr(12) || chr(13) || ' '"
 
 TAGS = rf"""
 WITH tag AS (
-    SELECT domain, view_ts, user_id, unnest(regexp_extract_all(html, '{_MARKUP}')) AS markup
+    SELECT domain, view_ts, user_id, ingest_ts,
+           unnest(regexp_extract_all(html, '{_MARKUP}')) AS markup
     FROM (SELECT * REPLACE (regexp_replace(html, '\r\n?', chr(10), 'g') AS html) FROM ({VIEWS}))
 ), part AS (
     SELECT *, if(markup ILIKE '<img%', 'image', 'script') AS kind,
@@ -133,7 +134,7 @@ WITH tag AS (
 )
 SELECT kind, if(src != '', src, body) AS asset_ref,
        CASE WHEN kind = 'script' THEN if(src != '', 'external', 'inline') END AS script_type,
-       domain, view_ts, user_id
+       domain, view_ts, user_id, ingest_ts
 FROM part WHERE src != '' OR body != ''"""
 
 FULL_URL = """
@@ -220,7 +221,7 @@ FROM (
 SIGNALS = signals_of(ASSETS)
 
 
-def snapshots_at(times: str) -> str:
+def snapshots_at(times: str, listings: str = LISTINGS, counts: str = "true") -> str:
     return f"""
 SELECT ts AS snapshot_ts, domain, count(*) FILTER (kind = 'image') AS suspicious_image_count,
        count(*) FILTER (kind = 'script') AS suspicious_script_count,
@@ -230,5 +231,5 @@ FROM (
     QUALIFY row_number() OVER (
         PARTITION BY ts, kind, asset_id ORDER BY assessed_ts DESC, verdict_id DESC) = 1
 ) known
-JOIN ({LISTINGS}) USING (kind, asset_id)
-WHERE known.is_suspicious GROUP BY ts, domain"""
+JOIN ({listings}) USING (kind, asset_id)
+WHERE known.is_suspicious AND {counts} GROUP BY ts, domain"""

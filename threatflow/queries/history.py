@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from threatflow.config import DEFAULTS, Retention
 from threatflow.functions.timegrid import DAY, HOUR, SLOT, every, instant, midnight
 from threatflow.operators import history, quality, replay, signals, traffic
-from threatflow.plans import maintenance
-from threatflow.queries.common import RUN_TS, Dataset, month_of_midnights
+from threatflow.plans import audit, maintenance
+from threatflow.queries.common import DATED_DIMENSIONS, RUN_TS, Dataset, month_of_midnights
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import CYCLE_RUNS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS
 from threatflow.sources.warehouse import Warehouse
@@ -30,6 +30,20 @@ def snapshot_as_of(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
     return replay.snapshot_as_of(data.read(VERDICTS), data.assets(), data.read(CYCLE_RUNS), audits)
 
 
+def snapshot_as_known(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Like :func:`snapshot_as_of`, but with each asset only on the domains learned by each slot."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    audit.record_placements(data, data.tallies(), warehouse, run_ts, DATED_DIMENSIONS)
+    return audit.replay_audits(data, warehouse, every(HOUR, run_ts - 3 * DAY, run_ts))
+
+
+def evidence_ledger_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Store and return the periods in which each asset was grounds to block each of its domains."""
+    data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
+    audit.run_evidence_ledger(data, data.tallies(), warehouse, run_ts, DATED_DIMENSIONS)
+    return warehouse.evidence_ledger.read()
+
+
 def domain_history(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The stored type 2 history after a load up to yesterday, and today's merge with its retry."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
@@ -107,6 +121,11 @@ def input_quality(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -
     return maintenance.check_inputs(Dataset(spark, folder), run_ts)
 
 
+def input_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each file of the raw tables can be decoded, has all columns, and has rows."""
+    return maintenance.check_files(Dataset(spark, folder))
+
+
 def output_quality(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Duplicate keys, nulls and broken rules in the two dimensions and in the anomaly run."""
     data = Dataset(spark, folder)

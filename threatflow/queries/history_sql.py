@@ -8,6 +8,7 @@ from threatflow.queries.common_sql import (
     LISTINGS,
     PROFILE,
     RAW_VIEWS,
+    SIGHTINGS,
     SMS,
     TODAY,
     VERDICTS,
@@ -19,15 +20,49 @@ from threatflow.sources import schemas
 
 SIGNAL_SNAPSHOTS = snapshots_at(series(f"{TODAY} - INTERVAL 30 DAY", TODAY, "1 DAY"))
 
-SNAPSHOT_AS_OF = f"""
+_AUDITS = f"""
 WITH audit AS (
     SELECT ts AS audit_ts, max(slot_ts) AS snapshot_ts
     FROM ({series(f"{T} - INTERVAL 72 HOUR", T, "1 HOUR")})
     JOIN ({CYCLE_RUNS}) ON slot_ts <= ts AND finished_ts <= ts
     WHERE status = 'success' GROUP BY ts
 )
-SELECT * FROM audit
-JOIN ({snapshots_at("SELECT DISTINCT snapshot_ts AS ts FROM audit")}) USING (snapshot_ts)"""
+SELECT * FROM audit"""
+_AUDITED_SLOTS = "SELECT DISTINCT snapshot_ts AS ts FROM audit"
+
+SNAPSHOT_AS_OF = f"{_AUDITS} JOIN ({snapshots_at(_AUDITED_SLOTS)}) USING (snapshot_ts)"
+
+_PLACEMENTS = f"""
+SELECT kind, asset_id, domain, min(ingest_ts) AS known_ts
+FROM (
+    SELECT kind, asset_id, domain, ingest_ts FROM ({SIGHTINGS})
+    UNION ALL
+    SELECT kind, asset_id, domain, {TODAY} FROM ({LISTINGS})
+)
+WHERE domain IS NOT NULL GROUP BY ALL"""
+
+SNAPSHOT_AS_KNOWN = f"""{_AUDITS}
+JOIN ({snapshots_at(_AUDITED_SLOTS, _PLACEMENTS, "known_ts <= ts")}) USING (snapshot_ts)"""
+
+# Whether a placement is evidence can change only when it becomes known, or at a verdict.
+EVIDENCE_LEDGER_JOB = f"""
+WITH placement AS MATERIALIZED ({_PLACEMENTS}), verdict AS ({VERDICTS}), moment AS (
+    SELECT *, known_ts AS ts FROM placement
+    UNION
+    SELECT placement.*, assessed_ts FROM placement JOIN verdict USING (kind, asset_id)
+), state AS (
+    SELECT kind, asset_id, domain, known_ts, ts,
+           first(is_suspicious IS true ORDER BY assessed_ts DESC, verdict_id DESC) AS holds
+    FROM moment JOIN verdict USING (kind, asset_id)
+    WHERE assessed_ts <= ts AND ts BETWEEN known_ts AND {T} GROUP BY ALL
+)
+SELECT kind, asset_id, domain, known_ts, min(ts) AS valid_from, valid_to
+FROM (
+    SELECT *, min(if(holds, NULL, ts)) OVER (
+        PARTITION BY kind, asset_id, domain ORDER BY ts DESC) AS valid_to
+    FROM state
+)
+WHERE holds GROUP BY ALL"""
 
 
 def versions_of(snapshots: str, state: str) -> str:

@@ -11,6 +11,7 @@ from threatflow.config import AnomalyRule
 from threatflow.functions.timegrid import DAY, HOUR, SLOT, instant, midnight
 from threatflow.operators import sketches, spikes, traffic, views
 from threatflow.plans import traffic as jobs
+from threatflow.plans.intake import check_deliveries
 from threatflow.queries.common import RUN_TS, Dataset, week_start
 from threatflow.session import run_together
 from threatflow.sources.inputs import VIEWS
@@ -42,7 +43,8 @@ def views_5min_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
     """The bucket table after a full load an hour ago, a run since, and a run now with its retry."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     loaded_at = run_ts - HOUR
-    arrived = data.require(VIEWS).where(F.col("ingest_ts") <= instant(loaded_at))
+    raw_views = check_deliveries(data, warehouse).viewed(end=loaded_at)
+    arrived = raw_views.where(F.col("ingest_ts") <= instant(loaded_at))
     jobs.store_buckets(arrived, warehouse, end=loaded_at)
     for slot in (run_ts - HOUR / 2, run_ts, run_ts):
         jobs.run_views_5min(data, warehouse, slot)

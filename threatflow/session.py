@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A batch's keys are hashed where they prove small, which spares the dimension a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark's default timestamp type has no statistics, so a time filter could skip no stored file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Pages compress so well that even a small file is worth a task for each of its row groups.
@@ -27,9 +34,10 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # These two cut the fixed cost of planning the same statements in every run or batch.
+    # These three cut the fixed cost of planning the same statements in every run or batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,16 +83,46 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark takes no character for a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     filesystem, location = _locate(spark, pattern)
     return bool(filesystem.globStatus(location))
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder. Any other path has none."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.isDirectory(location):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    return [entry.getName() for entry in entries]
+
+
+def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size, and the epoch milliseconds of its last change, if it exists."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    status = filesystem.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def local_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as part of the plan itself, so that reading them starts no Python task."""
+    schema = StructType.fromDDL(columns)
+    packed = pa.array(map(tuple, rows), to_arrow_type(schema))
+    return spark.createDataFrame(pa.Table.from_struct_array(packed), schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where they outlive a lost executor."""
     checkpoint_root(rows.sparkSession)
@@ -131,5 +169,6 @@ def task_count(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -26,7 +27,6 @@ from threatflow.sources.schemas import Columns
 from threatflow.sources.tables import Partition, Table
 
 _WHOLE_DAY = -1
-_NO_DELIVERY = -1
 # A write to more dates than this is a load of history.
 _BULK_DAYS = 5
 # Beyond this many partitions in one write, opening files costs as much as filling them.
@@ -55,9 +55,11 @@ class DailyTable(Table):
         segment: timedelta | None = None,
         split_by: Columns | None = None,
         sort_by: str | None = None,
+        file_options: Mapping[str, str] | None = None,
     ) -> None:
         by_time = {date_column: "date"} | ({"from_minute": "int"} if segment else {})
-        super().__init__(spark, name, location, columns, {**by_time, **(split_by or {})})
+        partitioning = {**by_time, **(split_by or {})}
+        super().__init__(spark, name, location, columns, partitioning, file_options=file_options)
         self._date_column = date_column
         self._time_column = time_column
         self._segment = segment
@@ -88,7 +90,7 @@ class DailyTable(Table):
         return None
 
     def append(self, rows: DataFrame) -> None:
-        """Add a few rows to a log in which repeats do no harm."""
+        """Add rows of one or two dates to a log."""
         self._insert(self._filed(rows, date.min))
 
     def replace_window(
@@ -104,6 +106,16 @@ class DailyTable(Table):
         pays for rewriting that partition's other rows. Rows for many partitions are shuffled, so
         that not every task adds a file to each, unless they ``come_by_date`` already.
         """
+        self._replace_in(self._touching(start, end), rows, start, end, come_by_date)
+
+    def _replace_in(
+        self,
+        touched: list[Partition],
+        rows: DataFrame,
+        start: datetime | None,
+        end: datetime | None,
+        come_by_date: bool,
+    ) -> None:
         first, last = self._day_range(start, end)
         days = (last - first).days + 1
         divided_from = first if days <= _BULK_DAYS else as_utc(end).date() if end else date.max
@@ -113,7 +125,6 @@ class DailyTable(Table):
             pieces += math.ceil((as_utc(end) - since) / self._segment)
         in_window = self._within(start, end)
         rows = self._filed(rows, divided_from).where(in_window)
-        touched = self._to_replace(start, end)
         shared = [partition for partition in touched if not self._covers(partition, start, end)]
         if shared and shared == touched and days == 1 and self.read(start, end).isEmpty():
             self._insert(self._clustered(rows, pieces))
@@ -215,9 +226,6 @@ class DailyTable(Table):
             and (end is None or self._span(partition)[0] < as_utc(end))
         ]
 
-    def _to_replace(self, start: datetime | None, end: datetime | None) -> list[Partition]:
-        return self._touching(start, end)
-
     def _covers(self, partition: Partition, start: datetime | None, end: datetime | None) -> bool:
         since, until = self._span(partition)
         return (start is None or as_utc(start) <= since) and (end is None or until <= as_utc(end))
@@ -250,48 +258,135 @@ class DailyTable(Table):
 
 
 class DeliveryTable(DailyTable):
-    """A log that grows by a stream's batches, each of which has partitions of its own.
+    """A log that grows by numbered deliveries, each of which has partitions of its own.
 
-    Adding a batch therefore rewrites nothing, however late its rows are, and adding it again after
-    a stop doubles nothing.
+    Adding one therefore rewrites nothing, however late its rows are, and adding it again after a
+    stop doubles nothing. Rows are written with their ``delivery``.
     """
 
     def __init__(self, *layout: Any, **options: Any) -> None:
         super().__init__(*layout, split_by={"delivery": "bigint"}, **options)
 
-    def read_delivery(self, delivery: int) -> DataFrame:
-        return self._scan().where(F.col("delivery") == delivery).select(*self.columns)
+    def read_deliveries(self, deliveries: Collection[int]) -> DataFrame:
+        return self._scan().where(F.col("delivery").isin(*deliveries)).select(*self.columns)
 
-    def replace_delivery(
-        self, rows: DataFrame, delivery: int, expiring_before: datetime | None = None
+    def count_by(self, column: str) -> DataFrame:
+        return self._scan().groupBy("delivery", column).count()
+
+    def replace_deliveries(
+        self, rows: DataFrame, deliveries: Collection[int], expiring_before: datetime | None = None
     ) -> None:
-        """Make a delivery hold exactly ``rows``, which a table with segments reads twice.
+        """Make the deliveries hold exactly ``rows``, which a table with segments reads twice.
 
         Rows before the midnight ``expiring_before`` share one date, since they are about to go.
         """
         segments = self._segments_of(rows) if self._segment else set()
-        rows = self._filed(rows.withColumn("delivery", F.lit(delivery)), _first_to_divide(segments))
+        rows = self._filed(rows, _first_to_divide(segments))
         if expiring_before:
             oldest = F.lit((expiring_before - DAY).date())
             rows = rows.withColumn(self._date_column, F.greatest(self._date_column, oldest))
-        earlier_try = [partition for partition in self._registered() if partition[-1] == delivery]
+        earlier_try = [stored for stored in self._registered() if stored[-1] in deliveries]
         self._overwrite(self._clustered(rows, len(segments)), earlier_try)
 
-    def replace_window(self, rows: DataFrame, *window: datetime | None, **options: Any) -> None:
-        super().replace_window(rows.withColumn("delivery", F.lit(_NO_DELIVERY)), *window, **options)
+    def replace_arrivals(
+        self,
+        rows: DataFrame,
+        deliveries: Collection[int],
+        start: datetime | None,
+        end: datetime | None,
+    ) -> None:
+        """Like ``replace_window``, for rows of these deliveries that come by date.
 
-    def _to_replace(self, start: datetime | None, end: datetime | None) -> list[Partition]:
-        """Of a date that the window splits, only the deliveries with rows in the window."""
+        Of a date that the window splits, other deliveries without rows in it are left alone.
+        """
         touched = self._touching(start, end)
-        split = [partition for partition in touched if not self._covers(partition, start, end)]
-        in_window = self._scan(split).where(self._within(start, end)).select(*self._partitioning)
-        spared = set(split).difference(map(tuple, in_window.distinct().collect()))
-        return [stored for stored in touched if stored not in spared or stored[-1] == _NO_DELIVERY]
+        split = [
+            stored
+            for stored in touched
+            if stored[-1] not in deliveries and not self._covers(stored, start, end)
+        ]
+        spared = set(split).difference(self._having(split, self._within(start, end)))
+        self._replace_in([p for p in touched if p not in spared], rows, start, end, True)
+
+    def withdraw(self, condition: Column, deliveries: range) -> None:
+        """Delete those rows of some deliveries that meet the condition."""
+        own = [stored for stored in self._registered() if stored[-1] in deliveries]
+        if affected := self._having(own, condition):
+            self._overwrite(self._scan(affected).where(~condition), affected)
+
+    def _having(self, partitions: list[Partition], condition: Column) -> list[Partition]:
+        found = self._scan(partitions).where(condition).select(*self._partitioning).distinct()
+        return list(map(tuple, found.collect())) if partitions else []
 
     def _is_divided(self, new_from: date) -> Column:
         return F.col(self._date_column) >= F.expr(f"DATE '{new_from}'")
 
 
+class BatchTable(DeliveryTable):
+    """A log of a stream's batches, with a number of partitions that is set by the hours covered.
+
+    An hour's batches are merged once it has settled, or has too many. The merged partition has the
+    delivery ``-n`` if it holds all batches before ``n``. These then no longer count, so neither a
+    stop before they are dropped nor a replay of one of them doubles a row.
+    """
+
+    # An hour has settled when this many batches in a row have brought nothing for it.
+    QUIET_BATCHES = 12
+    MAX_PARTITIONS_PER_HOUR = 24
+
+    def replace_delivery(self, rows: DataFrame, batch: int) -> None:
+        """Make a batch hold exactly ``rows``, which are read twice. Earlier ones are final."""
+        self._merge_before(batch)
+        self.replace_deliveries(rows.withColumn("delivery", F.lit(batch)), [batch])
+
+    def drop_before(self, cutoff: datetime) -> None:
+        """Delete the partitions that lie wholly before ``cutoff``, without rewriting any."""
+        self._drop([stored for stored in self._registered() if self._covers(stored, None, cutoff)])
+
+    def _merge_before(self, batch: int) -> None:
+        by_hour = defaultdict(list)
+        for stored in self._registered():
+            if stored[-1] < batch:
+                by_hour[stored[:-1]].append(stored[-1])
+        due = [
+            (*hour, number)
+            for hour, numbers in by_hour.items()
+            if self._is_due(numbers, batch)
+            for number in numbers
+        ]
+        if due:
+            merged = self._scan(due).withColumn("delivery", F.lit(-batch))
+            self._insert(merged.hint("rebalance", *self._partitioning), overwrite=True)
+            self._drop(due)
+
+    def _is_due(self, numbers: list[int], batch: int) -> bool:
+        age = batch - max(map(abs, numbers))
+        is_crowded = len(numbers) >= self.MAX_PARTITIONS_PER_HOUR
+        return len(numbers) > 1 and age > (0 if is_crowded else self.QUIET_BATCHES)
+
+    def _registered(self) -> list[Partition]:
+        return self._counted_and_merged_away()[0]
+
+    def _scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        if partitions is None:
+            counted, merged_away = self._counted_and_merged_away()
+            partitions = counted if merged_away else None
+        return super()._scan(partitions)
+
+    def _drop(self, partitions: Collection[Partition]) -> None:
+        # Leftovers go first, since they would count again without the partition that holds them.
+        if partitions:
+            merged_away = self._counted_and_merged_away()[1]
+            super()._drop(merged_away)
+            super()._drop(set(partitions).difference(merged_away))
+
+    def _counted_and_merged_away(self) -> tuple[list[Partition], list[Partition]]:
+        stored = super()._registered()
+        merged_before = {partition[:-1]: -partition[-1] for partition in reversed(stored)}
+        counted = [p for p in stored if abs(p[-1]) >= merged_before[p[:-1]]]
+        return counted, sorted(set(stored).difference(counted))
+
+
 def _first_to_divide(segments: set[tuple[date, int]]) -> date:
     days = {day for day, _ in segments}
     return max(days) if len(days) > _BULK_DAYS else date.min

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threatflow.session import has_match, is_file
+from threatflow.session import has_match, is_file, literal_path, qualified_path
 from threatflow.sources.schemas import INPUTS, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -36,8 +37,8 @@ class Inputs:
 
     Attributes:
         folder: a folder that holds each as ``<table>.parquet``, a file or a folder of files. Or
-            ``catalog:<database>`` for tables of any format in Spark's catalog, which spares a run
-            from listing all the files of a large table.
+            ``catalog:<database>`` for tables in Spark's catalog. These may have any format, except
+            that the views are checked file by file, and so must be Parquet or ORC.
         paths: the files or folders of the tables that lie somewhere else.
     """
 
@@ -48,6 +49,18 @@ class Inputs:
     def path(self, table: str) -> str:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
 
+    def storage(self, table: str) -> tuple[str, str]:
+        """The full path of the table's file or folder, and the format of its files."""
+        name = self._catalog_name(table)
+        if name is None:
+            return qualified_path(self.spark, self.path(table)), "parquet"
+        facts = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        stored_as = f"{facts.get('provider')} {facts.get('serde_library')}".lower()
+        for layout in ("parquet", "orc"):
+            if layout in stored_as:
+                return qualified_path(self.spark, facts["location"]), layout
+        raise InputError(f"{name} is not a table of Parquet or ORC files")
+
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema."""
         if name := self._catalog_name(table):
@@ -92,7 +105,7 @@ class Inputs:
         if name := self._catalog_name(table):
             listed = self.spark.catalog.listColumns(name)
             return any(entry.isPartition and entry.name == column for entry in listed)
-        return has_match(self.spark, f"{self.path(table)}/{column}=*")
+        return has_match(self.spark, f"{literal_path(self.path(table))}/{column}=*")
 
     def _catalog_name(self, table: str) -> str | None:
         in_catalog = self.folder.startswith(CATALOG_PREFIX) and table not in self.paths

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import instant
 from threatflow.operators.skew import only_keys
-from threatflow.sources.schemas import PLACEMENTS, Columns
+from threatflow.session import materialize
+from threatflow.sources.schemas import DATED_PLACEMENTS, PLACEMENTS, Columns
 from threatflow.sources.tables import Table, View
 
 # Versions that are multiples of this are full copies.
@@ -23,6 +24,9 @@ class KeyedTable(Table):
     An upsert adds a version with just the changed rows, and never overwrites stored data. Every
     ``FOLD_EVERY``-th one takes in the changes before it, which bounds how many versions a read
     combines. The table is copied only once the changes have grown to half of its size.
+
+    With ``buckets``, the table is bucketed by its keys. Spark then never shuffles it for a lookup
+    of whole keys, however many those are.
     """
 
     FOLD_EVERY = 12
@@ -35,14 +39,18 @@ class KeyedTable(Table):
         columns: Columns,
         keys: Sequence[str],
         time_column: str | None = None,
+        buckets: int | None = None,
     ) -> None:
+        by_key = f"BY ({', '.join(keys)})"
         super().__init__(
             spark,
             f"{name}_versions",
             f"{location}_versions",
             {**columns, "is_deleted": "boolean"},
             {"version": "bigint"},
+            f"CLUSTERED {by_key} SORTED {by_key} INTO {buckets} BUCKETS" if buckets else "",
         )
+        self._buckets = buckets
         self.columns = list(columns)
         self.keys = list(keys)
         self._time_column = time_column
@@ -53,7 +61,13 @@ class KeyedTable(Table):
 
         With ``keys``, in some or all of the key columns, no other row gets beyond the scan.
         """
-        stored = self._scan() if keys is None else only_keys(self._scan(), keys)
+        stored = self._scan()
+        if keys is not None and self._buckets and set(keys.columns) == set(self.keys):
+            # Spark would give up the buckets for a side with more partitions, or a constant key.
+            wanted = materialize(keys.distinct()).repartition(self._buckets, *self.keys)
+            stored = stored.join(wanted, self.keys, "left_semi")
+        elif keys is not None:
+            stored = only_keys(stored, keys)
         return self.spark.sql(self._current("{stored}"), stored=stored)
 
     def keys_where(self, condition: Column) -> DataFrame:
@@ -104,6 +118,8 @@ class KeyedTable(Table):
         self._write(rows.withColumn("is_deleted", F.lit(False)), version)
 
     def _write(self, rows: DataFrame, version: int) -> None:
+        if self._buckets:
+            rows = rows.repartition(self._buckets, *self.keys)
         ordered = rows.withColumn("version", F.lit(version)).sortWithinPartitions(*self.keys)
         self._insert(ordered, overwrite=True)
         if version % _GENERATION == 0:
@@ -140,16 +156,20 @@ class AssetTable:
     """Assets with their ``domains``, which the catalog shows as the view ``name``.
 
     The lists exist only in that view. Stored are the ``rows`` without them, and one row in
-    ``placements`` per asset and domain, so a new site of a common library costs one small row.
+    ``placements`` per asset and domain, so a new site of a common library costs one small row. A
+    placement has been known since its ``known_ts``, or always if that is null.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, columns: Columns) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, columns: Columns, buckets: int
+    ) -> None:
+        def part(suffix: str, stored: Columns, keys: Sequence[str]) -> KeyedTable:
+            return KeyedTable(spark, name + suffix, location + suffix, stored, keys, None, buckets)
+
         own = {column: kind for column, kind in columns.items() if column != "domains"}
         self.spark = spark
-        self.rows = KeyedTable(spark, f"{name}_rows", f"{location}_rows", own, ["asset_id", "kind"])
-        self.placements = KeyedTable(
-            spark, f"{name}_domains", f"{location}_domains", PLACEMENTS, list(PLACEMENTS)
-        )
+        self.rows = part("_rows", own, ["asset_id", "kind"])
+        self.placements = part("_domains", DATED_PLACEMENTS, list(PLACEMENTS))
         listed = "coalesce(domains, array()) AS domains"
         self._statement = f"""
             SELECT {", ".join(column if column in own else listed for column in columns)}

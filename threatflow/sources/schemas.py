@@ -82,6 +82,25 @@ INPUTS: Mapping[str, Columns] = {
     "brand_logos": {"logo_id": "bigint", "brand": "string", **_PICTURE},
 }
 
+# Delivered files.
+
+FAULTY_FILES = {
+    "source_file": "string",
+    "delivery_date": "date",
+    "stamp": "string",
+    "outcome": "string",
+    "cause": "string",
+}
+DELIVERED_FILES = {
+    "run_no": "int",
+    **FAULTY_FILES,
+    "views": "bigint",
+    "view_hours": "array<bigint>",
+    "first_ingest_ts": "timestamp",
+    "last_ingest_ts": "timestamp",
+    "replaces": "int",
+}
+
 # Traffic layers.
 
 TRIAGED_VIEWS = {**VIEWS, "outcome": "string"}
@@ -117,13 +136,20 @@ SIGHTINGS = {
     "domain": "string",
     "view_ts": "timestamp",
 }
-EXTRACTED_ASSETS = {**SIGHTINGS, "ingest_ts": "timestamp", "ingest_date": "date"}
+EXTRACTED_ASSETS = {
+    **SIGHTINGS,
+    "ingest_ts": "timestamp",
+    "ingest_date": "date",
+    "source_file": "string",
+}
 _REACH = {"domains": "array<string>", "first_seen_ts": "timestamp"}
 IMAGE_QUEUE = {"asset_id": "string", "image_url": "string", **_REACH}
 SCRIPT_QUEUE = {"asset_id": "string", "script_ref": "string", "script_type": "string", **_REACH}
 _ASSET = {"kind": "string", "asset_id": "string"}
 ASSETS = {**_ASSET, "asset_ref": "string", "is_inline": "boolean", **_VERDICT_AND_REACH}
 PLACEMENTS = {"domain": "string", **_ASSET}
+DATED_PLACEMENTS = {**PLACEMENTS, "known_ts": "timestamp"}
+EVIDENCE_LEDGER = {**_ASSET, **DATED_PLACEMENTS, "valid_from": "timestamp", "valid_to": "timestamp"}
 ASSET_QUEUE = {**_ASSET, "asset_ref": "string", "script_type": "string", **_REACH}
 RANKED_QUEUE = {
     **_ASSET,
@@ -131,6 +157,16 @@ RANKED_QUEUE = {
     "on_lookalike": "boolean",
     "queue_rank": "bigint",
 }
+ATTEMPTS = {
+    **_ASSET,
+    "reason": "string",
+    "on_lookalike": "boolean",
+    "queue_rank": "bigint",
+    "threat_score": "double",
+    "is_suspicious": "boolean",
+    "failure": "string",
+    "assessed_ts": "timestamp",
+}
 REASSESSMENT_QUEUE = {
     **_ASSET,
     "asset_ref": "string",

@@ -8,8 +8,11 @@ expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, date, datetime
+from threading import Lock
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,20 @@ Value = date | int | str
 Partition = tuple[Value, ...]
 
 _PARSERS = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
+_LISTINGS: ContextVar[dict[Table, set[Partition]]] = ContextVar("listings")
+
+
+@contextmanager
+def remembered_partitions() -> Iterator[None]:
+    """Within the block, list a table's partitions again only after inserting into it.
+
+    This is for one run of a job, during which nobody else writes to its tables.
+    """
+    token = _LISTINGS.set(_LISTINGS.get({}))
+    try:
+        yield
+    finally:
+        _LISTINGS.reset(token)
 
 
 class Table:
@@ -30,25 +47,35 @@ class Table:
     Args:
         columns: what readers get.
         partitioning: the partition columns, which need not be among those.
+        bucketing: the clause that cuts each partition into buckets, if any.
+        file_options: settings of the Parquet writer.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, location: str, columns: Columns, partitioning: Columns
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str,
+        columns: Columns,
+        partitioning: Columns,
+        bucketing: str = "",
+        file_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.name = name
         self.location = location
         self.columns = list(columns)
         self._partitioning = partitioning
+        self._listing_lock = Lock()
         in_files = {column: kind for column, kind in columns.items() if column not in partitioning}
         self._stored_columns = {**in_files, **partitioning}
-        self._declare()
+        self._declare(bucketing, {"partitionOverwriteMode": "dynamic", **(file_options or {})})
 
-    def _declare(self) -> None:
+    def _declare(self, bucketing: str, options: Mapping[str, str]) -> None:
+        settings = ", ".join(f"'{name}' '{value}'" for name, value in options.items())
         statement = (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self._stored_columns)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(self._partitioning)})"
+            f"OPTIONS ({settings}) PARTITIONED BY ({', '.join(self._partitioning)}) {bucketing}"
         )
         try:
             self.spark.sql(statement)
@@ -68,8 +95,19 @@ class Table:
         return not self._registered()
 
     def _registered(self) -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(self._partition_of(row.partition.split("/")) for row in listed)
+        return sorted(self._listing())
+
+    def _listing(self) -> set[Partition]:
+        listings = _LISTINGS.get({})
+        with self._listing_lock:
+            if self not in listings:
+                listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+                listings[self] = {self._partition_of(row.partition.split("/")) for row in listed}
+            return listings[self]
+
+    def _remembered(self) -> set[Partition]:
+        with self._listing_lock:
+            return _LISTINGS.get({}).get(self, set())
 
     def _scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         # Another application may have written since Spark cached the table's list of files.
@@ -87,6 +125,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         rows.select(*self._stored_columns).write.insertInto(self.name, overwrite)
+        with self._listing_lock:
+            _LISTINGS.get({}).pop(self, None)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace the partitions that ``rows`` fall in, and clear the rest of ``partitions``."""
@@ -101,6 +141,7 @@ class Table:
         if partitions:
             specs = " ".join(map(self._spec, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+            self._remembered().update(partitions)
 
     def _drop(self, partitions: Collection[Partition]) -> None:
         if not partitions:
@@ -112,6 +153,7 @@ class Table:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} SELECT {nulls} LIMIT 0")
         specs = ", ".join(map(self._spec, partitions))
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+        self._remembered().difference_update(partitions)
 
     def _files(self, partitions: Collection[Partition]) -> set[str]:
         return set(self._scan(partitions).inputFiles()) if partitions else set()
@@ -195,6 +237,37 @@ class ListTable(Table):
         self._drop(self._registered())
 
 
+class LogTable(Table):
+    """Rows that are only ever added. Readers get the partition columns too, to filter by."""
+
+    def read(self) -> DataFrame:
+        return self._scan()
+
+    def append(self, rows: DataFrame) -> None:
+        self._insert(rows)
+
+
+class MarkTable(Table):
+    """Named numbers, such as how far a job has come. Each is a partition without rows."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+        marks = {"mark": "string", "number": "bigint"}
+        super().__init__(spark, name, location, {"note": "string"}, marks)
+
+    def get(self, mark: str) -> int | None:
+        return max((number for _, number in self._held(mark)), default=None)
+
+    def set(self, mark: str, number: int) -> None:
+        self._register([(mark, number)])
+        self._drop([held for held in self._held(mark) if held != (mark, number)])
+
+    def clear(self, mark: str) -> None:
+        self._drop(self._held(mark))
+
+    def _held(self, mark: str) -> list[Partition]:
+        return [held for held in self._registered() if held[0] == mark]
+
+
 class View:
     """Some rows and columns of a stored table, under a name of their own in the catalog."""
 

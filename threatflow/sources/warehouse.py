@@ -9,11 +9,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from threatflow.functions.timegrid import HOUR, SLOT
-from threatflow.session import scratch_folder
+from threatflow.session import file_status, scratch_folder, task_count
 from threatflow.sources import schemas
-from threatflow.sources.daily import DailyTable, DeliveryTable
+from threatflow.sources.daily import BatchTable, DailyTable, DeliveryTable
 from threatflow.sources.keyed import AssetTable, KeyedTable
-from threatflow.sources.tables import ListTable, SnapshotTable, View
+from threatflow.sources.tables import ListTable, LogTable, MarkTable, SnapshotTable, View
 
 _VERDICT_AND_REACH = "threat_score, is_suspicious, domains, first_seen_ts, assessed_ts"
 # Each view's columns, and the rows of its table that it shows.
@@ -29,12 +29,19 @@ _VIEWS = {
         "kind = 'script'",
     ),
 }
+# A reader holds a whole row group, and by default the writer measures one only now and then.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 
 def _table(kind: type, name: str, *layout: Any, views: tuple[str, ...] = (), **options: Any) -> Any:
     def declare(warehouse: Warehouse) -> Any:
         qualified, location = f"{warehouse.database}.{name}", f"{warehouse.location}/{name}"
-        table = kind(warehouse.spark, qualified, location, *layout, **options)
+        sizing = {"buckets": warehouse.key_buckets} if kind is AssetTable else {}
+        table = kind(warehouse.spark, qualified, location, *layout, **options, **sizing)
         for view in views:
             _view(warehouse, view, table.name)
         return table
@@ -55,6 +62,15 @@ def _view_of(table: str, name: str) -> Any:
 class Warehouse:
     """All stored layers under one folder. A table is declared when it is first used."""
 
+    marks = _table(MarkTable, "job_marks")
+    delivered_files = _table(
+        LogTable,
+        "delivered_files",
+        schemas.DELIVERED_FILES,
+        {"delivery_date": "date", "run_block": "int", "is_ahead": "int"},
+    )
+    quarantined_files = _table(ListTable, "quarantined_files", schemas.FAULTY_FILES)
+
     triaged_views = _table(
         DailyTable,
         "triaged_views",
@@ -95,14 +111,24 @@ class Warehouse:
     image_queue = _table(ListTable, "stg_dim_images", schemas.IMAGE_QUEUE)
     script_queue = _table(ListTable, "stg_dim_scripts", schemas.SCRIPT_QUEUE)
     ranked_queue = _table(ListTable, "ranked_assessment_queue", schemas.RANKED_QUEUE)
+    attempts = _table(
+        DailyTable, "assessment_attempts", schemas.ATTEMPTS, "run_date", "assessed_ts"
+    )
     reassessment_queue = _table(ListTable, "reassessment_queue", schemas.REASSESSMENT_QUEUE)
     swap_queue = _table(ListTable, "content_swap_queue", schemas.SWAP_QUEUE)
     assets = _table(AssetTable, "dim_assets", schemas.ASSETS, views=("dim_images", "dim_scripts"))
     dim_images = _view_of("assets", "dim_images")
     dim_scripts = _view_of("assets", "dim_scripts")
     downloads = _table(
-        DailyTable, "asset_downloads", schemas.DOWNLOADS, "fetch_date", "fetched_ts", HOUR
+        DailyTable,
+        "asset_downloads",
+        schemas.DOWNLOADS,
+        "fetch_date",
+        "fetched_ts",
+        HOUR,
+        file_options=_SMALL_ROW_GROUPS,
     )
+    evidence_ledger = _table(ListTable, "evidence_ledger", schemas.EVIDENCE_LEDGER)
 
     signals = _table(SnapshotTable, "int_domain_signals", schemas.SIGNALS)
     signal_runs = _table(DailyTable, "finished_signal_runs", schemas.RUNS, "run_date", "run_ts")
@@ -119,7 +145,7 @@ class Warehouse:
     )
 
     live_counts = _table(
-        DeliveryTable, "live_view_counts", schemas.LIVE_COUNTS, "view_date", "bucket_ts", HOUR
+        BatchTable, "live_view_counts", schemas.LIVE_COUNTS, "view_date", "bucket_ts", HOUR
     )
     live_queue = _table(AssetTable, "live_asset_queue", schemas.ASSET_QUEUE)
     live_listings = _table(
@@ -130,10 +156,10 @@ class Warehouse:
         KeyedTable, "live_sms_decisions", schemas.LIVE_SMS_DECISIONS, ["sms_id"], "signals_ts"
     )
     live_mentions = _table(
-        DeliveryTable, "live_mentions", schemas.MENTIONS, "received_date", "received_ts", HOUR
+        BatchTable, "live_mentions", schemas.MENTIONS, "received_date", "received_ts", HOUR
     )
     live_visits = _table(
-        DeliveryTable, "live_suspect_visits", schemas.VISITS, "view_date", "view_ts", HOUR
+        BatchTable, "live_suspect_visits", schemas.VISITS, "view_date", "view_ts", HOUR
     )
     lure_visits = _table(
         KeyedTable,
@@ -143,12 +169,22 @@ class Warehouse:
         "view_ts",
     )
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        key_buckets: int | None = None,
+    ) -> None:
         """Open the warehouse at ``location``, an absolute path or a URI.
 
-        ``database`` is its name in the catalog. By default the name is derived from the location.
+        Args:
+            database: its name in the catalog. By default the name is derived from the location.
+            key_buckets: how many buckets the dimensions get if they are new. By default, one for
+                each shuffle partition.
         """
         self.spark = spark
+        self._wanted_buckets = key_buckets or task_count(spark)
         self.location = location.rstrip("/")
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"threatflow_{digest[:16]}"
@@ -164,6 +200,17 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
+    @cached_property
+    def key_buckets(self) -> int:
+        """The dimensions' buckets. Their files do not tell this number, so it is stored too."""
+        if self.marks.get("key_buckets") is None:
+            self.marks.set("key_buckets", self._wanted_buckets)
+        return self.marks.get("key_buckets")
+
+    def holds(self, table: str) -> bool:
+        """Whether a table was ever declared, without declaring it."""
+        return file_status(self.spark, f"{self.location}/{table}") is not None
+
     def stream_checkpoint(self, stream: str) -> str:
         """Where a stream keeps its offsets and state, beside the tables that it feeds."""
         return f"{self.location}/_streams/{stream}"

@@ -52,7 +52,7 @@ def stream_new_assets(
         if next(batches) % sweep_every == 0:
             _remove_assessed(queue, current_assets)
 
-    pages = raw_views.select("domain", "view_ts", "html")
+    pages = raw_views.select("domain", "view_ts", "ingest_ts", "html")
     return start_stream("new_assets", pages, store, warehouse, every)
 
 

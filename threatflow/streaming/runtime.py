@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,31 +52,6 @@ def start_stream(
     )
 
 
-def process_new_files(
-    name: str, rows: DataFrame, store: Callable[[DataFrame, int], None], warehouse: Warehouse
-) -> None:
-    """For a batch job: pass on the files that no earlier call has finished, and wait for that.
-
-    A failure in ``store`` is raised as itself, not wrapped by the stream.
-    """
-    failures: list[Exception] = []
-
-    def watched(batch: DataFrame, number: int) -> None:
-        try:
-            store(batch, number)
-        except Exception as failure:
-            failures.append(failure)
-            raise
-
-    try:
-        start_stream(name, rows, watched, warehouse, every=None).awaitTermination()
-    except StreamingQueryException:
-        if not failures:
-            raise
-    if failures:
-        raise failures[0]
-
-
 def hold_watermark(source: DataFrame, clock: Column, column: str) -> DataFrame:
     """A stream without rows that keeps the watermark on ``column`` just short of ``clock``.
 

@@ -126,7 +126,7 @@ def _flag_until(
     baselines: _Baselines,
     rule: AnomalyRule,
 ) -> None:
-    """Store the runs after the newest finished one."""
+    """Store the runs after the newest finished one, and drop the counts that no later run needs."""
     if finished := warehouse.traffic_runs.latest_before(last + SLOT):
         first = max(finished + SLOT, first or finished)
     elif first is None and (counted := time_span(warehouse.live_counts.read(), "bucket_ts")):
@@ -143,6 +143,7 @@ def _flag_until(
     )
     flagged = traffic.flag_spikes(last_hours, baselines(first, last), rule)
     store_runs(quality.enforce(flagged, quality.anomaly_expectations(rule)), warehouse, first, last)
+    warehouse.live_counts.drop_before(last + SLOT - HOUR)
 
 
 def _daily_baselines(warehouse: Warehouse, rule: AnomalyRule) -> _Baselines:
