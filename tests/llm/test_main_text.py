@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +19,11 @@ TEXT = "Title\nThe first paragraph of the story.\nAnd its second one."
 LINKS = "".join(f"<li><a href='/{n}'>Another story</a>" for n in range(4))
 CHATTER = "<p>Somebody had much more to say about this than the author ever did.</p>" * 5
 SOUP = "<div> </div> <p </p> <li> <td> <a </a> <nav> <!-- > ' = x &".split()
+H2_STORY = STORY.replace("h1", "h2")
+SECTION_IDS = {
+    "div": "side-effects related-work binary-search",
+    "section": "side-effects related-work binary-search discussion informed-consent",
+}
 
 PAGES = {
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>c": TEXT,
@@ -39,6 +47,23 @@ PAGES = {
     f"<div id=content><header><h1>Site</h1>Our motto</header><div>{STORY}</div></div>": TEXT,
     "<h2 id=related>a</h2><pre><i class=comment>b</i></pre><h3 class=comments-title>c": "a\nb",
     f"&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\N{REPLACEMENT CHARACTER}",
+    f"<article class='post comments-open'>{STORY}</article>": TEXT,
+    f"<div class='post topic-social-media share-enabled'>{STORY}</div>Imprint": TEXT,
+    f"<div class=content-sidebar-wrap><div>{H2_STORY}</div><div class=sidebar>x</div></div>": TEXT,
+    f"<div class=content-sidebar-wrap><article>{H2_STORY}</article></div><p>Imprint": TEXT,
+    f"<div class=nav-closed><div class=ads-enabled>{H2_STORY}</div></div>": TEXT,
+    f"<div>{STORY}</div><div class=sidebar-content>About us and our long history.</div>": TEXT,
+    f"<article>{STORY}<section><article>{CHATTER}</article><article>Me too</article>": TEXT,
+    f"<article>{STORY}<div class=acme-comments>{CHATTER}</div><div id=acme-ad-2>Buy": TEXT,
+    f"<article>{STORY}<div class=acme-share>Tell <a href=/>your friends</a></div>": TEXT,
+    f"<article><h1>Title</h1><article>{STORY[14:]}</article></article>": TEXT,
+    **{
+        f"<article>{STORY}<{tag} id={name}><h2>More</h2><p>Kept.</{tag}>": f"{TEXT}\nMore\nKept."
+        for tag, names in SECTION_IDS.items()
+        for name in names.split()
+    },
+    "<p>closed at <span class=share-price>42 dollars</span> today": "closed at 42 dollars today",
+    "<p>a <em class=related>b</em> <span class=cookie-name>c</span>": "a b c",
     "plain text": "plain text",
     "<p>cut off <a href='": "cut off",
     "": "",
@@ -92,6 +117,44 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_article(sp
     assert texts == [long.strip()] * 5 + [TEXT] * 2 + ["Short.", ("talk " * 99).strip()]
 
 
+def test_a_winning_path_overrides_a_doubtful_name_but_not_a_sure_one():
+    for names, expected in (("box comments-open", "Short."), ("box comments", "About us.")):
+        html = f"<div class='{names}'>Short.</div><div>About us.</div>"
+        page = Page(html, ["body>div.box"])
+        assert page.text(page.container(["body>div.box"])) == expected
+        assert own_text(html) == "About us."
+
+
+def test_paths_that_differ_only_high_up_are_told_apart_and_a_tie_goes_to_the_first():
+    def deep(name, text):
+        return f"<div class={name}>{'<div>' * 9}{text}{'</div>' * 10}"
+
+    voted = Page(deep("b", "Story")).container().paths()
+    page = Page(deep("a", "First") + deep("b", "Other"))
+    assert page.text(page.container(voted)) == "Other"
+    tied = Page("<div class='box a'>First</div><div class='box b'>Other</div>")
+    assert tied.text(tied.container(["body>div.box"])) == "First"
+
+
+def test_the_vote_equals_a_count_in_plain_python(spark):
+    draw, pages, ballots = random.Random(1), [], defaultdict(Counter)
+    for number in range(300):
+        host, name = f"h{draw.randrange(12)}.test", draw.choices("abcdef", [9, 5, 2, 2, 1, 1])[0]
+        pages.append((number, f"//{host}/", f"<div class={name}>{STORY}</div><p>Imprint"))
+        ballots[host][name] += 1
+    expected = {
+        host: [
+            path
+            for name, count in sorted(votes.items(), key=lambda vote: (-vote[1], vote[0]))
+            if count >= max(2, 0.1 * votes.total())
+            for path in (f"body>div[{name}]", f"body>div.{name}")
+        ]
+        for host, votes in ballots.items()
+    }
+    assert dict(rows(vote_on_paths(table(spark, "pages", pages)))) == expected
+    assert rows(extract_main_text(table(spark, "pages", pages)), "text") == [(TEXT,)] * 300
+
+
 def in_columns(number, story, aside, classes):
     wide, narrow = classes
     return (

@@ -66,7 +66,8 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     A page that is null or has no such text gets an empty one. One with a null ``url`` goes by its
     own scores, in which a tie goes to the first container. Repeated rows vote and are answered each
-    time. Columns with the two names are replaced, and all others are kept.
+    time. Columns with the two names are replaced, and all others are kept. An empty table gives an
+    empty result.
     """
     host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
     winners = vote_on_paths(pages) if host_paths is None else host_paths
@@ -96,5 +97,6 @@ def _best_paths(pages: pa.Array) -> dict[str, list[str | None]]:
 
 
 def _main_texts(pages: pa.Array, paths: pa.Array) -> dict[str, list[str]]:
-    guided = zip(map(Page, pages.to_pylist()), paths.to_pylist())
-    return {"text": [page.text(page.container(winners or ())) for page, winners in guided]}
+    winners = [own or () for own in paths.to_pylist()]
+    guided = zip(map(Page, pages.to_pylist(), winners), winners)
+    return {"text": [page.text(page.container(own)) for page, own in guided]}

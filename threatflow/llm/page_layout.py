@@ -9,10 +9,13 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
+from xxhash import xxh64_hexdigest
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -53,19 +56,34 @@ _ENDED_BY = {
 # Words in classes, ids and roles that mark the article, or what surrounds it.
 _POST_WORDS = {"article", "entry", "post", "story"}
 _STORY_WORDS = _POST_WORDS | {"body", "content", "main", "text"}
-_NOISE_WORDS = set(
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
+_COMMENT_WORDS = set("comment comments disqus replies reply".split())
+# These name page furniture only by themselves: "related", but not "related-work".
+_EVERYDAY_WORDS = set(
+    "alert discussion foot notice recommended related search share sharing side social".split()
+)
+_FURNITURE_WORDS = set(
+    """
+    aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright
+    dialog footer gdpr header login masthead menu modal nav navbar navigation newsletter pager
+    pagination popup promo sidebar signup sponsor subscribe toolbar topbar widget
+    """.split()
+)
+_NOISE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | _EVERYDAY_WORDS | _FURNITURE_WORDS
+# Words that say where an element is or how it is built, and nothing about what it holds.
+_WRAPPER_WORDS = {"container", "content", "layout", "wrap", "wrapper"}
+_NEUTRAL_WORDS = {*_STORY_WORDS, *_WRAPPER_WORDS} | set(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    area articles bar block bottom box button buttons col column form global icons inner item items
+    left link links list module outer page panel posts primary right secondary section site slot
+    stories thread title tools top unit
     """.split()
 )
 # A class that starts with one of these describes a state, as "has-sidebar" does.
-_STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
+_STATE_WORDS = {"category", "has", "no", "tag", "topic", "with", "without"}
 
-_PATH_STEPS = 6
+# A path spells out this many last steps, and has a hash of all before them.
+_SPELLED_STEPS = 6
 # Text counts less for each further container around it, so the tightest one wins.
 _DECAY = 0.6
 _DECAY_OF_PARTS = 0.98
@@ -75,8 +93,20 @@ _HEADLINE_BONUS = 2.6
 _BODY_SHARE = 0.2
 
 
+class Doubt(IntEnum):
+    """How strongly an element's names, or its place, suggest that it is not part of the article."""
+
+    NONE = 0
+    # It is noise only if much of it is links.
+    SLIGHT = 1
+    # It is noise unless it holds most of the page's prose, or its host has voted for it.
+    STRONG = 2
+    # It is noise unless it wraps the page's story.
+    SURE = 3
+
+
 class Paths(NamedTuple):
-    """The last steps down to an element, generalised to two degrees.
+    """The steps down to an element, generalised to two degrees.
 
     Attributes:
         general: tags and first classes, with all numbers made alike.
@@ -95,6 +125,7 @@ class Element:
         name: its first class, or else its id.
         variants: its further classes, except those of a state.
         scope: the index of the nearest element that no stray end tag may close by implication.
+        is_furniture: whether its tag makes it noise, or it is hidden.
         prose: the characters outside links and noise.
         near_prose: the same, discounted by depth.
         holds_article: whether a container inside it has both the headline and a body of prose.
@@ -109,6 +140,9 @@ class Element:
     is_story: bool = False
     in_post: bool = False
     in_article: bool = False
+    doubt: Doubt = Doubt.NONE
+    is_comment: bool = False
+    is_furniture: bool = False
     is_noise: bool = False
     in_link: bool = False
     has_headline: bool = False
@@ -120,6 +154,7 @@ class Element:
     near_prose: float = 0.0
     headline_prose: int = 0
     holds_article: bool = False
+    path_hashes: Paths | None = None
 
     def is_candidate(self) -> bool:
         """Whether it may be the main container. Parts of a marked article may not."""
@@ -133,17 +168,33 @@ class Element:
         )
 
     def paths(self) -> Paths:
-        general, detailed, element = [], [], self
-        while element and len(general) < _PATH_STEPS:
-            tag, name = element.tag, element.name
-            general.append(f"{tag}.{name}" if name else tag)
-            detailed.append(f"{tag}[{name}{element.variants}]" if name else tag)
+        steps, element = [], self
+        while element and len(steps) < _SPELLED_STEPS:
+            steps.append(element._step())
             element = element.parent
+        if element:
+            steps.append(element._hashed_paths())
+        return Paths(*map(">".join, zip(*reversed(steps))))
+
+    def _step(self) -> Paths:
+        if not self.name:
+            return Paths(self.tag, self.tag)
         return Paths(
-            _NUMBER.sub("#", ">".join(reversed(general))),
-            _SERIAL_NUMBER.sub("#", ">".join(reversed(detailed))),
+            _NUMBER.sub("#", f"{self.tag}.{self.name}"),
+            _SERIAL_NUMBER.sub("#", f"{self.tag}[{self.name}{self.variants}]"),
         )
 
+    def _hashed_paths(self) -> Paths:
+        unhashed, element = [], self
+        while element and not element.path_hashes:
+            unhashed.append(element)
+            element = element.parent
+        hashes = element.path_hashes if element else Paths("", "")
+        for element in reversed(unhashed):
+            longer = (f"{above}>{step}".encode() for above, step in zip(hashes, element._step()))
+            hashes = element.path_hashes = Paths(*map(xxh64_hexdigest, longer))
+        return hashes
+
 
 class _Run(NamedTuple):
     """Text between two tags."""
@@ -154,15 +205,17 @@ class _Run(NamedTuple):
 
 
 class Page:
-    """A parsed page."""
+    """A parsed page. At its host's ``winning_paths``, a name raises no doubt that is not sure."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, winning_paths: Sequence[str] = ()) -> None:
         self._elements = [Element(0, "body")]
         self._runs: list[_Run] = []
         self._current = self._elements[0]
         self._open: dict[str, list[Element]] = defaultdict(list)
         self._block = 0
         self._parse(html)
+        self._trust(set(winning_paths))
+        self._weigh_doubts()
         self._find_noise()
         self._add_up_prose()
         self._find_headlined_article()
@@ -226,14 +279,19 @@ class Page:
         for ended in ("p",) * (tag in _BLOCKS) + _ENDED_BY.get(tag, ()):
             self._close(ended, across_scopes=False)
         parent, index = self._current, len(self._elements)
-        name, variants, words, is_hidden = _read_attributes(tag, source)
+        name, variants, names, is_hidden = _read_attributes(tag, source)
         # In a code listing, a class such as "comment" only colours the text.
         if self._open["pre"] or self._open["code"]:
-            words = set()
-        noise = words & _NOISE_WORDS | {tag} & (_PAGE_PARTS | _WIDGETS)
-        in_post = parent.in_post or tag in ("article", "main") or bool(words & _POST_WORDS)
-        if in_post:
-            noise.discard("header")
+            names = []
+        words = set().union(*(own for own, _ in names))
+        is_post = tag in ("article", "main") or any(own <= _POST_WORDS for own, _ in names)
+        in_post = parent.in_post or is_post or bool(words & _POST_WORDS)
+        in_article = parent.in_article or parent.tag == "article"
+        doubt = max((_doubt(tag, *own, is_post, in_post) for own in names), default=Doubt.NONE)
+        # An article within an article is how HTML marks up a reader's comment.
+        is_nested = tag == "article" and in_article and not words & _STORY_WORDS
+        doubt = max(doubt, Doubt.STRONG) if is_nested else doubt
+        is_furniture = (tag in _PAGE_PARTS or tag in _WIDGETS) and not (in_post and tag == "header")
         is_story = tag in ("article", "main") or bool(words & _STORY_WORDS)
         self._current = Element(
             index,
@@ -242,10 +300,12 @@ class Page:
             variants,
             parent,
             scope=index if tag in _SCOPES else parent.scope,
-            is_story=is_story and not noise,
+            is_story=is_story and not is_furniture and doubt < Doubt.STRONG,
             in_post=in_post,
-            in_article=parent.in_article or parent.tag == "article",
-            is_noise=bool(noise) or is_hidden,
+            in_article=in_article,
+            doubt=doubt,
+            is_comment=is_nested or bool(words & _COMMENT_WORDS),
+            is_furniture=is_furniture or is_hidden,
             in_link=parent.in_link or tag == "a" and "href" in source.lower(),
             has_headline=tag == "h1",
             links=int(tag == "a"),
@@ -259,10 +319,53 @@ class Page:
             while self._current is not outside:
                 self._current = self._open[self._current.tag].pop().parent
 
+    def _trust(self, paths: set[str]) -> None:
+        """Clear the way to the containers at these paths, unless one is beyond doubt already."""
+        doubted: set[Element] = set()
+        for element in self._elements if paths else ():
+            if element.doubt >= Doubt.STRONG or element.parent in doubted:
+                doubted.add(element)
+
+        def is_voted(one: Element) -> bool:
+            is_eligible = one.tag in _CONTAINERS and one.doubt < Doubt.SURE
+            return is_eligible and not paths.isdisjoint(one.paths())
+
+        voted = list(filter(is_voted, doubted))
+        if voted and not any(is_voted(one) for one in self._elements if one not in doubted):
+            for element in voted:
+                while element in doubted:
+                    doubted.remove(element)
+                    element.doubt, element = Doubt.NONE, element.parent
+
+    def _weigh_doubts(self) -> None:
+        """Drop a strong doubt on an element that has far more prose than the undoubted page.
+
+        Comments often do, so they stay in doubt if there is any other text below the headings.
+        """
+        if not any(element.doubt == Doubt.STRONG for element in self._elements):
+            return
+        undoubted = {one: one.prose for one in self._elements}
+        possible = undoubted.copy()
+        for one in reversed(self._elements[1:]):
+            if not (one.is_furniture or one.doubt == Doubt.SURE or one.tag in _HEADINGS):
+                possible[one.parent] += possible[one]
+                undoubted[one.parent] += undoubted[one] * (one.doubt < Doubt.STRONG)
+        reached, trusted = {None}, undoubted[self._elements[0]]
+        for one in self._elements:
+            if one.parent not in reached or one.is_furniture:
+                continue
+            outweighs = possible[one] > 2 * trusted and not (one.is_comment and trusted)
+            if one.doubt == Doubt.STRONG and outweighs:
+                one.doubt, trusted = Doubt.SLIGHT, trusted + undoubted[one]
+            if one.doubt < Doubt.STRONG:
+                reached.add(one)
+
     def _find_noise(self) -> None:
         """Add lists of links to the noise, and clear what only wraps the page's story."""
         page_chars = sum(element.chars for element in self._elements)
         for element in reversed(self._elements[1:]):
+            bearable = Doubt.NONE if 3 * element.link_chars > element.chars else Doubt.SLIGHT
+            element.is_noise = element.is_furniture or element.doubt > bearable
             is_menu = element.links >= 3 and element.link_chars > 0.8 * element.chars
             is_page_form = element.tag == "form" and element.has_headline
             if (element.has_story or is_page_form) and 2 * element.chars > page_chars:
@@ -315,26 +418,48 @@ class Page:
             element.parent.holds_article |= is_article or element.holds_article
 
 
-def _read_attributes(tag: str, source: str) -> tuple[str, str, set[str], bool]:
-    """An element's name and variants, the words in all its names, and whether it is hidden."""
+def _doubt(tag: str, words: set[str], is_id: bool, is_post: bool, in_post: bool) -> Doubt:
+    """What one class, role or id, split into ``words``, says against its element."""
+    noise = words & _NOISE_WORDS
+    if in_post:
+        noise.discard("header")
+    if not noise:
+        return Doubt.NONE
+    says_no_more, is_everyday = words - _NOISE_WORDS <= _NEUTRAL_WORDS, noise <= _EVERYDAY_WORDS
+    if tag not in _BLOCKS:
+        is_whole_name = says_no_more and not is_everyday
+        return Doubt.SURE if is_whole_name else Doubt.NONE
+    if noise == {"sidebar"} and words & _WRAPPER_WORDS:
+        return Doubt.STRONG
+    # An id is often made of the words of its section's heading.
+    if says_no_more and not (is_id and is_everyday and tag == "section"):
+        return Doubt.SURE
+    if is_post:
+        return Doubt.NONE
+    return Doubt.SLIGHT if is_everyday or is_id and tag == "section" else Doubt.STRONG
+
+
+def _read_attributes(tag: str, source: str) -> tuple[str, str, list[tuple[set[str], bool]], bool]:
+    """An element's name and variants, its names, and whether it is hidden.
+
+    Each of the names is given as its words, and whether it is the id.
+    """
     if not source:
-        return "", "", set(), False
+        return "", "", [], False
     values = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(source))}
     # A heading's id is usually made of its own words.
     naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = " ".join(values.get(key, "") for key in naming).split()
-    classes = len(values.get("class", "").split())
-    words: set[str] = set()
-    variants = []
-    for place, name in enumerate(names):
+    spelled = [(key, name) for key in naming for name in values.get(key, "").split()]
+    names, variants = [], []
+    for place, (key, name) in enumerate(spelled):
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         if parts and parts[0] not in _STATE_WORDS:
-            words.update(parts)
-            if 0 < place < classes:
+            names.append((set(parts), key == "id"))
+            if place and key == "class":
                 variants.append(f" {name.lower()}")
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    return names[0].lower() if names else "", "".join(variants), words, is_hidden
+    return spelled[0][1].lower() if spelled else "", "".join(variants), names, is_hidden
