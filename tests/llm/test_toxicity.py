@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import groupby
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, table, with_clashes
 from tests.support import rows
 from threatflow.llm.abuse_grammar import ATTACK, WORD, WORD_CLASSES, build_grammar
+from threatflow.llm.queries import read_table
 from threatflow.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from threatflow.llm.transducers import Arc, Transducer
 
@@ -36,6 +38,21 @@ WEIGHTS = {
     "This may hurt you": 1.25,
     "I will kill the process": 0,
     "Thank you. Scunthorpe is lovely": 0,
+    "I will hang your coat": 0,
+    "We will shoot your wedding": 0,
+    "I will kill your family": 5,
+    "Take out your trash": 0.1,
+    "Your mother is a clown": 3,
+    "Shut your stupid face": 3,
+    "No you are an idiot": 3,
+    "No I will hurt you": 5,
+    "You are no fool": 0.15,
+    "I said you are an idiot": 3,
+    'We already told them "you idiot"': 3,
+    "I was told you are an idiot": 0.3,
+    "I never said you are an idiot": 0.3,
+    "I will kill\nyou": 5,
+    "Time to kill\n\nYou can wait here": 0,
 }
 
 
@@ -46,6 +63,27 @@ def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     assert all(flag == (WEIGHTS[text] > 1) for text, _, flag in scored)
 
 
+def test_a_trained_model_puts_each_clear_clause_on_its_side(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    model = train_toxicity_model(*(read_table(spark, folder, n) for n in ("documents", "labels")))
+    clear = {text: int(weight > 1) for text, weight in WEIGHTS.items() if not 0.2 < weight < 3}
+    assert dict(rows(score_toxicity(documents(spark, clear), model), "text", "predicted")) == clear
+
+
+def test_scores_equal_a_sum_over_every_path_of_every_clause(spark):
+    draw, words = random.Random(3), [*sorted(WORD_CLASSES)[::5], *["you", "fool", "ka", "."] * 9]
+    texts = [" ".join(draw.choices(words, k=draw.randrange(30))) for _ in range(200)]
+
+    def plain_score(text):
+        clauses = ([WORD_CLASSES.get(word, WORD) for word in c.split()] for c in text.split("."))
+        evidence = sum(weight for clause in clauses for _, weight in paths(GRAMMAR, clause))
+        density = 100 * evidence / (100 + len(text.split()))
+        return 1 / (1 + math.exp(4 - 2.5 * math.log1p(evidence) - 1.5 * math.log1p(density)))
+
+    scores = dict(rows(score_toxicity(documents(spark, texts)), "text", "score"))
+    assert scores == pytest.approx({text: plain_score(text) for text in texts})
+
+
 def test_the_evidence_is_the_matched_clause_even_at_the_end_of_a_long_text(spark):
     text = f"{prose(random.Random(1), 400_000)}.\nWell, you utter fool! Goodbye."
     (row,) = score_toxicity(documents(spark, [text])).drop("text").collect()

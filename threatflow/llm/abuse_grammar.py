@@ -1,4 +1,4 @@
-"""The grammar of abusive clauses: word classes, and five transducers composed into one.
+"""The grammar of abusive clauses: word classes, and six transducers composed into one.
 
 Each accepting path picks one insult or threat of a clause, and weighs it by what surrounds it.
 """
@@ -14,6 +14,7 @@ from threatflow.llm.transducers import Arc, Transducer
 WORD, FILLER, PAUSE, QUOTE = "word", "filler", "pause", "quote"
 INSULT, BOOSTER, VIOLENCE, INTENT = "insult", "booster", "violence", "intent"
 TARGET, NEGATION, REPORT = "target", "negation", "report"
+POSSESSIVE, KIN, DENIAL, SPEAKER, PASSIVE = "possessive", "kin", "denial", "speaker", "passive"
 ABUSE, THREAT, ATTACK = "abuse", "threat", "attack"
 
 # Everyday English, German, French and Spanish words of each class. Labels add further insults.
@@ -39,14 +40,29 @@ _WORDS = {
         vamos voy
     """,
     TARGET: """
-        u you you're your yourself yourselves
+        u you you're yourself yourselves
         dich dir du euch
         te toi tu vous
         eres sois tú usted
     """,
+    POSSESSIVE: """
+        ur your
+        dein deine deinen euer eure
+        ta tes ton votre vos
+        tus
+    """,
+    KIN: """
+        brother children dad daughter face family father husband kids mom mother sister son wife
+        familie frau kinder mutter vater
+        enfants famille femme mère père
+        familia hijos madre padre
+    """,
+    DENIAL: "no kein keine",
+    SPEAKER: "i i've we we've ich wir j'ai je nous nosotros yo",
+    PASSIVE: "am are been being got was were",
     NEGATION: """
-        ain't aren't can't didn't doesn't don't isn't never no nobody not wasn't won't wouldn't
-        kein keine nicht nie niemals
+        ain't aren't can't didn't doesn't don't isn't never nobody not wasn't won't wouldn't
+        nicht nie niemals
         jamais pas
         jamás nunca
     """,
@@ -63,7 +79,7 @@ _WORDS = {
         maldito muy
     """,
     FILLER: """
-        a all am an are be being bunch ever i is just of piece the think to was were
+        a all already an be bunch ever is just of piece the think to
         bist ein eine ist seid
         es est un une êtes
         una
@@ -73,12 +89,15 @@ _WORDS = {
 }
 WORD_CLASSES = {word: name for name, words in _WORDS.items() for word in words.split()}
 CLASSES = (WORD, *_WORDS, ABUSE, THREAT, ATTACK)
+# Words that stand between an attack and what weighs it, without parting the two.
+_SMALL = (FILLER, SPEAKER, PASSIVE)
 
 # Factors on the weight of the word at the centre of an attack.
 _BOOSTED = 1.5
 _WITHOUT_INTENT = 0.25
 _AIMED = {ABUSE: 3.0, THREAT: 5.0}
 _UNAIMED = {ABUSE: 1.0, THREAT: 0.0}
+_OWNED = 0.1
 _NEGATED = 0.05
 _REPORTED = 0.1
 _QUOTED = 0.3
@@ -91,9 +110,10 @@ def build_grammar() -> Transducer:
         [
             Transducer.from_rule(CLASSES, False, _insult),
             Transducer.from_rule(CLASSES, False, _threat),
+            Transducer.from_rule(CLASSES, WORD, _possessive, _possessive_final),
             Transducer.from_rule(CLASSES, WORD, _target, _target_final),
-            Transducer.from_rule(CLASSES, False, _negation),
-            Transducer.from_rule(CLASSES, (False, False), _reported_speech),
+            Transducer.from_rule(CLASSES, WORD, _negation),
+            Transducer.from_rule(CLASSES, (WORD, False), _reported_speech),
         ],
     )
 
@@ -113,7 +133,27 @@ def _threat(has_intent: bool, symbol: str) -> Iterator[Arc]:
     elif symbol == INTENT:
         yield Arc(FILLER, True)
     else:
-        yield Arc(symbol, has_intent and symbol in (FILLER, NEGATION, TARGET))
+        yield Arc(symbol, has_intent and symbol in (*_SMALL, NEGATION, TARGET, POSSESSIVE, KIN))
+
+
+def _possessive(last: str, symbol: str) -> Iterator[Arc]:
+    """Someone's kin or face is a target: "your stupid mother". Their things are not: "your trash".
+
+    The state is ``POSSESSIVE`` right after one, and ``ABUSE`` once such a word has followed it.
+    """
+    if last != WORD and symbol == KIN:
+        yield Arc(TARGET, WORD)
+    elif last != WORD and symbol == ABUSE:
+        yield Arc(ABUSE, ABUSE)
+    elif last != WORD and symbol == FILLER:
+        yield Arc(FILLER, last)
+    else:
+        written = {POSSESSIVE: FILLER, KIN: WORD}.get(symbol, symbol)
+        yield Arc(written, POSSESSIVE if symbol == POSSESSIVE else WORD, _possessive_final(last))
+
+
+def _possessive_final(last: str) -> float:
+    return _OWNED if last == ABUSE else 1.0
 
 
 def _target(last: str, symbol: str) -> Iterator[Arc]:
@@ -127,7 +167,7 @@ def _target(last: str, symbol: str) -> Iterator[Arc]:
             yield Arc(ATTACK, ATTACK, _AIMED[symbol])
         elif last == WORD:
             yield Arc(ATTACK, symbol)
-    elif last == ATTACK or symbol in (FILLER, NEGATION):
+    elif last == ATTACK or symbol in (*_SMALL, NEGATION, DENIAL):
         yield Arc(symbol, last)
     elif last in _AIMED:
         yield Arc(symbol, ATTACK, _AIMED[last] if symbol == TARGET else _UNAIMED[last])
@@ -139,15 +179,26 @@ def _target_final(last: str) -> float:
     return 1.0 if last == ATTACK else _UNAIMED.get(last, 0.0)
 
 
-def _negation(is_negated: bool, symbol: str) -> Iterator[Arc]:
-    """A negation reaches across small words to the attack: "I don't think you are a fool"."""
-    goes_on = symbol == NEGATION or is_negated and symbol in (FILLER, TARGET)
-    yield Arc(symbol, goes_on, _NEGATED if is_negated and symbol == ATTACK else 1.0)
+def _negation(last: str, symbol: str) -> Iterator[Arc]:
+    """A negation reaches across small words to the attack: "I don't think you are a fool".
+
+    A denial reaches only the next word, so it holds in "you are no fool" but not in "no you fool".
+    """
+    goes_on = last == NEGATION and symbol in (*_SMALL, TARGET)
+    after = symbol if symbol in (NEGATION, DENIAL) else last if goes_on else WORD
+    yield Arc(symbol, after, _NEGATED if last != WORD and symbol == ATTACK else 1.0)
+
 
+def _reported_speech(state: tuple[str, bool], symbol: str) -> Iterator[Arc]:
+    """What follows a verb of saying, or stands in quotation marks, is someone else's attack.
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-    """What follows a verb of saying, or stands in quotation marks, is someone else's attack."""
-    is_reported, is_quoted = state
-    factor = _REPORTED if is_reported else _QUOTED if is_quoted else 1.0
-    after = (is_reported or symbol == REPORT, is_quoted != (symbol == QUOTE))
-    yield Arc(symbol, after, factor if symbol == ATTACK else 1.0)
+    After "I said" it is still the speaker's own, unlike after "I was told" or "I never said".
+    """
+    voice, is_quoted = state
+    is_own = voice == ATTACK
+    factor = _REPORTED if voice == REPORT else _QUOTED if is_quoted and not is_own else 1.0
+    if symbol == REPORT:
+        voice = ATTACK if voice == SPEAKER else REPORT
+    elif voice in (WORD, SPEAKER):
+        voice = SPEAKER if symbol == SPEAKER else voice if symbol == FILLER else WORD
+    yield Arc(symbol, (voice, is_quoted != (symbol == QUOTE)), factor if symbol == ATTACK else 1.0)

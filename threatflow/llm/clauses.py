@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from functools import cache, partial
@@ -21,8 +22,9 @@ STEM_LENGTHS = range(3, 9)
 
 _STOP = "."
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode().translate(None, b"'\",.")
+_BLANK_LINE = re.compile(r"\n[ \t\r]*+\n")
 # Typographic punctuation, and the plain marks that end a clause, with what each is read as.
-_PLAIN_MARKS = {"’": "'", "“”„«»": '"', "!?;\n…。": _STOP, "¿¡‘—– ": " "}
+_PLAIN_MARKS = {"’": "'", "“”„«»": '"', "!?;…。": _STOP, "¿¡‘—– ": " "}
 
 
 class Clause(NamedTuple):
@@ -35,11 +37,15 @@ class Clause(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Words:
-    """Lower-case words. A comma, a quotation mark and the end of a clause are words too."""
+    """Lower-case words. A comma, a quotation mark and the end of a clause are words too.
+
+    A blank line ends a clause, but a single line break is only a space.
+    """
     return split_words(pa.array(map(_spaced, texts.to_pylist()), pa.string()), _SEPARATORS)
 
 
 def _spaced(text: str) -> str:
+    text = _BLANK_LINE.sub(_STOP, text)
     for marks, plain in _PLAIN_MARKS.items():
         for mark in marks:
             text = text.replace(mark, plain)

@@ -55,6 +55,7 @@ def score_toxicity(
 
     A text that is null, empty or without any matched clause gets the model's lowest score. Repeated
     rows each get their result. Columns with the three names are replaced, and all others are kept.
+    An empty table gives an empty result.
     """
     grammar = build_grammar()
     terms = pa.array(list(model.lexicon), pa.string())
@@ -80,18 +81,18 @@ def score_toxicity(
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000, max_terms: int = 5_000
+    docs: DataFrame, labels: DataFrame, max_rows: int = 30_000
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` of at most ``max_rows`` documents.
 
-    Spark counts the words and stems of these, and proposes the ``max_terms`` that lean most clearly
-    towards toxic documents. Only the matches of those terms are collected, to fit their weights.
+    Spark counts the words and stems of these, and proposes all that lean towards toxic documents
+    beyond chance. Only the matches of those terms are collected, to fit their weights.
     Without both a toxic and a clean example, the result is the default model.
     """
     sample = materialize(
         labelled_sample(docs, labels, "toxic", max_rows).withColumn("text", text_of())
     )
-    terms = [*SEED_LEXICON, *_propose_terms(sample, max_terms)]
+    terms = [*SEED_LEXICON, *_propose_terms(sample)]
     grammar, listed = build_grammar(), pa.array(terms)
     matches = annotate(
         sample,
@@ -122,7 +123,7 @@ def _measures(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(density)])
 
 
-def _propose_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def _propose_terms(sample: DataFrame) -> list[str]:
     """Words and stems that are mostly in toxic documents, and more so than chance explains."""
     words = materialize(
         sample.select("label", "text")
@@ -150,10 +151,8 @@ def _propose_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic > clean) & (toxic * all_clean > clean * all_toxic))
         .where(log_ratio > log(distinct))
-        .orderBy(log_ratio.desc(), "term")
-        .limit(max_terms)
     )
-    return [row.term for row in proposed.collect()]
+    return sorted(row.term for row in proposed.collect())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
