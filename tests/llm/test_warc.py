@@ -98,13 +98,41 @@ def test_other_writers_habits_are_understood():
     assert salvaged(b"") == []
 
 
-def test_a_member_that_inflates_beyond_a_row_is_quarantined(monkeypatch):
-    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1_000)
-    assert salvaged(record(1, True, bytes(9_999)) + record(2, True)) == ["oversized", "2"]
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_payload_beyond_a_row_is_checked_and_measured_in_bounded_memory(monkeypatch, compress):
+    monkeypatch.setattr(warc_format, "MAX_PAYLOAD_BYTES", 1_000)
+    large = random.Random(1).randbytes(24 << 20)
+    parts = record(1, block=large) + record(2, block=large)[:-9] + b"wrong\r\n\r\n" + record(3)
+    file = io.BytesIO(gzip.compress(parts, compresslevel=0) if compress else parts)
+    tracemalloc.start()
+    try:
+        first, gap, last = salvage(file)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert first.payload is None
+    assert (first.payload_bytes, first.payload_digest) == (len(large), sha(large))
+    assert gap.problem == "bad_block_digest" and len(last.payload) == 300
+    assert peak < len(large) / 4
+
+
+def test_http_headers_may_end_across_two_pieces(monkeypatch):
+    message = b"HTTP/1.1 200\r\n\r\na\r\n\r\nb"
+    http = record(1, block=message, **{"Content-Type": "application/http"})
+    for piece_bytes in range(1, 20):
+        monkeypatch.setattr(warc_format, "_BLOCK_PIECE_BYTES", piece_bytes)
+        (found,) = salvage(io.BytesIO(http))
+        assert (found.http_headers, found.payload) == (b"HTTP/1.1 200", b"a\r\n\r\nb")
+
+
+def test_a_record_inside_a_damaged_one_is_marked_as_salvaged():
+    outer = record(2, block=record("forged")).replace(b"WARC-Date:", b"WARC Date ", 1)
+    entries = salvage(io.BytesIO(record(1) + outer + record(3)))
+    marks = {name_of(entry): entry.salvaged for entry in entries if isinstance(entry, Record)}
+    assert marks == {"1": False, "forged": True, "3": True}
 
 
-def test_a_file_gzipped_as_a_whole_is_streamed_however_large_it_is(monkeypatch):
-    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1 << 20)
+def test_a_file_gzipped_as_a_whole_is_streamed_however_large_it_is():
     block = random.Random(1).randbytes(100_000)
     parts = [record(number, block=block) for number in range(200)]
     parts.insert(150, bytes(20 << 20))
@@ -157,7 +185,7 @@ def test_pages_come_back_exactly(spark, tmp_path, compress):
         (6, "u", BIG[1:] + "e"),
         (7, "u", BIG[1:] + "e"),
         (8, "u", None),
-        (9, "u", ""),
+        (9, "u" * (17 << 20), ""),
         (-(2**63), "u", long),
     ]
     folder = str(tmp_path / "with space")

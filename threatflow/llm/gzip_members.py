@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from typing import BinaryIO
 
@@ -32,14 +32,15 @@ class Member:
         self.end, self.size = limit, 0
         for chunk in self._inflate():
             self.size += len(chunk)
-            if self.size <= _KEPT_BYTES:
-                self._kept.append(chunk)
+            self._kept.append(chunk)
+            if self.size > _KEPT_BYTES:
+                self._kept.clear()
 
     def content(self) -> BinaryIO:
-        """The content as a file in which no seek may go behind an earlier one."""
+        """The content as a file. In a large one, a seek behind an earlier one inflates it anew."""
         if self.size <= _KEPT_BYTES:
             return io.BytesIO(b"".join(self._kept))
-        return _ForwardFile(self._inflate())
+        return _ForwardFile(self._inflate)
 
     def _inflate(self) -> Iterator[bytes]:
         inflater, position = zlib.decompressobj(wbits=31), self._start
@@ -63,13 +64,17 @@ class Member:
 class _ForwardFile(io.BufferedIOBase):
     """Chunks as a file that holds only the bytes from its last seek on."""
 
-    def __init__(self, chunks: Iterator[bytes]) -> None:
-        self._chunks = chunks
+    def __init__(self, open_chunks: Callable[[], Iterator[bytes]]) -> None:
+        self._open_chunks, self._chunks = open_chunks, open_chunks()
         self._held = bytearray()
         self._first = self._offset = 0
 
     def seek(self, position: int) -> int:
-        self._hold(position - self._first)
+        if position < self._first:
+            self._chunks, self._held, self._first = self._open_chunks(), bytearray(), 0
+        while self._hold(1) and self._first + len(self._held) < position:
+            self._first += len(self._held)
+            self._held.clear()
         del self._held[: position - self._first]
         self._first, self._offset = position, 0
         return position

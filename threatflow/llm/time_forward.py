@@ -18,10 +18,10 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatflow.llm.files import locate
 from threatflow.session import qualified_path, scratch_folder, write_pass
 
 QUEUE_ENTRIES = 200_000
@@ -72,7 +72,7 @@ class SpillingQueue:
             heapq.heappush(self._runs, (entry, next(self._tie_breaks), run))
 
     def _spilled(self) -> Iterator[Entry]:
-        filesystem, folder = FileSystem.from_uri(self._folder)
+        filesystem, folder = locate(self._folder)
         path, width = f"{folder}/run-{uuid.uuid4().hex}", len(self._heap[0])
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(path) as file:

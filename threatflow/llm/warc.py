@@ -6,7 +6,6 @@ can open: a mounted path, HDFS, S3, GCS or Azure.
 
 from __future__ import annotations
 
-import hashlib
 import io
 import logging
 import re
@@ -18,13 +17,13 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from threatflow.llm.batches import SLICE_BYTES, slices, text_of
+from threatflow.llm.files import locate
 from threatflow.llm.warc_format import Gap, Record, format_record, salvage
 from threatflow.operators.skew import skew_join
 from threatflow.session import materialize, qualified_path
@@ -40,6 +39,7 @@ _ENTRIES = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "problem": pa.string(),
+        "salvaged": pa.bool_(),
         "record_type": pa.string(),
         "record_id": pa.string(),
         "refers_to_id": pa.string(),
@@ -72,7 +72,7 @@ def write_archives(
     same names, and no file of another call is ever replaced.
     """
     folder = qualified_path(pages.sparkSession, folder)
-    filesystem, directory = _locate(folder)
+    filesystem, directory = locate(folder)
     filesystem.create_dir(directory)
     payload = text_of("html").cast("binary")
     digested = pages.select(
@@ -115,7 +115,9 @@ def read_archives(spark: SparkSession, path: str, contents: bool = True) -> Data
     check as its ``problem``, nulls elsewhere, and a warning in the executor's log. A record has a
     null problem, and its header ``fields`` and ``payload`` unless ``contents`` is false.
     ``payload_bytes`` and the SHA-256 ``payload_digest`` are computed from the bytes read; a
-    revisit's are those that it states of the full payload.
+    revisit's are those that it states of the full payload. A record may have any size, but a
+    ``payload`` that fits no Spark row is null. One that lies in or after a gap is ``salvaged``: it
+    may be a copy that stood inside the damaged record, and whatever it states may be forged.
 
     Files may be plain, gzipped by record or as a whole, or any mixture. Each is streamed by one
     task, since only a pass from its start can tell a record from an archived copy of one. A broken
@@ -129,7 +131,7 @@ def read_archives(spark: SparkSession, path: str, contents: bool = True) -> Data
             for file_path in batch["path"].to_pylist():
                 for row in _read_file(file_path, contents):
                     rows.append(row)
-                    held += 512 + len(row.get("payload", b""))
+                    held += 512 + len(row.get("payload") or b"") + len(row.get("url") or "")
                     if held >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                         rows, held = [], 0
@@ -144,13 +146,14 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
     """The records among ``entries``, each revisit completed from the response that it refers to.
 
     It gets that one's ``payload``, and its page id as ``refers_to``. Both are null if the response
-    is missing, as when it was lost in a gap.
+    is missing, as when it was lost in a gap. A salvaged response counts only if there is no other.
     """
     records = materialize(entries.where("problem IS NULL").drop("problem"))
     responses = (
         records.where("record_type = 'response'")
-        .selectExpr("record_id AS refers_to_id", "page_id AS refers_to", "payload")
-        .dropDuplicates(["refers_to_id"])
+        .groupBy(F.col("record_id").alias("refers_to_id"))
+        .agg(F.expr("min_by((page_id, payload), salvaged) AS response"))
+        .selectExpr("refers_to_id", "response.page_id AS refers_to", "response.payload")
     )
     revisits = records.where("record_type = 'revisit'").drop("payload")
     return records.where("record_type != 'revisit'").unionByName(
@@ -158,11 +161,6 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
     )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop spells it."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
-
-
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest}').urn}>"
 
@@ -192,7 +190,7 @@ def _page_record(page: dict[str, Any], date: str, compress: bool) -> bytes:
 
 def _write_file(folder: str, name: str, records: Iterator[bytes], limit: int) -> dict[str, Any]:
     """Take records until the file has ``limit`` bytes. Until then, its name hides it."""
-    filesystem, directory = _locate(folder)
+    filesystem, directory = locate(folder)
     draft = f"{directory}/_{name}.{uuid.uuid4().hex}"
     written = size = 0
     with filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
@@ -203,9 +201,9 @@ def _write_file(folder: str, name: str, records: Iterator[bytes], limit: int) ->
 
 
 def _read_file(path: str, contents: bool) -> Iterator[dict[str, Any]]:
-    filesystem, location = _locate(path)
+    filesystem, location = locate(path)
     with io.BufferedReader(filesystem.open_input_file(location), 1 << 20) as file:
-        for entry in salvage(file):
+        for entry in salvage(file, payloads=contents):
             row = {"path": path, "start": entry.start, "end": entry.end}
             if isinstance(entry, Gap):
                 logging.getLogger(__name__).warning("%s: bytes %d to %d: %s", path, *entry)
@@ -218,13 +216,14 @@ def _read_file(path: str, contents: bool) -> Iterator[dict[str, Any]]:
 
 def _describe(record: Record) -> dict[str, Any]:
     fields = record.fields
-    size, digest = len(record.payload), hashlib.sha256(record.payload).hexdigest()
+    size, digest = record.payload_bytes, record.payload_digest
     if fields["warc-type"] == "revisit":
         stated_size = _STATED_LENGTH.search(record.http_headers)
         stated_digest = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", ""))
         size, digest = stated_size and int(stated_size[1]), stated_digest and stated_digest[1]
     page_id = re.fullmatch("-?[0-9]{1,19}", fields.get("page-id", ""))
     return {
+        "salvaged": record.salvaged,
         "record_type": fields["warc-type"],
         "record_id": fields["warc-record-id"],
         "refers_to_id": fields.get("warc-refers-to"),

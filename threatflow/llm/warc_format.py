@@ -12,8 +12,8 @@ from typing import BinaryIO, NamedTuple
 
 from threatflow.llm.gzip_members import MAGIC, Member
 
-# A record must fit one Spark row. Anything that claims to be larger is quarantined, not loaded.
-MAX_RECORD_BYTES = 1 << 30
+# A larger payload fits no Spark row. Its record is still checked, measured and listed.
+MAX_PAYLOAD_BYTES = (1 << 31) - (1 << 20)
 
 _END = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
@@ -22,9 +22,10 @@ _START_BYTES = 10
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)")
 _LENGTH = re.compile("[0-9]{1,18}")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_MAX_HEADER_BYTES = 16 << 20
+_CONTROL_BYTE = re.compile(rb"[\x00-\x08]")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK_BYTES = 16 << 10
+_BLOCK_PIECE_BYTES = 1 << 20
 
 
 class Record(NamedTuple):
@@ -32,14 +33,19 @@ class Record(NamedTuple):
 
     Attributes:
         fields: its header, by lower-case name.
-        payload: its block, without the headers if that is an HTTP message.
+        payload: its block, without the headers if that is an HTTP message; None if not kept.
+        salvaged: whether it lies in or after damage. It may then be a copy of a record that stood
+            in the payload of the damaged one.
     """
 
     start: int
     end: int
     fields: dict[str, str]
     http_headers: bytes
-    payload: bytes
+    payload: bytes | None
+    payload_bytes: int
+    payload_digest: str
+    salvaged: bool = False
 
 
 class Gap(NamedTuple):
@@ -66,26 +72,31 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool) ->
     return zlib.compress(record, level=4, wbits=31) if compress else record
 
 
-def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
+def salvage(file: BinaryIO, payloads: bool = True) -> Iterator[Record | Gap]:
     """The sound records of a seekable file, and the gaps between them, in order.
 
     After a failed check, the search goes on at the next gzip header or version line, from the very
     next byte, since a damaged record's length cannot be trusted. False starts only widen the gap.
-    Records and gaps together cover every byte, and only one record is in memory at a time.
+    Records and gaps together cover every byte, and at most one payload is in memory at a time.
     """
-    return _scan(file, file.seek(0, io.SEEK_END), allow_gzip=True)
+    is_damaged = False
+    for entry in _scan(file, file.seek(0, io.SEEK_END), payloads, allow_gzip=True):
+        is_damaged |= isinstance(entry, Gap)
+        yield entry._replace(salvaged=True) if is_damaged and isinstance(entry, Record) else entry
 
 
-def _scan(file: BinaryIO, size: int, allow_gzip: bool = False) -> Iterator[Record | Gap]:
+def _scan(
+    file: BinaryIO, size: int, payloads: bool, allow_gzip: bool = False
+) -> Iterator[Record | Gap]:
     position, gap, broken_members = 0, None, []
     while position < size:
         file.seek(position)
         is_member = allow_gzip and file.read(len(MAGIC)) == MAGIC
         try:
             if is_member:
-                found, end = _read_member(file, position, size)
+                found, end = _read_member(file, position, size, payloads)
             else:
-                record = _read_record(file, position, size)
+                record = _read_record(file, position, size, payloads)
                 found, end = [record], record.end
         except _Damage as damage:
             gap = gap or Gap(position, size, str(damage))
@@ -94,14 +105,16 @@ def _scan(file: BinaryIO, size: int, allow_gzip: bool = False) -> Iterator[Recor
             position = _next_start(file, position + 1, size)
             continue
         if gap:
-            yield from _quarantine(file, gap._replace(end=position), broken_members)
+            yield from _quarantine(file, gap._replace(end=position), broken_members, payloads)
         yield from found
         position, gap, broken_members = end, None, []
     if gap:
-        yield from _quarantine(file, gap, broken_members)
+        yield from _quarantine(file, gap, broken_members, payloads)
 
 
-def _quarantine(file: BinaryIO, gap: Gap, broken_members: list[int]) -> Iterator[Record | Gap]:
+def _quarantine(
+    file: BinaryIO, gap: Gap, broken_members: list[int], payloads: bool
+) -> Iterator[Record | Gap]:
     """The records that can be rescued from a gap's broken members, and then the gap.
 
     With the member's checksum gone, a record needs a block digest. The one that ends a member is
@@ -109,10 +122,10 @@ def _quarantine(file: BinaryIO, gap: Gap, broken_members: list[int]) -> Iterator
     """
     for start in broken_members:
         member = Member(file, start, gap.end)
-        for entry in _scan(member.content(), member.size):
+        for entry in _scan(member.content(), member.size, payloads):
             if isinstance(entry, Record) and entry.end < member.size:
                 if entry.fields.get("warc-block-digest", "").lower().partition(":")[0] in _DIGESTS:
-                    yield entry._replace(start=gap.start, end=gap.end)
+                    yield entry._replace(start=gap.start, end=gap.end, salvaged=True)
     yield gap
 
 
@@ -125,18 +138,20 @@ def _next_start(file: BinaryIO, position: int, size: int) -> int:
     return size
 
 
-def _read_member(file: BinaryIO, start: int, size: int) -> tuple[Iterable[Record | Gap], int]:
+def _read_member(
+    file: BinaryIO, start: int, size: int, payloads: bool
+) -> tuple[Iterable[Record | Gap], int]:
     """What one gzip member holds, and where it ends. Its checksum and length are checked first."""
     member = Member(file, start, size)
     if member.problem:
         raise _Damage(member.problem)
     if not member.size:
         return [Gap(start, member.end, "empty_member")], member.end
-    entries = _scan(member.content(), member.size)
+    entries = _scan(member.content(), member.size, payloads)
     return (entry._replace(start=start, end=member.end) for entry in entries), member.end
 
 
-def _read_record(file: BinaryIO, start: int, size: int) -> Record:
+def _read_record(file: BinaryIO, start: int, size: int, keeps_payload: bool) -> Record:
     file.seek(start)
     if not _VERSION_LINE.fullmatch(file.read(_START_BYTES)):
         raise _Damage("no_version_line")
@@ -145,48 +160,90 @@ def _read_record(file: BinaryIO, start: int, size: int) -> Record:
     end = file.tell() + length + len(_END)
     if end > size:
         raise _Damage("truncated")
-    if length > MAX_RECORD_BYTES:
-        raise _Damage("oversized")
-    block = file.read(length)
+    block = _Digest(fields.get("warc-block-digest", ""))
+    payload = _Digest(fields.get("warc-payload-digest", ""), "sha256")
+    headers, kept = bytearray(), [] if keeps_payload and length <= MAX_PAYLOAD_BYTES else None
+    in_headers = fields.get("content-type", "").startswith("application/http")
+    for piece in _pieces(file, length):
+        block.update(piece)
+        if in_headers:
+            rest, blank_line, piece = (bytes(headers[-3:]) + piece).partition(_END)
+            headers[-3:], in_headers = rest, not blank_line
+        payload.update(piece)
+        if kept is not None:
+            kept.append(piece)
     if file.read(len(_END)) != _END:
         raise _Damage("bad_length")
-    if not _matches(block, fields.get("warc-block-digest", "")):
+    if not block.is_as_stated():
         raise _Damage("bad_block_digest")
-    is_http = fields.get("content-type", "").startswith("application/http")
-    headers, _, payload = block.partition(_END) if is_http else (b"", b"", block)
     # The payload digest is of the whole, decoded body, which only a plain response is sure to hold.
     is_partial = fields.keys() & {"warc-truncated", "warc-segment-number"}
     if fields["warc-type"] == "response" and not is_partial and b"chunked" not in headers.lower():
-        if not _matches(payload, fields.get("warc-payload-digest", "")):
+        if not payload.is_as_stated():
             raise _Damage("bad_payload_digest")
-    return Record(start, end, fields, headers, payload)
+    content = None if kept is None else b"".join(kept)
+    return Record(start, end, fields, bytes(headers), content, payload.size, payload.sha256())
+
+
+def _pieces(file: BinaryIO, length: int) -> Iterator[bytes]:
+    for left in range(length, 0, -_BLOCK_PIECE_BYTES):
+        if left < length:
+            # A seek lets a gzip member forget what lies before it.
+            file.seek(file.tell())
+        yield file.read(min(left, _BLOCK_PIECE_BYTES))
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str]:
-    fields: dict[str, str] = {}
-    name, room = None, _MAX_HEADER_BYTES
-    while (raw := file.readline(room)) != b"\r\n":
-        room -= len(raw)
+    lines: dict[str, list[str]] = {}
+    name = None
+    while (raw := _read_line(file)) != b"\r\n":
         line = raw.decode(errors="replace")
         if not raw.endswith(b"\r\n"):
-            raise _Damage("bad_header" if raw.endswith(b"\n") or not room else "truncated")
+            raise _Damage("bad_header" if raw.endswith(b"\n") else "truncated")
         if name and line[0] in " \t":
-            fields[name] += f" {line.strip()}"
+            lines[name].append(line.strip())
         elif match := _FIELD.match(line):
-            fields[name := match[1].lower()] = match[2].strip(" \t\r")
+            lines[name := match[1].lower()] = [match[2].strip(" \t\r")]
         else:
             raise _Damage("bad_header")
+    fields = {name: " ".join(folded) for name, folded in lines.items()}
     if _REQUIRED_FIELDS - fields.keys() or not _LENGTH.fullmatch(fields["content-length"]):
         raise _Damage("bad_header")
     return fields
 
 
-def _matches(data: bytes, stated: str) -> bool:
-    """Whether a stated digest, in hex or base 32, is right. An unknown algorithm proves nothing."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in _DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, data).digest()
-    return value == digest.hex() or (
-        value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
-    )
+def _read_line(file: BinaryIO) -> bytes:
+    """A header line of any length. A long run of binary data is given up on early."""
+    pieces = [file.readline(_CHUNK_BYTES)]
+    while len(pieces[-1]) == _CHUNK_BYTES and not pieces[-1].endswith(b"\n"):
+        if _CONTROL_BYTE.search(pieces[-1]):
+            raise _Damage("bad_header")
+        pieces.append(file.readline(_CHUNK_BYTES))
+    return b"".join(pieces)
+
+
+class _Digest:
+    """The size and hashes of bytes that come in pieces, to compare with a stated digest."""
+
+    def __init__(self, stated: str, *algorithms: str) -> None:
+        self._algorithm, _, self._stated = stated.lower().partition(":")
+        wanted = {self._algorithm, *algorithms}.intersection(_DIGESTS)
+        self._hashes = {algorithm: hashlib.new(algorithm) for algorithm in wanted}
+        self.size = 0
+
+    def update(self, piece: bytes) -> None:
+        self.size += len(piece)
+        for state in self._hashes.values():
+            state.update(piece)
+
+    def sha256(self) -> str:
+        return self._hashes["sha256"].hexdigest()
+
+    def is_as_stated(self) -> bool:
+        """Whether it is right, in hex or base 32. An unknown algorithm proves nothing."""
+        if self._algorithm not in _DIGESTS:
+            return True
+        digest = self._hashes[self._algorithm].digest()
+        return self._stated == digest.hex() or (
+            self._stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+        )
