@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -83,7 +85,8 @@ def test_the_selection_equals_a_search_of_all_language_sets():
 
     truths = [draw.choice(4, 60, p=draw.dirichlet([0.3] * 4)) for _ in range(40)]
     texts = [0.01 + 0.96 * np.eye(4, dtype=np.float32)[:, truth] for truth in truths]
-    selected = language.select_mixture(np.hstack(texts), np.full(40, 60), penalty)
+    words = language.Evidence(np.hstack(texts), np.ones(2_400, np.float32), np.full(40, 60))
+    selected = language.select_mixture(words, penalty)
     sets = [chosen for size in range(1, 5) for chosen in combinations(range(4), size)]
     for evidence, shares in zip(texts, selected.T):
         best = max(penalised(evidence, chosen) for chosen in sets)
@@ -109,7 +112,50 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark, model):
     assert rows(language.identify_languages(docs, untrained), "lang_pred") == [("und",)] * 2
 
 
-def test_a_model_of_unbounded_size_is_refused(spark):
-    docs = table(spark, "documents", [(n, "a", str(n)) for n in range(language.MAX_LANGUAGES + 1)])
-    with pytest.raises(ValueError, match="more than"):
-        language.train_language_model(docs)
+def test_hundreds_of_languages_are_learned_and_a_tie_goes_to_the_first_name(spark):
+    draw = random.Random(6)
+    words = {f"l{n:03}": "".join(draw.choices("abcdefghijklmnop", k=12)) for n in range(300)}
+    lessons = [(0, f"{word} " * 5, name) for name, word in {**words, "twin": words["l007"]}.items()]
+    model = language.train_language_model(table(spark, "documents", lessons))
+    assert len(model.languages) == 301 and len(model.gains) < 301 * 60
+    found = identified(spark, model, [f"{word} " * 9 for word in words.values()])
+    assert [row.lang_pred for row in found] == list(words)
+    assert found[7].score == pytest.approx(0.5, abs=0.01)
+
+
+def test_shares_equal_a_plain_computation_from_the_texts(spark):
+    draw = random.Random(7)
+    lessons = {name: prose(draw, 300, name) for name in SYLLABLES}
+    lessons["ab"] = f"{prose(draw, 250)} {prose(draw, 50, 'bb')}"
+    model = language.train_language_model(
+        table(spark, "documents", [(0, text, name) for name, text in lessons.items()])
+    )
+
+    def ngrams(word):
+        marked = f" {word} "
+        runs = (marked[at : at + n] for n in (1, 2, 3, 4) for at in range(len(marked) - n + 1))
+        return [run for run in runs if run.strip()]
+
+    seen = {n: Counter(g for word in t.split() for g in ngrams(word)) for n, t in lessons.items()}
+
+    def likelihoods(word):
+        logs = np.zeros(len(seen))
+        for gram in ngrams(word):
+            own = np.array([counts[gram] / counts.total() for counts in seen.values()])
+            logs += np.log(0.98 * own + 0.02 * (own.sum() + 2**-18) / (len(seen) + 1)) / 4
+        return 0.995 * np.exp(logs) / np.exp(logs).sum() + 0.005 / len(seen)
+
+    def fitted(words, chosen):
+        shares, evidence = np.full(len(chosen), 1 / len(chosen)), words[:, chosen]
+        for _ in range(500):
+            shares *= (evidence.T / (evidence @ shares)).mean(axis=1)
+        cost = (len(chosen) - 1) * (1.5 * math.log1p(len(words)) + 0.01 * len(words))
+        names = [list(seen)[index] for index in chosen]
+        return np.log(evidence @ shares).sum() - cost, list(zip(names, shares))
+
+    texts = [" ".join(prose(draw, 40, name) for name in mix.split()) for mix in ("aa", "bb cc cc")]
+    sets = [list(chosen) for size in range(1, 5) for chosen in combinations(range(4), size)]
+    for text, row in zip(texts, identified(spark, model, texts)):
+        words = np.array([likelihoods(word) for word in text.split()])
+        _, best = max(fitted(words, chosen) for chosen in sets)
+        assert dict(row.languages) == pytest.approx(dict(best), abs=0.002)

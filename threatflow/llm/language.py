@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.llm.arrays import offsets_of, row_sums
+from threatflow.llm.arrays import offsets_of, owners_of, row_sums
 from threatflow.llm.batches import SLICE_BYTES, annotate, slices, text_of
 from threatflow.llm.words import Words, as_characters, code_points, split_words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _ORDERS = 4
 _BUCKET_BITS = 18
@@ -30,7 +29,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The share of each language's n-grams, and of its words, that may come from any language.
 _BORROWED_NGRAMS = 0.02
 _BORROWED_WORDS = 0.005
-_EM_STEPS = 10
+# A fit ends when provably no more than this much log-likelihood per word is left to gain.
+_EM_TOLERANCE = 1e-4
 # About one word's worth of characters, in the scripts that are written without spaces.
 _UNSPACED_WORD = (
     r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]{1,5}"
@@ -39,18 +39,45 @@ _UNSPACED_WORD = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-likelihoods of hashed character n-grams: one megabyte for each language."""
+    """Hashed character n-grams, each with just the languages in which it was seen.
+
+    Attributes:
+        offsets: where each bucket's entries start.
+        columns: each entry's language.
+        gains: by how much its log-likelihood exceeds that in a language that never had it.
+    """
 
     languages: tuple[str, ...]
-    log_likelihoods: np.ndarray
+    offsets: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
+
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to score at once, so that memory does not grow with the languages."""
+        return max(8 * SLICE_BYTES // max(8, len(self.languages)), 1)
 
     def word_log_likelihoods(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A languages-by-words matrix, and whether each word has a letter."""
-        buckets, offsets = _ngram_buckets(vocabulary)
-        has_letter = row_sums(buckets[0] < _BUCKETS, offsets) > 0
-        by_position = sum(self.log_likelihoods.take(order, axis=0) for order in buckets)
+        """A languages-by-words matrix, up to a constant per word, and whether each has a letter."""
+        pieces = (self._of_some(vocabulary[some]) for some in slices(vocabulary, self.slice_bytes))
+        by_word, has_letter = map(np.concatenate, zip(*pieces))
         # N-grams of all orders cover the same characters, so their evidence is averaged.
-        return np.add.reduceat(by_position, offsets[:-1], axis=0).T / _ORDERS, has_letter
+        return by_word.T / _ORDERS, has_letter
+
+    def _of_some(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        buckets, offsets = _ngram_buckets(words)
+        is_used = np.zeros(_BUCKETS + 1, bool)
+        for order in buckets:
+            is_used[order] = True
+        used, row_of = np.flatnonzero(is_used), np.cumsum(is_used, dtype=np.int32) - 1
+        sizes = self.offsets[used + 1] - self.offsets[used]
+        rows = owners_of(sizes)
+        entries = np.arange(len(rows)) + (self.offsets[used] - offsets_of(sizes)[:-1])[rows]
+        table = np.zeros((len(used), len(self.languages)), np.float32)
+        table[rows, self.columns[entries]] = self.gains[entries]
+        by_position = sum(table.take(row_of[order], axis=0) for order in buckets)
+        has_letter = row_sums(buckets[0] < _BUCKETS, offsets) > 0
+        return np.add.reduceat(by_position, offsets[:-1], axis=0), has_letter
 
 
 @dataclass(frozen=True)
@@ -71,28 +98,29 @@ class Penalty:
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a ``lang``.
 
-    Tasks count in fixed-size tables and Spark adds these up, so what is collected depends only on
-    the number of languages, of which there may be ``MAX_LANGUAGES``. Rows with a null text or
-    language teach nothing, and a language without any letter is not learned.
+    Tasks count in fixed-size tables and Spark adds these up, so the model takes at most two
+    megabytes for each language, however many texts there are. Rows with a null text or language
+    teach nothing, and a language without any letter is not learned.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     found = (
         labelled.mapInArrow(_count_ngrams, "lang string, bucket int, ngrams long")
         .groupBy("lang", "bucket")
         .agg(F.sum("ngrams").alias("ngrams"))
+        .groupBy("lang")
+        .agg(F.collect_list(F.struct("bucket", "ngrams")).alias("counts"))
         .toArrow()
+        .sort_by("lang")
     )
-    languages = sorted(pc.unique(found["lang"]).to_pylist())
-    columns = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts = np.zeros((_BUCKETS + 1, len(languages)), np.float32)
-    counts[found["bucket"].to_numpy(), columns] = found["ngrams"].to_numpy()
-    own = counts / counts.sum(axis=0, dtype=np.float64).astype(np.float32)
+    columns = pc.list_parent_indices(found["counts"]).to_numpy().astype(np.int32)
+    buckets, counts = (field.to_numpy() for field in pc.list_flatten(found["counts"]).flatten())
+    own = counts / np.bincount(columns, counts)[columns]
     # Smoothing towards a shared background makes an unseen n-gram favour no language.
-    shared = (own.sum(axis=1, keepdims=True) + 1 / _BUCKETS) / (len(languages) + 1)
-    smoothed = (1 - _BORROWED_NGRAMS) * own + _BORROWED_NGRAMS * shared
-    return LanguageModel(tuple(languages), np.log(smoothed))
+    shared = (np.bincount(buckets, own)[buckets] + 1 / _BUCKETS) / (len(found) + 1)
+    gains = np.log1p((1 / _BORROWED_NGRAMS - 1) * own / shared).astype(np.float32)
+    order = np.argsort(buckets, kind="stable")
+    offsets = offsets_of(np.bincount(buckets, minlength=_BUCKETS + 1))
+    return LanguageModel(tuple(found["lang"].to_pylist()), offsets, columns[order], gains[order])
 
 
 def identify_languages(
@@ -108,14 +136,14 @@ def identify_languages(
 
     A text that is null or has no letter, and every text if the model knows no language, gets
     ``und``, score 0 and no languages. Repeated rows each get their result. Columns with these three
-    names are replaced, and all others are kept.
+    names are replaced, and all others are kept. An empty table gives an empty result.
     """
     return annotate(
         docs,
         "lang_pred string, score double, languages array<struct<lang: string, share: double>>",
         lambda texts: _identify(texts, model, penalty),
         text_of(),
-        slice_bytes=8 * SLICE_BYTES // max(8, len(model.languages)),
+        slice_bytes=model.slice_bytes,
     )
 
 
@@ -180,15 +208,18 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: Penalty) -> dict[s
     scores = np.zeros(len(texts))
     words = _words(texts)
     log_likelihoods, has_letter = model.word_log_likelihoods(words.vocabulary)
-    counts = row_sums(has_letter[words.ids], words.offsets)
+    lettered = (words.owners << 32 | words.ids)[has_letter[words.ids]]
+    distinct, uses = np.unique(lettered, return_counts=True)
+    counts = np.bincount(distinct >> 32, minlength=len(texts))
     known = np.flatnonzero(counts)
     if model.languages and len(known):
         own = _softmax(log_likelihoods)
         by_word = (1 - _BORROWED_WORDS) * own + _BORROWED_WORDS / len(own)
-        evidence = by_word.take(words.ids[has_letter[words.ids]], axis=1)
-        mixture = select_mixture(evidence, counts[known], penalty)
+        likelihoods = by_word.take(distinct & 0xFFFFFFFF, axis=1)
+        evidence = Evidence(likelihoods, uses.astype(np.float32), counts[known])
+        mixture = select_mixture(evidence, penalty)
         shares[:-1, known] = mixture
-        scores[known] = mixture.max(axis=0) * _certainty(evidence, counts[known], mixture)
+        scores[known] = mixture.max(axis=0) * _certainty(evidence, mixture)
     ranking = np.argsort(-shares.T, axis=1, kind="stable")
     ranked = np.take_along_axis(shares.T, ranking, axis=1)
     entries = pa.StructArray.from_arrays(
@@ -202,26 +233,50 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: Penalty) -> dict[s
     }
 
 
-def select_mixture(evidence: np.ndarray, counts: np.ndarray, penalty: Penalty) -> np.ndarray:
+class Evidence(NamedTuple):
+    """The distinct words of some documents, end to end.
+
+    Attributes:
+        likelihoods: a languages-by-words matrix.
+        uses: how often its document has each word.
+        counts: each document's number of columns.
+    """
+
+    likelihoods: np.ndarray
+    uses: np.ndarray
+    counts: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> Evidence:
+        columns = np.repeat(chosen, self.counts)
+        likelihoods = self.likelihoods.compress(columns, axis=1)
+        return Evidence(likelihoods, self.uses[columns], self.counts[chosen])
+
+    def total(self, by_word: np.ndarray | float) -> np.ndarray:
+        """The sum over all uses of each document's words."""
+        return np.add.reduceat(by_word * self.uses, offsets_of(self.counts)[:-1], -1, np.float64)
+
+    def weighted(self, shares: np.ndarray) -> np.ndarray:
+        return self.likelihoods * np.repeat(shares.astype(np.float32), self.counts, axis=1)
+
+
+def select_mixture(evidence: Evidence, penalty: Penalty) -> np.ndarray:
     """Each document's proportions, as a languages-by-documents matrix; 0 where not selected.
 
-    ``evidence`` has a column of likelihoods for each word, and ``counts`` each document's number of
-    words. Languages are offered in the order of their share in the mixture of all, and the set with
-    the best penalised likelihood wins. No set explains more than the mixture of all, which settles
-    most documents before a second fit.
+    Languages are offered in the order of their share in the mixture of all, and the set with the
+    best penalised likelihood wins. No set explains more than the mixture of all, which settles most
+    documents before a second fit.
     """
-    languages = len(evidence)
-    free_shares, ceiling = _fit_shares(evidence, counts, np.ones((languages, len(counts)), bool))
+    languages, words = len(evidence.likelihoods), evidence.total(1)
+    free_shares, free_fit = _fit_shares(evidence, np.ones((languages, len(words)), bool))
+    ceiling = free_fit + _EM_TOLERANCE * words
     rank = np.argsort(np.argsort(-free_shares, axis=0, kind="stable"), axis=0)
-    shares, best = _fit_shares(evidence, counts, rank == 0, steps=0)
+    shares, best = _fit_shares(evidence, rank == 0)
     for extra in range(1, languages):
-        cost = extra * penalty.of(counts)
+        cost = extra * penalty.of(words)
         is_open = ceiling - cost > best
         if not is_open.any():
             break
-        tried, fit = _fit_shares(
-            evidence[:, np.repeat(is_open, counts)], counts[is_open], rank[:, is_open] <= extra
-        )
+        tried, fit = _fit_shares(evidence.of(is_open), rank[:, is_open] <= extra)
         fit -= cost[is_open]
         wins = fit > best[is_open]
         winners = np.flatnonzero(is_open)[wins]
@@ -229,33 +284,31 @@ def select_mixture(evidence: np.ndarray, counts: np.ndarray, penalty: Penalty) -
     return shares
 
 
-def _fit_shares(
-    evidence: np.ndarray, counts: np.ndarray, allowed: np.ndarray, steps: int = _EM_STEPS
-) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over each document's ``allowed`` languages, and the fit reached."""
-    starts = offsets_of(counts)[:-1]
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(steps):
-        shares = np.add.reduceat(_responsibilities(evidence, counts, shares), starts, axis=1)
-        shares = shares / shares.sum(axis=0, dtype=np.float64)
-    mixed = (evidence * np.repeat(shares.astype(np.float32), counts, axis=1)).sum(axis=0)
-    return shares, np.add.reduceat(np.log(mixed), starts, dtype=np.float64)
+def _fit_shares(evidence: Evidence, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation-maximisation over each document's ``allowed`` languages, and the fit reached.
 
-
-def _responsibilities(evidence: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    weighted = np.repeat(shares.astype(np.float32), counts, axis=1)
-    weighted *= evidence
-    weighted /= weighted.sum(axis=0)
-    return weighted
-
-
-def _certainty(evidence: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    A step multiplies each share by a factor. The likelihood is concave in the shares, so the
+    logarithm of the greatest factor bounds what any mixture could still gain per word.
+    """
+    shares, fits = allowed / allowed.sum(axis=0), np.zeros(allowed.shape[1])
+    open_ones = np.arange(len(fits))
+    while len(open_ones):
+        mixed = evidence.weighted(shares[:, open_ones]).sum(axis=0)
+        factors = evidence.total(evidence.likelihoods / mixed) / evidence.total(1)
+        goes_on = np.log((factors * allowed[:, open_ones]).max(axis=0)) > _EM_TOLERANCE
+        shares[:, open_ones[goes_on]] *= factors[:, goes_on]
+        if not goes_on.all():
+            fits[open_ones] = evidence.total(np.log(mixed))
+            evidence, open_ones = evidence.of(goes_on), open_ones[goes_on]
+    return shares / shares.sum(axis=0), fits
+
+
+def _certainty(evidence: Evidence, shares: np.ndarray) -> np.ndarray:
     """The posterior of each document's main language, given the words attributed to it."""
-    main = shares.argmax(axis=0)
-    responsibilities = _responsibilities(evidence, counts, shares)
-    attributed = responsibilities[np.repeat(main, counts), np.arange(evidence.shape[1])]
-    support = np.add.reduceat(np.log(evidence) * attributed, offsets_of(counts)[:-1], axis=1)
-    return _softmax(support)[main, np.arange(len(counts))]
+    main, weighted = shares.argmax(axis=0), evidence.weighted(shares)
+    attributed = weighted[np.repeat(main, evidence.counts), np.arange(len(evidence.uses))]
+    support = evidence.total(np.log(evidence.likelihoods) * (attributed / weighted.sum(axis=0)))
+    return _softmax(support)[main, np.arange(len(main))]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
