@@ -57,9 +57,9 @@ def test_recall_at_the_threshold_meets_its_target_and_is_reported(spark, target)
 
 def test_the_search_widens_when_real_links_are_harder_to_find_than_the_codebooks_suggest(spark):
     draw = np.random.default_rng(4)
-    # The codebooks see only the first eight components, in which the longer twins are unrelated.
+    # The codebooks see the longer twins folded into eight components, in which they are unrelated.
     twins = np.tile(draw.standard_normal((150, 64)), (2, 1))
-    twins[:, :8] = 0.01 * draw.standard_normal((300, 8))
+    twins[:, :8] += 0.01 * draw.standard_normal((300, 8)) - twins.reshape(300, 8, 8).sum(axis=1)
     vectors = twins.tolist() + draw.standard_normal((400, 8)).tolist()
     frame = table(spark, "embeddings", enumerate(vectors))
     found = rows(link_embeddings(frame, 0.95, IndexSettings(cell_rows=4, audit_rows=300)))

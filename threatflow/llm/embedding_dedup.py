@@ -44,6 +44,7 @@ class IndexSettings:
             to one codeword for every 16 sampled vectors.
         tile_rows: a task compares about this many visitors of a cell with as many of its residents.
         audit_rows: the most vectors whose true links are found by brute force, against all rows.
+            One such sample widens the search, and an independent one measures its recall.
     """
 
     target_recall: float = 0.99
@@ -68,7 +69,7 @@ def link_embeddings(
     Cosines are computed in double precision. A vector that is null, empty or zero, or that has a
     null or non-finite component, links with nothing; nor do two of different lengths. Equal vectors
     are indexed once and always link, so repeated rows count each other. A null id names a
-    component only if it has no other. Other columns are ignored.
+    component only if it has no other. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
@@ -81,9 +82,11 @@ def link_embeddings(
         .withColumn("node", F.monotonically_increasing_id())
     )
     index = _fit_index(points, threshold, settings)
-    audited = materialize(bounded_sample(points, "key", settings.audit_rows))
+    tuning = bounded_sample(points, "key", settings.audit_rows)
+    index = _widened(index, _audit(points, tuning, index, threshold), settings.target_recall)
+    redrawn = points.withColumn("draw", F.xxhash64("key"))
+    audited = materialize(bounded_sample(redrawn, "draw", settings.audit_rows))
     true_links = _audit(points, audited, index, threshold)
-    index = _widened(index, true_links, settings.target_recall)
     found = materialize(_search(points, index, threshold, settings))
     degrees = materialize(
         points.select("key", "node", "copies")

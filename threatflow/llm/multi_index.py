@@ -105,10 +105,10 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def _directions(vectors: np.ndarray, dimensions: int) -> np.ndarray:
-    """Unit vectors, cut or padded with zeros to the index's number of dimensions."""
-    vectors = scaled(vectors[:, :dimensions])
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-    return np.pad(vectors, ((0, 0), (0, dimensions - vectors.shape[1])))
+    """Unit vectors in the index's dimensions. A longer one is folded: its stretches are added."""
+    padded = np.pad(scaled(vectors), ((0, 0), (0, -vectors.shape[1] % dimensions)))
+    folded = padded.reshape(len(vectors), padded.shape[1] // dimensions, dimensions).sum(axis=1)
+    return folded / np.maximum(np.linalg.norm(folded, axis=1, keepdims=True), 1e-300)
 
 
 def _halves(points: np.ndarray) -> list[np.ndarray]:
