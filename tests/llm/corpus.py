@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,3 +102,12 @@ def smallest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int
         if low != high:
             labels = [low if label == high else label for label in labels]
     return labels
+
+
+def spark_hash(*values: bytes | int) -> int:
+    """Spark's ``xxhash64`` of bytes and longs."""
+    state = 42
+    for value in values:
+        data = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_clashes_kept, table, with_clashes
+from tests.llm.corpus import assert_clashes_kept, spark_hash, table, with_clashes
 from tests.support import rows
 from threatflow.llm.mixing import cycling_weights, mix_sources, plan_mixture
 
@@ -82,3 +82,18 @@ def test_the_mixture_has_the_planned_copies_whatever_its_rows_and_columns(spark)
 def test_a_corpus_without_words_gives_an_empty_mixture(spark, sizes):
     docs = corpus(spark, sizes)
     assert mix_sources(docs, cycling_weights(docs)).isEmpty()
+
+
+def test_the_rounding_equals_the_pivotal_method_in_plain_python(spark):
+    docs = corpus(spark, {"a": [4] * 96})
+    plan = rows(plan_mixture(docs, cycling_weights(docs), share=1.375), "unit", "copies")
+    chances = {unit: 0.375 for unit, _ in plan}
+    holder, *challengers = chances
+    for challenger in challengers:
+        joint = chances[holder] + chances[challenger]
+        gain, loss = (min(joint, 1) - chances[unit] for unit in (holder, challenger))
+        draw = (spark_hash(b"draw", holder, challenger) % 2**64 >> 11) / 2**53
+        taker, giver = (holder, challenger) if draw * (gain + loss) < loss else (challenger, holder)
+        chances[taker], chances[giver] = min(joint, 1), max(joint - 1, 0)
+        holder = giver if joint >= 1 else taker
+    assert plan == [(unit, 1 + chance) for unit, chance in chances.items()]

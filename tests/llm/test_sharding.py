@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import struct
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_clashes_kept, documents, table, with_clashes
+from tests.llm.corpus import assert_clashes_kept, documents, spark_hash, table, with_clashes
 from tests.support import configured, rows
 from threatflow.llm.sharding import Permutation, assign_shards, write_shards
 
@@ -68,3 +69,20 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     files = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
     slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
     assert len(files) > 1 and slots == list(range(100))
+
+
+def test_the_places_equal_a_feistel_network_in_plain_python(spark):
+    size, height, width, seed = 1_001, 32, 32, 5
+
+    def position(number):
+        while True:
+            for turn in range(8):
+                left, right = divmod(number, width)
+                shift = spark_hash(struct.pack("<i", seed), struct.pack("<i", turn), right)
+                number = height * right + (left + shift) % height
+            if number < size:
+                return number
+
+    assigned = assign_shards(spark.range(size).selectExpr("-3 * id AS doc_id"), 7, seed=seed)
+    places = [place for _, *place in rows(assigned, "doc_id", "slot", "shard")]
+    assert places == [list(divmod(position(number), 7)) for number in range(size)]

@@ -49,7 +49,7 @@ def plan_mixture(
     A null source is a source of its own, and one without a positive weight gets target 0. A text
     that is null or has no word has size 0 and is not taken. Rows equal in id, source and text count
     as one larger document, and get the same number of copies. The result depends only on those
-    three columns and the arguments, not on row order or partitioning.
+    three columns and the arguments, not on row order or partitioning. An empty table gives no rows.
     """
     sized = materialize(
         docs.select(

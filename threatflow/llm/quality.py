@@ -80,7 +80,7 @@ def judge_quality(docs: DataFrame, model: Forest, min_score: float = 0.5) -> Dat
     - ``kept``: it passes the base rules and scores at least ``min_score``.
 
     A null text is an empty one: all counts are 0 and it fails. Repeated rows each get their result.
-    Columns with these names are replaced, and all others are kept.
+    Columns with these names are replaced, and all others are kept. An empty table gives no rows.
     """
 
     def judge(texts: pa.Array) -> dict[str, np.ndarray]:
