@@ -99,6 +99,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
         ValueError: unless it is a merge-type model that falls back to bytes, starts a text with a
             space and normalises nothing. Others cannot be decoded without loss.
     """
+    if not model_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a model file, or set TOKENIZER_DIR to the folder of the default one")
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = SentencePieceProcessor(model_file=model_file)
     spellings = [b""] * len(model) + ["�".encode()]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.llm.batches import annotate, text_of
@@ -32,7 +33,8 @@ def encode_texts(
     says whether the ids decode to the text, as they should for any text.
 
     A null text is an empty one, and has no tokens. Null keys are keys like any other, and repeated
-    rows get equal ids. Columns with the three names are replaced, and all others are kept.
+    rows get equal ids. Columns with the three names are replaced, and all others are kept. An empty
+    table gives an empty result.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
@@ -55,6 +57,24 @@ def encode_texts(
     )
 
 
+def copy_number(*columns: str) -> Column:
+    """A row's place, from 0, among the equal rows right before it. As a key, it sets copies apart.
+
+    Mixing leaves a document's copies side by side, so no text has to be shuffled to count them.
+    """
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous, count = None, 0
+        for batch in batches:
+            numbers = np.zeros(len(batch), np.int64)
+            for row, current in enumerate(batch.to_pylist()):
+                previous, count = current, count + 1 if current == previous else 0
+                numbers[row] = count
+            yield pa.array(numbers)
+
+    return F.arrow_udf(number, "long").asNondeterministic()(F.xxhash64(*columns))
+
+
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set ``text`` to what each row's ``token_ids`` spell, however they were segmented.
 
