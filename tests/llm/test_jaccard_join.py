@@ -24,6 +24,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import configured, rows
+from threatflow.llm import bundles
 from threatflow.llm.jaccard_join import drop_near_duplicates, into_blocks, jaccard_components
 from threatflow.llm.linking import TILE, into_tiles
 from threatflow.llm.shingles import PrefixFilter
@@ -113,6 +114,25 @@ def test_families_chains_and_shared_passages(spark, width, threshold):
     run_together(spark, lambda: check(count_links=False), lambda: check(count_links=True))
 
 
+def test_texts_of_one_template_meet_in_tiles_at_most_once_from_each_side(spark, monkeypatch):
+    draw, tiled = random.Random(1), []
+
+    def filled_in():
+        return " ".join(f"w{n}" + "x" * (n % 10 == 0) * draw.randrange(3) for n in range(100))
+
+    def watched(*arguments):
+        tiled.append(into_tiles(*arguments))
+        return tiled[-1]
+
+    texts = [filled_in() for _ in range(700)]
+    monkeypatch.setattr(bundles, "into_tiles", watched)
+    found = jaccard_components(documents(spark, texts), 3, 0.9, tile_shingles=40_000)
+    assert rows(found, *RESULT[:3]) == [row[:3] for row in by_all_pairs(texts, 3, 0.9)]
+    sides = F.expr("count_if(is_left) * count_if(NOT is_left) AS meetings")
+    meetings = rows(tiled[0].groupBy("anchor", *TILE).agg(sides), "meetings")
+    assert 0 < sum(count for (count,) in meetings) <= len(texts) ** 2
+
+
 def test_a_tie_links_and_long_texts_are_compared_whole(spark):
     def numbered(mark, count):
         return " ".join(f"{mark}{n}" for n in range(count))

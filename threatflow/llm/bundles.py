@@ -54,8 +54,10 @@ def spanning_edges(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles:
     )
     within = materialize(verified(pieces, "piece"))
     divided = bundles.where("pieces > 1 AND node != anchor").drop("pieces")
-    strays = divided.join(within.where("root = anchor"), ["anchor", "node"], "left_anti")
-    return within.union(verified(_tiles(strays, divided, tile_shingles), *TILE)).drop("anchor")
+    marked = divided.join(within.where("root = anchor"), ["anchor", "node"], "left")
+    loose = _united(marked.selectExpr("anchor", "node", "weight", "root IS NULL AS is_stray"))
+    tiles = _tiles(loose.where("is_stray"), loose, tile_shingles)
+    return within.union(verified(tiles, *TILE)).drop("anchor")
 
 
 def counted_links(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles: int) -> DataFrame:
@@ -90,6 +92,37 @@ def _members(sets: DataFrame) -> DataFrame:
     )
 
 
+def _united(members: DataFrame) -> DataFrame:
+    """The bundles with strays, of which overlapping ones are made one where that saves comparisons.
+
+    Texts from one template share many signatures without being similar, and so fill many bundles
+    with much the same members. In the union of these, a pair meets only once.
+    """
+    cost = F.expr("double(count_if(is_stray)) * count(*)")
+    costs = members.groupBy("anchor").agg(cost.alias("cost")).where("cost > 0")
+    loose = materialize(skew_join(members, costs, ["anchor"]))
+    firsts = loose.groupBy("node").agg(F.min("anchor").alias("family"))
+    families = materialize(
+        skew_join(loose, firsts, ["node"])
+        .groupBy("anchor", "cost")
+        .agg(F.min("family").alias("family"))
+    )
+    placed = skew_join(loose, families.drop("cost"), ["anchor"])
+
+    def once_in(group: str, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group, "node", "weight").agg(F.bool_or("is_stray").alias("is_stray"))
+
+    worthwhile = (
+        once_in("family", placed)
+        .groupBy("family")
+        .agg(cost.alias("together"))
+        .join(families.groupBy("family").agg(F.sum("cost").alias("apart")), "family")
+    )
+    anchor = F.expr("if(together < apart, -1 - family, anchor)")
+    decided = skew_join(placed, worthwhile, ["family"]).withColumn("anchor", anchor)
+    return materialize(once_in("anchor", decided))
+
+
 def _tiles(left: DataFrame, right: DataFrame, tile_shingles: int) -> DataFrame:
     sides = left.selectExpr("*", "true AS is_left").union(right.select(*left.columns, F.lit(False)))
     return into_tiles(sides, ["anchor"], tile_shingles)
@@ -120,12 +153,13 @@ def _connect(rows: pa.Table, prefix_filter: PrefixFilter) -> pa.Table:
     """The ``root`` of each node that links to a smaller one within the tile.
 
     Left rows are compared with the others, or all with all if there are none. A pair is skipped if
-    it is connected already.
+    it is connected already. Two strays are on both sides, and meet with the smaller on the left.
     """
     tile = _Tile(rows, prefix_filter)
     roots, lefts = tile.nodes.copy(), int(tile.is_left.sum())
+    is_stray = tile.rows["is_stray"].to_numpy() if lefts else np.zeros(len(rows), bool)
     for row in range(lefts or len(rows) - 1):
-        is_open = roots != roots[row]
+        is_open = (roots != roots[row]) & ~(is_stray & (tile.nodes < tile.nodes[row]))
         is_open[: lefts or row] = False
         if len(linked := tile.linked(row, is_open)):
             joined = np.append(roots[linked], roots[row])
