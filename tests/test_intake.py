@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from tests.support import (
     T,
     arrow_table,
     frame,
+    message,
     reopened,
     rows,
     stored_files,
@@ -24,11 +26,11 @@ from tests.support import (
 )
 from threatflow import InputError, Inputs, Warehouse
 from threatflow.plans import assets, cycle, maintenance, traffic
-from threatflow.plans.intake import check_deliveries, delivery_log
+from threatflow.plans.intake import check_deliveries, delivery_log, repaired_since
 from threatflow.queries.common import KEYWORD_SCORER
 from threatflow.session import run_together
-from threatflow.sources import schemas
-from threatflow.sources.inputs import VIEWS
+from threatflow.sources import landing, schemas
+from threatflow.sources.inputs import SMS, VIEWS
 from threatflow.sources.landing import Landing
 
 SLOT = 5 * MINUTE
@@ -44,12 +46,13 @@ class Deliverer:
 
     def __init__(self, spark, folder, others):
         self.root = folder / "in [a] {b} 100% é"
-        self.root.mkdir()
-        self.inputs = Inputs(spark, others, {VIEWS: str(self.root)})
+        self.roots = {VIEWS: self.root, SMS: folder / "messages"}
+        self.inputs = Inputs(spark, others, {name: str(root) for name, root in self.roots.items()})
+        self.put(0, "sms", arrow_table(schemas.SMS, [message(1, "see b.test")]), SMS)
 
-    def put(self, days_ago, name, content):
-        path = self.root / f"delivery_date={(T - days_ago * DAY).date()}" / name
-        path.parent.mkdir(exist_ok=True)
+    def put(self, days_ago, name, content, table=VIEWS, column="delivery_date"):
+        path = self.roots[table] / f"{column}={(T - days_ago * DAY).date()}" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
         if isinstance(content, bytes):
             path.write_bytes(content)
         else:
@@ -132,8 +135,10 @@ def test_the_cycle_goes_on_without_a_faulty_file_and_makes_up_for_it_later(new_f
     feed, held_back = new_feed(), page_views("b.test", T - 9 * HOUR, count=3)
     feed.put(0, "1", page_views("a.test"))
     feed.put(0, "2", held_back.drop_columns("html"))
+    retry = arrow_table(schemas.SMS, [message(2, "see a.test")])
+    feed.put(0, "retry", retry.drop_columns("raw_text"), SMS)
     report = rows(maintenance.check_files(feed.inputs), "table_name", "outcome")
-    assert report == [(VIEWS, "loaded"), (VIEWS, "missing_column"), ("raw_sms", "empty")]
+    assert report == list(product((VIEWS, SMS), ("loaded", "missing_column")))
 
     def run(run_ts):
         cycle.run_cycle(feed.inputs, warehouse, run_ts, KEYWORD_SCORER)
@@ -142,8 +147,11 @@ def test_the_cycle_goes_on_without_a_faulty_file_and_makes_up_for_it_later(new_f
 
     assert run(T) == ([("a.test",)], [("a.test", 1)])
     feed.put(0, "2", held_back)
+    feed.put(0, "retry", retry, SMS)
     assert run(T + SLOT) == ([("a.test",), ("b.test",)], [("a.test", 1), ("b.test", 3)])
-    assert check_deliveries(feed.inputs, warehouse).repaired_since() is None
+    assert repaired_since(warehouse) is None
+    decisions = rows(warehouse.sms_blocks.read(), "snapshot_ts", "sms_id", "should_block")
+    assert decisions == [(T, 1, False), (T + SLOT, 1, True), (T + SLOT, 2, True)]
 
 
 def test_both_writers_in_either_order_store_each_sighting_once(spark, new_feed):
@@ -168,6 +176,20 @@ def test_both_writers_in_either_order_store_each_sighting_once(spark, new_feed):
     run_together(spark, *(lambda order=order: check(order) for order in orders))
 
 
+def test_loaded_pages_are_searched_again_only_if_their_sightings_may_have_expired(
+    new_feed, warehouse
+):
+    feed, table = new_feed(), warehouse.extracted_assets
+    for days_ago, domain in ((99, "old.test"), (0, "new.test")):
+        feed.put(days_ago, "1", page_views(domain, T - days_ago * DAY))
+        assets.load_deliveries(feed.inputs, warehouse, T)
+    table.expire(maintenance.retention_cutoffs(warehouse, T)[table])
+    kept = stored_files(table.location)
+    assets.run_assessment(feed.inputs, warehouse, T, KEYWORD_SCORER)
+    assert rows(warehouse.dim_scripts.read(), "domains") == [(["new.test", "old.test"],)]
+    assert stored_files(table.location) == kept
+
+
 def test_a_loaded_file_that_is_replaced_loses_its_old_sightings_and_views(new_feed, warehouse):
     feed = new_feed()
     feed.put(0, "kept", page_views("kept.test"))
@@ -179,25 +201,24 @@ def test_a_loaded_file_that_is_replaced_loses_its_old_sightings_and_views(new_fe
     assert rows(warehouse.buckets.read(), "domain") == [("kept.test",), ("newer.test",)]
 
 
-def test_a_run_lists_and_opens_as_much_after_a_year_as_after_three_days(
-    spark, new_feed, monkeypatch
-):
+def test_a_cycle_lists_and_opens_as_much_after_a_year_as_after_a_day(spark, new_feed, monkeypatch):
     touched, scan, listing = [], Landing._scan, Landing.listing
 
-    def opened(landing, files, *arguments, **options):
+    def opened(files_of_table, files, *arguments, **options):
         touched.extend(("opened", Path(file).name) for file in files)
-        return scan(landing, files, *arguments, **options)
+        return scan(files_of_table, files, *arguments, **options)
 
-    def listed(landing, days):
-        found = listing(landing, days)
+    def listed(files_of_table, days):
+        found = listing(files_of_table, days)
         touched.extend(("listed", Path(file).name) for (file,) in rows(found, "source_file"))
         return found
 
     def work_of_a_run(days):
         feed, warehouse = new_feed(), Warehouse.scratch(spark)
-        for days_ago in range(days):
-            views = page_views("a.test", T - HOUR - days_ago * DAY)
-            feed.put(days_ago, "old" if days_ago else "recent", views)
+        feed.put(0, "recent", page_views("a.test", T - HOUR))
+        for ago in range(1, days):
+            feed.put(ago, "old", page_views("a.test", T - ago * DAY))
+            feed.put(ago, "old", arrow_table(schemas.SMS, [message(2, "hi", T - ago * DAY)]), SMS)
         cycle.run_cycle(feed.inputs, warehouse, T, KEYWORD_SCORER)
         late = [view("late.test", T - 200 * DAY, html=SKIMMER, ingest_ts=T)]
         feed.put(0, "late", arrow_table(schemas.VIEWS, late))
@@ -209,27 +230,41 @@ def test_a_run_lists_and_opens_as_much_after_a_year_as_after_three_days(
         assert ("late.test",) in rows(warehouse.script_blocks.snapshot(T + SLOT), "domain")
         return sorted(touched)
 
-    expected = [("listed", name) for name in ("late", "old", "old", "recent")]
-    expected += [("opened", name) for name in ("late", "late", "recent")]
-    assert work_of_a_run(3) == work_of_a_run(365) == expected
+    expected = [("listed", name) for name in ("late", "recent", "sms")]
+    expected += [("opened", name) for name in ("late", "late", "recent", "sms")]
+    assert work_of_a_run(1) == work_of_a_run(365) == expected
 
 
-def test_files_in_closed_unknown_and_future_folders_are_found(new_feed, warehouse):
+@pytest.mark.parametrize(
+    ("column", "subfolder", "has_true_folders", "runs"),
+    [("view_date", "", True, 1), ("delivery_date", "9/", True, 5), ("delivery_date", "", False, 5)],
+)
+def test_late_files_are_found_at_once_or_else_when_their_folder_has_its_turn(
+    new_feed, warehouse, monkeypatch, column, subfolder, has_true_folders, runs
+):
+    if not has_true_folders:
+        monkeypatch.setattr(landing, "_TRUE_FOLDERS", ())
     feed = new_feed()
     for days_ago in (0, 2, 3, 4, -900):
-        feed.put(days_ago, "first", page_views("first"))
+        feed.put(days_ago, f"{subfolder}first", page_views("first"), column=column)
     check_deliveries(feed.inputs, warehouse, T)
-    for days_ago, name in ((0, "current"), (3, "closed"), (50, "unknown")):
-        feed.put(days_ago, name, page_views(name))
+    for days_ago, name in ((0, "current"), (3, "old"), (50, "unknown"), (-900, "future")):
+        feed.put(days_ago, subfolder + name, page_views(name), column=column)
     pq.write_table(page_views("stray"), feed.root / "stray")
 
     def found_by(run_ts):
-        viewed = check_deliveries(feed.inputs, warehouse, run_ts).viewed(T - HOUR, T)
-        return {domain for (domain,) in rows(viewed, "domain")}
+        views = check_deliveries(feed.inputs, warehouse, run_ts).covering(T - HOUR, T)
+        return {domain for (domain,) in rows(views, "domain")}
+
+    found = [found_by(T + step * SLOT) for step in range(1, runs + 1)]
+    assert found[0] >= {"first", "current", "unknown", "future", "stray"} and "old" in found[-1]
+
 
-    # After the first of these runs, four folders are closed.
-    found = [found_by(T + step * SLOT) for step in range(1, 6)]
-    assert found[0] >= {"first", "current", "unknown", "stray"} and "closed" in found[-1]
+def test_a_feed_that_has_gone_empty_erases_no_stored_views(dataset, warehouse):
+    traffic.run_views_5min(dataset(raw_domains_views=[view("a", T - HOUR)]), warehouse, T)
+    with pytest.raises(InputError, match="no rows"):
+        traffic.run_views_5min(dataset(), warehouse, T)
+    assert warehouse.buckets.read().count() == 1
 
 
 @pytest.mark.parametrize(

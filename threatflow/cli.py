@@ -34,7 +34,7 @@ from threatflow.queries.catalog import all_queries
 from threatflow.queries.common import Dataset
 from threatflow.session import build_session, materialize
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
-from threatflow.sources.landing import SOUND
+from threatflow.sources.landing import FAULTS, SOUND
 from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming import assets as asset_streams
 from threatflow.streaming import sms as sms_streams
@@ -156,8 +156,9 @@ def _load(run: Run) -> None:
 
 @command("recheck", *_TABLES)
 def _recheck(run: Run) -> None:
-    """Like load, but list every folder and open the quarantined files again."""
+    """Like load, but list every folder and open the quarantined files of both feeds again."""
     assets.load_deliveries(run.inputs, run.warehouse, recheck=True)
+    intake.Inspection(run.inputs, run.warehouse, None, FAULTS, recheck=True, table=SMS).record()
 
 
 @command("clean-views", *_TABLES, *_RANGE)
@@ -176,7 +177,7 @@ def _views_5min(run: Run) -> None:
 def _user_sketches(run: Run) -> None:
     """Rebuild the buckets' mergeable summaries of their users."""
     span = (run.options.start, run.options.end)
-    raw_views = intake.check_deliveries(run.inputs, run.warehouse).viewed(*span)
+    raw_views = intake.check_deliveries(run.inputs, run.warehouse).covering(*span)
     traffic.store_user_sketches(raw_views, run.warehouse, *span)
 
 
@@ -250,7 +251,7 @@ def _reassess(run: Run) -> None:
 @command("merge-verdicts", *_TABLES, "--run-ts", *_RANGE)
 def _merge_verdicts(run: Run) -> None:
     """Merge an outside model's verdicts and the stored sightings into the dimensions."""
-    assets.run_verdict_merge(run.inputs, run.tallies(), run.warehouse, run.ts)
+    assets.run_verdict_merge(run.inputs, run.tallies(), run.warehouse, run.ts, run.settings)
 
 
 @command("fetch", *_TABLES, "--run-ts", *_RANGE)
@@ -290,7 +291,9 @@ def _block_domains(run: Run) -> None:
 @command("block-sms", *_TABLES, "--run-ts")
 def _block_sms(run: Run) -> None:
     """Store the decisions on recent messages from the latest signals."""
-    blocking.run_sms_blocking(run.inputs, run.warehouse, run.ts, run.settings)
+    deliveries = intake.inspect_messages(run.inputs, run.warehouse, run.ts).record()
+    sms = deliveries.covering(run.ts - run.settings.sms_lookback, run.ts)
+    blocking.run_sms_blocking(sms, run.warehouse, run.ts, run.settings)
 
 
 @command("history", "--warehouse", "--run-ts")

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
-from threatflow.functions.timegrid import instant, midnight, require_slot, utc_date
+from threatflow.functions.timegrid import DAY, instant, midnight, require_slot, utc_date
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
 from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
-from threatflow.plans.intake import Batch, Deliveries, check_deliveries
+from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
+from threatflow.sources.landing import FAULTS
 from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
@@ -112,14 +113,15 @@ def run_extraction(
     batch = check_deliveries(inputs, warehouse, tolerated=tolerated).arrived(start, end)
     sightings = _by_date(_sightings(batch), inputs)
     warehouse.extracted_assets.replace_arrivals(sightings, batch.runs, start, end)
+    if start is None and end is None and batch.runs:
+        warehouse.marks.set(_LOADED, max(batch.runs))
 
 
 def load_deliveries(
     inputs: Inputs, warehouse: Warehouse, run_ts: datetime | None = None, recheck: bool = False
 ) -> None:
     """Check the new and repaired files of views, and store the sightings in the sound ones."""
-    any_fault = ("unreadable", "missing_column", "empty")
-    deliveries = check_deliveries(inputs, warehouse, run_ts, any_fault, recheck)
+    deliveries = Inspection(inputs, warehouse, run_ts, FAULTS, recheck).record()
     batch = deliveries.after(max(warehouse.marks.get(mark) or 0 for mark in (_LOADED, _STAGED)))
     if batch.runs:
         _store_sightings(_by_date(_sightings(batch), inputs), batch, warehouse)
@@ -141,7 +143,12 @@ def extract_new_pages(
     warehouse, cutoff = deliveries.warehouse, settings.retention.sighting_cutoff(run_ts)
     batch = deliveries.after(warehouse.marks.get(_STAGED) or 0)
     if batch.runs:
-        _store_sightings(_sightings(batch), batch, warehouse, cutoff)
+        # What another job has searched is read back, unless it may have begun to expire.
+        loaded = warehouse.marks.get(_LOADED) or 0
+        due = {run for run in batch.runs if run > loaded} | batch.runs_arriving_before(cutoff + DAY)
+        if due:
+            unsearched = batch.of_runs(due)
+            _store_sightings(_sightings(unsearched), unsearched, warehouse, cutoff)
         then(extraction.tally_sightings(warehouse.extracted_assets.read_deliveries(batch.runs)))
         warehouse.marks.set(_STAGED, max(batch.runs))
     warehouse.extracted_assets.expire(cutoff)
@@ -149,7 +156,7 @@ def extract_new_pages(
 
 
 def _sightings(batch: Batch) -> DataFrame:
-    return extraction.asset_sightings(clean_views(batch.views()))
+    return extraction.asset_sightings(clean_views(batch.read()))
 
 
 def _by_date(sightings: DataFrame, inputs: Inputs) -> DataFrame:

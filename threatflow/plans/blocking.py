@@ -16,7 +16,7 @@ from threatflow.operators import blocking, quality
 from threatflow.operators.signals import domain_signals
 from threatflow.operators.sms import sms_blocking
 from threatflow.plans.traffic import latest_traffic_run
-from threatflow.sources.inputs import SMS, InputError, Inputs
+from threatflow.sources.inputs import InputError
 from threatflow.sources.tables import SnapshotTable
 from threatflow.sources.warehouse import Warehouse
 
@@ -56,10 +56,9 @@ def run_block_by_script(
 
 
 def run_sms_blocking(
-    inputs: Inputs, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
+    sms: DataFrame, warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
     """Store a decision on each recent message that names a domain."""
-    sms = inputs.require(SMS, may_be_empty=True)
     decisions = sms_blocking(sms, current_signals(warehouse, run_ts), run_ts, settings)
     checked = quality.enforce(decisions, quality.SMS_BLOCK_EXPECTATIONS)
     _publish(checked, warehouse.sms_blocks, run_ts, settings)

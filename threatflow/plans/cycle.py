@@ -12,9 +12,9 @@ from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import EPOCH, require_slot
 from threatflow.operators.dimensions import Scorer
 from threatflow.plans import assessment, assets, blocking, traffic
-from threatflow.plans.intake import check_deliveries
+from threatflow.plans.intake import Inspection, inspect_messages
 from threatflow.session import run_together
-from threatflow.sources.inputs import DIM_IMAGES, DIM_SCRIPTS, SMS, Inputs
+from threatflow.sources.inputs import DIM_IMAGES, DIM_SCRIPTS, Inputs
 from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
@@ -37,16 +37,20 @@ def run_cycle(
     Neither a faulty file nor an asset that the model fails on holds up the blocks.
     """
     run_ts = require_slot(run_ts)
-    if with_messages:
-        inputs.require(SMS, may_be_empty=True)
     if not warehouse.holds("dim_assets_rows_versions"):
         for table in (DIM_IMAGES, DIM_SCRIPTS):
             inputs.require(table, may_be_empty=True)
-    deliveries = check_deliveries(inputs, warehouse, run_ts)
+    views, messages = run_together(
+        warehouse.spark,
+        lambda: Inspection(inputs, warehouse, run_ts),
+        lambda: with_messages and inspect_messages(inputs, warehouse, run_ts),
+    )
+    deliveries = views.record()
 
     log.info("cycle %s: refreshing traffic and dimensions", run_ts)
-    run_together(
+    sms, *_ = run_together(
         warehouse.spark,
+        lambda: messages and messages.record().covering(run_ts - settings.sms_lookback, run_ts),
         lambda: traffic.refresh_traffic(deliveries, run_ts, settings),
         lambda: assets.assess_new_pages(deliveries, run_ts, scorer, settings),
     )
@@ -55,7 +59,7 @@ def run_cycle(
     log.info("cycle %s: deciding the blocks", run_ts)
     outputs = [blocking.run_block_by_image, blocking.run_block_by_script]
     if with_messages:
-        outputs.append(partial(blocking.run_sms_blocking, inputs))
+        outputs.append(partial(blocking.run_sms_blocking, sms))
     run_together(warehouse.spark, *(partial(job, warehouse, run_ts, settings) for job in outputs))
 
 

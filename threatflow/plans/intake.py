@@ -1,18 +1,21 @@
-"""Taking in delivered files of views: each is checked once, and only sound ones reach the jobs.
+"""Taking in delivered files: each is checked once, and only sound ones reach the jobs.
 
-Every check is a row of ``delivered_files``, with the hours and arrivals that the file holds. Jobs
-ask that table which files they need, so they open no others. A faulty file waits in
-``quarantined_files`` until it is replaced, and is then taken in like a new one.
+Every check is a row of the feed's log, with the hours and arrivals that the file holds. Jobs ask
+that log which files they need, so they open no others. A faulty file waits in the quarantine until
+it is replaced, and is then taken in like a new one.
 
-A run lists the newest delivery folders, those that it has never seen, and one of the older ones in
-turn. So its work does not grow with history, and a file put in an old folder is still found.
+Of a feed's dated folders, a run lists the newest, those that it has never seen, and those that have
+changed. So its work does not grow with history, and a late file in an old folder is still found.
+Where storage cannot tell that a folder changed, a run lists the last two and one older one in turn.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,25 +25,45 @@ from threatflow.functions.timegrid import (
     EPOCH,
     HOUR,
     as_utc,
+    from_micros,
     instant,
     period_index,
     slot_number,
 )
 from threatflow.session import local_rows
 from threatflow.sources import schemas
-from threatflow.sources.inputs import VIEWS, InputError, Inputs
+from threatflow.sources.inputs import SMS, VIEWS, InputError, Inputs
 from threatflow.sources.landing import SOUND, UNDATED, Landing
+from threatflow.sources.tables import ListTable, LogTable
 from threatflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The log is partitioned by blocks of this many runs, so that a job finds its newest rows alone.
 _RUNS_PER_BLOCK = 100
-_LAST_RUN = "checked_run"
-_RECOUNT = "recount_from_hour"
+_REPAIRED = "repaired_hour"
 _NEW_FILES = "source_file string, delivery_date date, stamp string, is_repair boolean, replaces int"
 
 
+class _Feed(NamedTuple):
+    """A feed's time columns, and the names of the warehouse's tables about it."""
+
+    event_time: str
+    arrival_time: str
+    log: str
+    quarantine: str
+    folders: str
+
+
+_FEEDS = {
+    VIEWS: _Feed("view_ts", "ingest_ts", "delivered_files", "quarantined_files", "listed_folders"),
+    SMS: _Feed(
+        *("received_ts", "received_ts"),
+        *("delivered_sms_files", "quarantined_sms_files", "listed_sms_folders"),
+    ),
+}
+
+
 @dataclass(frozen=True)
 class Batch:
     """Some sound files.
@@ -48,18 +71,29 @@ class Batch:
     Attributes:
         run_of: the number of the run that took in each file.
         replaced: for those that were loaded before with other contents, that run's number.
+        first_arrivals: the earliest arrival in each file that has any.
     """
 
     landing: Landing
     run_of: dict[str, int]
     replaced: dict[str, int]
+    first_arrivals: dict[str, datetime]
 
     @property
     def runs(self) -> set[int]:
         return set(self.run_of.values())
 
-    def views(self) -> DataFrame:
-        """The raw views, with their ``source_file`` and its run as ``delivery``."""
+    def runs_arriving_before(self, moment: datetime) -> set[int]:
+        early = {file for file, arrival in self.first_arrivals.items() if arrival < moment}
+        return {run for file, run in self.run_of.items() if file in early}
+
+    def of_runs(self, runs: Collection[int]) -> Batch:
+        run_of = {file: run for file, run in self.run_of.items() if run in runs}
+        replaced = {file: run for file, run in self.replaced.items() if file in run_of}
+        return replace(self, run_of=run_of, replaced=replaced)
+
+    def read(self) -> DataFrame:
+        """The raw rows, with their ``source_file`` and its run as ``delivery``."""
         rows = self.landing.read(self.run_of)
         if len(self.runs) <= 1:
             return rows.withColumn("delivery", F.lit(max(self.runs, default=0)))
@@ -71,191 +105,232 @@ class Batch:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The sound files of the views, as :func:`check_deliveries` has left them."""
+    """The sound files of a feed, as :func:`check_deliveries` has left them."""
 
     inputs: Inputs
     landing: Landing
     warehouse: Warehouse
+    checks: LogTable
     quarantined: frozenset[str]
 
-    def viewed(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The raw views of the files that have any in the hours that ``[start, end)`` touches."""
+    def covering(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The raw rows of the files with events in the hours that ``[start, end)`` touches."""
         condition = F.lit(True)
         if start or end:
             first = _hour_number(start or datetime.min)
             last = _hour_number((end or datetime.max) - datetime.resolution)
-            condition = F.expr(f"exists(view_hours, hour -> hour BETWEEN {first} AND {last})")
+            condition = F.expr(f"exists(event_hours, hour -> hour BETWEEN {first} AND {last})")
         if start:
             recent = F.col("delivery_date") >= (as_utc(start) - DAY).date()
             condition &= recent | (F.col("is_ahead") == 1)
         return self.landing.read(self._batch(condition).run_of)
 
     def arrived(self, start: datetime | None = None, end: datetime | None = None) -> Batch:
-        """The files that may have views with an ``ingest_ts`` in ``[start, end)``."""
-        condition = F.col("last_ingest_ts") >= instant(start) if start else F.lit(True)
-        return self._batch(condition & (F.col("first_ingest_ts") < instant(end) if end else True))
+        """The files that may have rows which arrived in ``[start, end)``."""
+        condition = F.col("last_arrival_ts") >= instant(start) if start else F.lit(True)
+        return self._batch(condition & (F.col("first_arrival_ts") < instant(end) if end else True))
 
     def after(self, run_no: int) -> Batch:
         """The files that were taken in by later runs than this one."""
         is_recent = F.col("run_block") >= run_no // _RUNS_PER_BLOCK
         return self._batch(is_recent & (F.col("run_no") > run_no))
 
-    def repaired_since(self) -> datetime | None:
-        """The earliest hour with views in a repaired file that traffic has not been told of."""
-        hour = self.warehouse.marks.get(_RECOUNT)
-        return None if hour is None else EPOCH + hour * HOUR
-
-    def forget_repairs(self) -> None:
-        self.warehouse.marks.clear(_RECOUNT)
-
     def _batch(self, condition: Column) -> Batch:
-        sound = self.warehouse.delivered_files.read().where(condition & (F.col("outcome") == SOUND))
-        checks = sorted(sound.select("run_no", "source_file", "replaces").collect())
-        newest = {check.source_file: check for check in checks}
-        files = set(self.landing.existing(newest.keys() - self.quarantined))
-        replaced = {
-            check.source_file: check.replaces
-            for check in reversed(checks)
-            if check.replaces and check.source_file in files
-        }
-        return Batch(self.landing, {file: newest[file].run_no for file in sorted(files)}, replaced)
-
+        sound = self.checks.read().where(condition & (F.col("outcome") == SOUND))
+        facts = ["run_no", "source_file", "replaces", "unix_micros(first_arrival_ts) AS micros"]
+        checks = sorted(sound.selectExpr(*facts).collect(), key=lambda check: check.run_no)
+        files = self.landing.existing({check.source_file for check in checks} - self.quarantined)
+        checks = [check for check in checks if check.source_file in files]
+        return Batch(
+            self.landing,
+            {check.source_file: check.run_no for check in checks},
+            {check.source_file: check.replaces for check in reversed(checks) if check.replaces},
+            {c.source_file: from_micros(c.micros) for c in checks if c.micros is not None},
+        )
 
-def check_deliveries(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    run_ts: datetime | None = None,
-    tolerated: tuple[str, ...] = (),
-    recheck: bool = False,
-) -> Deliveries:
-    """Check the files of views that are new or changed, log them, and quarantine the faulty ones.
 
-    With nothing to check, nothing is written. After a stop, the unlogged files are checked again.
+class Inspection:
+    """The check of a feed's new and changed files. Nothing is written until :meth:`record`.
 
     Args:
         run_ts: without one, all folders are listed.
-        tolerated: the faults that need not stop the caller if the feed has never had a sound file.
-            For any other, an ``InputError`` is raised before anything is written.
+        tolerated: the faults that need not stop the caller if the feed has no sound file at all.
+            Any other then raises an ``InputError``.
         recheck: opens the quarantined files even if unchanged, as after an outage of their storage.
     """
-    landing, has_log = Landing(inputs, VIEWS), warehouse.holds("delivered_files")
-    held = warehouse.quarantined_files.read().collect() if has_log else []
-    unchanged = (row for row in held if landing.stamp_of(row.source_file) == row.stamp)
-    waiting = [] if recheck else list(unchanged)
-    changed = {row.source_file for row in held} - {row.source_file for row in waiting}
-    known_days = warehouse.delivered_files.partitions() if has_log else []
-    days = _days_to_list(landing, known_days, run_ts) | set(map(landing.date_of, changed))
-
-    checks = local_rows(inputs.spark, schemas.ddl(schemas.DELIVERED_FILES), [])
-    if known_days:
-        checks = warehouse.delivered_files.read().where(F.col("delivery_date").isin(days))
-    new = _new_files(landing.listing(days), checks, recheck)
-    findings = _inspected(landing, new) if new else checks.where("false")
-    faulty = findings.where(F.col("outcome") != SOUND).select(*schemas.FAULTY_FILES).collect()
-    if len(faulty) == len(new) and not (known_days and _has_sound_file(warehouse, checks)):
-        _refuse(waiting + faulty, tolerated)
-
-    # A file enters the quarantine before its check is logged, and leaves it only afterwards.
-    names = {row.source_file for row in faulty}
-    if faulty:
-        _quarantine(warehouse, [row for row in held if row.source_file not in names] + faulty)
-    if any(file.is_repair for file in new):
-        _ask_for_recount(warehouse, findings.where("is_repair"), checks)
-    if new:
-        _log_checks(warehouse, findings)
-    if changed - names:
-        _quarantine(warehouse, waiting + faulty)
-    for row in faulty:
-        log.warning("%s is quarantined as %s: %s", row.source_file, row.outcome, row.cause)
-    quarantined = frozenset(row.source_file for row in waiting + faulty)
-    return Deliveries(inputs, landing, warehouse, quarantined)
-
-
-def delivery_log(warehouse: Warehouse) -> DataFrame:
-    """Per run, delivery date and outcome, the views loaded and the sightings stored for them."""
-    stored = warehouse.extracted_assets.count_by("source_file")
-    return (
-        warehouse.delivered_files.read()
-        .join(stored.withColumnRenamed("delivery", "run_no"), ["run_no", "source_file"], "left")
-        .groupBy("run_no", "delivery_date", "outcome")
-        .agg(F.sum("views").alias("views"), F.expr("coalesce(sum(count), 0) AS sightings"))
-    )
 
+    def __init__(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse,
+        run_ts: datetime | None = None,
+        tolerated: Collection[str] = (),
+        recheck: bool = False,
+        table: str = VIEWS,
+    ) -> None:
+        self._inputs, self._warehouse, self._table = inputs, warehouse, table
+        self._feed, self._landing = _FEEDS[table], Landing(inputs, table)
+        known_days = self._log.partitions() if warehouse.holds(self._feed.log) else []
+        self._folder_stamps = dict(self._stored(self._feed.folders))
+        self._held = self._stored(self._feed.quarantine)
+        self._waiting = [
+            row
+            for row in self._held
+            if not recheck and self._landing.stamp_of(row.source_file) == row.stamp
+        ]
+        changed = _names(self._held) - _names(self._waiting)
+        self._days = self._due_days(known_days, run_ts) | set(map(self._landing.date_of, changed))
+
+        self._earlier = local_rows(inputs.spark, schemas.ddl(schemas.DELIVERED_FILES), [])
+        if known_days:
+            self._earlier = self._log.read().where(F.col("delivery_date").isin(self._days))
+        self._new, self._faulty = self._new_files(recheck), []
+        if self._new:
+            self._findings = self._inspected()
+            faulty = self._findings.where(F.col("outcome") != SOUND)
+            self._faulty = faulty.select(*schemas.FAULTY_FILES).collect()
+        self._refuse_unless_usable(tolerated)
+
+    def record(self) -> Deliveries:
+        """Log the checks and update the quarantine. After a stop, unlogged files are checked again.
+
+        A file enters the quarantine before its check is logged, and leaves it only afterwards.
+        """
+        faulty, quarantined = _names(self._faulty), _names(self._waiting + self._faulty)
+        if faulty:
+            others = [row for row in self._held if row.source_file not in faulty]
+            self._store(self._feed.quarantine, schemas.FAULTY_FILES, others + self._faulty)
+        if self._table == VIEWS and any(file.is_repair for file in self._new):
+            self._note_repairs()
+        if self._new:
+            self._log_checks()
+        if _names(self._held) - quarantined:
+            self._store(self._feed.quarantine, schemas.FAULTY_FILES, self._waiting + self._faulty)
+        stamps = self._folder_stamps | self._landing.folder_stamps(self._days)
+        if stamps != self._folder_stamps:
+            self._store(self._feed.folders, schemas.LISTED_FOLDERS, stamps.items())
+        for row in self._faulty:
+            log.warning("%s is quarantined as %s: %s", row.source_file, row.outcome, row.cause)
+        return Deliveries(self._inputs, self._landing, self._warehouse, self._log, quarantined)
 
-def _days_to_list(landing: Landing, known: list[date], run_ts: datetime | None) -> set[date]:
-    if run_ts is None:
-        return set(landing.folders)
-    # A folder that is dated in the future must not close the current ones.
-    newest = max((day for day in known if day <= as_utc(run_ts).date()), default=UNDATED)
-    closed = [day for day in known if UNDATED < day < newest - DAY and day in landing.folders]
-    in_turn = {closed[slot_number(run_ts) % len(closed)]} if closed else set()
-    return landing.folders.keys() - set(closed) | in_turn
-
+    @property
+    def _log(self) -> LogTable:
+        return getattr(self._warehouse, self._feed.log)
+
+    def _stored(self, name: str) -> list[Row]:
+        is_declared = self._warehouse.holds(name)
+        return getattr(self._warehouse, name).read().collect() if is_declared else []
+
+    def _store(self, name: str, columns: schemas.Columns, rows: Collection[tuple]) -> None:
+        table: ListTable = getattr(self._warehouse, name)
+        table.replace(local_rows(table.spark, schemas.ddl(columns), rows).coalesce(1))
+
+    def _due_days(self, known: list[date], run_ts: datetime | None) -> set[date]:
+        folders = self._landing.folders
+        if run_ts is None:
+            return set(folders)
+        # A folder that is dated in the future must not close the current ones.
+        newest = max((day for day in known if day <= as_utc(run_ts).date()), default=UNDATED)
+        stamps = {day: ms for day, ms in self._folder_stamps.items() if day in folders}
+        unchanged = {day for day, ms in stamps.items() if ms and ms == folders[day].changed_ms}
+        closed = sorted(day for day, ms in stamps.items() if not ms and day < newest - DAY)
+        in_turn = {closed[slot_number(run_ts) % len(closed)]} if closed else set()
+        return folders.keys() - (unchanged - {newest}) - set(closed) | in_turn
+
+    def _new_files(self, recheck: bool) -> list[Row]:
+        """The listed files that were never checked as they are now."""
+        listing = self._landing.listing(self._days)
+        history = self._earlier.groupBy("source_file").agg(
+            F.max_by(F.struct("stamp", "outcome"), "run_no").alias("last"),
+            F.max(F.when(F.col("outcome") == SOUND, F.col("run_no"))).alias("replaces"),
+        )
+        is_due_again = F.lit(recheck) & (F.col("last.outcome") != SOUND)
+        return (
+            listing.join(history, "source_file", "left")
+            .where(F.expr("stamp IS DISTINCT FROM last.stamp") | is_due_again)
+            .selectExpr(*listing.columns, "last IS NOT NULL AS is_repair", "replaces")
+            .collect()
+        )
 
-def _new_files(listing: DataFrame, checks: DataFrame, recheck: bool) -> list[Row]:
-    """The listed files that were never checked as they are now."""
-    history = checks.groupBy("source_file").agg(
-        F.max_by(F.struct("stamp", "outcome"), "run_no").alias("last"),
-        F.max(F.when(F.col("outcome") == SOUND, F.col("run_no"))).alias("replaces"),
-    )
-    is_due_again = F.lit(recheck) & (F.col("last.outcome") != SOUND)
-    return (
-        listing.join(history, "source_file", "left")
-        .where(F.expr("stamp IS DISTINCT FROM last.stamp") | is_due_again)
-        .selectExpr(*listing.columns, "last IS NOT NULL AS is_repair", "replaces")
-        .collect()
-    )
+    def _inspected(self) -> DataFrame:
+        findings = self._landing.inspect(
+            _names(self._new),
+            F.collect_set(period_index(self._feed.event_time, HOUR)).alias("event_hours"),
+            F.min(self._feed.arrival_time).alias("first_arrival_ts"),
+            F.max(self._feed.arrival_time).alias("last_arrival_ts"),
+        )
+        return findings.join(local_rows(self._inputs.spark, _NEW_FILES, self._new), "source_file")
+
+    def _refuse_unless_usable(self, tolerated: Collection[str]) -> None:
+        faulty = self._waiting + self._faulty
+        faults = {(row.outcome, row.cause) for row in faulty} or {("empty", "has no rows")}
+        causes = sorted(cause for outcome, cause in faults if outcome not in tolerated)
+        if causes and not self._landing.has_files_besides(_names(faulty)):
+            raise InputError(f"no file of {self._table} is sound: {'; '.join(causes)}")
+
+    def _note_repairs(self) -> None:
+        """Note the hour of the first arrival that the repaired files have, or had before."""
+        repaired, marks = self._findings.where("is_repair"), self._warehouse.marks
+        before = self._earlier.join(repaired, "source_file", "left_semi")
+        arrivals = repaired.select("first_arrival_ts").union(before.select("first_arrival_ts"))
+        earliest = arrivals.agg(F.min(period_index("first_arrival_ts", HOUR))).first()[0]
+        if owed := {earliest, marks.get(_REPAIRED)} - {None}:
+            marks.set(_REPAIRED, max(min(owed), 0))
+
+    def _log_checks(self) -> None:
+        # The number is taken first, so that files which a stop left unlogged get a later one.
+        run_no = (self._warehouse.marks.get(self._feed.log) or 0) + 1
+        self._warehouse.marks.set(self._feed.log, run_no)
+        is_ahead = "array_max(event_hours) >= (unix_date(delivery_date) + 2) * 24"
+        self._log.append(
+            self._findings.selectExpr(
+                "*",
+                f"{run_no} AS run_no",
+                f"{run_no // _RUNS_PER_BLOCK} AS run_block",
+                f"if(outcome = '{SOUND}', row_count, 0) AS loaded_rows",
+                f"if({is_ahead}, 1, 0) AS is_ahead",
+            )
+        )
 
 
-def _inspected(landing: Landing, new: list[Row]) -> DataFrame:
-    findings = landing.inspect(
-        [file.source_file for file in new],
-        F.collect_set(period_index("view_ts", HOUR)).alias("view_hours"),
-        F.min("ingest_ts").alias("first_ingest_ts"),
-        F.max("ingest_ts").alias("last_ingest_ts"),
-    )
-    return findings.join(local_rows(landing.spark, _NEW_FILES, new), "source_file")
+def check_deliveries(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    run_ts: datetime | None = None,
+    tolerated: Collection[str] = (),
+) -> Deliveries:
+    """Make and record an :class:`Inspection` of the views."""
+    return Inspection(inputs, warehouse, run_ts, tolerated).record()
 
 
-def _has_sound_file(warehouse: Warehouse, recent_checks: DataFrame) -> bool:
-    logs = (recent_checks, warehouse.delivered_files.read())
-    return any(not checks.where(F.col("outcome") == SOUND).isEmpty() for checks in logs)
+def inspect_messages(inputs: Inputs, warehouse: Warehouse, run_ts: datetime) -> Inspection:
+    """An :class:`Inspection` of the messages, of which there need not be any."""
+    return Inspection(inputs, warehouse, run_ts, tolerated=["empty"], table=SMS)
 
 
-def _refuse(faulty: list[Row], tolerated: tuple[str, ...]) -> None:
-    faults = {(row.outcome, row.cause) for row in faulty} or {("empty", "has no rows")}
-    if causes := sorted(cause for outcome, cause in faults if outcome not in tolerated):
-        raise InputError(f"no file of {VIEWS} is sound: {'; '.join(causes)}")
+def repaired_since(warehouse: Warehouse) -> datetime | None:
+    """When the first views arrived that a repair has added or changed, until that is forgotten."""
+    hour = warehouse.marks.get(_REPAIRED)
+    return None if hour is None else EPOCH + hour * HOUR
 
 
-def _quarantine(warehouse: Warehouse, faulty: list[Row]) -> None:
-    rows = local_rows(warehouse.spark, schemas.ddl(schemas.FAULTY_FILES), faulty)
-    warehouse.quarantined_files.replace(rows.coalesce(1))
+def forget_repairs(warehouse: Warehouse) -> None:
+    warehouse.marks.clear(_REPAIRED)
 
 
-def _ask_for_recount(warehouse: Warehouse, repaired: DataFrame, checks: DataFrame) -> None:
-    """Note the earliest hour that the repaired files have views in, or had before."""
-    before = checks.join(repaired, "source_file", "left_semi")
-    hours = repaired.select("view_hours").union(before.select("view_hours"))
-    earliest = hours.agg(F.min(F.array_min("view_hours"))).first()[0]
-    if owed := {earliest, warehouse.marks.get(_RECOUNT)} - {None}:
-        warehouse.marks.set(_RECOUNT, min(max(min(owed), 0), _hour_number(datetime.max)))
+def delivery_log(warehouse: Warehouse) -> DataFrame:
+    """Per run, delivery date and outcome, the views loaded and the sightings stored for them."""
+    stored = warehouse.extracted_assets.count_by("source_file")
+    return (
+        warehouse.delivered_files.read()
+        .join(stored.withColumnRenamed("delivery", "run_no"), ["run_no", "source_file"], "left")
+        .groupBy("run_no", "delivery_date", "outcome")
+        .agg(F.sum("loaded_rows").alias("views"), F.expr("coalesce(sum(count), 0) AS sightings"))
+    )
 
 
-def _log_checks(warehouse: Warehouse, findings: DataFrame) -> None:
-    # The number is taken first, so that files which a stop left unlogged get a later one.
-    run_no = (warehouse.marks.get(_LAST_RUN) or 0) + 1
-    warehouse.marks.set(_LAST_RUN, run_no)
-    is_ahead = "array_max(view_hours) >= (unix_date(delivery_date) + 2) * 24"
-    warehouse.delivered_files.append(
-        findings.selectExpr(
-            "*",
-            f"{run_no} AS run_no",
-            f"{run_no // _RUNS_PER_BLOCK} AS run_block",
-            f"if(outcome = '{SOUND}', row_count, 0) AS views",
-            f"if({is_ahead}, 1, 0) AS is_ahead",
-        )
-    )
+def _names(files: list[Row]) -> frozenset[str]:
+    return frozenset(file.source_file for file in files)
 
 
 def _hour_number(moment: datetime) -> int:

@@ -27,7 +27,7 @@ from threatflow.functions.timegrid import (
 )
 from threatflow.operators import quality, sketches, traffic
 from threatflow.operators.views import clean_views, triage_views
-from threatflow.plans.intake import Deliveries, check_deliveries
+from threatflow.plans.intake import Deliveries, check_deliveries, forget_repairs, repaired_since
 from threatflow.session import materialize
 from threatflow.sources.inputs import CYCLE_RUNS, VIEWS, Inputs
 from threatflow.sources.tables import Table, remembered_partitions
@@ -38,7 +38,7 @@ def load_clean_views(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
 ) -> None:
     """Load the views filed under the dates in ``[start, end)``; quarantine the unusable ones."""
-    raw_views = _all_deliveries(inputs, warehouse, warehouse.triaged_views).viewed()
+    raw_views = _all_deliveries(inputs, warehouse, warehouse.triaged_views).covering()
     if not inputs.is_partitioned_by(VIEWS, "view_date"):
         raw_views = raw_views.hint("rebalance", "view_date")
     warehouse.triaged_views.replace_window(triage_views(raw_views), start, end, come_by_date=True)
@@ -89,7 +89,7 @@ def run_views_5min(
     """Recount the trailing buckets from the views that had arrived by ``run_ts``."""
     run_ts = require_slot(run_ts)
     start = require_slot(run_ts - settings.lateness)
-    raw_views = check_deliveries(inputs, warehouse, run_ts).viewed(start, run_ts)
+    raw_views = check_deliveries(inputs, warehouse, run_ts).covering(start, run_ts)
     arrived = raw_views.where(F.col("ingest_ts") <= instant(run_ts))
     store_buckets(_filed_since(arrived, start), warehouse, start, run_ts)
     warehouse.buckets.expire(settings.retention.bucket_cutoff(run_ts))
@@ -117,15 +117,15 @@ def refresh_traffic(
     """Bring the buckets and the profile up to ``run_ts``, and flag that run's spikes from them.
 
     The first run builds the history that its baseline needs. Later runs recount only from the
-    lateness limit of the last finished run, which also closes the gap after an outage, or from the
-    first view of a file that has been repaired since. A finished day's profile is rebuilt for as
-    long as its buckets are.
+    lateness limit of the last finished run, which also closes the gap after an outage, or from that
+    of a file which has been repaired since. A finished day's profile is rebuilt for as long as its
+    buckets are.
     """
     warehouse, run_ts = deliveries.warehouse, require_slot(run_ts)
-    repaired = deliveries.repaired_since()
+    repaired = repaired_since(warehouse)
     history_start = traffic.baseline_start(run_ts, settings.anomaly)
     start = max(history_start - HOUR, _recount_from(warehouse, run_ts, repaired, settings))
-    raw_views = deliveries.viewed(start, run_ts)
+    raw_views = deliveries.covering(start, run_ts)
     if settings.prune_by_view_date:
         trailing = run_ts - settings.lateness
         # Only a first run, or one after an outage, also counts views before the trailing window.
@@ -137,7 +137,7 @@ def refresh_traffic(
         store_profile(warehouse, max(midnight(start), history_start), midnight(run_ts))
     store_runs(_flag_runs(warehouse, run_ts, run_ts, settings), warehouse, run_ts, run_ts)
     if repaired and warehouse.traffic_runs.latest_before() == run_ts:
-        deliveries.forget_repairs()
+        forget_repairs(warehouse)
 
     # Whole dates expire without a rewrite, so the date that the cutoff splits is left for later.
     retention = settings.retention
@@ -160,7 +160,9 @@ def _recount_from(
 
     They have when a very old slot is run again.
     """
-    settled = min(_settled_until(warehouse, run_ts, settings), repaired or run_ts)
+    settled = _settled_until(warehouse, run_ts, settings)
+    if repaired:
+        settled = min(settled, require_slot(repaired - settings.lateness))
     if settled >= midnight(run_ts):
         return settled
     are_kept = any(day < settled.date() for day in warehouse.buckets.partitions())
@@ -224,7 +226,7 @@ def repair_profile(
     Only the dates with a changed row are rewritten.
     """
     span = (start and start - HOUR, end)
-    raw_views = _all_deliveries(inputs, warehouse, warehouse.profile).viewed(*span)
+    raw_views = _all_deliveries(inputs, warehouse, warehouse.profile).covering(*span)
     buckets = traffic.views_5min(clean_views(raw_views), *span)
     final = materialize(traffic.hourly_offset_profile(buckets, start, end))
     stored = warehouse.profile.read(start, end)
@@ -255,7 +257,7 @@ def _rebuild_layers(
     history_start = traffic.baseline_start(first, settings.anomaly)
     deliveries = _all_deliveries(inputs, warehouse, warehouse.buckets)
     span = (history_start - HOUR, last)
-    store_buckets(deliveries.viewed(*span), warehouse, *span)
+    store_buckets(deliveries.covering(*span), warehouse, *span)
     store_profile(warehouse, history_start, midnight(last))
 
 
@@ -284,7 +286,7 @@ def _complete_layers(
     ]
     deliveries = _all_deliveries(inputs, warehouse, warehouse.buckets)
     for start, end in merged_spans(bucket_spans):
-        store_buckets(deliveries.viewed(start, end), warehouse, start, end)
+        store_buckets(deliveries.covering(start, end), warehouse, start, end)
     for start, end in profile_spans:
         store_profile(warehouse, start, end)
 

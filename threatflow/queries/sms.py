@@ -20,7 +20,8 @@ def sms_domains(spark: SparkSession, folder: str) -> DataFrame:
 def sms_blocking_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Store and return a decision on each message of the last hour that names a domain."""
     warehouse = warehouse_with_signals(spark, folder, run_ts)
-    run_sms_blocking(Dataset(spark, folder), warehouse, run_ts)
+    messages = Dataset(spark, folder).require(SMS, may_be_empty=True)
+    run_sms_blocking(messages, warehouse, run_ts)
     return warehouse.sms_blocks.snapshot(run_ts)
 
 

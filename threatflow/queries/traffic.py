@@ -43,7 +43,7 @@ def views_5min_job(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS)
     """The bucket table after a full load an hour ago, a run since, and a run now with its retry."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
     loaded_at = run_ts - HOUR
-    raw_views = check_deliveries(data, warehouse).viewed(end=loaded_at)
+    raw_views = check_deliveries(data, warehouse).covering(end=loaded_at)
     arrived = raw_views.where(F.col("ingest_ts") <= instant(loaded_at))
     jobs.store_buckets(arrived, warehouse, end=loaded_at)
     for slot in (run_ts - HOUR / 2, run_ts, run_ts):

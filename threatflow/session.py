@@ -93,13 +93,11 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders directly in a folder. Any other path has none."""
+def folder_entries(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names directly in a folder, if it is one, with the times of their last changes."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.isDirectory(location):
-        return []
-    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
-    return [entry.getName() for entry in entries]
+    entries = filesystem.listStatus(location) if filesystem.isDirectory(location) else []
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in entries}
 
 
 def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:

@@ -38,7 +38,7 @@ class Inputs:
     Attributes:
         folder: a folder that holds each as ``<table>.parquet``, a file or a folder of files. Or
             ``catalog:<database>`` for tables in Spark's catalog. These may have any format, except
-            that the views are checked file by file, and so must be Parquet or ORC.
+            that views and messages are checked file by file, and must be Parquet or ORC.
         paths: the files or folders of the tables that lie somewhere else.
     """
 
@@ -65,7 +65,8 @@ class Inputs:
         """The table with its declared schema."""
         if name := self._catalog_name(table):
             return _declared(self.spark.table(name), table)
-        return self.spark.read.schema(ddl(INPUTS[table])).parquet(self.path(table))
+        stored = self.spark.read.schema(ddl(INPUTS[table])).parquet(self.path(table))
+        return stored.select(*INPUTS[table])
 
     def read_as_stored(self, table: str) -> DataFrame:
         """The table with whatever columns it really has."""
@@ -85,7 +86,7 @@ class Inputs:
         if is_file(self.spark, path):
             folder, _, file = path.rpartition("/")
             path = f"{folder}/{{{file}}}"
-        return reader.schema(ddl(INPUTS[table])).parquet(path)
+        return reader.schema(ddl(INPUTS[table])).parquet(path).select(*INPUTS[table])
 
     def require(self, table: str, may_be_empty: bool = False) -> DataFrame:
         """Like :meth:`read`, but stop on a missing column or an empty table.

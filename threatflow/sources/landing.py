@@ -1,16 +1,17 @@
 """The files in which a table is delivered: listing them, and checking each one by itself.
 
-A feed that has a folder for each day of arrival, such as ``delivery_date=2024-01-30``, can be
-listed a few days at a time. All other files count as :data:`UNDATED`.
+A feed with a folder for each day, named like ``delivery_date=2024-01-30`` or by its ``view_date``,
+can be listed a day at a time. All other files count as :data:`UNDATED`.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Set
 from datetime import date
 from functools import cached_property, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatflow.session import (
-    entry_names,
     file_status,
+    folder_entries,
     has_match,
     is_file,
     literal_path,
@@ -33,8 +34,11 @@ from threatflow.sources.schemas import INPUTS, ddl
 
 UNDATED = date(1970, 1, 1)
 SOUND = "loaded"
+FAULTS = ("unreadable", "missing_column", "empty")
 
-_DATED_FOLDER = re.compile(r"delivery_date=(\d{4}-\d\d-\d\d)")
+_DATED_FOLDER = re.compile(r"(?:delivery|view)_date=(\d{4}-\d\d-\d\d)")
+# In these file systems, unlike in object stores, a folder's time changes with its entries.
+_TRUE_FOLDERS = ("file:", "hdfs:", "viewfs:")
 # Spark fills a column that a file lacks with its default. No real column holds only these values.
 _ABSENT = {
     "string": "'<this file has no such column>'",
@@ -46,6 +50,13 @@ _ABSENT = {
 _MAX_EMPTY_BYTES = 256 << 10
 
 
+class Folder(NamedTuple):
+    """What to list for one date, and when that last changed if the storage can tell."""
+
+    paths: list[str]
+    changed_ms: int | None = None
+
+
 class Landing:
     """One input table as files. A folder is listed once for each such object.
 
@@ -59,19 +70,29 @@ class Landing:
         self._names: dict[date, set[str]] = {}
 
     @cached_property
-    def folders(self) -> dict[date, list[str]]:
-        """What to list for each delivery date."""
-        if not has_match(self.spark, f"{literal_path(self._root)}/delivery_date=*"):
-            return {UNDATED: [self._root]}
-        folders = defaultdict(list)
-        for name in entry_names(self.spark, self._root):
+    def folders(self) -> dict[date, Folder]:
+        if not has_match(self.spark, f"{literal_path(self._root)}/*_date=*"):
+            return {UNDATED: Folder([self._root])}
+        paths, times = defaultdict(list), defaultdict(int)
+        for name, changed_ms in folder_entries(self.spark, self._root).items():
             if not name.startswith(("_", ".")):
-                folders[_date_in(name)].append(f"{self._root}/{name}")
-        return dict(folders)
+                paths[_date_in(name)].append(f"{self._root}/{name}")
+                times[_date_in(name)] = max(times[_date_in(name)], changed_ms)
+        can_tell = self._root.startswith(_TRUE_FOLDERS)
+        return {day: Folder(own, times[day] if can_tell else None) for day, own in paths.items()}
+
+    def folder_stamps(self, listed_days: Collection[date]) -> dict[date, int | None]:
+        """The times of dated folders from before their listing. A subfolder makes one useless."""
+        return {
+            day: None if any(map(self._is_nested, self._names[day])) else folder.changed_ms
+            for day, folder in self.folders.items()
+            if day in listed_days and day != UNDATED
+        }
 
     def listing(self, days: Collection[date]) -> DataFrame:
         """The ``source_file``, ``delivery_date`` and ``stamp`` of those dates' files."""
-        paths = [literal_path(path) for day in days for path in self.folders.get(day, ())]
+        folders = (self.folders[day] for day in days if day in self.folders)
+        paths = [literal_path(path) for folder in folders for path in folder.paths]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         named = [(name, self.date_of(name)) for name in map(_canonical, files.inputFiles())]
         self._names |= {day: set() for day in days}
@@ -87,19 +108,20 @@ class Landing:
             .toDF("source_file", "delivery_date", "stamp")
         )
 
-    def all_files(self) -> list[str]:
-        self.listing(self.folders)
-        return sorted(set().union(*self._names.values()))
+    def all_files(self) -> set[str]:
+        self._list_once(self.folders.keys())
+        return set().union(*self._names.values())
 
-    def existing(self, files: Collection[str]) -> list[str]:
+    def has_files_besides(self, files: frozenset[str]) -> bool:
+        return any(own - files for own in self._names.values()) or bool(self.all_files() - files)
+
+    def existing(self, files: Collection[str]) -> set[str]:
         """Those of the files that are still there."""
-        if unlisted := set(map(self.date_of, files)) - self._names.keys():
-            self.listing(unlisted)
-        return sorted(file for file in files if file in self._names[self.date_of(file)])
+        self._list_once(set(map(self.date_of, files)))
+        return {file for file in files if file in self._names[self.date_of(file)]}
 
     def date_of(self, file: str) -> date:
-        folder = unquote(file).removeprefix(f"{self._root}/").partition("/")[0]
-        return _date_in(folder)
+        return _date_in(self._steps_to(file)[0])
 
     def stamp_of(self, file: str) -> str | None:
         """One file's stamp, or none if it is gone."""
@@ -150,6 +172,16 @@ class Landing:
         found = facts.withColumns({"outcome": finding[0], "cause": finding[1]})
         return found.fillna({"row_count": 0}).drop("promised", "lacking", "error")
 
+    def _list_once(self, days: Set[date]) -> None:
+        if unlisted := days - self._names.keys():
+            self.listing(unlisted)
+
+    def _steps_to(self, file: str) -> list[str]:
+        return unquote(file).removeprefix(f"{self._root}/").split("/")
+
+    def _is_nested(self, file: str) -> bool:
+        return len(self._steps_to(file)) > 2
+
     def _footers(self, files: Collection[str]) -> DataFrame:
         """What the small ones of the files say of themselves, or why they cannot be opened."""
         whole = self.spark.read.load([literal_path(unquote(file)) for file in files], "binaryFile")
@@ -171,7 +203,7 @@ class Landing:
         base = self._root.rpartition("/")[0] if is_file(self.spark, self._root) else self._root
         # One scan takes only files that lie in the same kinds of partition folders.
         by_layout = defaultdict(list)
-        for path in map(unquote, files):
+        for path in map(unquote, sorted(files)):
             by_layout[tuple(re.findall("/([^/=]+)=[^/]*(?=/)", path))].append(literal_path(path))
         scans = [
             self.spark.read.load(paths, self._format, schema, basePath=base, **options).select(

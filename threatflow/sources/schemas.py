@@ -94,12 +94,13 @@ FAULTY_FILES = {
 DELIVERED_FILES = {
     "run_no": "int",
     **FAULTY_FILES,
-    "views": "bigint",
-    "view_hours": "array<bigint>",
-    "first_ingest_ts": "timestamp",
-    "last_ingest_ts": "timestamp",
+    "loaded_rows": "bigint",
+    "event_hours": "array<bigint>",
+    "first_arrival_ts": "timestamp",
+    "last_arrival_ts": "timestamp",
     "replaces": "int",
 }
+LISTED_FOLDERS = {"delivery_date": "date", "changed_ms": "bigint"}
 
 # Traffic layers.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import cached_property
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,10 @@ _VIEWS = {
         "kind = 'script'",
     ),
 }
+_FILE_LOG = (
+    schemas.DELIVERED_FILES,
+    {"delivery_date": "date", "run_block": "int", "is_ahead": "int"},
+)
 # A reader holds a whole row group, and by default the writer measures one only now and then.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": str(32 << 20),
@@ -37,6 +42,16 @@ _SMALL_ROW_GROUPS = {
 }
 
 
+class _DeclaredOnce(cached_property):
+    """Makes other threads wait, since a table that is being adopted looks empty for a moment."""
+
+    def __get__(self, warehouse: Warehouse | None, owner: type | None = None) -> Any:
+        if warehouse is None:
+            return self
+        with warehouse.declaring.setdefault(self.attrname, Lock()):
+            return super().__get__(warehouse, owner)
+
+
 def _table(kind: type, name: str, *layout: Any, views: tuple[str, ...] = (), **options: Any) -> Any:
     def declare(warehouse: Warehouse) -> Any:
         qualified, location = f"{warehouse.database}.{name}", f"{warehouse.location}/{name}"
@@ -46,7 +61,7 @@ def _table(kind: type, name: str, *layout: Any, views: tuple[str, ...] = (), **o
             _view(warehouse, view, table.name)
         return table
 
-    return cached_property(declare)
+    return _DeclaredOnce(declare)
 
 
 def _view(warehouse: Warehouse, name: str, source: str) -> View:
@@ -63,13 +78,12 @@ class Warehouse:
     """All stored layers under one folder. A table is declared when it is first used."""
 
     marks = _table(MarkTable, "job_marks")
-    delivered_files = _table(
-        LogTable,
-        "delivered_files",
-        schemas.DELIVERED_FILES,
-        {"delivery_date": "date", "run_block": "int", "is_ahead": "int"},
-    )
+    delivered_files = _table(LogTable, "delivered_files", *_FILE_LOG)
     quarantined_files = _table(ListTable, "quarantined_files", schemas.FAULTY_FILES)
+    listed_folders = _table(ListTable, "listed_folders", schemas.LISTED_FOLDERS)
+    delivered_sms_files = _table(LogTable, "delivered_sms_files", *_FILE_LOG)
+    quarantined_sms_files = _table(ListTable, "quarantined_sms_files", schemas.FAULTY_FILES)
+    listed_sms_folders = _table(ListTable, "listed_sms_folders", schemas.LISTED_FOLDERS)
 
     triaged_views = _table(
         DailyTable,
@@ -184,6 +198,7 @@ class Warehouse:
                 each shuffle partition.
         """
         self.spark = spark
+        self.declaring: dict[str, Lock] = {}
         self._wanted_buckets = key_buckets or task_count(spark)
         self.location = location.rstrip("/")
         digest = hashlib.sha256(self.location.encode()).hexdigest()
@@ -200,7 +215,7 @@ class Warehouse:
         """A new, empty warehouse in the session's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
-    @cached_property
+    @_DeclaredOnce
     def key_buckets(self) -> int:
         """The dimensions' buckets. Their files do not tell this number, so it is stored too."""
         if self.marks.get("key_buckets") is None:
