@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 
@@ -95,3 +97,16 @@ def test_without_variance_there_are_no_components(spark, vectors):
 def test_a_variance_beyond_doubles_is_refused(spark):
     with pytest.raises(ValueError, match="overflows"):
         fit_whitening(table(spark, "embeddings", enumerate([[1e200], [-1e200]])))
+
+
+def test_nothing_that_is_broadcast_needs_the_library_on_the_executors(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def watched(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched)
+    stored = table(spark, "embeddings", enumerate([[1.0], [3.0]]))
+    assert rows(whiten(stored, fit_whitening(stored)), "whitened") == [([-1.0],), ([1.0],)]
+    assert sent and not any(b"threatflow" in value for value in sent)

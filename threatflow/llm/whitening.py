@@ -19,7 +19,7 @@ All functions here treat odd rows alike:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -109,10 +109,11 @@ def whiten(
     It is null for a vector with more dimensions than the model, too.
     """
     dimensions = len(model.sums)
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    # A broadcast names a class instead of carrying it, and executors may not have the library.
+    fields = rows.sparkSession.sparkContext.broadcast(astuple(model))
 
     def project(vectors: pa.Array) -> dict[str, pa.Array]:
-        whitened = shared.value.apply(_matrix(vectors, dimensions))
+        whitened = Whitening(*fields.value).apply(_matrix(vectors, dimensions))
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * whitened.shape[1]
         return {result: pa.ListArray.from_arrays(offsets, whitened.ravel(), mask=vectors.is_null())}
 
