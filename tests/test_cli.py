@@ -23,6 +23,8 @@ def test_settings_are_read_from_toml():
     expected = Settings(AnomalyRule(min_views=5), lateness=6 * HOUR, suspicious_score=1.0)
     assert Settings.from_toml(text) == expected
     assert Settings.from_toml("prune_by_view_date = true").prune_by_view_date
+    limited = Settings.from_toml("scoring_capacity = 9\ndimensions_as_of = 2024-01-30T12:10:00Z")
+    assert limited == Settings(scoring_capacity=9, dimensions_as_of=T)
     with pytest.raises(ValueError, match="latenes"):
         Settings.from_toml("latenes = 3")
 
