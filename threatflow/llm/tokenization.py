@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatflow.llm.arrays import scramble
 from threatflow.llm.batches import annotate, text_of
 from threatflow.llm.pieces import Vocabulary
 
@@ -24,13 +25,16 @@ def encode_texts(
     dropout: float = 0.1,
     seed: int = 0,
     key: Sequence[str] = ("doc_id",),
+    vary_copies: bool = False,
 ) -> DataFrame:
     """Add each whole ``text``'s ``token_ids`` and ``n_tokens``, in one pass without a shuffle.
 
     Every candidate merge is skipped with probability ``dropout``. At 0 the ids are SentencePiece's
     own, and at 1 they are single characters. The skips follow from ``seed`` and the row's ``key``
     columns alone, so reruns and retried tasks agree; use a new seed for each epoch. ``round_trip``
-    says whether the ids decode to the text, as they should for any text.
+    says whether the ids decode to the text, as they should for any text. With ``vary_copies``, a
+    row's skips also depend on how many rows right before it in its task have the same key. Mixing
+    leaves a document's copies side by side, so this sets them apart without a shuffle.
 
     A null text is an empty one, and has no tokens. Null keys are keys like any other, and repeated
     rows get equal ids. Columns with the three names are replaced, and all others are kept. An empty
@@ -39,8 +43,19 @@ def encode_texts(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
 
+    previous, copy = None, 0
+
+    def varied(keys: np.ndarray) -> np.ndarray:
+        nonlocal previous, copy
+        copies = np.zeros(len(keys), np.uint64)
+        for row, current in enumerate(keys.tolist()):
+            previous, copy = current, copy + 1 if current == previous else 0
+            copies[row] = copy
+        return keys ^ scramble(copies).view(np.int64)
+
     def encode(texts: pa.Array, keys: pa.Array) -> dict[str, Any]:
-        ids = vocabulary.encode(texts, keys.to_numpy(), dropout)
+        draws = varied(keys.to_numpy()) if vary_copies else keys.to_numpy()
+        ids = vocabulary.encode(texts, draws, dropout)
         return {
             "token_ids": ids,
             "n_tokens": pc.list_value_length(ids),
@@ -57,24 +72,6 @@ def encode_texts(
     )
 
 
-def copy_number(*columns: str) -> Column:
-    """A row's place, from 0, among the equal rows right before it. As a key, it sets copies apart.
-
-    Mixing leaves a document's copies side by side, so no text has to be shuffled to count them.
-    """
-
-    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous, count = None, 0
-        for batch in batches:
-            numbers = np.zeros(len(batch), np.int64)
-            for row, current in enumerate(batch.to_pylist()):
-                previous, count = current, count + 1 if current == previous else 0
-                numbers[row] = count
-            yield pa.array(numbers)
-
-    return F.arrow_udf(number, "long").asNondeterministic()(F.xxhash64(*columns))
-
-
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set ``text`` to what each row's ``token_ids`` spell, however they were segmented.
 
