@@ -136,9 +136,8 @@ def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, odd):
 
     def apply(stage):
         result = stage(spark, docs, odd)
-        if stage is not corpus_pipeline.encode:
-            assert result.columns == docs.columns
-            assert_clashes_kept(result)
+        assert result.columns == docs.columns or stage is corpus_pipeline.encode
+        assert_clashes_kept(result)
         return Counter(doc_id for (doc_id,) in rows(result, "doc_id"))
 
     stages = (lambda stage=stage: apply(stage) for _, stage in corpus_pipeline.STAGES)
@@ -154,3 +153,9 @@ def test_each_stage_alone_takes_odd_rows_and_clashing_columns(spark, odd):
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert "token_ids" in result.columns and result.isEmpty()
+
+
+def test_the_pipeline_asks_for_its_vocabulary_before_any_work(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(None, "unread")
