@@ -181,7 +181,7 @@ def test_a_download_is_scored_whole_but_never_held_whole(spark, dataset, warehou
     )
     warehouse.downloads.append(frame(spark, schemas.DOWNLOADS, []).unionByName(download, True))
     for file in map(pq.read_metadata, stored_files(warehouse.downloads.location)):
-        assert max(file.row_group(n).num_rows for n in range(file.num_row_groups)) <= 50
+        assert max(file.row_group(n).num_rows for n in range(file.num_row_groups)) <= 12
 
     largest_batch = spark.sparkContext.accumulator(0, Largest())
     map_in_arrow = type(download).mapInArrow

@@ -34,8 +34,11 @@ _FILE_LOG = (
     schemas.DELIVERED_FILES,
     {"delivery_date": "date", "run_block": "int", "is_ahead": "int"},
 )
-# A reader holds a whole row group, and by default the writer measures one only now and then.
+# A reader holds a whole row group unpacked. By default the writer measures one only now and then,
+# and only as packed, which says little about a hostile download.
 _SMALL_ROW_GROUPS = {
+    "compression": "none",
+    "parquet.enable.dictionary#payload": "false",
     "parquet.block.size": str(32 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
