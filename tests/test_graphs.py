@@ -117,5 +117,37 @@ def test_a_family_just_below_the_threshold_is_never_paired_up(dataset, size):
     assert candidate_pairs(*sides, 0.8).count() < size < prefixes.count()
 
 
+def templated_kit(size):
+    """Made-up scripts that fill 20 slots with one of four names. Every tenth has a near copy."""
+    draw = random.Random(20)
+
+    def name(length):
+        return "".join(draw.choices(ascii_letters, k=length))
+
+    slots = [(name(12), [name(8) for _ in range(4)]) for _ in range(20)]
+    fillings = [[draw.randrange(4) for _ in slots] for _ in range(size)]
+    for number in range(0, size, 10):
+        changed = draw.sample(range(20), draw.randint(2, 5))
+        fillings[number] = [(n + (at in changed)) % 4 for at, n in enumerate(fillings[number + 1])]
+    bodies = (
+        "".join(f"{call}({values[choice]});" for (call, values), choice in zip(slots, filling))
+        for filling in fillings
+    )
+    return [script(body, number % 2, [], True) for number, body in enumerate(bodies)]
+
+
+@pytest.mark.parametrize("size", [200, 1_600])
+def test_the_candidates_of_a_templated_kit_grow_only_with_its_near_copies(dataset, size):
+    scripts = shingled_scripts(dataset(dim_scripts=templated_kit(size)).assets())
+    prefixes = rare_prefixes(scripts, 0.8)
+    pairs = candidate_pairs(prefixes.where("NOT is_flagged"), prefixes.where("is_flagged"), 0.8)
+    assert 0 < pairs.count() < size
+    assert prefixes.count() < 15 * size
+
+
+def test_no_variant_in_a_templated_kit_is_missed(dataset):
+    assert_variants_match_all_pairs(dataset(dim_scripts=templated_kit(600)))
+
+
 def test_variants_in_the_sample(spark, data_dir):
     assert_variants_match_all_pairs(Dataset(spark, str(data_dir / "sf0.1")))

@@ -3,6 +3,10 @@
 Similarity is the Jaccard index of two scripts' sets of five-character substrings. Each script's
 shingles are ordered from rare to common. Two scripts can only be similar enough if the first
 shingle that they share comes early in both (Xiao, Wang, Lin and Yu, 2008), so no pair is missed.
+
+The scripts of a kit that fills its slots from short lists have no rare shingle, and so most of them
+do meet. A parity bitmap of each script (Sandes, Teodoro and Melo, 2020) rules such pairs out within
+the join, before they are shuffled or their shingles fetched. That misses no pair either.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ SHINGLE_LENGTH = 5
 _WAVE_GROWTH = 8
 # Keeps a rounding error from ruling out a pair that is exactly at the threshold.
 _LEEWAY = 1e-6
+# The 64-bit words of a bitmap. It tells scripts apart that have up to about two shingles per bit.
+_PARITY = [f"parity_{word}" for word in range(32)]
 
 
 def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -36,7 +42,7 @@ def script_variants(assets: DataFrame, threshold: float = 0.8) -> DataFrame:
     prefixes = rare_prefixes(scripts, threshold)
     searching, flagged = prefixes.where("NOT is_flagged"), prefixes.where("is_flagged")
 
-    most_crowded = flagged.groupBy("shingle").count().agg(F.max("count")).first()[0] or 1
+    most_crowded = flagged.groupBy("token").count().agg(F.max("count")).first()[0] or 1
     waves = max(1, math.ceil(math.log(most_crowded, _WAVE_GROWTH)))
     draw = (F.pmod(F.xxhash64("script_id"), 2**53) + 1) / 2**53
     waves_to_come = F.least(F.floor(-F.log(float(_WAVE_GROWTH), draw)), F.lit(waves - 1))
@@ -66,9 +72,10 @@ def shingled_scripts(assets: DataFrame) -> DataFrame:
 
 
 def rare_prefixes(scripts: DataFrame, threshold: float) -> DataFrame:
-    """The shingles that can be the first one that a script shares with a partner.
+    """The ``token``s that can be the first one that a script shares with a partner.
 
-    Each comes with the script's ``size``, and the ``rest`` of its shingles from that one on.
+    Shingles that occur in exactly the same scripts, like those of one long name, are one token.
+    Each has the script's ``size`` and bitmap, and the ``rest`` of its shingles from there on.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be in (0, 1]")
@@ -76,40 +83,58 @@ def rare_prefixes(scripts: DataFrame, threshold: float) -> DataFrame:
         "script_id", "is_flagged", "size", "explode(shingles) AS shingle"
     )
     # A shingle that only one side has comes first, and is shared by no pair.
-    pair_counts = (
+    tokens = (
         postings.groupBy("shingle")
-        .agg(F.expr("double(count_if(is_flagged)) * count_if(NOT is_flagged) AS pairs"))
+        .agg(
+            F.expr("double(count_if(is_flagged)) * count_if(NOT is_flagged) AS pairs"),
+            F.expr("bit_xor(xxhash64(script_id)) AS token"),
+        )
         .where("pairs > 0")
     )
-    commonest_first = Window.partitionBy("script_id").orderBy(F.desc("pairs"), "shingle")
-    return materialize(
-        skew_join(postings, pair_counts, ["shingle"])
-        .withColumn("rest", F.row_number().over(commonest_first))
+    commonest_first = Window.partitionBy("script_id").orderBy(F.desc("pairs"), "token")
+    prefixes = (
+        skew_join(postings, tokens, ["shingle"])
+        .repartition("script_id")
+        .groupBy("script_id", "is_flagged", "size", "pairs", "token")
+        .count()
+        .withColumn("rest", F.sum("count").over(commonest_first))
         .where(F.col("rest") + _LEEWAY >= threshold * F.col("size"))
-        .drop("pairs")
+        .drop("pairs", "count")
     )
+    return materialize(prefixes.join(_bitmaps(postings), "script_id"))
+
+
+def _bitmaps(postings: DataFrame) -> DataFrame:
+    """A shingle flips one bit, so bitmaps differ in no more bits than their sets in shingles."""
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), len(_PARITY))
+    words = (F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(len(_PARITY)))
+    return postings.groupBy("script_id").agg(*words).toDF("script_id", *_PARITY)
 
 
 def candidate_pairs(searching: DataFrame, flagged: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that meet at a shingle with enough shingles left on both sides, once per meeting.
+    """The pairs with like bitmaps that meet at a token with enough shingles left, once per meeting.
 
     The smaller script of a pair must leave enough even for a partner of its own size. Each join
-    has only such leading shingles on one side, so scripts that merely share a common core never
+    has only such leading tokens on one side, so scripts that merely share a common core never
     meet at all.
     """
 
-    def leaves_enough(rest: Column, sizes: Column) -> Column:
-        return rest * (1 + threshold) + _LEEWAY >= sizes * threshold
+    def is_enough(shared: Column, sizes: Column) -> Column:
+        return shared * (1 + threshold) + _LEEWAY >= sizes * threshold
 
     def meetings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-        theirs = theirs.selectExpr("shingle", "struct(script_id, size, rest) AS similar")
+        similar = F.struct("script_id", "size", "rest", *_PARITY).alias("similar")
+        sizes = F.expr("size + similar.size")
+        unlike = F.expr(" + ".join(f"bit_count({word} ^ similar.{word})" for word in _PARITY))
         return (
-            skew_join(ours, theirs, ["shingle"])
-            .where(leaves_enough(F.least("rest", "similar.rest"), F.expr("size + similar.size")))
+            skew_join(ours, theirs.select("token", similar), ["token"])
+            .where(is_enough(F.least("rest", "similar.rest"), sizes))
+            .where(is_enough((sizes - unlike) / 2, sizes))
             .selectExpr("script_id", "similar.script_id AS similar_script_id")
         )
 
-    leads = leaves_enough(F.col("rest"), 2 * F.col("size"))
+    leads = is_enough(F.col("rest"), 2 * F.col("size"))
     return meetings(searching.where(leads), flagged).union(
         meetings(searching.where(~leads), flagged.where(leads))
     )
