@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import smallest_reachable, table, with_clashes
 from tests.support import rows
-from threatflow.llm.embedding_dedup import IndexSettings, link_embeddings
+from threatflow.llm.embedding_dedup import IndexSettings, link_embeddings, route_to_tiles
 from threatflow.llm.linking import local_roots
 from threatflow.llm.multi_index import fit_multi_index
 
@@ -67,7 +67,8 @@ def test_the_search_widens_when_real_links_are_harder_to_find_than_the_codebooks
     assert found[0][4] >= 0.99
 
 
-def test_a_family_of_a_third_of_all_rows_is_counted_exactly_in_tiles(spark):
+@pytest.mark.parametrize("limits", [{}, {"tile_pairs": 64 * 64}, {"block_values": 1_024}])
+def test_a_family_of_a_third_of_all_rows_is_counted_exactly_in_tiles(spark, limits):
     draw = np.random.default_rng(3)
     others = unit(draw.standard_normal((500, 32)))
     family = turned(draw, np.tile(others[0], (260, 1)), 0.98)
@@ -77,12 +78,42 @@ def test_a_family_of_a_third_of_all_rows_is_counted_exactly_in_tiles(spark):
     vectors = draw.permutation(np.vstack([others, family, family[:40], 7 * np.array(chain)]))
     links = true_links(vectors)
     components = smallest_reachable(len(vectors), np.argwhere(links))
-    assert linked(spark, vectors, target_recall=1.0, tile_rows=64) == [
+    assert linked(spark, vectors, target_recall=1.0, tile_rows=64, **limits) == [
         (row, links[row].sum(), component, row == component, 1.0)
         for row, component in enumerate(components)
     ]
 
 
+def routed(spark, vectors, index, **settings):
+    frame = table(spark, "embeddings", enumerate(vectors.tolist()))
+    points = frame.selectExpr("vec_id AS node", "1L AS copies", "embedding")
+    return route_to_tiles(points, index, IndexSettings(**settings)).drop("embedding").toPandas()
+
+
+def test_a_vector_is_shipped_once_per_block_with_all_its_onward_visits(spark):
+    vectors = unit(np.random.default_rng(5).standard_normal((3_000, 64)))
+    index = fit_multi_index(vectors, codewords=28, cosine=0.95, target_recall=0.99)
+    shipped = routed(spark, vectors, index)
+    visitors, cells = index.visits(vectors)
+    is_onward = cells >= cells[np.searchsorted(visitors, visitors)]
+    listed = shipped.explode("cells")
+    expected = zip(visitors[is_onward], cells[is_onward])
+    assert sorted(zip(listed["node"], listed["cells"])) == sorted(expected)
+    assert not shipped.duplicated(["node", "block"]).any()
+    assert len(shipped) < min(2 * len(vectors), len(listed) / 4)
+
+
+def test_a_crowded_cell_is_spread_over_tiles_of_bounded_work(spark):
+    draw = np.random.default_rng(6)
+    others = unit(draw.standard_normal((500, 16)))
+    index = fit_multi_index(others, codewords=4, cosine=0.95, target_recall=0.9)
+    family = turned(draw, np.tile(others[0], (2_000, 1)), 0.999999)
+    shipped = routed(spark, family, index, tile_pairs=200 * 200)
+    sides = shipped.groupby(["block", "tile"])[["is_left", "is_right"]].sum()
+    assert (sides["is_left"] * sides["is_right"]).sum() == 2_000**2
+    assert sides.to_numpy().max() < 300
+
+
 def test_local_roots_join_a_node_that_is_listed_twice():
     nodes = np.array([9, 5, 7, 5, 3, 8])
     assert local_roots(nodes, np.array([0, 3]), np.array([1, 4])).tolist() == [3, 3, 7, 3, 3, 8]

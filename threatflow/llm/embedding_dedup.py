@@ -1,25 +1,30 @@
-"""Near-duplicate embeddings: candidates from an inverted multi-index, verified by exact cosine."""
+"""Near-duplicate embeddings: candidates from an inverted multi-index, verified by exact cosine.
+
+A task takes a block of neighbouring cells. A vector is shuffled once for each block that it visits,
+with the list of its cells there, however many those are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 from math import isqrt
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.llm.arrays import offsets_of
 from threatflow.llm.batches import annotate, slices
-from threatflow.llm.linking import TILE, into_tiles, label_components, local_roots
+from threatflow.llm.linking import label_components, local_roots
 from threatflow.llm.multi_index import MultiIndex, fit_multi_index, scaled
 from threatflow.llm.samples import bounded_sample
-from threatflow.operators.skew import skew_join
-from threatflow.session import materialize, write_pass
+from threatflow.operators.skew import lookup_join, skew_join
+from threatflow.session import materialize, task_count, write_pass
 
 _IS_USABLE = (
     "forall(embedding, x -> (abs(x) < double('infinity')) <=> true) "
@@ -29,6 +34,8 @@ _ENTRIES_AT_ONCE = 1 << 17
 _SAMPLE_ROWS_PER_CODEWORD = 256
 # No pair of unit vectors needs a slack above 8, so the audit has at most 2,049 steps to report.
 _SLACK_STEP = 1 / 256
+# How many times a block's usual size the residents and the visitors in one task may have.
+_MOST_RESIDENTS, _MOST_VISITORS = 2, 8
 
 
 @dataclass(frozen=True)
@@ -42,7 +49,9 @@ class IndexSettings:
         sample_rows: the most vectors that the codebooks are fitted on. Every vector is indexed.
         cell_rows: the wanted mean size of a cell. The codebooks grow with the data to keep it, up
             to one codeword for every 16 sampled vectors.
-        tile_rows: a task compares about this many visitors of a cell with as many of its residents.
+        block_values: the wanted number of components in all residents of a block of cells.
+        tile_pairs: a block with more pairs to compare, or too many vectors, is cut into tiles.
+        tile_rows: a task compares this many visitors of a cell with as many residents at a time.
         audit_rows: the most vectors whose true links are found by brute force, against all rows.
             One such sample widens the search, and an independent one measures its recall.
     """
@@ -50,6 +59,8 @@ class IndexSettings:
     target_recall: float = 0.99
     sample_rows: int = 65_536
     cell_rows: int = 64
+    block_values: int = 1 << 21
+    tile_pairs: int = 1 << 28
     tile_rows: int = 1024
     audit_rows: int = 1024
     seed: int = 0
@@ -120,62 +131,135 @@ def _search(
     points: DataFrame, index: MultiIndex, threshold: float, settings: IndexSettings
 ) -> DataFrame:
     """For each node and tile in which it has ``links``: their number, and the ``root`` there."""
-    located = annotate(
-        points.select("node", "embedding"),
-        "home long, visits array<long>",
-        lambda embeddings: _locate(embeddings, index),
-        F.col("embedding"),
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, threshold, settings.tile_rows)
+
+    # A tile's cost follows its pairs, so Spark must not merge tasks by their bytes.
+    return (
+        route_to_tiles(points, index, settings)
+        .repartition(task_count(points.sparkSession), "block", "tile")
+        .groupBy("block", "tile")
+        .applyInArrow(verify, "node long, root long, links long")
     )
-    routes = materialize(located.drop("embedding"))
-    residents = routes.selectExpr("node", "home", "home AS cell", "false AS is_left", "1 AS weight")
-    visitors = routes.selectExpr("node", "home", "explode(visits)", "true", "1")
-    tiles = into_tiles(residents.union(visitors), ["cell"], settings.tile_rows)
+
+
+def route_to_tiles(points: DataFrame, index: MultiIndex, settings: IndexSettings) -> DataFrame:
+    """Copy each ``node``'s ``embedding`` and ``copies`` into the tiles of the blocks it visits.
+
+    In a block's tiles, each visitor (``is_left``) meets each resident (``is_right``) exactly once.
+    Most blocks are a single tile. Routes are worked out twice, which is cheaper than joining them
+    to the vectors: once to size the blocks, and once to ship.
+    """
+    block_cells = settings.block_values // (settings.cell_rows * index.dimensions)
+    routes = annotate(
+        points.select("node", "copies", "embedding"),
+        "home long, stops array<struct<block: long, cells: array<long>>>",
+        lambda embeddings: _locate(embeddings, index, block_cells),
+        F.col("embedding"),
+    ).selectExpr("node", "copies", "embedding", "home", "inline(stops)")
+    as_visitor = "sequence(own_left * rights, (own_left + 1) * rights - 1)"
+    as_resident = "sequence(own_right, lefts * rights - 1, rights)"
+    tiles = f"if(own_right IS NULL, {as_visitor}, array_union({as_visitor}, {as_resident}))"
     return (
-        skew_join(tiles, points.drop("key"), ["node"])
-        .groupBy("cell", *TILE)
-        .applyInArrow(lambda tile: _verify(tile, threshold), "node long, root long, links long")
+        lookup_join(routes, _tile_counts(routes, settings), ["block"])
+        .selectExpr(
+            "*",
+            "pmod(xxhash64(node), lefts) AS own_left",
+            "if(array_contains(cells, home), pmod(xxhash64(node), rights), NULL) AS own_right",
+        )
+        .withColumn("tile", F.explode(F.expr(tiles)))
+        .selectExpr(
+            *routes.columns,
+            "tile",
+            "tile DIV rights = own_left AS is_left",
+            "tile % rights <=> own_right AS is_right",
+        )
     )
 
 
-def _locate(embeddings: pa.Array, index: MultiIndex) -> dict[str, Any]:
-    """Each vector's own cell, and those of its visits that do not have a lower number.
+def _tile_counts(routes: DataFrame, settings: IndexSettings) -> DataFrame:
+    """For each block with residents, the parts that its visitors and its residents are cut into."""
+    by_cell = (
+        routes.selectExpr("*", "size(embedding) AS length", "size(cells) AS visits")
+        .selectExpr("block", "home", "length", "visits", "explode(cells) AS cell")
+        .groupBy("block", "cell")
+        .agg(
+            F.expr("double(count(*)) * count_if(cell = home) AS pairs"),
+            F.expr("sum(length / visits) AS visiting"),
+            F.expr("sum(if(cell = home, length, 0)) AS resident"),
+        )
+    )
+
+    def parts(values: str, most: int) -> Column:
+        by_work = F.sqrt(F.sum("pairs") / settings.tile_pairs)
+        return F.ceil(F.greatest(by_work, F.sum(values) / (most * settings.block_values)))
+
+    lefts, rights = parts("visiting", _MOST_VISITORS), parts("resident", _MOST_RESIDENTS)
+    counts = by_cell.groupBy("block").agg(lefts.alias("lefts"), rights.alias("rights"))
+    return counts.where("rights > 0")
+
+
+def _locate(embeddings: pa.Array, index: MultiIndex, block_cells: int) -> dict[str, Any]:
+    """Each vector's own cell, and by block those of its visits that do not have a lower number.
 
     So a pair is looked for from one side only, and is never counted twice. Vectors of different
-    lengths get different cells.
+    lengths get different blocks.
     """
     homes = np.zeros(len(embeddings), np.int64)
-    visitors, visited = [], []
+    visits = []
     for rows, matrix in _by_length(embeddings):
         places, cells = index.visits(matrix)
-        cells = cells | matrix.shape[1] << 32
         homes[rows] = cells[np.searchsorted(places, np.arange(len(rows)))]
-        visitors.append(rows[places])
-        visited.append(cells)
-    rows, cells = np.concatenate(visitors), np.concatenate(visited)
-    is_onward = cells >= homes[rows]
-    rows, cells = rows[is_onward], cells[is_onward]
-    offsets = offsets_of(np.bincount(rows))
-    visits = pa.ListArray.from_arrays(offsets, cells[np.argsort(rows, kind="stable")])
-    return {"home": homes, "visits": visits}
-
-
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    is_left = tile["is_left"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    _, matrix = next(_by_length(tile["embedding"].combine_chunks()))
-    # Residents visit their own cell too, where the smaller node speaks for the pair.
-    is_guest = pc.not_equal(tile["home"], tile["cell"]).to_numpy()
-    is_due = is_guest[left, None] | (nodes[left, None] < nodes[right])
-    first, second = np.nonzero(is_due & (_cosines(matrix[left], matrix[right]) >= threshold))
-    first, second = left[first], right[second]
+        blocks = index.blocks_of(cells, block_cells) | matrix.shape[1] << 32
+        visits.append(np.stack([cells, blocks, rows[places]])[:, cells >= homes[rows[places]]])
+    onward = np.hstack(visits)
+    cells, blocks, rows = onward[:, np.lexsort(onward)]
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(blocks, prepend=-1))
+    listed = pa.ListArray.from_arrays(offsets_of(np.diff(starts, append=len(cells))), cells)
+    stops = pa.StructArray.from_arrays([pa.array(blocks[starts]), listed], ["block", "cells"])
+    offsets = offsets_of(np.bincount(rows[starts]))
+    return {"home": homes, "stops": pa.ListArray.from_arrays(offsets, stops)}
+
+
+def _verify(tile: pa.Table, threshold: float, at_once: int) -> pa.Table:
+    nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
+    vectors = pc.list_flatten(tile["embedding"]).to_numpy().reshape(len(tile), -1)
     links = np.zeros(len(tile), np.int64)
-    np.add.at(links, first, copies[second])
-    np.add.at(links, second, copies[first])
-    roots = local_roots(nodes, first, second)
+    edges = [np.empty((2, 0), np.int64)]
+    for left, right in _meetings(tile, at_once):
+        # Residents visit their own cell too, where the smaller node speaks for the pair.
+        is_due = (homes[left, None] != homes[right[0]]) | (nodes[left, None] < nodes[right])
+        cosines = _cosines(vectors[left].astype(np.float64), vectors[right].astype(np.float64))
+        first, second = np.nonzero(is_due & (cosines >= threshold))
+        if len(first):
+            np.add.at(links, left[first], copies[right[second]])
+            np.add.at(links, right[second], copies[left[first]])
+            met = np.concatenate([left, right])
+            roots = local_roots(met, first, len(left) + second)
+            edges.append(np.stack([met, roots])[:, met != roots])
+    roots = local_roots(nodes, *np.hstack(edges))
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
+def _meetings(tile: pa.Table, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cell by cell, the positions of some visitors and some residents, until all have met."""
+
+    def by_cell(rows: np.ndarray, cells: np.ndarray, side: str) -> dict[int, list[np.ndarray]]:
+        chosen = np.flatnonzero(tile[side].to_numpy()[rows])
+        chosen = chosen[np.argsort(cells[chosen], kind="stable")]
+        names, starts = np.unique(cells[chosen], return_index=True)
+        groups = zip(names, np.split(rows[chosen], starts[1:]))
+        return {cell: np.split(own, range(at_once, len(own), at_once)) for cell, own in groups}
+
+    visits = tile["cells"].combine_chunks()
+    visiting_rows = pc.list_parent_indices(visits).to_numpy()
+    visitors = by_cell(visiting_rows, visits.flatten().to_numpy(), "is_left")
+    residents = by_cell(np.arange(len(tile)), tile["home"].to_numpy(), "is_right")
+    for cell, hosts in residents.items():
+        yield from product(visitors.get(cell, ()), hosts)
+
+
 def _audit(
     points: DataFrame, audited: DataFrame, index: MultiIndex, threshold: float
 ) -> np.ndarray:

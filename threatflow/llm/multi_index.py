@@ -25,6 +25,19 @@ class MultiIndex:
     codebooks: tuple[np.ndarray, np.ndarray]
     slack: float = 0.0
 
+    @property
+    def dimensions(self) -> int:
+        return sum(codebook.shape[1] for codebook in self.codebooks)
+
+    def blocks_of(self, cells: np.ndarray, block_cells: int) -> np.ndarray:
+        """Each cell's block of about so many neighbours: whole rows of the grid, or part of one."""
+        width = len(self.codebooks[1])
+        first, second = np.divmod(cells, width)
+        if block_cells >= width:
+            return first // (block_cells // width)
+        parts = width // max(block_cells, 1)
+        return first * parts + second * parts // width
+
     def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and the cells that they visit, each row's from the nearest, its own, on."""
         rows, cells = [], []
@@ -37,8 +50,7 @@ class MultiIndex:
 
     def excess_distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         """For each half: by how much each codeword's squared distance exceeds the nearest one's."""
-        dimensions = sum(codebook.shape[1] for codebook in self.codebooks)
-        distances = map(_distances, _halves(_directions(vectors, dimensions)), self.codebooks)
+        distances = map(_distances, _halves(_directions(vectors, self.dimensions)), self.codebooks)
         return [table - table.min(axis=1, keepdims=True) for table in distances]
 
     def slack_to_meet(self, vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -84,7 +96,7 @@ def fit_multi_index(
     """
     random = np.random.default_rng(seed)
     points = _directions(sample, sample.shape[1])
-    first, second = (_k_means(half, codewords, random) for half in _halves(points))
+    first, second = (_by_nearness(_k_means(half, codewords, random)) for half in _halves(points))
     index = MultiIndex((first, second))
     needed = []
     for _ in range(8):
@@ -120,6 +132,15 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _by_nearness(centres: np.ndarray) -> np.ndarray:
+    """Keep halving the centres across their longest axis, so that near ones get near numbers."""
+    if len(centres) <= 2 or not centres.size:
+        return centres
+    along_axis = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).U[:, 0]
+    halves = np.array_split(centres[np.argsort(along_axis, kind="stable")], 2)
+    return np.vstack([_by_nearness(half) for half in halves])
+
+
 def _k_means(points: np.ndarray, most: int, random: np.random.Generator) -> np.ndarray:
     """Lloyd's algorithm from k-means++ seeds, few of which fall into a tight family of copies."""
     seeds = [random.choice(points)]
