@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, table, with_clashes
 from tests.support import configured, rows
 from threatflow.llm import postings
-from threatflow.llm.decontamination import build_index, contamination, find_matches, open_index
+from threatflow.llm.decontamination import (
+    build_index,
+    contamination,
+    find_matches,
+    open_index,
+    remove_matches,
+)
 
 
 def terms_of(text):
@@ -108,3 +116,63 @@ def test_a_long_text_is_cut_only_between_words(monkeypatch):
     assert tokens.counts.tolist() == [301, 0, 1]
     words = tokens.vocabulary.cast(pa.binary()).take(tokens.ids)
     assert words.to_pylist() == terms_of(" ".join(texts))
+
+
+def plain_cut(text, hit):
+    data = text.encode()
+    words = list(re.finditer(rb"[0-9A-Za-z\x80-\xff]+", data))
+    for is_hit, run in groupby(reversed(range(len(words))), hit.__contains__):
+        if is_hit:
+            places = list(run)
+            data = data[: words[places[-1]].start()] + b"\n" + data[words[places[0]].end() :]
+    return data.decode()
+
+
+@pytest.mark.parametrize(("slop", "margin"), [(0, 0), (1, 2)])
+def test_removal_cuts_exactly_the_matched_words_out_of_each_row(spark, slop, margin):
+    draw = random.Random(margin)
+
+    def babble(most):
+        words = draw.choices("a B c1 é 漢字".split(), k=draw.randint(4, most))
+        return "".join(draw.choice([" ", ", ", "_", "\n"]) + word for word in words)[1:]
+
+    items = [(number, babble(8)) for number in range(8)]
+    docs = [(draw.choice([None, *range(60)]), babble(60)) for _ in range(150)]
+    docs += docs[:20] + [(7, None), (7, ""), (7, items[0][1]), (None, items[0][1].upper())]
+    expected = []
+    for doc_id, text in docs:
+        matches = plain_matches([(doc_id, text)], items, 4, slop)
+        hit = {at for *_, start, end, _ in matches for at in range(start - margin, end + margin)}
+        hit &= set(range(len(terms_of(text))))
+        expected.append((doc_id, plain_cut(text, hit) if hit else text, len(hit)))
+    stored = spark.createDataFrame(docs, "doc_id long, text string")
+    stored = with_clashes(stored, "cuts", "shortened", "n_removed")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    result = remove_matches(stored, build_index(stored, None, 500), benchmark, 4, slop, margin)
+    assert Counter(rows(result, "doc_id", "text", "n_removed")) == Counter(expected)
+    assert 20 < sum(removed > 0 for *_, removed in expected) < len(docs) - 5
+    assert_clashes_kept(result)
+
+
+def test_a_long_text_is_cut_across_its_pieces(monkeypatch):
+    monkeypatch.setattr(postings, "SLICE_BYTES", 16)
+    text = " ".join(f"wörd{number}," for number in range(200))
+    starts, ends = np.array([0, 10, 50, 199]), np.array([1, 40, 51, 200])
+    hit = {place for start, end in zip(starts, ends) for place in range(start, end)}
+    cut = postings.without_words(pa.py_buffer(text.encode()), starts, ends)
+    assert cut.decode() == plain_cut(text, hit)
+
+
+def test_parts_indexed_apart_are_searched_as_one_and_a_changed_row_is_not_cut(spark, tmp_path):
+    docs = documents(spark, ["x one two y", "one", "two", "One, two!"])
+    items = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    folders = [str(tmp_path / name) for name in ("old", "new")]
+    for folder, part in zip(folders, ("doc_id < 2", "doc_id >= 2")):
+        build_index(docs.where(part).coalesce(1), folder)
+    index = open_index(spark, *folders)
+    assert rows(contamination(index, items), "doc_id", "n_hit") == [(0, 2), (1, 0), (2, 0), (3, 2)]
+    edited = documents(spark, ["x one two y", "one", "two", "some other words"])
+    cut = rows(remove_matches(edited, index, items), "doc_id", "text")
+    assert [text for _, text in cut] == ["x \n y", "one", "two", "some other words"]
+    assert rows(remove_matches(docs, index, items.limit(0)), "n_removed") == [(0,)] * 4
+    assert remove_matches(docs.limit(0), index, items).isEmpty()

@@ -15,26 +15,35 @@ Odd rows:
   repeated. A long text is read in pieces, and takes a few times its size in memory.
 - Rows that share an ``item_id`` are one item. One without an id hits words, but is not listed.
 - Without items every document is clean, and without documents the results are empty.
-- Columns other than ``doc_id``, ``item_id`` and ``text`` are not read.
+- Columns other than ``doc_id``, ``item_id`` and ``text`` are not read. Removal passes them on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threatflow.llm.arrays import offsets_of, owners_of
-from threatflow.llm.batches import slices, text_of
-from threatflow.llm.postings import NO_TERM, PostingLists, Tokens, invert, join_tokens, tokenize
+from threatflow.llm.batches import annotate, slices, text_of, unused_name
+from threatflow.llm.postings import (
+    NO_TERM,
+    PostingLists,
+    Tokens,
+    invert,
+    join_tokens,
+    tokenize,
+    without_words,
+)
 from threatflow.operators.skew import lookup_join
 from threatflow.session import scratch_folder, task_count, write_pass
 
@@ -60,7 +69,7 @@ class PositionalIndex:
 
     @property
     def documents(self) -> DataFrame:
-        return self.rows.where("slot IS NOT NULL").select(*_ROW, "doc_id", "n_words")
+        return self.rows.where("slot IS NOT NULL").drop("term", "positions")
 
 
 def build_index(
@@ -69,7 +78,7 @@ def build_index(
     """Store the positions of all words in a new ``folder``, by default in shared scratch space."""
     spark = docs.sparkSession
     schema = StructType.fromDDL(
-        "segment bigint, term string, positions binary, slot bigint, n_words bigint"
+        "segment bigint, term string, positions binary, slot bigint, n_words bigint, hash bigint"
     ).add("doc_id", docs.select("doc_id").schema[0].dataType)
     arrow_schema = to_arrow_schema(schema)
 
@@ -80,22 +89,29 @@ def build_index(
 
     def index_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for segment, (doc_ids, tokens) in enumerate(_segments(batches, segment_words), first):
-            slots, ends = np.arange(len(doc_ids)), tokens.counts.astype(np.uint32).tobytes()
-            yield stored(segment, doc_id=doc_ids, slot=slots, n_words=tokens.counts)
+        for segment, (names, tokens) in enumerate(_segments(batches, segment_words), first):
+            slots, ends = np.arange(len(names)), tokens.counts.astype(np.uint32).tobytes()
+            doc_ids, hashes = names.columns
+            yield stored(segment, doc_id=doc_ids, hash=hashes, slot=slots, n_words=tokens.counts)
             yield stored(segment, term=[_DOCUMENT_ENDS], positions=[ends])
             yield stored(segment, term=tokens.vocabulary, positions=invert(tokens))
 
     folder = folder or scratch_folder(spark)
-    rows = docs.select("doc_id", text_of().alias("text")).mapInArrow(index_task, schema)
+    texts = docs.select("doc_id", _text_hash(), text_of().alias("text"))
+    rows = texts.mapInArrow(index_task, schema)
     # Terms and lists are distinct within a segment, so a dictionary of them would only cost time.
     plain = {f"parquet.enable.dictionary#{name}": "false" for name in ("term", "positions")}
     rows.write.options(**plain).parquet(folder)
     return PositionalIndex(spark.read.schema(schema).parquet(folder))
 
 
-def open_index(spark: SparkSession, folder: str) -> PositionalIndex:
-    return PositionalIndex(spark.read.parquet(folder))
+def open_index(spark: SparkSession, *folders: str) -> PositionalIndex:
+    """The stored indexes as one, so that a corpus that grows is indexed only in its new parts."""
+    parts = (
+        spark.read.parquet(folder).withColumn("segment", F.col("segment") * len(folders) + number)
+        for number, folder in enumerate(folders)
+    )
+    return PositionalIndex(reduce(DataFrame.unionByName, parts))
 
 
 def find_matches(
@@ -141,22 +157,75 @@ def contamination(
     )
 
 
+def remove_matches(
+    docs: DataFrame,
+    index: PositionalIndex,
+    items: DataFrame,
+    window_words: int = 10,
+    slop: int = 0,
+    margin_words: int = 0,
+) -> DataFrame:
+    """Cut every match, and ``margin_words`` on either side, out of the indexed documents' ``text``.
+
+    A cut runs from the start of its first word to the end of its last, and leaves a line break.
+    ``n_removed`` counts its words, and replaces a column of that name. All rows are returned. One
+    without a match keeps its text, even a null one, as does a row that has changed since it was
+    indexed. The words on the two sides of a cut become neighbours, and are not searched again.
+    """
+    if margin_words < 0:
+        raise ValueError("the margin cannot be negative")
+    key, cuts, shortened = (unused_name(docs, stem) for stem in ("key", "cuts", "shortened"))
+    widened = F.array(
+        F.greatest(F.col("start") - margin_words, F.lit(0)),
+        F.least(F.col("end") + margin_words, "n_words"),
+    )
+    by_document = (
+        _spans(index, items, window_words, slop, BLOCK_BYTES)
+        .join(index.documents, _ROW)
+        .groupBy(F.struct("doc_id", "hash").alias(key))
+        .agg(F.flatten(F.collect_set(widened)).alias(cuts))
+    )
+    keyed = docs.withColumn(key, F.struct("doc_id", _text_hash()))
+    cut = annotate(
+        lookup_join(keyed, by_document, [key], "left"),
+        f"{shortened} string, n_removed bigint",
+        lambda texts, bounds: dict(zip((shortened, "n_removed"), _cut(texts, bounds))),
+        F.when(F.col(cuts).isNotNull(), text_of()),
+        F.col(cuts),
+    )
+    return cut.withColumn("text", F.coalesce(shortened, "text")).drop(key, cuts, shortened)
+
+
+def _cut(texts: pa.Array, bounds: pa.Array) -> tuple[list[bytes | None], np.ndarray]:
+    """Each non-null text without the words between its pairs of bounds, and their number."""
+    shortened, removed = [None] * len(texts), np.zeros(len(texts), np.int64)
+    for row in np.flatnonzero(texts.is_valid()):
+        starts, ends = _merged(bounds[row].values.to_numpy().reshape(-1, 2).T)
+        shortened[row] = without_words(texts[row].as_buffer(), starts, ends)
+        removed[row] = (ends - starts).sum()
+    return shortened, removed
+
+
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("hash")
+
+
 def _segments(
     batches: Iterator[pa.RecordBatch], segment_words: int
-) -> Iterator[tuple[pa.Array, Tokens]]:
-    doc_ids, parts, size = [], [], 0
+) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
+    names, parts, size = [], [], 0
     for batch in batches:
         for rows in slices(batch["text"]):
             # A copy, since a slice would keep the whole batch of texts alive.
-            doc_ids.append(pa.concat_arrays([batch["doc_id"][rows]]))
+            names.append(batch.drop_columns("text").take(np.arange(rows.start, rows.stop)))
             parts.append(tokens := tokenize(batch["text"][rows]))
             size += max(len(tokens.ids), tokens.vocabulary.nbytes // 8)
             size += _WORDS_PER_DOCUMENT * len(tokens.counts)
             if size >= segment_words:
-                yield pa.concat_arrays(doc_ids), join_tokens(parts)
-                doc_ids, parts, size = [], [], 0
+                yield pa.concat_batches(names), join_tokens(parts)
+                names, parts, size = [], [], 0
     if parts:
-        yield pa.concat_arrays(doc_ids), join_tokens(parts)
+        yield pa.concat_batches(names), join_tokens(parts)
 
 
 def _spans(

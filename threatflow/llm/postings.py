@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from threatflow.llm.arrays import offsets_of, owners_of, sorted_distinct
 from threatflow.llm.batches import SLICE_BYTES, slices
 from threatflow.llm.packing import pack, unpack
-from threatflow.llm.words import split_words
+from threatflow.llm.words import is_one_of, split_words
 
 # Every ASCII character but the letters and digits ends a word.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -77,6 +77,19 @@ def _pieces(text: pa.Buffer) -> Iterator[pa.Array]:
         start = stop
 
 
+def without_words(text: pa.Buffer, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The text with a line break for each of the rising, disjoint ranges of its words."""
+    # A word has two edges, so a range runs from edge 2 * start to edge 2 * end - 1.
+    wanted = np.column_stack([2 * starts, 2 * ends - 1]).ravel()
+    places, offset = [0], 0
+    for piece in _pieces(text):
+        data = piece[0].as_buffer().to_pybytes()
+        edges = np.flatnonzero(np.diff(is_one_of(data, SEPARATORS), prepend=True, append=True))
+        places += (offset + edges[wanted[wanted < len(edges)]]).tolist()
+        wanted, offset = wanted[wanted >= len(edges)] - len(edges), offset + len(data)
+    return b"\n".join(text[start:stop] for start, stop in batched([*places, text.size], 2))
+
+
 def invert(tokens: Tokens) -> pa.Array:
     """The packed positions of each term of the vocabulary."""
     keys = (tokens.ids.astype(np.int64) << _POSITION_BITS) | np.arange(len(tokens.ids))
