@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpus import assert_clashes_kept, table, with_clashes
 from tests.support import rows
 from threatflow.llm.feast import Inertia, eigenpairs_within, leading_eigenpairs, slice_spectrum
-from threatflow.llm.whitening import fit_whitening, whiten
+from threatflow.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 
 SPECTRA = {
     "flat": np.linspace(1, 1.2, 60),
@@ -110,3 +111,18 @@ def test_nothing_that_is_broadcast_needs_the_library_on_the_executors(spark, mon
     stored = table(spark, "embeddings", enumerate([[1.0], [3.0]]))
     assert rows(whiten(stored, fit_whitening(stored)), "whitened") == [([-1.0],), ([1.0],)]
     assert sent and not any(b"threatflow" in value for value in sent)
+
+
+@pytest.mark.parametrize("fitted", [0, 1, 40])
+def test_a_saved_model_whitens_later_vectors_as_the_fitted_one_does(spark, tmp_path, fitted):
+    vectors = np.random.default_rng(3).normal(size=(60, 6))
+    stored = table(spark, "embeddings", enumerate(vectors.tolist()))
+    model = fit_whitening(stored.where(f"vec_id < {fitted}"), components=4)
+    save_whitening(spark, model, str(tmp_path / "model"))
+    loaded = load_whitening(spark, str(tmp_path / "model"))
+    assert all(map(np.array_equal, astuple(loaded), astuple(model)))
+    later = [whitened for _, whitened in rows(whiten(stored, loaded), "vec_id", "whitened")]
+    if fitted:
+        assert np.array(later) == pytest.approx(model.apply(vectors), abs=1e-12)
+    else:
+        assert later == [None] * len(vectors)

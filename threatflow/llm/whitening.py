@@ -24,16 +24,21 @@ from dataclasses import astuple, dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.llm.batches import annotate, slices
 from threatflow.llm.feast import leading_eigenpairs
-from threatflow.session import write_pass
+from threatflow.session import local_rows, write_pass
 
 # Below this share of the total variance, an eigenvalue is lost in rounding error.
 MIN_VARIANCE_SHARE = 1e-11
 
+_SAVED = (
+    "count bigint, sums array<double>, variances array<double>, components array<array<double>>, "
+    "total_variance double, identity_error double"
+)
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -122,6 +127,18 @@ def whiten(
     return annotate(rows, f"`{result}` array<double>", project, vector)
 
 
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Store a model in a new folder, so that later vectors can be put into the very same space."""
+    fields = [np.asarray(value).tolist() for value in astuple(model)]
+    local_rows(spark, _SAVED, [fields]).coalesce(1).write.parquet(folder)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    count, sums, variances, components, *measures = spark.read.parquet(folder).first()
+    axes = np.reshape(components, (len(sums), len(variances)))
+    return Whitening(count, np.array(sums), np.array(variances), axes, *measures)
+
+
 def _centred(vectors: np.ndarray, count: int, sums: np.ndarray) -> np.ndarray:
     """The vectors less their mean. Dividing last keeps whole numbers exact, however far out."""
     return (count * vectors - sums) / max(count, 1)
