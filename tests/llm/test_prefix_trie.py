@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tests.support import rows, sha
 from threatflow.llm import digests, prefix_trie
-from threatflow.llm.prefix_trie import build_trie
+from threatflow.llm.prefix_trie import build_trie, nodes_with_turns
 from threatflow.llm.time_forward import SpillingQueue
 from threatflow.session import run_together
 
@@ -114,3 +114,25 @@ def test_large_groups_are_digested_in_pieces(spark, monkeypatch):
     pairs = [(size, member) for size, members in groups.items() for member in members]
     found = digests.member_digests(spark.createDataFrame(pairs, "g int, m long"), ["g"], "m", "sum")
     assert rows(found) == [(g, sha(",".join(map(str, sorted(m))))) for g, m in groups.items()]
+
+
+def test_the_stored_nodes_spell_out_every_conversation(spark):
+    turns = chats(random.Random(5), 120)
+    turns += [(500, 1, "a", "hi")] * 3 + [(500, None, None, None), (500, 1, "a", "b" * 100_000)]
+    stored = table(spark, "conversations", turns + [(None, 0, "a", "lost")])
+    trie = build_trie(stored)
+    with_turns = nodes_with_turns(trie, with_clashes(stored))
+    nodes = rows(with_turns, "conv_id", "depth", "parent_conv_id", "role", "text")
+    by_name = {(conv_id, depth): rest for conv_id, depth, *rest in nodes}
+    assert len(by_name) == len(nodes) < len(turns) / 2
+
+    spelled, expected = defaultdict(list), defaultdict(list)
+    for member, node, last in rows(trie.endings):
+        for depth in range(last, 0, -1):
+            node, role, text = by_name[node, depth]
+            spelled[member].insert(0, (role, text))
+        assert by_name[node, 0] == [None, None, None]
+    plain = ((m, -1 if turn is None else turn, r or "", text or "") for m, turn, r, text in turns)
+    for member, _, role, text in sorted(plain):
+        expected[member].append((role, text))
+    assert spelled == expected

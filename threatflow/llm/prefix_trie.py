@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from threatflow.llm.batches import text_of
 from threatflow.llm.time_forward import QUEUE_ENTRIES, subtree_totals
-from threatflow.operators.skew import lookup_join, rank_within
+from threatflow.operators.skew import lookup_join, rank_within, skew_join
 from threatflow.session import write_pass
 
 _KEY = ["key_high", "key_low"]
 _PARENT_KEY = ["parent_high", "parent_low"]
+_DIGEST = "unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32)) AS digest"
 # A longer conversation's keys are worked out by several tasks.
 _TURNS_PER_BLOCK = 4096
 
@@ -44,10 +45,12 @@ class PrefixTrie(NamedTuple):
             node's subtree ``n_leaves`` and ``saved_tokens``, the sum of
             ``(n_convs - 1) * n_chars``.
         endings: each conversation as ``member``, with its last node's ``conv_id`` and ``depth``.
+        digests: the ``digest`` of each ``member``'s turn at each ``depth``.
     """
 
     nodes: DataFrame
     endings: DataFrame
+    digests: DataFrame
 
 
 def build_trie(
@@ -63,7 +66,8 @@ def build_trie(
         shard_turns: the most nodes in a shard. It changes the plan, never the result.
         queue_entries: how many waiting totals a task keeps in memory.
     """
-    steps = write_pass(_steps(_numbered(turns), conversations))
+    numbered = _numbered(turns)
+    steps = write_pass(_steps(numbered, conversations))
     marked = write_pass(_at_nodes(steps, shard_turns or math.isqrt(steps.count()) + 2))
     is_leaf = F.col("n_ends") == F.col("n_convs")
     own = F.array(is_leaf.cast("long"), (F.col("n_convs") - 1) * F.col("n_chars"))
@@ -82,24 +86,42 @@ def build_trie(
             "totals[1] AS saved_tokens",
         ),
         marked.where("remaining = 1").selectExpr("member", "node AS conv_id", "depth"),
+        numbered.drop("n_chars"),
     )
 
 
-def _numbered(turns: DataFrame) -> DataFrame:
-    """Each turn's ``depth``, ``digest`` and ``n_chars``. Only tied turns take their text along."""
-    said = turns.where("conv_id IS NOT NULL").select(
+def nodes_with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, which are null at the root.
+
+    This stores each shared opening once. Nothing is lost: the parents of a conversation's ending
+    spell it out backwards. ``turns`` are those that the trie was built from.
+    """
+    named = trie.digests.withColumnRenamed("member", "conv_id")
+    spoken = _said(turns).selectExpr("member AS conv_id", _DIGEST, "role", "text").distinct()
+    placed = trie.nodes.join(named, ["conv_id", "depth"], "left")
+    joined = skew_join(placed, spoken, ["conv_id", "digest"], "left")
+    return joined.select(*trie.nodes.columns, "role", "text")
+
+
+def _said(turns: DataFrame) -> DataFrame:
+    return turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long").alias("member"),
         "turn",
         text_of("role").alias("role"),
         text_of("text").alias("text"),
         F.xxhash64("conv_id", "turn").alias("slot"),
     )
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn's ``depth``, ``digest`` and ``n_chars``. Only tied turns take their text along."""
+    said = _said(turns)
     tied = said.groupBy("slot").count().where("count > 1")
     digests = lookup_join(said, tied, ["slot"], "left").selectExpr(
         "member",
         "turn",
         "if(count IS NULL, NULL, struct(role, text)) AS tie_break",
-        "unhex(left(sha2(concat(octet_length(role), ':', role, text), 256), 32)) AS digest",
+        _DIGEST,
         "bigint(length(text)) AS n_chars",
     )
     ranked = rank_within(digests, ["member"], ["turn", "tie_break"], "depth")
