@@ -55,6 +55,22 @@ def test_every_command_runs_and_takes_the_settings(spark, dataset, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "query"))) == [("a.test", 0.9)]
 
 
+def test_a_checked_stream_reads_a_file_only_after_its_check(spark, dataset, tmp_path):
+    tables = ["--input", dataset(**TABLES).folder, "--warehouse", str(tmp_path)]
+
+    def decided():
+        main(["stream", "sms", "--checked", *tables])
+        return rows(Warehouse(spark, str(tmp_path)).live_sms.read(), "sms_id", "should_block")
+
+    for job in ("traffic", "signals"):
+        main([job, *tables, "--run-ts", "2024-01-30T12:10"])
+    assert decided() == []
+    main(["stream", "deliveries", *tables])
+    assert decided() == [(1, True)]
+    with pytest.raises(SystemExit, match="--checked is for"):
+        main(["stream", "views", "--checked", *tables])
+
+
 def test_inputs_that_are_not_ready_fail_the_check(dataset):
     with pytest.raises(SystemExit, match="not ready"):
         main(["check-inputs", "--input", dataset().folder, "--run-ts", "2024-01-30T12:10"])

@@ -9,7 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +39,11 @@ from threatflow.sources.warehouse import Warehouse
 from threatflow.streaming import assets as asset_streams
 from threatflow.streaming import sms as sms_streams
 from threatflow.streaming import traffic as traffic_streams
+from threatflow.streaming.deliveries import watch_deliveries
+from threatflow.streaming.feeds import CheckedFeed
 
-STREAMS = ("views", "anomalies", "new-assets", "domain-signals", "sms", "lure-visits")
+CHECKED_STREAMS = ("anomalies", "new-assets", "sms", "lure-visits")
+STREAMS = ("deliveries", "views", "domain-signals", *CHECKED_STREAMS)
 
 
 def _time(text: str) -> datetime:
@@ -63,6 +66,7 @@ OPTIONS = {
     "--models": {"type": _location, "help": "score with the models that 'train' saved here"},
     "--output": {"type": _location, "required": True, "help": "a folder that does not exist yet"},
     "--every": {"type": int, "help": "seconds between batches; if left out, stop when caught up"},
+    "--checked": {"action": "store_true", "help": "read only the files that were found sound"},
     "--as-of": {"type": _time, "help": "run time, for the queries that have one"},
     "stream": {"choices": STREAMS},
     "query": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
@@ -330,13 +334,19 @@ def _train(run: Run) -> None:
     learning.train_domain_name_model(data.assets(), data.views(), models)
 
 
-@command("stream", "stream", *_TABLES, "--every")
+@command("stream", "stream", *_TABLES, "--every", "--checked")
 def _stream(run: Run) -> None:
     """Run a streaming job on the files that appear in the input folder."""
     feed, warehouse = run.inputs.stream, run.warehouse
+    if run.options.checked:
+        if run.options.stream not in CHECKED_STREAMS:
+            raise SystemExit(f"--checked is for the streams {', '.join(CHECKED_STREAMS)}")
+        feed = partial(CheckedFeed, run.inputs, warehouse)
     pace = {"every": timedelta(seconds=run.options.every) if run.options.every else None}
     tuned = {"settings": run.settings, **pace}
     match run.options.stream:
+        case "deliveries":
+            query = watch_deliveries(run.inputs, warehouse, **pace)
         case "views":
             query = traffic_streams.stream_views_5min(feed(VIEWS), warehouse, **tuned)
         case "anomalies":

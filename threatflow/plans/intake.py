@@ -215,7 +215,7 @@ class Inspection:
 
     @property
     def _log(self) -> LogTable:
-        return getattr(self._warehouse, self._feed.log)
+        return file_log(self._warehouse, self._table)
 
     def _stored(self, name: str) -> list[Row]:
         is_declared = self._warehouse.holds(name)
@@ -308,6 +308,11 @@ def inspect_messages(inputs: Inputs, warehouse: Warehouse, run_ts: datetime) ->
     return Inspection(inputs, warehouse, run_ts, tolerated=["empty"], table=SMS)
 
 
+def file_log(warehouse: Warehouse, table: str) -> LogTable:
+    """The log of the checks on the files of the views or the messages."""
+    return getattr(warehouse, _FEEDS[table].log)
+
+
 def repaired_since(warehouse: Warehouse) -> datetime | None:
     """When the first views arrived that a repair has added or changed, until that is forgotten."""
     hour = warehouse.marks.get(_REPAIRED)

@@ -20,6 +20,7 @@ from threatflow.plans.assets import add_placements
 from threatflow.session import materialize
 from threatflow.sources.keyed import AssetTable
 from threatflow.sources.warehouse import Warehouse
+from threatflow.streaming.feeds import Source
 from threatflow.streaming.runtime import start_stream
 
 AssetLookup = Callable[[DataFrame], DataFrame]
@@ -27,7 +28,7 @@ AssetLookup = Callable[[DataFrame], DataFrame]
 
 
 def stream_new_assets(
-    raw_views: DataFrame,
+    raw_views: Source,
     current_assets: AssetLookup,
     warehouse: Warehouse,
     every: timedelta | None = None,
@@ -52,8 +53,8 @@ def stream_new_assets(
         if next(batches) % sweep_every == 0:
             _remove_assessed(queue, current_assets)
 
-    pages = raw_views.select("domain", "view_ts", "ingest_ts", "html")
-    return start_stream("new_assets", pages, store, warehouse, every)
+    pages = raw_views.transform(lambda rows: rows.select("domain", "view_ts", "ingest_ts", "html"))
+    return start_stream("new_assets", [pages], store, warehouse, every)
 
 
 def _changed_rows(sighted: DataFrame, queued: DataFrame) -> DataFrame:
@@ -107,4 +108,4 @@ def stream_domain_signals(
         warehouse.live_domains.upsert(states.where(~is_clear), deleted=states.where(is_clear))
 
     newest = dimensions.newest_verdicts(verdicts)
-    return start_stream("domain_signals", newest, store, warehouse, every, output_mode="update")
+    return start_stream("domain_signals", [newest], store, warehouse, every, output_mode="update")

@@ -6,8 +6,9 @@ written so that storing a batch twice leaves the same rows as storing it once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +16,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threatflow.functions.timegrid import seconds, shifted
 from threatflow.sources.warehouse import Warehouse
+from threatflow.streaming.feeds import ANNOUNCEMENT, CheckedFeed, Source
 
 
 def start_stream(
     name: str,
-    rows: DataFrame,
+    sources: Sequence[Source],
     store: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     every: timedelta | None,
     output_mode: str = "append",
+    corrections: bool = True,
 ) -> StreamingQuery:
     """Pass each batch and its number to ``store``, resuming where the stream ``name`` stopped.
 
     With ``every`` the stream keeps running at that pace. Without, it ends once it has caught up.
+    A batch has the rows of all ``sources``, with nulls in each other's columns. A stream that adds
+    rows up must turn ``corrections`` off, or it gets a checked feed's replaced files again.
     """
     spark = warehouse.spark
     view = f"{warehouse.database}_{name}"
+    feeds = [source for source in sources if isinstance(source, CheckedFeed)]
+    rows = _stacked(one.announcements() if isinstance(one, CheckedFeed) else one for one in sources)
+
+    def with_announced_rows(batch: DataFrame) -> DataFrame:
+        direct = batch.where(F.col(ANNOUNCEMENT).isNull()).drop(ANNOUNCEMENT)
+        return _stacked([*(feed.rows_of(batch, corrections) for feed in feeds), direct])
 
     # A batch belongs to a copy of the session, in which a stateful stream turns adaptive execution
     # off. A global view hands it to the session of the tables, which can split skewed joins.
     def store_batch(batch: DataFrame, number: int) -> None:
         batch.createOrReplaceGlobalTempView(view)
         try:
-            store(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
+            handed = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+            store(with_announced_rows(handed) if feeds else handed, number)
         finally:
             spark.catalog.dropGlobalTempView(view)
 
@@ -52,6 +64,10 @@ def start_stream(
     )
 
 
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def hold_watermark(source: DataFrame, clock: Column, column: str) -> DataFrame:
     """A stream without rows that keeps the watermark on ``column`` just short of ``clock``.
 

@@ -16,6 +16,7 @@ from threatflow.operators.views import clean_views
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import InputError
 from threatflow.sources.warehouse import Warehouse
+from threatflow.streaming.feeds import Source
 from threatflow.streaming.runtime import start_stream
 
 
@@ -47,7 +48,7 @@ def decide_messages(
 
 
 def stream_sms_blocking(
-    sms: DataFrame,
+    sms: Source,
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
@@ -66,13 +67,13 @@ def stream_sms_blocking(
             warehouse.signals.mark_finished(max(announced[1], warehouse.signals.latest() or EPOCH))
         decide_messages(batch, warehouse, settings, revisit=announced is not None)
 
-    events = sms.unionByName(signal_runs.parquet(warehouse.signal_runs.location), True)
-    return start_stream("sms_blocking", events, store, warehouse, every)
+    sources = [sms, signal_runs.parquet(warehouse.signal_runs.location)]
+    return start_stream("sms_blocking", sources, store, warehouse, every)
 
 
 def stream_lure_visits(
-    sms: DataFrame,
-    raw_views: DataFrame,
+    sms: Source,
+    raw_views: Source,
     current_suspects: Callable[[], DataFrame],
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
@@ -101,10 +102,12 @@ def stream_lure_visits(
         pairs = messages.followed_mentions(earlier, visits)
         _store_alerts(pairs.union(messages.followed_mentions(mentions, later)), warehouse)
 
-    in_time = raw_views.where(F.col("ingest_ts") <= shifted("view_ts", settings.lateness))
-    views = clean_views(in_time).select(*stored_visits.columns)
-    events = messages.addressed_mentions(sms).unionByName(views, allowMissingColumns=True)
-    return start_stream("lure_visits", events, store, warehouse, every)
+    def timely_views(rows: DataFrame) -> DataFrame:
+        in_time = rows.where(F.col("ingest_ts") <= shifted("view_ts", settings.lateness))
+        return clean_views(in_time).select(*stored_visits.columns)
+
+    sources = [sms.transform(messages.addressed_mentions), raw_views.transform(timely_views)]
+    return start_stream("lure_visits", sources, store, warehouse, every)
 
 
 def _both_ends(rows: DataFrame, column: str, span: timedelta, name: str) -> DataFrame:

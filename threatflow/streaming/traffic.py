@@ -34,6 +34,7 @@ from threatflow.operators.views import arrived_in_time, clean_views
 from threatflow.plans.traffic import store_runs
 from threatflow.session import materialize
 from threatflow.sources.warehouse import Warehouse
+from threatflow.streaming.feeds import Source
 from threatflow.streaming.runtime import hold_watermark, start_stream
 
 _Baselines = Callable[[datetime, datetime], DataFrame]
@@ -70,11 +71,11 @@ def stream_views_5min(
         changed = materialize(batch)
         warehouse.buckets.replace_keys(changed, changed.select(*key))
 
-    return start_stream("views_5min", buckets, store, warehouse, every, output_mode="update")
+    return start_stream("views_5min", [buckets], store, warehouse, every, output_mode="update")
 
 
 def stream_traffic_anomaly(
-    raw_views: DataFrame,
+    raw_views: Source,
     warehouse: Warehouse,
     first: datetime | None = None,
     last: datetime | None = None,
@@ -85,7 +86,8 @@ def stream_traffic_anomaly(
 
     Each batch adds its counts per bucket and slot of arrival to a table. A slot has ended when a
     later view arrives, and is then flagged from those counts and the stored profile. No view ends
-    the last slots of a finished feed: call :func:`close_slots` once that is drained.
+    the last slots of a finished feed: call :func:`close_slots` once that is drained. A checked
+    feed's file counts once, when it is first found sound.
     """
     baselines = _daily_baselines(warehouse, settings.anomaly)
 
@@ -107,8 +109,8 @@ def stream_traffic_anomaly(
             ended = arrivals[1] - SLOT
             _flag_until(warehouse, first, min(ended, last or ended), baselines, settings.anomaly)
 
-    arriving = raw_views.select("domain", "view_ts", "ingest_ts")
-    return start_stream("traffic_anomaly", arriving, store, warehouse, every)
+    arriving = raw_views.transform(lambda rows: rows.select("domain", "view_ts", "ingest_ts"))
+    return start_stream("traffic_anomaly", [arriving], store, warehouse, every, corrections=False)
 
 
 def close_slots(
