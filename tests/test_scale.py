@@ -192,6 +192,27 @@ def test_a_lookup_never_shuffles_the_dimension_even_in_a_later_process(spark, ho
         assert shuffled_scans(plan(table.read().repartition(2), "simple"))
 
 
+def test_a_lookup_of_too_many_partial_keys_shuffles_only_likely_rows(
+    spark, warehouse, plan, monkeypatch
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    placed = spark.range(40_000).selectExpr(
+        "string(id DIV 2) AS asset_id", "'image' AS kind", "string(id) AS domain"
+    )
+    table = warehouse.assets.placements
+    table.upsert(frame(spark, schemas.DATED_PLACEMENTS, []).unionByName(placed, True))
+    wanted = placed.where("asset_id LIKE '%77'")
+    keys = wanted.select("asset_id", "kind")
+    with configured(spark, NO_BROADCAST):
+        found = table.read(keys)
+        before_scan = plan(found, "simple").partition("FileScan")[0]
+        assert rows(found, *table.keys) == rows(wanted, *table.keys)
+    assert "BroadcastHashJoin" in before_scan.rpartition("Exchange hashpartitioning")[2]
+    assert 400 <= skew.likely_keys(placed, keys, words=50).count() < 800
+    assert skew.likely_keys(placed, keys, words=1).count() == 40_000
+    assert skew.likely_keys(placed, keys.limit(0), words=1).isEmpty()
+
+
 def test_merging_verdicts_gathers_no_list_of_domains(spark, awkward, plan):
     data = Dataset(spark, awkward)
     verdicts = dimensions.newest_verdicts(data.read(VERDICTS))

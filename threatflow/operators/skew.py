@@ -18,6 +18,9 @@ from threatflow.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ENTRIES_PER_SLICE = 1_000
+# A Bloom filter has a 64-bit word for this many keys, and never more words than can be broadcast.
+_KEYS_PER_WORD = 4
+_MAX_FILTER_WORDS = BROADCAST_BYTES // 32
 
 
 def lookup_join(
@@ -43,15 +46,33 @@ def only_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that have one of a batch's non-null ``keys``.
 
     The range of the first key column reaches the scan, and skips files. The keys are measured as in
-    :func:`lookup_join`, so a small batch never makes the table shuffle.
+    :func:`lookup_join`, so a small batch never makes the table shuffle. For a large one, only the
+    rows that pass :func:`likely_keys` do.
     """
     keys, first = materialize(keys.distinct()), keys.columns[0]
-    summary = keys.agg(_total_bytes(), F.min(first), F.max(first)).toArrow()
-    size, lowest, highest = (column[0].as_py() for column in summary.columns)
+    summary = keys.agg(_total_bytes(), F.count("*"), F.min(first), F.max(first)).toArrow()
+    size, count, lowest, highest = (column[0].as_py() for column in summary.columns)
     nearby = stored.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
     if size <= BROADCAST_BYTES:
         return nearby.join(F.broadcast(keys), keys.columns, "left_semi").select(*stored.columns)
-    return skew_join(nearby, keys, keys.columns, "left_semi").select(*stored.columns)
+    likely = likely_keys(nearby, keys, min(count // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS))
+    return skew_join(likely, keys, keys.columns, "left_semi").select(*stored.columns)
+
+
+def likely_keys(stored: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Without a shuffle, all rows that have one of the ``keys``, and a small share of the others.
+
+    This is a Bloom filter in which a key sets four bits of one of the ``words``. Only those are
+    broadcast, however many the keys are. Too few words let more rows pass, but never lose one.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), words)
+    draw, bits = F.xxhash64(F.lit(1), *keys.columns), F.expr("0L")
+    for shift in range(0, 24, 6):
+        place = F.pmod(F.shiftright(draw, shift), 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), place))
+    bloom = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def _total_bytes() -> Column:
