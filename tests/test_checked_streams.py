@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import MINUTE, T, arrow_table, image, message, rows, view
+from tests.support import MINUTE, SECOND, T, arrow_table, image, message, rows, view
 from threatflow import Inputs
 from threatflow.queries.common import warehouse_with_signals
 from threatflow.sources import schemas
@@ -102,6 +103,37 @@ def test_a_file_that_breaks_or_goes_after_its_check_stops_no_stream(dock, wareho
     assert seen == [("a.test",)]
 
 
+def test_a_watcher_resumes_after_a_crash_and_feeds_a_running_stream(dock, warehouse, monkeypatch):
+    seen = []
+
+    def crash(_rows):
+        raise InterruptedError("crashed before logging")
+
+    def store(batch, _number):
+        seen.extend(domain for domain, in rows(batch, "domain"))
+
+    def once_there_are(count):
+        deadline = time.monotonic() + 120
+        while len(seen) < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+        return seen
+
+    dock.put(a=page("a.test"), b=GARBAGE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(warehouse.delivered_files, "append", crash)
+        dock.deliver()
+    watcher = watch_deliveries(dock.inputs, warehouse, SECOND, [VIEWS])
+    reader = start_stream("probe", [dock.feed()], store, warehouse, SECOND)
+    try:
+        assert once_there_are(1) == ["a.test"]
+        dock.put(_draft=page("b.test"))
+        (dock.folder / VIEWS / "_draft").replace(dock.folder / VIEWS / "b")
+        assert once_there_are(2) == ["a.test", "b.test"]
+    finally:
+        watcher.stop()
+        reader.stop()
+
+
 def test_a_repaired_message_is_blocked_and_meets_the_visit_that_followed(spark, dataset, tmp_path):
     data = dataset(
         raw_domains_views=[view("bad.test", T - MINUTE)],
