@@ -9,11 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import MINUTE, SECOND, T, arrow_table, image, message, rows, view
+from tests.support import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    T,
+    arrow_table,
+    image,
+    message,
+    reopened,
+    rows,
+    verdict,
+    view,
+)
 from threatflow import Inputs
 from threatflow.queries.common import warehouse_with_signals
 from threatflow.sources import schemas
-from threatflow.sources.inputs import SMS, VIEWS
+from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
+from threatflow.sources.landing import Landing
 from threatflow.streaming import assets, sms, traffic
 from threatflow.streaming.deliveries import watch_deliveries
 from threatflow.streaming.feeds import CheckedFeed
@@ -27,6 +41,14 @@ def page(domain, count=1):
     return arrow_table(schemas.VIEWS, [record] * count)
 
 
+def visits(*records):
+    return arrow_table(schemas.VIEWS, records)
+
+
+def answers(*records):
+    return arrow_table(schemas.INPUTS[VERDICTS], records)
+
+
 def lure(sms_id):
     return arrow_table(schemas.SMS, [message(sms_id, "see bad.test", T - 10 * MINUTE)])
 
@@ -36,7 +58,7 @@ class Dock:
 
     def __init__(self, folder, warehouse):
         self.folder, self.warehouse = folder, warehouse
-        paths = {table: str(folder / table) for table in (VIEWS, SMS)}
+        paths = {table: str(folder / table) for table in (VIEWS, SMS, VERDICTS)}
         self.inputs = Inputs(warehouse.spark, str(folder), paths)
 
     def put(self, table=VIEWS, **files):
@@ -154,3 +176,76 @@ def test_a_repaired_message_is_blocked_and_meets_the_visit_that_followed(spark,
     assert alerts() == [(7, "bad.test")]
     sms.stream_sms_blocking(dock.feed(SMS), warehouse).awaitTermination()
     assert rows(warehouse.live_sms.read(), "sms_id", "should_block") == [(7, True)]
+
+
+def counted_buckets(dock):
+    traffic.stream_views_5min(dock.feed(), dock.warehouse).awaitTermination()
+    return rows(dock.warehouse.buckets.read(), "domain", "bucket_ts", "views", "unique_users")
+
+
+def test_buckets_gain_a_repaired_file_and_lose_a_replaced_one(dock):
+    old = T - 2 * DAY
+    too_late = view("a.test", old, 9, ingest_ts=old + 3 * HOUR + SECOND)
+    held_up = visits(view("A.test", old + MINUTE, 1), view("a.test", old, 2), view(None, T, 5))
+    dock.deliver(b=held_up.drop_columns("user_id"))
+    assert counted_buckets(dock) == []
+
+    dock.deliver(
+        a=visits(view("a.test", old, 1), too_late, view(None, T, None), view("a.test", None)),
+        c=visits(view("wrong.test", T - 6 * HOUR), view("a.test", old, 3)),
+    )
+    assert counted_buckets(dock) == [
+        (None, T, 1, 0),
+        ("a.test", old, 2, 2),
+        ("wrong.test", T - 6 * HOUR, 1, 1),
+    ]
+    dock.deliver(b=held_up, c=visits(view("right.test", T)))
+    assert counted_buckets(dock) == [(None, T, 2, 1), ("a.test", old, 3, 2), ("right.test", T, 1, 1)]
+
+
+def test_a_recount_opens_only_its_hours_and_doubles_nothing_after_a_crash(dock, monkeypatch):
+    replace_keys, read, opened = dock.warehouse.buckets.replace_keys, Landing.read, set()
+
+    def store_and_crash(*arguments):
+        replace_keys(*arguments)
+        raise InterruptedError("crashed after storing")
+
+    def noting_read(landing, files):
+        opened.update(Path(file).name for file in files)
+        return read(landing, files)
+
+    dock.deliver(old=visits(view("a.test", T - DAY)), first=visits(view("a.test", T, 1)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(dock.warehouse.buckets, "replace_keys", store_and_crash)
+        counted_buckets(dock)
+    assert counted_buckets(dock) == [("a.test", T - DAY, 1, 1), ("a.test", T, 1, 1)]
+
+    other_process = Dock(dock.folder, reopened(dock.warehouse))
+    other_process.deliver(second=visits(view("a.test", T, 1), view("a.test", T, 2)))
+    monkeypatch.setattr(Landing, "read", noting_read)
+    assert counted_buckets(dock) == [("a.test", T - DAY, 1, 1), ("a.test", T, 3, 2)]
+    assert opened == {"first", "second"}
+
+
+def test_verdicts_without_their_flag_lift_no_block(dock, dataset, warehouse, monkeypatch):
+    data = dataset(dim_images=[image(name, None, [f"{name}.test"]) for name in "ab"])
+
+    def suspects():
+        assets.stream_domain_signals(dock.feed(VERDICTS), data.assets, warehouse).awaitTermination()
+        return rows(warehouse.live_domains.read(), "domain", "max_threat")
+
+    def crash(*_arguments, **_options):
+        raise InterruptedError("crashed between two tables")
+
+    first = answers(verdict(1, "image", "a", 0.9, T), verdict(2, "image", "b", 0.8, T))
+    newer = answers(verdict(3, "image", "a", 0.7, T + HOUR), verdict(4, "image", "b", 0.1, T))
+    dock.deliver(VERDICTS, first=first, newer=newer.drop_columns("is_suspicious"), older=GARBAGE)
+    assert suspects() == [("a.test", 0.9), ("b.test", 0.8)]
+
+    dock.deliver(VERDICTS, newer=newer)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(warehouse.live_domains, "upsert", crash)
+        suspects()
+    older = answers(verdict(5, "image", "a", 0.1, T - DAY), verdict(0, "image", "b", 0.9, T))
+    dock.deliver(VERDICTS, older=older)
+    assert suspects() == [("a.test", 0.7)]

@@ -68,7 +68,18 @@ def test_a_checked_stream_reads_a_file_only_after_its_check(spark, dataset, tmp_
     main(["stream", "deliveries", *tables])
     assert decided() == [(1, True)]
     with pytest.raises(SystemExit, match="--checked is for"):
-        main(["stream", "views", "--checked", *tables])
+        main(["stream", "deliveries", "--checked", *tables])
+
+
+def test_buckets_and_suspects_can_follow_the_checked_files(spark, dataset, tmp_path):
+    tables = ["--input", dataset(**TABLES).folder, "--warehouse", str(tmp_path)]
+    for watcher, stream in (("deliveries", "views"), ("verdict-deliveries", "domain-signals")):
+        main(["stream", watcher, *tables])
+        main(["stream", stream, "--checked", *tables])
+    main(["recheck", *tables])
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert rows(warehouse.buckets.read(), "views", "unique_users") == [(1, 1), (5, 1)]
+    assert rows(warehouse.live_domains.read()) == [("a.test", 1, 0, 0.9)]
 
 
 def test_inputs_that_are_not_ready_fail_the_check(dataset):

@@ -42,8 +42,8 @@ from threatflow.streaming import traffic as traffic_streams
 from threatflow.streaming.deliveries import watch_deliveries
 from threatflow.streaming.feeds import CheckedFeed
 
-CHECKED_STREAMS = ("anomalies", "new-assets", "sms", "lure-visits")
-STREAMS = ("deliveries", "views", "domain-signals", *CHECKED_STREAMS)
+CHECKED_STREAMS = ("views", "anomalies", "new-assets", "domain-signals", "sms", "lure-visits")
+STREAMS = ("deliveries", "verdict-deliveries", *CHECKED_STREAMS)
 
 
 def _time(text: str) -> datetime:
@@ -160,9 +160,12 @@ def _load(run: Run) -> None:
 
 @command("recheck", *_TABLES)
 def _recheck(run: Run) -> None:
-    """Like load, but list every folder and open the quarantined files of both feeds again."""
+    """Like load, but list every folder and open the quarantined files of every feed again."""
     assets.load_deliveries(run.inputs, run.warehouse, recheck=True)
-    intake.Inspection(run.inputs, run.warehouse, None, FAULTS, recheck=True, table=SMS).record()
+    check = partial(intake.Inspection, run.inputs, run.warehouse, None, FAULTS, recheck=True)
+    check(table=SMS).record()
+    if run.warehouse.holds("delivered_verdict_files"):
+        check(table=VERDICTS).record()
 
 
 @command("clean-views", *_TABLES, *_RANGE)
@@ -347,6 +350,8 @@ def _stream(run: Run) -> None:
     match run.options.stream:
         case "deliveries":
             query = watch_deliveries(run.inputs, warehouse, **pace)
+        case "verdict-deliveries":
+            query = watch_deliveries(run.inputs, warehouse, tables=[VERDICTS], **pace)
         case "views":
             query = traffic_streams.stream_views_5min(feed(VIEWS), warehouse, **tuned)
         case "anomalies":

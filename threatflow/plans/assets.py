@@ -16,11 +16,11 @@ from threatflow.operators.dimensions import ASSET_KEY, Scorer
 from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
-from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries
+from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries, sound_verdicts
 from threatflow.session import materialize, run_together
-from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VERDICTS, VIEWS, Inputs
+from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
-from threatflow.sources.landing import FAULTS
+from threatflow.sources.landing import FAULTS, require_sound
 from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def open_dimensions(
 ) -> None:
     """Let a new warehouse copy its dimensions from the input folder."""
     if warehouse.assets.rows.is_new() or warehouse.assets.placements.is_new():
-        given = (inputs.require(table, may_be_empty=True) for table in (DIM_IMAGES, DIM_SCRIPTS))
+        given = (require_sound(inputs, table) for table in (DIM_IMAGES, DIM_SCRIPTS))
         known_ts = settings.dimensions_as_of or run_ts and midnight(run_ts)
         load_dimensions(dimensions.stack_dimensions(*given), warehouse, known_ts)
 
@@ -260,8 +260,11 @@ def run_verdict_merge(
     run_ts: datetime,
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Merge an outside model's verdicts up to ``run_ts``, and sightings, into the dimensions."""
-    feed = inputs.require(VERDICTS, may_be_empty=True)
+    """Merge an outside model's verdicts up to ``run_ts``, and sightings, into the dimensions.
+
+    A faulty file of verdicts waits in the quarantine, and is merged once it has been repaired.
+    """
+    feed = sound_verdicts(inputs, warehouse, run_ts)
     verdicts = dimensions.newest_verdicts(feed.where(F.col("assessed_ts") <= instant(run_ts)))
     open_dimensions(inputs, warehouse, run_ts, settings)
     store_verdicts(warehouse, verdicts, tallies)

@@ -18,14 +18,18 @@ from threatflow.operators.dimensions import ASSET_KEY, VERDICT
 from threatflow.plans.assets import add_placements, open_dimensions
 from threatflow.session import materialize, run_together
 from threatflow.sources.inputs import CYCLE_RUNS, VERDICTS, Inputs
+from threatflow.sources.landing import require_sound
 from threatflow.sources.warehouse import Warehouse
 
 
 def all_verdicts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """An outside model's verdicts, and the jobs' own. At the same instant, the outside one wins."""
+    """An outside model's verdicts, and the jobs' own. At the same instant, the outside one wins.
+
+    An audit of only some verdicts would mislead, so any faulty file raises an ``InputError``.
+    """
     own = warehouse.attempts.read().where("failure IS NULL").withColumn("verdict_id", F.lit(None))
     columns = [*ASSET_KEY, "verdict_id", *VERDICT]
-    return inputs.require(VERDICTS, may_be_empty=True).select(columns).union(own.select(columns))
+    return require_sound(inputs, VERDICTS).select(columns).union(own.select(columns))
 
 
 def record_placements(

@@ -15,6 +15,7 @@ from threatflow.plans import assessment, assets, blocking, traffic
 from threatflow.plans.intake import Inspection, inspect_messages
 from threatflow.session import run_together
 from threatflow.sources.inputs import DIM_IMAGES, DIM_SCRIPTS, Inputs
+from threatflow.sources.landing import require_sound
 from threatflow.sources.tables import remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
@@ -39,7 +40,7 @@ def run_cycle(
     run_ts = require_slot(run_ts)
     if not warehouse.holds("dim_assets_rows_versions"):
         for table in (DIM_IMAGES, DIM_SCRIPTS):
-            inputs.require(table, may_be_empty=True)
+            require_sound(inputs, table)
     views, messages = run_together(
         warehouse.spark,
         lambda: Inspection(inputs, warehouse, run_ts),

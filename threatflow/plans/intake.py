@@ -32,7 +32,7 @@ from threatflow.functions.timegrid import (
 )
 from threatflow.session import local_rows
 from threatflow.sources import schemas
-from threatflow.sources.inputs import SMS, VIEWS, InputError, Inputs
+from threatflow.sources.inputs import SMS, VERDICTS, VIEWS, InputError, Inputs
 from threatflow.sources.landing import SOUND, UNDATED, Landing
 from threatflow.sources.tables import ListTable, LogTable
 from threatflow.sources.warehouse import Warehouse
@@ -61,6 +61,10 @@ _FEEDS = {
         *("received_ts", "received_ts"),
         *("delivered_sms_files", "quarantined_sms_files", "listed_sms_folders"),
     ),
+    VERDICTS: _Feed(
+        *("assessed_ts", "assessed_ts"),
+        *("delivered_verdict_files", "quarantined_verdict_files", "listed_verdict_folders"),
+    ),
 }
 
 
@@ -121,8 +125,7 @@ class Deliveries:
             last = _hour_number((end or datetime.max) - datetime.resolution)
             condition = F.expr(f"exists(event_hours, hour -> hour BETWEEN {first} AND {last})")
         if start:
-            recent = F.col("delivery_date") >= (as_utc(start) - DAY).date()
-            condition &= recent | (F.col("is_ahead") == 1)
+            condition &= may_have_events_from(start)
         return self.landing.read(self._batch(condition).run_of)
 
     def arrived(self, start: datetime | None = None, end: datetime | None = None) -> Batch:
@@ -308,11 +311,25 @@ def inspect_messages(inputs: Inputs, warehouse: Warehouse, run_ts: datetime) ->
     return Inspection(inputs, warehouse, run_ts, tolerated=["empty"], table=SMS)
 
 
+def sound_verdicts(inputs: Inputs, warehouse: Warehouse, run_ts: datetime) -> DataFrame:
+    """Check an outside model's new files of verdicts, and read all that are sound.
+
+    A verdict without a flag clears its asset, so a file that lacks that column would lift blocks.
+    """
+    inspection = Inspection(inputs, warehouse, run_ts, tolerated=["empty"], table=VERDICTS)
+    return inspection.record().covering()
+
+
 def file_log(warehouse: Warehouse, table: str) -> LogTable:
-    """The log of the checks on the files of the views or the messages."""
+    """The log of the checks on the files of the views, the messages or the verdicts."""
     return getattr(warehouse, _FEEDS[table].log)
 
 
+def may_have_events_from(start: datetime) -> Column:
+    """Prunes a log of checks to the partitions with files whose events can reach ``start``."""
+    return (F.col("delivery_date") >= (as_utc(start) - DAY).date()) | (F.col("is_ahead") == 1)
+
+
 def repaired_since(warehouse: Warehouse) -> datetime | None:
     """When the first views arrived that a repair has added or changed, until that is forgotten."""
     hour = warehouse.marks.get(_REPAIRED)

@@ -38,7 +38,7 @@ class Inputs:
     Attributes:
         folder: a folder that holds each as ``<table>.parquet``, a file or a folder of files. Or
             ``catalog:<database>`` for tables in Spark's catalog. These may have any format, except
-            that views and messages are checked file by file, and must be Parquet or ORC.
+            that views, messages and verdicts are checked file by file, and must be Parquet or ORC.
         paths: the files or folders of the tables that lie somewhere else.
     """
 
@@ -51,6 +51,12 @@ class Inputs:
 
     def storage(self, table: str) -> tuple[str, str]:
         """The full path of the table's file or folder, and the format of its files."""
+        if found := self.columnar_files(table):
+            return found
+        raise InputError(f"{self._catalog_name(table)} is not a table of Parquet or ORC files")
+
+    def columnar_files(self, table: str) -> tuple[str, str] | None:
+        """Like :meth:`storage`, but none for a table that is neither Parquet nor ORC."""
         name = self._catalog_name(table)
         if name is None:
             return qualified_path(self.spark, self.path(table)), "parquet"
@@ -59,7 +65,7 @@ class Inputs:
         for layout in ("parquet", "orc"):
             if layout in stored_as:
                 return qualified_path(self.spark, facts["location"]), layout
-        raise InputError(f"{name} is not a table of Parquet or ORC files")
+        return None
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Set
+from collections.abc import Collection, Iterable, Mapping, Set
 from datetime import date
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,7 @@ from threatflow.session import (
     local_rows,
     materialize,
 )
-from threatflow.sources.inputs import Inputs
+from threatflow.sources.inputs import InputError, Inputs
 from threatflow.sources.schemas import INPUTS, ddl
 
 UNDATED = date(1970, 1, 1)
@@ -39,10 +39,14 @@ FAULTS = ("unreadable", "missing_column", "empty")
 _DATED_FOLDER = re.compile(r"(?:delivery|view)_date=(\d{4}-\d\d-\d\d)")
 # In these file systems, unlike in object stores, a folder's time changes with its entries.
 _TRUE_FOLDERS = ("file:", "hdfs:", "viewfs:")
-# Spark fills a column that a file lacks with its default. No real column holds only these values.
+# Spark fills a column that a file lacks with its default. No real column holds only these values,
+# except for a flag. That is missing only if it also turns out false when the default is false.
 _ABSENT = {
+    "boolean": "true",
     "string": "'<this file has no such column>'",
+    "array<string>": "array('<this file has no such column>')",
     "bigint": "-9123456789012345678L",
+    "double": "-9.123456789e300D",
     "timestamp": "TIMESTAMP '9876-05-04 03:02:01.123456Z'",
     "date": "DATE '9876-05-04'",
 }
@@ -139,19 +143,15 @@ class Landing:
         A faulty file is ``unreadable``, has a ``missing_column``, or is ``empty``. A column of
         another type is unreadable. Null values are no fault. The result is stored.
         """
-        schema = StructType.fromDDL(ddl(self.columns))
-        for field in schema:
-            field.metadata = {"EXISTS_DEFAULT": _ABSENT[self.columns[field.name]]}
-        by_file = self._scan(files, schema, ignoreCorruptFiles=True).groupBy("source_file")
-        lacking = ", ".join(
-            f"if(bool_and({name} <=> {_ABSENT[kind]}), '{name}', NULL)"
-            for name, kind in self.columns.items()
-        )
-        decoded = by_file.agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"concat_ws(', ', {lacking}) AS lacking"),
-            *summaries,
-        )
+        defaults = {name: _ABSENT[kind] for name, kind in self.columns.items()}
+        by_file = self._by_file(files, defaults)
+        decoded = by_file.agg(F.count("*").alias("row_count"), _defaulted(defaults), *summaries)
+        if flags := {name: "false" for name, kind in self.columns.items() if kind == "boolean"}:
+            flipped = self._by_file(files, flags).agg(_defaulted(flags).alias("all_false"))
+            present = F.array_except(F.lit(list(flags)), "all_false")
+            decoded = decoded.join(flipped, "source_file")
+            decoded = decoded.withColumn("lacking", F.array_except("lacking", present))
+        decoded = decoded.withColumn("lacking", F.array_join("lacking", ", ")).drop("all_false")
         # Counting alone reads just the footer, so it also counts the rows after a damaged page.
         promised = by_file.agg(F.count("*").alias("promised"))
         named = local_rows(self.spark, "source_file string", zip(files))
@@ -172,6 +172,13 @@ class Landing:
         found = facts.withColumns({"outcome": finding[0], "cause": finding[1]})
         return found.fillna({"row_count": 0}).drop("promised", "lacking", "error")
 
+    def _by_file(self, files: Collection[str], defaults: Mapping[str, str]) -> GroupedData:
+        """Each file's rows as far as they can be decoded, with defaults for missing columns."""
+        schema = StructType.fromDDL(ddl(self.columns))
+        for name, default in defaults.items():
+            schema[name].metadata = {"EXISTS_DEFAULT": default}
+        return self._scan(files, schema, ignoreCorruptFiles=True).groupBy("source_file")
+
     def _list_once(self, days: Set[date]) -> None:
         if unlisted := days - self._names.keys():
             self.listing(unlisted)
@@ -216,6 +223,28 @@ class Landing:
         return reduce(DataFrame.union, scans)
 
 
+def require_sound(inputs: Inputs, table: str) -> DataFrame:
+    """A table that is of use only as a whole, such as a dimension. It may be empty.
+
+    Spark takes a table's columns from one of its files. Here each is checked, and an
+    ``InputError`` names those that are unreadable or lack a column.
+    """
+    rows = inputs.read(table)
+    if len(rows.inputFiles()) <= 1 or not inputs.columnar_files(table):
+        return inputs.require(table, may_be_empty=True)
+    landing = Landing(inputs, table)
+    faulty = landing.inspect(landing.all_files()).where(~F.col("outcome").isin(SOUND, "empty"))
+    if faults := sorted(f"{row.source_file}: {row.cause}" for row in faulty.collect()):
+        raise InputError(f"{table} has faulty files: {'; '.join(faults)}")
+    return rows
+
+
+def _defaulted(defaults: Mapping[str, str]) -> Column:
+    """The aggregate ``lacking``: the names of the columns that hold nothing but their default."""
+    names = (f"if(bool_and({name} <=> {value}), '{name}', NULL)" for name, value in defaults.items())
+    return F.expr(f"array_compact(array({', '.join(names)}))").alias("lacking")
+
+
 def _side_by_side(*tables: DataFrame) -> DataFrame:
     """The full join of tables with one row per ``source_file``, in a single shuffle."""
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

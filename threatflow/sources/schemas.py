@@ -265,6 +265,13 @@ DOMAIN_STATE = {
 }
 STATE_SNAPSHOTS = {**_DOMAIN_SNAPSHOT, **DOMAIN_STATE}
 LIVE_DOMAINS = {"domain": "string", **DOMAIN_STATE}
+LIVE_VERDICTS = {
+    **_ASSET,
+    "assessed_ts": "timestamp",
+    "verdict_id": "bigint",
+    "threat_score": "double",
+    "is_suspicious": "boolean",
+}
 LIVE_LISTINGS = {**PLACEMENTS, "threat_score": "double"}
 VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
 DOMAIN_HISTORY = {**LIVE_DOMAINS, **VALIDITY}

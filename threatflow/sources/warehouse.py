@@ -55,10 +55,17 @@ class _DeclaredOnce(cached_property):
             return super().__get__(warehouse, owner)
 
 
-def _table(kind: type, name: str, *layout: Any, views: tuple[str, ...] = (), **options: Any) -> Any:
+def _table(
+    kind: type,
+    name: str,
+    *layout: Any,
+    views: tuple[str, ...] = (),
+    bucketed: bool = False,
+    **options: Any,
+) -> Any:
     def declare(warehouse: Warehouse) -> Any:
         qualified, location = f"{warehouse.database}.{name}", f"{warehouse.location}/{name}"
-        sizing = {"buckets": warehouse.key_buckets} if kind is AssetTable else {}
+        sizing = {"buckets": warehouse.key_buckets} if bucketed else {}
         table = kind(warehouse.spark, qualified, location, *layout, **options, **sizing)
         for view in views:
             _view(warehouse, view, table.name)
@@ -87,6 +94,9 @@ class Warehouse:
     delivered_sms_files = _table(LogTable, "delivered_sms_files", *_FILE_LOG)
     quarantined_sms_files = _table(ListTable, "quarantined_sms_files", schemas.FAULTY_FILES)
     listed_sms_folders = _table(ListTable, "listed_sms_folders", schemas.LISTED_FOLDERS)
+    delivered_verdict_files = _table(LogTable, "delivered_verdict_files", *_FILE_LOG)
+    quarantined_verdict_files = _table(ListTable, "quarantined_verdict_files", schemas.FAULTY_FILES)
+    listed_verdict_folders = _table(ListTable, "listed_verdict_folders", schemas.LISTED_FOLDERS)
 
     triaged_views = _table(
         DailyTable,
@@ -133,7 +143,9 @@ class Warehouse:
     )
     reassessment_queue = _table(ListTable, "reassessment_queue", schemas.REASSESSMENT_QUEUE)
     swap_queue = _table(ListTable, "content_swap_queue", schemas.SWAP_QUEUE)
-    assets = _table(AssetTable, "dim_assets", schemas.ASSETS, views=("dim_images", "dim_scripts"))
+    assets = _table(
+        AssetTable, "dim_assets", schemas.ASSETS, views=("dim_images", "dim_scripts"), bucketed=True
+    )
     dim_images = _view_of("assets", "dim_images")
     dim_scripts = _view_of("assets", "dim_scripts")
     downloads = _table(
@@ -164,7 +176,10 @@ class Warehouse:
     live_counts = _table(
         BatchTable, "live_view_counts", schemas.LIVE_COUNTS, "view_date", "bucket_ts", HOUR
     )
-    live_queue = _table(AssetTable, "live_asset_queue", schemas.ASSET_QUEUE)
+    live_queue = _table(AssetTable, "live_asset_queue", schemas.ASSET_QUEUE, bucketed=True)
+    live_verdicts = _table(
+        KeyedTable, "live_verdicts", schemas.LIVE_VERDICTS, ["asset_id", "kind"], bucketed=True
+    )
     live_listings = _table(
         KeyedTable, "live_suspicious_listings", schemas.LIVE_LISTINGS, list(schemas.PLACEMENTS)
     )

@@ -18,9 +18,9 @@ from threatflow.operators.skew import skew_join
 from threatflow.operators.views import clean_views
 from threatflow.plans.assets import add_placements
 from threatflow.session import materialize
-from threatflow.sources.keyed import AssetTable
+from threatflow.sources.keyed import AssetTable, KeyedTable
 from threatflow.sources.warehouse import Warehouse
-from threatflow.streaming.feeds import Source
+from threatflow.streaming.feeds import CheckedFeed, Source
 from threatflow.streaming.runtime import start_stream
 
 AssetLookup = Callable[[DataFrame], DataFrame]
@@ -78,7 +78,7 @@ def _remove_assessed(queue: AssetTable, current_assets: AssetLookup) -> None:
 
 
 def stream_domain_signals(
-    verdicts: DataFrame,
+    verdicts: Source,
     current_assets: AssetLookup,
     warehouse: Warehouse,
     every: timedelta | None = None,
@@ -87,12 +87,12 @@ def stream_domain_signals(
 
     The state is one verdict per asset, and a table has a row per domain and suspicious asset. A
     maximum cannot be taken back when an asset is cleared, so the domains that a batch touches are
-    summed up afresh from their rows of that table.
+    summed up afresh from their rows of that table. For a checked feed, the state is a table too.
     """
-    listings = warehouse.live_listings
+    listings, is_checked = warehouse.live_listings, isinstance(verdicts, CheckedFeed)
 
     def store(batch: DataFrame, _number: int) -> None:
-        judged = materialize(batch)
+        judged = _newest_ever(batch, warehouse.live_verdicts) if is_checked else materialize(batch)
         assets = current_assets(judged.select("asset_id", "kind"))
         placed = materialize(on_their_domains(judged, assets))
         domains = placed.select("domain").distinct()
@@ -107,5 +107,14 @@ def stream_domain_signals(
         is_clear = F.col("suspicious_image_count").isNull()
         warehouse.live_domains.upsert(states.where(~is_clear), deleted=states.where(is_clear))
 
-    newest = dimensions.newest_verdicts(verdicts)
-    return start_stream("domain_signals", [newest], store, warehouse, every, output_mode="update")
+    source = verdicts if is_checked else dimensions.newest_verdicts(verdicts)
+    return start_stream("domain_signals", [source], store, warehouse, every, output_mode="update")
+
+
+def _newest_ever(verdicts: DataFrame, table: KeyedTable) -> DataFrame:
+    """Fold a batch into the ``table`` of each asset's newest verdict, and give its assets' rows."""
+    arrived = materialize(dimensions.newest_verdicts(verdicts.dropna(subset=table.keys)))
+    known = table.read(arrived.select(*table.keys))
+    newest = materialize(dimensions.newest_verdicts(arrived.unionByName(known)))
+    table.upsert(newest)
+    return newest

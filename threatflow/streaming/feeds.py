@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatflow.plans.intake import file_log
+from threatflow.functions.timegrid import HOUR, period_index, time_span
+from threatflow.plans.intake import file_log, may_have_events_from
 from threatflow.sources import schemas
 from threatflow.sources.inputs import Inputs
 from threatflow.sources.landing import SOUND, Landing
@@ -26,7 +27,7 @@ ANNOUNCEMENT = "announced_file"
 
 @dataclass(frozen=True)
 class CheckedFeed:
-    """The views or messages of those files that some job on the warehouse has found sound."""
+    """The views, messages or verdicts of the files that a job on the warehouse has found sound."""
 
     inputs: Inputs
     warehouse: Warehouse
@@ -51,9 +52,40 @@ class CheckedFeed:
         A file that has changed since its check is checked again, and passed over if it is gone or
         faulty. Without ``corrections``, so is a new version of a file that was sound before.
         """
-        announced = batch.select(f"{ANNOUNCEMENT}.*").where(F.col("table") == self.table)
-        checks = announced.where(F.lit(corrections) | F.col("replaces").isNull()).collect()
-        landing = Landing(self.inputs, self.table)
+        is_wanted = F.lit(corrections) | F.col("replaces").isNull()
+        return self._read(self._announced(batch).where(is_wanted))
+
+    def rows_around(self, times: DataFrame, column: str) -> DataFrame:
+        """The rows of all sound files with events in an hour of the stored ``times``."""
+        span = time_span(times, column)
+        checks = self._sound_checks().where(may_have_events_from(span[0]) if span else F.lit(False))
+        newest = F.max_by(F.struct("stamp", "event_hours"), "run_no").alias("newest")
+        files = checks.groupBy("source_file").agg(newest).select("source_file", "newest.*")
+        hours = times.select(period_index(column, HOUR).alias("hour")).distinct()
+        met = files.withColumn("hour", F.explode("event_hours")).join(hours, "hour", "left_semi")
+        return self._read(met.select("source_file", "stamp").distinct())
+
+    def corrected_hours(self, batch: DataFrame) -> DataFrame:
+        """The number of each ``hour`` with events in any version of a batch's replaced files."""
+        corrections = self._announced(batch).where("replaces IS NOT NULL")
+        files = {check.source_file for check in corrections.collect()}
+        days = set(map(Landing(self.inputs, self.table).date_of, files))
+        is_version = F.col("delivery_date").isin(days) & F.col("source_file").isin(files)
+        versions = self._sound_checks().where(is_version)
+        return versions.select(F.explode("event_hours").alias("hour")).distinct()
+
+    def _announced(self, batch: DataFrame) -> DataFrame:
+        return batch.select(f"{ANNOUNCEMENT}.*").where(F.col("table") == self.table)
+
+    def _sound_checks(self) -> DataFrame:
+        # By its path, since a catalog without a metastore misses what other processes have logged.
+        columns = f"{schemas.ddl(schemas.DELIVERED_FILES)}, is_ahead int"
+        location = file_log(self.warehouse, self.table).location
+        checks = self.inputs.spark.read.schema(columns).parquet(location)
+        return checks.where(F.col("outcome") == SOUND)
+
+    def _read(self, sound_checks: DataFrame) -> DataFrame:
+        checks, landing = sound_checks.collect(), Landing(self.inputs, self.table)
         stamps = {check.source_file: landing.stamp_of(check.source_file) for check in checks}
         sound = {check.source_file for check in checks if check.stamp == stamps[check.source_file]}
         if changed := [file for file, stamp in stamps.items() if stamp and file not in sound]:

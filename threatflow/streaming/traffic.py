@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from threatflow.functions.timegrid import (
     DAY,
     HOUR,
     SLOT,
+    SLOTS_PER_HOUR,
     floor_time,
     midnight,
     next_slot_index,
@@ -30,18 +31,19 @@ from threatflow.functions.timegrid import (
     within,
 )
 from threatflow.operators import quality, traffic
+from threatflow.operators.skew import lookup_join
 from threatflow.operators.views import arrived_in_time, clean_views
 from threatflow.plans.traffic import store_runs
 from threatflow.session import materialize
 from threatflow.sources.warehouse import Warehouse
-from threatflow.streaming.feeds import Source
+from threatflow.streaming.feeds import CheckedFeed, Source
 from threatflow.streaming.runtime import hold_watermark, start_stream
 
 _Baselines = Callable[[datetime, datetime], DataFrame]
 
 
 def stream_views_5min(
-    raw_views: DataFrame,
+    raw_views: Source,
     warehouse: Warehouse,
     settings: Settings = DEFAULTS,
     every: timedelta | None = None,
@@ -50,7 +52,14 @@ def stream_views_5min(
 
     Distinct users are counted by passing on a user's first view of a bucket. That keeps one small
     state row per user, spread over all partitions, rather than a popular domain's users in one set.
+
+    A checked feed needs no state: the buckets that a batch touches are counted again from the sound
+    files of their hours. So a file counts however late it is repaired, and one that is replaced
+    takes its earlier views back. Each batch scans some hours of views, so pace it in minutes.
     """
+    if isinstance(raw_views, CheckedFeed):
+        recount = partial(_recount_buckets, raw_views, warehouse, settings)
+        return start_stream("views_5min", [raw_views.announcements()], recount, warehouse, every)
     key = ["domain", "bucket_ts"]
     counted = (
         clean_views(raw_views.where(arrived_in_time(settings.lateness)))
@@ -74,6 +83,34 @@ def stream_views_5min(
     return start_stream("views_5min", [buckets], store, warehouse, every, output_mode="update")
 
 
+def _recount_buckets(
+    feed: CheckedFeed, warehouse: Warehouse, settings: Settings, announced: DataFrame, _number: int
+) -> None:
+    """Count the buckets that the announced files have views in, or had before their replacement."""
+    key = ["domain", "bucket_ts"]
+
+    def counted(raw_views: DataFrame) -> DataFrame:
+        # As part of a struct, the null domain joins like any other.
+        bucket = F.struct("domain", floor_time("view_ts").alias("bucket_ts")).alias("bucket")
+        in_time = clean_views(raw_views.where(arrived_in_time(settings.lateness)))
+        return in_time.select("domain", "view_ts", "user_id", bucket)
+
+    first_slot = F.col("hour") * SLOTS_PER_HOUR
+    corrected = materialize(
+        feed.corrected_hours(announced)
+        .select(F.explode(F.sequence(first_slot, first_slot + SLOTS_PER_HOUR - 1)).alias("slot"))
+        .select(period_start(F.col("slot")).alias("bucket_ts"))
+    )
+    doubtful = warehouse.buckets.read_around(corrected).join(corrected, "bucket_ts", "left_semi")
+    arrived = counted(feed.rows_of(announced)).select("bucket.*")
+    touched = materialize(arrived.union(doubtful.select(*key)).distinct())
+
+    wanted = touched.select(F.struct(*key).alias("bucket"))
+    nearby = counted(feed.rows_around(touched, "bucket_ts"))
+    buckets = materialize(traffic.views_5min(lookup_join(nearby, wanted, ["bucket"], "left_semi")))
+    warehouse.buckets.replace_keys(buckets, touched)
+
+
 def stream_traffic_anomaly(
     raw_views: Source,
     warehouse: Warehouse,
