@@ -20,14 +20,17 @@ from tests.support import (
     message,
     reopened,
     rows,
+    stored_files,
     verdict,
     view,
 )
 from threatflow import Inputs
+from threatflow.plans import intake
 from threatflow.queries.common import warehouse_with_signals
 from threatflow.sources import schemas
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS
 from threatflow.sources.landing import Landing
+from threatflow.sources.tables import LogTable, NoticeTable
 from threatflow.streaming import assets, sms, traffic
 from threatflow.streaming.deliveries import watch_deliveries
 from threatflow.streaming.feeds import CheckedFeed
@@ -200,7 +203,8 @@ def test_buckets_gain_a_repaired_file_and_lose_a_replaced_one(dock):
         ("wrong.test", T - 6 * HOUR, 1, 1),
     ]
     dock.deliver(b=held_up, c=visits(view("right.test", T)))
-    assert counted_buckets(dock) == [(None, T, 2, 1), ("a.test", old, 3, 2), ("right.test", T, 1, 1)]
+    corrected = [(None, T, 2, 1), ("a.test", old, 3, 2), ("right.test", T, 1, 1)]
+    assert counted_buckets(dock) == corrected
 
 
 def test_a_recount_opens_only_its_hours_and_doubles_nothing_after_a_crash(dock, monkeypatch):
@@ -249,3 +253,53 @@ def test_verdicts_without_their_flag_lift_no_block(dock, dataset, warehouse, mon
     older = answers(verdict(5, "image", "a", 0.1, T - DAY), verdict(0, "image", "b", 0.9, T))
     dock.deliver(VERDICTS, older=older)
     assert suspects() == [("a.test", 0.7)]
+
+
+def new_domains(dock):
+    seen = []
+
+    def store(batch, _number):
+        seen.extend(domain for domain, in rows(batch, "domain"))
+
+    start_stream("probe", [dock.feed()], store, dock.warehouse, None).awaitTermination()
+    return seen
+
+
+def test_a_stream_watches_few_notices_and_catches_up_on_those_it_missed(dock, monkeypatch):
+    def check(**files):
+        dock.put(**files)
+        intake.check_deliveries(dock.inputs, dock.warehouse)
+
+    def crash(*_arguments):
+        raise InterruptedError("crashed")
+
+    monkeypatch.setattr(NoticeTable, "KEPT_RUNS", 1)
+    monkeypatch.setattr(intake, "_RUNS_PER_BLOCK", 1)
+    check(a=page("a"))
+    assert new_domains(dock) == ["a"]
+    check(b=page("b"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(NoticeTable, "post", crash)
+        check(c=page("c"))
+    check()
+    assert new_domains(dock) == ["b", "c"]
+
+    check(d=page("d"))
+    assert len(stored_files(dock.warehouse.recent_checks.location)) == 1
+    # A stream that is up to date neither lists the whole log nor opens its old files.
+    monkeypatch.setattr(LogTable, "discover", crash)
+    old_files = list(Path(dock.warehouse.delivered_files.location).glob("*/*=[12]/*/*.parquet"))
+    for file in old_files:
+        file.write_bytes(GARBAGE)
+    assert len(old_files) == 2 and new_domains(dock) == ["d"]
+
+
+def test_a_stream_finds_another_processes_checks_and_resumes_in_a_third(dock, monkeypatch):
+    monkeypatch.setattr(intake, "_RUNS_PER_BLOCK", 1)
+    dock.deliver(a=page("a"))
+    assert new_domains(dock) == ["a"]
+    watcher = Dock(dock.folder, reopened(dock.warehouse))
+    watcher.deliver(b=page("b"))
+    assert new_domains(dock) == ["b"]
+    watcher.deliver(c=page("c"))
+    assert new_domains(Dock(dock.folder, reopened(dock.warehouse))) == ["c"]

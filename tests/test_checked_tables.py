@@ -72,7 +72,8 @@ def test_a_merge_goes_on_without_a_faulty_file_while_an_audit_stops(in_files, wa
         assets.run_verdict_merge(data, data.tallies(), warehouse, T)
         return data, rows(warehouse.dim_images.read(), "image_url", "threat_score", "is_suspicious")
 
-    data, stored = merged(a=answer(1, "a", 0.1), b=answer(2, "b", 0.7).drop_columns("is_suspicious"))
+    flagless = answer(2, "b", 0.7).drop_columns("is_suspicious")
+    data, stored = merged(a=answer(1, "a", 0.1), b=flagless)
     assert stored == [("a", 0.1, False), ("b", 0.9, True)]
     assert rows(warehouse.quarantined_verdict_files.read(), "outcome") == [("missing_column",)]
     with pytest.raises(InputError, match="lacks the columns is_suspicious"):

@@ -111,7 +111,8 @@ def test_a_later_process_opens_no_searched_file_and_writes_only_news(spark, new_
     assets.run_assessment(feed.inputs, later, NEXT, KEYWORD_SCORER)
 
     after = stored_files(warehouse.location)
-    assert before < after and rows_in(after - before) == len(["check", "sighting", "placement"])
+    news = ["check", "notice", "sighting", "placement"]
+    assert before < after and rows_in(after - before) == len(news)
     by_name = spark.table(f"{later.database}.dim_scripts")
     assert rows(by_name, "script_ref", "domains") == [("grabFields()", ["a.test", "c.test"])]
 

@@ -34,7 +34,7 @@ from threatflow.session import local_rows
 from threatflow.sources import schemas
 from threatflow.sources.inputs import SMS, VERDICTS, VIEWS, InputError, Inputs
 from threatflow.sources.landing import SOUND, UNDATED, Landing
-from threatflow.sources.tables import ListTable, LogTable
+from threatflow.sources.tables import ListTable, LogTable, NoticeTable
 from threatflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,17 +53,24 @@ class _Feed(NamedTuple):
     log: str
     quarantine: str
     folders: str
+    notices: str
 
 
 _FEEDS = {
-    VIEWS: _Feed("view_ts", "ingest_ts", "delivered_files", "quarantined_files", "listed_folders"),
+    VIEWS: _Feed(
+        *("view_ts", "ingest_ts"),
+        *("delivered_files", "quarantined_files", "listed_folders"),
+        "recent_checks",
+    ),
     SMS: _Feed(
         *("received_ts", "received_ts"),
         *("delivered_sms_files", "quarantined_sms_files", "listed_sms_folders"),
+        "recent_sms_checks",
     ),
     VERDICTS: _Feed(
         *("assessed_ts", "assessed_ts"),
         *("delivered_verdict_files", "quarantined_verdict_files", "listed_verdict_folders"),
+        "recent_verdict_checks",
     ),
 }
 
@@ -135,8 +142,7 @@ class Deliveries:
 
     def after(self, run_no: int) -> Batch:
         """The files that were taken in by later runs than this one."""
-        is_recent = F.col("run_block") >= run_no // _RUNS_PER_BLOCK
-        return self._batch(is_recent & (F.col("run_no") > run_no))
+        return self._batch(is_after_run(run_no))
 
     def _batch(self, condition: Column) -> Batch:
         sound = self.checks.read().where(condition & (F.col("outcome") == SOUND))
@@ -207,6 +213,10 @@ class Inspection:
             self._note_repairs()
         if self._new:
             self._log_checks()
+        # Even without news, since a stop may have come between the last run and its notice.
+        if run_no := self._warehouse.marks.get(self._feed.log):
+            notices = check_notices(self._warehouse, self._table)
+            notices.post(run_no, (run_no, len(self._new) or None))
         if _names(self._held) - quarantined:
             self._store(self._feed.quarantine, schemas.FAULTY_FILES, self._waiting + self._faulty)
         stamps = self._folder_stamps | self._landing.folder_stamps(self._days)
@@ -325,6 +335,16 @@ def file_log(warehouse: Warehouse, table: str) -> LogTable:
     return getattr(warehouse, _FEEDS[table].log)
 
 
+def check_notices(warehouse: Warehouse, table: str) -> NoticeTable:
+    """A feed's last runs that are wholly logged, with their numbers of ``checks`` where known."""
+    return getattr(warehouse, _FEEDS[table].notices)
+
+
+def is_after_run(run_no: int) -> Column:
+    """Whether a later run logged a check, in terms that prune the log's partitions."""
+    return (F.col("run_block") >= run_no // _RUNS_PER_BLOCK) & (F.col("run_no") > run_no)
+
+
 def may_have_events_from(start: datetime) -> Column:
     """Prunes a log of checks to the partitions with files whose events can reach ``start``."""
     return (F.col("delivery_date") >= (as_utc(start) - DAY).date()) | (F.col("is_ahead") == 1)

@@ -241,7 +241,7 @@ def require_sound(inputs: Inputs, table: str) -> DataFrame:
 
 def _defaulted(defaults: Mapping[str, str]) -> Column:
     """The aggregate ``lacking``: the names of the columns that hold nothing but their default."""
-    names = (f"if(bool_and({name} <=> {value}), '{name}', NULL)" for name, value in defaults.items())
+    names = (f"if(bool_and({name} <=> {defaults[name]}), '{name}', NULL)" for name in defaults)
     return F.expr(f"array_compact(array({', '.join(names)}))").alias("lacking")
 
 

@@ -100,6 +100,7 @@ DELIVERED_FILES = {
     "last_arrival_ts": "timestamp",
     "replaces": "int",
 }
+CHECK_RUNS = {"run_no": "int", "checks": "int"}
 LISTED_FOLDERS = {"delivery_date": "date", "changed_ms": "bigint"}
 
 # Traffic layers.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import as_utc
+from threatflow.session import local_rows
 from threatflow.sources.schemas import Columns, ddl
 
 Value = date | int | str
@@ -246,6 +247,27 @@ class LogTable(Table):
     def append(self, rows: DataFrame) -> None:
         self._insert(rows)
 
+    def discover(self) -> None:
+        """List the whole folder, to find the partitions written under another catalog."""
+        self.spark.catalog.recoverPartitions(self.name)
+
+
+class NoticeTable(Table):
+    """One row for each of a job's last few runs, for a file stream to follow at a fixed cost."""
+
+    KEPT_RUNS = 20
+
+    def __init__(self, spark: SparkSession, name: str, location: str, columns: Columns) -> None:
+        super().__init__(spark, name, location, columns, {"number": "int"})
+
+    def post(self, number: int, row: tuple) -> None:
+        """Store the row of a run that has none yet, and delete the oldest."""
+        posted = self._registered()
+        if (number,) not in posted:
+            notice = local_rows(self.spark, ddl(self._stored_columns), [(*row, number)])
+            self._insert(notice, overwrite=True)
+            self._drop([*posted, (number,)][: -self.KEPT_RUNS])
+
 
 class MarkTable(Table):
     """Named numbers, such as how far a job has come. Each is a partition without rows."""

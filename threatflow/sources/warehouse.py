@@ -14,7 +14,14 @@ from threatflow.session import file_status, scratch_folder, task_count
 from threatflow.sources import schemas
 from threatflow.sources.daily import BatchTable, DailyTable, DeliveryTable
 from threatflow.sources.keyed import AssetTable, KeyedTable
-from threatflow.sources.tables import ListTable, LogTable, MarkTable, SnapshotTable, View
+from threatflow.sources.tables import (
+    ListTable,
+    LogTable,
+    MarkTable,
+    NoticeTable,
+    SnapshotTable,
+    View,
+)
 
 _VERDICT_AND_REACH = "threat_score, is_suspicious, domains, first_seen_ts, assessed_ts"
 # Each view's columns, and the rows of its table that it shows.
@@ -91,12 +98,15 @@ class Warehouse:
     delivered_files = _table(LogTable, "delivered_files", *_FILE_LOG)
     quarantined_files = _table(ListTable, "quarantined_files", schemas.FAULTY_FILES)
     listed_folders = _table(ListTable, "listed_folders", schemas.LISTED_FOLDERS)
+    recent_checks = _table(NoticeTable, "recent_checks", schemas.CHECK_RUNS)
     delivered_sms_files = _table(LogTable, "delivered_sms_files", *_FILE_LOG)
     quarantined_sms_files = _table(ListTable, "quarantined_sms_files", schemas.FAULTY_FILES)
     listed_sms_folders = _table(ListTable, "listed_sms_folders", schemas.LISTED_FOLDERS)
+    recent_sms_checks = _table(NoticeTable, "recent_sms_checks", schemas.CHECK_RUNS)
     delivered_verdict_files = _table(LogTable, "delivered_verdict_files", *_FILE_LOG)
     quarantined_verdict_files = _table(ListTable, "quarantined_verdict_files", schemas.FAULTY_FILES)
     listed_verdict_folders = _table(ListTable, "listed_verdict_folders", schemas.LISTED_FOLDERS)
+    recent_verdict_checks = _table(NoticeTable, "recent_verdict_checks", schemas.CHECK_RUNS)
 
     triaged_views = _table(
         DailyTable,

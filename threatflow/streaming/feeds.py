@@ -1,28 +1,32 @@
 """Feeding a stream with checked files only.
 
 Spark's file stream reads a missing column as nulls, stops for good at a corrupt file, and never
-opens a name again, so a repair comes to nothing. A checked feed follows the log of the checks
-instead. Its batch is a list of sound files, which are then read where they lie. The stream's own
-checkpoint says how far it has come, and holds a week of the log rather than every delivered name.
+opens a name again, so a repair comes to nothing. A checked feed follows the checks instead. Its
+batch is a list of sound files, which are then read where they lie.
+
+The stream watches only the notices of the last few runs of checks, and opens only the log's newest
+partitions. So a batch lists as much after a year as after a day. A stream that starts late, or was
+down while notices expired, catches up from the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import HOUR, period_index, time_span
-from threatflow.plans.intake import file_log, may_have_events_from
+from threatflow.plans.intake import check_notices, file_log, is_after_run, may_have_events_from
 from threatflow.sources import schemas
 from threatflow.sources.inputs import Inputs
 from threatflow.sources.landing import SOUND, Landing
 from threatflow.sources.warehouse import Warehouse
 
-ANNOUNCEMENT = "announced_file"
+ANNOUNCEMENT = "announced_run"
 
 
 @dataclass(frozen=True)
@@ -39,60 +43,71 @@ class CheckedFeed:
         return replace(self, steps=(*self.steps, step))
 
     def announcements(self) -> DataFrame:
-        """A stream with a row for each check that a file has passed."""
-        reader = self.inputs.spark.readStream.schema(schemas.ddl(schemas.DELIVERED_FILES))
-        location = file_log(self.warehouse, self.table).location
-        file = F.struct(F.lit(self.table).alias("table"), "source_file", "stamp", "replaces")
-        checks = reader.parquet(location, recursiveFileLookup=True)
-        return checks.where(F.col("outcome") == SOUND).select(file.alias(ANNOUNCEMENT))
+        """A stream with a row for each finished run of checks."""
+        reader = self.inputs.spark.readStream.schema(schemas.ddl(schemas.CHECK_RUNS))
+        reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        runs = reader.parquet(check_notices(self.warehouse, self.table).location)
+        run = F.struct(F.lit(self.table).alias("table"), *schemas.CHECK_RUNS)
+        return runs.select(run.alias(ANNOUNCEMENT))
+
+    def take(self, batch: DataFrame, stream: str, number: int) -> list[Row]:
+        """The passed checks after the stream's previous batch, up to the last announced run.
 
-    def rows_of(self, batch: DataFrame, corrections: bool = True) -> DataFrame:
-        """The rows of the files that a batch announces, each file's once.
+        Odd and even batches mark their ends apart, so that a replay finds its start again.
+        """
+        marks = self.warehouse.marks
+        previous, own = (f"{stream}_{self.table}_{n % 2}" for n in (number - 1, number))
+        after = marks.get(previous) if number else 0
+        announced = batch.select(f"{ANNOUNCEMENT}.*").where(F.col("table") == self.table)
+        sizes = {run.run_no: run.checks for run in announced.collect()}
+        until = max(after, marks.get(own) or 0, *sizes)
+        marks.set(own, until)
+
+        log = file_log(self.warehouse, self.table)
+        is_due = is_after_run(after) & (F.col("run_no") <= until)
+        checks = log.read().where(is_due).drop("event_hours").collect()
+        found = Counter(check.run_no for check in checks)
+        # A catalog without a metastore misses the partitions that another process has added.
+        if any(found[run_no] != sizes.get(run_no) for run_no in range(after + 1, until + 1)):
+            log.discover()
+            checks = log.read().where(is_due).drop("event_hours").collect()
+        return [check for check in checks if check.outcome == SOUND]
+
+    def rows_of(self, checks: Sequence[Row], corrections: bool = True) -> DataFrame:
+        """The rows of the files that have passed these checks, each file's once.
 
         A file that has changed since its check is checked again, and passed over if it is gone or
         faulty. Without ``corrections``, so is a new version of a file that was sound before.
         """
-        is_wanted = F.lit(corrections) | F.col("replaces").isNull()
-        return self._read(self._announced(batch).where(is_wanted))
+        checks = [check for check in checks if corrections or check.replaces is None]
+        landing = Landing(self.inputs, self.table)
+        stamps = {check.source_file: landing.stamp_of(check.source_file) for check in checks}
+        sound = {check.source_file for check in checks if check.stamp == stamps[check.source_file]}
+        if changed := [file for file, stamp in stamps.items() if stamp and file not in sound]:
+            passed = landing.inspect(changed).where(F.col("outcome") == SOUND)
+            sound |= {check.source_file for check in passed.collect()}
+        rows = landing.read(sound).drop("source_file")
+        return reduce(lambda so_far, step: step(so_far), self.steps, rows)
 
     def rows_around(self, times: DataFrame, column: str) -> DataFrame:
         """The rows of all sound files with events in an hour of the stored ``times``."""
         span = time_span(times, column)
-        checks = self._sound_checks().where(may_have_events_from(span[0]) if span else F.lit(False))
+        checks = self._passed().where(may_have_events_from(span[0]) if span else F.lit(False))
         newest = F.max_by(F.struct("stamp", "event_hours"), "run_no").alias("newest")
         files = checks.groupBy("source_file").agg(newest).select("source_file", "newest.*")
         hours = times.select(period_index(column, HOUR).alias("hour")).distinct()
         met = files.withColumn("hour", F.explode("event_hours")).join(hours, "hour", "left_semi")
-        return self._read(met.select("source_file", "stamp").distinct())
-
-    def corrected_hours(self, batch: DataFrame) -> DataFrame:
-        """The number of each ``hour`` with events in any version of a batch's replaced files."""
-        corrections = self._announced(batch).where("replaces IS NOT NULL")
-        files = {check.source_file for check in corrections.collect()}
-        days = set(map(Landing(self.inputs, self.table).date_of, files))
-        is_version = F.col("delivery_date").isin(days) & F.col("source_file").isin(files)
-        versions = self._sound_checks().where(is_version)
-        return versions.select(F.explode("event_hours").alias("hour")).distinct()
-
-    def _announced(self, batch: DataFrame) -> DataFrame:
-        return batch.select(f"{ANNOUNCEMENT}.*").where(F.col("table") == self.table)
+        return self.rows_of(met.select("source_file", "stamp").distinct().collect())
 
-    def _sound_checks(self) -> DataFrame:
-        # By its path, since a catalog without a metastore misses what other processes have logged.
-        columns = f"{schemas.ddl(schemas.DELIVERED_FILES)}, is_ahead int"
-        location = file_log(self.warehouse, self.table).location
-        checks = self.inputs.spark.read.schema(columns).parquet(location)
-        return checks.where(F.col("outcome") == SOUND)
+    def corrected_hours(self, checks: Sequence[Row]) -> DataFrame:
+        """The number of each ``hour`` with events in any version of the checks' replaced files."""
+        days = {check.source_file: check.delivery_date for check in checks if check.replaces}
+        nearby = self._passed().where(F.col("delivery_date").isin(set(days.values())))
+        versions = nearby.where(F.col("source_file").isin(set(days)))
+        return versions.select(F.explode("event_hours").alias("hour")).distinct()
 
-    def _read(self, sound_checks: DataFrame) -> DataFrame:
-        checks, landing = sound_checks.collect(), Landing(self.inputs, self.table)
-        stamps = {check.source_file: landing.stamp_of(check.source_file) for check in checks}
-        sound = {check.source_file for check in checks if check.stamp == stamps[check.source_file]}
-        if changed := [file for file, stamp in stamps.items() if stamp and file not in sound]:
-            passed = landing.inspect(changed).where(F.col("outcome") == SOUND)
-            sound |= {check.source_file for check in passed.collect()}
-        rows = landing.read(sound).drop("source_file")
-        return reduce(lambda so_far, step: step(so_far), self.steps, rows)
+    def _passed(self) -> DataFrame:
+        return file_log(self.warehouse, self.table).read().where(F.col("outcome") == SOUND)
 
 
 Source = DataFrame | CheckedFeed

@@ -39,9 +39,10 @@ def start_stream(
     feeds = [source for source in sources if isinstance(source, CheckedFeed)]
     rows = _stacked(one.announcements() if isinstance(one, CheckedFeed) else one for one in sources)
 
-    def with_announced_rows(batch: DataFrame) -> DataFrame:
+    def with_announced_rows(batch: DataFrame, number: int) -> DataFrame:
         direct = batch.where(F.col(ANNOUNCEMENT).isNull()).drop(ANNOUNCEMENT)
-        return _stacked([*(feed.rows_of(batch, corrections) for feed in feeds), direct])
+        checked = (feed.rows_of(feed.take(batch, name, number), corrections) for feed in feeds)
+        return _stacked([*checked, direct])
 
     # A batch belongs to a copy of the session, in which a stateful stream turns adaptive execution
     # off. A global view hands it to the session of the tables, which can split skewed joins.
@@ -49,7 +50,7 @@ def start_stream(
         batch.createOrReplaceGlobalTempView(view)
         try:
             handed = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-            store(with_announced_rows(handed) if feeds else handed, number)
+            store(with_announced_rows(handed, number) if feeds else handed, number)
         finally:
             spark.catalog.dropGlobalTempView(view)
 

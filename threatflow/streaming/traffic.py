@@ -84,10 +84,10 @@ def stream_views_5min(
 
 
 def _recount_buckets(
-    feed: CheckedFeed, warehouse: Warehouse, settings: Settings, announced: DataFrame, _number: int
+    feed: CheckedFeed, warehouse: Warehouse, settings: Settings, announced: DataFrame, number: int
 ) -> None:
     """Count the buckets that the announced files have views in, or had before their replacement."""
-    key = ["domain", "bucket_ts"]
+    key, checks = ["domain", "bucket_ts"], feed.take(announced, "views_5min", number)
 
     def counted(raw_views: DataFrame) -> DataFrame:
         # As part of a struct, the null domain joins like any other.
@@ -97,12 +97,12 @@ def _recount_buckets(
 
     first_slot = F.col("hour") * SLOTS_PER_HOUR
     corrected = materialize(
-        feed.corrected_hours(announced)
+        feed.corrected_hours(checks)
         .select(F.explode(F.sequence(first_slot, first_slot + SLOTS_PER_HOUR - 1)).alias("slot"))
         .select(period_start(F.col("slot")).alias("bucket_ts"))
     )
     doubtful = warehouse.buckets.read_around(corrected).join(corrected, "bucket_ts", "left_semi")
-    arrived = counted(feed.rows_of(announced)).select("bucket.*")
+    arrived = counted(feed.rows_of(checks)).select("bucket.*")
     touched = materialize(arrived.union(doubtful.select(*key)).distinct())
 
     wanted = touched.select(F.struct(*key).alias("bucket"))
