@@ -109,6 +109,19 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
     ]
 
 
+def test_a_large_benchmark_is_searched_across_its_batches_of_windows(spark):
+    def counting(start, stop):
+        return " ".join(f"w{number}" for number in range(start, stop))
+
+    index = build_index(documents(spark, [counting(0, 300_000), counting(299_995, 300_012)]))
+    items = [(1, counting(0, 300_000)), (2, ""), (3, counting(300_000, 300_020)), (4, "w7 w8")]
+    assert rows(find_matches(index, table(spark, "benchmark", items))) == [
+        (0, 1, 0, 300_000, True),
+        (0, 4, 7, 9, True),
+        (1, 3, 5, 17, True),
+    ]
+
+
 def test_a_long_text_is_cut_only_between_words(monkeypatch):
     texts = [prose(random.Random(2), 300, "bb") + " " + "x" * 99, "", "Tail"]
     monkeypatch.setattr(postings, "SLICE_BYTES", 16)

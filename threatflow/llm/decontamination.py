@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from threatflow.llm.arrays import offsets_of, owners_of
+from threatflow.llm.arrays import offsets_of
 from threatflow.llm.batches import annotate, slices, text_of, unused_name
 from threatflow.llm.postings import (
     NO_TERM,
@@ -48,13 +48,16 @@ from threatflow.operators.skew import lookup_join
 from threatflow.session import scratch_folder, task_count, write_pass
 
 SEGMENT_WORDS = 4 << 20
-BLOCK_BYTES = 1 << 20
+# Every block holds the common words, and so needs its own copy of most of a segment's postings.
+# With blocks as large as segments, those copies weigh no more than the items themselves.
+BLOCK_BYTES = 16 << 20
 
 # A document weighs on its segment like this many words, even if it is empty.
 _WORDS_PER_DOCUMENT = 16
 # The posting list under this term, which no word can be, holds the end of each document.
 _DOCUMENT_ENDS = ""
 _ROW = ["segment", "slot"]
+_WINDOWS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -191,7 +194,7 @@ def remove_matches(
         f"{shortened} string, n_removed bigint",
         lambda texts, bounds: dict(zip((shortened, "n_removed"), _cut(texts, bounds))),
         F.when(F.col(cuts).isNotNull(), text_of()),
-        F.col(cuts),
+        F.coalesce(cuts, F.array()),
     )
     return cut.withColumn("text", F.coalesce(shortened, "text")).drop(key, cuts, shortened)
 
@@ -251,7 +254,9 @@ def _spans(
         "segment bigint, slot bigint, start bigint, end bigint, is_exact boolean"
     ).add("item_id", items.schema["item_id"].dataType)
     return (
-        tiles.drop("carries")
+        # Spark takes far longer to hand Python a run of null lists than a run of empty ones.
+        tiles.withColumn("items", F.coalesce("items", F.array()))
+        .drop("carries")
         .repartition(task_count(items.sparkSession), "segment", "block")
         .groupBy("segment", "block")
         .applyInArrow(lambda tile: _search(tile, window_words, slop), schema)
@@ -266,14 +271,14 @@ def _search(tile: pa.Table, window_words: int, slop: int) -> pa.Table:
     tokens = tokenize(items.field("text"))
     listed_at = pc.index_in(tokens.vocabulary, tile["term"].combine_chunks())
     lists = PostingLists(tile["positions"].take(listed_at).fill_null(b""))
-    phrases, owners = _windows(tokens, window_words, lists.lengths > 0)
-    words = (phrases != NO_TERM).sum(axis=1)
 
     found = []
-    for which, starts, ends in lists.match(phrases, slop):
-        slots = np.searchsorted(bounds, starts, "right") - 1
-        matches = np.stack([owners[which], ends - starts == words[which], slots, starts, ends])
-        found.append(_merged(matches[:, ends <= bounds[slots + 1]]))
+    for phrases, owners in _windows(tokens, window_words, lists.lengths > 0):
+        words = (phrases != NO_TERM).sum(axis=1)
+        for which, starts, ends in lists.match(phrases, slop):
+            slots = np.searchsorted(bounds, starts, "right") - 1
+            matches = np.stack([owners[which], ends - starts == words[which], slots, starts, ends])
+            found.append(_merged(matches[:, ends <= bounds[slots + 1]]))
     item, is_exact, slots, starts, ends = _merged(np.concatenate(found, axis=1))
     return pa.table(
         {
@@ -287,18 +292,20 @@ def _search(tile: pa.Table, window_words: int, slop: int) -> pa.Table:
     )
 
 
-def _windows(items: Tokens, width: int, occurs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's distinct windows in which every term ``occurs``, and their items."""
-    windows = np.where(items.counts > 0, np.maximum(items.counts - width + 1, 1), 0)
-    owners = owners_of(windows)
-    starts = np.arange(len(owners)) + (offsets_of(items.counts) - offsets_of(windows))[owners]
-    ends = starts + np.minimum(items.counts, width)[owners]
-    absent = offsets_of(~occurs[items.ids])
-    possible = absent[ends] == absent[starts]
-    places = starts[possible, None] + np.arange(width)
-    terms = np.where(places < ends[possible, None], items.ids.take(places, mode="clip"), NO_TERM)
-    distinct = np.unique(np.column_stack([terms, owners[possible]]), axis=0)
-    return distinct[:, :-1], distinct[:, -1]
+def _windows(items: Tokens, width: int, occurs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """One or more batches of the windows in which every term ``occurs``, and of their items."""
+    firsts = offsets_of(np.where(items.counts > 0, np.maximum(items.counts - width + 1, 1), 0))
+    shifts, absent = offsets_of(items.counts) - firsts, offsets_of(~occurs[items.ids])
+    for windows in np.array_split(np.arange(firsts[-1]), firsts[-1] // _WINDOWS_AT_ONCE + 1):
+        owners = np.searchsorted(firsts, windows, "right") - 1
+        starts = windows + shifts[owners]
+        ends = starts + np.minimum(items.counts[owners], width)
+        possible = absent[ends] == absent[starts]
+        places = starts[possible, None] + np.arange(width)
+        terms = items.ids.take(places, mode="clip")
+        terms[places >= ends[possible, None]] = NO_TERM
+        distinct = np.unique(np.column_stack([terms, owners[possible]]), axis=0)
+        yield distinct[:, :-1], distinct[:, -1]
 
 
 def _merged(matches: np.ndarray) -> np.ndarray:
