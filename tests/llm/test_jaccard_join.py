@@ -114,6 +114,23 @@ def test_families_chains_and_shared_passages(spark, width, threshold):
     run_together(spark, lambda: check(count_links=False), lambda: check(count_links=True))
 
 
+def test_texts_that_share_rare_shingles_by_chance_are_sent_to_no_bundle(spark, monkeypatch):
+    draw, bundled, members = random.Random(2), [], bundles._members
+
+    def watched(*arguments):
+        bundled.append(members(*arguments))
+        return bundled[-1]
+
+    # Made-up texts of so few different words that nearly every shingle is in several of them.
+    words = [[f"w{draw.randrange(28)}" for _ in range(262)] for _ in range(400)]
+    # The near copies are just short enough to have a sketch of half the length.
+    texts = [" ".join(own) for own in words] + [" ".join(own[:-14]) for own in words[:10]]
+    monkeypatch.setattr(bundles, "_members", watched)
+    found = jaccard_components(documents(spark, texts), 3, 0.9)
+    assert rows(found, *RESULT[:3]) == [row[:3] for row in by_all_pairs(texts, 3, 0.9)]
+    assert bundled[0].count() == 20
+
+
 def test_texts_of_one_template_meet_in_tiles_at_most_once_from_each_side(spark, monkeypatch):
     draw, tiled = random.Random(1), []
 

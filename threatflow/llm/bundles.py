@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.llm.arrays import offsets_of, owners_of
@@ -22,6 +22,8 @@ from threatflow.session import materialize
 
 # What a row costs a tile besides its shingles.
 _ROW_SHINGLES = 512
+# Up to this many holders of a signature are screened in pairs. More are all bundled as they are.
+_PAIRED_HOLDERS = 32
 
 
 def spanning_edges(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles: int) -> DataFrame:
@@ -42,7 +44,7 @@ def spanning_edges(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles:
             )
         )
 
-    members = _members(sets)
+    members = _members(sets, prefix_filter)
     sizes = members.groupBy("anchor").agg(F.ceil(F.sum("weight") / tile_shingles).alias("pieces"))
     bundles = skew_join(members, sizes, ["anchor"])
     own_piece = "array(pmod(xxhash64(anchor, node), pieces))"
@@ -65,7 +67,7 @@ def counted_links(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles: i
 
     Every pair is verified, in the first bundle that has both.
     """
-    members = _members(sets)
+    members = _members(sets, prefix_filter)
     anchors = members.groupBy("node").agg(F.collect_list("anchor").alias("anchors"))
     contents = sets.select("node", "n_shingles", "shared", "copies").join(anchors, "node")
     return (
@@ -76,20 +78,63 @@ def counted_links(sets: DataFrame, prefix_filter: PrefixFilter, tile_shingles: i
     )
 
 
-def _members(sets: DataFrame) -> DataFrame:
-    postings = sets.select(
-        "node",
-        (F.col("n_shared") + _ROW_SHINGLES).alias("weight"),
-        F.explode("signatures").alias("signature"),
-    )
+def _members(sets: DataFrame, prefix_filter: PrefixFilter) -> DataFrame:
+    """The ``node`` and ``weight`` of each bundle's members. Two similar sets share a bundle."""
+    postings = sets.select("node", "n_shingles", "n_shared", F.explode("signatures").alias("sign"))
     anchors = (
-        postings.groupBy("signature")
+        postings.groupBy("sign")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    return materialize(
-        skew_join(postings, anchors, ["signature"]).select("anchor", "node", "weight").distinct()
+    held = materialize(skew_join(postings, anchors, ["sign"]))
+    is_rare = F.col("holders") <= _PAIRED_HOLDERS
+    members = held.where(~is_rare).select("anchor", "node", "n_shared")
+    members = members.union(_with_likely_partner(held.where(is_rare), sets, prefix_filter))
+    weight = (F.col("n_shared") + _ROW_SHINGLES).alias("weight")
+    return materialize(members.select("anchor", "node", weight).distinct())
+
+
+def _with_likely_partner(
+    held: DataFrame, sets: DataFrame, prefix_filter: PrefixFilter
+) -> DataFrame:
+    """Both sets of each pair with a signature in common, unless sizes or sketches rule it out.
+
+    Without this, a text would be sent whole to a bundle for every rare shingle that it has in
+    common with an unrelated one, at a cost of the square of its length.
+    """
+    holders = F.sort_array(F.collect_list(F.struct("node", "n_shingles", "n_shared")))
+    groups = held.groupBy("sign").agg(holders.alias("group")).select("group").distinct()
+    summed = F.col("one.n_shingles") + F.col("other.n_shingles")
+    pairs = (
+        groups.selectExpr("group", "group[0].node AS anchor", "explode(group) AS one")
+        .selectExpr("anchor", "one", "explode(group) AS other")
+        .where("one.node < other.node")
+        .where(prefix_filter.is_similar(F.least("one.n_shared", "other.n_shared"), summed))
+        .groupBy("one", "other")
+        .agg(F.min("anchor").alias("anchor"))
     )
+    sketches = sets.where("sketch IS NOT NULL").select("node", "sketch")
+    for side in ("one", "other"):
+        pairs = skew_join(pairs.withColumn("node", F.col(side)["node"]), sketches, ["node"])
+        pairs = pairs.withColumnRenamed("sketch", f"{side}_sketch").drop("node")
+    apart = _differing_bits(F.col("one_sketch"), F.col("other_sketch"))
+    most_overlap = F.shiftright(F.col("one.n_shared") + F.col("other.n_shared") - apart, 1)
+    likely = pairs.where(prefix_filter.is_similar(most_overlap, summed))
+    return likely.select("anchor", F.inline(F.array("one", "other"))).drop("n_shingles")
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits two sketches differ, once the longer is folded onto the shorter."""
+    words = F.least(F.size(one), F.size(other))
+
+    def folded(sketch: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(sketch) - 1, words)
+        return F.aggregate(places, F.expr("0L"), lambda bits, at: bits.bitwiseXOR(sketch[at]))
+
+    def add_word(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded(one, word).bitwiseXOR(folded(other, word)))
+
+    return F.aggregate(F.sequence(F.lit(0), words - 1), F.expr("0L"), add_word)
 
 
 def _united(members: DataFrame) -> DataFrame:

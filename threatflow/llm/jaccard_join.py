@@ -5,8 +5,10 @@
    level back. A shingle in a third of all texts thus costs one entry per block.
 3. With those levels, each text gets the signatures of its prefix. Most have too many shingles of
    their own to resemble any other, and leave here.
-4. The texts that share a signature are bundled and verified. Bundles of any size are cut into tasks
-   of bounded size, which return spanning edges instead of pairs.
+4. The larger the corpus, the more texts share a rare signature by chance. Their sizes and a small
+   sketch tell them apart, before any shingles are sent.
+5. The others that share a signature are bundled and verified. Bundles of any size are cut into
+   tasks of bounded size, which return spanning edges instead of pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from threatflow.llm.batches import text_of, unused_name
 from threatflow.llm.bundles import counted_links, spanning_edges
 from threatflow.llm.linking import label_components
 from threatflow.llm.packing import pack, unpack
-from threatflow.llm.shingles import PrefixFilter, frequency_levels, shingle_sets
+from threatflow.llm.shingles import PrefixFilter, frequency_levels, parity_sketch, shingle_sets
 from threatflow.operators.skew import skew_join
 from threatflow.session import materialize, task_count, write_pass
 
@@ -154,7 +156,7 @@ def _signed_sets(
         .applyInArrow(
             lambda block, levels: _sign_block(block, levels, width, blocks, prefix_filter),
             "text_key binary, node long, n_shingles long, n_shared long, shared binary, "
-            "signatures array<long>",
+            "sketch array<long>, signatures array<long>",
         )
     )
 
@@ -210,11 +212,13 @@ def _sign_block(
     levels = unpack(answers.sort_by("bucket")["levels"], np.uint8)[0][sets.members]
     sizes, n_shared = np.diff(sets.offsets), row_sums(levels > 0, sets.offsets)
     shared: list[bytes | None] = [None] * len(block)
+    sketches: list[np.ndarray | None] = [None] * len(block)
     signatures: list[list[int] | None] = [None] * len(block)
     for row in np.flatnonzero(prefix_filter.may_link(sizes, n_shared)):
         own = slice(sets.offsets[row], sets.offsets[row + 1])
         shingles = sets.shingles[sets.members[own]]
-        shared[row] = shingles[levels[own] > 0].tobytes()
+        common = shingles[levels[own] > 0]
+        shared[row], sketches[row] = common.tobytes(), parity_sketch(common)
         signatures[row] = prefix_filter.signatures(shingles, levels[own])
     # Node numbers start with the share of unshared shingles, so a family's smallest is its most
     # typical member.
@@ -227,6 +231,7 @@ def _sign_block(
             "n_shingles": sizes,
             "n_shared": n_shared,
             "shared": pa.array(shared, pa.binary()),
+            "sketch": pa.array(sketches, pa.list_(pa.int64())),
             "signatures": pa.array(signatures, pa.list_(pa.int64())),
         }
     )

@@ -70,6 +70,17 @@ def frequency_levels(frequencies: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(frequencies)).astype(np.uint8)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, as a power of two of 64-bit words.
+
+    It has one to two bits per shingle. Two sets differ in at least as many shingles as their
+    sketches do in bits, also when the longer sketch is folded onto the length of the shorter.
+    """
+    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 @dataclass(frozen=True)
 class PrefixFilter:
     """Signatures for a Jaccard similarity of at least ``threshold``. No such pair is ever missed.
