@@ -192,6 +192,28 @@ def test_a_lookup_never_shuffles_the_dimension_even_in_a_later_process(spark, ho
         assert shuffled_scans(plan(table.read().repartition(2), "simple"))
 
 
+def test_rows_meet_their_stored_values_in_one_shuffle(spark, warehouse, plan):
+    table = warehouse.assets.placements
+
+    def placed(**times):
+        records = [{"domain": domain, "known_ts": at} for domain, at in times.items()]
+        known = frame(spark, schemas.DATED_PLACEMENTS, records)
+        return known.fillna({"asset_id": "a", "kind": "image"})
+
+    table.upsert(placed(kept=T, changed=T, gone=T, undated=None))
+    table.upsert(placed(changed=T - DAY), deleted=placed(gone=T))
+    with configured(spark, NO_BROADCAST):
+        found = table.beside_stored(placed(kept=T, changed=T, gone=T, undated=T, new=T))
+        assert plan(found, "simple").count("Exchange") == 1
+        assert rows(found.selectExpr("domain", "stored IS NULL AS is_new", "stored.known_ts")) == [
+            ("changed", False, T - DAY),
+            ("gone", True, None),
+            ("kept", False, T),
+            ("new", True, None),
+            ("undated", False, None),
+        ]
+
+
 def test_a_lookup_of_too_many_partial_keys_shuffles_only_likely_rows(
     spark, warehouse, plan, monkeypatch
 ):

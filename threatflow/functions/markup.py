@@ -63,6 +63,18 @@ def asset_tags(page: Column | str) -> Column:
     return F.regexp_extract_all(page, F.lit(_NEXT_ASSET), 1)
 
 
+def packed_tags(page: Column | str) -> Column:
+    """A page's :func:`asset_tags` as one string, which takes less room in a shuffle than a list.
+
+    HTML reads a carriage return as a line feed, which leaves that character free to divide them.
+    """
+    return F.array_join(asset_tags(_with_line_feeds(page)), "\r")
+
+
+def unpacked_tags(packed: Column | str) -> Column:
+    return F.split(packed, "\r")
+
+
 def is_script_tag(tag: Column | str) -> Column:
     return F.substring(tag, 1, 1).isin("s", "S")
 
@@ -77,7 +89,7 @@ def tag_body(tag: Column | str) -> Column:
     return _with_line_feeds(F.regexp_extract(tag, _BODY, 1))
 
 
-def _with_line_feeds(text: Column) -> Column:
+def _with_line_feeds(text: Column | str) -> Column:
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 

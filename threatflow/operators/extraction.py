@@ -5,6 +5,8 @@ A page is searched and dropped in the task that holds it. Only its tags ever rea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,25 @@ from threatflow.functions.arrays import computed_once
 
 URL_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 
+Arrangement = Callable[[DataFrame], DataFrame]
+"""Shuffles or sorts searched pages, each of which is still one row, with ``tags`` for ``html``."""
+
 
-def extract_assets(pages: DataFrame) -> DataFrame:
+def extract_assets(pages: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
     """One row per ``img`` or ``script`` tag that has a source or a body, repeats kept.
 
     ``html`` gives way to ``kind``, ``script_type`` and ``asset_ref``, which is the decoded ``src``
     or else the script's body. The page's other columns are carried along.
     """
-    return _read_tags(_find_tags(pages))
+    return _read_tags(_find_tags(pages, arrange))
 
 
-def _find_tags(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("tag", F.explode(markup.asset_tags("html"))).drop("html")
+def _find_tags(pages: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
+    if arrange is None:
+        return pages.withColumn("tag", F.explode(markup.asset_tags("html"))).drop("html")
+    searched = pages.select("*", computed_once(tags=markup.packed_tags("html"))).drop("html")
+    arranged = arrange(searched.where("tags != ''"))
+    return arranged.withColumn("tag", F.explode(markup.unpacked_tags("tags"))).drop("tags")
 
 
 def _read_tags(tags: DataFrame) -> DataFrame:
@@ -73,9 +82,9 @@ def asset_ids(assets: DataFrame) -> DataFrame:
     return assets.withColumn("asset_id", fingerprint("asset_ref"))
 
 
-def asset_sightings(views: DataFrame) -> DataFrame:
+def asset_sightings(views: DataFrame, arrange: Arrangement | None = None) -> DataFrame:
     """One row per identified asset on each of the cleaned ``views``, with the view's columns."""
-    return asset_ids(resolve_asset_urls(extract_assets(views)))
+    return asset_ids(resolve_asset_urls(extract_assets(views, arrange)))
 
 
 def asset_tallies(views: DataFrame, *by: str) -> DataFrame:

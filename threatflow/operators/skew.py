@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +151,18 @@ def explode_evenly(rows: DataFrame, column: str, entries: Column, name: str) ->
     return slices.withColumn(name, F.explode(column)).drop(column)
 
 
+def split_like(rows: DataFrame, sample: DataFrame, key: str, tasks: int) -> DataFrame:
+    """Deal rows to tasks by ranges of a numeric ``key``, each with an equal share of ``sample``.
+
+    Unlike ``repartitionByRange``, this computes the rows only once.
+    """
+    shares = [task / tasks for task in range(1, tasks)]
+    cuts = sorted(set(sample.approxQuantile(key, shares, 0.05 / tasks))) or [0.0]
+    ranges = Bucketizer(splits=[-inf, *cuts, inf], inputCol=key, outputCol="range_id")
+    dealt = ranges.transform(rows).repartitionById(len(cuts) + 1, F.col("range_id").cast("int"))
+    return dealt.drop("range_id")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a gapless row number over the whole table, without sending it through one task."""
     ranges = materialize(

@@ -13,7 +13,7 @@ from threatflow.config import DEFAULTS, Settings
 from threatflow.functions.timegrid import DAY, instant, midnight, require_slot, utc_date
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
-from threatflow.operators.skew import skew_join
+from threatflow.operators.skew import skew_join, split_like
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
 from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries, sound_verdicts
@@ -28,6 +28,11 @@ from threatflow.sources.warehouse import Warehouse
 _LOADED = "loaded_run"
 _STAGED = "staged_run"
 
+# A task writes the sightings of about this many pages, or bytes of their files, at the most.
+PAGES_PER_TASK = 100_000
+BYTES_PER_TASK = 32 << 20
+_SAMPLED_PER_TASK = 1_000
+
 
 def given_assets(inputs: Inputs) -> DataFrame:
     """Both dimensions as the input folder holds them."""
@@ -111,7 +116,7 @@ def run_extraction(
     """
     tolerated = () if warehouse.holds("raw_extracted_assets") else ("empty",)
     batch = check_deliveries(inputs, warehouse, tolerated=tolerated).arrived(start, end)
-    sightings = _by_date(_sightings(batch), inputs)
+    sightings = _by_date(batch, inputs)
     warehouse.extracted_assets.replace_arrivals(sightings, batch.runs, start, end)
     if start is None and end is None and batch.runs:
         warehouse.marks.set(_LOADED, max(batch.runs))
@@ -124,7 +129,7 @@ def load_deliveries(
     deliveries = Inspection(inputs, warehouse, run_ts, FAULTS, recheck).record()
     batch = deliveries.after(max(warehouse.marks.get(mark) or 0 for mark in (_LOADED, _STAGED)))
     if batch.runs:
-        _store_sightings(_by_date(_sightings(batch), inputs), batch, warehouse)
+        _store_sightings(_by_date(batch, inputs), batch, warehouse)
         warehouse.marks.set(_LOADED, max(batch.runs))
 
 
@@ -148,20 +153,47 @@ def extract_new_pages(
         due = {run for run in batch.runs if run > loaded} | batch.runs_arriving_before(cutoff + DAY)
         if due:
             unsearched = batch.of_runs(due)
-            _store_sightings(_sightings(unsearched), unsearched, warehouse, cutoff)
+            _store_sightings(_sightings(unsearched, cutoff), unsearched, warehouse, cutoff)
         then(extraction.tally_sightings(warehouse.extracted_assets.read_deliveries(batch.runs)))
         warehouse.marks.set(_STAGED, max(batch.runs))
     warehouse.extracted_assets.expire(cutoff)
     return bool(batch.runs)
 
 
-def _sightings(batch: Batch) -> DataFrame:
-    return extraction.asset_sightings(clean_views(batch.read()))
+def _sightings(batch: Batch, cutoff: datetime | None = None) -> DataFrame:
+    """A batch's sightings. Those of a large one come in tasks of bounded size, by day."""
+    arrange = partial(_in_even_tasks, batch, cutoff) if _tasks_for(batch) > 1 else None
+    return extraction.asset_sightings(clean_views(batch.read()), arrange)
+
+
+def _tasks_for(batch: Batch) -> int:
+    return max(-(-batch.row_count // PAGES_PER_TASK), -(-batch.byte_count // BYTES_PER_TASK))
 
 
-def _by_date(sightings: DataFrame, inputs: Inputs) -> DataFrame:
-    """Bring each day's rows together, unless the source's folders have done so."""
-    if any(inputs.is_partitioned_by(VIEWS, column) for column in ("delivery_date", "view_date")):
+def _in_even_tasks(batch: Batch, cutoff: datetime | None, pages: DataFrame) -> DataFrame:
+    """Order a batch's searched pages by day and site, and cut them into tasks of equal size.
+
+    Spark sorts a task's sightings before it files them by date. They outweigh their pages many
+    times, so those of a whole scanning task would spill. A site's pages repeat their assets, and
+    side by side take less room. The days before ``cutoff`` count as one, as they are stored.
+    """
+    oldest = F.lit((cutoff - DAY if cutoff else datetime.min).date().isoformat()).cast("date")
+    day = F.unix_date(F.greatest(utc_date("ingest_ts"), oldest)).cast("long")
+    site = day * 2**20 + F.pmod(F.xxhash64("domain"), 2**20)
+    # The last bits let a cut fall within the busiest site.
+    place = (site * 2**10 + F.pmod(F.xxhash64("view_ts", "ingest_ts"), 2**10)).alias("place")
+
+    tasks = max(_tasks_for(batch), pages.sparkSession.sparkContext.defaultParallelism)
+    keys = batch.landing.read_columns(batch.run_of, ["domain", "view_ts", "ingest_ts"])
+    sample = keys.sample(min(1.0, tasks * _SAMPLED_PER_TASK / batch.row_count), seed=0)
+    dealt = split_like(pages.select("*", place), clean_views(sample).select(place), "place", tasks)
+    return dealt.sortWithinPartitions("place").drop("place")
+
+
+def _by_date(batch: Batch, inputs: Inputs) -> DataFrame:
+    """A batch's sightings with each day's rows together, as a large or dated one has them."""
+    sightings, dates = _sightings(batch), ("delivery_date", "view_date")
+    if _tasks_for(batch) > 1 or any(inputs.is_partitioned_by(VIEWS, name) for name in dates):
         return sightings
     return sightings.withColumn("day", utc_date("ingest_ts")).hint("rebalance", "day")
 

@@ -83,12 +83,22 @@ class Batch:
         run_of: the number of the run that took in each file.
         replaced: for those that were loaded before with other contents, that run's number.
         first_arrivals: the earliest arrival in each file that has any.
+        sizes: the rows and the bytes of each file.
     """
 
     landing: Landing
     run_of: dict[str, int]
     replaced: dict[str, int]
     first_arrivals: dict[str, datetime]
+    sizes: dict[str, tuple[int, int]]
+
+    @property
+    def row_count(self) -> int:
+        return sum(self.sizes[file][0] for file in self.run_of)
+
+    @property
+    def byte_count(self) -> int:
+        return sum(self.sizes[file][1] for file in self.run_of)
 
     @property
     def runs(self) -> set[int]:
@@ -147,6 +157,7 @@ class Deliveries:
     def _batch(self, condition: Column) -> Batch:
         sound = self.checks.read().where(condition & (F.col("outcome") == SOUND))
         facts = ["run_no", "source_file", "replaces", "unix_micros(first_arrival_ts) AS micros"]
+        facts += ["loaded_rows", "try_cast(split_part(stamp, ' ', 1) AS bigint) AS bytes"]
         checks = sorted(sound.selectExpr(*facts).collect(), key=lambda check: check.run_no)
         files = self.landing.existing({check.source_file for check in checks} - self.quarantined)
         checks = [check for check in checks if check.source_file in files]
@@ -155,6 +166,7 @@ class Deliveries:
             {check.source_file: check.run_no for check in checks},
             {check.source_file: check.replaces for check in reversed(checks) if check.replaces},
             {c.source_file: from_micros(c.micros) for c in checks if c.micros is not None},
+            {check.source_file: (check.loaded_rows, check.bytes or 0) for check in checks},
         )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatflow.functions.timegrid import instant
@@ -70,6 +70,23 @@ class KeyedTable(Table):
             stored = only_keys(stored, keys)
         return self.spark.sql(self._current("{stored}"), stored=stored)
 
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows with distinct keys, each with its key's current values as the struct ``stored``.
+
+        That is null for a new key. The rows are shuffled once, and a table with buckets is not.
+        """
+        values = F.struct(*(name for name in self.columns if name not in self.keys))
+        versions = self._scan([(n,) for n in self._live()]).select(
+            *self.keys, "version", F.when(~F.col("is_deleted"), values).alias("stored")
+        )
+        both = self.in_buckets(rows).join(versions, self.keys, "left")
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        return both.withColumn("version", age).where("version = 1").drop("version")
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt as the table's are. Grouping them by its keys then shuffles nothing."""
+        return rows.repartition(self._buckets, *self.keys) if self._buckets else rows
+
     def keys_where(self, condition: Column) -> DataFrame:
         """At least the keys whose rows meet ``condition``, from the files that can hold such."""
         return self._scan([(n,) for n in self._live()]).where(condition).select(*self.keys)
@@ -118,8 +135,7 @@ class KeyedTable(Table):
         self._write(rows.withColumn("is_deleted", F.lit(False)), version)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        if self._buckets:
-            rows = rows.repartition(self._buckets, *self.keys)
+        rows = self.in_buckets(rows)
         ordered = rows.withColumn("version", F.lit(version)).sortWithinPartitions(*self.keys)
         self._insert(ordered, overwrite=True)
         if version % _GENERATION == 0:

@@ -137,6 +137,10 @@ class Landing:
         """The files' rows with the declared schema, each with its ``source_file``."""
         return self._scan(files, StructType.fromDDL(ddl(self.columns)))
 
+    def read_columns(self, files: Collection[str], names: Collection[str]) -> DataFrame:
+        """Some columns of the files' rows. The others are not decoded."""
+        return self._scan(files, StructType.fromDDL(ddl(self.columns))).select(*names)
+
     def inspect(self, files: Collection[str], *summaries: Column) -> DataFrame:
         """Decode every value of each file, and give its ``outcome``, ``cause`` and ``row_count``.
 
