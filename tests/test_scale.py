@@ -28,7 +28,7 @@ from tests.support import (
     view,
 )
 from threatflow import Inputs, Warehouse
-from threatflow.operators import dimensions, skew
+from threatflow.operators import dimensions, extraction, skew
 from threatflow.plans.assets import run_extraction
 from threatflow.plans.traffic import load_clean_views, run_views_5min
 from threatflow.queries import assets, blocking, traffic
@@ -112,6 +112,15 @@ def test_a_load_reads_each_page_once(spark, dataset, warehouse, monkeypatch, loa
     assert reads.value == 9
 
 
+def test_tallying_stored_sightings_shuffles_no_id(spark, awkward, warehouse, plan):
+    run_extraction(Inputs(spark, awkward), warehouse)
+    sightings = warehouse.extracted_assets.read()
+    tallies = extraction.tally_sightings(sightings)
+    assert not re.search(r"\) Exchange\nInput .*asset_id#", plan(tallies))
+    key = ["asset_id", "kind", "asset_ref", "script_type", "domain"]
+    assert rows(tallies, *key, "sightings") == rows(sightings.groupBy(*key).count())
+
+
 def test_evidence_lists_are_not_built_where_nothing_reads_them(spark, awkward, plan):
     counts = blocking.image_signals(spark, awkward).select("domain", "suspicious_image_count")
     assert "collect_list" not in plan(counts) and "image_url" not in plan(counts)

@@ -100,9 +100,12 @@ def asset_tallies(views: DataFrame, *by: str) -> DataFrame:
 
 
 def tally_sightings(sightings: DataFrame) -> DataFrame:
-    """The tallies of sightings that were extracted earlier."""
-    key = ["asset_id", "kind", "asset_ref", "script_type", "domain"]
-    return sightings.groupBy(*key).agg(*_tally())
+    """The tallies of sightings that were extracted earlier.
+
+    An id does not compress, so it is cheaper to hash each tally again than to shuffle it.
+    """
+    tallies = sightings.groupBy("kind", "asset_ref", "script_type", "domain").agg(*_tally())
+    return asset_ids(tallies).select("asset_id", *tallies.columns)
 
 
 def _tally() -> list[Column]:
