@@ -26,6 +26,8 @@ Value = date | int | str
 Partition = tuple[Value, ...]
 
 _PARSERS = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
+# Spark's default codec leaves a hexadecimal id at its full length, and this one halves it.
+_FILE_OPTIONS = {"partitionOverwriteMode": "dynamic", "compression": "zstd"}
 _LISTINGS: ContextVar[dict[Table, set[Partition]]] = ContextVar("listings")
 
 
@@ -70,7 +72,7 @@ class Table:
         self._listing_lock = Lock()
         in_files = {column: kind for column, kind in columns.items() if column not in partitioning}
         self._stored_columns = {**in_files, **partitioning}
-        self._declare(bucketing, {"partitionOverwriteMode": "dynamic", **(file_options or {})})
+        self._declare(bucketing, {**_FILE_OPTIONS, **(file_options or {})})
 
     def _declare(self, bucketing: str, options: Mapping[str, str]) -> None:
         settings = ", ".join(f"'{name}' '{value}'" for name, value in options.items())
