@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, SECOND, T, rows, view
+from tests.support import DAY, HOUR, SECOND, T, configured, rows, view
 from threatflow import Inputs, Warehouse
+from threatflow.operators import dimensions
 from threatflow.plans import assets
 from threatflow.plans.intake import check_deliveries
+from threatflow.queries.common import Dataset
+from threatflow.session import materialize
 from threatflow.sources.landing import Landing
 
 LOADS = {
@@ -49,3 +52,16 @@ def test_spreading_pages_changes_no_sighting(spark, dataset, awkward, monkeypatc
             assets.run_extraction(inputs, warehouse)
             stored.append(rows(warehouse.extracted_assets.read()))
         assert stored[0] == stored[1] != []
+
+
+def test_new_placements_are_found_in_one_shuffle(spark, awkward, warehouse, monkeypatch, capsys):
+    tallies, table = materialize(Dataset(spark, awkward).tallies()), warehouse.assets
+    assets.add_placements(table, tallies.where("kind = 'image'"))
+    changes = []
+    monkeypatch.setattr(table.placements, "upsert", changes.append)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assets.add_placements(table, tallies)
+        changes[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    scripts = dimensions.dated_placements(tallies.where("kind = 'script'"))
+    assert rows(changes[0], *scripts.columns) == rows(scripts) != []

@@ -83,11 +83,10 @@ def add_placements(table: AssetTable, tallies: DataFrame) -> None:
     """Store the pairs of asset and domain that are new, or had arrived earlier than was thought.
 
     An asset thus gains domains without being scored again, so a known threat blocks the new sites
-    that it turns up on. ``tallies`` are read twice.
+    that it turns up on.
     """
-    keys, sighted = table.placements.keys, dimensions.dated_placements(tallies)
-    stored = table.placements.read(sighted.select(*keys))
-    both = sighted.join(stored.select(*keys, F.struct("known_ts").alias("stored")), keys, "left")
+    sighted = dimensions.dated_placements(table.placements.in_buckets(tallies))
+    both = table.placements.beside_stored(sighted)
     table.placements.upsert(both.where("stored IS NULL OR known_ts < stored.known_ts"))
 
 
