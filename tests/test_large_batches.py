@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, SECOND, T, configured, rows, view
+from tests.support import DAY, HOUR, SECOND, T, configured, image, rows, view
 from threatflow import Inputs, Warehouse
 from threatflow.operators import dimensions
 from threatflow.plans import assets
@@ -65,3 +65,17 @@ def test_new_placements_are_found_in_one_shuffle(spark, awkward, warehouse, monk
     assert capsys.readouterr().out.count("Exchange") == 1
     scripts = dimensions.dated_placements(tallies.where("kind = 'script'"))
     assert rows(changes[0], *scripts.columns) == rows(scripts) != []
+
+
+def test_earlier_sightings_need_no_second_join(dataset, warehouse, monkeypatch, capsys):
+    url, changes = "https://a.test/a", []
+    data = dataset(
+        raw_domains_views=[view("a.test", T - DAY, html=f"<img src={url}><img src=new>")],
+        dim_images=[image(url, 0.9, ["a.test"], first_seen_ts=T)],
+    )
+    assets.open_dimensions(data, warehouse, T)
+    monkeypatch.setattr(warehouse.assets.rows, "upsert", changes.append)
+    assets.queue_new_pages(check_deliveries(data, warehouse), T)
+    changes[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows(changes[0], "asset_ref", "threat_score", "first_seen_ts") == [(url, 0.9, T - DAY)]

@@ -247,12 +247,14 @@ def merge_verdicts(assets: DataFrame, verdicts: DataFrame, sighted: DataFrame) -
     return merged.where(" OR ".join(differences)).select(*ASSET_KEY, *values)
 
 
-def seen_earlier(assets: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The asset rows whose ``first_seen_ts`` the tallies move back, with the new time."""
-    sighted = per_asset(tallies, F.min("first_seen_ts").alias("sighted_ts"))
-    moved = assets.join(sighted, ASSET_KEY).where(
-        "least(first_seen_ts, sighted_ts) IS DISTINCT FROM first_seen_ts"
-    )
+def first_sightings(tallies: DataFrame) -> DataFrame:
+    """Each sighted asset once, with its earliest time as ``sighted_ts``."""
+    return per_asset(tallies, F.min("first_seen_ts").alias("sighted_ts"))
+
+
+def seen_earlier(assets: DataFrame) -> DataFrame:
+    """The asset rows whose ``sighted_ts`` moves their ``first_seen_ts`` back, with the new time."""
+    moved = assets.where("least(first_seen_ts, sighted_ts) IS DISTINCT FROM first_seen_ts")
     return moved.withColumn("first_seen_ts", F.col("sighted_ts"))
 
 

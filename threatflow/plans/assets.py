@@ -256,13 +256,16 @@ def queue_new_pages(
     spark, table = warehouse.spark, warehouse.assets.rows
 
     def fill_queues(tallies: DataFrame) -> None:
-        known = materialize(table.read(tallies.select(*table.keys)))
+        sighted = table.beside_stored(dimensions.first_sightings(tallies))
+        known = materialize(
+            sighted.where("stored IS NOT NULL").select(*ASSET_KEY, "stored.*", "sighted_ts")
+        )
         warehouse.ranked_queue.clear()
         run_together(
             spark,
             lambda: run_image_staging(tallies, known, warehouse),
             lambda: run_script_staging(tallies, known, warehouse),
-            lambda: table.upsert(dimensions.seen_earlier(known, tallies)),
+            lambda: table.upsert(dimensions.seen_earlier(known)),
         )
         then()
 
