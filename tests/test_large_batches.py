@@ -16,6 +16,7 @@ from threatflow.plans.intake import check_deliveries
 from threatflow.queries.common import Dataset
 from threatflow.session import materialize
 from threatflow.sources.landing import Landing
+from threatflow.streaming import assets as streams
 
 LOADS = {
     "extraction": assets.run_extraction,
@@ -79,3 +80,16 @@ def test_earlier_sightings_need_no_second_join(dataset, warehouse, monkeypatch,
     changes[0].explain()
     assert "Exchange" not in capsys.readouterr().out
     assert rows(changes[0], "asset_ref", "threat_score", "first_seen_ts") == [(url, 0.9, T - DAY)]
+
+
+def test_a_stream_drops_assessed_assets_once_per_batch(dataset, warehouse, monkeypatch, capsys):
+    data = dataset(
+        raw_domains_views=[view("a.test", T, html="<img src=known><img src=new>")],
+        dim_images=[image("https://a.test/known", 0.9, ["a.test"])],
+    )
+    monkeypatch.setattr(streams, "add_placements", lambda _, unassessed: unassessed.explain())
+    pages = data.stream("raw_domains_views")
+    streams.stream_new_assets(pages, data.assets, warehouse).awaitTermination()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Join" not in plan
+    assert rows(warehouse.live_queue.read(), "asset_ref") == [("https://a.test/new",)]

@@ -44,12 +44,11 @@ def stream_new_assets(
 
     def store(pages: DataFrame, _number: int) -> None:
         tallies = materialize(asset_tallies(clean_views(pages)))
-        keys = tallies.select(*queue.rows.keys)
-        assessed = current_assets(keys).select(*ASSET_KEY)
-        unassessed = skew_join(tallies, assessed, ASSET_KEY, "left_anti")
+        assessed = current_assets(tallies.select(*queue.rows.keys)).select(*ASSET_KEY)
+        unassessed = materialize(skew_join(tallies, assessed, ASSET_KEY, "left_anti"))
         add_placements(queue, unassessed)
         sighted = dimensions.queue_rows(unassessed)
-        queue.rows.upsert(_changed_rows(sighted, queue.rows.read(keys)))
+        queue.rows.upsert(_changed_rows(queue.rows.beside_stored(sighted)))
         if next(batches) % sweep_every == 0:
             _remove_assessed(queue, current_assets)
 
@@ -57,15 +56,13 @@ def stream_new_assets(
     return start_stream("new_assets", [pages], store, warehouse, every)
 
 
-def _changed_rows(sighted: DataFrame, queued: DataFrame) -> DataFrame:
-    values = F.struct("script_type", "first_seen_ts")
-    merged = sighted.join(queued.select(*ASSET_KEY, values.alias("queued")), ASSET_KEY, "left")
-    return merged.withColumns(
-        {
-            "script_type": F.expr("if(queued.script_type = 'inline', 'inline', script_type)"),
-            "first_seen_ts": F.least("first_seen_ts", "queued.first_seen_ts"),
-        }
-    ).where(~values.eqNullSafe(F.col("queued")))
+def _changed_rows(sighted: DataFrame) -> DataFrame:
+    values = {
+        "script_type": F.expr("if(stored.script_type = 'inline', 'inline', script_type)"),
+        "first_seen_ts": F.least("first_seen_ts", "stored.first_seen_ts"),
+    }
+    differences = (f"{name} IS DISTINCT FROM stored.{name}" for name in values)
+    return sighted.withColumns(values).where(" OR ".join(["stored IS NULL", *differences]))
 
 
 def _remove_assessed(queue: AssetTable, current_assets: AssetLookup) -> None:
