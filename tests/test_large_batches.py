@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DAY, HOUR, SECOND, T, configured, image, rows, view
+from tests.support import DAY, HOUR, SECOND, T, assert_same, configured, image, rows, run_sql, view
 from threatflow import Inputs, Warehouse
 from threatflow.operators import dimensions
 from threatflow.plans import assets
 from threatflow.plans.intake import check_deliveries
-from threatflow.queries.common import Dataset
+from threatflow.queries.assets_sql import ASSET_ASSESSMENT_JOB
+from threatflow.queries.common import KEYWORD_SCORER, Dataset
 from threatflow.session import materialize
 from threatflow.sources.landing import Landing
 from threatflow.streaming import assets as streams
@@ -93,3 +94,10 @@ def test_a_stream_drops_assessed_assets_once_per_batch(dataset, warehouse, monke
     plan = capsys.readouterr().out
     assert "Scan" in plan and "Join" not in plan
     assert rows(warehouse.live_queue.read(), "asset_ref") == [("https://a.test/new",)]
+
+
+def test_assessing_a_large_batch_gives_the_same_dimensions(spark, awkward, warehouse, monkeypatch):
+    data = Dataset(spark, awkward)
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", data.views().count() // 2)
+    assets.run_assessment(data, warehouse, T, KEYWORD_SCORER)
+    assert_same(assets.stored_assets(warehouse), run_sql(awkward, ASSET_ASSESSMENT_JOB))
