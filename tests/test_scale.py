@@ -85,7 +85,7 @@ def test_a_run_does_not_open_the_sources_older_partitions(spark, tmp_path, wareh
 
 
 def test_a_stored_id_takes_little_more_than_its_32_bytes(spark, warehouse):
-    ids = spark.range(5_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS image_id")
+    ids = spark.range(5_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS asset_id")
     warehouse.image_queue.replace(frame(spark, schemas.IMAGE_QUEUE, []).unionByName(ids, True))
     files = stored_files(warehouse.image_queue.location)
     assert 32 < sum(file.stat().st_size for file in files) / 5_000 < 40
