@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY, HOUR, SECOND, T, assert_same, configured, image, rows, run_sql, view
-from threatflow import Inputs, Warehouse
+from threatflow import Inputs, Warehouse, session
 from threatflow.operators import dimensions
 from threatflow.plans import assets
 from threatflow.plans.intake import check_deliveries
 from threatflow.queries.assets_sql import ASSET_ASSESSMENT_JOB
 from threatflow.queries.common import KEYWORD_SCORER, Dataset
 from threatflow.session import materialize
+from threatflow.sources.daily import DeliveryTable
 from threatflow.sources.landing import Landing
 from threatflow.streaming import assets as streams
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 LOADS = {
     "extraction": assets.run_extraction,
     "deliveries": assets.load_deliveries,
@@ -101,3 +103,37 @@ def test_assessing_a_large_batch_gives_the_same_dimensions(spark, awkward, wareh
     monkeypatch.setattr(assets, "PAGES_PER_TASK", data.views().count() // 2)
     assets.run_assessment(data, warehouse, T, KEYWORD_SCORER)
     assert_same(assets.stored_assets(warehouse), run_sql(awkward, ASSET_ASSESSMENT_JOB))
+
+
+def test_pages_are_in_order_before_their_shuffle(dataset, warehouse, monkeypatch, capsys):
+    data = dataset(raw_domains_views=[view(site, T, html="<img src=a>") for site in "ab" * 5])
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", 5)
+    monkeypatch.setattr(DeliveryTable, "replace_deliveries", lambda _, found, *__: found.explain())
+    assets.load_deliveries(data, warehouse)
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "Sort [" in after and "Sort [" in before
+
+
+@pytest.mark.parametrize("load", ["deliveries", "staging"])
+def test_a_task_searches_a_bounded_share_of_a_file(spark, dataset, warehouse, monkeypatch, load):
+    pages = [view("a", T - HOUR, html=f"<img src={n**9}>") for n in range(1_000)]
+    data = dataset(raw_domains_views=pages)
+    file = Path(data.path("raw_domains_views"))
+    pq.write_table(pq.read_table(file), file, row_group_size=50)
+    read, by_task = Landing.read, {"source_file": F.spark_partition_id().cast("string")}
+    monkeypatch.setattr(Landing, "read", lambda *files: read(*files).withColumns(by_task))
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", 500)
+    monkeypatch.setattr(assets, "SEARCHED_BYTES_PER_TASK", file.stat().st_size // 20, raising=False)
+    usual = spark.conf.get(SPLIT_BYTES)
+    LOADS[load](data, warehouse)
+    sizes = rows(warehouse.extracted_assets.count_by("source_file"), "count")
+    assert sum(size for (size,) in sizes) == 1_000 and max(sizes) <= (150,)
+    assert spark.conf.get(SPLIT_BYTES) == usual
+
+
+@pytest.mark.parametrize(("usual", "bounded"), [("1k", "1k"), ("900b", "900b"), ("1GB", "2048")])
+def test_a_bound_on_scans_only_lowers_the_setting_and_ends_on_failure(spark, usual, bounded):
+    with configured(spark, {SPLIT_BYTES: usual}):
+        with pytest.raises(RuntimeError, match=f"^{bounded}$"), session.bounded_scans(spark, 2048):
+            raise RuntimeError(spark.conf.get(SPLIT_BYTES))
+        assert spark.conf.get(SPLIT_BYTES) == usual

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatflow.config import DEFAULTS, Settings
+from threatflow.functions.arrays import computed_once
 from threatflow.functions.timegrid import DAY, instant, midnight, require_slot, utc_date
 from threatflow.operators import dimensions, extraction, lookalikes
 from threatflow.operators.dimensions import ASSET_KEY, Scorer
@@ -17,7 +18,7 @@ from threatflow.operators.skew import skew_join, split_like
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
 from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries, sound_verdicts
-from threatflow.session import materialize, run_together
+from threatflow.session import bounded_scans, materialize, run_together
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
 from threatflow.sources.landing import FAULTS, require_sound
@@ -32,6 +33,8 @@ _STAGED = "staged_run"
 PAGES_PER_TASK = 100_000
 BYTES_PER_TASK = 32 << 20
 _SAMPLED_PER_TASK = 1_000
+# Pages unpack to many times their files' bytes, and a task holds the tags of all that it searches.
+SEARCHED_BYTES_PER_TASK = 16 << 20
 
 
 def given_assets(inputs: Inputs) -> DataFrame:
@@ -174,7 +177,8 @@ def _in_even_tasks(batch: Batch, cutoff: datetime | None, pages: DataFrame) -> D
 
     Spark sorts a task's sightings before it files them by date. They outweigh their pages many
     times, so those of a whole scanning task would spill. A site's pages repeat their assets, and
-    side by side take less room. The days before ``cutoff`` count as one, as they are stored.
+    side by side take less room, so they are ordered both for the shuffle and after it. The days
+    before ``cutoff`` count as one, as they are stored.
     """
     oldest = F.lit((cutoff - DAY if cutoff else datetime.min).date().isoformat()).cast("date")
     day = F.unix_date(F.greatest(utc_date("ingest_ts"), oldest)).cast("long")
@@ -185,7 +189,9 @@ def _in_even_tasks(batch: Batch, cutoff: datetime | None, pages: DataFrame) -> D
     tasks = max(_tasks_for(batch), pages.sparkSession.sparkContext.defaultParallelism)
     keys = batch.landing.read_columns(batch.run_of, ["domain", "view_ts", "ingest_ts"])
     sample = keys.sample(min(1.0, tasks * _SAMPLED_PER_TASK / batch.row_count), seed=0)
-    dealt = split_like(pages.select("*", place), clean_views(sample).select(place), "place", tasks)
+    # Without a generator between the two sorts, Spark would drop the first as redundant.
+    ordered = pages.sortWithinPartitions(place).select("*", computed_once(place=place))
+    dealt = split_like(ordered, clean_views(sample).select(place), "place", tasks)
     return dealt.sortWithinPartitions("place").drop("place")
 
 
@@ -205,7 +211,8 @@ def _store_sightings(
     if batch.replaced:
         earlier = range(min(batch.replaced.values()), max(batch.runs))
         table.withdraw(F.col("source_file").isin(*batch.replaced), earlier)
-    table.replace_deliveries(sightings, batch.runs, cutoff)
+    with bounded_scans(warehouse.spark, SEARCHED_BYTES_PER_TASK):
+        table.replace_deliveries(sightings, batch.runs, cutoff)
 
 
 def run_image_staging(tallies: DataFrame, assets: DataFrame, warehouse: Warehouse) -> None:

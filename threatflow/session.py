@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -164,6 +165,25 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def bounded_scans(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+    """Within the block, a task scans at most about so many bytes of files, or one row group.
+
+    Spark has this setting only for a whole session, so its other threads get smaller tasks too.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", before.lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= max_bytes:
+        yield
+        return
+    spark.conf.set(setting, max_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
