@@ -5,10 +5,23 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DAY, HOUR, MINUTE, SECOND, T, assert_same, at, rows, stored_files, view
-from threatflow import InputError, Settings, Warehouse
+from tests.support import (
+    DAY,
+    HOUR,
+    MINUTE,
+    SECOND,
+    T,
+    arrow_table,
+    assert_same,
+    at,
+    rows,
+    stored_files,
+    view,
+)
+from threatflow import InputError, Inputs, Settings, Warehouse
 from threatflow.operators import traffic
 from threatflow.plans import traffic as jobs
+from threatflow.sources import schemas
 from threatflow.sources.inputs import VIEWS
 
 MIDNIGHT = at("2024-01-30")
@@ -129,3 +142,30 @@ def test_reloading_a_date_replaces_it_in_both_tables(dataset, warehouse):
     assert rows(warehouse.clean_views.read(), "domain") == [("a.test",), ("b.test",)]
     quarantined = rows(warehouse.quarantine.read(), "domain", "outcome")
     assert quarantined == [("HTTP://kept as sent", "bad_domain")]
+
+
+def test_a_long_lateness_limit_recounts_from_the_first_changed_day(spark, tmp_path, warehouse):
+    landing, settings = tmp_path / f"{VIEWS}.parquet", Settings(lateness=32 * DAY)
+    inputs, layers = Inputs(spark, str(tmp_path)), (warehouse.buckets, warehouse.profile)
+    landing.mkdir()
+
+    def deliver(name, *ages):
+        times = [MIDNIGHT - age * DAY + side * SLOT for age in ages for side in (-1, 1)]
+        pq.write_table(arrow_table(schemas.VIEWS, [view("a", ts) for ts in times]), landing / name)
+
+    def oldest_files_after_run(day):
+        jobs.run_traffic_anomaly(inputs, warehouse, MIDNIGHT + day * DAY, settings)
+        buckets = traffic.views_5min(inputs.read(VIEWS))
+        assert_same(warehouse.buckets.read(), buckets)
+        assert_same(warehouse.profile.read(), traffic.hourly_offset_profile(buckets))
+        return [stored_files(f"{layer.location}/view_date=2024-01-10") for layer in layers]
+
+    deliver("first.parquet", 20, 12, 1)
+    oldest = oldest_files_after_run(0)
+    assert all(oldest)
+    deliver("late.parquet", 12)
+    assert oldest_files_after_run(1) == oldest
+    deliver("late.parquet", 9, 8)
+    assert oldest_files_after_run(2) == oldest
+    (landing / "late.parquet").unlink()
+    assert oldest_files_after_run(3) == oldest

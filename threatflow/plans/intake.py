@@ -154,6 +154,26 @@ class Deliveries:
         """The files that were taken in by later runs than this one."""
         return self._batch(is_after_run(run_no))
 
+    def last_run(self, start: datetime) -> int:
+        """A logged run that no check of a file with events from ``start`` comes after."""
+        checks = self.checks.read().where(may_have_events_from(start))
+        return checks.agg(F.max("run_no")).first()[0] or 0
+
+    def first_change(self, run_no: int, start: datetime) -> datetime | None:
+        """The first hour from ``start`` with events of a file that came, changed or went since."""
+        hours = f"filter(event_hours, hour -> hour >= {_hour_number(start)})"
+        checks = (
+            self.checks.read()
+            .where(may_have_events_from(start) | is_after_run(run_no))
+            .selectExpr("source_file", "run_no", "outcome", f"array_min({hours}) AS hour")
+            .collect()
+        )
+        loaded = [check for check in checks if check.outcome == SOUND and check.hour is not None]
+        checked_since = _names([check for check in checks if check.run_no > run_no])
+        unchanged = self.landing.existing(_names(loaded) - checked_since - self.quarantined)
+        changed = [check.hour for check in loaded if check.source_file not in unchanged]
+        return EPOCH + min(changed) * HOUR if changed else None
+
     def _batch(self, condition: Column) -> Batch:
         sound = self.checks.read().where(condition & (F.col("outcome") == SOUND))
         facts = ["run_no", "source_file", "replaces", "unix_micros(first_arrival_ts) AS micros"]

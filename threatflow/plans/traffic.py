@@ -22,6 +22,7 @@ from threatflow.functions.timegrid import (
     merged_spans,
     midnight,
     require_slot,
+    slot_number,
     slots_between,
     time_span,
 )
@@ -33,6 +34,13 @@ from threatflow.sources.inputs import CYCLE_RUNS, VIEWS, Inputs
 from threatflow.sources.tables import Table, remembered_partitions
 from threatflow.sources.warehouse import Warehouse
 
+# Only days older than this are spared a recount. A shorter span would not be stored as whole dates.
+_RECENT = 5 * DAY
+# These marks say that, between two slots, the layers hold all deliveries up to a run.
+_COUNTED_FROM = "counted_from_slot"
+_COUNTED_UNTIL = "counted_until_slot"
+_COUNTED_RUN = "counted_run"
+
 
 def load_clean_views(
     inputs: Inputs, warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None
@@ -91,6 +99,7 @@ def run_views_5min(
     start = require_slot(run_ts - settings.lateness)
     raw_views = check_deliveries(inputs, warehouse, run_ts).covering(start, run_ts)
     arrived = raw_views.where(F.col("ingest_ts") <= instant(run_ts))
+    warehouse.marks.clear(_COUNTED_RUN)
     store_buckets(_filed_since(arrived, start), warehouse, start, run_ts)
     warehouse.buckets.expire(settings.retention.bucket_cutoff(run_ts))
 
@@ -99,6 +108,7 @@ def run_daily_profile(
     warehouse: Warehouse, run_ts: datetime, settings: Settings = DEFAULTS
 ) -> None:
     """Store the profile of the day before ``run_ts``, and expire old days."""
+    warehouse.marks.clear(_COUNTED_RUN)
     store_profile(warehouse, midnight(run_ts) - DAY, midnight(run_ts))
     warehouse.profile.expire(settings.retention.profile_cutoff(run_ts))
 
@@ -119,12 +129,16 @@ def refresh_traffic(
     The first run builds the history that its baseline needs. Later runs recount only from the
     lateness limit of the last finished run, which also closes the gap after an outage, or from that
     of a file which has been repaired since. A finished day's profile is rebuilt for as long as its
-    buckets are.
+    buckets are. Under a limit of weeks, the old days before the first changed one are left alone.
     """
     warehouse, run_ts = deliveries.warehouse, require_slot(run_ts)
     repaired = repaired_since(warehouse)
-    history_start = traffic.baseline_start(run_ts, settings.anomaly)
-    start = max(history_start - HOUR, _recount_from(warehouse, run_ts, repaired, settings))
+    first_day = traffic.baseline_start(run_ts, settings.anomaly)
+    unsettled = max(first_day - HOUR, _recount_from(warehouse, run_ts, repaired, settings))
+    last_run = deliveries.last_run(unsettled) if settings.lateness > _RECENT else None
+    if last_run and first_day.date() in warehouse.profile.partitions():
+        first_day = max(first_day, _unchanged_until(deliveries, unsettled, run_ts))
+    start = max(first_day - HOUR, unsettled)
     raw_views = deliveries.covering(start, run_ts)
     if settings.prune_by_view_date:
         trailing = run_ts - settings.lateness
@@ -134,7 +148,9 @@ def refresh_traffic(
         raw_views = recent.union(older)
     store_buckets(raw_views, warehouse, start, run_ts)
     if start < midnight(run_ts):
-        store_profile(warehouse, max(midnight(start), history_start), midnight(run_ts))
+        store_profile(warehouse, max(midnight(start), first_day), midnight(run_ts))
+    if last_run:
+        _mark_counted(warehouse, unsettled, run_ts, last_run)
     store_runs(_flag_runs(warehouse, run_ts, run_ts, settings), warehouse, run_ts, run_ts)
     if repaired and warehouse.traffic_runs.latest_before() == run_ts:
         forget_repairs(warehouse)
@@ -147,6 +163,24 @@ def refresh_traffic(
     warehouse.traffic_runs.expire(retention.anomaly_cutoff(run_ts))
 
 
+def _unchanged_until(deliveries: Deliveries, start: datetime, run_ts: datetime) -> datetime:
+    """A midnight up to which a recount from ``start`` would only store the same rows again."""
+    marks = deliveries.warehouse.marks
+    since, until, run_no = map(marks.get, (_COUNTED_FROM, _COUNTED_UNTIL, _COUNTED_RUN))
+    if run_no is None or since > slot_number(start) or until > slot_number(run_ts):
+        return EPOCH
+    changed = deliveries.first_change(run_no, start) or run_ts
+    return midnight(min(changed, EPOCH + until * SLOT, run_ts - _RECENT))
+
+
+def _mark_counted(warehouse: Warehouse, start: datetime, end: datetime, run_no: int) -> None:
+    # The span counts only together with its run, so a stop between the marks spares no day.
+    warehouse.marks.clear(_COUNTED_RUN)
+    warehouse.marks.set(_COUNTED_FROM, slot_number(start))
+    warehouse.marks.set(_COUNTED_UNTIL, slot_number(end))
+    warehouse.marks.set(_COUNTED_RUN, run_no)
+
+
 def _settled_until(warehouse: Warehouse, before: datetime | None, settings: Settings) -> datetime:
     """The time up to which the finished runs have counted the buckets for good."""
     previous = warehouse.traffic_runs.latest_before(before)
