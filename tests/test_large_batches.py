@@ -21,6 +21,7 @@ from threatflow.sources.landing import Landing
 from threatflow.streaming import assets as streams
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 LOADS = {
     "extraction": assets.run_extraction,
     "deliveries": assets.load_deliveries,
@@ -137,3 +138,49 @@ def test_a_bound_on_scans_only_lowers_the_setting_and_ends_on_failure(spark, usu
         with pytest.raises(RuntimeError, match=f"^{bounded}$"), session.bounded_scans(spark, 2048):
             raise RuntimeError(spark.conf.get(SPLIT_BYTES))
         assert spark.conf.get(SPLIT_BYTES) == usual
+
+
+@pytest.mark.parametrize("load", LOADS)
+def test_sightings_reach_their_files_unsorted(spark, dataset, warehouse, monkeypatch, load):
+    pages = [view("a", T - HOUR - n % 3 * DAY, html="<img src=a>" * 40) for n in range(10)]
+    table, plans = warehouse.extracted_assets, []
+
+    def insert(found, overwrite=False):
+        statement = f"EXPLAIN INSERT INTO {table.name} SELECT * FROM {{found}}"
+        plans.append(found.sparkSession.sql(statement, found=found).first()[0])
+        assert spark.conf.get(OPEN_FILES) == "0"
+        DeliveryTable._insert(table, found, overwrite)
+
+    monkeypatch.setattr(table, "_insert", insert)
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", 5)
+    with configured(spark, {OPEN_FILES: "0"}):
+        LOADS[load](dataset(raw_domains_views=pages), warehouse)
+    of_sightings, _ = plans[0].split("Generate explode")
+    assert "WriteFiles" in of_sightings and "Sort [" not in of_sightings
+    assert table.read().count() == 400
+
+
+def test_a_task_with_more_days_than_open_files_loses_no_sighting(dataset, warehouse, monkeypatch):
+    times = [T - n * DAY for n in range(200)]
+    data = dataset(raw_domains_views=[view("a", at, html="<img src=a>" * 2) for at in times])
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", 100)
+    assets.load_deliveries(data, warehouse)
+    assert sorted(rows(warehouse.extracted_assets.read(), "view_ts")) == sorted(zip(times * 2))
+
+
+def test_the_callers_session_sees_added_sightings(spark, dataset, warehouse, monkeypatch):
+    pages = [view("a", T - n * HOUR, html="<img src=a>") for n in (1, 1, 3, 3)]
+    data = dataset(raw_domains_views=pages)
+    monkeypatch.setattr(assets, "PAGES_PER_TASK", 2)
+    for end, stored in ((T - 2 * HOUR, 2), (T, 4)):
+        assets.run_extraction(data, warehouse, end - 2 * HOUR, end)
+        assert spark.table(warehouse.extracted_assets.name).count() == stored
+
+
+def test_rows_with_open_files_keep_the_other_settings_and_leave_no_view(spark):
+    with configured(spark, {SPLIT_BYTES: "1k", OPEN_FILES: "0"}):
+        moved = session.with_open_files(spark.range(3), 7)
+        assert spark.conf.get(OPEN_FILES) == "0"
+    assert [moved.sparkSession.conf.get(name) for name in (SPLIT_BYTES, OPEN_FILES)] == ["1k", "7"]
+    assert rows(moved) == [(0,), (1,), (2,)]
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'threatflow_*'").isEmpty()

@@ -18,7 +18,7 @@ from threatflow.operators.skew import skew_join, split_like
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
 from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries, sound_verdicts
-from threatflow.session import bounded_scans, materialize, run_together
+from threatflow.session import bounded_scans, materialize, run_together, with_open_files
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
 from threatflow.sources.landing import FAULTS, require_sound
@@ -35,6 +35,8 @@ BYTES_PER_TASK = 32 << 20
 _SAMPLED_PER_TASK = 1_000
 # Pages unpack to many times their files' bytes, and a task holds the tags of all that it searches.
 SEARCHED_BYTES_PER_TASK = 16 << 20
+# Open files take memory. A task that needs more, on a stretch of thin days, sorts its other rows.
+OPEN_FILES_PER_TASK = 16
 
 
 def given_assets(inputs: Inputs) -> DataFrame:
@@ -164,9 +166,16 @@ def extract_new_pages(
 
 
 def _sightings(batch: Batch, cutoff: datetime | None = None) -> DataFrame:
-    """A batch's sightings. Those of a large one come in tasks of bounded size, by day."""
-    arrange = partial(_in_even_tasks, batch, cutoff) if _tasks_for(batch) > 1 else None
-    return extraction.asset_sightings(clean_views(batch.read()), arrange)
+    """A batch's sightings. Those of a large one come in tasks of bounded size, by day.
+
+    Spark cannot tell that they do, and would sort them before it files them by date. A page may
+    have any number of assets, so that sort would spill however few pages a task has.
+    """
+    views = clean_views(batch.read())
+    if _tasks_for(batch) <= 1:
+        return extraction.asset_sightings(views)
+    sightings = extraction.asset_sightings(views, partial(_in_even_tasks, batch, cutoff))
+    return with_open_files(sightings, OPEN_FILES_PER_TASK)
 
 
 def _tasks_for(batch: Batch) -> int:
@@ -176,10 +185,9 @@ def _tasks_for(batch: Batch) -> int:
 def _in_even_tasks(batch: Batch, cutoff: datetime | None, pages: DataFrame) -> DataFrame:
     """Order a batch's searched pages by day and site, and cut them into tasks of equal size.
 
-    Spark sorts a task's sightings before it files them by date. They outweigh their pages many
-    times, so those of a whole scanning task would spill. A site's pages repeat their assets, and
-    side by side take less room, so they are ordered both for the shuffle and after it. The days
-    before ``cutoff`` count as one, as they are stored.
+    A task thus writes to few dates. A site's pages repeat their assets, and side by side take less
+    room, so they are ordered both for the shuffle and after it. The days before ``cutoff`` count as
+    one, as they are stored.
     """
     oldest = F.lit((cutoff - DAY if cutoff else datetime.min).date().isoformat()).cast("date")
     day = F.unix_date(F.greatest(utc_date("ingest_ts"), oldest)).cast("long")

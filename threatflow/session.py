@@ -184,6 +184,26 @@ def bounded_scans(spark: SparkSession, max_bytes: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def with_open_files(rows: DataFrame, files: int) -> DataFrame:
+    """The same rows, which a task writes to so many partitions without sorting them first.
+
+    They belong to a copy of their session. Changed in the session itself, the setting would break
+    the writes that other threads have planned under it by the time it is taken back.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(setting)) >= files:
+        return rows
+    own, view = spark.newSession(), f"threatflow_{uuid.uuid4().hex}"
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(setting, files)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

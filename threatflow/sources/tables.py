@@ -128,6 +128,9 @@ class Table:
 
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         rows.select(*self._stored_columns).write.insertInto(self.name, overwrite)
+        # Spark renews its cached list of files only in the session that wrote.
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.name)
         with self._listing_lock:
             _LISTINGS.get({}).pop(self, None)
 
