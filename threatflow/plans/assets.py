@@ -50,9 +50,13 @@ def stored_assets(warehouse: Warehouse) -> DataFrame:
 
 
 def suspicious_listings(warehouse: Warehouse) -> DataFrame:
-    """One row per stored suspicious asset and ``domain``. No other asset's domains are shuffled."""
-    flagged = warehouse.assets.rows.read().where("is_suspicious")
-    placed = warehouse.assets.placements.read(flagged.select("asset_id", "kind"))
+    """One row per stored suspicious asset and ``domain``, from one scan of each table.
+
+    No other asset's domains are shuffled.
+    """
+    flagged = materialize(warehouse.assets.rows.read(where=F.col("is_suspicious")))
+    keys = flagged.select("asset_id", "kind")
+    placed = warehouse.assets.placements.read(keys, where=F.col("domain").isNotNull())
     return skew_join(placed, flagged, ASSET_KEY)
 
 

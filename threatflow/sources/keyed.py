@@ -56,10 +56,11 @@ class KeyedTable(Table):
         self._time_column = time_column
         self.view = View(spark, name, self._current(self.name))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows. The DataFrame keeps showing this state after the next upserts.
 
-        With ``keys``, in some or all of the key columns, no other row gets beyond the scan.
+        With ``keys``, in some or all of the key columns, no other row gets beyond the scan. With
+        ``where``, the rows are those that meet it, and each version is scanned only once.
         """
         stored = self._scan()
         if keys is not None and self._buckets and set(keys.columns) == set(self.keys):
@@ -68,6 +69,8 @@ class KeyedTable(Table):
             stored = stored.join(wanted, self.keys, "left_semi")
         elif keys is not None:
             stored = only_keys(stored, keys)
+        if where is not None:
+            return self._current_where(stored, where)
         return self.spark.sql(self._current("{stored}"), stored=stored)
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
@@ -163,6 +166,17 @@ class KeyedTable(Table):
             f"SELECT {columns} FROM {copied} ANTI JOIN {changed} USING ({keys})"
         )
 
+    def _current_where(self, stored: DataFrame, condition: Column) -> DataFrame:
+        full_copy, *changes = self._live() or [-1]
+        version = F.col("version")
+        rows = stored.where(version.isin(full_copy, *changes))
+        if changes:
+            # A change that fails the condition must still hide the older rows of its key.
+            rows = rows.where((version != full_copy) | condition)
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(version.desc()))
+            rows = rows.withColumn("age", age).where("age = 1 AND NOT is_deleted")
+        return rows.where(condition).select(*self.columns)
+
     def _newest(self, source: str) -> str:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
         return f"SELECT * EXCEPT (age) FROM (SELECT *, {age} AS age FROM {source}) WHERE age = 1"
