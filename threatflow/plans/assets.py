@@ -18,7 +18,14 @@ from threatflow.operators.skew import skew_join, split_like
 from threatflow.operators.views import clean_views
 from threatflow.plans import assessment
 from threatflow.plans.intake import Batch, Deliveries, Inspection, check_deliveries, sound_verdicts
-from threatflow.session import bounded_scans, materialize, run_together, with_open_files
+from threatflow.session import (
+    bounded_scans,
+    in_short_files,
+    materialize,
+    run_together,
+    temporary_folder,
+    with_open_files,
+)
 from threatflow.sources.inputs import BRANDS, DIM_IMAGES, DIM_SCRIPTS, VIEWS, Inputs
 from threatflow.sources.keyed import AssetTable, KeyedTable
 from threatflow.sources.landing import FAULTS, require_sound
@@ -35,6 +42,8 @@ BYTES_PER_TASK = 32 << 20
 _SAMPLED_PER_TASK = 1_000
 # Pages unpack to many times their files' bytes, and a task holds the tags of all that it searches.
 SEARCHED_BYTES_PER_TASK = 16 << 20
+# Sort and shuffle each hold a task's tags. Beyond this many pages, a pass to cut them up pays off.
+SORTED_PAGES_PER_TASK = 4 * PAGES_PER_TASK
 # Open files take memory. A task that needs more, on a stretch of thin days, sorts its other rows.
 OPEN_FILES_PER_TASK = 16
 
@@ -162,14 +171,18 @@ def extract_new_pages(
         due = {run for run in batch.runs if run > loaded} | batch.runs_arriving_before(cutoff + DAY)
         if due:
             unsearched = batch.of_runs(due)
-            _store_sightings(_sightings(unsearched, cutoff), unsearched, warehouse, cutoff)
+            with temporary_folder(warehouse.spark) as scratch:
+                sightings = _sightings(unsearched, cutoff, scratch)
+                _store_sightings(sightings, unsearched, warehouse, cutoff)
         then(extraction.tally_sightings(warehouse.extracted_assets.read_deliveries(batch.runs)))
         warehouse.marks.set(_STAGED, max(batch.runs))
     warehouse.extracted_assets.expire(cutoff)
     return bool(batch.runs)
 
 
-def _sightings(batch: Batch, cutoff: datetime | None = None) -> DataFrame:
+def _sightings(
+    batch: Batch, cutoff: datetime | None = None, scratch: str | None = None
+) -> DataFrame:
     """A batch's sightings. Those of a large one come in tasks of bounded size, by day.
 
     Spark cannot tell that they do, and would sort them before it files them by date. A page may
@@ -178,7 +191,7 @@ def _sightings(batch: Batch, cutoff: datetime | None = None) -> DataFrame:
     views = clean_views(batch.read())
     if _tasks_for(batch) <= 1:
         return extraction.asset_sightings(views)
-    sightings = extraction.asset_sightings(views, partial(_in_even_tasks, batch, cutoff))
+    sightings = extraction.asset_sightings(views, partial(_in_even_tasks, batch, cutoff, scratch))
     return with_open_files(sightings, OPEN_FILES_PER_TASK)
 
 
@@ -186,13 +199,22 @@ def _tasks_for(batch: Batch) -> int:
     return max(-(-batch.row_count // PAGES_PER_TASK), -(-batch.byte_count // BYTES_PER_TASK))
 
 
-def _in_even_tasks(batch: Batch, cutoff: datetime | None, pages: DataFrame) -> DataFrame:
+def _in_even_tasks(
+    batch: Batch, cutoff: datetime | None, scratch: str | None, pages: DataFrame
+) -> DataFrame:
     """Order a batch's searched pages by day and site, and cut them into tasks of equal size.
 
     A task thus writes to few dates. A site's pages repeat their assets, and side by side take less
     room, so they are ordered both for the shuffle and after it. The days before ``cutoff`` count as
     one, as they are stored.
+
+    Spark cannot split a row group, so one task would sort and shuffle all pages of a long one. If
+    there is a ``scratch`` folder, their tags are first cut into short files there.
     """
+    if scratch and batch.has_row_group_over(SORTED_PAGES_PER_TASK):
+        with bounded_scans(pages.sparkSession, SEARCHED_BYTES_PER_TASK):
+            pages = in_short_files(pages, scratch, -(-batch.row_count // _tasks_for(batch)))
+
     oldest = F.lit((cutoff - DAY if cutoff else datetime.min).date().isoformat()).cast("date")
     day = F.unix_date(F.greatest(utc_date("ingest_ts"), oldest)).cast("long")
     site = day * 2**20 + F.pmod(F.xxhash64("domain"), 2**20)

@@ -104,6 +104,11 @@ class Batch:
     def runs(self) -> set[int]:
         return set(self.run_of.values())
 
+    def has_row_group_over(self, rows: int) -> bool:
+        """Whether a task would have to read more rows than these. Shorter files are not opened."""
+        longer = (file for file in self.run_of if self.sizes[file][0] > rows)
+        return any(self.landing.largest_row_group(file) > rows for file in longer)
+
     def runs_arriving_before(self, moment: datetime) -> set[int]:
         early = {file for file, arrival in self.first_arrivals.items() if arrival < moment}
         return {run for file, run in self.run_of.items() if file in early}

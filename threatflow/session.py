@@ -73,6 +73,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/threatflow-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new :func:`scratch_folder`, which is removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        filesystem, location = _locate(spark, folder)
+        filesystem.delete(location, True)
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host of the file system on which Spark would look for it."""
     filesystem, location = _locate(spark, path)
@@ -110,6 +121,14 @@ def file_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return status.getLen(), status.getModificationTime()
 
 
+def largest_row_group(spark: SparkSession, path: str) -> int:
+    """The most rows of a Parquet file that one task must read, however small the splits are."""
+    filesystem, location = _locate(spark, path)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    groups = reader.readFooter(filesystem.getConf(), location).getBlocks()
+    return max((group.getRowCount() for group in groups), default=0)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -159,6 +178,18 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_short_files(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
+    """Write ``rows`` to a new folder as they come, and read them back with a task for each file.
+
+    Like those of :func:`with_open_files`, the rows then belong to a copy of their session.
+    """
+    spark = rows.sparkSession
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    own = _session_with(spark, "spark.sql.files.openCostInBytes", split_bytes)
+    return own.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose cost does not follow from its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -193,10 +224,7 @@ def with_open_files(rows: DataFrame, files: int) -> DataFrame:
     spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
     if int(spark.conf.get(setting)) >= files:
         return rows
-    own, view = spark.newSession(), f"threatflow_{uuid.uuid4().hex}"
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    own.conf.set(setting, files)
+    own, view = _session_with(spark, setting, files), f"threatflow_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
         return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
@@ -204,6 +232,14 @@ def with_open_files(rows: DataFrame, files: int) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+def _session_with(spark: SparkSession, setting: str, value: int | str) -> SparkSession:
+    own = spark.newSession()
+    for name, inherited in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, inherited)
+    own.conf.set(setting, value)
+    return own
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:

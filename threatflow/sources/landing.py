@@ -25,6 +25,7 @@ from threatflow.session import (
     folder_entries,
     has_match,
     is_file,
+    largest_row_group,
     literal_path,
     local_rows,
     materialize,
@@ -133,6 +134,10 @@ class Landing:
             return None
         return "{} {}".format(*status) if status[0] else ""
 
+    def largest_row_group(self, file: str) -> int:
+        """The rows of a sound file's longest row group, or zero in a format that has none."""
+        return largest_row_group(self.spark, unquote(file)) if self._format == "parquet" else 0
+
     def read(self, files: Collection[str]) -> DataFrame:
         """The files' rows with the declared schema, each with its ``source_file``."""
         return self._scan(files, StructType.fromDDL(ddl(self.columns)))
